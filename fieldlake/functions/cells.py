@@ -11,14 +11,22 @@ from fieldlake.functions.expressions import ColumnOrName, apply_sql, as_column
 
 ID_COLUMN = "_id"
 
-_LAST_VALUE_PER_KEY = """entries -> if(
-    size(array_distinct(entries.key)) = size(entries),
-    map_from_entries(entries),
-    transform(
-        array(named_struct('keys', reverse(entries.key), 'values', reverse(entries.value))),
-        newest -> map_from_entries(transform(
-            array_distinct(entries.key),
-            key -> struct(key, newest.values[array_position(newest.keys, key) - 1]))))[0])"""
+# In SQL, the array ``entries`` without those whose key comes again later.
+LAST_PER_KEY_SQL = """if(
+    size(array_distinct({entries}.key)) = size({entries}),
+    {entries},
+    filter({entries}, (entry, index) ->
+        NOT array_contains(slice({entries}.key, index + 2, size({entries})), entry.key)))"""
+
+_FROM_ENTRIES = f"entries -> map_from_entries({LAST_PER_KEY_SQL.format(entries='entries')})"
+
+_OVERRIDE = """layers -> CASE
+    WHEN layers[1] IS NULL THEN layers[0]
+    WHEN layers[0] IS NULL THEN layers[1]
+    ELSE map_concat(
+        map_filter(layers[0], (key, value) -> NOT array_contains(map_keys(layers[1]), key)),
+        layers[1])
+    END"""
 
 
 def entry(key: Column, value: Column) -> Column:
@@ -26,8 +34,8 @@ def entry(key: Column, value: Column) -> Column:
 
 
 def from_entries(entries: ColumnOrName) -> Column:
-    """A map of ``entry`` structs. A repeated key keeps its first place and takes its last value."""
-    return apply_sql(entries, _LAST_VALUE_PER_KEY)
+    """A map of ``entry`` structs. Of entries with the same key the last counts."""
+    return apply_sql(entries, _FROM_ENTRIES)
 
 
 def from_row(header: ColumnOrName, values: ColumnOrName) -> Column:
@@ -38,14 +46,13 @@ def from_row(header: ColumnOrName, values: ColumnOrName) -> Column:
 def of(*columns: str, **values: ColumnOrName) -> Column:
     """Cells holding columns under their own names and values under the given names, as text."""
     named = {name: name for name in columns} | values
-    pairs = [(F.lit(name), as_column(value).cast("string")) for name, value in named.items()]
-    return F.create_map(*(part for pair in pairs for part in pair)).cast("map<string,string>")
+    texts = F.array(*(as_column(value).cast("string") for value in named.values()))
+    return F.map_from_arrays(F.lit(list(named)), texts).cast("map<string,string>")
 
 
-def override(*layers: ColumnOrName) -> Column:
-    """Merge cells; later layers win, also with null. A null layer has no keys."""
-    entries = F.array(*(F.map_entries(layer) for layer in layers))
-    return from_entries(F.flatten(F.array_compact(entries)))
+def override(under: ColumnOrName, over: ColumnOrName) -> Column:
+    """Merge two sets of cells; ``over`` wins, also with null. A null map has no keys."""
+    return apply_sql(F.array(under, over), _OVERRIDE)
 
 
 def without(cells: ColumnOrName, *keys: str) -> Column:

@@ -38,8 +38,8 @@ def _without_accents(name: Column) -> Column:
 def _word_characters(decomposed: Column, original: Column) -> Column:
     """Keep letters, numbers, marks and ``_``; outer underscores stay only if they were typed."""
     name = normalize(F.regexp_replace(decomposed, r"[^\p{L}\p{N}\p{M}_]", ""), "NFC")
-    name = F.ltrim(name, F.when(original.startswith("_"), "").otherwise("_"))
-    name = F.rtrim(name, F.when(original.endswith("_"), "").otherwise("_"))
+    name = F.regexp_replace(name, "^_+", F.when(original.startswith("_"), "$0").otherwise(""))
+    name = F.regexp_replace(name, r"_+\z", F.when(original.endswith("_"), "$0").otherwise(""))
     return F.regexp_replace(name, r"^_*+\z", "_")
 
 

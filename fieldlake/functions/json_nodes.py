@@ -15,9 +15,9 @@ marks. A JSON null inside a document is a SQL null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldlake.functions.cells import from_entries
+from fieldlake.functions.cells import LAST_PER_KEY_SQL
 from fieldlake.functions.expressions import ColumnOrName, apply_sql, as_column, is_true, let
-from fieldlake.functions.text import finite, without_bom
+from fieldlake.functions.text import without_bom
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"(?:[^"\\]+|\\.)*+"'
@@ -40,8 +40,10 @@ _UNESCAPE_PAIRS = r"""array_join(transform(
                 decode(unhex(replace(piece, r'\u', '')), 'UTF-16BE'),
                 piece)), '')"""
 
-_UNMARK = rf"""node -> CASE
-    WHEN startswith(node, ' ') THEN replace(substr(node, 2), '" ', '"')
+_STRING_VALUE = """replace(substr(node, 2), '" ', '"')"""
+
+_TEXT_VALUE = rf"""CASE
+    WHEN startswith(node, ' ') THEN {_STRING_VALUE}
     WHEN NOT contains(node, '" ') THEN replace(node, '"', '')
     ELSE replace(
         regexp_replace(
@@ -49,8 +51,14 @@ _UNMARK = rf"""node -> CASE
         '" ', '"')
     END"""
 
-_UNMARK_KEYS = """marked -> transform(map_entries(marked), member -> named_struct(
-    'key', replace(substr(member.key, 2), '" ', '"'), 'value', member.value))"""
+_NUMBER_VALUE = """node -> if(
+    NOT startswith(node, ' ') AND abs(try_cast(node AS double)) < double('inf'),
+    try_cast(node AS double),
+    NULL)"""
+
+_UNMARK_KEYS = f"""marked -> map_from_entries(transform(
+    {LAST_PER_KEY_SQL.format(entries="map_entries(marked)")},
+    member -> struct(replace(substr(member.key, 2), '" ', '"'), member.value)))"""
 
 
 def parse(json: ColumnOrName) -> Column:
@@ -78,12 +86,13 @@ def is_text(node: ColumnOrName, word: str) -> Column:
 
 
 def _read(node: ColumnOrName, path: tuple[str, ...], schema: str) -> Column:
-    """Follow ``path`` and read what is there as ``schema``, in one pass; null on any mismatch."""
+    """Follow ``path`` and read what is there as ``schema``, in one pass.
+
+    A mismatch gives null, but by way of an exception, so check the type first where that is common.
+    """
     for name in reversed(path):
         schema = f"struct<` {name}`:{schema}>"
-    opening = "[" if schema.startswith("array") else "{"
-    fitting = apply_sql(node, f"node -> if(startswith(node, '{opening}'), node, NULL)")
-    value = F.from_json(fitting, schema, _STRICT)
+    value = F.from_json(node, schema, _STRICT)
     for name in path:
         value = value[f" {name}"]
     return value
@@ -96,7 +105,7 @@ def member(node: ColumnOrName, name: str, *deeper: str) -> Column:
 
 def members(node: ColumnOrName, *path: str) -> Column:
     """The object at ``path`` as a map of nodes in written order; null if it is not an object."""
-    return from_entries(apply_sql(_read(node, path, "map<string,string>"), _UNMARK_KEYS))
+    return apply_sql(_read(node, path, "map<string,string>"), _UNMARK_KEYS)
 
 
 def elements(node: ColumnOrName, *path: str) -> Column:
@@ -111,12 +120,12 @@ def objects(node: ColumnOrName, *path: str) -> Column:
 
 def text(node: ColumnOrName) -> Column:
     """A value as a table cell: a string exactly, anything else as compact JSON, null as null."""
-    return apply_sql(node, _UNMARK)
+    return apply_sql(node, f"node -> {_TEXT_VALUE}")
 
 
 def texts(nodes: ColumnOrName) -> Column:
     """A map of nodes as cells."""
-    return F.transform_values(nodes, lambda _, node: text(node))
+    return F.call_function("transform_values", as_column(nodes), F.expr(f"(key, node) -> {_TEXT_VALUE}"))
 
 
 def cells(node: ColumnOrName, *path: str) -> Column:
@@ -131,12 +140,12 @@ def rows(node: ColumnOrName, *path: str) -> Column:
 
 def string(node: ColumnOrName) -> Column:
     """The value of a JSON string; null for any other node."""
-    return text(apply_sql(node, "node -> if(startswith(node, ' '), node, NULL)"))
+    return apply_sql(node, f"node -> if(startswith(node, ' '), {_STRING_VALUE}, NULL)")
 
 
 def number(node: ColumnOrName) -> Column:
     """The value of a finite JSON number; null for any other node, numeric strings included."""
-    return let(node, lambda it: F.when(~it.startswith(" "), finite(it.try_cast("double"))))
+    return apply_sql(node, _NUMBER_VALUE)
 
 
 def quote(value: ColumnOrName) -> Column:

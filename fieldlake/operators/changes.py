@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions import cells
 from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.text import empty_to_null, is_empty
+from fieldlake.operators.column_names import rename_cells
 from fieldlake.operators.ordered import with_previous
 from fieldlake.storage import stage
 
@@ -58,32 +59,45 @@ def classify_writes(records: DataFrame, stored: DataFrame, *carry: str) -> DataF
     )
 
 
-def preview_changes(records: DataFrame, stored: DataFrame, batch: str) -> DataFrame:
-    """Per table and batch the rows and columns that this batch alone would add or change.
-
-    A record updates its row when they differ in a column that the batch and the table share.
-    """
-    keys = ["table_name", batch]
-    stored_columns = columns_of(stored, "table_name").withColumn("is_stored", F.lit(True))
+def _batch_layouts(records: DataFrame, mapping: DataFrame, stored: DataFrame, batch: str) -> DataFrame:
+    """Per table and batch the columns that are ``shared`` with the table, and those ``added``."""
     name = F.col("column_name")
-    layouts = stage(
-        columns_of(records, *keys)
-        .join(stored_columns, ["table_name", "column_name"], "left")
-        .groupBy(*keys)
+    columns = (
+        records.select("table_name", batch, F.explode_outer(F.map_keys("cells")).alias("original_column"))
+        .distinct()
+        .join(mapping, ["table_name", "original_column"], "left")
+        .withColumn("column_name", F.explode(F.array("sql_column", F.lit(ID_COLUMN))))
+    )
+    stored_columns = columns_of(stored, "table_name").withColumn("is_stored", F.lit(True))
+    return (
+        columns.join(stored_columns, ["table_name", "column_name"], "left")
+        .groupBy("table_name", batch)
         .agg(
-            F.collect_list(F.when(F.col("is_stored"), name)).alias("shared"),
-            F.sort_array(F.collect_list(F.when(F.col("is_stored").isNull(), name))).alias("added"),
+            F.collect_set(F.when(F.col("is_stored"), name)).alias("shared"),
+            F.sort_array(F.collect_set(F.when(F.col("is_stored").isNull(), name))).alias("added"),
         )
     )
+
+
+def preview_changes(records: DataFrame, mapping: DataFrame, stored: DataFrame, batch: str) -> DataFrame:
+    """Per table and batch the rows and columns that this batch alone would add or change.
+
+    Here the records still have their source keys, which ``mapping`` covers, and those with the same
+    ``position`` count once. A record updates its row if they differ in a column that the batch and
+    the table share.
+    """
+    keys = ["table_name", batch]
+    layouts = stage(_batch_layouts(records, mapping, stored, batch))
     old = F.col("stored_cells")
+    is_update = old.isNotNull() & differs(F.col("cells"), old, F.col("shared"))
     counts = (
-        records.join(stored.withColumnRenamed("cells", "stored_cells"), ROW_KEY, "left")
+        rename_cells(records, mapping)
+        .join(stored.withColumnRenamed("cells", "stored_cells"), ROW_KEY, "left")
         .join(layouts, keys)
+        .select(*keys, "position", old.isNull().alias("is_new"), is_update.alias("is_update"))
+        .distinct()
         .groupBy(*keys)
-        .agg(
-            F.count_if(old.isNull()).alias("new_rows"),
-            F.count_if(old.isNotNull() & differs(F.col("cells"), old, F.col("shared"))).alias("updates"),
-        )
+        .agg(F.count_if("is_new").alias("new_rows"), F.count_if("is_update").alias("updates"))
     )
     return counts.join(layouts, keys).select(
         *keys,

@@ -1,11 +1,13 @@
 """Stable, unique column names for the keys of ragged records.
 
-Records are ``(table_name, cells, position)``, where ``position`` is any sortable value that gives the
-write order. A mapping is ``(table_name, original_column, sql_column)``.
+Records are ``(table_name, cells, position)``. ``position`` gives the write order: a number, or a
+struct that starts with the number of the file or page. A mapping is
+``(table_name, original_column, sql_column)``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldlake.functions import cells
 from fieldlake.functions.cells import ID_COLUMN
@@ -13,11 +15,13 @@ from fieldlake.functions.identifiers import MAX_NAME_LENGTH, column_name
 
 _SUFFIX = "_%03d"
 _STEM_LENGTH = MAX_NAME_LENGTH - len(_SUFFIX % 1)
+_RENAMED_ENTRIES = """transform(map_entries(cells), cell ->
+    named_struct('key', coalesce(_renames[cell.key], cell.key), 'value', cell.value))"""
 
 
 def _family(name: str) -> Column:
     """What a name shares with all its numbered forms. Only names of one family can collide."""
-    return F.rtrim(F.substring(name, 1, _STEM_LENGTH), F.lit("_0123456789")).alias("family")
+    return F.regexp_replace(F.substring(name, 1, _STEM_LENGTH), r"[_\d]+\z", "").alias("family")
 
 
 def _claim(taken: Column, wanted: Column) -> Column:
@@ -30,6 +34,12 @@ def _claim(taken: Column, wanted: Column) -> Column:
     return F.concat(taken, F.array(free.otherwise(wanted)))
 
 
+def _arrival(records: DataFrame) -> Column:
+    """The leading number of ``position``. Unlike a struct, it can be aggregated without sorting."""
+    kind = records.schema["position"].dataType
+    return F.col("position")[kind[0].name] if isinstance(kind, StructType) else F.col("position")
+
+
 def name_new_keys(records: DataFrame, mapping: DataFrame, leaf_first_tables: DataFrame) -> DataFrame:
     """The mapping of the record keys that ``mapping`` lacks.
 
@@ -37,16 +47,14 @@ def name_new_keys(records: DataFrame, mapping: DataFrame, leaf_first_tables: Dat
     but only within a family of names, so families are settled in parallel.
     """
     keys = (
-        records.select(
-            "table_name", "position", F.posexplode(F.map_keys("cells")).alias("entry", "original_column")
-        )
+        records.select("*", F.posexplode(F.map_keys("cells")).alias("entry", "original_column"))
         .groupBy("table_name", "original_column", "entry")
-        .agg(F.min("position").alias("position"))
+        .agg(F.min(_arrival(records)).alias("arrival"))
         .join(mapping, ["table_name", "original_column"], "left_anti")
         .join(leaf_first_tables.withColumn("leaf_first", F.lit(True)), "table_name", "left")
         .withColumn("wanted", column_name("original_column", F.col("leaf_first")))
     )
-    claim = F.struct("position", "entry", F.struct("original_column", "wanted").alias("key"))
+    claim = F.struct("arrival", "entry", F.struct("original_column", "wanted").alias("key"))
     families = (
         keys.select("table_name", _family("wanted"), claim.alias("claim"))
         .unionByName(
@@ -76,13 +84,10 @@ def rename_cells(records: DataFrame, mapping: DataFrame) -> DataFrame:
         .agg(cells.from_entries(pairs).alias("_renames"))
     )
 
-    def renamed(cell: Column) -> Column:
-        name = F.coalesce(F.col("_renames")[cell["key"]], cell["key"])
-        return cells.entry(name, F.when(cell["value"] != "", cell["value"]))
-
-    named = cells.from_entries(F.transform(F.map_entries("cells"), renamed))
+    renamed = cells.from_entries(F.expr(_RENAMED_ENTRIES))
+    named = F.when(F.col("_renames").isNull(), F.col("cells")).otherwise(renamed)
     return (
         records.join(renames, "table_name", "left")
-        .withColumn("cells", F.coalesce(named, cells.of()))
+        .withColumn("cells", F.coalesce(cells.empties_to_null(named), cells.of()))
         .drop("_renames")
     )

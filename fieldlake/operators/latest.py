@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 from fieldlake.functions.expressions import ColumnOrName, apply_sql, as_column
 
 
+def sortable(keys: Sequence[str]) -> list[ColumnOrName]:
+    """The same grouping as ``keys``, led by their hash.
+
+    Aggregates over text and windows sort by their keys, and Spark's sort is fast only where the first
+    eight bytes differ. Those of a table name hardly ever do.
+    """
+    return [F.xxhash64(*keys).alias("_hash"), *keys]
+
+
 def latest(frame: DataFrame, keys: Sequence[str], order: ColumnOrName, *also: Column) -> DataFrame:
     """Per key the whole row with the greatest ``order``, and any further aggregates."""
     others = [name for name in frame.columns if name not in keys]
-    winners = frame.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_winner"), *also)
-    return winners.select(*keys, "_winner.*", *winners.columns[len(keys) + 1 :])
+    winner = F.max_by(F.struct(*others), order).alias("_winner")
+    winners = frame.groupBy(*sortable(keys)).agg(winner, *also)
+    return winners.select(*keys, "_winner.*", *winners.columns[len(keys) + 2 :])
 
 
 def latest_with_faults(frame: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
@@ -36,8 +46,10 @@ def latest_cells(frame: DataFrame, keys: Sequence[str], order: ColumnOrName) ->
         F.posexplode_outer("cells").alias("entry", "field", "value"),
     ).where(F.col("field").isNotNull())
     written = F.struct("record", "entry")
-    return entries.groupBy(*keys, "field").agg(
-        F.max_by("value", written).alias("value"), F.max(written).alias("written")
+    return (
+        entries.groupBy(*sortable([*keys, "field"]))
+        .agg(F.max(F.struct(written.alias("written"), "value")).alias("last"))
+        .select(*keys, "field", "last.value", "last.written")
     )
 
 
@@ -46,8 +58,19 @@ def final_cells(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_cells(records, keys, "position").where(F.col("value") != "").drop("written")
 
 
+def merge_repeated(records: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row of ``cells`` per key, given the frame of keys that several records have.
+
+    Only those records are taken apart into cells; all others pass through as they are.
+    """
+    keys = repeated.columns
+    long = latest_cells(records.join(repeated, keys, "left_semi"), keys, "position")
+    merged = repeated.join(gather_cells(long, keys), keys, "left")
+    return records.join(repeated, keys, "left_anti").select(*keys, "cells").unionByName(merged)
+
+
 def gather_cells(long: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
     """Turn the outcome of ``latest_cells`` back into one row per key, with cells in written order."""
     entries = F.sort_array(F.collect_list(F.struct("written", "field", "value")))
     gathered = apply_sql(entries, "entries -> map_from_arrays(entries.field, entries.value)")
-    return long.groupBy(*keys).agg(gathered.alias("cells"), *also)
+    return long.groupBy(*sortable(keys)).agg(gathered.alias("cells"), *also).drop("_hash")

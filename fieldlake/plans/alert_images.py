@@ -1,0 +1,70 @@
+"""JPEG copies of the alerts' TIFF images, for viewers that cannot show TIFF."""
+
+import io
+from collections.abc import Callable
+from datetime import date
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
+
+from fieldlake.functions.dates import DEFAULT_LOOKBACK_MONTHS, DEFAULT_TODAY, lookback_start
+from fieldlake.functions.text import has_ending, stem
+from fieldlake.operators.latest import latest
+from fieldlake.plans.alert_sync import IMAGE_ENDINGS, changed_objects, object_bytes
+from fieldlake.run import Run
+from fieldlake.sources.landing import Source
+from fieldlake.storage import stage
+
+
+def tiff_to_jpeg(tiff: bytes) -> bytes | None:
+    """The image as JPEG, or None if it cannot be read. Executors need the optional Pillow package."""
+    try:
+        from PIL import Image
+    except ImportError as error:
+        raise RuntimeError("Converting images needs Pillow: install fieldlake[images].") from error
+    jpeg = io.BytesIO()
+    try:
+        Image.open(io.BytesIO(tiff)).convert("RGB").save(jpeg, "JPEG")
+    except (OSError, ValueError, Image.DecompressionBombError):
+        return None
+    return jpeg.getvalue()
+
+
+def alert_image_conversion(
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    *,
+    today: date = DEFAULT_TODAY,
+    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    convert: Callable[[bytes], bytes | None] = tiff_to_jpeg,
+) -> DataFrame:
+    """Write a JPEG beside the lake's copy of each new or changed alert image.
+
+    Returns each image's ``jpeg_path`` and status: ``converted``, ``exists`` if the JPEG is there
+    already, or ``unreadable`` if the image is damaged or landed without its bytes.
+    """
+    run = Run(spark, "alert_image_conversion", source, destination)
+    lake_files = run.landing.table("lake_files")
+    jpegs = run.state("jpegs", "file_path string", ["file_path"], lake_files.select("file_path"))
+
+    @F.arrow_udf(BinaryType())
+    def convert_images(images: pa.Array) -> pa.Array:
+        return pa.array([convert(it.as_py()) if it.is_valid else None for it in images], pa.binary())
+
+    exists = F.col("file_path").isNotNull()
+    status = F.when(exists, "exists").when(F.col("content").isNull(), "unreadable").otherwise("converted")
+    images = stage(
+        changed_objects(run.landing.table("bucket_objects"), lake_files, lookback_start(today, lookback_months))
+        .where(has_ending("object_path", *IMAGE_ENDINGS))
+        .withColumn("path", F.concat(stem("lake_path"), F.lit(".jpg")))
+        .join(jpegs.read(), F.col("path") == F.col("file_path"), "left")
+        .withColumn("content", convert_images(F.when(~exists, object_bytes())))
+        .select("object_path", "territory_id", "path", status.alias("status"), "content")
+    )
+    converted = latest(images.where("status = 'converted'"), ["path"], "object_path")
+    run.land_files(converted, f"{run.destination}/lake")
+    jpegs.put(converted.select(F.col("path").alias("file_path")))
+    return images.drop("content").withColumnRenamed("path", "jpeg_path")

@@ -9,7 +9,7 @@ from fieldlake.functions.identifiers import snake_case, table_name
 from fieldlake.functions.text import empty_to_null, has_ending, stem
 from fieldlake.operators.faults import accepted, flag
 from fieldlake.operators.latest import latest_with_faults
-from fieldlake.operators.projection import filled_cells
+from fieldlake.operators.projection import compute_once, filled_cells
 from fieldlake.run import Run
 from fieldlake.sources.csv_files import csv_header, read_csv
 from fieldlake.sources.landing import Source
@@ -49,11 +49,8 @@ def camera_catalog_load(spark: SparkSession, source: Source, destination: str |
     """
     run = Run(spark, "camera_catalog_load", source, destination)
     uploads = run.landing.uploads("camera")
-    files = (
-        uploads.withColumn("catalog_table", _catalog_table("file_path"))
-        .where("catalog_table IS NOT NULL")
-        .withColumn("columns", F.transform(csv_header("file_text"), _column_name))
-    )
+    files = compute_once(uploads, catalog_table=_catalog_table("file_path")).where("catalog_table IS NOT NULL")
+    files = compute_once(files, columns=F.transform(csv_header("file_text"), _column_name))
     named = F.array_compact("columns")
     clashing = flag(files, column_names_collide=F.size(F.array_distinct(named)) < F.size(named))
     refused = run.quarantine(clashing, "upload_id", "file_id", "catalog_table", name="catalogs")

@@ -10,6 +10,7 @@ from fieldlake.functions.dates import DEFAULT_LOOKBACK_MONTHS, DEFAULT_TODAY, lo
 from fieldlake.functions.expressions import is_true
 from fieldlake.functions.identifiers import table_name
 from fieldlake.operators.faults import flag
+from fieldlake.operators.latest import latest
 from fieldlake.operators.projection import compute_once
 from fieldlake.run import Run
 from fieldlake.sources.landing import Landing, Source
@@ -92,14 +93,11 @@ def _track_days(run: Run, start: date, today: date) -> DataFrame:
 
 
 def _load_alerts(run: Run, start: date) -> DataFrame:
-    newest = F.max_by(F.struct("alert_date", "confidence", *_POINT), "seq").alias("newest")
+    deliveries = _alerts_in_scope(run.landing, start).select("*", _alert_id())
     code = F.col("confidence")
     spelled = cells.of(**{short: F.lit(word) for short, word in _FIRE_CONFIDENCE.items()})[code]
     alerts = stage(
-        _alerts_in_scope(run.landing, start)
-        .groupBy("dataset_id", _alert_id())
-        .agg(newest)
-        .select("dataset_id", "alert_id", "newest.*")
+        latest(deliveries, ["dataset_id", "alert_id"], "seq")
         .join(_areas(run.landing), "dataset_id")
         .withColumn("confidence", F.coalesce(F.when(F.col("alert_type") == FIRE_ALERTS, spelled), code))
     )

@@ -124,12 +124,10 @@ def import_records(run: Run, uploads: DataFrame, records: DataFrame) -> None:
         )
         # These frames are pinned to the versions that exist now, so the preview describes the
         # warehouse before the write even though the two run side by side.
-        before = warehouse.rows()
-        catalog = warehouse.plan_columns(rows).unionByName(warehouse.catalog())
+        before, catalog = warehouse.rows(), warehouse.catalog_after(rows)
 
         def preview() -> None:
-            named = rename_cells(rows, stage(catalog))
-            run.report(preview_changes(named, before, "file_id"), "preview")
+            run.report(preview_changes(rows, stage(catalog), before, "file_id"), "preview")
 
         run.together(preview, lambda: warehouse.upsert(rows))
 

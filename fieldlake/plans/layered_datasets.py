@@ -10,10 +10,10 @@ from fieldlake.operators.ordered import with_offset
 from fieldlake.operators.projection import explode_numbered
 from fieldlake.run import Run
 from fieldlake.sources.geojson import feature_columns
+from fieldlake.sources.geopackages import LAYER_COLUMN
 from fieldlake.sources.landing import Source
 from fieldlake.storage import stage
 
-LAYER_COLUMN = "__geopackage_layer"
 FEATURES_PER_COLLECTION = 20_000
 
 

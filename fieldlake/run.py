@@ -10,14 +10,13 @@ Below the destination folder::
 """
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.concurrency import together
 from fieldlake.functions import cells, geo
 from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.identifiers import folder_name
@@ -32,8 +31,6 @@ from fieldlake.sources.landing import Landing, Source
 from fieldlake.sources.plain_files import upload_bytes
 from fieldlake.storage import scratch_folder
 
-_MAX_CONCURRENT_STEPS = 8
-
 
 class Run:
     """Without a destination, output goes to a new folder in the cluster's shared scratch space."""
@@ -68,13 +65,7 @@ class Run:
         return KeyedTable(self.spark, self.folder("state", name), schema, key, base)
 
     def together(self, *steps: Callable[[], Any]) -> list:
-        """Run independent steps as concurrent Spark jobs and return their results in order.
-
-        A failing step does not stop the others; its error is raised once all have ended.
-        """
-        with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
-            started = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
-        return [step.result() for step in started]
+        return together(self.spark, *steps)
 
     def _write_table(self, frame: DataFrame, area: str, name: str) -> DataFrame:
         with self.versions(area, name).new() as folder:

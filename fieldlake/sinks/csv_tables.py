@@ -15,6 +15,8 @@ from fieldlake.sources.csv_files import read_csv
 from fieldlake.storage import stage
 
 FILE_BYTES = 32 << 20
+# A dataset too small to fill a file per core is still shared out, down to files of this size.
+_SMALLEST_SHARE = 4 << 20
 
 
 def _layouts(rows: DataFrame, id_column: str, file_bytes: int) -> DataFrame:
@@ -27,9 +29,10 @@ def _layouts(rows: DataFrame, id_column: str, file_bytes: int) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.sum(F.octet_length("value") + 2).alias("bytes"))
     )
     size = F.coalesce(F.sum("bytes"), F.lit(0)) + F.max("rows") * F.count("*")
+    cores = F.lit(rows.sparkSession.sparkContext.defaultParallelism)
     return per_column.groupBy("dataset").agg(
         F.array_remove(F.sort_array(F.collect_list("key")), id_column).alias("columns"),
-        F.ceil(size / file_bytes).alias("files"),
+        F.ceil(F.greatest(size / file_bytes, F.least(size / _SMALLEST_SHARE, cores))).alias("files"),
     )
 
 

@@ -8,15 +8,16 @@ good, which source key went to which column and the column's type.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.concurrency import together
 from fieldlake.functions import cells
 from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.operators.changes import ROW_KEY, columns_of, differs
 from fieldlake.operators.column_names import name_new_keys, rename_cells
-from fieldlake.operators.latest import gather_cells, latest_cells
+from fieldlake.operators.latest import merge_repeated
 from fieldlake.operators.projection import union_all
 from fieldlake.sinks.keyed_table import KeyedTable
 from fieldlake.sinks.versions import Versions
-from fieldlake.storage import empty_frame
+from fieldlake.storage import empty_frame, stage
 
 ROWS_SCHEMA = "table_name string, row_id string, cells map<string,string>"
 CATALOG_SCHEMA = "table_name string, original_column string, sql_column string, data_type string"
@@ -24,13 +25,17 @@ COLUMN_MAPS_SCHEMA = (
     "table_name string, column_map array<struct<original_column:string,sql_column:string>>"
 )
 
+# Up to this many table names become a scan filter, so that a write skips the other tables' files.
+_MAX_TABLES_IN_FILTER = 500
+
 
 def _catalog_of(column_maps: DataFrame) -> DataFrame:
     """The first complete pair per key of each stored column map."""
-    complete = F.filter(
-        "column_map", lambda it: it["original_column"].isNotNull() & it["sql_column"].isNotNull()
+    pairs = cells.from_entries(
+        F.expr("""filter(
+            cast(reverse(column_map) AS array<struct<key:string, value:string>>),
+            pair -> pair.key IS NOT NULL AND pair.value IS NOT NULL)""")
     )
-    pairs = cells.from_entries(F.reverse(complete).cast("array<struct<key:string,value:string>>"))
     return column_maps.select(
         "table_name",
         F.explode(pairs).alias("original_column", "sql_column"),
@@ -87,14 +92,13 @@ class Warehouse:
         ]
         return rows.select(F.col("row_id").alias(ID_COLUMN), *values)
 
-    def plan_columns(self, records: DataFrame) -> DataFrame:
-        """The catalog entries that writing these records would add. Nothing is written."""
-        named = name_new_keys(records, self.catalog(), self._column_maps.select("table_name"))
-        return named.withColumn("data_type", F.lit("string"))
+    def catalog_after(self, records: DataFrame) -> DataFrame:
+        """The catalog as it would be after writing these records. Nothing is written."""
+        return self.catalog().unionByName(self._new_entries(records))
 
     def add_columns(self, records: DataFrame) -> DataFrame:
         """Give every new key of the records a text column, and return those catalog entries."""
-        return self._extend_catalog(self.plan_columns(records))
+        return self._extend_catalog(self._new_entries(records))
 
     def upsert(self, records: DataFrame, unique: bool = False) -> None:
         """Apply ``(table_name, row_id, cells, position)`` records in the order of ``position``.
@@ -103,14 +107,18 @@ class Warehouse:
         stored as null, and records without an id are skipped. ``unique`` promises that no id occurs
         twice in a table, which saves the shuffles that merge such records.
         """
-        self.add_columns(records)
         rows = records.where(F.col("row_id") != "")
-        keys = rows.select(*ROW_KEY)
-        if not unique:
-            keys = keys.distinct()
-            merged = gather_cells(latest_cells(rows, ROW_KEY, "position"), ROW_KEY)
-            rows = keys.join(merged, ROW_KEY, "left")
-        self._merge(rename_cells(rows, self.catalog()), keys)
+
+        def merged() -> DataFrame:
+            if unique:
+                return rows
+            repeated = stage(rows.groupBy(*ROW_KEY).count().where("count > 1").drop("count"))
+            return merge_repeated(rows, repeated)
+
+        _, stored, rows = together(
+            self._spark, lambda: self.add_columns(records), lambda: self._look_up(records), merged
+        )
+        self._write_changes(rename_cells(rows, self.catalog()), stored)
 
     def upsert_typed(self, *frames: DataFrame) -> None:
         """Upsert frames of ``table_name``, a unique ``row_id`` and fixed columns, all or none."""
@@ -121,12 +129,13 @@ class Warehouse:
             tables = frame.select("table_name").distinct()
             declared.append(tables.select("*", F.explode(listed).alias("sql_column", "data_type")))
             rows.append(frame.select(*ROW_KEY, cells.of(*types).alias("cells")))
-        self._extend_catalog(
-            union_all(declared)
-            .withColumn("original_column", F.col("sql_column"))
-            .join(self.catalog(), ["table_name", "original_column"], "left_anti")
+        entries = union_all(declared).withColumn("original_column", F.col("sql_column"))
+        new_entries = entries.join(self.catalog(), ["table_name", "original_column"], "left_anti")
+        records = union_all(rows)
+        _, stored = together(
+            self._spark, lambda: self._extend_catalog(new_entries), lambda: self._look_up(records)
         )
-        self._merge(union_all(rows), union_all(frame.select(*ROW_KEY) for frame in frames))
+        self._write_changes(records, stored)
 
     def replace(self, tables: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the tables listed by ``table_name``, in one step."""
@@ -140,19 +149,32 @@ class Warehouse:
         """Rewrite all tables as one snapshot, to keep reads fast after many writes."""
         self._rows.compact()
 
+    def _new_entries(self, records: DataFrame) -> DataFrame:
+        named = name_new_keys(records, self.catalog(), self._column_maps.select("table_name"))
+        return named.withColumn("data_type", F.lit("string"))
+
     def _extend_catalog(self, entries: DataFrame) -> DataFrame:
         # Columns are recorded before rows. A run that stops in between finds the same names again.
         with self._catalog.new() as folder:
             entries.write.parquet(folder)
         return self._spark.read.schema(CATALOG_SCHEMA).parquet(folder)
 
-    def _merge(self, rows: DataFrame, keys: DataFrame) -> None:
+    def _look_up(self, records: DataFrame) -> DataFrame:
+        """The stored rows that the records address.
+
+        Staged, their size is known: if they are few, the records meet them without being shuffled.
+        """
+        stored = self.rows(records.select(*ROW_KEY).distinct())
+        tables = records.select("table_name").distinct().take(_MAX_TABLES_IN_FILTER + 1)
+        if len(tables) <= _MAX_TABLES_IN_FILTER:
+            stored = stored.where(F.col("table_name").isin([row.table_name for row in tables]))
+        return stage(stored.withColumnRenamed("cells", "stored_cells"))
+
+    def _write_changes(self, rows: DataFrame, stored: DataFrame) -> None:
         """Write the rows that are new or differ from the stored ones, merged over those."""
-        stored = self.rows(keys).withColumnRenamed("cells", "stored_cells")
         new, old = F.col("cells"), F.col("stored_cells")
-        merged = F.when(old.isNull(), new).otherwise(cells.override(old, new))
         self._rows.put(
             rows.join(stored, ROW_KEY, "left")
             .where(old.isNull() | differs(new, old, F.map_keys(new)))
-            .select(*ROW_KEY, merged.alias("cells"))
+            .select(*ROW_KEY, cells.override(old, new).alias("cells"))
         )

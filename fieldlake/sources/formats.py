@@ -29,11 +29,9 @@ def json_format(text: ColumnOrName) -> Column:
 
     def classify(root: Column) -> Column:
         first = json_nodes.members(F.get(json_nodes.elements(root), 0))
-        return (
-            F.when(is_collection(json_nodes.member(root, "type")), "geojson")
-            .when(let(first, _is_session), "cybertracker")
-            .otherwise("json")
-        )
+        collection = json_nodes.is_object(root) & is_collection(json_nodes.member(root, "type"))
+        backup = json_nodes.is_array(root) & let(first, _is_session)
+        return F.when(collection, "geojson").when(backup, "cybertracker").otherwise("json")
 
     return let(json_nodes.parse(text), classify)
 

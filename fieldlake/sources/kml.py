@@ -16,6 +16,7 @@ from fieldlake.sources.gpx import meaningful
 
 _AXES = ("lon", "lat", "altitude")
 _SIMPLE_KINDS = ("Point", "LineString", "Polygon")
+_KINDS = (*_SIMPLE_KINDS, "MultiGeometry")
 _PROPERTY_TAGS = ("name", "description", "visibility", "styleUrl")
 _CHILD = xml.record(key=xml.LOCAL_NAME, value=xml.text())
 _DATA = xml.record(key=xml.attribute("name"), value=xml.text("value"))
@@ -26,14 +27,18 @@ def _simple_parts(shape: Element) -> list:
     return [_PART.read(element) for element in shape.iter() if element.tag in _SIMPLE_KINDS]
 
 
-_SHAPE = xml.record(tag=xml.LOCAL_NAME, parts=xml.Shape(ArrayType(_PART.data_type), _simple_parts))
+_SHAPE = xml.record(
+    tag=xml.LOCAL_NAME,
+    members=xml.each("*", xml.LOCAL_NAME, _KINDS),
+    parts=xml.Shape(ArrayType(_PART.data_type), _simple_parts),
+)
 _PLACEMARK = xml.record(
     children=xml.each("*", _CHILD, _PROPERTY_TAGS),
     view=xml.each("LookAt/*", _CHILD),
     data=xml.each("ExtendedData/Data", _DATA),
     attachments=xml.each(".//attachment", xml.text()),
     time=xml.text("TimeStamp/when"),
-    shapes=xml.each("*", _SHAPE, (*_SIMPLE_KINDS, "MultiGeometry")),
+    shapes=xml.each("*", _SHAPE, _KINDS),
 )
 
 
@@ -64,8 +69,8 @@ def _vertices(coordinates: Column) -> Column:
 
 
 def _geometry_type(shape: Column) -> Column:
-    kinds = F.array_distinct(shape["parts"]["kind"])
-    uniform = F.when(F.size(kinds) == 1, F.concat(F.lit("Multi"), kinds[0]))
+    kinds = F.array_join(F.array_distinct(shape["members"]), ",")
+    uniform = F.when(kinds.isin(*_SIMPLE_KINDS), F.concat(F.lit("Multi"), kinds))
     several = uniform.otherwise("GeometryCollection")
     return F.when(shape["tag"] == "MultiGeometry", several).otherwise(shape["tag"])
 

@@ -49,6 +49,12 @@ SCHEMAS = {
     "lake_files": "file_path string, size_bytes bigint, md5_hex string, modified_at timestamp",
 }
 
+# Parsing a document costs far more than moving it. A table of documents that lies in too few row
+# groups to occupy the cluster is therefore dealt out over the cores first.
+_DOCUMENT_TABLES = ("api_pages", "upload_files", "bucket_objects")
+_WORTH_SHARING_BYTES = 2 << 20
+_ROW_GROUP_BYTES = 128 << 20
+
 
 class Landing:
     """The tables ``NAME.parquet`` in a folder. A frame given by name stands in for that table."""
@@ -77,7 +83,13 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        if name in _DOCUMENT_TABLES:
+            cores = self.spark.sparkContext.defaultParallelism
+            files, size = Location(self.spark, self._path(name)).files_and_bytes()
+            if files < cores and _WORTH_SHARING_BYTES < size < cores * _ROW_GROUP_BYTES:
+                return rows.repartition(cores, rows.columns[0])
+        return rows
 
     def stream(self, name: str, files_per_increment: int | None = None) -> DataFrame:
         """The table as a stream of the files that are added to it."""

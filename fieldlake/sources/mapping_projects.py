@@ -40,7 +40,7 @@ def read_presets(datasets: DataFrame) -> DataFrame:
         return cells.entry(json_nodes.text(preset["docId"]), details)
 
     entries = F.transform(json_nodes.objects(json_nodes.parse("definition_json"), "presets"), keyed)
-    by_id = cells.from_entries(F.filter(entries, lambda it: it["key"].isNotNull()))
+    by_id = cells.from_entries(F.filter(entries, lambda it: it["key"] != ""))
     presets = datasets.select("dataset_id", F.explode(by_id).alias("preset_doc_id", "preset"))
     return presets.select(*PRESET_KEY, "preset.*")
 

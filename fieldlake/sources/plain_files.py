@@ -8,7 +8,7 @@ from fieldlake.sources.archives import from_base64
 from fieldlake.storage import Location, stage
 
 # Files with these endings are carried as base64.
-BINARY_ENDINGS = ("zip", "kmz", "xlsx", "gpkg", "shp", "dbf")
+BINARY_ENDINGS = ("zip", "kmz", "xlsx", "xls", "gpkg", "shp", "dbf")
 
 
 def upload_bytes() -> Column:

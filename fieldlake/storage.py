@@ -24,8 +24,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._path)
 
-    def size(self) -> int:
-        return self._file_system.getContentSummary(self._path).getLength()
+    def files_and_bytes(self) -> tuple[int, int]:
+        summary = self._file_system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted URIs of what matches ``pattern`` below this folder."""
