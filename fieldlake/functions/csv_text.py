@@ -13,13 +13,16 @@ from fieldlake.functions.expressions import ColumnOrName, apply_sql, as_column,
 DELIMITERS = (",", ";", "\t")
 
 # Patterns are written for the comma. A quote that is never closed runs to the end of the text.
-_CELL = r'(?:"(?:[^"]+|"")*+"?)?+[^,\r\n]*'
+_QUOTED = r'(?:[^"]+|"")*+'
+_CELL = rf'(?:"{_QUOTED}"?)?+[^,\r\n]*'
 _ROW = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
-_UNQUOTE = """cells -> transform(cells, cell -> CASE
+# Text after the closing quote belongs to the cell as it stands.
+_UNQUOTE = f"""cells -> transform(cells, cell -> CASE
     WHEN NOT startswith(cell, '"') THEN cell
     WHEN locate('"', cell, 2) = length(cell) THEN substr(cell, 2, length(cell) - 2)
-    ELSE regexp_replace(substr(cell, 2), '"("?)', '$1')
+    ELSE replace(regexp_extract(cell, '^"({_QUOTED})'), repeat('"', 2), '"')
+        || regexp_replace(cell, '^"{_QUOTED}"?', '')
     END)"""
 
 

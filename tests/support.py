@@ -1,11 +1,12 @@
 """Helpers for building small landing zones and for looking at what jobs wrote."""
 
 import json
-from collections import Counter
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,18 +24,27 @@ def land(folder, **tables):
     return str(folder)
 
 
-def bag(rows):
-    """Rows as a multiset; doubles are compared to seven decimals."""
-    return Counter(tuple(round(it, 7) if isinstance(it, float) else it for it in row) for row in rows)
+def _by_exact_values(rows):
+    """The doubles of each row, filed under its other values."""
+    filed = defaultdict(list)
+    for row in map(tuple, rows):
+        exact = tuple(float if isinstance(value, float) else value for value in row)
+        filed[exact].append([value for value in row if isinstance(value, float)])
+    return filed
 
 
 def assert_same_rows(actual, expected):
-    actual, expected = bag(actual), bag(expected)
-    extra, missing = list(actual - expected), list(expected - actual)
+    """Compare as multisets; doubles may differ by floating-point error."""
+    actual, expected = _by_exact_values(actual), _by_exact_values(expected)
+    extra, missing = actual.keys() - expected.keys(), expected.keys() - actual.keys()
     assert not (extra or missing), (
         f"{len(extra)} unexpected: {sorted(extra, key=str)[:3]}\n"
         f"{len(missing)} missing: {sorted(missing, key=str)[:3]}"
     )
+    for exact, doubles in actual.items():
+        assert len(doubles) == len(expected[exact]), exact
+        for got, wanted in zip(sorted(doubles), sorted(expected[exact])):
+            assert got == wanted or got == pytest.approx(wanted, rel=1e-12, abs=1e-8), exact
 
 
 def versions(folder):
