@@ -8,14 +8,14 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake import plans, streaming
 from fieldlake.plans.field_mapping import IncompletePull
 from fieldlake.run import Run
 from fieldlake.session import get_session
 from fieldlake.sources.landing import Landing
-from fieldlake.sources.plain_files import read_uploads
+from fieldlake.sources.plain_files import read_bucket, read_lake_listing, read_uploads
 
 _UPLOAD_OPTIONS = ("data_source", "id_column", "lon_column", "lat_column")
 
@@ -31,12 +31,17 @@ _OPTION_TYPES = {
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in the job packages whose first arguments are ``spark`` and ``source``."""
+    """The public functions of the job packages that start with ``spark`` and ``source``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if list(inspect.signature(job).parameters)[:2] == ["spark", "source"] and name[0] != "_":
+            for name, job in inspect.getmembers(
+                importlib.import_module(found.name), inspect.isfunction
+            ):
+                if (
+                    list(inspect.signature(job).parameters)[:2] == ["spark", "source"]
+                    and name[0] != "_"
+                ):
                     jobs[name] = job
     return dict(sorted(jobs.items()))
 
@@ -45,51 +50,70 @@ def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
 
-def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable[..., DataFrame]) -> None:
+def _add_job(
+    commands: argparse._SubParsersAction, name: str, job: Callable[..., DataFrame]
+) -> None:
     description = inspect.getdoc(job)
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(job=job)
     command.add_argument("--source", help="folder with the landed tables")
-    command.add_argument("--destination", required=True, help="folder for the warehouse, lake and reports")
+    command.add_argument(
+        "--destination", required=True, help="folder for the warehouse, lake and reports"
+    )
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTION_TYPES:
             default = datetime.now(UTC).date() if parameter.name == "today" else parameter.default
             reading = _OPTION_TYPES[parameter.annotation]
-            command.add_argument(_flag(parameter.name), default=default, help="default: %(default)s", **reading)
-    uploads = command.add_argument_group("ordinary files in place of the landed uploads")
-    uploads.add_argument("--files", help="a file, a pattern or a folder")
-    uploads.add_argument("--target", help="the dataset, table or project that the files are for")
+            command.add_argument(
+                _flag(parameter.name), default=default, help="default: %(default)s", **reading
+            )
+    files = command.add_argument_group("ordinary files in place of landed tables")
+    files.add_argument("--lake", help="a folder to list as lake_files")
+    files.add_argument("--bucket", help="a folder to read as bucket_objects")
+    files.add_argument("--files", help="a file, a pattern or a folder to read as upload_files")
+    files.add_argument("--target", help="the dataset, table or project that --files are for")
     for option in _UPLOAD_OPTIONS:
-        uploads.add_argument(_flag(option))
+        files.add_argument(_flag(option))
 
 
 def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser("fieldlake", description="Run one job and keep its result as a report.")
+    parser = argparse.ArgumentParser(
+        "fieldlake", description="Run one job and keep its result as a report."
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
         _add_job(commands, name, job)
     options = parser.parse_args(arguments)
-    if not (options.source or options.files):
-        parser.error("give --source, --files or both")
     if options.files and not options.target:
         parser.error("--files needs --target")
     return options
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parse(arguments)
-    spark = get_session()
+def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
     frames = {}
     if options.files:
         chosen = {name: getattr(options, name) for name in _UPLOAD_OPTIONS}
         frames["upload_files"] = read_uploads(spark, options.files, options.target, **chosen)
-    landing = Landing(spark, options.source, **frames)
+    if options.bucket:
+        frames["bucket_objects"] = read_bucket(spark, options.bucket)
+    if options.lake:
+        frames["lake_files"] = read_lake_listing(spark, options.lake)
+    return Landing(spark, options.source, **frames)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = _parse(arguments)
+    spark = get_session()
+    landing = _landing(spark, options)
     names = list(inspect.signature(options.job).parameters)[2:]
     try:
-        result = options.job(spark, landing, **{it: getattr(options, it) for it in names if it in options})
+        result = options.job(
+            spark, landing, **{it: getattr(options, it) for it in names if it in options}
+        )
     except IncompletePull as failure:
         print(failure, file=sys.stderr)
         return 1
     run = Run(spark, options.job.__name__, landing, options.destination)
-    print(f"{run.report(result, 'result').count()} result rows in {run.versions('reports', 'result').latest()}")
+    rows = run.report(result, "result").count()
+    print(f"{rows} result rows in {run.versions('reports', 'result').latest()}")
     return 0

@@ -1,4 +1,4 @@
-"""Independent writes as concurrent Spark jobs, so that small ones use what a large one leaves idle."""
+"""Independent writes as concurrent Spark jobs, so small ones use what a large one leaves idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

@@ -58,13 +58,17 @@ def split_rows(text: ColumnOrName, delimiter: Column) -> Column:
 
 def first_row(text: ColumnOrName, delimiter: Column) -> Column:
     """The first element of ``split_rows`` without reading on; empty text if there is none."""
-    return F.call_function("regexp_extract", as_column(text), _for_delimiter(_ROW, delimiter), F.lit(0))
+    return F.call_function(
+        "regexp_extract", as_column(text), _for_delimiter(_ROW, delimiter), F.lit(0)
+    )
 
 
 def split_cells(row: ColumnOrName, delimiter: Column, bare_empty_is_null: bool = False) -> Column:
     """The decoded cells of one row from ``split_rows``."""
     row = as_column(row)
-    matched = F.regexp_extract_all(F.concat(delimiter, row), _for_delimiter(f",({_CELL})", delimiter))
+    matched = F.regexp_extract_all(
+        F.concat(delimiter, row), _for_delimiter(f",({_CELL})", delimiter)
+    )
     encoded = F.when(row.contains('"'), matched).otherwise(F.split(row, delimiter))
     if bare_empty_is_null:
         encoded = F.transform(encoded, lambda cell: F.when(cell != "", cell))
@@ -74,5 +78,7 @@ def split_cells(row: ColumnOrName, delimiter: Column, bare_empty_is_null: bool =
 def join_cells(values: ColumnOrName) -> Column:
     """One comma-separated row. Text is quoted and null is not, so empty text and null differ."""
     quote = F.lit('"')
-    quoted = F.transform(values, lambda it: F.concat(quote, F.replace(it, quote, F.lit('""')), quote))
+    quoted = F.transform(
+        values, lambda it: F.concat(quote, F.replace(it, quote, F.lit('""')), quote)
+    )
     return F.array_join(quoted, ",", "")

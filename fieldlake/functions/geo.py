@@ -1,7 +1,7 @@
 """Coordinates, geometry and GeoJSON text.
 
-A geometry is a ``struct<type, coordinates, geometries>`` whose last two members are JSON text, since
-their depth depends on the type. Only a geometry collection has ``geometries``.
+A geometry is a ``struct<type, coordinates, geometries>`` whose last two members are JSON text,
+since their depth depends on the type. Only a geometry collection has ``geometries``.
 """
 
 import math
@@ -62,7 +62,9 @@ def point(lon: ColumnOrName, lat: ColumnOrName) -> Column:
     return F.when(known, geometry(F.lit("Point"), position(lon, lat)))
 
 
-def geometry_from_lines(kind: Column, lines: Column, axes: Sequence[str] = ("lon", "lat")) -> Column:
+def geometry_from_lines(
+    kind: Column, lines: Column, axes: Sequence[str] = ("lon", "lat")
+) -> Column:
     """A point, a line, or a geometry of several lines or rings, from arrays of vertex structs.
 
     Null vertices and lines left empty are dropped; if nothing remains, the geometry is null.
@@ -86,7 +88,9 @@ def geometry_from_node(node: ColumnOrName, *path: str) -> Column:
     """The geometry that the GeoJSON object at ``path`` describes, with its numbers as written."""
     return let(
         json_nodes.cells(node, *path),
-        lambda it: F.when(it.isNotNull(), geometry(it["type"], it["coordinates"], it["geometries"])),
+        lambda it: F.when(
+            it.isNotNull(), geometry(it["type"], it["coordinates"], it["geometries"])
+        ),
     )
 
 

@@ -70,7 +70,8 @@ def column_name(key: ColumnOrName, leaf_first: Column) -> Column:
 def snake_case_columns(keys: ColumnOrName, reserved: Sequence[str] = ()) -> Column:
     """Distinct snake-case names for an array of keys, in the same order, avoiding ``reserved``.
 
-    An overlong name is cut and ends in ``_1``. A name that is taken ends in ``_2``, ``_3`` and so on.
+    An overlong name is cut and ends in ``_1``. A name that is taken ends in ``_2``, ``_3`` and so
+    on.
     """
 
     def claim(taken: Column, base: Column) -> Column:
@@ -78,7 +79,8 @@ def snake_case_columns(keys: ColumnOrName, reserved: Sequence[str] = ()) -> Colu
         cut = F.when(overlong, F.substring(base, 1, MAX_NAME_LENGTH - 2)).otherwise(base)
         wanted = F.when(overlong, F.concat(cut, F.lit("_1"))).otherwise(base)
         numbered = F.transform(
-            F.sequence(F.lit(2), F.size(taken) + 2), lambda n: F.concat_ws("_", cut, n.cast("string"))
+            F.sequence(F.lit(2), F.size(taken) + 2),
+            lambda n: F.concat_ws("_", cut, n.cast("string")),
         )
         free = F.when(F.array_contains(taken, wanted), F.array_except(numbered, taken)[0])
         return F.concat(taken, F.array(free.otherwise(wanted)))

@@ -1,8 +1,8 @@
 """JSON of unknown shape, taken apart in the JVM without changing how it was written.
 
 Stored values must keep their member order and their number spelling (``1.50``, ``0.0001``), and the
-string ``"7"`` must stay distinguishable from the number ``7``. Spark's ``variant`` sorts members and
-``from_json`` prints numbers anew, so ``parse`` marks the document before ``from_json`` sees it:
+string ``"7"`` must stay distinguishable from the number ``7``. Spark's ``variant`` sorts members
+and ``from_json`` prints numbers anew, so ``parse`` marks the document before ``from_json`` sees it:
 
 * a space is put after every quotation mark, so every string starts with one;
 * every number is put in quotation marks, without the space.
@@ -125,7 +125,9 @@ def text(node: ColumnOrName) -> Column:
 
 def texts(nodes: ColumnOrName) -> Column:
     """A map of nodes as cells."""
-    return F.call_function("transform_values", as_column(nodes), F.expr(f"(key, node) -> {_TEXT_VALUE}"))
+    return F.call_function(
+        "transform_values", as_column(nodes), F.expr(f"(key, node) -> {_TEXT_VALUE}")
+    )
 
 
 def cells(node: ColumnOrName, *path: str) -> Column:
@@ -157,6 +159,8 @@ def compact(node: ColumnOrName) -> Column:
     """A node as JSON without white space between tokens."""
 
     def written(it: Column) -> Column:
-        return let(text(it), lambda value: F.when(~it.startswith(" "), value).otherwise(quote(value)))
+        return let(
+            text(it), lambda value: F.when(~it.startswith(" "), value).otherwise(quote(value))
+        )
 
     return let(node, written)

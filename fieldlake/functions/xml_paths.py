@@ -71,7 +71,9 @@ def each(path: str, item: Shape, named: Collection[str] = ()) -> Shape:
     """``item`` of every element at ``path`` in written order, optionally only for some names."""
 
     def read(element: Element) -> list:
-        return [item.read(found) for found in element.findall(path) if not named or found.tag in named]
+        return [
+            item.read(found) for found in element.findall(path) if not named or found.tag in named
+        ]
 
     return Shape(T.ArrayType(item.data_type), read)
 

@@ -59,11 +59,15 @@ def classify_writes(records: DataFrame, stored: DataFrame, *carry: str) -> DataF
     )
 
 
-def _batch_layouts(records: DataFrame, mapping: DataFrame, stored: DataFrame, batch: str) -> DataFrame:
+def _batch_layouts(
+    records: DataFrame, mapping: DataFrame, stored: DataFrame, batch: str
+) -> DataFrame:
     """Per table and batch the columns that are ``shared`` with the table, and those ``added``."""
     name = F.col("column_name")
     columns = (
-        records.select("table_name", batch, F.explode_outer(F.map_keys("cells")).alias("original_column"))
+        records.select(
+            "table_name", batch, F.explode_outer(F.map_keys("cells")).alias("original_column")
+        )
         .distinct()
         .join(mapping, ["table_name", "original_column"], "left")
         .withColumn("column_name", F.explode(F.array("sql_column", F.lit(ID_COLUMN))))
@@ -79,7 +83,9 @@ def _batch_layouts(records: DataFrame, mapping: DataFrame, stored: DataFrame, ba
     )
 
 
-def preview_changes(records: DataFrame, mapping: DataFrame, stored: DataFrame, batch: str) -> DataFrame:
+def preview_changes(
+    records: DataFrame, mapping: DataFrame, stored: DataFrame, batch: str
+) -> DataFrame:
     """Per table and batch the rows and columns that this batch alone would add or change.
 
     Here the records still have their source keys, which ``mapping`` covers, and those with the same

@@ -25,7 +25,7 @@ def _family(name: str) -> Column:
 
 
 def _claim(taken: Column, wanted: Column) -> Column:
-    """``taken`` extended by the wanted name or, if that is in it, by its first free numbered form."""
+    """``taken`` plus the wanted name or, if that is in it, its first free numbered form."""
     numbered = F.transform(
         F.sequence(F.lit(1), F.size(taken)),
         lambda n: F.concat(F.substring(wanted, 1, _STEM_LENGTH), F.format_string(_SUFFIX, n)),
@@ -40,7 +40,9 @@ def _arrival(records: DataFrame) -> Column:
     return F.col("position")[kind[0].name] if isinstance(kind, StructType) else F.col("position")
 
 
-def name_new_keys(records: DataFrame, mapping: DataFrame, leaf_first_tables: DataFrame) -> DataFrame:
+def name_new_keys(
+    records: DataFrame, mapping: DataFrame, leaf_first_tables: DataFrame
+) -> DataFrame:
     """The mapping of the record keys that ``mapping`` lacks.
 
     Keys claim their names in the order in which they were first seen. That is sequential by nature,
@@ -58,7 +60,8 @@ def name_new_keys(records: DataFrame, mapping: DataFrame, leaf_first_tables: Dat
     families = (
         keys.select("table_name", _family("wanted"), claim.alias("claim"))
         .unionByName(
-            mapping.select("table_name", _family("sql_column"), "sql_column"), allowMissingColumns=True
+            mapping.select("table_name", _family("sql_column"), "sql_column"),
+            allowMissingColumns=True,
         )
         .groupBy("table_name", "family")
         .agg(

@@ -1,7 +1,7 @@
 """Last write wins, per row or per cell.
 
-These are aggregations, not windows: each task reduces its own rows before the shuffle, so an id that
-is written a billion times costs the final task one row per input partition.
+These are aggregations, not windows: each task reduces its own rows before the shuffle, so an id
+that is written a billion times costs the final task one row per input partition.
 """
 
 from collections.abc import Sequence
@@ -15,8 +15,8 @@ from fieldlake.functions.expressions import ColumnOrName, apply_sql, as_column
 def sortable(keys: Sequence[str]) -> list[ColumnOrName]:
     """The same grouping as ``keys``, led by their hash.
 
-    Aggregates over text and windows sort by their keys, and Spark's sort is fast only where the first
-    eight bytes differ. Those of a table name hardly ever do.
+    Aggregates over text and windows sort by their keys, and Spark's sort is fast only where the
+    first eight bytes differ. Those of a table name hardly ever do.
     """
     return [F.xxhash64(*keys).alias("_hash"), *keys]
 
@@ -70,7 +70,7 @@ def merge_repeated(records: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def gather_cells(long: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
-    """Turn the outcome of ``latest_cells`` back into one row per key, with cells in written order."""
+    """Turn the outcome of ``latest_cells`` back into a row per key, with cells in written order."""
     entries = F.sort_array(F.collect_list(F.struct("written", "field", "value")))
     gathered = apply_sql(entries, "entries -> map_from_arrays(entries.field, entries.value)")
     return long.groupBy(*sortable(keys)).agg(gathered.alias("cells"), *also).drop("_hash")

@@ -1,8 +1,8 @@
 """Connected components of pixels on a grid.
 
-Pixels are first joined up inside square tiles. Pieces that touch across a tile's edge are then merged
-in ever larger blocks, until one block covers the grid. The number of passes is fixed however long a
-patch is, and a task never holds more than one tile's pixels or one block's seams.
+Pixels are first joined up inside square tiles. Pieces that touch across a tile's edge are then
+merged in ever larger blocks, until one block covers the grid. The number of passes is fixed however
+long a patch is, and a task never holds more than one tile's pixels or one block's seams.
 """
 
 from collections.abc import Iterator
@@ -115,7 +115,9 @@ def find_patches(marks: DataFrame) -> DataFrame:
     pixel = F.col("pixel")
     days = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
     pixels = (
-        marks.groupBy("area", ((F.col("x") + _ORIGIN) * _COLUMN + F.col("y") + _ORIGIN).alias("pixel"))
+        marks.groupBy(
+            "area", ((F.col("x") + _ORIGIN) * _COLUMN + F.col("y") + _ORIGIN).alias("pixel")
+        )
         .agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"))
         .withColumn("tile", _block("pixel", TILE_BITS))
         .repartition("area", "tile")

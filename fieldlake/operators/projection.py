@@ -29,7 +29,8 @@ def explode_numbered(
     """
     exploded = frame.select("*", F.posexplode_outer(items).alias(number, item))
     if not outer:
-        # Filtering afterwards keeps Catalyst from adding a size check that evaluates ``items`` again.
+        # Filtering afterwards keeps Catalyst from adding a size check that evaluates ``items``
+        # again.
         exploded = exploded.where(F.col(number).isNotNull())
     return exploded.withColumn(number, F.col(number) + 1)
 
@@ -60,7 +61,7 @@ def with_id_cell(rows: DataFrame) -> DataFrame:
 
 
 def filled_cells(frame: DataFrame, *keys: str, repeat: Iterable[str] = ()) -> DataFrame:
-    """The long form of ``cells``: one ``field`` and ``value`` per cell that is not null or empty."""
+    """The long form of ``cells``: ``field`` and ``value`` for each cell that holds something."""
     long = frame.select(*keys, F.explode_outer("cells").alias("field", "value"), *repeat)
     return long.where(F.col("value") != "")
 

@@ -13,7 +13,7 @@ ROWS_PER_SLICE = 500
 
 
 def _axes() -> dict[str, Column]:
-    """Metres from the centre of the earth, and days. Poles and the date line need no special case."""
+    """Metres from the earth's centre, and days. Poles and the date line need no special case."""
     lon, lat = F.radians("lon"), F.radians("lat")
     return {
         "cell_x": F.cos(lat) * F.cos(lon) * MEAN_EARTH_RADIUS_M,
@@ -33,13 +33,21 @@ def _sliced_join(many: DataFrame, other: DataFrame, keys: Sequence[str], rows: i
         many.groupBy(*keys).agg(F.ceil(F.count("*") / rows).alias("slices")).where("slices > 1")
     )
     slices = F.coalesce("slices", F.lit(1))
-    dealt = many.join(crowded, keys, "left").withColumn("slice", F.pmod(F.xxhash64(*many.columns), slices))
-    copied = other.join(crowded, keys, "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    dealt = many.join(crowded, keys, "left").withColumn(
+        "slice", F.pmod(F.xxhash64(*many.columns), slices)
+    )
+    copied = other.join(crowded, keys, "left").withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), slices - 1))
+    )
     return dealt.drop("slices").join(copied.drop("slices"), [*keys, "slice"])
 
 
 def summarize_nearby(
-    visits: DataFrame, events: DataFrame, metres: float, days: int, rows_per_slice: int = ROWS_PER_SLICE
+    visits: DataFrame,
+    events: DataFrame,
+    metres: float,
+    days: int,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Per distinct visit the distinct events within ``metres`` and from 0 to ``days`` days before.
 

@@ -16,7 +16,7 @@ def _with_words(frame: DataFrame, text: str) -> DataFrame:
 
 
 def train(examples: DataFrame, text: str, label: str) -> PipelineModel:
-    """Learn ``label`` from the words of ``text``. A word counts once per text, however long it is."""
+    """Learn ``label`` from the words of ``text``. A word counts once, however long the text is."""
     stages = [
         StringIndexer(inputCol=label, outputCol="label_no", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True),

@@ -16,8 +16,8 @@ from fieldlake.sources.csv_files import read_csv
 from fieldlake.sources.landing import Landing, Source
 from fieldlake.storage import stage
 
-# The tables of a bundle and their id columns; the others are keyed by row number. A file is the first
-# table whose name it contains, so ``human_readable_labels`` has to come before ``labels``.
+# The tables of a bundle and their id columns; the others are keyed by row number. A file is the
+# first table whose name it contains, so ``human_readable_labels`` has to come before ``labels``.
 BUNDLE_TABLES = {
     "deployments": "deployment_id",
     "human_readable_labels": None,
@@ -39,11 +39,16 @@ def _files(landing: Landing) -> DataFrame:
 def _validate(files: DataFrame) -> DataFrame:
     found = {name: F.count_if(F.col("bundle_table") == name) for name in BUNDLE_TABLES}
     bundles = files.groupBy(*_BUNDLE).agg(
-        F.concat_ws(", ", *(F.when(count > 1, name) for name, count in found.items())).alias("duplicate_tables"),
-        F.concat_ws(", ", *(F.when(count == 0, name) for name, count in found.items())).alias("missing_tables"),
+        F.concat_ws(", ", *(F.when(count > 1, name) for name, count in found.items())).alias(
+            "duplicate_tables"
+        ),
+        F.concat_ws(", ", *(F.when(count == 0, name) for name, count in found.items())).alias(
+            "missing_tables"
+        ),
     )
     has_duplicates, has_gaps = F.col("duplicate_tables") != "", F.col("missing_tables") != ""
-    owners = bundles.where(~has_duplicates & ~has_gaps).groupBy("target_name").agg(F.min("upload_id").alias("owner"))
+    complete = bundles.where(~has_duplicates & ~has_gaps)
+    owners = stage(complete.groupBy("target_name").agg(F.min("upload_id").alias("owner")))
     status = first_true(
         name_taken=F.col("owner") < F.col("upload_id"),
         duplicate_table=has_duplicates,
@@ -61,7 +66,9 @@ def _of_accepted(files: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def _table_rows(files: DataFrame) -> DataFrame:
     """The rows of the bundle tables, with ``row_id`` and ``cells``."""
-    id_column = cells.of(**{name: F.lit(column) for name, column in BUNDLE_TABLES.items()})[F.col("bundle_table")]
+    id_column = cells.of(**{name: F.lit(column) for name, column in BUNDLE_TABLES.items()})[
+        F.col("bundle_table")
+    ]
     row_id = F.when(id_column.isNull(), (F.col("row_no") - 1).cast("string")).otherwise(
         empty_to_null(strip(F.col("cells")[id_column]))
     )
@@ -69,22 +76,33 @@ def _table_rows(files: DataFrame) -> DataFrame:
         read_csv(files.where("bundle_table IS NOT NULL"))
         .where("row_no IS NOT NULL")
         .withColumn("cells", cells.from_row("header", "values"))
-        .select(*_ROW[:2], row_id.alias("row_id"), "cells", F.struct("file_id", "row_no").alias("position"))
+        .select(
+            *_ROW[:2],
+            row_id.alias("row_id"),
+            "cells",
+            F.struct("file_id", "row_no").alias("position"),
+        )
     )
     return flag(rows, no_id=F.col("row_id").isNull())
 
 
 def _project_table(prefix: str) -> Column:
-    return table_name(F.concat(F.lit(f"{prefix}_"), "target_name"), F.concat(F.lit("_"), "bundle_table"))
+    return table_name(
+        F.concat(F.lit(f"{prefix}_"), "target_name"), F.concat(F.lit("_"), "bundle_table")
+    )
 
 
 def acoustic_bundle_validation(spark: SparkSession, source: Source) -> DataFrame:
-    """Check that each bundle has its five tables exactly once, and a name no earlier bundle took."""
+    """Check that each bundle has its five tables exactly once, and a name that is still free."""
     return _validate(_files(Landing.of(spark, source)))
 
 
 def acoustic_bundle_load(
-    spark: SparkSession, source: Source, destination: str | None = None, *, table_prefix: str = "auditor2"
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    *,
+    table_prefix: str = "auditor2",
 ) -> DataFrame:
     """Load each valid bundle into five project tables, with sites as points; return a row per cell.
 
@@ -95,10 +113,15 @@ def acoustic_bundle_load(
     files = _of_accepted(_files(run.landing), verdicts)
     cell, is_site = F.col("cells"), F.col("bundle_table") == "sites"
     place = F.when(is_site, geo.place(to_double(cell["longitude"]), to_double(cell["latitude"])))
-    rows = stage(latest_with_faults(_table_rows(files), _ROW, "position").withColumn("place", place))
+    rows = stage(
+        latest_with_faults(_table_rows(files), _ROW, "position").withColumn("place", place)
+    )
     geometry = F.when(is_site, geo.geometry_cells(geo.point("place.lon", "place.lat")))
     records = accepted(rows).withColumns(
-        {"table_name": _project_table(table_prefix), "cells": cells.override(cells.without(cell, ID_COLUMN), geometry)}
+        {
+            "table_name": _project_table(table_prefix),
+            "cells": cells.override(cells.without(cell, ID_COLUMN), geometry),
+        }
     )
     run.together(
         lambda: run.warehouse.upsert(records),
@@ -109,7 +132,7 @@ def acoustic_bundle_load(
 
 
 def acoustic_detections_by_site(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each project's detections per site and call label, with site names and readable labels."""
+    """Count detections per project, site and call label, with site names and readable labels."""
     files = _files(Landing.of(spark, source))
     needed = F.col("bundle_table").isin("labels", "sites", "human_readable_labels")
     cell = F.col("cells")
@@ -118,7 +141,10 @@ def acoustic_detections_by_site(spark: SparkSession, source: Source) -> DataFram
             *_ROW[:2],
             "position.row_no",
             empty_to_null(strip(cell["site_id"])).alias("site_id"),
-            *(empty_to_null(cell[name]).alias(name) for name in ("label", "datetime", "site_name", "human_readable")),
+            *(
+                empty_to_null(cell[name]).alias(name)
+                for name in ("label", "datetime", "site_name", "human_readable")
+            ),
         )
     )
 
@@ -135,6 +161,10 @@ def acoustic_detections_by_site(spark: SparkSession, source: Source) -> DataFram
     )
     return (
         detections.join(lookup("sites", "site_id", "site_name"), ["target_name", "site_id"], "left")
-        .join(lookup("human_readable_labels", "label", "human_readable"), ["target_name", "label"], "left")
+        .join(
+            lookup("human_readable_labels", "label", "human_readable"),
+            ["target_name", "label"],
+            "left",
+        )
         .select(*key, "site_name", "human_readable", *detections.columns[len(key) :])
     )

@@ -10,7 +10,13 @@ from fieldlake.functions.dates import DEFAULT_LOOKBACK_MONTHS, DEFAULT_TODAY, lo
 from fieldlake.functions.ids import fingerprint, uuid5
 from fieldlake.operators.faults import accepted
 from fieldlake.operators.latest import latest
-from fieldlake.plans.alert_history import check_lines, history_rows, history_statistics, match_stored, recent_lines
+from fieldlake.plans.alert_history import (
+    check_lines,
+    history_rows,
+    history_statistics,
+    match_stored,
+    recent_lines,
+)
 from fieldlake.plans.alert_outbox import routes, write_outbox
 from fieldlake.plans.alert_sync import Mirror
 from fieldlake.plans.change_alerts import (
@@ -27,17 +33,19 @@ from fieldlake.sources.landing import Source
 from fieldlake.storage import stage
 
 _NOTIFICATIONS_SCHEMA = """
-    notification_id string, territory_id bigint, chosen string, total_alerts bigint, alert_date string,
-    description_alerts string, link string"""
+    notification_id string, territory_id bigint, chosen string, total_alerts bigint,
+    alert_date string, description_alerts string, link string"""
 
 
 def notification_queue(run: Run) -> KeyedTable:
-    """Every notification that the flow has prepared, for a sender to work off by ``notification_id``."""
-    return KeyedTable(run.spark, run.folder("outbox", "notifications"), _NOTIFICATIONS_SCHEMA, ["notification_id"])
+    """All notifications prepared so far, for a sender to work off by ``notification_id``."""
+    return KeyedTable(
+        run.spark, run.folder("outbox", "notifications"), _NOTIFICATIONS_SCHEMA, ["notification_id"]
+    )
 
 
 def _news(features: DataFrame, metadata: DataFrame, stored_alerts: DataFrame) -> DataFrame:
-    """The territories that get new rows, with a ``notification_id`` that depends on just those rows."""
+    """The territories that get new rows, with a ``notification_id`` made from just those rows."""
     new_alerts = (
         accepted(features)
         .select(F.col("folder_territory").alias("territory_id"), "alert_id")
@@ -45,7 +53,9 @@ def _news(features: DataFrame, metadata: DataFrame, stored_alerts: DataFrame) ->
         .withColumn("row_id", uuid5(uuid.NAMESPACE_DNS, "alert_id"))
         .join(stored_alerts, "row_id", "left_anti")
     )
-    inserts = new_alerts.select("territory_id", "row_id").union(metadata.where("is_new").select("territory_id", "row_id"))
+    inserts = new_alerts.select("territory_id", "row_id").union(
+        metadata.where("is_new").select("territory_id", "row_id")
+    )
     identity = fingerprint("territory_id", F.count("*"), F.bit_xor(F.xxhash64("row_id")))
     return inserts.groupBy("territory_id").agg(identity.alias("notification_id"))
 
@@ -69,11 +79,11 @@ def alert_download_post_notify(
     provider: str = PROVIDER,
     dashboard_url: str = "https://dashboard.example.org",
 ) -> DataFrame:
-    """Sync alert files, load alerts and totals, queue posts, and prepare a notification per territory.
+    """Sync alert files, load alerts and totals, queue posts, and prepare notifications.
 
-    Only a territory that gets a new row is notified. Nothing is sent or posted. The order of the steps
-    makes a restart safe: notifications are queued, under ids that a restart repeats, before the rows
-    stop being new; and files are marked as synced only once everything else is done.
+    Only a territory that gets a new row is notified. Nothing is sent or posted. The order of the
+    steps makes a restart safe: notifications are queued, under ids that a restart repeats, before
+    the rows stop being new; and files are marked as synced only once everything else is done.
     """
     run = Run(spark, "alert_download_post_notify", source, destination)
     start = lookback_start(today, lookback_months)
@@ -92,19 +102,31 @@ def alert_download_post_notify(
     def queue_notifications() -> DataFrame:
         news = _news(features, metadata, warehouse.rows().where(F.col("table_name") == table))
         link = F.lit(f"{dashboard_url.rstrip('/')}/alerts/{table}").alias("link")
-        summary = ["territory_id", "chosen", "total_alerts", "alert_date", "description_alerts", link]
-        prepared = stage(news.join(_latest_statistics(features, lines), "territory_id").select("notification_id", *summary))
+        summary = [
+            "territory_id",
+            "chosen",
+            "total_alerts",
+            "alert_date",
+            "description_alerts",
+            link,
+        ]
+        prepared = stage(
+            news.join(_latest_statistics(features, lines), "territory_id").select(
+                "notification_id", *summary
+            )
+        )
         notification_queue(run).merge(prepared)
         return prepared
 
     notifications, alerts, *_ = run.together(
         queue_notifications,
         lambda: stage(alert_rows(features, provider).withColumn("table_name", F.lit(table))),
+        lambda: mirror.copy(objects),
         lambda: quarantine_features(run, features),
         lambda: run.quarantine(history.drop("typed"), name="history"),
     )
     warehouse.upsert_typed(alerts, metadata.drop("is_new"))
     if not routes(run.landing).isEmpty():
         write_outbox(run)
-    mirror.copy(objects)
+    mirror.record(objects)
     return notifications.drop("notification_id")

@@ -6,7 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions.dates import DEFAULT_LOOKBACK_MONTHS, DEFAULT_TODAY, lookback_start, month_reaches
+from fieldlake.functions.dates import (
+    DEFAULT_LOOKBACK_MONTHS,
+    DEFAULT_TODAY,
+    lookback_start,
+    month_reaches,
+)
 from fieldlake.functions.identifiers import table_name
 from fieldlake.functions.ids import fingerprint
 from fieldlake.functions.text import is_empty, to_float, to_integer
@@ -29,11 +34,14 @@ _STORED_AS = {"alert_year": "year", "alert_month": "month"}
 
 
 def check_lines(history: DataFrame) -> DataFrame:
-    """The lines as they are, with their numbers in ``typed`` and a fault naming the first bad one."""
+    """The lines as they are, with their numbers in ``typed``; a fault names the first bad one."""
     readers = _REQUIRED | _OPTIONAL
-    lines = compute_once(history, typed=F.struct(*(read(name).alias(name) for name, read in readers.items())))
+    lines = compute_once(
+        history, typed=F.struct(*(read(name).alias(name) for name, read in readers.items()))
+    )
     unreadable = {
-        f"bad_{name}": F.col("typed")[name].isNull() & (F.col(name).isNotNull() | F.lit(name in _REQUIRED))
+        f"bad_{name}": F.col("typed")[name].isNull()
+        & (F.col(name).isNotNull() | F.lit(name in _REQUIRED))
         for name in readers
     }
     return flag(lines, **unreadable)
@@ -45,9 +53,13 @@ def recent_lines(checked: DataFrame, start: date) -> DataFrame:
 
 
 def history_rows(lines: DataFrame, provider: str = PROVIDER) -> DataFrame:
-    """The last line per subject. The id depends on the subject alone, so a restated total keeps it."""
+    """The last line per subject. The id comes from the subject, so a restated total keeps it."""
     return latest(lines, _SUBJECT, "seq").select(
-        fingerprint(*_SUBJECT).alias("row_id"), *_SUBJECT, "type_alert", "total_alerts", F.lit(provider).alias("data_source")
+        fingerprint(*_SUBJECT).alias("row_id"),
+        *_SUBJECT,
+        "type_alert",
+        "total_alerts",
+        F.lit(provider).alias("data_source"),
     )
 
 
@@ -62,7 +74,10 @@ def match_stored(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFrame
     numbers = [read(cell[name]) for name, read in _REQUIRED.items()]
     stored = (
         warehouse.rows()
-        .where((F.col("table_name") == metadata_table) & (confidence.isNotNull() | is_empty(cell["confidence"])))
+        .where(
+            (F.col("table_name") == metadata_table)
+            & (confidence.isNotNull() | is_empty(cell["confidence"]))
+        )
         .groupBy(fingerprint(*numbers, cell["description_alerts"], confidence).alias("subject"))
         .agg(F.min("row_id").alias("stored_id"))
     )
@@ -86,7 +101,9 @@ def history_statistics(lines: DataFrame) -> DataFrame:
     described = lines.groupBy(*month, "description_alerts").agg(
         F.sum("total_alerts").alias("total_alerts"), F.min("seq").alias("first_seen")
     )
-    descriptions = F.sort_array(F.collect_list(F.struct("first_seen", "description_alerts")))["description_alerts"]
+    descriptions = F.sort_array(F.collect_list(F.struct("first_seen", "description_alerts")))[
+        "description_alerts"
+    ]
     statistics = described.groupBy(*month).agg(
         F.coalesce(F.sum("total_alerts"), F.lit(0)).alias("total_alerts"),
         F.concat_ws("/", "alert_month", "alert_year").alias("alert_date"),
@@ -111,7 +128,9 @@ def alert_history_load(
     checked = check_lines(run.landing.table("alert_history"))
 
     def load() -> DataFrame:
-        rows = stage(history_rows(recent_lines(checked, lookback_start(today, lookback_months)), provider))
+        rows = stage(
+            history_rows(recent_lines(checked, lookback_start(today, lookback_months)), provider)
+        )
         run.warehouse.upsert_typed(stage(match_stored(rows, run.warehouse, table).drop("is_new")))
         return rows
 
@@ -127,4 +146,6 @@ def alert_history_statistics(
 ) -> DataFrame:
     """Summarise each territory's latest month from the monthly totals; every line counts."""
     checked = check_lines(Landing.of(spark, source).table("alert_history"))
-    return history_statistics(recent_lines(checked, lookback_start(today, lookback_months))).drop("period")
+    return history_statistics(
+        recent_lines(checked, lookback_start(today, lookback_months))
+    ).drop("period")

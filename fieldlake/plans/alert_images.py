@@ -12,14 +12,15 @@ from pyspark.sql.types import BinaryType
 from fieldlake.functions.dates import DEFAULT_LOOKBACK_MONTHS, DEFAULT_TODAY, lookback_start
 from fieldlake.functions.text import has_ending, stem
 from fieldlake.operators.latest import latest
-from fieldlake.plans.alert_sync import IMAGE_ENDINGS, changed_objects, object_bytes
+from fieldlake.plans.alert_sync import IMAGE_ENDINGS, changed_objects
 from fieldlake.run import Run
 from fieldlake.sources.landing import Source
+from fieldlake.sources.plain_files import landed_bytes
 from fieldlake.storage import stage
 
 
 def tiff_to_jpeg(tiff: bytes) -> bytes | None:
-    """The image as JPEG, or None if it cannot be read. Executors need the optional Pillow package."""
+    """The image as JPEG, or None if it cannot be read. Executors need the Pillow package."""
     try:
         from PIL import Image
     except ImportError as error:
@@ -52,16 +53,24 @@ def alert_image_conversion(
 
     @F.arrow_udf(BinaryType())
     def convert_images(images: pa.Array) -> pa.Array:
-        return pa.array([convert(it.as_py()) if it.is_valid else None for it in images], pa.binary())
+        return pa.array(
+            [convert(it.as_py()) if it.is_valid else None for it in images], pa.binary()
+        )
 
     exists = F.col("file_path").isNotNull()
-    status = F.when(exists, "exists").when(F.col("content").isNull(), "unreadable").otherwise("converted")
+    status = (
+        F.when(exists, "exists")
+        .when(F.col("content").isNull(), "unreadable")
+        .otherwise("converted")
+    )
     images = stage(
-        changed_objects(run.landing.table("bucket_objects"), lake_files, lookback_start(today, lookback_months))
+        changed_objects(
+            run.landing.table("bucket_objects"), lake_files, lookback_start(today, lookback_months)
+        )
         .where(has_ending("object_path", *IMAGE_ENDINGS))
         .withColumn("path", F.concat(stem("lake_path"), F.lit(".jpg")))
         .join(jpegs.read(), F.col("path") == F.col("file_path"), "left")
-        .withColumn("content", convert_images(F.when(~exists, object_bytes())))
+        .withColumn("content", convert_images(F.when(~exists, landed_bytes("object_path"))))
         .select("object_path", "territory_id", "path", status.alias("status"), "content")
     )
     converted = latest(images.where("status = 'converted'"), ["path"], "object_path")

@@ -23,14 +23,19 @@ def routes(landing: Landing) -> DataFrame:
     return landing.table("datasets").select("table_name", projects.alias("project_key"))
 
 
-def unposted_alerts(rows: DataFrame, landing: Landing) -> DataFrame:
+def posted_alerts(landing: Landing) -> DataFrame:
+    """Which project holds which alert already: ``(project_key, source_id)``."""
+    return stage(landing.table("posted_alerts").select("project_key", "source_id").distinct())
+
+
+def unposted_alerts(rows: DataFrame, routed: DataFrame, posted: DataFrame) -> DataFrame:
     """Each stored alert once per project that lacks it; those that cannot be sent have a fault."""
     cell = F.col("cells")
 
     def instant(column: str) -> Column:
         return F.concat(strict_date(cell[column]).cast("string"), F.lit(_TIME_OF_DAY))
 
-    alerts = rows.join(routes(landing), "table_name").select(
+    alerts = rows.join(routed, "table_name").select(
         "project_key",
         "table_name",
         "row_id",
@@ -41,7 +46,6 @@ def unposted_alerts(rows: DataFrame, landing: Landing) -> DataFrame:
         instant("date_start_t0").alias("detection_start"),
         instant("date_end_t0").alias("detection_end"),
     )
-    posted = landing.table("posted_alerts").select("project_key", "source_id").distinct()
     return flag(
         alerts.join(posted, posted.columns, "left_anti").select(*alerts.columns),
         bad_date=F.col("detection_start").isNull() | F.col("detection_end").isNull(),
@@ -64,23 +68,27 @@ def payload() -> Column:
 
 
 def write_outbox(run: Run) -> DataFrame:
-    """Write each project's payloads as a new version of its own outbox, and return all unposted alerts.
+    """Write each project's payloads as a new version of its outbox; return all unposted alerts.
 
-    Projects are configuration, so there are few. Each is a write of its own and can fail on its own.
+    Projects are configuration, so there are few. Each is a write of its own and can fail on its
+    own.
     """
-    alerts = stage(unposted_alerts(run.warehouse.rows(), run.landing))
+    routed = routes(run.landing)
+    alerts = stage(unposted_alerts(run.warehouse.rows(), routed, posted_alerts(run.landing)))
 
     def write(project: str) -> None:
         lines = accepted(alerts).where(F.col("project_key") == project).select(payload())
         with run.versions("outbox", f"project={quote(project, safe='')}").new() as folder:
             lines.write.text(folder)
 
-    projects = routes(run.landing).select("project_key").distinct().collect()
-    run.together(lambda: run.quarantine(alerts, name="unsendable"), *(partial(write, *it) for it in projects))
+    projects = routed.select("project_key").distinct().collect()
+    run.together(
+        lambda: run.quarantine(alerts, name="unsendable"), *(partial(write, *it) for it in projects)
+    )
     return alerts
 
 
 def alert_outbox(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
-    """Prepare the payload of every stored alert that a mapping project has not received. Posts nothing."""
+    """Prepare the payload of every stored alert that a mapping project lacks. Nothing is posted."""
     alerts = write_outbox(Run(spark, "alert_outbox", source, destination))
     return alerts.withColumn("sendable", F.col("fault").isNull()).drop("fault")

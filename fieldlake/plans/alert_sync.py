@@ -5,13 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions.dates import DEFAULT_LOOKBACK_MONTHS, DEFAULT_TODAY, lookback_start, month_reaches
+from fieldlake.functions.dates import (
+    DEFAULT_LOOKBACK_MONTHS,
+    DEFAULT_TODAY,
+    lookback_start,
+    month_reaches,
+)
 from fieldlake.functions.expressions import is_true
-from fieldlake.functions.text import has_ending
+from fieldlake.functions.text import from_base64, has_ending
 from fieldlake.operators.latest import latest
 from fieldlake.run import Run
-from fieldlake.sources.archives import from_base64
 from fieldlake.sources.landing import Source
+from fieldlake.sources.plain_files import landed_bytes
 from fieldlake.storage import stage
 
 ALERTS_FOLDER = "change_detection/alerts"
@@ -20,7 +25,7 @@ _DATED_PATH = r"^\d++/[^/]*+/\d++/\d++/[^/]++\z"
 
 
 def changed_objects(objects: DataFrame, lake_files: DataFrame, start: date) -> DataFrame:
-    """The alert files from the month of ``start`` on that the lake lacks or holds in another version.
+    """The alert files from the month of ``start`` on that are new to the lake or have changed.
 
     Objects lie at ``TERRITORY/KIND/YEAR/MONTH/FILE``. Adds ``territory_id``, ``alert_key``,
     ``lake_path`` and ``status``. A checksum that is missing on either side counts as a change.
@@ -29,14 +34,19 @@ def changed_objects(objects: DataFrame, lake_files: DataFrame, start: date) -> D
     alert_key = F.substring_index(F.substring_index(file, ".", 1), "_", -1)
     images = F.when(has_ending(file, *IMAGE_ENDINGS), "images")
     recent = (
-        objects.where(F.col("object_path").rlike(_DATED_PATH) & has_ending("object_path", "geojson", *IMAGE_ENDINGS))
+        objects.where(
+            F.col("object_path").rlike(_DATED_PATH)
+            & has_ending("object_path", "geojson", *IMAGE_ENDINGS)
+        )
         .withColumn("segments", F.split("object_path", "/"))
         .where(month_reaches(year.try_cast("bigint"), month.try_cast("bigint"), start))
         .withColumns(
             {
                 "territory_id": territory.try_cast("bigint"),
                 "alert_key": alert_key,
-                "lake_path": F.concat_ws("/", F.lit(ALERTS_FOLDER), territory, year, month, alert_key, images, file),
+                "lake_path": F.concat_ws(
+                    "/", F.lit(ALERTS_FOLDER), territory, year, month, alert_key, images, file
+                ),
                 "md5_hex": F.lower(F.hex(from_base64("md5_base64"))),
             }
         )
@@ -52,37 +62,44 @@ def changed_objects(objects: DataFrame, lake_files: DataFrame, start: date) -> D
     )
 
 
-def object_bytes() -> Column:
-    """An object's content. Images, where they land with any, come as base64."""
-    is_image = has_ending("object_path", *IMAGE_ENDINGS)
-    return F.when(is_image, from_base64("file_text")).otherwise(F.col("file_text").cast("binary"))
-
-
 class Mirror:
-    """A job's view of the mirror: the lake listing, plus the checksums of what the job has copied."""
+    """A job's view of the mirror: the lake listing, plus the checksums of what it has copied."""
 
     def __init__(self, run: Run):
         self._run = run
-        listing = run.landing.table("lake_files").select("file_path", "md5_hex")
-        self._checksums = run.state("checksums", "file_path string, md5_hex string", ["file_path"], listing)
+        table = ("checksums", "file_path string, md5_hex string", ["file_path"])
+        self._copied = run.state(*table)
+        self._lake = run.state(
+            *table, run.landing.table("lake_files").select("file_path", "md5_hex")
+        )
 
     def changes(self, start: date) -> DataFrame:
-        return changed_objects(self._run.landing.table("bucket_objects"), self._checksums.read(), start)
+        """``changed_objects``, less those without a checksum whose content is copied already."""
+        objects = changed_objects(
+            self._run.landing.table("bucket_objects"), self._lake.read(), start
+        )
+        checksum = F.coalesce("md5_hex", F.md5(landed_bytes("object_path")))
+        copied = self._copied.read().withColumnRenamed("file_path", "lake_path")
+        return objects.withColumn("md5_hex", checksum).join(copied, copied.columns, "left_anti")
 
     def copy(self, objects: DataFrame) -> None:
-        """Copy the objects that have content, then record their checksums.
-
-        Call this last: once an object's checksum is recorded, the job will not see it again.
-        """
-        with_content = objects.where("file_text IS NOT NULL").select(
-            F.col("lake_path").alias("path"),
-            object_bytes().alias("content"),
-            "md5_hex",
-            F.struct("landed_at", "object_path").alias("position"),
+        """Copy the objects that have content to their place in the lake."""
+        files = self._per_path(objects, landed_bytes("object_path").alias("content"))
+        self._run.land_files(
+            files.withColumnRenamed("file_path", "path"), f"{self._run.destination}/lake"
         )
-        self._run.land_files(latest(with_content, ["path"], "position"), f"{self._run.destination}/lake")
-        checksums = latest(with_content.drop("content"), ["path"], "position")
-        self._checksums.put(checksums.select(F.col("path").alias("file_path"), "md5_hex"))
+
+    def record(self, objects: DataFrame) -> None:
+        """Note the checksums of copied objects. Call this last: the job will not see them again."""
+        self._copied.put(self._per_path(objects, F.col("md5_hex")))
+
+    @staticmethod
+    def _per_path(objects: DataFrame, value: Column) -> DataFrame:
+        order = F.struct("landed_at", "object_path").alias("position")
+        placed = objects.where("file_text IS NOT NULL").withColumnRenamed("lake_path", "file_path")
+        return latest(
+            placed.select("file_path", value, order), ["file_path"], "position"
+        ).drop("position")
 
 
 def alert_bucket_sync(
@@ -97,4 +114,5 @@ def alert_bucket_sync(
     mirror = Mirror(Run(spark, "alert_bucket_sync", source, destination))
     objects = stage(mirror.changes(lookback_start(today, lookback_months)))
     mirror.copy(objects)
+    mirror.record(objects)
     return objects.select("object_path", "territory_id", "alert_key", "lake_path", "status")

@@ -21,7 +21,10 @@ _QUANTILE_ACCURACY = 1000
 
 def _dated_alerts(landing: Landing) -> DataFrame:
     alerts = landing.table("forest_alerts").select(
-        "dataset_id", F.col("longitude").alias("lon"), F.col("latitude").alias("lat"), strict_date("alert_date").alias("day")
+        "dataset_id",
+        F.col("longitude").alias("lon"),
+        F.col("latitude").alias("lat"),
+        strict_date("alert_date").alias("day"),
     )
     return alerts.where(geo.on_earth("lon", "lat") & F.col("day").isNotNull())
 
@@ -40,8 +43,10 @@ def forest_alert_patches(spark: SparkSession, source: Source) -> DataFrame:
     return find_patches(marks).withColumnRenamed("area", "dataset_id")
 
 
-def observations_near_alerts(spark: SparkSession, source: Source, *, metres: float = 500, days: int = 30) -> DataFrame:
-    """Find the live observations made close to a recent alert, to see which alerts were followed up."""
+def observations_near_alerts(
+    spark: SparkSession, source: Source, *, metres: float = 500, days: int = 30
+) -> DataFrame:
+    """Find the live observations close to a recent alert, to see which alerts were followed up."""
     landing = Landing.of(spark, source)
     day = strict_date(F.substring("created_at", 1, 10)).alias("day")
     observations = stage(
@@ -49,17 +54,22 @@ def observations_near_alerts(spark: SparkSession, source: Source, *, metres: flo
         .where("deleted IS NOT TRUE AND day IS NOT NULL")
         .where(geo.on_earth("lon", "lat"))
     )
-    nearby = summarize_nearby(observations, _dated_alerts(landing), metres, days)
+    nearby = stage(summarize_nearby(observations, _dated_alerts(landing), metres, days))
     return observations.join(nearby, ["lon", "lat", "day"]).select(
-        *DOCUMENT_KEY, F.col("events").alias("alerts"), "nearest_m", F.col("latest_event").alias("latest_alert")
+        *DOCUMENT_KEY,
+        F.col("events").alias("alerts"),
+        "nearest_m",
+        F.col("latest_event").alias("latest_alert"),
     )
 
 
 def gps_accuracy_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each project's typical and poor GPS accuracy from the real fixes of live observations."""
+    """Estimate each project's typical and poor GPS accuracy from its live, unmocked fixes."""
     observations = Landing.of(spark, source).table("field_observations")
     fixes = current_documents(observations, "deleted", "gps.fix.mocked", "gps.fix.coords.accuracy")
-    quantiles = F.percentile_approx("accuracy", [it / 100 for it in _PERCENTILES], _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(
+        "accuracy", [it / 100 for it in _PERCENTILES], _QUANTILE_ACCURACY
+    )
     return (
         fixes.where("deleted IS NOT TRUE AND mocked IS NOT TRUE")
         .where(finite("accuracy") >= 0)
@@ -67,6 +77,9 @@ def gps_accuracy_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("fixes"),
             F.max("accuracy").alias("worst_m"),
-            *(quantiles[index].alias(f"p{percentile}_m") for index, percentile in enumerate(_PERCENTILES)),
+            *(
+                quantiles[index].alias(f"p{percentile}_m")
+                for index, percentile in enumerate(_PERCENTILES)
+            ),
         )
     )

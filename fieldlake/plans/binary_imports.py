@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions import geo
 from fieldlake.functions.identifiers import identifier
-from fieldlake.functions.text import has_ending
+from fieldlake.functions.text import from_base64, has_ending
 from fieldlake.operators.faults import accepted
 from fieldlake.operators.projection import table_cells
 from fieldlake.plans.importer import feature_records, import_records, table_records
 from fieldlake.run import Run
-from fieldlake.sources.archives import from_base64, unzip
+from fieldlake.sources.archives import unzip
 from fieldlake.sources.binary_layers import read_binary_layers
 from fieldlake.sources.landing import Source
 from fieldlake.sources.spreadsheets import read_spreadsheets
@@ -32,10 +32,13 @@ def _import(run: Run, uploads: DataFrame, records: DataFrame) -> None:
     )
 
 
-def spreadsheet_import(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def spreadsheet_import(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Import single-sheet ``.xlsx`` uploads like CSV files, and return their trimmed text cells.
 
-    Workbooks with several sheets or without data are quarantined, and so is the older ``.xls`` format.
+    Workbooks with several sheets or without data are quarantined, and so is the older ``.xls``
+    format.
     """
     run = Run(spark, "spreadsheet_import", source, destination)
     uploads = run.landing.uploads("importer", "xlsx", "xls")
@@ -45,7 +48,7 @@ def spreadsheet_import(spark: SparkSession, source: Source, destination: str | N
 
 
 def _first_layers(archives: DataFrame) -> DataFrame:
-    """In place of each archive, the files that share the name of its first shapefile or GeoPackage."""
+    """In place of each archive, the files of its first shapefile or GeoPackage."""
     layers = F.filter("members.member_path", lambda path: has_ending(path, *_LAYER_ENDINGS))
     prefix = F.regexp_replace(F.get(layers, 0), r"\w+\z", "")
     parts = F.filter("members", lambda it: it["member_path"].startswith(F.col("prefix")))
@@ -59,11 +62,13 @@ def _first_layers(archives: DataFrame) -> DataFrame:
     )
 
 
-def binary_layer_import(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def binary_layer_import(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Import shapefile and GeoPackage uploads, loose or zipped, and return their numbered features.
 
-    Geometry and properties are GeoJSON text, without null properties. The layers of a GeoPackage are
-    merged and tagged. An archive stands for the first such dataset in it.
+    Geometry and properties are GeoJSON text, without null properties. The layers of a GeoPackage
+    are merged and tagged. An archive stands for the first such dataset in it.
     """
     run = Run(spark, "binary_layer_import", source, destination)
     uploads = run.landing.uploads("importer", *_LAYER_ENDINGS, "dbf", "zip")

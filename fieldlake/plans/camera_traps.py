@@ -23,7 +23,10 @@ _TABLES = {
     "FolderDataTemplateTable": "folder_metadata_template",
 }
 _TEMPLATE_COLUMNS = ["Id", "Type", "Label", "DataLabel", "Tooltip", "List"]
-_KEPT_COLUMNS = {"data_template": _TEMPLATE_COLUMNS, "folder_metadata_template": [*_TEMPLATE_COLUMNS, "Level"]}
+_KEPT_COLUMNS = {
+    "data_template": _TEMPLATE_COLUMNS,
+    "folder_metadata_template": [*_TEMPLATE_COLUMNS, "Level"],
+}
 _LEVEL_TABLE = r"^Level0*(\d+)\z"
 _ROW = ["upload_id", "catalog_table", "row_id"]
 
@@ -31,7 +34,9 @@ _ROW = ["upload_id", "catalog_table", "row_id"]
 def _catalog_table(path: str) -> Column:
     name = F.when(has_ending(path, "csv"), stem(path))
     known = cells.of(**{file: F.lit(table) for file, table in _TABLES.items()})[name]
-    return F.coalesce(known, F.when(name.rlike(_LEVEL_TABLE), F.regexp_replace(name, _LEVEL_TABLE, "level_$1")))
+    return F.coalesce(
+        known, F.when(name.rlike(_LEVEL_TABLE), F.regexp_replace(name, _LEVEL_TABLE, "level_$1"))
+    )
 
 
 def _column_name(field: Column) -> Column:
@@ -42,14 +47,18 @@ def _column_name(field: Column) -> Column:
     return name
 
 
-def camera_catalog_load(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def camera_catalog_load(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Load the known tables of each catalog by id, with snake-case columns; return a row per cell.
 
     If two columns of any table would get the same name, the whole catalog is refused.
     """
     run = Run(spark, "camera_catalog_load", source, destination)
     uploads = run.landing.uploads("camera")
-    files = compute_once(uploads, catalog_table=_catalog_table("file_path")).where("catalog_table IS NOT NULL")
+    files = compute_once(uploads, catalog_table=_catalog_table("file_path")).where(
+        "catalog_table IS NOT NULL"
+    )
     files = compute_once(files, columns=F.transform(csv_header("file_text"), _column_name))
     named = F.array_compact("columns")
     clashing = flag(files, column_names_collide=F.size(F.array_distinct(named)) < F.size(named))
@@ -57,13 +66,22 @@ def camera_catalog_load(spark: SparkSession, source: Source, destination: str |
 
     entries = F.transform("columns", lambda name, index: cells.entry(name, F.get("values", index)))
     scanned = (
-        read_csv(files.join(refused.select("upload_id").distinct(), "upload_id", "left_anti"))
+        read_csv(files.join(refused, "upload_id", "left_anti"))
         .where("row_no IS NOT NULL")
-        .withColumn("cells", cells.from_entries(F.filter(entries, lambda it: it["key"].isNotNull())))
-        .withColumns({"row_id": empty_to_null(F.col("cells")[ID_COLUMN]), "position": F.struct("file_id", "row_no")})
+        .withColumn(
+            "cells", cells.from_entries(F.filter(entries, lambda it: it["key"].isNotNull()))
+        )
+        .withColumns(
+            {
+                "row_id": empty_to_null(F.col("cells")[ID_COLUMN]),
+                "position": F.struct("file_id", "row_no"),
+            }
+        )
         .select(*_ROW, "target_name", "cells", "position")
     )
-    rows = stage(latest_with_faults(flag(scanned, no_id=F.col("row_id").isNull()), _ROW, "position"))
+    rows = stage(
+        latest_with_faults(flag(scanned, no_id=F.col("row_id").isNull()), _ROW, "position")
+    )
     records = accepted(rows).withColumns(
         {
             "table_name": table_name("target_name", F.concat(F.lit("_"), "catalog_table")),

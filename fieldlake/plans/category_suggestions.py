@@ -7,17 +7,25 @@ from fieldlake.functions.text import strip
 from fieldlake.operators import text_classifier
 from fieldlake.run import Run
 from fieldlake.sources.landing import Landing, Source
-from fieldlake.sources.mapping_projects import DOCUMENT_KEY, PRESET_KEY, current_documents, read_presets
+from fieldlake.sources.mapping_projects import (
+    DOCUMENT_KEY,
+    PRESET_KEY,
+    current_documents,
+    read_presets,
+)
 from fieldlake.storage import stage
 
-# Ids are hexadecimal, so this holds out three sixteenths of the labelled rows, the same in every run.
+# Ids are hexadecimal, so this holds out three sixteenths of the labelled rows, the same in every
+# run.
 _TEST_IDS = "^[012]"
 
 
 def _noted_observations(landing: Landing) -> DataFrame:
     notes = F.col("tags")["notes"].alias("notes")
     split = (
-        F.when(F.col("category").isNull(), "unlabelled").when(F.col("doc_id").rlike(_TEST_IDS), "test").otherwise("train")
+        F.when(F.col("category").isNull(), "unlabelled")
+        .when(F.col("doc_id").rlike(_TEST_IDS), "test")
+        .otherwise("train")
     )
     return (
         current_documents(landing.table("field_observations"), "deleted", "preset_doc_id", notes)
@@ -28,7 +36,9 @@ def _noted_observations(landing: Landing) -> DataFrame:
     )
 
 
-def observation_category_suggest(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def observation_category_suggest(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Suggest a category for every live observation with notes, above all for those that have none.
 
     The model is saved for ``PipelineModel.load``, and its accuracy on held-out rows is reported.
@@ -45,10 +55,15 @@ def observation_category_suggest(spark: SparkSession, source: Source, destinatio
             model.save(folder)
 
     def suggest() -> DataFrame:
-        suggestions = stage(text_classifier.predict(model, observations, "notes", "suggested").drop("notes"))
+        suggestions = stage(
+            text_classifier.predict(model, observations, "notes", "suggested").drop("notes")
+        )
         is_right = (F.col("suggested") == F.col("category")).cast("double")
         held_out = suggestions.where("split = 'test'")
-        run.report(held_out.agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")), "accuracy")
+        run.report(
+            held_out.agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")),
+            "accuracy",
+        )
         return suggestions
 
     return run.together(suggest, save)[0]

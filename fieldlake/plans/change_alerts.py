@@ -48,12 +48,16 @@ _PROPERTIES = {
 
 
 def typed_features(objects: DataFrame) -> DataFrame:
-    """The features of synced objects with typed columns; ``folder_territory`` is their file's territory.
+    """The features of synced objects with typed columns, and their file's ``folder_territory``.
 
     A value that does not fit its type gives the fault ``bad_value`` and names the ``bad_field``.
     """
     files = objects.where(has_ending("object_path", "geojson")).select(
-        "object_path", "lake_path", F.col("territory_id").alias("folder_territory"), "landed_at", "file_text"
+        "object_path",
+        "lake_path",
+        F.col("territory_id").alias("folder_territory"),
+        "landed_at",
+        "file_text",
     )
     written = {name: F.col("properties")[name] for name in _PROPERTIES}
     unreadable = {
@@ -97,9 +101,13 @@ def feature_statistics(features: DataFrame) -> DataFrame:
         *(to_integer(f"{part}_detec").alias(part) for part in ("year", "month", "day")),
         "alert_type",
     )
-    types = F.sort_array(F.transform(F.collect_set("alert_type"), lambda it: F.translate(it, "_", " ")))
+    types = F.sort_array(
+        F.transform(F.collect_set("alert_type"), lambda it: F.translate(it, "_", " "))
+    )
     months = dated.dropna(subset=["year", "month"]).groupBy("territory_id", "year", "month").agg(
-        F.count("*").alias("total_alerts"), F.max("day").alias("day"), F.array_join(types, ", ").alias("types")
+        F.count("*").alias("total_alerts"),
+        F.max("day").alias("day"),
+        F.array_join(types, ", ").alias("types"),
     )
     statistics = months.select(
         "territory_id",
@@ -113,7 +121,9 @@ def feature_statistics(features: DataFrame) -> DataFrame:
 
 def _synced_features(landing: Landing, today: date, lookback_months: int) -> DataFrame:
     start = lookback_start(today, lookback_months)
-    return typed_features(changed_objects(landing.table("bucket_objects"), landing.table("lake_files"), start))
+    return typed_features(
+        changed_objects(landing.table("bucket_objects"), landing.table("lake_files"), start)
+    )
 
 
 def change_alerts_load(
@@ -126,7 +136,7 @@ def change_alerts_load(
     table: str = ALERTS_TABLE,
     provider: str = PROVIDER,
 ) -> DataFrame:
-    """Upsert the alerts of new and changed files into the typed alerts table, and return those rows."""
+    """Upsert the alerts of new and changed files into the typed alerts table, and return them."""
     run = Run(spark, "change_alerts_load", source, destination)
     features = stage(_synced_features(run.landing, today, lookback_months))
 

@@ -19,20 +19,39 @@ DATA_SOURCE = "Local Contexts"
 _CATEGORIES = {"BC": "bc_labels", "TK": "tk_labels"}
 _MEDIA_FIELDS = ("img_url", "svg_url", "audiofile")
 _COPIED_FIELDS = (
-    "name", "label_type", "language_tag", "language", "label_text", "label_page", *_MEDIA_FIELDS, "created", "updated"
+    "name",
+    "label_type",
+    "language_tag",
+    "language",
+    "label_text",
+    "label_page",
+    *_MEDIA_FIELDS,
+    "created",
+    "updated",
 )
 # The members of a translation, and the columns they give when followed by the language tag.
-_TRANSLATED_FIELDS = {"translated_name": "name_", "translated_text": "label_text_", "language": "language_"}
+_TRANSLATED_FIELDS = {
+    "translated_name": "name_",
+    "translated_text": "label_text_",
+    "language": "language_",
+}
 
 
 def _labels(label_sets: DataFrame) -> DataFrame:
     """One row per label: ``label_category``, ``option_no`` and its members as the map ``label``."""
     definition = F.col("definition")
-    by_category = cells.of(**{category: definition[member] for category, member in _CATEGORIES.items()})
+    by_category = cells.of(
+        **{category: definition[member] for category, member in _CATEGORIES.items()}
+    )
     lists = (
         label_sets.withColumn("definition", json_nodes.members(json_nodes.parse("definition_json")))
         .withColumn("title", json_nodes.text(definition["title"]))
-        .select("dataset_id", "table_name", "title", F.explode(by_category).alias("label_category", "listed"))
+        .select(
+            "dataset_id",
+            "table_name",
+            "title",
+            F.explode(by_category).alias("label_category", "listed"),
+        )
     )
     return explode_numbered(lists, json_nodes.objects("listed"), "option_no", "label")
 
@@ -40,7 +59,8 @@ def _labels(label_sets: DataFrame) -> DataFrame:
 def _translation_entries(translation: Column) -> Column:
     tag = translation["language_tag"]
     entries = [
-        cells.entry(F.concat(F.lit(prefix), tag), translation[member]) for member, prefix in _TRANSLATED_FIELDS.items()
+        cells.entry(F.concat(F.lit(prefix), tag), translation[member])
+        for member, prefix in _TRANSLATED_FIELDS.items()
     ]
     return F.filter(F.array(*entries), lambda it: (tag != "") & (it["value"] != ""))
 
@@ -56,7 +76,9 @@ def _label_cells() -> Column:
         data_source=F.lit(DATA_SOURCE),
     )
     translations = json_nodes.rows(label["translations"])
-    return cells.override(fixed, cells.from_entries(F.flatten(F.transform(translations, _translation_entries))))
+    return cells.override(
+        fixed, cells.from_entries(F.flatten(F.transform(translations, _translation_entries)))
+    )
 
 
 def cultural_labels_load(
@@ -85,7 +107,10 @@ def cultural_labels_load(
     labels = stage(flag(records, no_id=F.col("row_id").isNull()))
     media = (
         accepted(labels)
-        .select("table_name", F.explode(F.array(*(F.col("cells")[name] for name in _MEDIA_FIELDS))).alias("url"))
+        .select(
+            "table_name",
+            F.explode(F.array(*(F.col("cells")[name] for name in _MEDIA_FIELDS))).alias("url"),
+        )
         .withColumn("file_name", url_file_name("url"))
         .where("file_name != ''")
         .distinct()
@@ -116,7 +141,9 @@ def cultural_label_options(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def cultural_labels_apply(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def cultural_labels_apply(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Replace the labels of each dataset that has a new choice, and return the labels now in force.
 
     An empty choice removes all labels. Datasets without a choice are left alone.
@@ -129,11 +156,17 @@ def cultural_labels_apply(spark: SparkSession, source: Source, destination: str
         F.col("chosen_labels").isNotNull().alias("replaced"),
     )
     listed = datasets.select("*", F.posexplode("in_force").alias("place", "label")).select(
-        "dataset_id", F.col("place").cast("string").alias("row_id"), "label_table", "label", "replaced"
+        "dataset_id",
+        F.col("place").cast("string").alias("row_id"),
+        "label_table",
+        "label",
+        "replaced",
     )
     labels = flag(listed, null_label=F.col("label").isNull())
     table = F.col("label_table").alias("table_name")
-    chosen = accepted(labels).where("replaced").select(table, "row_id", cells.of("label").alias("cells"))
+    chosen = (
+        accepted(labels).where("replaced").select(table, "row_id", cells.of("label").alias("cells"))
+    )
     run.together(
         lambda: run.warehouse.replace(datasets.where("replaced").select(table), chosen),
         lambda: run.quarantine(labels, "dataset_id", "row_id", "label_table"),

@@ -85,7 +85,9 @@ def _first_place(nodes: Column) -> Column:
     return F.get(F.array_compact(places), 0)
 
 
-def entry_pages_load(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def entry_pages_load(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Load the latest version of every entry into its project's table.
 
     Media links are reduced to file names, and the first valid location becomes the entry's point.
@@ -113,7 +115,9 @@ def entry_pages_load(spark: SparkSession, source: Source, destination: str | Non
     return filled_cells(accepted(entries), *RECORD_KEY, repeat=["lon", "lat"])
 
 
-def entry_media_manifest(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def entry_media_manifest(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """List the media files that any version of an entry names, and which of them are missing."""
     run = Run(spark, "entry_media_manifest", source, destination)
     records = compute_once(_records(run.landing), nodes=json_nodes.members("record"))

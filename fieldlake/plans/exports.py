@@ -31,8 +31,10 @@ def table_csv_export(
     return long.select("row_id", F.col("field").alias("column_name"), "value")
 
 
-def warehouse_export_all(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
-    """Export every table as CSV into one folder, and return a manifest taken from the written files."""
+def warehouse_export_all(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
+    """Export every table as CSV into one folder, and return a manifest of the written files."""
     run = Run(spark, "warehouse_export_all", source, destination)
     value = F.col("value")
     manifest = (
@@ -50,9 +52,13 @@ def warehouse_export_all(spark: SparkSession, source: Source, destination: str |
 
 
 def table_geojson_export(
-    spark: SparkSession, source: Source, destination: str | None = None, *, tables: list[str] | None = None
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    *,
+    tables: list[str] | None = None,
 ) -> DataFrame:
-    """Export the given tables, or all, as GeoJSON features, and return their geometry and properties.
+    """Export the given tables, or all, as GeoJSON features; return their geometry and properties.
 
     Every feature has all other columns of its table as properties. A row whose stored geometry is
     missing or broken becomes a feature with a null geometry.
@@ -62,14 +68,19 @@ def table_geojson_export(
     if tables is not None:
         rows = rows.where(F.col("table_name").isin(tables))
     cell, name = F.col("cells"), F.col("column_name")
-    is_property = ~name.isin(ID_COLUMN, geo.TYPE_COLUMN, geo.COORDINATES_COLUMN, geo.GEOMETRIES_COLUMN)
+    is_property = ~name.isin(
+        ID_COLUMN, geo.TYPE_COLUMN, geo.COORDINATES_COLUMN, geo.GEOMETRIES_COLUMN
+    )
     layouts = stage(
         columns_of(rows, "table_name")
         .groupBy("table_name")
         .agg(F.sort_array(F.collect_list(F.when(is_property, name))).alias("columns"))
     )
     arrays = [
-        let(json_nodes.parse(cell[column]), lambda node: F.when(json_nodes.is_array(node), json_nodes.text(node)))
+        let(
+            json_nodes.parse(cell[column]),
+            lambda node: F.when(json_nodes.is_array(node), json_nodes.text(node)),
+        )
         for column in (geo.COORDINATES_COLUMN, geo.GEOMETRIES_COLUMN)
     ]
     kind = cell[geo.TYPE_COLUMN]
@@ -78,9 +89,15 @@ def table_geojson_export(
             "table_name",
             F.col("row_id").alias("feature_id"),
             F.when(kind != "", geo.geometry_json(geo.geometry(kind, *arrays))).alias("geometry"),
-            F.to_json(F.map_from_arrays("columns", F.transform("columns", lambda it: cell[it]))).alias("properties"),
+            F.to_json(
+                F.map_from_arrays("columns", F.transform("columns", lambda it: cell[it]))
+            ).alias("properties"),
         )
     )
     line = geo.feature_json("feature_id", F.col("geometry"), F.col("properties"))
-    run.land_lines(features.select(F.col("table_name").alias("dataset"), line.alias("line")), "geojson", "exports")
+    run.land_lines(
+        features.select(F.col("table_name").alias("dataset"), line.alias("line")),
+        "geojson",
+        "exports",
+    )
     return features

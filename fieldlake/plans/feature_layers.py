@@ -46,7 +46,9 @@ def _attachment_entries(attachment: Column) -> Column:
     return F.array(named("_filename", "name"), named("_content_type", "contentType"))
 
 
-def feature_layer_load(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def feature_layer_load(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Load hosted feature layers by global id, and list the attachments to fetch.
 
     Each attachment gives the columns ``KEYWORDS_filename`` and ``KEYWORDS_content_type``. The

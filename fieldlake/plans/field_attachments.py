@@ -23,7 +23,9 @@ _STEM_KEY = ["dataset_id", "file_stem"]
 
 def current_observations(landing: Landing, *columns: Column | str) -> DataFrame:
     """The given columns of the latest version of every observation in an unblocked project."""
-    return current_documents(of_projects(landing.table("field_observations"), active_projects(landing)), *columns)
+    return current_documents(
+        of_projects(landing.table("field_observations"), active_projects(landing)), *columns
+    )
 
 
 def complete_place() -> list[Column]:
@@ -35,12 +37,14 @@ def complete_place() -> list[Column]:
 def attachment_manifest(landing: Landing, observations: DataFrame) -> DataFrame:
     """Per attachment its ``status`` and ``file_name``.
 
-    Links carry no ending, so the lake is searched by stem. A file that is not there yet gets its ending
-    from the kind of link.
+    Links carry no ending, so the lake is searched by stem. A file that is not there yet gets its
+    ending from the kind of link.
     """
     stored = stored_names(landing.table("lake_files"), active_projects(landing), "attachments")
     url = F.lower("url")
-    ending = F.when(url.contains("/photo/"), ".jpg").when(url.contains("/audio/"), ".m4a").otherwise("")
+    ending = (
+        F.when(url.contains("/photo/"), ".jpg").when(url.contains("/audio/"), ".m4a").otherwise("")
+    )
     status = (
         F.when(F.col("stored_name").isNotNull(), "skipped")
         .when(F.col("http_status") == 200, "fetched")
@@ -69,7 +73,11 @@ def in_attachment_order(column: str) -> Column:
 
 def report_missing(run: Run, observations: DataFrame, manifest: DataFrame) -> DataFrame:
     """Land the observations with failed attachments as GeoJSON per project, and return them."""
-    failures = manifest.where("status = 'failed'").groupBy(*DOCUMENT_KEY).agg(in_attachment_order("url").alias("urls"))
+    failures = (
+        manifest.where("status = 'failed'")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(in_attachment_order("url").alias("urls"))
+    )
     errors = F.transform("urls", lambda url: F.concat(F.lit("Failed to download from "), url))
     details = ["attachment_download_url", "attachment_download_error"]
     affected = stage(
@@ -82,19 +90,26 @@ def report_missing(run: Run, observations: DataFrame, manifest: DataFrame) -> Da
             "lon",
             "lat",
             F.size("urls").alias("failed"),
-            *(F.array_join(texts, "; ").alias(name) for name, texts in zip(details, ["urls", errors])),
+            *(
+                F.array_join(texts, "; ").alias(name)
+                for name, texts in zip(details, ["urls", errors])
+            ),
             F.col("table_name").alias("dataset"),
         )
     )
     features = affected.withColumns(
-        {"row_id": F.col("doc_id"), "geometry": geo.point("lon", "lat"), "properties": F.struct("project_name", *details)}
+        {
+            "row_id": F.col("doc_id"),
+            "geometry": geo.point("lon", "lat"),
+            "properties": F.struct("project_name", *details),
+        }
     )
     run.land_geojson(features, "missing_attachments")
     return affected.drop("dataset")
 
 
 def report_pull(run: Run, observations: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Write and return the counts of a pull: one row per unblocked project, even one without data."""
+    """Write and return the counts of a pull: a row per unblocked project, with data or not."""
     projects = active_projects(run.landing).select("dataset_id")
     tracks = run.landing.table("field_tracks").select(*DOCUMENT_KEY).distinct()
     failed = F.col("status") == "failed"
@@ -105,31 +120,45 @@ def report_pull(run: Run, observations: DataFrame, manifest: DataFrame) -> DataF
         F.count_distinct(F.when(failed, F.col("doc_id"))).alias("observations_affected"),
     )
     counts = stage(
-        projects.join(observations.groupBy("dataset_id").agg(F.count("*").alias("observations")), "dataset_id", "left")
+        projects.join(
+            observations.groupBy("dataset_id").agg(F.count("*").alias("observations")),
+            "dataset_id",
+            "left",
+        )
         .join(tracks.groupBy("dataset_id").agg(F.count("*").alias("tracks")), "dataset_id", "left")
         .join(attachments, "dataset_id", "left")
         .fillna(0)
     )
-    return run.report(counts.withColumn("run_failures", counts.agg(F.sum("attachments_failed")).scalar()), "pull")
+    return run.report(
+        counts.withColumn("run_failures", counts.agg(F.sum("attachments_failed")).scalar()), "pull"
+    )
 
 
-def field_attachment_manifest(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
-    """Tell for every attachment whether it is ``skipped`` (in the lake), ``fetched`` or ``failed``."""
+def field_attachment_manifest(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
+    """Tell whether each attachment is ``skipped`` (the lake has it), ``fetched`` or ``failed``."""
     run = Run(spark, "field_attachment_manifest", source, destination)
-    manifest = stage(attachment_manifest(run.landing, current_observations(run.landing, "attachments")))
+    manifest = stage(
+        attachment_manifest(run.landing, current_observations(run.landing, "attachments"))
+    )
     run.report(manifest.where("status != 'skipped'"), "to_fetch")
     return manifest
 
 
-def missing_attachments_report(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
-    """List the observations whose attachments could not be fetched, with place, links and errors."""
+def missing_attachments_report(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
+    """List the observations with attachments that failed, with their place, links and errors."""
     run = Run(spark, "missing_attachments_report", source, destination)
     observations = current_observations(run.landing, "attachments", *complete_place())
     return report_missing(run, observations, attachment_manifest(run.landing, observations))
 
 
-def field_pull_report(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
-    """Report per mapping project how many documents and attachments a pull got, skipped and missed."""
+def field_pull_report(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
+    """Report per mapping project the documents and attachments a pull got, skipped and missed."""
     run = Run(spark, "field_pull_report", source, destination)
     observations = current_observations(run.landing, "attachments")
     return report_pull(run, observations, attachment_manifest(run.landing, observations))
@@ -138,7 +167,8 @@ def field_pull_report(spark: SparkSession, source: Source, destination: str | No
 def orphan_attachments(spark: SparkSession, source: Source) -> DataFrame:
     """Find the attachment files that no live observation refers to. Nothing is deleted.
 
-    The reason is ``superseded`` if an older or deleted version refers to the file, else ``unreferenced``.
+    The reason is ``superseded`` if an older or deleted version refers to the file, else
+    ``unreferenced``.
     """
     landing = Landing.of(spark, source)
     versions = landing.table("field_observations")
@@ -146,9 +176,16 @@ def orphan_attachments(spark: SparkSession, source: Source) -> DataFrame:
 
     def mentions(observations: DataFrame, is_live: bool) -> DataFrame:
         urls = observations.select("dataset_id", F.explode("attachments.url").alias("url"))
-        return urls.select("dataset_id", stem(last_segment("url")).alias("file_stem"), F.lit(is_live).alias("live"))
+        return urls.select(
+            "dataset_id", stem(last_segment("url")).alias("file_stem"), F.lit(is_live).alias("live")
+        )
 
-    mentioned = mentions(live, True).union(mentions(versions, False)).groupBy(*_STEM_KEY).agg(F.max("live").alias("live"))
+    mentioned = (
+        mentions(live, True)
+        .union(mentions(versions, False))
+        .groupBy(*_STEM_KEY)
+        .agg(F.max("live").alias("live"))
+    )
     reason = F.when(F.col("live").isNull(), "unreferenced").otherwise("superseded")
     return (
         project_files(landing.table("lake_files"), landing.datasets("mapping"), "attachments")

@@ -35,7 +35,10 @@ _GPS_COLUMNS = {
     "manual_location": "gps.manual_location",
     "position_timestamp": "gps.fix.fix_time",
     "mocked": "gps.fix.mocked",
-    **{name: f"gps.fix.coords.{name}" for name in ("altitude", "altitude_accuracy", "heading", "speed", "accuracy")},
+    **{
+        name: f"gps.fix.coords.{name}"
+        for name in ("altitude", "altitude_accuracy", "heading", "speed", "accuracy")
+    },
 }
 
 
@@ -60,13 +63,16 @@ def _describe(documents: DataFrame, projects: DataFrame, table_suffix: str) -> D
         F.col("dataset_name").alias("project_name"),
         F.lit(DATA_SOURCE).alias("data_source"),
     )
-    return documents.join(described, "dataset_id").join(read_presets(projects).drop("icon_url"), PRESET_KEY, "left")
+    presets = read_presets(projects).drop("icon_url")
+    return documents.join(described, "dataset_id").join(presets, PRESET_KEY, "left")
 
 
 def _load(run: Run, documents: DataFrame, geometry: Column, columns: list[str]) -> None:
-    """Load documents with their tags as columns. A tag fills a fixed column only where that is null."""
+    """Load documents with their tags as columns. A tag fills a fixed column only if it is null."""
     fixed = F.col("fixed")
-    tags = F.map_filter(F.map_from_arrays(_tag_columns(), F.map_values("tags")), lambda key, _: fixed[key].isNull())
+    tags = F.map_filter(
+        F.map_from_arrays(_tag_columns(), F.map_values("tags")), lambda key, _: fixed[key].isNull()
+    )
     features = documents.withColumn("fixed", cells.of(*columns)).select(
         "table_name",
         F.col("doc_id").alias("row_id"),
@@ -81,13 +87,18 @@ def _load_observations(run: Run) -> tuple[DataFrame, DataFrame]:
     """The loaded observations, and the report on the pull."""
     projects = active_projects(run.landing)
     gps = [F.col(path).alias(name) for name, path in _GPS_COLUMNS.items()]
-    own = [*_VERSION_COLUMNS, "deleted", *complete_place(), *gps, "preset_doc_id", "tags", "attachments"]
-    current = stage(_describe(current_observations(run.landing, *own), projects, "_observations"))
+    copied = [*_VERSION_COLUMNS, "deleted"]
+    current = current_observations(
+        run.landing, *copied, *complete_place(), *gps, "preset_doc_id", "tags", "attachments"
+    )
+    current = stage(_describe(current, projects, "_observations"))
     manifest = stage(attachment_manifest(run.landing, current))
-    names = manifest.groupBy(*DOCUMENT_KEY).agg(F.array_join(in_attachment_order("file_name"), ", ").alias("attachments"))
+    names = manifest.groupBy(*DOCUMENT_KEY).agg(
+        F.array_join(in_attachment_order("file_name"), ", ").alias("attachments")
+    )
     observations = current.drop("attachments").join(names, DOCUMENT_KEY, "left")
 
-    columns = ["project_id", "project_name", "data_source", *_VERSION_COLUMNS, "deleted", "lon", "lat"]
+    columns = ["project_id", "project_name", "data_source", *copied, "lon", "lat"]
     columns += [*_GPS_COLUMNS, *_PRESET_COLUMNS, "attachments"]
     *_, report = run.together(
         lambda: _load(run, observations, geo.point("lon", "lat"), columns),
@@ -98,11 +109,13 @@ def _load_observations(run: Run) -> tuple[DataFrame, DataFrame]:
     return observations.select(*DOCUMENT_KEY, *columns), report
 
 
-def field_observations_load(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def field_observations_load(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Load the latest version of every observation of the unblocked projects as a point feature.
 
-    Each gets its category, position details and attachment names. Failed attachments are reported and
-    hold nothing up.
+    Each gets its category, position details and attachment names. Failed attachments are reported
+    and hold nothing up.
     """
     observations, _ = _load_observations(Run(spark, "field_observations_load", source, destination))
     return observations
@@ -111,19 +124,28 @@ def field_observations_load(spark: SparkSession, source: Source, destination: st
 def field_observation_tags(spark: SparkSession, source: Source) -> DataFrame:
     """List every tag of the current observations with the column it is stored in."""
     tags = F.arrays_zip(
-        F.map_keys("tags").alias("tag_key"), _tag_columns().alias("column_name"), F.map_values("tags").alias("value")
+        F.map_keys("tags").alias("tag_key"),
+        _tag_columns().alias("column_name"),
+        F.map_values("tags").alias("value"),
     )
-    return current_observations(Landing.of(spark, source), "tags").select(*DOCUMENT_KEY, F.inline(tags))
+    observations = current_observations(Landing.of(spark, source), "tags")
+    return observations.select(*DOCUMENT_KEY, F.inline(tags))
 
 
-def field_tracks_load(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def field_tracks_load(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Load the latest version of every walked track as a line with a timestamp per point."""
     run = Run(spark, "field_tracks_load", source, destination)
     projects = active_projects(run.landing)
     synced = of_projects(run.landing.table("field_tracks"), projects)
-    current = current_documents(synced, "created_at", "deleted", "preset_doc_id", "tags", "locations")
+    current = current_documents(
+        synced, "created_at", "deleted", "preset_doc_id", "tags", "locations"
+    )
 
-    complete = F.filter("locations", lambda it: (finite(it["longitude"]) + finite(it["latitude"])).isNotNull())
+    complete = F.filter(
+        "locations", lambda it: (finite(it["longitude"]) + finite(it["latitude"])).isNotNull()
+    )
     positions = F.transform("locations", lambda it: geo.position(it["longitude"], it["latitude"]))
     has_points = F.size("locations") > 0
     line = {
@@ -132,7 +154,11 @@ def field_tracks_load(spark: SparkSession, source: Source, destination: str | No
         geo.COORDINATES_COLUMN: F.when(has_points, geo.json_array(positions)),
         "timestamps": F.to_json("locations.fix_time"),
     }
-    lines = current.withColumn("locations", F.coalesce(complete, F.array())).withColumns(line).drop("locations")
+    lines = (
+        current.withColumn("locations", F.coalesce(complete, F.array()))
+        .withColumns(line)
+        .drop("locations")
+    )
     tracks = stage(_describe(lines, projects, "_tracks"))
 
     copied = ["project_id", "data_source", "created_at", "deleted"]
@@ -141,29 +167,37 @@ def field_tracks_load(spark: SparkSession, source: Source, destination: str | No
     return tracks.select(*DOCUMENT_KEY, *copied, *line, *_PRESET_COLUMNS)
 
 
-def preset_catalog_load(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def preset_catalog_load(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Load each project's presets as its category table, and list the icons that the lake lacks."""
     run = Run(spark, "preset_catalog_load", source, destination)
     projects = active_projects(run.landing)
     file_stem, stored_name = F.col("file_stem"), F.col("stored_name")
     has_icon = file_stem.isNotNull() & ~is_empty("icon_url")
     ending = F.when(F.lower("icon_url").contains(".svg"), ".svg").otherwise(".png")
-    icon_file = F.when(has_icon, F.coalesce(stored_name, F.concat(file_stem, ending))).otherwise(file_stem)
+    icon_name = F.coalesce(stored_name, F.concat(file_stem, ending))
+    icon_file = F.when(has_icon, icon_name).otherwise(file_stem)
+    icons = stored_names(run.landing.table("lake_files"), projects, "icons")
     catalog = stage(
         read_presets(projects)
         .withColumn("file_stem", F.when(F.col("category") != "", identifier("category")))
-        .join(stored_names(run.landing.table("lake_files"), projects, "icons"), ["dataset_id", "file_stem"], "left")
+        .join(icons, ["dataset_id", "file_stem"], "left")
         .join(projects.select("dataset_id", "table_name"), "dataset_id")
         .withColumns({"icon_file": icon_file, "to_fetch": has_icon & stored_name.isNull()})
     )
     columns = [*_PRESET_COLUMNS, "icon_file"]
     categories = catalog.select(
-        table_name("table_name", "_categories").alias("table_name"), F.col("preset_doc_id").alias("row_id"), *columns
+        table_name("table_name", "_categories").alias("table_name"),
+        F.col("preset_doc_id").alias("row_id"),
+        *columns,
     )
     lake_path = F.concat_ws("/", "table_name", F.lit("icons"), "icon_file").alias("lake_path")
     run.together(
         lambda: run.warehouse.upsert_typed(categories),
-        lambda: run.report(catalog.where("to_fetch").select(*PRESET_KEY, "icon_url", lake_path), "to_fetch"),
+        lambda: run.report(
+            catalog.where("to_fetch").select(*PRESET_KEY, "icon_url", lake_path), "to_fetch"
+        ),
     )
     return catalog.select(*PRESET_KEY, *columns, "to_fetch")
 

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import cells, geo, json_nodes
-from fieldlake.functions.dates import DEFAULT_LOOKBACK_MONTHS, DEFAULT_TODAY, lookback_start, strict_date
+from fieldlake.functions.dates import (
+    DEFAULT_LOOKBACK_MONTHS,
+    DEFAULT_TODAY,
+    lookback_start,
+    strict_date,
+)
 from fieldlake.functions.expressions import is_true
 from fieldlake.functions.identifiers import table_name
 from fieldlake.operators.faults import flag
@@ -27,12 +32,17 @@ _POINT = ["latitude", "longitude"]
 
 
 def _areas(landing: Landing) -> DataFrame:
-    return landing.datasets("forest").select("dataset_id", "table_name", F.col("source_key").alias("alert_type"))
+    return landing.datasets("forest").select(
+        "dataset_id", "table_name", F.col("source_key").alias("alert_type")
+    )
 
 
 def _extents(landing: Landing) -> DataFrame:
     ring = F.get(json_nodes.elements(json_nodes.parse("definition_json"), "bounding_box"), 0)
-    corners = F.transform(json_nodes.elements(ring), lambda it: F.transform(json_nodes.elements(it), json_nodes.number))
+    corners = F.transform(
+        json_nodes.elements(ring),
+        lambda it: F.transform(json_nodes.elements(it), json_nodes.number),
+    )
     lons = F.transform("corners", lambda corner: F.get(corner, 0))
     lats = F.transform("corners", lambda corner: F.get(corner, 1))
     return compute_once(landing.datasets("forest"), corners=corners).select(
@@ -74,21 +84,29 @@ def _track_days(run: Run, start: date, today: date) -> DataFrame:
         .groupBy("dataset_id", "day")
         .agg(F.count("*").alias("total_alerts"))
     )
-    calendar = _areas(run.landing).withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(today))))
+    calendar = _areas(run.landing).withColumn(
+        "day", F.explode(F.sequence(F.lit(start), F.lit(today)))
+    )
     parts = {"year": F.year("day"), "month": F.month("day"), "day": F.dayofmonth("day")}
     days = stage(
         calendar.join(counts, ["dataset_id", "day"], "left").select(
             "dataset_id",
             table_name("table_name", "__metadata").alias("table_name"),
-            F.concat_ws("_", "alert_type", F.translate(F.col("day").cast("string"), "-", "_")).alias("row_id"),
+            F.concat_ws(
+                "_", "alert_type", F.translate(F.col("day").cast("string"), "-", "_")
+            ).alias("row_id"),
             *(value.cast("smallint").alias(f"alert_{part}") for part, value in parts.items()),
             F.coalesce("total_alerts", F.lit(0)).alias("total_alerts"),
             F.col("alert_type").alias("type_alert"),
-            F.when(F.col("alert_type") == FIRE_ALERTS, "fires").otherwise("deforestation").alias("description_alerts"),
+            F.when(F.col("alert_type") == FIRE_ALERTS, "fires")
+            .otherwise("deforestation")
+            .alias("description_alerts"),
             F.lit(DATA_SOURCE).alias("data_source"),
         )
     )
-    run.warehouse.upsert_typed(days.drop("dataset_id").withColumnsRenamed({f"alert_{part}": part for part in parts}))
+    run.warehouse.upsert_typed(
+        days.drop("dataset_id").withColumnsRenamed({f"alert_{part}": part for part in parts})
+    )
     return days.drop("table_name")
 
 
@@ -99,7 +117,9 @@ def _load_alerts(run: Run, start: date) -> DataFrame:
     alerts = stage(
         latest(deliveries, ["dataset_id", "alert_id"], "seq")
         .join(_areas(run.landing), "dataset_id")
-        .withColumn("confidence", F.coalesce(F.when(F.col("alert_type") == FIRE_ALERTS, spelled), code))
+        .withColumn(
+            "confidence", F.coalesce(F.when(F.col("alert_type") == FIRE_ALERTS, spelled), code)
+        )
     )
     pieces = {
         "year_detec": F.substring("alert_date", 1, 4),
@@ -112,7 +132,9 @@ def _load_alerts(run: Run, start: date) -> DataFrame:
         {"row_id": F.col("alert_id"), **dict.fromkeys(_PERIOD_BOUNDS, F.col("alert_date"))}
     )
     run.load_points(points, [*described, *_PERIOD_BOUNDS, *pieces, "data_source"])
-    return alerts.select("dataset_id", *described, "alert_date", *pieces, "longitude", "latitude", "data_source")
+    return alerts.select(
+        "dataset_id", *described, "alert_date", *pieces, "longitude", "latitude", "data_source"
+    )
 
 
 def forest_alerts_load(
@@ -125,7 +147,8 @@ def forest_alerts_load(
 ) -> DataFrame:
     """Load each area's alerts within the look-back as points, together with its daily counts.
 
-    Of several deliveries under one id the last counts. Rows with a bad date or place are quarantined.
+    Of several deliveries under one id the last counts. Rows with a bad date or place are
+    quarantined.
     """
     run = Run(spark, "forest_alerts_load", source, destination)
     start = lookback_start(today, lookback_months)
@@ -134,7 +157,11 @@ def forest_alerts_load(
         bad_date=strict_date("alert_date").isNull(),
         bad_coordinates=~is_true(geo.on_earth("longitude", "latitude")),
     )
-    steps = (lambda: _load_alerts(run, start), lambda: _track_days(run, start, today), lambda: run.quarantine(checked))
+    steps = (
+        lambda: _load_alerts(run, start),
+        lambda: _track_days(run, start, today),
+        lambda: run.quarantine(checked),
+    )
     return run.together(*steps)[0]
 
 
@@ -146,7 +173,7 @@ def forest_alert_daily_tracking(
     today: date = DEFAULT_TODAY,
     lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
 ) -> DataFrame:
-    """Keep a gap-free count of distinct alert points per area and day, so that quiet days show as 0.
+    """Keep a gap-free count of distinct alert points per area and day; quiet days show as 0.
 
     Every run recounts the whole look-back, which corrects days whose alerts came late.
     """

@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 from fieldlake.functions import cells, geo
 from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.identifiers import identifier
-from fieldlake.functions.text import has_ending
+from fieldlake.functions.text import from_base64, has_ending
 from fieldlake.operators.changes import preview_changes
-from fieldlake.operators.column_names import rename_cells
 from fieldlake.operators.faults import accepted, flag
 from fieldlake.operators.projection import union_all
 from fieldlake.plans.file_loads import read_identified_features
-from fieldlake.plans.form_sources import FORM_SOURCES, FormSource, apply_form_sources, with_source_tags
+from fieldlake.plans.form_sources import (
+    FORM_SOURCES,
+    FormSource,
+    apply_form_sources,
+    with_source_tags,
+)
 from fieldlake.plans.tabular_uploads import has_chosen_coordinates, with_chosen_place
 from fieldlake.run import Run
-from fieldlake.sources.archives import from_base64, unzip
+from fieldlake.sources.archives import unzip
 from fieldlake.sources.csv_files import read_sniffed_csv
 from fieldlake.sources.formats import UNREADABLE_FORMATS, file_format, output_format
 from fieldlake.sources.gpx import read_gpx
@@ -29,7 +33,8 @@ from fieldlake.sources.patrols import read_patrols
 from fieldlake.sources.sessions import read_sessions
 from fieldlake.storage import stage
 
-# What every reader delivers. ``parsed`` is a record as read, ``properties`` as its source treats it.
+# What every reader delivers. ``parsed`` is a record as read, ``properties`` as its source treats
+# it.
 _RECORD_COLUMNS = [
     "file_id",
     "table_name",
@@ -105,37 +110,48 @@ def _detect(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _read_all(run: Run, files: DataFrame, sources: Mapping[str, FormSource]) -> DataFrame:
+    """The records of all files. Each format is a job of its own, which keeps the plans small."""
+
+    def read(detected: str, reader: Reader) -> DataFrame:
+        return stage(reader(files.where(F.col("file_format") == detected)))
+
+    return union_all(run.together(*(partial(read, *it) for it in _readers(sources).items())))
+
+
+def _warehouse_records(records: DataFrame) -> DataFrame:
+    geometry = F.when(F.col("is_spatial"), geo.geometry_cells("geometry"))
+    return stage(
+        with_source_tags(accepted(records)).select(
+            "table_name",
+            "file_id",
+            "row_id",
+            cells.override(geometry, cells.without("properties", ID_COLUMN)).alias("cells"),
+            F.struct("file_id", "written_at").alias("position"),
+        )
+    )
+
+
 def import_records(run: Run, uploads: DataFrame, records: DataFrame) -> None:
     """Preview and upsert the good records, and land the original, parsed and transformed copies."""
     warehouse = run.warehouse
-    parsed = accepted(records).withColumn("dataset", F.col("table_name"))
-    transformed = with_source_tags(parsed)
-    geometry = F.when(F.col("is_spatial"), geo.geometry_cells("geometry"))
 
     def preview_and_write() -> None:
-        rows = stage(
-            transformed.select(
-                "table_name",
-                "file_id",
-                "row_id",
-                cells.override(geometry, cells.without("properties", ID_COLUMN)).alias("cells"),
-                F.struct("file_id", "written_at").alias("position"),
-            )
-        )
+        rows = _warehouse_records(records)
         # These frames are pinned to the versions that exist now, so the preview describes the
         # warehouse before the write even though the two run side by side.
         before, catalog = warehouse.rows(), warehouse.catalog_after(rows)
+        run.together(
+            lambda: run.report(preview_changes(rows, stage(catalog), before, "file_id"), "preview"),
+            lambda: warehouse.upsert(rows),
+        )
 
-        def preview() -> None:
-            run.report(preview_changes(rows, stage(catalog), before, "file_id"), "preview")
-
-        run.together(preview, lambda: warehouse.upsert(rows))
-
+    landed = accepted(records).withColumn("dataset", F.col("table_name"))
     run.together(
         preview_and_write,
         lambda: run.land_uploads(uploads),
-        lambda: run.land_geojson(parsed.withColumn("properties", F.col("parsed")), "parsed"),
-        lambda: run.land_geojson(transformed, "transformed"),
+        lambda: run.land_geojson(landed.withColumn("properties", F.col("parsed")), "parsed"),
+        lambda: run.land_geojson(with_source_tags(landed), "transformed"),
     )
 
 
@@ -180,14 +196,28 @@ def dataset_import(
     run = Run(spark, "dataset_import", source, destination)
     uploads = run.landing.uploads("importer")
     files = stage(_detect(uploads), "file_format")
-
-    def read(detected: str, reader: Reader) -> DataFrame:
-        return stage(reader(files.where(F.col("file_format") == detected)))
-
-    records = union_all(run.together(*(partial(read, *it) for it in _readers(sources).items())))
+    records = _read_all(run, files, sources)
     outcomes = _outcomes(files, records)
     run.together(
         lambda: import_records(run, uploads, records),
         lambda: run.quarantine(outcomes, "file_id", "target_name", "file_format"),
     )
     return outcomes.drop("fault")
+
+
+def dataset_import_preview(
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    *,
+    sources: Mapping[str, FormSource] = FORM_SOURCES,
+) -> DataFrame:
+    """Tell how many rows and columns each upload alone would add or change. Nothing is written.
+
+    This is what a person confirms before ``dataset_import`` runs. Unreadable files give no row.
+    """
+    run = Run(spark, "dataset_import_preview", source, destination)
+    files = stage(_detect(run.landing.uploads("importer")), "file_format")
+    rows = _warehouse_records(_read_all(run, files, sources))
+    catalog = stage(run.warehouse.catalog_after(rows))
+    return preview_changes(rows, catalog, run.warehouse.rows(), "file_id")

@@ -43,7 +43,9 @@ def _collections(features: DataFrame) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct(number, feature.alias("json"))))["json"]
     content = F.format_string('{"type":"FeatureCollection","features":%s}', geo.json_array(listed))
     part = F.floor((number - 1) / FEATURES_PER_COLLECTION).alias("part")
-    path = F.format_string("%s/%d/part-%05d.geojson", folder_name("target_name"), "upload_id", "part")
+    path = F.format_string(
+        "%s/%d/part-%05d.geojson", folder_name("target_name"), "upload_id", "part"
+    )
     return (
         features.groupBy("target_name", "upload_id", part)
         .agg(content.alias("content"))
@@ -51,7 +53,9 @@ def _collections(features: DataFrame) -> DataFrame:
     )
 
 
-def layered_dataset_union(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def layered_dataset_union(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Merge the layers of each upload into one numbered feature table, tagged by layer.
 
     Features without geometry and null properties are dropped. The result has a row per cell.

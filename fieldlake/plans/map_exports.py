@@ -75,7 +75,9 @@ def _exported_points(files: DataFrame) -> DataFrame:
     return union_all([*points, others.withColumn("fault", F.lit("unsupported_format"))])
 
 
-def map_export_load(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def map_export_load(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Load the points of map-app exports in CSV, GPX or KML into their target tables.
 
     A point's id depends on its properties alone, so a point that is moved and exported again, in
@@ -83,7 +85,9 @@ def map_export_load(spark: SparkSession, source: Source, destination: str | None
     """
     run = Run(spark, "map_export_load", source, destination)
     files = run.landing.uploads("map_export")
-    identity = F.to_json(F.struct(*_FIELDS, F.sort_array(F.map_entries("further")).alias("further")))
+    identity = F.to_json(
+        F.struct(*_FIELDS, F.sort_array(F.map_entries("further")).alias("further"))
+    )
     checked = flag(_exported_points(files), bad_coordinates=F.col("lon").isNull()).withColumns(
         {"row_id": uuid5(uuid.NAMESPACE_OID, identity), "position": F.struct("file_id", "point_no")}
     )

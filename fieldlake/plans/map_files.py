@@ -24,7 +24,9 @@ def _list_properties(run: Run, features: DataFrame) -> DataFrame:
 def _convert(run: Run, features: DataFrame, *carry: str) -> DataFrame:
     """Land the features as GeoJSON, report files without any, and list the vertices."""
     features = stage(
-        features.select(*_FEATURE, *carry, "target_name", "lines", "geometry", "properties", "fault")
+        features.select(
+            *_FEATURE, *carry, "target_name", "lines", "geometry", "properties", "fault"
+        )
     )
     drawn = features.where("geometry_type IS NOT NULL").withColumns(
         {"dataset": F.col("target_name"), "row_id": F.concat_ws(":", *_FEATURE)}
@@ -37,19 +39,25 @@ def _convert(run: Run, features: DataFrame, *carry: str) -> DataFrame:
     return explode_vertices(drawn).select(*_FEATURE, "line_no", "vertex_no", *carry, "vertex.*")
 
 
-def gpx_waypoint_properties(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def gpx_waypoint_properties(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """List the properties of every GPX waypoint, with extensions as text and links gathered."""
     run = Run(spark, "gpx_waypoint_properties", source, destination)
     return _list_properties(run, read_gpx(run.landing.uploads(None, "gpx"), waypoints_only=True))
 
 
-def kml_placemark_properties(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def kml_placemark_properties(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """List the properties of every KML placemark, with its view, extended data and attachments."""
     run = Run(spark, "kml_placemark_properties", source, destination)
     return _list_properties(run, read_kml(run.landing.uploads(None, "kml")))
 
 
-def gpx_geometries(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def gpx_geometries(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Convert GPX waypoints, routes and tracks to GeoJSON, and return one row per valid vertex."""
     run = Run(spark, "gpx_geometries", source, destination)
     name = empty_to_null(strip(F.col("children")["name"]))
@@ -57,7 +65,9 @@ def gpx_geometries(spark: SparkSession, source: Source, destination: str | None
     return _convert(run, features, "geometry_type", "name")
 
 
-def kml_geometries(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def kml_geometries(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Convert KML placemarks to GeoJSON, and return one row per valid vertex."""
     run = Run(spark, "kml_geometries", source, destination)
     return _convert(run, read_kml(run.landing.uploads(None, "kml")), "geometry_type")

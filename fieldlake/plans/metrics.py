@@ -26,7 +26,8 @@ METRICS_TABLE = "metrics"
 METRICS_SCHEMA = """
     comapeo__project_count bigint, comapeo__data_size_mb double,
     warehouse__tables_total bigint, warehouse__tables_mapeo bigint, warehouse__tables_alerts bigint,
-    warehouse__records_total bigint, warehouse__records_mapeo bigint, warehouse__records_alerts bigint,
+    warehouse__records_total bigint, warehouse__records_mapeo bigint,
+    warehouse__records_alerts bigint,
     explorer__dataset_views bigint, superset__dashboards bigint, superset__charts bigint,
     datalake__file_count bigint, datalake__data_size_mb double,
     auth0__users bigint, auth0__users_signed_in_past_30_days bigint, auth0__logins bigint"""
@@ -64,9 +65,18 @@ def _warehouse_metrics(run: Run) -> DataFrame:
         "alerts": name.contains("alerts") & ~name.contains("metadata"),
     }
     return run.warehouse.tables().agg(
-        *(F.count_if(chosen).alias(f"warehouse__tables_{group}") for group, chosen in groups.items()),
-        *(_total(F.when(chosen, rows)).alias(f"warehouse__records_{group}") for group, chosen in groups.items()),
-        *(_total(F.when(table == app_table, rows)).alias(metric) for app_table, metric in _APP_TABLES.items()),
+        *(
+            F.count_if(chosen).alias(f"warehouse__tables_{group}")
+            for group, chosen in groups.items()
+        ),
+        *(
+            _total(F.when(chosen, rows)).alias(f"warehouse__records_{group}")
+            for group, chosen in groups.items()
+        ),
+        *(
+            _total(F.when(table == app_table, rows)).alias(metric)
+            for app_table, metric in _APP_TABLES.items()
+        ),
     )
 
 
@@ -75,7 +85,9 @@ def _lake_metrics(run: Run) -> DataFrame:
     return run.landing.table("lake_files").agg(
         F.count("*").alias("datalake__file_count"),
         _megabytes(_total(size)).alias("datalake__data_size_mb"),
-        _megabytes(_total(F.when(F.col("file_path").startswith("comapeo"), size))).alias("comapeo__data_size_mb"),
+        _megabytes(_total(F.when(F.col("file_path").startswith("comapeo"), size))).alias(
+            "comapeo__data_size_mb"
+        ),
     )
 
 
@@ -91,7 +103,9 @@ def _user_metrics(run: Run, today: date) -> DataFrame:
     )
     return latest(listed.where("user_id IS NOT NULL"), ["user_id"], "position").agg(
         F.count("*").alias("auth0__users"),
-        F.count_if(F.col("last_seen") >= today - timedelta(_ACTIVE_DAYS)).alias("auth0__users_signed_in_past_30_days"),
+        F.count_if(F.col("last_seen") >= today - timedelta(_ACTIVE_DAYS)).alias(
+            "auth0__users_signed_in_past_30_days"
+        ),
         _total("logins").alias("auth0__logins"),
     )
 
@@ -105,7 +119,11 @@ def _measure(run: Run, subject: str, metrics: Callable[[Run], DataFrame]) -> Dat
 
 
 def daily_metrics_snapshot(
-    spark: SparkSession, source: Source, destination: str | None = None, *, today: date = DEFAULT_TODAY
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    *,
+    today: date = DEFAULT_TODAY,
 ) -> DataFrame:
     """Record the day's platform metrics as one row of the ``metrics`` table.
 
@@ -119,7 +137,9 @@ def daily_metrics_snapshot(
         "user": partial(_user_metrics, today=today),
     }
     measured = run.together(*(partial(_measure, run, *subject) for subject in subjects.items()))
-    parts = union_all([empty_frame(spark, METRICS_SCHEMA), *(part for part in measured if part is not None)])
+    parts = union_all(
+        [empty_frame(spark, METRICS_SCHEMA), *(part for part in measured if part is not None)]
+    )
     snapshot = stage(
         parts.agg(
             F.lit(today.strftime("%Y%m%d")).alias("row_id"),
@@ -127,7 +147,9 @@ def daily_metrics_snapshot(
             *(F.max(metric).alias(metric) for metric in parts.columns),
         )
     )
-    stored = snapshot.withColumnRenamed("snapshot_date", "date").withColumn("table_name", F.lit(METRICS_TABLE))
+    stored = snapshot.withColumnRenamed("snapshot_date", "date").withColumn(
+        "table_name", F.lit(METRICS_TABLE)
+    )
     run.warehouse.upsert_typed(stored)
     return snapshot
 
@@ -148,8 +170,10 @@ def lake_usage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def column_profile_approx(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
-    """Profile every warehouse column: filled cells, longest value, and about how many distinct values.
+def column_profile_approx(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
+    """Profile every warehouse column: filled cells, longest value, and about how many values.
 
     Distinct values are counted with sketches, so only a few kilobytes per column are shuffled.
     """
@@ -166,5 +190,10 @@ def column_profile_approx(spark: SparkSession, source: Source, destination: str
         )
     )
     return columns.join(warehouse.tables(), "table_name").select(
-        "table_name", "column_name", F.col("stored_rows").alias("table_rows"), "filled", "max_chars", "approx_distinct"
+        "table_name",
+        "column_name",
+        F.col("stored_rows").alias("table_rows"),
+        "filled",
+        "max_chars",
+        "approx_distinct",
     )

@@ -43,15 +43,17 @@ def slugify_names(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def dataset_name_resolve(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def dataset_name_resolve(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Resolve the importer's dataset names to tables: which exist, and which names share one."""
     run = Run(spark, "dataset_name_resolve", source, destination)
     typed = run.landing.uploads("importer").select("target_name").distinct()
-    names = stage(typed.withColumn("sql_name", identifier("target_name")))
+    names = typed.withColumn("sql_name", identifier("target_name"))
     sharing = names.groupBy("sql_name").agg(F.count("*").alias("names_sharing"))
     tables = run.warehouse.tables().withColumnRenamed("table_name", "sql_name")
     return (
-        names.join(sharing.join(tables, "sql_name", "left"), "sql_name")
+        names.join(stage(sharing.join(tables, "sql_name", "left")), "sql_name")
         .fillna({"stored_rows": 0})
         .select(
             "target_name",

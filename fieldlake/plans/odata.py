@@ -18,7 +18,9 @@ from fieldlake.storage import stage
 _API_ID, _EXPORT_ID = "__id", "KEY"
 
 
-def odata_submissions_load(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def odata_submissions_load(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Load the latest version of every submission into its form's table, with one id and one point.
 
     Also lists the submissions whose attachments have to be fetched. The result has a row per filled
@@ -45,7 +47,9 @@ def odata_submissions_load(spark: SparkSession, source: Source, destination: str
         .select(
             *RECORD_KEY,
             "table_name",
-            cells.override(F.map_filter(answers, lambda key, _: key != id_key), tags).alias("cells"),
+            cells.override(
+                F.map_filter(answers, lambda key, _: key != id_key), tags
+            ).alias("cells"),
             "place.*",
             is_true(attachments != 0).alias("has_attachments"),
             "position",

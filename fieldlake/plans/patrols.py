@@ -23,14 +23,20 @@ def _observations(landing: Landing) -> DataFrame:
     return read_patrols(files).withColumn("position", F.struct("file_id", "written_at"))
 
 
-def patrol_observations_load(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def patrol_observations_load(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Load patrol files as one point per observation, with its patrol, leg, day and waypoint.
 
     In the table, an observation's attributes are further columns.
     """
     run = Run(spark, "patrol_observations_load", source, destination)
     columns = [*CONTEXT_COLUMNS, "lon", "lat"]
-    observations = stage(_observations(run.landing).select(*_KEY, *columns, "geometry", "properties", "position", "fault"))
+    observations = stage(
+        _observations(run.landing).select(
+            *_KEY, *columns, "geometry", "properties", "position", "fault"
+        )
+    )
     features = accepted(observations).withColumns(
         {
             "table_name": table_name("target_name"),
@@ -47,7 +53,7 @@ def patrol_observations_load(spark: SparkSession, source: Source, destination: s
 
 
 def patrol_attributes(spark: SparkSession, source: Source) -> DataFrame:
-    """Resolve the typed attributes of patrol observations to the last value per observation and key."""
+    """Resolve the typed attributes of patrol observations to one value per observation and key."""
     observations = _observations(Landing.of(spark, source))
     values = explode_numbered(observations, "attributes", "attribute_no", "attribute").select(
         *_KEY,
@@ -57,4 +63,8 @@ def patrol_attributes(spark: SparkSession, source: Source) -> DataFrame:
         F.struct("position", "attribute_no").alias("written"),
     )
     number = F.when(F.col("value_kind") == "number", to_double("value"))
-    return latest(values, [*_KEY, "attribute_key"], "written").drop("written").withColumn("number_value", number)
+    return (
+        latest(values, [*_KEY, "attribute_key"], "written")
+        .drop("written")
+        .withColumn("number_value", number)
+    )

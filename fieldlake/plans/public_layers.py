@@ -27,7 +27,9 @@ def _layers(landing: Landing) -> DataFrame:
     named = (
         landing.datasets("public_layer")
         .withColumn("layer", F.get(wanted, 0))
-        .withColumn("layer_name", F.coalesce(layer["name"], F.concat(F.lit("layer_"), "source_key")))
+        .withColumn(
+            "layer_name", F.coalesce(layer["name"], F.concat(F.lit("layer_"), "source_key"))
+        )
         .withColumn("dataset", F.concat_ws("--", "table_name", slug("layer_name")))
     )
     checked = flag(named, layer_not_found=layer.isNull())
@@ -78,7 +80,9 @@ def _with_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def public_layer_download(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def public_layer_download(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Convert each public layer to GeoJSON in longitude and latitude, and return a row per vertex.
 
     Features of unknown geometry are written with a null geometry.
@@ -102,7 +106,9 @@ def public_layer_download(spark: SparkSession, source: Source, destination: str
     )
 
 
-def public_layer_csv_export(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def public_layer_csv_export(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Export each public layer's attributes as CSV, and return the filled cells that read back.
 
     Rows are numbered in pull order, and the service geometry is kept as JSON in its own column.

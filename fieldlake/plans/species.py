@@ -8,7 +8,12 @@ from fieldlake.functions.expressions import is_true
 from fieldlake.functions.text import empty_to_null, to_integer, url_file_name
 from fieldlake.operators.faults import accepted, flag
 from fieldlake.operators.projection import explode_numbered
-from fieldlake.plans.paged_loads import attachment_path, current_records, list_missing_files, quarantine_records
+from fieldlake.plans.paged_loads import (
+    attachment_path,
+    current_records,
+    list_missing_files,
+    quarantine_records,
+)
 from fieldlake.run import Run
 from fieldlake.sources.landing import Landing, Source
 from fieldlake.sources.pages import read_records
@@ -66,7 +71,9 @@ def _observation_columns() -> dict[str, Column]:
     }
 
 
-def species_observations_load(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def species_observations_load(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Load the latest version of every observation as a point with taxon, observer and first photo.
 
     The complete records are kept in the lake as JSON lines.
@@ -98,7 +105,9 @@ def species_observations_load(spark: SparkSession, source: Source, destination:
     return observations.select("dataset_id", "observation_id", *columns)
 
 
-def species_photo_manifest(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def species_photo_manifest(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """List the original-size observation photos that the lake still lacks, each file once."""
     run = Run(spark, "species_photo_manifest", source, destination)
     records = _records(run.landing).withColumn("observation_id", _observation_id())

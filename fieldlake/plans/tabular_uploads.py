@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from fieldlake.functions import cells, geo
 from fieldlake.functions.text import to_double
 from fieldlake.operators.faults import accepted, flag
-from fieldlake.plans.form_sources import FORM_SOURCES, FormSource, apply_form_sources, with_source_tags
+from fieldlake.plans.form_sources import (
+    FORM_SOURCES,
+    FormSource,
+    apply_form_sources,
+    with_source_tags,
+)
 from fieldlake.plans.upload_scans import plain_json_files
 from fieldlake.run import Run
 from fieldlake.sources.csv_files import read_sniffed_csv
@@ -32,7 +37,9 @@ def with_chosen_place(rows: DataFrame) -> DataFrame:
     return checked.withColumn("chosen_place", place)
 
 
-def tabular_points(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def tabular_points(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Turn uploaded CSV and JSON rows into points from the chosen longitude and latitude columns.
 
     Rows with bad coordinates stay, without geometry. Every column becomes a text property; the

@@ -35,10 +35,18 @@ def tileset_source_export(
     )
     scanned = stage(
         explode_numbered(files, documents, "line_no", "node", outer=True).select(
-            "file_id", "line_no", F.col("target_name").alias("dataset"), json_nodes.compact("node").alias("line"), "fault"
+            "file_id",
+            "line_no",
+            F.col("target_name").alias("dataset"),
+            json_nodes.compact("node").alias("line"),
+            "fault",
         )
     )
-    history = stage(accepted(scanned).groupBy("dataset").agg(F.min(file_id).alias("first"), F.max(file_id).alias("last")))
+    history = stage(
+        accepted(scanned)
+        .groupBy("dataset")
+        .agg(F.min(file_id).alias("first"), F.max(file_id).alias("last"))
+    )
     lines = scanned.where("line_no IS NOT NULL").join(history, "dataset")
     is_current = file_id == F.col("last")
     run.together(

@@ -28,9 +28,12 @@ from fieldlake.sinks.lines import write_geojson, write_lines
 from fieldlake.sinks.versions import Versions
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import Landing, Source
-from fieldlake.sources.plain_files import upload_bytes
+from fieldlake.sources.plain_files import landed_bytes
 from fieldlake.storage import scratch_folder
 
+# A job's own tables are compacted after this many writes, because no person looks after them.
+_STATE_VERSIONS = 50
+
 
 class Run:
     """Without a destination, output goes to a new folder in the cluster's shared scratch space."""
@@ -62,7 +65,9 @@ class Run:
         self, name: str, schema: str, key: list[str], base: DataFrame | None = None
     ) -> KeyedTable:
         """A table in which this job remembers things from run to run."""
-        return KeyedTable(self.spark, self.folder("state", name), schema, key, base)
+        return KeyedTable(
+            self.spark, self.folder("state", name), schema, key, base, _STATE_VERSIONS
+        )
 
     def together(self, *steps: Callable[[], Any]) -> list:
         return together(self.spark, *steps)
@@ -113,11 +118,11 @@ class Run:
     def land_uploads(self, uploads: DataFrame) -> None:
         """Keep uploads as they came, under ``sources/TARGET/FILE_ID/`` of the job's lake."""
         path = F.concat_ws("/", folder_name("target_name"), "file_id", "file_path")
-        files = uploads.select(path.alias("path"), upload_bytes().alias("content"))
+        files = uploads.select(path.alias("path"), landed_bytes("file_path").alias("content"))
         self.land_files(files, self.folder("lake", "sources"))
 
     def load_features(self, features: DataFrame, unique: bool = False) -> None:
-        """Upsert ``(table_name, row_id, geometry, properties, position)`` and land it as GeoJSON."""
+        """Upsert ``(table_name, row_id, geometry, properties, position)``; land it as GeoJSON."""
         flat = geo.feature_cells("geometry", cells.without("properties", ID_COLUMN))
         records = features.select("table_name", "row_id", flat.alias("cells"), "position")
         self.together(
@@ -141,4 +146,6 @@ class Run:
             F.col("geometry.coordinates").alias(geo.COORDINATES_COLUMN),
             *properties,
         )
-        self.together(lambda: self.warehouse.upsert_typed(rows), lambda: self.land_geojson(features))
+        self.together(
+            lambda: self.warehouse.upsert_typed(rows), lambda: self.land_geojson(features)
+        )

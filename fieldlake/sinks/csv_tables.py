@@ -21,7 +21,9 @@ _SMALLEST_SHARE = 4 << 20
 
 def _layouts(rows: DataFrame, id_column: str, file_bytes: int) -> DataFrame:
     """Per dataset its sorted ``columns`` and the number of ``files`` that its text needs."""
-    id_cell = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.col("row_id").alias("value")))
+    id_cell = F.array(
+        F.struct(F.lit(None).cast("string").alias("key"), F.col("row_id").alias("value"))
+    )
     entries = F.coalesce(F.concat(id_cell, F.map_entries("cells")), id_cell)
     per_column = (
         rows.select("dataset", F.inline(entries))
@@ -32,7 +34,9 @@ def _layouts(rows: DataFrame, id_column: str, file_bytes: int) -> DataFrame:
     cores = F.lit(rows.sparkSession.sparkContext.defaultParallelism)
     return per_column.groupBy("dataset").agg(
         F.array_remove(F.sort_array(F.collect_list("key")), id_column).alias("columns"),
-        F.ceil(F.greatest(size / file_bytes, F.least(size / _SMALLEST_SHARE, cores))).alias("files"),
+        F.ceil(
+            F.greatest(size / file_bytes, F.least(size / _SMALLEST_SHARE, cores))
+        ).alias("files"),
     )
 
 
@@ -41,9 +45,9 @@ def write_csv(
 ) -> DataFrame:
     """Write ``(dataset, row_id, cells, position)`` below ``folder/dataset=NAME``.
 
-    The header is ``id_column`` and then the dataset's other keys in code point order. ``position`` is
-    unique within a dataset; it spreads rows over files and orders them there. Returns the datasets
-    written, for ``read_written_csv``.
+    The header is ``id_column`` and then the dataset's other keys in code point order. ``position``
+    is unique within a dataset; it spreads rows over files and orders them there. Returns the
+    datasets written, for ``read_written_csv``.
     """
     layouts = stage(_layouts(rows, id_column, file_bytes))
     largest = layouts.select("files").orderBy(F.desc("files")).first()
@@ -53,8 +57,11 @@ def write_csv(
         """The files of one dataset go to different tasks, so each gets exactly one header."""
         return F.pmod(F.hash("dataset") + file_no, tasks).cast("int").alias("task")
 
-    headers = layouts.withColumn("file_no", F.explode(F.sequence(F.lit(0), F.col("files") - 1))).select(
-        "dataset", task(F.col("file_no")), join_cells(F.array_prepend("columns", id_column)).alias("line")
+    file_numbers = F.explode(F.sequence(F.lit(0), F.col("files") - 1))
+    headers = layouts.withColumn("file_no", file_numbers).select(
+        "dataset",
+        task(F.col("file_no")),
+        join_cells(F.array_prepend("columns", id_column)).alias("line"),
     )
     values = F.transform("columns", lambda column: F.col("cells")[column])
     body = rows.join(layouts, "dataset").select(
@@ -78,7 +85,8 @@ def write_csv(
 
 def read_written_csv(datasets: DataFrame, folder: str) -> DataFrame:
     """Read back what ``write_csv`` wrote, as ``(dataset, header, values)`` per data row."""
-    files = datasets.sparkSession.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    texts = datasets.sparkSession.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    files = texts.select(
         F.regexp_extract("_metadata.file_path", r"/dataset=([^/]++)/[^/]++\z", 1).alias("folder"),
         F.col("value").alias("file_text"),
     )

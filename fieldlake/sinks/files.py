@@ -8,6 +8,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -39,6 +40,8 @@ def _put(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> bool:
     except OSError as error:
         if error.errno not in _BAD_NAME_ERRORS:
             raise
+        with suppress(OSError):
+            file_system.delete_file(draft)
         return False
     return True
 
@@ -47,7 +50,8 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write ``(path, content)`` rows with distinct paths below ``folder``.
 
     The files are written when the returned frame is computed. It lists the paths that were refused,
-    with their ``fault``. A repeated task writes the same bytes to the same names, which is harmless.
+    with their ``fault``. A repeated task writes the same bytes to the same names, which is
+    harmless.
     """
     uri = Location(files.sparkSession, folder).uri()
 
@@ -57,7 +61,9 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
             for path, content, unsafe in zip(*batch.columns):
                 if unsafe.as_py():
                     yield pa.record_batch({"path": [path], "fault": ["unsafe_path"]})
-                elif not _put(file_system, posixpath.normpath(f"{root}/{path}"), content.as_buffer()):
+                elif not _put(
+                    file_system, posixpath.normpath(f"{root}/{path}"), content.as_buffer()
+                ):
                     yield pa.record_batch({"path": [path], "fault": ["unusable_name"]})
 
     unsafe = leaves_folder("path") | F.col("path").rlike(r"\x00|^[./]*+\z")

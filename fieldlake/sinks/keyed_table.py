@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet: a write adds only the rows it changes, and the newest row per key counts."""
+"""Upserts on plain Parquet: a write adds the rows it changes, and the newest row per key counts."""
 
 from collections.abc import Callable, Sequence
 
@@ -16,6 +16,7 @@ class KeyedTable:
     """A table with a unique, non-null key, for one writer at a time.
 
     ``base`` holds rows from before the first write. It is read where it lies and never changed.
+    With ``compact_after``, the table compacts itself whenever it has that many versions to read.
     """
 
     def __init__(
@@ -25,27 +26,33 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         base: DataFrame | None = None,
+        compact_after: int | None = None,
     ):
         self._spark = spark
         self._versions = Versions(spark, folder)
         self._schema = schema
         self._key = list(key)
         self._base = base
+        self._compact_after = compact_after
 
     def _load(self, *folders: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
+    def _live_versions(self) -> list[str]:
+        """The versions from the last snapshot on."""
+        versions = self._versions.complete()
+        snapshots = [index for index, folder in enumerate(versions) if folder.endswith(_SNAPSHOT)]
+        return versions[max(snapshots, default=0) :]
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a frame of key columns, only those that occur in it."""
+        """The current rows; with ``matching``, a frame of key columns, only those found in it."""
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        versions = self._versions.complete()
-        snapshots = [index for index, folder in enumerate(versions) if folder.endswith(_SNAPSHOT)]
-        if snapshots or (versions and self._base is None):
-            start = max(snapshots, default=0)
-            bulk, versions = self._load(versions[start]), versions[start + 1 :]
+        versions = self._live_versions()
+        if versions and (self._base is None or versions[0].endswith(_SNAPSHOT)):
+            bulk = self._load(versions.pop(0))
         else:
             bulk = empty_frame(self._spark, self._schema) if self._base is None else self._base
         if not versions:
@@ -61,6 +68,8 @@ class KeyedTable:
 
     def put(self, rows: DataFrame) -> DataFrame:
         """Store whole rows with distinct keys, all or none, and return them as stored."""
+        if self._compact_after and len(self._live_versions()) >= self._compact_after:
+            self.compact()
         with self._versions.new() as folder:
             rows.write.parquet(folder)
         return self._load(folder)
@@ -75,9 +84,14 @@ class KeyedTable:
         new, old = F.struct(*rows.columns), F.col("_stored")
         stored = self.read(rows.select(*self._key)).select(*self._key, new.alias("_stored"))
         wins = replaces(new, old) if replaces else ~new.eqNullSafe(old)
-        return self.put(rows.join(stored, self._key, "left").where(old.isNull() | wins).drop("_stored"))
+        return self.put(
+            rows.join(stored, self._key, "left").where(old.isNull() | wins).drop("_stored")
+        )
 
     def compact(self) -> None:
-        """Write the current rows as one snapshot; older versions are not read after that."""
+        """Write the current rows as one snapshot; older versions are not read after that.
+
+        The snapshot is in key order, so Parquet statistics let a filter on the key skip most files.
+        """
         with self._versions.new(_SNAPSHOT) as folder:
-            self.read().sortWithinPartitions(*self._key).write.parquet(folder)
+            self.read().orderBy(*self._key).write.parquet(folder)

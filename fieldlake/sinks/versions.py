@@ -1,4 +1,4 @@
-"""All-or-nothing output: every write goes to a new numbered folder that counts once it is marked."""
+"""All-or-nothing output: each write goes to a new numbered folder that counts once it is marked."""
 
 import posixpath
 import uuid

@@ -80,7 +80,7 @@ class Warehouse:
         return stored.unionByName(self._spark.read.schema(CATALOG_SCHEMA).parquet(*added))
 
     def table(self, name: str) -> DataFrame:
-        """One table as an ordinary wide frame: ``_id``, then its columns by name, in their types."""
+        """One table as an ordinary wide frame: ``_id``, then its typed columns by name."""
         chosen = F.col("table_name") == name
         rows = self.rows().where(chosen)
         types = {row.column_name: "string" for row in columns_of(rows).collect()}

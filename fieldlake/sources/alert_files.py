@@ -36,7 +36,8 @@ def read_alert_features(objects: DataFrame) -> DataFrame:
         .fillna({"feature_no": 0})
     )
     source_text = F.when(refused, F.col("file_text")).otherwise(json_nodes.compact("feature.node"))
-    rows = compute_once(rows, properties=json_nodes.cells("feature.node", "properties")).withColumns(
+    rows = compute_once(rows, properties=json_nodes.cells("feature.node", "properties"))
+    rows = rows.withColumns(
         {
             "alert_id": empty_to_null(F.col("properties")["id"]),
             "geometry": F.col("feature.geometry"),

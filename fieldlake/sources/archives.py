@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.expressions import ColumnOrName
+from fieldlake.functions.text import from_base64
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import explode_numbered
 
@@ -35,11 +35,6 @@ def _members(archive: bytes | None) -> list[tuple[str, bytes]] | None:
         return None
 
 
-def from_base64(text: ColumnOrName) -> Column:
-    """The bytes, or null if the text is not base64."""
-    return F.try_to_binary(text, F.lit("base64"))
-
-
 def unzip(archive: Column) -> Column:
     """The files in an archive as ``struct<member_path, content>``; null unless all are readable."""
 

@@ -16,7 +16,9 @@ from fieldlake.sources.geopackages import geopackage_features
 from fieldlake.sources.shapefiles import shapefile_features
 
 _GEOMETRY = pa.struct(dict.fromkeys(["type", "coordinates", "geometries"], pa.string()))
-_FEATURES = pa.list_(pa.struct({"geometry": _GEOMETRY, "properties": pa.map_(pa.string(), pa.string())}))
+_FEATURES = pa.list_(
+    pa.struct({"geometry": _GEOMETRY, "properties": pa.map_(pa.string(), pa.string())})
+)
 
 
 def _feature(geometry: dict | None, properties: dict) -> dict:
@@ -35,7 +37,11 @@ def _text(value: object) -> str:
 
 
 def _decode(content: bytes | None, attributes: bytes | None) -> list[dict] | None:
-    features = geopackage_features(content) if attributes is None else shapefile_features(content, attributes)
+    features = (
+        geopackage_features(content)
+        if attributes is None
+        else shapefile_features(content, attributes)
+    )
     try:
         return [_feature(*feature) for feature in features]
     except (sqlite3.Error, struct.error, LookupError, RecursionError, TypeError, ValueError):
@@ -43,7 +49,7 @@ def _decode(content: bytes | None, attributes: bytes | None) -> list[dict] | Non
 
 
 def read_binary_layers(files: DataFrame) -> DataFrame:
-    """``feature_no``, ``geometry`` and non-null ``properties`` for the ``.shp`` and ``.gpkg`` files.
+    """``feature_no``, ``geometry`` and non-null ``properties`` from ``.shp`` and ``.gpkg`` files.
 
     ``files`` has their ``content``. A shapefile needs the ``.dbf`` file of the same name and
     ``upload_id``. Coordinates stay in the system in which they are stored.
@@ -51,7 +57,9 @@ def read_binary_layers(files: DataFrame) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_FEATURES))
     def decode_layer(contents: pa.Array, tables: pa.Array) -> pa.Array:
-        return pa.array([_decode(it.as_py(), table.as_py()) for it, table in zip(contents, tables)], _FEATURES)
+        return pa.array(
+            [_decode(it.as_py(), table.as_py()) for it, table in zip(contents, tables)], _FEATURES
+        )
 
     named = files.withColumn("layer_path", stem("file_path"))
     tables = (
@@ -69,4 +77,6 @@ def read_binary_layers(files: DataFrame) -> DataFrame:
         no_features=F.size("features") == 0,
     )
     features = explode_numbered(decoded, "features", "feature_no", "feature", outer=True)
-    return features.select("*", "feature.*").drop("layer_path", "content", "attributes", "features", "feature")
+    return features.select("*", "feature.*").drop(
+        "layer_path", "content", "attributes", "features", "feature"
+    )

@@ -9,7 +9,15 @@ from contextlib import closing
 LAYER_COLUMN = "__geopackage_layer"
 
 # The geometry types of well-known binary, numbered from 1.
-_KINDS = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon", "GeometryCollection")
+_KINDS = (
+    "Point",
+    "LineString",
+    "Polygon",
+    "MultiPoint",
+    "MultiLineString",
+    "MultiPolygon",
+    "GeometryCollection",
+)
 _ENVELOPE_BYTES = (0, 32, 48, 48, 64)
 _EMPTY_FLAG = 0b10000
 
@@ -50,7 +58,8 @@ def geopackage_features(package: bytes) -> Iterator[tuple[dict, dict]]:
         file.row_factory = sqlite3.Row
         layers = file.execute(
             """SELECT table_name, column_name FROM gpkg_geometry_columns
-               WHERE table_name IN (SELECT name FROM sqlite_master WHERE type = 'table') ORDER BY 1"""
+               WHERE table_name IN (SELECT name FROM sqlite_master WHERE type = 'table')
+               ORDER BY table_name"""
         )
         for layer, geometry_column in layers.fetchall():
             listed = file.execute("SELECT name FROM pragma_table_info(?) WHERE NOT pk", [layer])

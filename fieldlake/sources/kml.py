@@ -117,7 +117,9 @@ def read_kml(files: DataFrame, points_only: bool = False) -> DataFrame:
                 "time": placemark["time"],
                 "attachments": placemark["attachments"],
                 "properties": _properties(placemark),
-                "parts": F.transform(shape["parts"]["lines"], lambda it: F.transform(it, _vertices)),
+                "parts": F.transform(
+                    shape["parts"]["lines"], lambda it: F.transform(it, _vertices)
+                ),
             }
         )
         .withColumns({"lines": F.flatten("parts"), "geometry": geometry})

@@ -62,6 +62,8 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
         if unknown := frames.keys() - SCHEMAS.keys():
             raise ValueError(f"Not landed tables: {sorted(unknown)}")
+        if folder and not Location(spark, str(folder)).exists():
+            raise FileNotFoundError(f"No landing folder at {folder}")
         self.spark = spark
         self._folder = folder and str(folder).rstrip("/")
         self._frames = frames

@@ -7,6 +7,7 @@ from fieldlake.functions import cells, json_nodes
 from fieldlake.functions.text import last_segment, stem
 from fieldlake.operators.latest import latest
 from fieldlake.sources.landing import Landing
+from fieldlake.storage import stage
 
 DOCUMENT_KEY = ["dataset_id", "doc_id"]
 PRESET_KEY = ["dataset_id", "preset_doc_id"]
@@ -27,7 +28,7 @@ def current_documents(documents: DataFrame, *columns: Column | str) -> DataFrame
 
 
 def read_presets(datasets: DataFrame) -> DataFrame:
-    """``category``, ``terms``, ``color`` and ``icon_url`` per preset; of equal ids the last counts."""
+    """``category``, ``terms``, ``color`` and ``icon_url`` of the last preset with each id."""
 
     def keyed(preset: Column) -> Column:
         terms = F.transform(json_nodes.elements(preset["terms"]), json_nodes.text)
@@ -46,17 +47,26 @@ def read_presets(datasets: DataFrame) -> DataFrame:
 
 
 def project_files(lake_files: DataFrame, projects: DataFrame, subfolder: str) -> DataFrame:
-    """The lake files directly in a subfolder of each project, with ``file_name`` and ``file_stem``."""
+    """The lake files directly in each project's subfolder, with ``file_name`` and ``file_stem``."""
     name = last_segment("file_path")
-    folders = projects.select("dataset_id", F.concat("table_name", F.lit(f"/{subfolder}/")).alias("folder"))
+    folders = projects.select(
+        "dataset_id", F.concat("table_name", F.lit(f"/{subfolder}/")).alias("folder")
+    )
     return (
         lake_files.withColumn("folder", F.left("file_path", F.length("file_path") - F.length(name)))
         .join(folders, "folder")
-        .select("dataset_id", "file_path", "size_bytes", name.alias("file_name"), stem(name).alias("file_stem"))
+        .select(
+            "dataset_id",
+            "file_path",
+            "size_bytes",
+            name.alias("file_name"),
+            stem(name).alias("file_stem"),
+        )
     )
 
 
 def stored_names(lake_files: DataFrame, projects: DataFrame, subfolder: str) -> DataFrame:
-    """Per project and ``file_stem`` the ``stored_name``: the smallest, if the stem has several endings."""
+    """Per project and ``file_stem`` the ``stored_name``: the smallest, if there are several."""
     files = project_files(lake_files, projects, subfolder)
-    return files.groupBy("dataset_id", "file_stem").agg(F.min("file_name").alias("stored_name"))
+    smallest = F.min("file_name").alias("stored_name")
+    return stage(files.groupBy("file_stem", "dataset_id").agg(smallest))

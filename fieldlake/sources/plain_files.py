@@ -1,22 +1,50 @@
-"""Ordinary files on a file system, presented as uploads."""
+"""Ordinary files and tables in the shape of landed tables, to hand to ``Landing`` by name."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions.text import has_ending, last_segment
-from fieldlake.sources.archives import from_base64
+from fieldlake.functions import cells
+from fieldlake.functions.cells import ID_COLUMN
+from fieldlake.functions.text import from_base64, has_ending, last_segment
 from fieldlake.storage import Location, stage
 
 # Files with these endings are carried as base64.
-BINARY_ENDINGS = ("zip", "kmz", "xlsx", "xls", "gpkg", "shp", "dbf")
+BINARY_ENDINGS = ("zip", "kmz", "xlsx", "xls", "gpkg", "shp", "dbf", "tif", "tiff")
 
 
-def upload_bytes() -> Column:
-    """The bytes of an upload. Text that should be base64 but is not stands for itself."""
-    decoded = F.when(has_ending("file_path", *BINARY_ENDINGS), from_base64("file_text"))
+def landed_bytes(path: str) -> Column:
+    """The bytes that ``file_text`` stands for. Text that should be base64 but is not stays text."""
+    decoded = F.when(has_ending(path, *BINARY_ENDINGS), from_base64("file_text"))
     return F.coalesce(decoded, F.col("file_text").cast("binary"))
 
 
+def _read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at a path, pattern or folder. Text that is not UTF-8 is null."""
+    location = Location(spark, path)
+    if location.is_folder():
+        file_path = F.substr("path", F.lit(len(location.uri()) + 2))
+    else:
+        file_path = last_segment("path")
+    file_text = F.when(has_ending("path", *BINARY_ENDINGS), F.base64("content")).otherwise(
+        F.try_validate_utf8(F.col("content").cast("string"))
+    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(
+        "path",
+        file_path.alias("file_path"),
+        F.col("length").alias("size_bytes"),
+        F.md5("content").alias("md5_hex"),
+        F.col("modificationTime").alias("landed_at"),
+        file_text.alias("file_text"),
+    )
+
+
+def _in_path_order(files: DataFrame, number: str) -> DataFrame:
+    """Add a unique number that rises with the path. Only the paths are sorted, not the contents."""
+    paths = files.select("path").orderBy("path")
+    return files.join(stage(paths.withColumn(number, F.monotonically_increasing_id() + 1)), "path")
+
+
 def read_uploads(
     spark: SparkSession,
     path: str,
@@ -27,22 +55,7 @@ def read_uploads(
     lon_column: str | None = None,
     lat_column: str | None = None,
 ) -> DataFrame:
-    """A file, a pattern or a folder as one upload, in the shape of the ``upload_files`` table.
-
-    Files are numbered in the order of their paths. Text that is not UTF-8 is null, so that the job
-    quarantines it.
-    """
-    location = Location(spark, path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    in_order = files.select("path").orderBy("path")
-    numbers = stage(in_order.withColumn("file_id", F.monotonically_increasing_id() + 1))
-    if location.is_folder():
-        file_path = F.substr("path", F.lit(len(location.uri()) + 2))
-    else:
-        file_path = last_segment("path")
-    file_text = F.when(has_ending("path", *BINARY_ENDINGS), F.base64("content")).otherwise(
-        F.try_validate_utf8(F.col("content").cast("string"))
-    )
+    """A file, a pattern or a folder as one upload in ``upload_files``, ordered by path."""
     options = {
         "channel": None,
         "target_name": target_name,
@@ -51,11 +64,38 @@ def read_uploads(
         "lon_column": lon_column,
         "lat_column": lat_column,
     }
-    return files.join(numbers, "path").select(
+    return _in_path_order(_read_files(spark, path), "file_id").select(
         "file_id",
         F.lit(1).cast("bigint").alias("upload_id"),
         *(F.lit(value).cast("string").alias(name) for name, value in options.items()),
-        file_path.alias("file_path"),
-        F.col("modificationTime").alias("landed_at"),
-        file_text.alias("file_text"),
+        "file_path",
+        "landed_at",
+        "file_text",
+    )
+
+
+def read_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert provider's bucket, or a copy of it, as ``bucket_objects``."""
+    return _read_files(spark, folder).select(
+        F.col("file_path").alias("object_path"),
+        "size_bytes",
+        F.base64(F.unhex("md5_hex")).alias("md5_base64"),
+        "landed_at",
+        "file_text",
+    )
+
+
+def read_lake_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """A lake folder as ``lake_files``. Contents are read only by jobs that compare checksums."""
+    files = _read_files(spark, folder).withColumnRenamed("landed_at", "modified_at")
+    return files.select("file_path", "size_bytes", "md5_hex", "modified_at")
+
+
+def as_stored_rows(table: DataFrame, name: str) -> DataFrame:
+    """A wide table with an ``_id`` column, such as one read over JDBC, as ``warehouse_rows``."""
+    values = {column: F.col(f"`{column.replace('`', '``')}`") for column in table.columns}
+    return table.select(
+        F.lit(name).alias("table_name"),
+        values.pop(ID_COLUMN).cast("string").alias("row_id"),
+        cells.of(**values).alias("cells"),
     )

@@ -1,4 +1,4 @@
-"""The records of a shapefile, after the published description of its ``.shp`` and ``.dbf`` parts."""
+"""The records of a shapefile, following the published layout of its ``.shp`` and ``.dbf`` parts."""
 
 import struct
 from collections.abc import Iterator
@@ -72,7 +72,9 @@ def _attribute_rows(table: bytes) -> Iterator[dict | None]:
     layout = struct.Struct("c" + "".join(f"{width}s" for _, _, width in fields))
     for index in range(count):
         mark, *values = layout.unpack_from(table, header_bytes + index * row_bytes)
-        row = {_text(name): _value(kind, _text(raw)) for (name, kind, _), raw in zip(fields, values)}
+        row = {
+            _text(name): _value(kind, _text(raw)) for (name, kind, _), raw in zip(fields, values)
+        }
         yield None if mark == b"*" else row
 
 

@@ -54,23 +54,33 @@ def _joined(runs: Column) -> Column:
 
 
 def _shows_date(format_id: Column) -> Column:
-    custom = F.exists("styles.custom", lambda it: (it["id"] == format_id) & it["code"].rlike(_DATE_FORMAT_CODE))
+    custom = F.exists(
+        "styles.custom", lambda it: (it["id"] == format_id) & it["code"].rlike(_DATE_FORMAT_CODE)
+    )
     return format_id.isin(_DATE_FORMAT_IDS) | custom
 
 
 def _moment(days: Column) -> Column:
     """A serial date, in days since the workbook's epoch, as ``YYYY-MM-DD HH:MM:SS``."""
-    epoch = F.when(F.col("workbook.from_1904").isin("1", "true"), "1904-01-01").otherwise("1899-12-30")
+    epoch = F.when(
+        F.col("workbook.from_1904").isin("1", "true"), "1904-01-01"
+    ).otherwise("1899-12-30")
     elapsed = F.make_dt_interval(secs=F.round(days * 86400).cast("decimal(18,6)"))
-    return F.when(days.between(0, 2_900_000), (epoch.cast("timestamp_ntz") + elapsed).cast("string"))
+    return F.when(
+        days.between(0, 2_900_000), (epoch.cast("timestamp_ntz") + elapsed).cast("string")
+    )
 
 
 def _cell_entry(cell: Column, index: Column) -> Column:
     """The cell's column number from 1, and its trimmed text."""
     letters = F.regexp_extract_all(cell["address"], F.lit("[A-Z]"), 0)
-    column = F.aggregate(F.slice(letters, 1, 3), F.lit(0), lambda number, it: number * 26 + F.ascii(it) - 64)
+    column = F.aggregate(
+        F.slice(letters, 1, 3), F.lit(0), lambda number, it: number * 26 + F.ascii(it) - 64
+    )
     kind, value = cell["kind"], cell["value"]
-    is_date = F.get("date_styles", cell["style"].try_cast("int")) & (F.coalesce(kind, F.lit("n")) == "n")
+    is_date = F.get("date_styles", cell["style"].try_cast("int")) & (
+        F.coalesce(kind, F.lit("n")) == "n"
+    )
     text = (
         F.when(kind == "s", _joined(F.get("strings", value.try_cast("int"))))
         .when(kind == "inlineStr", _joined(cell["inline"]))
@@ -81,14 +91,16 @@ def _cell_entry(cell: Column, index: Column) -> Column:
 
 
 def read_spreadsheets(files: DataFrame) -> DataFrame:
-    """``header``, ``row_no`` and trimmed ``values`` for each data row of the workbooks in ``content``.
+    """``header``, ``row_no`` and trimmed ``values`` per data row of the workbooks in ``content``.
 
     The first row with anything in it is the header; columns without a heading and empty rows are
     skipped. A workbook is refused if it has several sheets or no data row.
     """
 
     def filled(row: Column) -> Column:
-        return cells.from_entries(F.filter(F.transform(row, _cell_entry), lambda it: it["value"] != ""))
+        return cells.from_entries(
+            F.filter(F.transform(row, _cell_entry), lambda it: it["value"] != "")
+        )
 
     parsed = (
         files.withColumn("members", unzip(F.col("content")))
@@ -107,6 +119,8 @@ def read_spreadsheets(files: DataFrame) -> DataFrame:
     return (
         explode_numbered(checked, data_rows, "row_no", "row", outer=True)
         .withColumn("header", F.map_values("headings"))
-        .withColumn("values", F.transform(F.map_keys("headings"), lambda column: F.col("row")[column]))
+        .withColumn(
+            "values", F.transform(F.map_keys("headings"), lambda column: F.col("row")[column])
+        )
         .drop("content", "members", *_PARTS, "date_styles", "rows", "headings", "row")
     )

@@ -55,8 +55,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def stage(frame: DataFrame, *partition_by: str, session: SparkSession | None = None) -> DataFrame:
     """Compute a frame once, into shared scratch space, and return it as read from there.
 
-    Unlike a cache, the copy survives the loss of executors, lets each reader prune columns, and
-    gives Spark a true size on which to decide about broadcasting. It is removed when Spark exits.
+    Unlike a cache, the copy survives the loss of executors and lets each reader prune columns. It
+    also makes a good lookup side for a join. Spark knows its true size and broadcasts it only if it
+    is small; otherwise it can split hot keys of the other side, which it cannot do in a join that
+    directly follows an aggregation. The copy is removed when Spark exits.
     """
     spark = session or frame.sparkSession
     folder = scratch_folder(spark, "stage")

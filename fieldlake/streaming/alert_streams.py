@@ -7,14 +7,18 @@ from fieldlake.functions import geo
 from fieldlake.functions.text import has_ending
 from fieldlake.operators.faults import accepted
 from fieldlake.operators.latest import latest
-from fieldlake.plans.alert_outbox import payload, unposted_alerts
+from fieldlake.plans.alert_outbox import payload, posted_alerts, routes, unposted_alerts
 from fieldlake.run import Run
 from fieldlake.sources.alert_files import read_alert_features
 from fieldlake.sources.landing import Source
 from fieldlake.storage import stage
 from fieldlake.streaming.increments import consume
 
-_ALERT = "alert_id string, object_path string, g__type string, alert_type string, year_detec string, month_detec string"
+_KEPT_PROPERTIES = ("alert_type", "year_detec", "month_detec")
+_ALERT = (
+    "alert_id string, object_path string, g__type string, alert_type string, "
+    "year_detec string, month_detec string"
+)
 _ISSUE_ORDER = "position struct<landed_at:timestamp, object_path:string, feature_no:int>"
 _QUEUED = """
     project_key string, source_id string, origin struct<table_name:string, row_id:string>,
@@ -22,9 +26,13 @@ _QUEUED = """
 
 
 def stream_alert_file_ingest(
-    spark: SparkSession, source: Source, destination: str | None = None, *, files_per_increment: int | None = None
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    *,
+    files_per_increment: int | None = None,
 ) -> DataFrame:
-    """Ingest alert files as they land, and return each alert's latest issue and its number of files."""
+    """Ingest alert files as they land; return each alert's latest issue and its number of files."""
     run = Run(spark, "stream_alert_file_ingest", source, destination)
     issue_key = ["alert_id", "object_path"]
     issues = run.state("issues", f"{_ALERT}, {_ISSUE_ORDER}", issue_key)
@@ -33,16 +41,20 @@ def stream_alert_file_ingest(
     def merge(features: DataFrame) -> None:
         landed = issues.put(latest(features, issue_key, "position"))
         known = issues.read(landed.select("alert_id").distinct())
-        alerts.put(latest(known, ["alert_id"], "position", F.count("*").alias("files")).drop("position"))
+        alerts.put(
+            latest(known, ["alert_id"], "position", F.count("*").alias("files")).drop("position")
+        )
 
     def apply(features: DataFrame, _: int) -> None:
-        run.together(lambda: merge(accepted(features)), lambda: run.quarantine(features, "position.*"))
+        run.together(
+            lambda: merge(accepted(features)), lambda: run.quarantine(features, "position.*")
+        )
 
     objects = run.landing.stream("bucket_objects", files_per_increment)
     stream = read_alert_features(objects.where(has_ending("object_path", "geojson"))).select(
         *issue_key,
         F.col("geometry.type").alias(geo.TYPE_COLUMN),
-        *(F.col("properties")[name].alias(name) for name in ("alert_type", "year_detec", "month_detec")),
+        *(F.col("properties")[name].alias(name) for name in _KEPT_PROPERTIES),
         "position",
         "fault",
     )
@@ -51,22 +63,28 @@ def stream_alert_file_ingest(
 
 
 def stream_alert_outbox(
-    spark: SparkSession, source: Source, destination: str | None = None, *, files_per_increment: int | None = None
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    *,
+    files_per_increment: int | None = None,
 ) -> DataFrame:
-    """Queue each newly stored alert once for every project that should get it, and return the queue.
+    """Queue each newly stored alert once for every project that should get it; return the queue.
 
     Every increment has its own outbox folder, which is written at most once. Nothing is posted.
     """
     run = Run(spark, "stream_alert_outbox", source, destination)
     key = ["project_key", "source_id"]
     queued = run.state("queued", _QUEUED, key)
+    routed, posted = routes(run.landing), posted_alerts(run.landing)
 
     def apply(rows: DataFrame, number: int) -> None:
         origin = F.struct("table_name", "row_id").alias("origin")
-        details = F.struct(origin, "detection_start", "detection_end", "alert_type", "geometry_type", "coordinates")
+        details = F.struct(
+            origin, "detection_start", "detection_end", "alert_type", "geometry_type", "coordinates"
+        )
         alerts = stage(
-            accepted(unposted_alerts(rows, run.landing))
-            .where("source_id IS NOT NULL")
+            accepted(unposted_alerts(rows, routed, posted))
             .groupBy(*key)
             .agg(F.min(details).alias("first"))
             .select(*key, "first.*")
@@ -74,8 +92,16 @@ def stream_alert_outbox(
         folder = f"increment={number}"
         if not run.versions("outbox", folder).latest():
             fresh = alerts.join(queued.read(alerts.select(*key)), key, "left_anti")
-            run.land_lines(fresh.select(F.col("project_key").alias("dataset"), payload().alias("line")), folder, "outbox")
-        queued.merge(alerts.drop("geometry_type", "coordinates"), lambda new, old: new["origin"] < old["origin"])
+            run.land_lines(
+                fresh.select(F.col("project_key").alias("dataset"), payload().alias("line")),
+                folder,
+                "outbox",
+            )
+        queued.merge(
+            alerts.drop("geometry_type", "coordinates"),
+            lambda new, old: new["origin"] < old["origin"],
+        )
 
-    consume(run, run.landing.stream("warehouse_rows", files_per_increment).where("cells['alert_id'] IS NOT NULL"), apply)
+    stream = run.landing.stream("warehouse_rows", files_per_increment)
+    consume(run, stream.where("cells['alert_id'] IS NOT NULL"), apply)
     return queued.read().drop("origin")

@@ -5,7 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions.dates import DEFAULT_LOOKBACK_MONTHS, DEFAULT_TODAY, lookback_start, strict_date, utc_date
+from fieldlake.functions.dates import (
+    DEFAULT_LOOKBACK_MONTHS,
+    DEFAULT_TODAY,
+    lookback_start,
+    strict_date,
+    utc_date,
+)
 from fieldlake.run import Run
 from fieldlake.sources.landing import Source
 from fieldlake.streaming.increments import consume
@@ -14,7 +20,9 @@ LATE_AFTER_DAYS = 14
 
 _DAY = ["dataset_id", "alert_day"]
 _PIXEL = [*_DAY, "latitude", "longitude"]
-_PIXELS_SCHEMA = "dataset_id bigint, alert_day date, latitude double, longitude double, first_landed date"
+_PIXELS_SCHEMA = (
+    "dataset_id bigint, alert_day date, latitude double, longitude double, first_landed date"
+)
 _DAYS_SCHEMA = "dataset_id bigint, alert_day date, total_alerts bigint, late_alerts bigint"
 
 
@@ -27,19 +35,26 @@ def stream_forest_daily_counts(
     lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
     files_per_increment: int | None = None,
 ) -> DataFrame:
-    """Count distinct alert points per area and day, and those that first landed over two weeks late.
+    """Count distinct alert points per area and day, and those that landed over two weeks late.
 
     An increment recounts only the days that it touches, from the points remembered for them.
     """
     run = Run(spark, "stream_forest_daily_counts", source, destination)
-    pixels, days = run.state("pixels", _PIXELS_SCHEMA, _PIXEL), run.state("days", _DAYS_SCHEMA, _DAY)
+    pixels, days = (
+        run.state("pixels", _PIXELS_SCHEMA, _PIXEL),
+        run.state("days", _DAYS_SCHEMA, _DAY),
+    )
 
     def apply(alerts: DataFrame, _: int) -> None:
         seen = alerts.groupBy(*_PIXEL).agg(F.min("landed").alias("first_landed"))
         pixels.merge(seen, lambda new, old: new["first_landed"] < old["first_landed"])
         is_late = F.datediff("first_landed", "alert_day") > LATE_AFTER_DAYS
         touched = pixels.read(alerts.select(*_DAY).distinct())
-        days.put(touched.groupBy(*_DAY).agg(F.count("*").alias("total_alerts"), F.count_if(is_late).alias("late_alerts")))
+        days.put(
+            touched.groupBy(*_DAY).agg(
+                F.count("*").alias("total_alerts"), F.count_if(is_late).alias("late_alerts")
+            )
+        )
 
     stream = (
         run.landing.stream("forest_alerts", files_per_increment)

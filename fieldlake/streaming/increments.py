@@ -1,9 +1,9 @@
 """Feeding a landed table to a job increment by increment.
 
-Field data may arrive months late and must still count, so there is no watermark, and state that could
-never be evicted does not belong in executor state stores. It lives in keyed tables instead, and every
-merge into them is idempotent and independent of order. Spark's checkpoint then only has to deliver
-each increment at least once.
+Field data may arrive months late and must still count, so there is no watermark, and state that
+could never be evicted does not belong in executor state stores. It lives in keyed tables instead,
+and every merge into them is idempotent and independent of order. Spark's checkpoint then only has
+to deliver each increment at least once.
 """
 
 from collections.abc import Callable

@@ -7,15 +7,28 @@ from fieldlake.functions import json_nodes
 from fieldlake.operators.latest import latest
 from fieldlake.run import Run
 from fieldlake.sources.landing import Source
-from fieldlake.sources.mapping_projects import DOCUMENT_KEY, PRESET_KEY, active_projects, of_projects, read_presets
+from fieldlake.sources.mapping_projects import (
+    DOCUMENT_KEY,
+    PRESET_KEY,
+    active_projects,
+    of_projects,
+    read_presets,
+)
 from fieldlake.streaming.increments import consume
 
 _VERSION_KEY = [*DOCUMENT_KEY, "version_key"]
-_DOCUMENT = "dataset_id bigint, doc_id string, last_seq bigint, version_id string, deleted boolean, category string"
+_DOCUMENT = (
+    "dataset_id bigint, doc_id string, last_seq bigint, version_id string, deleted boolean, "
+    "category string"
+)
 
 
 def stream_observation_sync(
-    spark: SparkSession, source: Source, destination: str | None = None, *, files_per_increment: int | None = None
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    *,
+    files_per_increment: int | None = None,
 ) -> DataFrame:
     """Keep the latest version of every observation of the unblocked projects, deletions included.
 
@@ -26,9 +39,14 @@ def stream_observation_sync(
     observations = run.state("observations", f"{_DOCUMENT}, versions bigint", DOCUMENT_KEY)
 
     def apply(synced: DataFrame, _: int) -> None:
-        versions.merge(latest(synced, _VERSION_KEY, "last_seq"), lambda new, old: new["last_seq"] > old["last_seq"])
+        versions.merge(
+            latest(synced, _VERSION_KEY, "last_seq"),
+            lambda new, old: new["last_seq"] > old["last_seq"],
+        )
         known = versions.read(synced.select(*DOCUMENT_KEY).distinct()).drop("version_key")
-        observations.put(latest(known, DOCUMENT_KEY, "last_seq", F.count("version_id").alias("versions")))
+        observations.put(
+            latest(known, DOCUMENT_KEY, "last_seq", F.count("version_id").alias("versions"))
+        )
 
     projects = active_projects(run.landing)
     stream = (

@@ -19,24 +19,38 @@ _LEDGER_SCHEMA = "table_name string, row_id string, field string, value string,
 
 
 def stream_upsert(
-    spark: SparkSession, source: Source, destination: str | None = None, *, files_per_increment: int | None = None
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    *,
+    files_per_increment: int | None = None,
 ) -> DataFrame:
-    """Upsert records that may come late or twice, and return every cell that the stream has written.
+    """Upsert records that may come late or twice, and return every cell the stream has written.
 
-    A ledger remembers which ``seq`` wrote each cell, so a late record fills only the cells that no newer
-    one has touched.
+    A ledger remembers which ``seq`` wrote each cell, so a late record fills only the cells that no
+    newer one has touched.
     """
     run = Run(spark, "stream_upsert", source, destination)
     ledger = run.state("cells", _LEDGER_SCHEMA, [*ROW_KEY, "field"])
 
     def merge(records: DataFrame) -> None:
         newest = latest_cells(with_id_cell(records), ROW_KEY, "seq").select(
-            *ROW_KEY, "field", empty_to_null("value").alias("value"), F.col("written.record").alias("last_seq")
+            *ROW_KEY,
+            "field",
+            empty_to_null("value").alias("value"),
+            F.col("written.record").alias("last_seq"),
         )
-        # An equal seq wins as well: an increment that is repeated after a stop must reach the tables.
+        # An equal seq wins as well: an increment that is repeated after a stop must reach the
+        # tables.
         won = ledger.merge(stage(newest), lambda new, old: new["last_seq"] >= old["last_seq"])
-        rows = gather_cells(won.withColumn("written", F.col("last_seq")), ROW_KEY, F.min("last_seq").alias("position"))
-        run.warehouse.upsert(stage(rows.withColumn("cells", cells.without("cells", ID_COLUMN))), unique=True)
+        rows = gather_cells(
+            won.withColumn("written", F.col("last_seq")),
+            ROW_KEY,
+            F.min("last_seq").alias("position"),
+        )
+        run.warehouse.upsert(
+            stage(rows.withColumn("cells", cells.without("cells", ID_COLUMN))), unique=True
+        )
 
     def apply(records: DataFrame, _: int) -> None:
         run.together(lambda: merge(accepted(records)), lambda: run.quarantine(records))

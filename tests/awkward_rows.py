@@ -12,7 +12,8 @@ FORM, PLAIN_FORM, ODATA, ENTRIES, SPECIES, LAYER, PUBLIC, DETECTIONS, ACCOUNTS =
 MAPPING, EMPTY_MAPPING, FOREST, LABELS, BROKEN = range(10, 15)
 LONG = "a_very_long_question_" * 4
 
-# Numbers that a JSON library would print differently, awkward escapes, and strings that look like JSON.
+# Numbers that a JSON library would print differently, awkward escapes, and strings that look like
+# JSON.
 SPELLINGS = r"""
     "n": 1.50, "tiny": 0.00001, "big": 12345678901234567890.10, "exp": -1E+3, "zero": -0,
     "looks": "[1, 2]", "digits": "007", "yes": true, "nothing": null, "blank": "",
@@ -40,7 +41,11 @@ def _datasets():
     def dataset(dataset_id, kind, definition=None, **columns):
         written = json.dumps(definition) if isinstance(definition, dict) else definition
         names = {"source_key": f"key{dataset_id}", "table_name": f"odd_{dataset_id}"}
-        return {"dataset_id": dataset_id, "source_kind": kind, "definition_json": written} | names | columns
+        return (
+            {"dataset_id": dataset_id, "source_kind": kind, "definition_json": written}
+            | names
+            | columns
+        )
 
     questions = [
         {"$autoname": "auto", "$xpath": "g/q", "select_from_list_name": "yn", "label": ["Q", None]},
@@ -54,7 +59,14 @@ def _datasets():
     ]
     content = {"survey": questions, "choices": choices}
     languages = {"translations": [None, "English (en)", "no code", "", "Português (pt) (x)"]}
-    pairs = [("a", "kept"), ("a", "ignored"), ("b", "kept"), (None, "x"), ("y", None), ("old", "ab_001")]
+    pairs = [
+        ("a", "kept"),
+        ("a", "ignored"),
+        ("b", "kept"),
+        (None, "x"),
+        ("y", None),
+        ("old", "ab_001"),
+    ]
     column_map = [*({"original_column": key, "sql_column": name} for key, name in pairs), None]
     inputs = [{"ref": "r", "type": "photo"}, {"ref": "unmapped", "type": "audio"}]
     entries = {
@@ -69,12 +81,20 @@ def _datasets():
         None,
     ]
     labels = [
-        {"unique_id": "u", "name": "One", "translations": [{"language_tag": "pt-BR", "language": "P"}]},
+        {
+            "unique_id": "u",
+            "name": "One",
+            "translations": [{"language_tag": "pt-BR", "language": "P"}],
+        },
         {"name": "No id", "label_type": "t"},
     ]
     return [
-        dataset(FORM, "survey", {"name": "Odd", "content": content | languages}, column_map=column_map),
-        dataset(PLAIN_FORM, "survey", {"content": content | {"translations": [None]}}, column_map=[]),
+        dataset(
+            FORM, "survey", {"name": "Odd", "content": content | languages}, column_map=column_map
+        ),
+        dataset(
+            PLAIN_FORM, "survey", {"content": content | {"translations": [None]}}, column_map=[]
+        ),
         dataset(ODATA, "odata", label_set="odd_13", applied_labels=["t", None], chosen_labels=[]),
         dataset(ENTRIES, "entries", entries, label_set="odd_1", chosen_labels=[None, "t", "t"]),
         dataset(SPECIES, "species", {"source": "user"}),
@@ -84,7 +104,9 @@ def _datasets():
         dataset(ACCOUNTS, "accounts"),
         dataset(MAPPING, "mapping", {"presets": presets}, dataset_name="ΟΔΟΣ ǅ ﬁn ²"),
         dataset(EMPTY_MAPPING, "mapping", "{cut", dataset_name="__"),
-        dataset(FOREST, "forest", {"bounding_box": [[[-1, -1], [1, 1]]]}, post_to=["a/b", None, "a/b"]),
+        dataset(
+            FOREST, "forest", {"bounding_box": [[[-1, -1], [1, 1]]]}, post_to=["a/b", None, "a/b"]
+        ),
         dataset(LABELS, "labels", {"bc_labels": labels, "tk_labels": [{"unique_id": "u"}, None]}),
         dataset(BROKEN, "forest", dataset_name="Cafe\u0301 XMLFile2Go"),
     ]
@@ -96,43 +118,55 @@ def _pages():
         deep = f'[{{"g/inner": {deep}}}]'
     submissions = f"""{{"results": [null, 7, {{"no": "id"}},
         {{"_id": 1, "gone": "later", "_geolocation": [1, 2]}},
-        {{"_id": 1, {SPELLINGS}, "_geolocation": "[1.5, -2]", "g/q": " y  Y y", "data_source": "x"}},
+        {{"_id": 1, {SPELLINGS}, "_geolocation": "[1.5, -2]",
+          "g/q": " y  Y y", "data_source": "x"}},
         {{"_id": "2", "deep": {deep}, "_geolocation": ["1", "2"], "g/q": 5,
           "same": [{{"a/x": 1, "b/x": 2, "plain": []}}], "mixed": [{{"a/x": 1}}, {{"y": 2}}],
           "half": {{"a/x": 1, "y": 2}}, "text": "[{{\\"a/x\\": 1}}]",
-          "_attachments": [null, {{"filename": "a/é.jpg", "download_url": "u"}}, {{"filename": "b"}}]}}
+          "_attachments": [null, {{"filename": "a/é.jpg", "download_url": "u"}},
+            {{"filename": "b"}}]}}
     ]}}"""
-    photos = '[{"id": 5, "url": "https://p.example.org/square.x/square?a.b"}, {"url": "u"}, {"id": 6}]'
+    photos = (
+        '[{"id": 5, "url": "https://p.example.org/square.x/square?a.b"}, {"url": "u"}, {"id": 6}]'
+    )
     attachments = ', "attachmentInfos": [{"name": "a"}, null, {"name": "b", "keywords": "k"}]'
     bodies = {
         FORM: [submissions, '{"results": []} trailing', '{"results": {"0": 1}}', "[]", "", None],
         PLAIN_FORM: ['{"results": [{"_id": 1, "dataset_name": "own", "_geolocation": [1, 2, 3]}]}'],
         ODATA: [
-            f"""{{"value": [{{"__id": "a", "KEY": "k", "location": {{"coordinates": [1]}}, {SPELLINGS},
+            f"""{{"value": [{{"__id": "a", "KEY": "k", "location": {{"coordinates": [1]}},
+              {SPELLINGS},
                 "location-Longitude": " 1e1 ", "location-Latitude": 2}}, {{"__id": null, "KEY": "b",
                 "location-Longitude": "1d", "__system": {{"attachmentsPresent": "1"}}}}, {{}}]}}"""
         ],
         ENTRIES: [
             """{"data": {"entries": [
-                {"ec5_uuid": "a", "pic": "https://e.example.org/?xname=1&name=&name=a+b%C3%A9%zz#f"},
+                {"ec5_uuid": "a",
+                  "pic": "https://e.example.org/?xname=1&name=&name=a+b%C3%A9%zz#f"},
                 {"ec5_uuid": "b", "pic": "http://e.example.org/#?name=x", "dataset_name": "own",
                  "p": {"latitude": "", "longitude": 1}, "q": {"latitude": " 2 ", "longitude": "3"}},
                 {"ec5_uuid": "c", "pic": 5}, {"pic": "nobody.jpg"}]}}""",
             '{"data": "entries"}',
         ],
-        SPECIES: [f'{{"results": [{{"id": 9, "photos": {photos}, "taxon": "x"}}, {{"photos": []}}]}}'] * 2,
+        SPECIES: [
+            f'{{"results": [{{"id": 9, "photos": {photos}, "taxon": "x"}}, {{"photos": []}}]}}'
+        ] * 2,
         LAYER: [
-            collection(feature(f'"globalid": "g", "g__type": "own", {SPELLINGS}', extra=attachments)),
+            collection(
+                feature(f'"globalid": "g", "g__type": "own", {SPELLINGS}', extra=attachments)
+            ),
             collection(feature('"globalid": "g", "n": null', "null"), feature()),
         ],
         PUBLIC: [
             f"""{{"features": [null, {{"attributes": {{"__x": 1, "_id": "a\\r\\nb", {SPELLINGS}}},
                 "geometry": {{"paths": [[[0, 0, 5]], [[20037508.34, -1e6]]]}}}},
-                {{"attributes": {{"geometry": " padded "}}, "geometry": {{"x": null, "y": 1}}}}]}}"""
+                {{"attributes": {{"geometry": " padded "}},
+                  "geometry": {{"x": null, "y": 1}}}}]}}"""
         ],
         DETECTIONS: [collection(feature('"layer_id": "own"', extra=', "id": 1.0'), feature())],
         ACCOUNTS: [
-            """{"users": [{"user_id": "a", "last_login": "2025-05-15T23:30:00-01:00", "logins_count": 2},
+            """{"users": [
+              {"user_id": "a", "last_login": "2025-05-15T23:30:00-01:00", "logins_count": 2},
                 {"user_id": "b", "last_login": "2025-05-16T00:30:00+01:00"}, {"logins_count": 9},
                 {"user_id": "c", "last_login": "never"}]}"""
         ],
@@ -140,7 +174,13 @@ def _pages():
     }
     ids = itertools.count(1)
     return [
-        {"page_id": next(ids), "dataset_id": dataset_id, "pull_id": 1, "page_no": 2 * place + 1, "page_json": body}
+        {
+            "page_id": next(ids),
+            "dataset_id": dataset_id,
+            "pull_id": 1,
+            "page_no": 2 * place + 1,
+            "page_json": body,
+        }
         for dataset_id, listed in bodies.items()
         for place, body in enumerate(listed)
     ]
@@ -148,7 +188,8 @@ def _pages():
 
 GPX = """\ufeff<?xml version="1.0" encoding="ISO-8859-1"?>
 <g:gpx xmlns:g="urn:gpx" xmlns:v="urn:vendor">
-  <g:trk><g:trkseg/><g:trkseg><g:trkpt lat="NaN" lon="1"/><g:trkpt lat="1" lon="2"/></g:trkseg></g:trk>
+  <g:trk><g:trkseg/>
+    <g:trkseg><g:trkpt lat="NaN" lon="1"/><g:trkpt lat="1" lon="2"/></g:trkseg></g:trk>
   <g:wpt lat="1e-4" lon=" +2. "><g:name> Poço </g:name><g:type>None</g:type><g:sym>a</g:sym><g:sym/>
     <g:link href="x/a.jpg"/><g:link href="b.jpg"/><g:link/><g:link href="x/a.jpg"/>
     <g:extensions><v:note> a  <b>b</b>
@@ -158,7 +199,8 @@ GPX = """\ufeff<?xml version="1.0" encoding="ISO-8859-1"?>
 
 KML = """<kml><Folder><Folder><Placemark><name>deep</name></Placemark></Folder>
   <Placemark><name> Poço </name><description><![CDATA[<b>x</b>]]></description>
-    <ExtendedData><Data name="description"><value/></Data><Data name="code"><value>007</value></Data>
+    <ExtendedData><Data name="description"><value/></Data>
+      <Data name="code"><value>007</value></Data>
       <Data><value>nameless</value></Data><attachment>x/a.jpg</attachment></ExtendedData>
     <Point><coordinates> 2,0.0001 </coordinates></Point></Placemark></Folder>
   <Placemark><MultiGeometry><Point><coordinates>1,2,x</coordinates></Point>
@@ -170,21 +212,35 @@ KML = """<kml><Folder><Folder><Placemark><name>deep</name></Placemark></Folder>
 PATROL = """<x:patrol xmlns:x="urn:made-up/patrol"><x:comment> </x:comment><x:legs/>
   <x:legs><x:members/><x:members givenName=" A "/><x:days><x:waypoints x="1" y="inf"><x:groups>
     <x:observations><x:attributes attributeKey="k"><x:sValue>s</x:sValue><x:dValue>many</x:dValue>
-      </x:attributes><x:attributes attributeKey="b"><x:itemKey/><x:bValue>TRUE</x:bValue></x:attributes>
+      </x:attributes>
+        <x:attributes attributeKey="b"><x:itemKey/><x:bValue>TRUE</x:bValue></x:attributes>
       <x:attributes><x:sValue>keyless</x:sValue></x:attributes></x:observations><x:observations/>
   </x:groups><x:groups><x:observations/></x:groups></x:waypoints></x:days></x:legs></x:patrol>"""
 
-SESSIONS = f"""\ufeff[{{"sessionId": 1, "schemaHash": 1, "deviceId": null, "db": {{"uid": ""}}, "uid": "s",
-    "records": [null, {{"fieldValues": {{"cto_location": {{"x": "1.50", "y": 2}}, "location": {{"x": "?"}},
+SESSIONS = f"""\ufeff[{{"sessionId": 1, "schemaHash": 1, "deviceId": null,
+    "db": {{"uid": ""}}, "uid": "s",
+    "records": [null, {{"fieldValues": {{"cto_location": {{"x": "1.50", "y": 2}},
+      "location": {{"x": "?"}},
         "repeat_s1_ids": ["{"aB" * 16}"], "p/s1_s2_ids": ["{"a" * 32}"], "repeat_cto_s1_x": [],
-        "s_photo": {{"filename": null}}, "s9_all": [{{"filename": "a"}}, null, "b", 1.0], {SPELLINGS}}}}}]}},
+        "s_photo": {{"filename": null}}, "s9_all": [{{"filename": "a"}}, null, "b", 1.0],
+          {SPELLINGS}}}}}]}},
     {{"uid": "track only"}}, 3]"""
 
 
 def _uploads():
-    table = '\ufeffa;"b;c";lon;lat;lon\r\n\r\n"x ""y""\r\nz";\\;1e1; .5 ;9;beyond\nshort\n; ;1,5;NaN\n"open'
-    faulty = ["3", '{"type": "feature"}', '{"type": "Feature"}', feature(geometry='{"coordinates": "[]"}')]
-    spelled = collection(feature(SPELLINGS, extra=', "id": 1.0'), feature('"_id": 1.0, "n": null', "null"))
+    table = (
+        '\N{BYTE ORDER MARK}a;"b;c";lon;lat;lon\r\n\r\n'
+        '"x ""y""\r\nz";\\;1e1; .5 ;9;beyond\nshort\n; ;1,5;NaN\n"open'
+    )
+    faulty = [
+        "3",
+        '{"type": "feature"}',
+        '{"type": "Feature"}',
+        feature(geometry='{"coordinates": "[]"}'),
+    ]
+    spelled = collection(
+        feature(SPELLINGS, extra=', "id": 1.0'), feature('"_id": 1.0, "n": null', "null")
+    )
     chosen = {"lon_column": "lon", "lat_column": "lat"}
     sites = "site_id,site_name,longitude,latitude\n s ,first,1,2\ns,,x,2\n ,no id"
     files = [
@@ -192,29 +248,72 @@ def _uploads():
         ("importer", "a.csv", "x,y\n1,2", chosen),
         ("importer", "a.csv", "\nx\n1", {}),
         ("importer", "a.csv", "KEY,_id\n,7\nk,8", {"data_source": "ODK"}),
-        ("importer", "a.csv", '_geolocation\n"[1,""2""]"\n"[1,2] x"\n"[1, 2]"', {"data_source": "KoboToolbox"}),
-        ("importer", "a.json", f'[{{{SPELLINGS}}}, {{"lon": " 1 ", "lat": 2, "É": "\\u00a0x "}}]', chosen),
-        *(("importer", "a.json", it, {}) for it in ("[{}]", '[{"a": 1}, 2]', "{'a': 1}", '[{"a": 01}]', "null")),
+        (
+            "importer",
+            "a.csv",
+            '_geolocation\n"[1,""2""]"\n"[1,2] x"\n"[1, 2]"',
+            {"data_source": "KoboToolbox"},
+        ),
+        (
+            "importer",
+            "a.json",
+            f'[{{{SPELLINGS}}}, {{"lon": " 1 ", "lat": 2, "É": "\\u00a0x "}}]',
+            chosen,
+        ),
+        *(
+            ("importer", "a.json", it, {})
+            for it in ("[{}]", '[{"a": 1}, 2]', "{'a': 1}", '[{"a": 01}]', "null")
+        ),
         ("importer", "a.json", SESSIONS, {}),
-        *(("importer", f"a.{it}", text, {}) for it, text in (("gpx", GPX), ("kml", KML), ("xml", PATROL))),
+        *(
+            ("importer", f"a.{it}", text, {})
+            for it, text in (("gpx", GPX), ("kml", KML), ("xml", PATROL))
+        ),
         *(("importer", f"a.{it}", "<a><b:c/></a>", {}) for it in ("gpx", "kml", "xml")),
         ("importer", "a.kml", "<kml><Placemark/></kml>", {}),
-        ("importer", "a.Zip", zipped({"d/": "", "d/a.geojson": spelled, "d/../../x": "", "d/a.geojson/b": ""}), {}),
+        (
+            "importer",
+            "a.Zip",
+            zipped({"d/": "", "d/a.geojson": spelled, "d/../../x": "", "d/a.geojson/b": ""}),
+            {},
+        ),
         *(("importer", "a.zip", it, {}) for it in (zipped({}), "not base64!", None)),
         *(("geojson", "a.geojson", collection(feature(), it), {}) for it in faulty),
-        *(("geojson", "a.geojson", it, {}) for it in (spelled, "null", "[NaN]", collection() + "]")),
+        *(
+            ("geojson", "a.geojson", it, {})
+            for it in (spelled, "null", "[NaN]", collection() + "]")
+        ),
         ("csv", "a.csv", "\n\ncode,_id,a\nc,,1\n,,2\nd,c,\n", {"id_column": "code"}),
         ("csv", "a.csv", " \n ", {}),
-        ("map_export", "a.csv", "name,lon,lat,attachments,alt\n Poço ,3,4,y/a.jpg|b.jpg,\nx,,1", {}),
-        *(("map_export", f"a.{it}", text, {}) for it, text in (("gpx", GPX), ("kml", KML), ("txt", "x"))),
+        (
+            "map_export",
+            "a.csv",
+            "name,lon,lat,attachments,alt\n Poço ,3,4,y/a.jpg|b.jpg,\nx,,1",
+            {},
+        ),
+        *(
+            ("map_export", f"a.{it}", text, {})
+            for it, text in (("gpx", GPX), ("kml", KML), ("txt", "x"))
+        ),
         ("layers", "in.ner/one.GeoJSON", spelled, {}),
-        ("layers", "two.geojson", collection("1", feature('"g__type": "own", "g__coordinates": null')), {}),
+        (
+            "layers",
+            "two.geojson",
+            collection("1", feature('"g__type": "own", "g__coordinates": null')),
+            {},
+        ),
         ("patrol", "../a.xml", PATROL, {}),
         ("sessions", "a.json", SESSIONS, {}),
-        *(("tileset", "a.geojson", it, {}) for it in (spelled, '"text"', "null", collection("null"), collection())),
+        *(
+            ("tileset", "a.geojson", it, {})
+            for it in (spelled, '"text"', "null", collection("null"), collection())
+        ),
         ("acoustic", "sites.CSV", sites, {}),
         ("acoustic", "labels.csv", "site_id,label,datetime\ns ,a,\ns,a,2025-01-01 1\n,a,x", {}),
-        *(("acoustic", f"{it}.csv", None, {}) for it in ("deployments_sites", "sound_file_summary")),
+        *(
+            ("acoustic", f"{it}.csv", None, {})
+            for it in ("deployments_sites", "sound_file_summary")
+        ),
         ("acoustic", "human_readable_labels.csv", "label,human_readable\na,first\na,", {}),
         ("acoustic", "notes.txt", "", {"upload_id": 2}),
         ("camera", "Level00.csv", "ID,GPSFixOK\n1,a\n,b\n1,", {}),
@@ -230,7 +329,20 @@ def _uploads():
 
 
 def _incoming_records():
-    clashing = ["a.b", "ab", "a-b", "ab_002", "_id", "", "__", "e\u0301", "é", "x/$y", LONG + "1", LONG + "2"]
+    clashing = [
+        "a.b",
+        "ab",
+        "a-b",
+        "ab_002",
+        "_id",
+        "",
+        "__",
+        "e\u0301",
+        "é",
+        "x/$y",
+        LONG + "1",
+        LONG + "2",
+    ]
     records = [
         ("odd_1", "r", {"a": "1", "b": "2"}),
         ("odd_1", "r", {"b": "3", "a": "2"}),
@@ -243,7 +355,13 @@ def _incoming_records():
         ("odd_12", "bare", {"new": None}),
     ]
     rows = [
-        {"seq": place << 19, "batch_no": place // 3, "table_name": table, "row_id": row_id, "cells": cells}
+        {
+            "seq": place << 19,
+            "batch_no": place // 3,
+            "table_name": table,
+            "row_id": row_id,
+            "cells": cells,
+        }
         for place, (table, row_id, cells) in enumerate(records)
     ]
     return rows + rows[:1]
@@ -268,7 +386,9 @@ def _bucket_objects():
     dated = '"year_detec": 2024, "month_detec": "09"'
     features = [
         feature(f'"id": 7, {dated}, "day_detec": "x", "alert_type": "a_b", "count": "12"', "null"),
-        feature(f'"id": "7", {dated}, "alert_type": "a b", "area_alert_ha": 1e-5, "confidence": 0.1'),
+        feature(
+            f'"id": "7", {dated}, "alert_type": "a b", "area_alert_ha": 1e-5, "confidence": 0.1'
+        ),
         feature('"id": "8", "grid": 1.5, "count": 9223372036854775808'),
         feature('"id": "9", "confidence": true'),
         feature('"id": ""'),
@@ -289,7 +409,14 @@ def _bucket_objects():
 
 
 def _alert_history():
-    columns = ["territory_id", "alert_year", "alert_month", "total_alerts", "confidence", "description_alerts"]
+    columns = [
+        "territory_id",
+        "alert_year",
+        "alert_month",
+        "total_alerts",
+        "confidence",
+        "description_alerts",
+    ]
     lines = [
         ("007", "2024", "09", None, "1.0", "a_b"),
         ("7", "2024", "9", "2", "1", "a_b"),
@@ -320,7 +447,13 @@ def _field_documents():
         {"doc_id": "a", "lon": 1.0, "attachments": [{"url": "x/superseded"}]},
         {"doc_id": "a", "lon": 1.0, "tags": dict.fromkeys(keys), "attachments": attachments},
         {"doc_id": "date line", "lon": -179.9999, "lat": 0.0, "created_at": "2025-03-17T00:00:00Z"},
-        {"doc_id": "pole", "lon": -170.0, "lat": 89.999, "created_at": "2025-02-15", "version_id": "v"},
+        {
+            "doc_id": "pole",
+            "lon": -170.0,
+            "lat": 89.999,
+            "created_at": "2025-02-15",
+            "version_id": "v",
+        },
     ]
     points = [{"latitude": 1e-5, "longitude": 12345678.9}, None, {"latitude": 1.0, "fix_time": "x"}]
     tracks = [{"doc_id": "a", "locations": points}, {"doc_id": "b"}]
@@ -334,7 +467,11 @@ def _field_documents():
 def awkward_rows():
     """Rows by table. Columns that a row leaves out are null."""
     paths = ["kept.png", "kept.jpg", "superseded.jpg", "sub/a.jpg", "Kept"]
-    lake = [f"odd_10/attachments/{path}" for path in paths] + ["a.b/c", ".hidden", "odd_10/icons/x.svg"]
+    lake = [f"odd_10/attachments/{path}" for path in paths] + [
+        "a.b/c",
+        ".hidden",
+        "odd_10/icons/x.svg",
+    ]
     tables = {
         "datasets": _datasets(),
         "api_pages": _pages(),

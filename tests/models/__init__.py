@@ -1 +1 @@
-"""Brute-force versions of the jobs: plain loops over small tables, sharing no code with the library."""
+"""Brute-force versions of the jobs: plain loops that share no code with the library."""

@@ -6,10 +6,21 @@ from collections import defaultdict
 
 import numpy as np
 
-from tests.models.common import array, decimal, dig, geometry_fields, integer, loads, members, real_date, text
+from tests.models.common import (
+    array,
+    decimal,
+    dig,
+    geometry_fields,
+    integer,
+    loads,
+    members,
+    real_date,
+    text,
+)
 
 _FIRST_MONTH = (2023, 12)
-_COLUMNS = """alert_type area_alert_ha basin_id confidence count date_end_t0 date_end_t1 date_start_t0
+_COLUMNS = """
+    alert_type area_alert_ha basin_id confidence count date_end_t0 date_end_t1 date_start_t0
     date_start_t1 day_detec grid label length_alert_km month_detec sat_detect_prefix sat_viz_prefix
     satellite territory_id territory_name year_detec""".split()
 
@@ -36,7 +47,9 @@ def _same_digest(md5_hex, md5_base64):
 def _synced(tables):
     lake = {row["file_path"]: row["md5_hex"] for row in tables["lake_files"]}
     shape = r"([0-9]+)/[^/]*/([0-9]+)/([0-9]+)/([^/]*\.(geojson|tiff?))"
-    for row in sorted(tables["bucket_objects"], key=lambda it: (it["landed_at"], it["object_path"])):
+    for row in sorted(
+        tables["bucket_objects"], key=lambda it: (it["landed_at"], it["object_path"])
+    ):
         if found := re.fullmatch(shape, row["object_path"], re.IGNORECASE):
             territory, year, month, file, ending = found.groups()
             key = file.split(".")[0].split("_")[-1]
@@ -66,7 +79,9 @@ def _check(tables):
         for place, feature in enumerate(features, 1):
             given = members(feature, "properties")
             typed = {name: _NUMBERS.get(name, text)(given.get(name)) for name in _COLUMNS}
-            offenders = [name for name in typed if typed[name] is None and given.get(name) is not None]
+            offenders = [
+                name for name in typed if typed[name] is None and given.get(name) is not None
+            ]
             if not text(given.get("id")):
                 bad.append((path, place, "no_id", None))
             elif offenders:
@@ -126,7 +141,9 @@ def _lines(tables):
 
 
 def alert_history_load(tables):
-    last = {(*month, it["description_alerts"], it["confidence"]): it for *month, it in _lines(tables)}
+    last = {
+        (*month, it["description_alerts"], it["confidence"]): it for *month, it in _lines(tables)
+    }
     return [(*key, it["type_alert"], it["total_alerts"], "provider") for key, it in last.items()]
 
 
@@ -134,7 +151,12 @@ def alert_history_statistics(tables):
     for territory, year, month, lines in _latest_months(_lines(tables)):
         texts = dict.fromkeys(line["description_alerts"] for line in lines)
         description = ", ".join(it.replace("_", " ") for it in texts if it is not None)
-        yield territory, sum(it["total_alerts"] or 0 for it in lines), f"{month}/{year}", description
+        yield (
+            territory,
+            sum(it["total_alerts"] or 0 for it in lines),
+            f"{month}/{year}",
+            description,
+        )
 
 
 def alert_download_post_notify(tables):

@@ -15,7 +15,11 @@ def _bundles(tables):
     for (upload_id, project), found in sorted(bundles.items()):
         doubled = ", ".join(name for name in _ACOUSTIC if len(found[name]) > 1)
         missing = ", ".join(name for name in _ACOUSTIC if not found[name])
-        faults = {"name_taken": project in taken, "duplicate_table": doubled, "missing_table": missing}
+        faults = {
+            "name_taken": project in taken,
+            "duplicate_table": doubled,
+            "missing_table": missing,
+        }
         status = next((name for name, applies in faults.items() if applies), "accepted")
         if status == "accepted":
             taken.add(project)
@@ -27,7 +31,11 @@ def acoustic_bundle_validation(tables):
 
 
 def _projects(tables):
-    ids = {"deployments": "deployment_id", "sound_file_summary": "deployment_id", "sites": "site_id"}
+    ids = {
+        "deployments": "deployment_id",
+        "sound_file_summary": "deployment_id",
+        "sites": "site_id",
+    }
     for (_, project, status, _, _), found in _bundles(tables):
         loaded = defaultdict(dict)
         for name in _ACOUSTIC if status == "accepted" else ():

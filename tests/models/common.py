@@ -76,7 +76,9 @@ def decimal(value):
 
 def integer(value, bits=64):
     found = re.fullmatch(r"([+-]?[0-9]+)(\.0*)?", (text(value) or "").strip())
-    return int(found[1]) if found and -(2 ** (bits - 1)) <= int(found[1]) < 2 ** (bits - 1) else None
+    return (
+        int(found[1]) if found and -(2 ** (bits - 1)) <= int(found[1]) < 2 ** (bits - 1) else None
+    )
 
 
 def both(lon, lat):

@@ -3,7 +3,18 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from tests.models.common import array, compact, datasets, dig, identifier, last_segment, loads, once, snake, stem
+from tests.models.common import (
+    array,
+    compact,
+    datasets,
+    dig,
+    identifier,
+    last_segment,
+    loads,
+    once,
+    snake,
+    stem,
+)
 
 
 def _projects(tables):
@@ -137,5 +148,8 @@ def preset_catalog_load(tables):
             icon, to_fetch = identifier(preset["name"]) if preset.get("name") else None, False
             if icon and (url := dig(preset, "iconRef", "url")):
                 found = stored.get(f"{project['table_name']}/icons/{icon}")
-                icon, to_fetch = found or icon + (".svg" if ".svg" in url.lower() else ".png"), not found
+                icon, to_fetch = (
+                    found or icon + (".svg" if ".svg" in url.lower() else ".png"),
+                    not found,
+                )
             yield dataset_id, preset_id, *_category(project, preset_id), icon, to_fetch

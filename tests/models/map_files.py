@@ -119,7 +119,13 @@ def map_export_load(tables):
             others = frozenset(item for item in further.items() if item[1])
             target, place = file["target_name"], [*map(decimal, place)]
             if None not in place:
-                points[target, *fields, others] = (file["file_id"], point_no, target, *fields, *place)
+                points[target, *fields, others] = (
+                    file["file_id"],
+                    point_no,
+                    target,
+                    *fields,
+                    *place,
+                )
     return points.values()
 
 
@@ -132,7 +138,9 @@ def _value_of(element, child):
 
 
 def _leg_columns(leg):
-    names = [f"{it.get('givenName', '')} {it.get('familyName', '')}" for it in leg.findall("members")]
+    names = [
+        f"{it.get('givenName', '')} {it.get('familyName', '')}" for it in leg.findall("members")
+    ]
     return [
         *_attributes(leg, "id", "startDate", "endDate"),
         _value_of(leg, "transportType"),

@@ -86,8 +86,12 @@ def survey_labels_load(tables):
         items = [("survey", None, item) for item in questions]
         for choice in array(content, "choices"):
             offered = choice.get("list_name")
-            asking = [it for it in questions if offered and it.get("select_from_list_name") == offered]
-            items += [("choices", question, choice) for question in [*map(name_of, asking)] or [None]]
+            asking = [
+                it for it in questions if offered and it.get("select_from_list_name") == offered
+            ]
+            items += [
+                ("choices", question, choice) for question in [*map(name_of, asking)] or [None]
+            ]
         for kind, question, item in items:
             plain = [(None, dig(item, "label", 0))]
             for pair in plain if names in ([], [None]) else zip(codes, array(item, "label")):
@@ -107,7 +111,11 @@ def labelled_answer_counts(tables):
             picked = set(answer.split(" ")) - {""} if isinstance(answer, str) else set()
             answered[dataset_id, question] += bool(picked)
             for choice in picked:
-                same = [it for it in choices if (it.get("list_name"), it.get("name")) == (offered, choice)]
+                same = [
+                    it
+                    for it in choices
+                    if (it.get("list_name"), it.get("name")) == (offered, choice)
+                ]
                 named[dataset_id, question, choice, dig(same, 0, "label", 0)] += 1
     return [(*key, count, answered[key[:2]]) for key, count in named.items()]
 
@@ -124,14 +132,18 @@ def survey_attachment_manifest(tables):
             if None not in (url, name):
                 path = f"{form['table_name']}/attachments/{last_segment(name)}"
                 mentions[path].append((form["dataset_id"], url))
-    return [(path, *mentions[path][0], len(mentions[path])) for path in mentions.keys() - _lake(tables)]
+    return [
+        (path, *mentions[path][0], len(mentions[path])) for path in mentions.keys() - _lake(tables)
+    ]
 
 
 def odata_submissions_load(tables):
     for key, (form, record) in _winners(_records(tables, "odata", "value"), "__id", "KEY"):
         place = both(*(number(dig(record, "location", "coordinates", index)) for index in (0, 1)))
         if None in place:
-            place = both(*(decimal(record.get(f"location-{it}")) for it in ("Longitude", "Latitude")))
+            place = both(
+                *(decimal(record.get(f"location-{it}")) for it in ("Longitude", "Latitude"))
+            )
         has_attachments = bool(number(dig(record, "__system", "attachmentsPresent")))
         fields = record | {"data_source": "ODK", "dataset_name": form["source_key"]}
         yield from ((*cell, *place, has_attachments) for cell in filled({key: fields}))
@@ -146,14 +158,22 @@ def _media(definition, record):
         for question in array(form, "inputs"):
             field = dig(fields, question["ref"], "map_to")
             answer = record.get(field)
-            if question["type"] in ("photo", "audio", "video") and isinstance(answer, str) and answer:
+            if (
+                question["type"] in ("photo", "audio", "video")
+                and isinstance(answer, str)
+                and answer
+            ):
                 query = urlsplit(answer).query if answer.startswith("http") else ""
                 yield field, parse_qs(query).get("name", [answer])[0], question["type"]
 
 
 def entry_pages_load(tables):
-    for key, (project, record) in _winners(_records(tables, "entries", "data", "entries"), "ec5_uuid"):
-        places = [(decimal(dig(it, "longitude")), decimal(dig(it, "latitude"))) for it in record.values()]
+    for key, (project, record) in _winners(
+        _records(tables, "entries", "data", "entries"), "ec5_uuid"
+    ):
+        places = [
+            (decimal(dig(it, "longitude")), decimal(dig(it, "latitude"))) for it in record.values()
+        ]
         place = next((it for it in places if None not in it), (None, None))
         record |= {field: name for field, name, _ in _media(project["definition"], record)}
         if (name := dig(project["definition"], "data", "project", "forms", 0, "name")) is not None:

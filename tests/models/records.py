@@ -4,7 +4,16 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 
-from tests.models.common import compact, identifier, loads, once, snake, unaccented, uploads, word_characters
+from tests.models.common import (
+    compact,
+    identifier,
+    loads,
+    once,
+    snake,
+    unaccented,
+    uploads,
+    word_characters,
+)
 
 
 def _stored(tables):
@@ -71,7 +80,14 @@ def warehouse_upsert(tables):
 
 def warehouse_upsert_counts(tables):
     for key, it in _replay(tables)[1].items():
-        yield *key, it["inserted"], it["updated"], it["unchanged"], it["rejected"], it["inserted"] > 0
+        yield (
+            *key,
+            it["inserted"],
+            it["updated"],
+            it["unchanged"],
+            it["rejected"],
+            it["inserted"] > 0,
+        )
 
 
 def change_preview(tables):
@@ -84,8 +100,18 @@ def change_preview(tables):
         columns = {"_id"}.union(*(cells for cells, _ in pairs))
         shared, added = columns & stored_columns[table], sorted(columns - stored_columns[table])
         known = [(new, old) for new, old in pairs if old is not None]
-        updates = sum(any(new.get(it) != (old.get(it) or None) for it in shared) for new, old in known)
-        yield table, batch, bool(shared), len(pairs) - len(known), updates, len(added), ",".join(added)
+        updates = sum(
+            any(new.get(it) != (old.get(it) or None) for it in shared) for new, old in known
+        )
+        yield (
+            table,
+            batch,
+            bool(shared),
+            len(pairs) - len(known),
+            updates,
+            len(added),
+            ",".join(added),
+        )
 
 
 def schema_growth(tables):

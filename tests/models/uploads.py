@@ -120,7 +120,8 @@ def _verdict(root):
         faults = {
             "not_feature": feature.get("type") != "Feature",
             "no_geometry": "geometry" not in feature,
-            "bad_coordinates": shape is not None and not isinstance(dig(shape, "coordinates"), list),
+            "bad_coordinates": shape is not None
+            and not isinstance(dig(shape, "coordinates"), list),
             "no_properties": feature.get("properties") is None,
         }
         if any(faults.values()):
@@ -169,7 +170,10 @@ def layered_dataset_union(tables):
         for feature in array(loads(file["file_text"]), "features"):
             if dig(feature, "geometry") is not None:
                 counts[file["upload_id"]] += 1
-                entries = [*geometry_fields(feature).items(), *members(feature, "properties").items()]
+                entries = [
+                    *geometry_fields(feature).items(),
+                    *members(feature, "properties").items(),
+                ]
                 fields = {field: text(value) for field, value in entries if value is not None}
                 for cell in (fields | {"__geopackage_layer": stem(file["file_path"])}).items():
                     yield file["upload_id"], counts[file["upload_id"]], *cell
@@ -190,7 +194,14 @@ def archive_unpack(tables):
             yield file["file_id"], 0, None, "corrupt", None, None
         for place, (path, content) in enumerate(found or [], 1):
             status = "unsafe" if path.startswith("/") or ".." in path.split("/") else "unpacked"
-            yield file["file_id"], place, path, status, len(content), hashlib.md5(content).hexdigest()
+            yield (
+                file["file_id"],
+                place,
+                path,
+                status,
+                len(content),
+                hashlib.md5(content).hexdigest(),
+            )
 
 
 def _session_field(key, value):
@@ -205,13 +216,18 @@ def _session_field(key, value):
     name = name[3:] if name[:4] == "cto_" else re.sub("^s[0-9]+_", "", name)
     if not isinstance(value, list):
         return name, named(value)
-    return name, None if value and "/" not in key and all(map(is_id, value)) else [*map(named, value)]
+    return (
+        name,
+        None if value and "/" not in key and all(map(is_id, value)) else [*map(named, value)],
+    )
 
 
 def _sessions(document):
     for session in array(loads(document)):
         records = array(session, "records")
-        written = [_session_field(*it) for row in records for it in members(row, "fieldValues").items()]
+        written = [
+            _session_field(*it) for row in records for it in members(row, "fieldValues").items()
+        ]
         located = [value for name, value in written if name in ("location", "_location")]
         places = [(decimal(dig(it, "x")), decimal(dig(it, "y"))) for it in located]
         places = [place for place in places if None not in place]
@@ -270,4 +286,11 @@ def tileset_source_export(tables):
         for file_id, lines in files:
             action = "create" if file_id == files[0][0] else "update"
             for line_no, line in enumerate(lines, 1):
-                yield file_id, line_no, f"maps.{name}", action, file_id == files[-1][0], compact(line)
+                yield (
+                    file_id,
+                    line_no,
+                    f"maps.{name}",
+                    action,
+                    file_id == files[-1][0],
+                    compact(line),
+                )

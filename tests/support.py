@@ -61,5 +61,7 @@ def written_json(folder):
     found = {}
     for file in sorted(versions(folder)[-1].rglob("part-*")):
         lines = file.read_text(encoding="utf-8").split("\n")[:-1]
-        found.setdefault(file.parent.name.removeprefix("dataset="), []).extend(map(json.loads, lines))
+        found.setdefault(file.parent.name.removeprefix("dataset="), []).extend(
+            map(json.loads, lines)
+        )
     return found

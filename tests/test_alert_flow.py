@@ -19,11 +19,19 @@ def bucket_object(path, text, checksum="AAAA"):
 
 
 def monthly_total(seq, total):
-    return {"seq": seq, "territory_id": "2", "alert_year": "2025", "alert_month": "05", "total_alerts": total}
+    return {
+        "seq": seq,
+        "territory_id": "2",
+        "alert_year": "2025",
+        "alert_month": "05",
+        "total_alerts": total,
+    }
 
 
 def test_stops_neither_lose_nor_double_a_notification(spark, tmp_path, monkeypatch):
-    alerts = collection(feature('"id": "a", "year_detec": "2025", "month_detec": "05", "day_detec": "03"'))
+    alerts = collection(
+        feature('"id": "a", "year_detec": "2025", "month_detec": "05", "day_detec": "03"')
+    )
     source = land(
         tmp_path / "in",
         bucket_objects=[bucket_object("1/vector/2025/05/alert_a.geojson", alerts)],
@@ -36,7 +44,7 @@ def test_stops_neither_lose_nor_double_a_notification(spark, tmp_path, monkeypat
     def stop(*_):
         raise InterruptedError
 
-    for step in ((Warehouse, "upsert_typed"), (Mirror, "copy")):
+    for step in ((Warehouse, "upsert_typed"), (Mirror, "record")):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(*step, stop)
             alert_download_post_notify(spark, source, run.destination)
@@ -44,10 +52,17 @@ def test_stops_neither_lose_nor_double_a_notification(spark, tmp_path, monkeypat
     # A restated total is an update, which notifies nobody.
     land(source, alert_history=[monthly_total(2, "9")])
     assert alert_download_post_notify(spark, source, run.destination).collect() == []
-    queued = notification_queue(run).read().select("territory_id", "chosen", "total_alerts", "alert_date")
+    queued = (
+        notification_queue(run)
+        .read()
+        .select("territory_id", "chosen", "total_alerts", "alert_date")
+    )
     assert sorted(queued.collect()) == [(1, "features", 1, "3/5/2025"), (2, "history", 4, "5/2025")]
     assert run.warehouse.table("change_alerts__metadata").select("total_alerts").collect() == [(9,)]
-    assert (tmp_path / "out/lake/change_detection/alerts/1/2025/05/a/alert_a.geojson").read_text() == alerts
+    assert (
+        (tmp_path / "out/lake/change_detection/alerts/1/2025/05/a/alert_a.geojson").read_text()
+        == alerts
+    )
 
 
 def test_a_project_whose_outbox_fails_does_not_stop_the_others(spark, tmp_path):
@@ -70,19 +85,26 @@ def test_images_are_converted_once_and_bad_ones_are_skipped(spark, tmp_path):
     images = {"new": "SUk=", "known": "SUk=", "damaged": "AAAA", "bodiless": None}
     source = land(
         tmp_path / "in",
-        bucket_objects=[bucket_object(f"1/raster/2020/01/{name}_7.TIF", text) for name, text in images.items()],
+        bucket_objects=[
+            bucket_object(f"1/raster/2020/01/{name}_7.TIF", text) for name, text in images.items()
+        ],
         lake_files=[{"file_path": "change_detection/alerts/1/2020/01/7/images/known_7.jpg"}],
     )
 
     def statuses():
-        options = {"today": date(2020, 1, 9), "convert": lambda tiff: b"jpeg" if tiff == b"II" else None}
+        options = {
+            "today": date(2020, 1, 9),
+            "convert": lambda tiff: b"jpeg" if tiff == b"II" else None,
+        }
         rows = alert_image_conversion(spark, source, str(tmp_path / "out"), **options).collect()
         return {row.jpeg_path.rpartition("/")[2].removesuffix("_7.jpg"): row.status for row in rows}
 
     skipped = {"known": "exists", "damaged": "unreadable", "bodiless": "unreadable"}
     assert statuses() == skipped | {"new": "converted"}
     assert statuses() == skipped | {"new": "exists"}
-    assert [(file.name, file.read_bytes()) for file in tmp_path.rglob("*.jpg")] == [("new_7.jpg", b"jpeg")]
+    assert [(file.name, file.read_bytes()) for file in tmp_path.rglob("*.jpg")] == [
+        ("new_7.jpg", b"jpeg")
+    ]
 
 
 def test_tiff_becomes_jpeg(tmp_path):

@@ -14,7 +14,8 @@ from tests.support import land, written_rows
 SHEET = """
     <row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c>
       <c r="AA2" t="inlineStr"><is><t>seen</t></is></c></row>
-    <row r="3"><c r="A3" t="str"><f>B1</f><v> a </v></c><c r="B3"><v>9</v></c><c r="C3" s="2"><v>1.5</v></c>
+    <row r="3"><c r="A3" t="str"><f>B1</f><v> a </v></c><c r="B3"><v>9</v></c>
+      <c r="C3" s="2"><v>1.5</v></c>
       <c r="AA3" s="1"><v>45351.5</v></c></row>
     <row r="4"><c r="A4" s="1"/></row>
     <row r="9"><c r="C9" t="b"><v>0</v></c><c r="AA9" s="3"><v>45352</v></c></row>"""
@@ -33,16 +34,20 @@ def run_import(job, spark, tmp_path, files):
         shared | {"file_id": file_id, "file_path": path, "file_text": text}
         for file_id, (path, text) in enumerate(files, 1)
     ]
-    run = Run(spark, job.__name__, land(tmp_path / "in", upload_files=uploads), str(tmp_path / "out"))
+    run = Run(
+        spark, job.__name__, land(tmp_path / "in", upload_files=uploads), str(tmp_path / "out")
+    )
     rows = sorted(job(spark, run.landing, run.destination).collect())
-    faults = {row["file_id"]: row["fault"] for row in written_rows(run.folder("quarantine", "rejects"))}
+    faults = {
+        row["file_id"]: row["fault"] for row in written_rows(run.folder("quarantine", "rejects"))
+    }
     return rows, faults, run.warehouse.table("field_plots")
 
 
 def workbook(rows, sheets=1):
     return zipped(
         {
-            "xl/workbook.xml": f"<workbook xmlns='urn:sheet'><sheets>{'<sheet/>' * sheets}</sheets></workbook>",
+            "xl/workbook.xml": f"<workbook><sheets>{'<sheet/>' * sheets}</sheets></workbook>",
             "xl/worksheets/sheet1.xml": f"<worksheet><sheetData>{rows}</sheetData></worksheet>",
             "xl/sharedStrings.xml": STRINGS,
             "xl/styles.xml": STYLES,
@@ -51,8 +56,16 @@ def workbook(rows, sheets=1):
 
 
 def test_spreadsheets(spark, tmp_path):
-    workbooks = [workbook(SHEET), workbook(SHEET, sheets=2), workbook("<row><c><v>1</v></c></row>"), "AAAA", None]
-    rows, faults, table = run_import(spreadsheet_import, spark, tmp_path, [("a.XLSX", it) for it in workbooks])
+    workbooks = [
+        workbook(SHEET),
+        workbook(SHEET, sheets=2),
+        workbook("<row><c><v>1</v></c></row>"),
+        "AAAA",
+        None,
+    ]
+    rows, faults, table = run_import(
+        spreadsheet_import, spark, tmp_path, [("a.XLSX", it) for it in workbooks]
+    )
     assert [row[1:] for row in rows] == [
         (1, 1, "name", "a"),
         (1, 2, "depth", "1.5"),
@@ -76,17 +89,29 @@ def shapes(*records):
 
 def parted_shape(code, *parts):
     starts = [sum(map(len, parts[:index])) for index in range(len(parts) + 1)]
-    return struct.pack(f"<i32x2i{len(parts)}i", code, len(parts), starts[-1], *starts[:-1]) + doubles(sum(parts, []))
+    return (
+        struct.pack(f"<i32x2i{len(parts)}i", code, len(parts), starts[-1], *starts[:-1])
+        + doubles(sum(parts, []))
+    )
 
 
 def attribute_table(*rows):
     fields = [(b"name", b"C", 6), (b"stems", b"N", 3), (b"seen", b"D", 8), (b"wet", b"L", 1)]
     described = b"".join(struct.pack("<11sc4xB15x", *field) for field in fields) + b"\r"
-    return struct.pack("<B3xIHH20x", 3, len(rows), 32 + len(described), 19) + described + b"".join(rows)
+    return (
+        struct.pack("<B3xIHH20x", 3, len(rows), 32 + len(described), 19)
+        + described
+        + b"".join(rows)
+    )
 
 
 def geopackage():
-    line = b"GP\0\x03" + bytes(36) + struct.pack(">BII", 0, 1002, 2) + doubles([[1, 2, 3], [4, 5, 6]], ">")
+    line = (
+        b"GP\0\x03"
+        + bytes(36)
+        + struct.pack(">BII", 0, 1002, 2)
+        + doubles([[1, 2, 3], [4, 5, 6]], ">")
+    )
     points = b"GP\0\x01" + bytes(4) + struct.pack("<BIIBI", 1, 4, 1, 1, 1) + doubles([[7, 8]])
     with closing(sqlite3.connect(":memory:")) as file:
         file.executescript(
@@ -96,22 +121,38 @@ def geopackage():
                CREATE TABLE "w""ells" (fid INTEGER PRIMARY KEY, shape);
                CREATE TABLE lookup (code); INSERT INTO lookup VALUES (1);"""
         )
-        file.execute("INSERT INTO trails VALUES (1, NULL, 0, 'unplaced'), (2, ?, 1.5, NULL)", [line])
+        file.execute(
+            "INSERT INTO trails VALUES (1, NULL, 0, 'unplaced'), (2, ?, 1.5, NULL)", [line]
+        )
         file.execute('INSERT INTO "w""ells" VALUES (1, ?)', [points])
         file.commit()
         return file.serialize()
 
 
 def test_shapefiles_and_geopackages(spark, tmp_path):
-    main = shapes(parted_shape(5, CLOCKWISE, HOLE, CLOCKWISE), bytes(4), bytes(4), parted_shape(3, HOLE))
-    table = attribute_table(" roça   720240229T".encode(), b"*".ljust(19), b" ro\xe7a  ***00000000?", b" " * 19)
-    loose = [("a.shp", main), ("a.DBF", table), ("b.shp", main), ("c.gpkg", geopackage()), ("d.gpkg", b"broken")]
+    main = shapes(
+        parted_shape(5, CLOCKWISE, HOLE, CLOCKWISE), bytes(4), bytes(4), parted_shape(3, HOLE)
+    )
+    table = attribute_table(
+        " roça   720240229T".encode(), b"*".ljust(19), b" ro\xe7a  ***00000000?", b" " * 19
+    )
+    loose = [
+        ("a.shp", main),
+        ("a.DBF", table),
+        ("b.shp", main),
+        ("c.gpkg", geopackage()),
+        ("d.gpkg", b"broken"),
+    ]
     files = [(path, base64.b64encode(content).decode()) for path, content in loose]
     files += [("e.zip", zipped({"e.dbf": table, "e.shp": main[:cut]})) for cut in (None, -8)]
     rows, faults, stored = run_import(binary_layer_import, spark, tmp_path, files)
 
     def features(file_id):
-        return [(it[1], json.loads(it[2] or "null"), json.loads(it[3])) for it in rows if it.file_id == file_id]
+        return [
+            (it[1], json.loads(it[2] or "null"), json.loads(it[3]))
+            for it in rows
+            if it.file_id == file_id
+        ]
 
     described = {"name": "roça", "stems": "7", "seen": "2024-02-29", "wet": "true"}
     assert features(1) == [
@@ -121,7 +162,11 @@ def test_shapefiles_and_geopackages(spark, tmp_path):
     ]
     assert features(6) == features(1)
     assert features(4) == [
-        (1, {"type": "LineString", "coordinates": [[1, 2, 3], [4, 5, 6]]}, {"km": "1.5", "__geopackage_layer": "trails"}),
+        (
+            1,
+            {"type": "LineString", "coordinates": [[1, 2, 3], [4, 5, 6]]},
+            {"km": "1.5", "__geopackage_layer": "trails"},
+        ),
         (2, {"type": "MultiPoint", "coordinates": [[7, 8]]}, {"__geopackage_layer": 'w"ells'}),
     ]
     assert faults == {3: "no_attribute_file", 5: "malformed", 7: "malformed"}

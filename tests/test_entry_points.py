@@ -21,7 +21,9 @@ from tests.support import land, written_rows
 @pytest.fixture
 def main(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(cli, "get_session", lambda: spark)
-    return lambda *arguments: cli.main([*map(str, arguments), "--destination", str(tmp_path / "out")])
+    return lambda *arguments: cli.main(
+        [*map(str, arguments), "--destination", str(tmp_path / "out")]
+    )
 
 
 def test_ordinary_files_load_in_the_order_of_their_paths(main, spark, tmp_path):
@@ -32,7 +34,10 @@ def test_ordinary_files_load_in_the_order_of_their_paths(main, spark, tmp_path):
     (folder / "c.csv").write_bytes(b"not,UTF-8\n\xff,\xfe")
     assert main("csv_load", "--files", folder, "--target", "Wells", "--id-column", "code") == 0
     table = Warehouse(spark, str(tmp_path / "out/warehouse")).table("wells")
-    assert (table.columns, sorted(table.collect())) == (["_id", "depthm", "note"], [("x", "2", "kept"), ("y", "3", None)])
+    assert (table.columns, sorted(table.collect())) == (
+        ["_id", "depthm", "note"],
+        [("x", "2", "kept"), ("y", "3", None)],
+    )
     assert len(written_rows(tmp_path / "out/quarantine/csv_load/rejects")) == 1
 
 
@@ -40,20 +45,78 @@ def test_a_folder_is_one_bundle(main, tmp_path):
     (tmp_path / "the bundle/old").mkdir(parents=True)
     for name in ("sites", "old/sites", "labels"):
         (tmp_path / f"the bundle/{name}.csv").write_text("a\n1\n")
-    assert main("acoustic_bundle_validation", "--files", tmp_path / "the bundle", "--target", "frogs") == 0
+    assert (
+        main("acoustic_bundle_validation", "--files", tmp_path / "the bundle", "--target", "frogs")
+        == 0
+    )
     (verdict,) = written_rows(tmp_path / "out/reports/acoustic_bundle_validation/result")
     assert verdict["duplicate_tables"] == ""
     assert verdict["missing_tables"] == "deployments, human_readable_labels, sound_file_summary"
 
 
-def test_date_and_look_back_are_options(main, tmp_path):
-    lines = [{"seq": n, "territory_id": str(n), "alert_year": "2001", "alert_month": str(n)} for n in (1, 2)]
-    source = land(tmp_path / "in", alert_history=lines)
-    assert main("alert_history_statistics", "--source", source, "--today", "2001-03-31", "--lookback-months", 1) == 0
-    assert [row["alert_date"] for row in written_rows(tmp_path / "out/reports/alert_history_statistics/result")] == ["2/2001"]
+def test_a_bucket_folder_is_synced_against_a_lake_folder(main, tmp_path):
+    files = {"same.geojson": b"{}", "other.geojson": b"[]", "new.tif": b"\xff" * 100}
+    lake = tmp_path / "out/lake"
+    for name, content in files.items():
+        path = tmp_path / "bucket/1/any/2001/01" / f"x_k.{name}"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    mirror = lake / "change_detection/alerts/1/2001/01/k"
+    mirror.mkdir(parents=True)
+    for name in ("same", "other"):
+        (mirror / f"x_k.{name}.geojson").write_bytes(b"{}")
+    assert (
+        main(
+            "alert_bucket_sync",
+            "--bucket",
+            tmp_path / "bucket",
+            "--lake",
+            lake,
+            "--today",
+            "2001-02-01",
+        )
+        == 0
+    )
+    synced = written_rows(tmp_path / "out/reports/alert_bucket_sync/result")
+    assert sorted(row["status"] for row in synced) == ["changed", "new"]
+    assert {it.name.removeprefix("x_k."): it.read_bytes() for it in mirror.rglob("x_k.*")} == files
+
+
+def test_a_wrong_source_folder_is_an_error_and_not_an_empty_warehouse(main, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main("warehouse_export_all", "--source", tmp_path / "misspelt")
 
 
-def test_a_pull_with_failed_attachments_fails_after_writing_everything(main, spark, tmp_path, capsys):
+def test_date_and_look_back_are_options(main, tmp_path):
+    lines = [
+        {"seq": n, "territory_id": str(n), "alert_year": "2001", "alert_month": str(n)}
+        for n in (1, 2)
+    ]
+    source = land(tmp_path / "in", alert_history=lines)
+    assert (
+        main(
+            "alert_history_statistics",
+            "--source",
+            source,
+            "--today",
+            "2001-03-31",
+            "--lookback-months",
+            1,
+        )
+        == 0
+    )
+    assert (
+        [
+            row["alert_date"]
+            for row in written_rows(tmp_path / "out/reports/alert_history_statistics/result")
+        ]
+        == ["2/2001"]
+    )
+
+
+def test_a_pull_with_failed_attachments_fails_after_writing_everything(
+    main, spark, tmp_path, capsys
+):
     assert main("field_pull", "--source", land(tmp_path / "in", **awkward_rows())) == 1
     assert "3 attachments" in capsys.readouterr().err
     tables = dict(Warehouse(spark, str(tmp_path / "out/warehouse")).tables().collect())
@@ -61,9 +124,17 @@ def test_a_pull_with_failed_attachments_fails_after_writing_everything(main, spa
 
 
 def test_a_user_can_add_a_form_source(spark, tmp_path):
-    upload = {"file_id": 1, "target_name": "t", "file_path": "a.csv", "data_source": "Mine", "file_text": "e;n\n1;2"}
+    upload = {
+        "file_id": 1,
+        "target_name": "t",
+        "file_path": "a.csv",
+        "data_source": "Mine",
+        "file_text": "e;n\n1;2",
+    }
     mine = FormSource(place=lambda row: geo.place(to_double(row["e"]), to_double(row["n"])))
-    rows = form_export_import(spark, land(tmp_path, upload_files=[upload]), sources={**FORM_SOURCES, "Mine": mine})
+    rows = form_export_import(
+        spark, land(tmp_path, upload_files=[upload]), sources={**FORM_SOURCES, "Mine": mine}
+    )
     assert rows.collect() == [(1, 1, "1", "Mine", "t", 1.0, 2.0)]
 
 
@@ -71,7 +142,9 @@ def test_an_unavailable_source_leaves_only_its_own_metrics_null(spark, tmp_path)
     source = land(tmp_path, datasets=[{"source_kind": "mapping"}], warehouse_rows=[])
     (tmp_path / "lake_files.parquet").write_text("deliberately not Parquet")
     row = daily_metrics_snapshot(spark, source, today=date(2030, 1, 2)).first()
-    assert (row.row_id, row.comapeo__project_count, row.warehouse__tables_total) == ("20300102", 1, 0)
+    assert (
+        (row.row_id, row.comapeo__project_count, row.warehouse__tables_total) == ("20300102", 1, 0)
+    )
     assert (row.datalake__file_count, row.auth0__users) == (None, None)
 
 
@@ -80,7 +153,9 @@ def test_every_job_copes_with_empty_tables_and_lands_no_files(spark, tmp_path):
 
     def count(job):
         writes = "destination" in inspect.signature(job).parameters
-        return len(job(spark, source, *([str(tmp_path / job.__name__)] if writes else [])).collect())
+        return len(
+            job(spark, source, *([str(tmp_path / job.__name__)] if writes else [])).collect()
+        )
 
     jobs = cli.find_jobs()
     with ThreadPoolExecutor(4) as pool:

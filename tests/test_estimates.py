@@ -17,7 +17,9 @@ from tests.support import versions, written_rows
 
 
 def live_observations(tables):
-    current = {(row["dataset_id"], row["doc_id"]): row for row in once(tables["field_observations"])}
+    current = {
+        (row["dataset_id"], row["doc_id"]): row for row in once(tables["field_observations"])
+    }
     return [row for row in current.values() if not row["deleted"]]
 
 
@@ -32,34 +34,49 @@ def test_column_profile(outcome_of, tables):
     for row in rows:
         values = columns[row[:2]]
         assert row[2:5] == (sizes[row.table_name], len(values), max(map(len, values), default=0))
-        assert row.approx_distinct == pytest.approx(len(set(values)), rel=0.05, abs=2 if values else 0)
+        assert row.approx_distinct == pytest.approx(
+            len(set(values)), rel=0.05, abs=2 if values else 0
+        )
 
 
 def test_column_profile_stays_close_for_many_values(spark):
     cells = F.create_map(F.lit("value"), (F.col("id") % 200_000).cast("string"))
     rows = spark.range(300_000).selectExpr("'big' AS table_name", "string(id) AS row_id", "id")
     landing = Landing(spark, warehouse_rows=rows.withColumn("cells", cells).drop("id"))
-    assert column_profile_approx(spark, landing).first().approx_distinct == pytest.approx(200_000, rel=0.05)
+    assert (
+        column_profile_approx(spark, landing).first().approx_distinct
+        == pytest.approx(200_000, rel=0.05)
+    )
 
 
 def test_gps_accuracy_quantiles(outcome_of, tables):
     fixes = defaultdict(list)
     for row in live_observations(tables):
         accuracy = dig(row, "gps", "fix", "coords", "accuracy")
-        if accuracy is not None and 0 <= accuracy < math.inf and not dig(row, "gps", "fix", "mocked"):
+        if (
+            accuracy is not None
+            and 0 <= accuracy < math.inf
+            and not dig(row, "gps", "fix", "mocked")
+        ):
             bisect.insort(fixes[row["dataset_id"]], accuracy)
     rows = outcome_of("gps_accuracy_quantiles").rows
-    assert sorted(row[:3] for row in rows) == sorted((key, len(it), it[-1]) for key, it in fixes.items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (key, len(it), it[-1]) for key, it in fixes.items()
+    )
     for row in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:]):
-            ranks = [rank for rank, value in enumerate(fixes[row.dataset_id], 1) if value == estimate]
+            ranks = [
+                rank for rank, value in enumerate(fixes[row.dataset_id], 1) if value == estimate
+            ]
             assert min(abs(rank - share * row.fixes) for rank in ranks) <= 0.005 * row.fixes + 1
 
 
 def test_category_suggestions_cover_all_noted_observations(outcome_of, tables):
     known = {row["dataset_id"]: presets(row) for row in tables["datasets"]}
     expected = {
-        (row["dataset_id"], row["doc_id"]): dig(known[row["dataset_id"]], row["preset_doc_id"], "name")
+        (row["dataset_id"], row["doc_id"]): dig(
+            known[row["dataset_id"]], row["preset_doc_id"], "name"
+        )
         for row in live_observations(tables)
         if (dict(row["tags"] or []).get("notes") or "").strip()
     }
@@ -73,8 +90,14 @@ def test_category_suggestions_beat_the_commonest_category_on_held_out_rows(outco
     held_out = [row for row in outcome.rows if row.split == "test"]
     accuracy = sum(row.suggested == row.category for row in held_out) / len(held_out)
     assert accuracy >= max(Counter(row.category for row in held_out).values()) / len(held_out) + 0.3
-    assert written_rows(outcome.folder("reports", "accuracy"))[0]["accuracy"] == pytest.approx(accuracy)
+    assert (
+        written_rows(outcome.folder("reports", "accuracy"))[0]["accuracy"]
+        == pytest.approx(accuracy)
+    )
 
     model = PipelineModel.load(str(versions(outcome.folder("state", "model"))[-1]))
     notes = spark.createDataFrame([("felled stump",), ("FELLED Stump",)], "notes string")
-    assert text_classifier.predict(model, notes, "notes", "guess").select("guess").distinct().count() == 1
+    assert (
+        text_classifier.predict(model, notes, "notes", "guess").select("guess").distinct().count()
+        == 1
+    )

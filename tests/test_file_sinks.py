@@ -19,18 +19,31 @@ def test_each_csv_file_of_a_split_table_has_the_whole_header(spark, tmp_path):
         assert header == ["_id", "B", "a\nb", "b"]
         read += data
     assert len(files) > 10
-    assert sorted(read) == sorted([["0", "", "1", ""]] + [[str(n), "", "", value] for n in range(1, 300)])
+    assert sorted(read) == sorted(
+        [["0", "", "1", ""]] + [[str(n), "", "", value] for n in range(1, 300)]
+    )
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
 
-    reread = {row["values"][0]: row for row in read_written_csv(datasets, str(tmp_path / "out")).collect()}
+    reread = {
+        row["values"][0]: row for row in read_written_csv(datasets, str(tmp_path / "out")).collect()
+    }
     assert reread["1"]["values"] == ["1", "", None, value]
     assert reread[""] == ("../small", ["_id"], [""])
 
 
 def test_files_are_written_inside_their_folder_only(spark, tmp_path):
-    refused = {"../out": "unsafe_path", "/out": "unsafe_path", "./": "unsafe_path", "x" * 300 + "/a": "unusable_name"}
+    refused = {
+        "../out": "unsafe_path",
+        "/out": "unsafe_path",
+        "./": "unsafe_path",
+        "x" * 300 + "/a": "unusable_name",
+    }
     files = [(path, b"\x00\xff") for path in ("a b/ชื่อ%20.gz", "a..b", *refused)]
-    faults = write_files(spark.createDataFrame(files, "path string, content binary"), str(tmp_path / "the lake"))
+    faults = write_files(
+        spark.createDataFrame(files, "path string, content binary"), str(tmp_path / "the lake")
+    )
     assert dict(faults.collect()) == refused
-    written = {str(it.relative_to(tmp_path)): it.read_bytes() for it in tmp_path.rglob("*") if it.is_file()}
+    written = {
+        str(it.relative_to(tmp_path)): it.read_bytes() for it in tmp_path.rglob("*") if it.is_file()
+    }
     assert written == {"the lake/a b/ชื่อ%20.gz": b"\x00\xff", "the lake/a..b": b"\x00\xff"}

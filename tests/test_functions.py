@@ -17,7 +17,26 @@ from fieldlake.functions import xml_paths as xml
 from tests.models import common
 
 # Characters that mean something to JSON, to CSV or to the marks on JSON nodes.
-PIECES = ['"', '" ', "\\", "\\u", "0022", "D83C", " ", ",", ":", "[", "{", "1", "-", "e", "\n", "\r", "é", "🌳"]
+PIECES = [
+    '"',
+    '" ',
+    "\\",
+    "\\u",
+    "0022",
+    "D83C",
+    " ",
+    ",",
+    ":",
+    "[",
+    "{",
+    "1",
+    "-",
+    "e",
+    "\n",
+    "\r",
+    "é",
+    "🌳",
+]
 
 
 @pytest.fixture
@@ -68,7 +87,9 @@ def test_json_survives_the_round_trip_as_written(evaluate):
 def test_json_cells_equal_those_of_a_json_parser(evaluate):
     dice = random.Random(2)
     documents = [it for it in (random_json(dice) for _ in range(5000)) if it.startswith("{")]
-    expected = [{key: common.text(it) for key, it in common.loads(doc).items()} for doc in documents]
+    expected = [
+        {key: common.text(it) for key, it in common.loads(doc).items()} for doc in documents
+    ]
     assert evaluate(lambda it: json_nodes.cells(json_nodes.parse(it)), documents) == expected
 
 
@@ -77,19 +98,27 @@ def test_json_is_refused_exactly_when_it_is_invalid(evaluate):
     # Made-up documents, each damaged in one place.
     for document in (random_json(dice) for _ in range(5000)):
         cut = dice.randrange(len(document))
-        documents.append(document[:cut] + dice.choice(["", *PIECES, "]", "}", "."]) + document[cut + 1 :])
+        documents.append(
+            document[:cut] + dice.choice(["", *PIECES, "]", "}", "."]) + document[cut + 1 :]
+        )
     refused = evaluate(lambda it: json_nodes.parse(it).isNull(), documents)
     assert refused == [common.loads(document) is common.MALFORMED for document in documents]
 
 
 def test_the_last_of_repeated_json_keys_counts(check):
-    check(lambda it: json_nodes.cells(json_nodes.parse(it)), {'{"a": 1, "b": 2, "a": null}': {"a": None, "b": "2"}})
+    check(
+        lambda it: json_nodes.cells(json_nodes.parse(it)),
+        {'{"a": 1, "b": 2, "a": null}': {"a": None, "b": "2"}},
+    )
 
 
 def test_long_documents_are_read_whole(evaluate):
     long_text = 'a "b" \\ ' * 200_000
     document = json.dumps({"text": long_text, "numbers": [1.5] * 200_000, "words": ["x"] * 200_000})
-    assert evaluate(lambda it: json_nodes.cells(json_nodes.parse(it))["text"], [document]) == [long_text]
+    assert (
+        evaluate(lambda it: json_nodes.cells(json_nodes.parse(it))["text"], [document])
+        == [long_text]
+    )
     row = csv_text.join_cells(F.array("given"))
     cell = csv_text.split_cells(csv_text.split_rows(row, F.lit(","))[0], F.lit(","))[0]
     assert evaluate(lambda _: cell, [long_text]) == [long_text]
@@ -106,7 +135,9 @@ def test_csv_is_split_as_the_standard_library_does(evaluate, delimiter):
         return F.transform(rows, lambda row: csv_text.split_cells(row, F.lit(delimiter)))
 
     def expected(document):
-        return [row for row in csv.reader(io.StringIO(document, newline=""), delimiter=delimiter) if row]
+        return [
+            row for row in csv.reader(io.StringIO(document, newline=""), delimiter=delimiter) if row
+        ]
 
     assert evaluate(split, documents) == [*map(expected, documents)]
 
@@ -151,14 +182,18 @@ def test_folder_names_are_single_distinct_segments(evaluate):
 def test_numbers_are_read_strictly(check):
     refused = dict.fromkeys(["NaN", "Infinity", "1d", "0x1p3", "1,5", "1e999", "", "."])
     check(text.to_double, {" 1e2\n": 100.0, "-.5": -0.5, "+2.": 2.0, **refused})
-    check(text.to_integer, {"09": 9, "1.0": 1, "1.5": None, "9223372036854775808": None, "some": None})
+    check(
+        text.to_integer, {"09": 9, "1.0": 1, "1.5": None, "9223372036854775808": None, "some": None}
+    )
 
 
 def test_plain_decimals_are_shortest_and_have_no_exponent(evaluate):
     dice = random.Random(5)
     numbers = [round(dice.uniform(-180, 180), dice.randrange(10)) for _ in range(5000)]
     numbers += [0.0, 1e-5, -1.05e-4, 1e7, -12345678.9, 1.5e10, 1e-30]
-    assert evaluate(geo.plain_decimal, numbers) == [np.format_float_positional(it, trim="0") for it in numbers]
+    assert evaluate(geo.plain_decimal, numbers) == [
+        np.format_float_positional(it, trim="0") for it in numbers
+    ]
 
 
 def test_uuid5_equals_the_standard_library(check):
@@ -173,10 +208,15 @@ def test_fingerprints_tell_nulls_and_boundaries_apart(evaluate):
 
 
 def test_dates(check):
-    refused = dict.fromkeys(["2023-02-29", "2024-2-1", "2024-02-01T00:00", "2024-02-01\n", "0000-01-01"])
+    refused = dict.fromkeys(
+        ["2023-02-29", "2024-2-1", "2024-02-01T00:00", "2024-02-01\n", "0000-01-01"]
+    )
     check(dates.strict_date, {"2024-02-29": date(2024, 2, 29), **refused})
     written = ["2025-05-16", "2025-05-16T00:00", "2025-05-16 23:59:59.9", "2025-05-17T00:30+01:00"]
-    check(lambda it: dates.utc_date(dates.iso_timestamp(it)), dict.fromkeys(written, date(2025, 5, 16)))
+    check(
+        lambda it: dates.utc_date(dates.iso_timestamp(it)),
+        dict.fromkeys(written, date(2025, 5, 16)),
+    )
     assert dates.lookback_start(date(2025, 6, 15), 18) == date(2023, 12, 1)
     assert dates.lookback_start(date(2025, 1, 31), 0) == date(2025, 1, 1)
 
@@ -185,7 +225,10 @@ def test_override_tells_an_absent_key_from_a_null(check):
     under = cells.of(a=F.lit("old"), b=F.lit("old"))
     check(
         lambda it: cells.override(under, F.from_json(it, "map<string,string>")),
-        {'{"a": null, "c": "new"}': {"a": None, "b": "old", "c": "new"}, None: {"a": "old", "b": "old"}},
+        {
+            '{"a": null, "c": "new"}': {"a": None, "b": "old", "c": "new"},
+            None: {"a": "old", "b": "old"},
+        },
     )
 
 
@@ -194,4 +237,7 @@ def test_xml_entities_are_neither_fetched_nor_blown_up(check):
     external = '<!DOCTYPE a [<!ENTITY e SYSTEM "file:///etc/hostname">]><a>&e;</a>'
     entities = "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 10}">' for n in range(9))
     bomb = f'<!DOCTYPE a [<!ENTITY e0 "ha">{entities}]><a>&e9;</a>'
-    check(lambda it: xml.from_xml(it, xml.text()), {external: "", bomb: None, "<a>1</a>": "1", None: None})
+    check(
+        lambda it: xml.from_xml(it, xml.text()),
+        {external: "", bomb: None, "<a>1</a>": "1", None: None},
+    )

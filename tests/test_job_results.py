@@ -10,14 +10,32 @@ import fieldlake
 from fieldlake.cli import find_jobs
 from fieldlake.sources.landing import SCHEMAS
 from tests.awkward_rows import SPELLINGS
-from tests.models import alerts, bundles, cultural_labels, field_mapping, map_files, pages, records, uploads
+from tests.models import (
+    alerts,
+    bundles,
+    cultural_labels,
+    field_mapping,
+    map_files,
+    pages,
+    records,
+    uploads,
+)
 from tests.support import assert_same_rows
 
 SQL = {file.stem: file for file in sorted(Path(fieldlake.__file__).parent.glob("*/*.sql"))}
 MODELS = {
     name: getattr(module, name)
     for name in find_jobs()
-    for module in (alerts, bundles, cultural_labels, field_mapping, map_files, pages, records, uploads)
+    for module in (
+        alerts,
+        bundles,
+        cultural_labels,
+        field_mapping,
+        map_files,
+        pages,
+        records,
+        uploads,
+    )
     if hasattr(module, name)
 }
 # These jobs may choose their ids, so the brute-force versions leave them out.
@@ -37,7 +55,9 @@ def test_result_equals_brute_force(job, outcome_of, tables):
     outcome = outcome_of(job)
     compared = [name for name in outcome.columns if name != "row_id" or job not in OWN_IDS]
     assert outcome.rows
-    assert_same_rows(([row[name] for name in compared] for row in outcome.rows), MODELS[job](tables))
+    assert_same_rows(
+        ([row[name] for name in compared] for row in outcome.rows), MODELS[job](tables)
+    )
 
 
 @pytest.mark.parametrize("job", SQL)

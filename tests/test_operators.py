@@ -37,7 +37,9 @@ def test_previous_values_and_offsets_carry_across_blocks(spark):
         offsets.append((*row, total[row[0]]))
         last[row[0]] = row[2]
         total[row[0]] += row[3]
-    assert_same_rows(with_previous(frame, ["key"], "seq", "value", block_bits=3).collect(), previous)
+    assert_same_rows(
+        with_previous(frame, ["key"], "seq", "value", block_bits=3).collect(), previous
+    )
     assert_same_rows(with_offset(frame, ["key"], "seq", "size", block_bits=3).collect(), offsets)
 
 
@@ -49,7 +51,8 @@ def test_patches_span_tiles_and_blocks_of_every_size(spark):
         (area, corner + dice.randrange(-12, 12), corner + dice.randrange(-12, 12))
         for area, corner, _ in itertools.product((1, 2), corners, range(230))
     ]
-    # Two arms that meet only far from where both begin, and a line that crosses tiles at their corners.
+    # Two arms that meet only far from where both begin, and a line that crosses tiles at their
+    # corners.
     horseshoe = [(3, x, y) for x in range(-1500, 17000) for y in (5, 7)] + [(3, 17000, 6)]
     diagonal = [(4, step, -1 - step) for step in range(-2100, 2100)]
     extremes = [(5, -1_800_000, -900_000), (5, 1_800_000, 900_000)]
@@ -75,8 +78,12 @@ def test_nearby_events_are_found_in_crowds_at_the_pole_and_on_the_date_line(spar
 
     visits, events, expected = points(60), points(150), []
     for visit in visits:
-        if near := [it for it in events if 0 <= (visit[2] - it[2]).days <= 30 and metres(visit, it) <= 500]:
+        if near := [
+            it for it in events if 0 <= (visit[2] - it[2]).days <= 30 and metres(visit, it) <= 500
+        ]:
             nearest = min(metres(visit, it) for it in near)
             expected.append((*visit, len(near), nearest, max(it[2] for it in near)))
-    frames = [spark.createDataFrame(it * 2, "lon double, lat double, day date") for it in (visits, events)]
+    frames = [
+        spark.createDataFrame(it * 2, "lon double, lat double, day date") for it in (visits, events)
+    ]
     assert_same_rows(summarize_nearby(*frames, 500, 30, rows_per_slice=4).collect(), expected)

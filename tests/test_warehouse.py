@@ -4,6 +4,7 @@ import pytest
 
 from fieldlake.sinks.keyed_table import KeyedTable
 from fieldlake.sinks.warehouse import ROWS_SCHEMA, Warehouse
+from fieldlake.sources.plain_files import as_stored_rows
 from tests.support import written_rows
 
 
@@ -19,11 +20,15 @@ def records(spark, *rows):
 
 
 def content(warehouse, table="plots"):
-    return sorted((row.asDict() for row in warehouse.table(table).collect()), key=lambda it: it["_id"])
+    return sorted(
+        (row.asDict() for row in warehouse.table(table).collect()), key=lambda it: it["_id"]
+    )
 
 
 def test_upsert_overwrites_named_cells_only_and_a_repeat_writes_nothing(spark, warehouse, tmp_path):
-    batch = records(spark, ("1", {"size": "", "a.b": "x"}), ("2", {"name": "a"}), ("2", {"size": "3"}), ("", {}))
+    batch = records(
+        spark, ("1", {"size": "", "a.b": "x"}), ("2", {"name": "a"}), ("2", {"size": "3"}), ("", {})
+    )
     warehouse.upsert(batch)
     warehouse.upsert(batch)
     assert written_rows(tmp_path / "rows") == written_rows(tmp_path / "columns") == []
@@ -38,7 +43,9 @@ def test_a_key_keeps_its_column_from_run_to_run_and_through_compaction(spark, wa
     warehouse.compact()
     without_base = Warehouse(spark, str(tmp_path))
     without_base.upsert(records(spark, ("1", {"ab": "newcomer", "a.b": "second"})), unique=True)
-    assert content(without_base) == [{"_id": "1", "ab": "second", "ab_001": "newcomer", "name": "old", "size": "2"}]
+    assert content(without_base) == [
+        {"_id": "1", "ab": "second", "ab_001": "newcomer", "name": "old", "size": "2"}
+    ]
 
 
 def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, warehouse, monkeypatch):
@@ -59,9 +66,17 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, warehouse, monk
 def test_typed_tables_read_back_in_their_types(spark, warehouse):
     schema = "table_name string, row_id string, day date, share float, total smallint"
     for total in (1, 2):
-        warehouse.upsert_typed(spark.createDataFrame([("daily", "a", date(2024, 2, 29), 0.5, total)], schema))
-    assert warehouse.table("daily").dtypes[1:] == [("day", "date"), ("share", "float"), ("total", "smallint")]
-    assert content(warehouse, "daily") == [{"_id": "a", "day": date(2024, 2, 29), "share": 0.5, "total": 2}]
+        warehouse.upsert_typed(
+            spark.createDataFrame([("daily", "a", date(2024, 2, 29), 0.5, total)], schema)
+        )
+    assert warehouse.table("daily").dtypes[1:] == [
+        ("day", "date"),
+        ("share", "float"),
+        ("total", "smallint"),
+    ]
+    assert content(warehouse, "daily") == [
+        {"_id": "a", "day": date(2024, 2, 29), "share": 0.5, "total": 2}
+    ]
 
 
 def test_replace_empties_only_the_listed_tables(spark, warehouse):
@@ -70,3 +85,17 @@ def test_replace_empties_only_the_listed_tables(spark, warehouse):
     assert sorted(row[:2] for row in warehouse.rows().collect()) == [("other", "1"), ("plots", "2")]
     warehouse.replace(rows, rows.limit(0))
     assert warehouse.tables().collect() == [("other", 1)]
+
+
+def test_a_keyed_table_can_compact_itself(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, run int", ["id"], compact_after=2)
+    for run in range(3):
+        table.put(spark.range(run, run + 2).selectExpr("id", f"{run} AS run"))
+    assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 2)]
+    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 2
+
+
+def test_a_wide_table_can_serve_as_the_base(spark, tmp_path):
+    wide = spark.createDataFrame([(1, "a", None)], "_id int, `Site.Name` string, depth double")
+    warehouse = Warehouse(spark, str(tmp_path), as_stored_rows(wide, "plots"))
+    assert content(warehouse) == [{"_id": "1", "Site.Name": "a", "depth": None}]
