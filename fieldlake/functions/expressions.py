@@ -1,6 +1,6 @@
 """Building blocks for larger expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(**columns: ColumnOrName) -> list[Column]:
+    """The columns under the given names, to unpack into ``select``, ``agg`` or ``struct``."""
+    return [as_column(column).alias(name) for name, column in columns.items()]
+
+
 def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
 
@@ -26,6 +31,11 @@ def apply_sql(value: ColumnOrName, function: str) -> Column:
     return F.call_function("transform", F.array(value), F.expr(function))[0]
 
 
+def look_up(table: Mapping[str, str | None], key: ColumnOrName) -> Column:
+    """The text that a small fixed table has for the key, or null."""
+    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[as_column(key)]
+
+
 def first_true(**conditions: Column) -> Column:
     """The name of the first condition that holds, or null when none does."""
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
@@ -34,3 +44,8 @@ def first_true(**conditions: Column) -> Column:
 def is_true(condition: ColumnOrName) -> Column:
     """The condition with null counted as false."""
     return F.coalesce(condition, F.lit(False))
+
+
+def collect_in_order(value: ColumnOrName, order: ColumnOrName) -> Column:
+    """Aggregate the values of a group, which must be of bounded size, into an ordered array."""
+    return F.sort_array(F.collect_list(F.struct(*named(order=order, value=value))))["value"]

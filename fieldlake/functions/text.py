@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldlake.functions.expressions import ColumnOrName, as_column
+from fieldlake.functions.expressions import ColumnOrName, apply_sql, as_column
 
 # Unicode white space, with the four ASCII separator controls.
 WHITE_SPACE = (
@@ -13,8 +13,9 @@ WHITE_SPACE = (
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 _BYTE_ORDER_MARK = "\ufeff"
-_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_INTEGER = r"^([+-]?\d++)(?:\.0*+)?\z"
+_PADDING = f"[{WHITE_SPACE}]*+"
+_DECIMAL = rf"^{_PADDING}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_PADDING}\z"
+_INTEGER = rf"^{_PADDING}([+-]?\d++)(?:\.0*+)?{_PADDING}\z"
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -31,6 +32,11 @@ def is_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit("")) == ""
 
 
+def is_blank(text: ColumnOrName) -> Column:
+    """True for null and for text that is all white space."""
+    return F.coalesce(text, F.lit("")).rlike(rf"^{_PADDING}\z")
+
+
 def without_bom(text: ColumnOrName) -> Column:
     text = as_column(text)
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
@@ -43,7 +49,7 @@ def from_base64(text: ColumnOrName) -> Column:
 
 def finite(number: ColumnOrName) -> Column:
     """The number, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < float("inf"), as_column(number))
+    return apply_sql(number, "number -> if(abs(number) < double('inf'), number, NULL)")
 
 
 def to_double(text: ColumnOrName) -> Column:
@@ -51,18 +57,17 @@ def to_double(text: ColumnOrName) -> Column:
 
     A plain cast would also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats.
     """
-    trimmed = strip(text)
-    return F.when(trimmed.rlike(_DECIMAL), finite(trimmed.try_cast("double")))
+    return finite(F.regexp_extract(text, _DECIMAL, 1).try_cast("double"))
 
 
 def to_float(text: ColumnOrName) -> Column:
     """Like ``to_double``, and null as well when the number overflows single precision."""
-    return finite(to_double(text).cast("float"))
+    return finite(F.regexp_extract(text, _DECIMAL, 1).try_cast("float"))
 
 
 def to_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """The value of a whole number (``9``, ``09``, ``9.0``) that fits the type, else null."""
-    return F.regexp_extract(strip(text), _INTEGER, 1).try_cast(data_type)
+    return F.regexp_extract(text, _INTEGER, 1).try_cast(data_type)
 
 
 def last_segment(path: ColumnOrName) -> Column:

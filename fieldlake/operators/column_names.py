@@ -85,6 +85,8 @@ def rename_cells(records: DataFrame, mapping: DataFrame) -> DataFrame:
         mapping.where("original_column != sql_column")
         .groupBy("table_name")
         .agg(cells.from_entries(pairs).alias("_renames"))
+        # Spark splits a hot table in the join below only if this side is shuffled for it as well.
+        .hint("rebalance")
     )
 
     renamed = cells.from_entries(F.expr(_RENAMED_ENTRIES))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions import cells
-from fieldlake.functions.expressions import ColumnOrName
+from fieldlake.functions.expressions import ColumnOrName, named
 
 
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -16,8 +16,7 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
     would parse a document twice. It does not push filters below a generator.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(values)))
+    return frame.select("*", F.inline(F.array(F.struct(*named(**columns)))))
 
 
 def explode_numbered(

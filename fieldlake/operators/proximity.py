@@ -33,13 +33,14 @@ def _sliced_join(many: DataFrame, other: DataFrame, keys: Sequence[str], rows: i
         many.groupBy(*keys).agg(F.ceil(F.count("*") / rows).alias("slices")).where("slices > 1")
     )
     slices = F.coalesce("slices", F.lit(1))
-    dealt = many.join(crowded, keys, "left").withColumn(
-        "slice", F.pmod(F.xxhash64(*many.columns), slices)
-    )
-    copied = other.join(crowded, keys, "left").withColumn(
-        "slice", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    return dealt.drop("slices").join(copied.drop("slices"), [*keys, "slice"])
+
+    def sliced(frame: DataFrame, choice: Column) -> DataFrame:
+        return frame.join(crowded, keys, "left").withColumn("slice", choice).drop("slices")
+
+    dealt = sliced(many, F.pmod(F.xxhash64(*many.columns), slices))
+    copied = sliced(other, F.explode(F.sequence(F.lit(0), slices - 1)))
+    # Spark's size estimates ignore exploded rows, so neither side may be left to be broadcast.
+    return dealt.hint("merge").join(copied, [*keys, "slice"])
 
 
 def summarize_nearby(

@@ -1,11 +1,13 @@
 """Acoustic monitoring bundles: five CSV tables that together make one project."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import cells, geo
 from fieldlake.functions.cells import ID_COLUMN
-from fieldlake.functions.expressions import first_true
+from fieldlake.functions.expressions import first_true, look_up, named
 from fieldlake.functions.identifiers import table_name
 from fieldlake.functions.text import empty_to_null, has_ending, strip, to_double
 from fieldlake.operators.faults import accepted, flag
@@ -37,14 +39,13 @@ def _files(landing: Landing) -> DataFrame:
 
 
 def _validate(files: DataFrame) -> DataFrame:
-    found = {name: F.count_if(F.col("bundle_table") == name) for name in BUNDLE_TABLES}
+    def tables_where(condition: Callable[[Column], Column]) -> Column:
+        found = {name: F.count_if(F.col("bundle_table") == name) for name in BUNDLE_TABLES}
+        return F.concat_ws(", ", *(F.when(condition(count), name) for name, count in found.items()))
+
     bundles = files.groupBy(*_BUNDLE).agg(
-        F.concat_ws(", ", *(F.when(count > 1, name) for name, count in found.items())).alias(
-            "duplicate_tables"
-        ),
-        F.concat_ws(", ", *(F.when(count == 0, name) for name, count in found.items())).alias(
-            "missing_tables"
-        ),
+        tables_where(lambda count: count > 1).alias("duplicate_tables"),
+        tables_where(lambda count: count == 0).alias("missing_tables"),
     )
     has_duplicates, has_gaps = F.col("duplicate_tables") != "", F.col("missing_tables") != ""
     complete = bundles.where(~has_duplicates & ~has_gaps)
@@ -60,38 +61,43 @@ def _validate(files: DataFrame) -> DataFrame:
     )
 
 
+def _project_table(prefix: str) -> Column:
+    project = F.concat(F.lit(f"{prefix}_"), "target_name")
+    return table_name(project, F.concat(F.lit("_"), "bundle_table"))
+
+
+def _refuse_stored_names(verdicts: DataFrame, stored_tables: DataFrame, prefix: str) -> DataFrame:
+    """A name is taken as well if an earlier run stored any of the project's tables."""
+    taken = (
+        verdicts.where("status = 'accepted'")
+        .withColumn("bundle_table", F.explode(F.lit(list(BUNDLE_TABLES))))
+        .join(stored_tables, _project_table(prefix) == F.col("table_name"), "left_semi")
+        .select(*_BUNDLE, F.lit("name_taken").alias("refusal"))
+        .distinct()
+    )
+    checked = verdicts.join(taken, _BUNDLE, "left")
+    return checked.withColumn("status", F.coalesce("refusal", "status")).drop("refusal")
+
+
 def _of_accepted(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     return files.join(verdicts.where("status = 'accepted'"), _BUNDLE, "left_semi")
 
 
 def _table_rows(files: DataFrame) -> DataFrame:
     """The rows of the bundle tables, with ``row_id`` and ``cells``."""
-    id_column = cells.of(**{name: F.lit(column) for name, column in BUNDLE_TABLES.items()})[
-        F.col("bundle_table")
-    ]
-    row_id = F.when(id_column.isNull(), (F.col("row_no") - 1).cast("string")).otherwise(
-        empty_to_null(strip(F.col("cells")[id_column]))
-    )
+    id_column = look_up(BUNDLE_TABLES, "bundle_table")
+    own_id = empty_to_null(strip(F.col("cells")[id_column]))
+    row_id = F.when(id_column.isNull(), (F.col("row_no") - 1).cast("string")).otherwise(own_id)
     rows = (
         read_csv(files.where("bundle_table IS NOT NULL"))
         .where("row_no IS NOT NULL")
         .withColumn("cells", cells.from_row("header", "values"))
-        .select(
-            *_ROW[:2],
-            row_id.alias("row_id"),
-            "cells",
-            F.struct("file_id", "row_no").alias("position"),
-        )
+        .withColumns({"row_id": row_id, "position": F.struct("file_id", "row_no")})
+        .select(*_ROW, "cells", "position")
     )
     return flag(rows, no_id=F.col("row_id").isNull())
 
 
-def _project_table(prefix: str) -> Column:
-    return table_name(
-        F.concat(F.lit(f"{prefix}_"), "target_name"), F.concat(F.lit("_"), "bundle_table")
-    )
-
-
 def acoustic_bundle_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Check that each bundle has its five tables exactly once, and a name that is still free."""
     return _validate(_files(Landing.of(spark, source)))
@@ -106,16 +112,18 @@ def acoustic_bundle_load(
 ) -> DataFrame:
     """Load each valid bundle into five project tables, with sites as points; return a row per cell.
 
-    Nothing is written for a refused bundle but the reason.
+    Nothing is written for a refused bundle but the reason. A project is loaded once: its tables are
+    written last and together, and from then on its name is taken.
     """
     run = Run(spark, "acoustic_bundle_load", source, destination)
-    verdicts = run.report(_validate(_files(run.landing)), "bundles")
-    files = _of_accepted(_files(run.landing), verdicts)
+    uploads = _files(run.landing)
+    verdicts = _refuse_stored_names(_validate(uploads), run.warehouse.tables(), table_prefix)
+    files = _of_accepted(uploads, run.report(verdicts, "bundles"))
     cell, is_site = F.col("cells"), F.col("bundle_table") == "sites"
     place = F.when(is_site, geo.place(to_double(cell["longitude"]), to_double(cell["latitude"])))
-    rows = stage(
-        latest_with_faults(_table_rows(files), _ROW, "position").withColumn("place", place)
-    )
+    current = latest_with_faults(_table_rows(files), _ROW, "position").withColumn("place", place)
+    rows, _ = run.together(lambda: stage(current), lambda: run.land_uploads(files))
+    run.quarantine(rows, "position.*", "target_name", "bundle_table", "cells")
     geometry = F.when(is_site, geo.geometry_cells(geo.point("place.lon", "place.lat")))
     records = accepted(rows).withColumns(
         {
@@ -123,11 +131,7 @@ def acoustic_bundle_load(
             "cells": cells.override(cells.without(cell, ID_COLUMN), geometry),
         }
     )
-    run.together(
-        lambda: run.warehouse.upsert(records),
-        lambda: run.land_uploads(files),
-        lambda: run.quarantine(rows, "position.*", "target_name", "bundle_table", "cells"),
-    )
+    run.warehouse.upsert(records)
     return filled_cells(with_id_cell(accepted(rows)), *_ROW, repeat=["place.lon", "place.lat"])
 
 
@@ -135,36 +139,31 @@ def acoustic_detections_by_site(spark: SparkSession, source: Source) -> DataFram
     """Count detections per project, site and call label, with site names and readable labels."""
     files = _files(Landing.of(spark, source))
     needed = F.col("bundle_table").isin("labels", "sites", "human_readable_labels")
-    cell = F.col("cells")
+    cell, texts = F.col("cells"), ("label", "datetime", "site_name", "human_readable")
     rows = stage(
         _table_rows(_of_accepted(files.where(needed), stage(_validate(files)))).select(
-            *_ROW[:2],
+            "target_name",
+            "bundle_table",
             "position.row_no",
             empty_to_null(strip(cell["site_id"])).alias("site_id"),
-            *(
-                empty_to_null(cell[name]).alias(name)
-                for name in ("label", "datetime", "site_name", "human_readable")
-            ),
+            *(empty_to_null(cell[name]).alias(name) for name in texts),
         )
     )
 
-    def lookup(table: str, key: str, value: str) -> DataFrame:
+    def described(frame: DataFrame, table: str, key: str, value: str) -> DataFrame:
         listed = rows.where(F.col("bundle_table") == table)
-        return listed.groupBy("target_name", key).agg(F.max_by(value, "row_no").alias(value))
-
-    key = ["target_name", "site_id", "label"]
-    detections = rows.where("bundle_table = 'labels'").dropna(subset=key).groupBy(*key).agg(
-        F.count("*").alias("detections"),
-        F.count_distinct(F.substring("datetime", 1, 10)).alias("active_days"),
-        F.min("datetime").alias("first_heard"),
-        F.max("datetime").alias("last_heard"),
-    )
-    return (
-        detections.join(lookup("sites", "site_id", "site_name"), ["target_name", "site_id"], "left")
-        .join(
-            lookup("human_readable_labels", "label", "human_readable"),
-            ["target_name", "label"],
-            "left",
-        )
-        .select(*key, "site_name", "human_readable", *detections.columns[len(key) :])
-    )
+        last = listed.groupBy("target_name", key).agg(F.max_by(value, "row_no").alias(value))
+        return frame.join(last, ["target_name", key], "left")
+
+    heard = ["target_name", "site_id", "label"]
+    figures = {
+        "detections": F.count("*"),
+        "active_days": F.count_distinct(F.substring("datetime", 1, 10)),
+        "first_heard": F.min("datetime"),
+        "last_heard": F.max("datetime"),
+    }
+    detections = rows.where("bundle_table = 'labels'").dropna(subset=heard)
+    counts = detections.groupBy(*heard).agg(*named(**figures))
+    counts = described(counts, "sites", "site_id", "site_name")
+    counts = described(counts, "human_readable_labels", "label", "human_readable")
+    return counts.select(*heard, "site_name", "human_readable", *figures)

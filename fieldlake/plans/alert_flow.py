@@ -65,7 +65,10 @@ def _latest_statistics(features: DataFrame, lines: DataFrame) -> DataFrame:
     from_history = history_statistics(lines).withColumn("chosen", F.lit("history"))
     from_features = feature_statistics(features).withColumn("chosen", F.lit("features"))
     recency = F.struct("period", F.col("chosen") == "history")
-    return latest(from_history.unionByName(from_features), ["territory_id"], recency)
+    winners = latest(from_history.unionByName(from_features), ["territory_id"], recency)
+    return winners.select(
+        "territory_id", "chosen", "total_alerts", "alert_date", "description_alerts"
+    )
 
 
 def alert_download_post_notify(
@@ -101,20 +104,9 @@ def alert_download_post_notify(
 
     def queue_notifications() -> DataFrame:
         news = _news(features, metadata, warehouse.rows().where(F.col("table_name") == table))
-        link = F.lit(f"{dashboard_url.rstrip('/')}/alerts/{table}").alias("link")
-        summary = [
-            "territory_id",
-            "chosen",
-            "total_alerts",
-            "alert_date",
-            "description_alerts",
-            link,
-        ]
-        prepared = stage(
-            news.join(_latest_statistics(features, lines), "territory_id").select(
-                "notification_id", *summary
-            )
-        )
+        link = F.lit(f"{dashboard_url.rstrip('/')}/alerts/{table}")
+        statistics = _latest_statistics(features, lines).withColumn("link", link)
+        prepared = stage(statistics.join(news, "territory_id"))
         notification_queue(run).merge(prepared)
         return prepared
 

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.dates import (
@@ -12,6 +12,7 @@ from fieldlake.functions.dates import (
     lookback_start,
     month_reaches,
 )
+from fieldlake.functions.expressions import collect_in_order
 from fieldlake.functions.identifiers import table_name
 from fieldlake.functions.ids import fingerprint
 from fieldlake.functions.text import is_empty, to_float, to_integer
@@ -36,15 +37,14 @@ _STORED_AS = {"alert_year": "year", "alert_month": "month"}
 def check_lines(history: DataFrame) -> DataFrame:
     """The lines as they are, with their numbers in ``typed``; a fault names the first bad one."""
     readers = _REQUIRED | _OPTIONAL
-    lines = compute_once(
-        history, typed=F.struct(*(read(name).alias(name) for name, read in readers.items()))
-    )
-    unreadable = {
-        f"bad_{name}": F.col("typed")[name].isNull()
-        & (F.col(name).isNotNull() | F.lit(name in _REQUIRED))
-        for name in readers
-    }
-    return flag(lines, **unreadable)
+    typed = F.struct(*(read(name).alias(name) for name, read in readers.items()))
+
+    def is_bad(name: str) -> Column:
+        unread = F.col("typed")[name].isNull()
+        return unread if name in _REQUIRED else unread & F.col(name).isNotNull()
+
+    lines = compute_once(history, typed=typed)
+    return flag(lines, **{f"bad_{name}": is_bad(name) for name in readers})
 
 
 def recent_lines(checked: DataFrame, start: date) -> DataFrame:
@@ -101,9 +101,7 @@ def history_statistics(lines: DataFrame) -> DataFrame:
     described = lines.groupBy(*month, "description_alerts").agg(
         F.sum("total_alerts").alias("total_alerts"), F.min("seq").alias("first_seen")
     )
-    descriptions = F.sort_array(F.collect_list(F.struct("first_seen", "description_alerts")))[
-        "description_alerts"
-    ]
+    descriptions = collect_in_order("description_alerts", "first_seen")
     statistics = described.groupBy(*month).agg(
         F.coalesce(F.sum("total_alerts"), F.lit(0)).alias("total_alerts"),
         F.concat_ws("/", "alert_month", "alert_year").alias("alert_date"),
@@ -128,9 +126,8 @@ def alert_history_load(
     checked = check_lines(run.landing.table("alert_history"))
 
     def load() -> DataFrame:
-        rows = stage(
-            history_rows(recent_lines(checked, lookback_start(today, lookback_months)), provider)
-        )
+        lines = recent_lines(checked, lookback_start(today, lookback_months))
+        rows = stage(history_rows(lines, provider))
         run.warehouse.upsert_typed(stage(match_stored(rows, run.warehouse, table).drop("is_new")))
         return rows
 
@@ -146,6 +143,5 @@ def alert_history_statistics(
 ) -> DataFrame:
     """Summarise each territory's latest month from the monthly totals; every line counts."""
     checked = check_lines(Landing.of(spark, source).table("alert_history"))
-    return history_statistics(
-        recent_lines(checked, lookback_start(today, lookback_months))
-    ).drop("period")
+    lines = recent_lines(checked, lookback_start(today, lookback_months))
+    return history_statistics(lines).drop("period")

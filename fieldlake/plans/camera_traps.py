@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions import cells
 from fieldlake.functions.cells import ID_COLUMN
+from fieldlake.functions.expressions import look_up
 from fieldlake.functions.identifiers import snake_case, table_name
 from fieldlake.functions.text import empty_to_null, has_ending, stem
 from fieldlake.operators.faults import accepted, flag
@@ -33,10 +34,8 @@ _ROW = ["upload_id", "catalog_table", "row_id"]
 
 def _catalog_table(path: str) -> Column:
     name = F.when(has_ending(path, "csv"), stem(path))
-    known = cells.of(**{file: F.lit(table) for file, table in _TABLES.items()})[name]
-    return F.coalesce(
-        known, F.when(name.rlike(_LEVEL_TABLE), F.regexp_replace(name, _LEVEL_TABLE, "level_$1"))
-    )
+    level = F.when(name.rlike(_LEVEL_TABLE), F.regexp_replace(name, _LEVEL_TABLE, "level_$1"))
+    return F.coalesce(look_up(_TABLES, name), level)
 
 
 def _column_name(field: Column) -> Column:
@@ -47,6 +46,26 @@ def _column_name(field: Column) -> Column:
     return name
 
 
+def _table_files(uploads: DataFrame) -> DataFrame:
+    """The files of known tables, with their ``catalog_table`` and their header's ``columns``."""
+    files = compute_once(uploads, catalog_table=_catalog_table("file_path"))
+    columns = F.transform(csv_header("file_text"), _column_name)
+    return compute_once(files.where("catalog_table IS NOT NULL"), columns=columns)
+
+
+def _table_rows(files: DataFrame) -> DataFrame:
+    entries = F.transform("columns", lambda name, index: cells.entry(name, F.get("values", index)))
+    kept = cells.from_entries(F.filter(entries, lambda it: it["key"].isNotNull()))
+    rows = (
+        read_csv(files)
+        .where("row_no IS NOT NULL")
+        .withColumns({"cells": kept, "position": F.struct("file_id", "row_no")})
+        .withColumn("row_id", empty_to_null(F.col("cells")[ID_COLUMN]))
+        .select(*_ROW, "target_name", "cells", "position")
+    )
+    return flag(rows, no_id=F.col("row_id").isNull())
+
+
 def camera_catalog_load(
     spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
@@ -56,32 +75,11 @@ def camera_catalog_load(
     """
     run = Run(spark, "camera_catalog_load", source, destination)
     uploads = run.landing.uploads("camera")
-    files = compute_once(uploads, catalog_table=_catalog_table("file_path")).where(
-        "catalog_table IS NOT NULL"
-    )
-    files = compute_once(files, columns=F.transform(csv_header("file_text"), _column_name))
-    named = F.array_compact("columns")
-    clashing = flag(files, column_names_collide=F.size(F.array_distinct(named)) < F.size(named))
+    files, names = _table_files(uploads), F.array_compact("columns")
+    clashing = flag(files, column_names_collide=F.size(F.array_distinct(names)) < F.size(names))
     refused = run.quarantine(clashing, "upload_id", "file_id", "catalog_table", name="catalogs")
-
-    entries = F.transform("columns", lambda name, index: cells.entry(name, F.get("values", index)))
-    scanned = (
-        read_csv(files.join(refused, "upload_id", "left_anti"))
-        .where("row_no IS NOT NULL")
-        .withColumn(
-            "cells", cells.from_entries(F.filter(entries, lambda it: it["key"].isNotNull()))
-        )
-        .withColumns(
-            {
-                "row_id": empty_to_null(F.col("cells")[ID_COLUMN]),
-                "position": F.struct("file_id", "row_no"),
-            }
-        )
-        .select(*_ROW, "target_name", "cells", "position")
-    )
-    rows = stage(
-        latest_with_faults(flag(scanned, no_id=F.col("row_id").isNull()), _ROW, "position")
-    )
+    scanned = _table_rows(files.join(refused, "upload_id", "left_anti"))
+    rows = stage(latest_with_faults(scanned, _ROW, "position"))
     records = accepted(rows).withColumns(
         {
             "table_name": table_name("target_name", F.concat(F.lit("_"), "catalog_table")),

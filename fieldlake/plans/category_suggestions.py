@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions.text import strip
+from fieldlake.functions.text import is_blank
 from fieldlake.operators import text_classifier
 from fieldlake.run import Run
 from fieldlake.sources.landing import Landing, Source
@@ -30,7 +30,7 @@ def _noted_observations(landing: Landing) -> DataFrame:
     return (
         current_documents(landing.table("field_observations"), "deleted", "preset_doc_id", notes)
         .where("deleted IS NOT TRUE")
-        .where(strip("notes") != "")
+        .where(~is_blank("notes"))
         .join(read_presets(landing.table("datasets")), PRESET_KEY, "left")
         .select(*DOCUMENT_KEY, split.alias("split"), "category", "notes")
     )

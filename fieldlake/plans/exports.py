@@ -1,11 +1,11 @@
 """Warehouse tables as files to download. Each run writes a new version, which replaces the last."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import geo, json_nodes
 from fieldlake.functions.cells import ID_COLUMN
-from fieldlake.functions.expressions import let
+from fieldlake.functions.expressions import let, named
 from fieldlake.operators.changes import columns_of
 from fieldlake.operators.projection import table_cells
 from fieldlake.run import Run
@@ -51,6 +51,31 @@ def warehouse_export_all(
     return run.report(manifest, "manifest")
 
 
+def _stored_array(column: str) -> Column:
+    """A cell as compact JSON if it holds a valid array, else null."""
+    parsed = json_nodes.parse(F.col("cells")[column])
+    return let(parsed, lambda node: F.when(json_nodes.is_array(node), json_nodes.text(node)))
+
+
+def _features(rows: DataFrame) -> DataFrame:
+    cell, name = F.col("cells"), F.col("column_name")
+    array_columns = (geo.COORDINATES_COLUMN, geo.GEOMETRIES_COLUMN)
+    is_property = ~name.isin(ID_COLUMN, geo.TYPE_COLUMN, *array_columns)
+    layouts = stage(
+        columns_of(rows, "table_name")
+        .groupBy("table_name")
+        .agg(F.sort_array(F.collect_list(F.when(is_property, name))).alias("columns"))
+    )
+    shape = geo.geometry(cell[geo.TYPE_COLUMN], *map(_stored_array, array_columns))
+    properties = F.map_from_arrays("columns", F.transform("columns", lambda it: cell[it]))
+    return rows.join(layouts, "table_name").select(
+        "table_name",
+        F.col("row_id").alias("feature_id"),
+        F.when(cell[geo.TYPE_COLUMN] != "", geo.geometry_json(shape)).alias("geometry"),
+        F.to_json(properties).alias("properties"),
+    )
+
+
 def table_geojson_export(
     spark: SparkSession,
     source: Source,
@@ -67,37 +92,7 @@ def table_geojson_export(
     rows = run.warehouse.rows()
     if tables is not None:
         rows = rows.where(F.col("table_name").isin(tables))
-    cell, name = F.col("cells"), F.col("column_name")
-    is_property = ~name.isin(
-        ID_COLUMN, geo.TYPE_COLUMN, geo.COORDINATES_COLUMN, geo.GEOMETRIES_COLUMN
-    )
-    layouts = stage(
-        columns_of(rows, "table_name")
-        .groupBy("table_name")
-        .agg(F.sort_array(F.collect_list(F.when(is_property, name))).alias("columns"))
-    )
-    arrays = [
-        let(
-            json_nodes.parse(cell[column]),
-            lambda node: F.when(json_nodes.is_array(node), json_nodes.text(node)),
-        )
-        for column in (geo.COORDINATES_COLUMN, geo.GEOMETRIES_COLUMN)
-    ]
-    kind = cell[geo.TYPE_COLUMN]
-    features = stage(
-        rows.join(layouts, "table_name").select(
-            "table_name",
-            F.col("row_id").alias("feature_id"),
-            F.when(kind != "", geo.geometry_json(geo.geometry(kind, *arrays))).alias("geometry"),
-            F.to_json(
-                F.map_from_arrays("columns", F.transform("columns", lambda it: cell[it]))
-            ).alias("properties"),
-        )
-    )
+    features = stage(_features(rows))
     line = geo.feature_json("feature_id", F.col("geometry"), F.col("properties"))
-    run.land_lines(
-        features.select(F.col("table_name").alias("dataset"), line.alias("line")),
-        "geojson",
-        "exports",
-    )
+    run.land_lines(features.select(*named(dataset="table_name", line=line)), "geojson", "exports")
     return features

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import geo
+from fieldlake.functions.expressions import collect_in_order, named
 from fieldlake.functions.text import last_segment, stem
 from fieldlake.operators.projection import explode_numbered
 from fieldlake.run import Run
@@ -66,20 +67,18 @@ def attachment_manifest(landing: Landing, observations: DataFrame) -> DataFrame:
     )
 
 
-def in_attachment_order(column: str) -> Column:
-    """Aggregate a manifest column of one observation into an array."""
-    return F.sort_array(F.collect_list(F.struct("attachment_no", column)))[column]
-
-
 def report_missing(run: Run, observations: DataFrame, manifest: DataFrame) -> DataFrame:
     """Land the observations with failed attachments as GeoJSON per project, and return them."""
     failures = (
         manifest.where("status = 'failed'")
         .groupBy(*DOCUMENT_KEY)
-        .agg(in_attachment_order("url").alias("urls"))
+        .agg(collect_in_order("url", "attachment_no").alias("urls"))
     )
     errors = F.transform("urls", lambda url: F.concat(F.lit("Failed to download from "), url))
-    details = ["attachment_download_url", "attachment_download_error"]
+    details = {
+        "attachment_download_url": F.array_join("urls", "; "),
+        "attachment_download_error": F.array_join(errors, "; "),
+    }
     affected = stage(
         observations.select(*DOCUMENT_KEY, "lon", "lat")
         .join(failures, DOCUMENT_KEY)
@@ -89,12 +88,7 @@ def report_missing(run: Run, observations: DataFrame, manifest: DataFrame) -> Da
             F.col("dataset_name").alias("project_name"),
             "lon",
             "lat",
-            F.size("urls").alias("failed"),
-            *(
-                F.array_join(texts, "; ").alias(name)
-                for name, texts in zip(details, ["urls", errors])
-            ),
-            F.col("table_name").alias("dataset"),
+            *named(failed=F.size("urls"), **details, dataset="table_name"),
         )
     )
     features = affected.withColumns(
@@ -119,19 +113,18 @@ def report_pull(run: Run, observations: DataFrame, manifest: DataFrame) -> DataF
         F.count_if(failed).alias("attachments_failed"),
         F.count_distinct(F.when(failed, F.col("doc_id"))).alias("observations_affected"),
     )
+
+    def counted(documents: DataFrame, name: str) -> DataFrame:
+        return documents.groupBy("dataset_id").agg(F.count("*").alias(name))
+
     counts = stage(
-        projects.join(
-            observations.groupBy("dataset_id").agg(F.count("*").alias("observations")),
-            "dataset_id",
-            "left",
-        )
-        .join(tracks.groupBy("dataset_id").agg(F.count("*").alias("tracks")), "dataset_id", "left")
+        projects.join(counted(observations, "observations"), "dataset_id", "left")
+        .join(counted(tracks, "tracks"), "dataset_id", "left")
         .join(attachments, "dataset_id", "left")
         .fillna(0)
     )
-    return run.report(
-        counts.withColumn("run_failures", counts.agg(F.sum("attachments_failed")).scalar()), "pull"
-    )
+    total_failures = counts.agg(F.sum("attachments_failed")).scalar()
+    return run.report(counts.withColumn("run_failures", total_failures), "pull")
 
 
 def field_attachment_manifest(
@@ -139,9 +132,8 @@ def field_attachment_manifest(
 ) -> DataFrame:
     """Tell whether each attachment is ``skipped`` (the lake has it), ``fetched`` or ``failed``."""
     run = Run(spark, "field_attachment_manifest", source, destination)
-    manifest = stage(
-        attachment_manifest(run.landing, current_observations(run.landing, "attachments"))
-    )
+    observations = current_observations(run.landing, "attachments")
+    manifest = stage(attachment_manifest(run.landing, observations))
     run.report(manifest.where("status != 'skipped'"), "to_fetch")
     return manifest
 

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import cells, geo
+from fieldlake.functions.expressions import collect_in_order
 from fieldlake.functions.identifiers import identifier, snake_case_columns, table_name
 from fieldlake.functions.text import finite, is_empty
 from fieldlake.plans.field_attachments import (
     attachment_manifest,
     complete_place,
     current_observations,
-    in_attachment_order,
     report_missing,
     report_pull,
 )
@@ -94,7 +94,7 @@ def _load_observations(run: Run) -> tuple[DataFrame, DataFrame]:
     current = stage(_describe(current, projects, "_observations"))
     manifest = stage(attachment_manifest(run.landing, current))
     names = manifest.groupBy(*DOCUMENT_KEY).agg(
-        F.array_join(in_attachment_order("file_name"), ", ").alias("attachments")
+        F.array_join(collect_in_order("file_name", "attachment_no"), ", ").alias("attachments")
     )
     observations = current.drop("attachments").join(names, DOCUMENT_KEY, "left")
 

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions import cells, geo, json_nodes
+from fieldlake.functions import geo, json_nodes
 from fieldlake.functions.dates import (
     DEFAULT_LOOKBACK_MONTHS,
     DEFAULT_TODAY,
     lookback_start,
     strict_date,
 )
-from fieldlake.functions.expressions import is_true
+from fieldlake.functions.expressions import is_true, look_up
 from fieldlake.functions.identifiers import table_name
 from fieldlake.operators.faults import flag
 from fieldlake.operators.latest import latest
@@ -56,15 +56,12 @@ def _extents(landing: Landing) -> DataFrame:
 
 def _alerts_in_scope(landing: Landing, start: date) -> DataFrame:
     """The deliveries that lie within their area's extent and are dated ``start`` or later."""
-    inside = F.col("longitude").between(F.col("west"), F.col("east")) & F.col("latitude").between(
-        F.col("south"), F.col("north")
-    )
     return (
         landing.table("forest_alerts")
         # Valid dates sort as text, and the comparison of text reaches the Parquet scan.
         .where((F.col("alert_date") >= start.isoformat()) & strict_date("alert_date").isNotNull())
         .join(_extents(landing), "dataset_id")
-        .where(inside)
+        .where("longitude BETWEEN west AND east AND latitude BETWEEN south AND north")
         .select("dataset_id", "alert_date", *_POINT, "confidence", "seq")
     )
 
@@ -92,9 +89,7 @@ def _track_days(run: Run, start: date, today: date) -> DataFrame:
         calendar.join(counts, ["dataset_id", "day"], "left").select(
             "dataset_id",
             table_name("table_name", "__metadata").alias("table_name"),
-            F.concat_ws(
-                "_", "alert_type", F.translate(F.col("day").cast("string"), "-", "_")
-            ).alias("row_id"),
+            F.format_string("%s_%04d_%02d_%02d", "alert_type", *parts.values()).alias("row_id"),
             *(value.cast("smallint").alias(f"alert_{part}") for part, value in parts.items()),
             F.coalesce("total_alerts", F.lit(0)).alias("total_alerts"),
             F.col("alert_type").alias("type_alert"),
@@ -112,14 +107,11 @@ def _track_days(run: Run, start: date, today: date) -> DataFrame:
 
 def _load_alerts(run: Run, start: date) -> DataFrame:
     deliveries = _alerts_in_scope(run.landing, start).select("*", _alert_id())
-    code = F.col("confidence")
-    spelled = cells.of(**{short: F.lit(word) for short, word in _FIRE_CONFIDENCE.items()})[code]
+    spelled = F.when(F.col("alert_type") == FIRE_ALERTS, look_up(_FIRE_CONFIDENCE, "confidence"))
     alerts = stage(
         latest(deliveries, ["dataset_id", "alert_id"], "seq")
         .join(_areas(run.landing), "dataset_id")
-        .withColumn(
-            "confidence", F.coalesce(F.when(F.col("alert_type") == FIRE_ALERTS, spelled), code)
-        )
+        .withColumn("confidence", F.coalesce(spelled, "confidence"))
     )
     pieces = {
         "year_detec": F.substring("alert_date", 1, 4),

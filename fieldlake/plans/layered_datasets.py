@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import cells, geo, json_nodes
+from fieldlake.functions.expressions import collect_in_order
 from fieldlake.functions.identifiers import folder_name
 from fieldlake.functions.text import has_ending, stem
 from fieldlake.operators.ordered import with_offset
@@ -40,7 +41,7 @@ def _collections(features: DataFrame) -> DataFrame:
     number = F.col("feature_no")
     shape = geo.geometry_json("geometry")
     feature = geo.feature_json(number.cast("string"), shape, F.to_json("properties"))
-    listed = F.sort_array(F.collect_list(F.struct(number, feature.alias("json"))))["json"]
+    listed = collect_in_order(feature, number)
     content = F.format_string('{"type":"FeatureCollection","features":%s}', geo.json_array(listed))
     part = F.floor((number - 1) / FEATURES_PER_COLLECTION).alias("part")
     path = F.format_string(

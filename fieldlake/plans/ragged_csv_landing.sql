@@ -1,5 +1,9 @@
 -- What the landed CSV of each table must hold, computed from the records themselves.
-WITH records AS (SELECT DISTINCT ON (seq) * FROM incoming_records),
+WITH records AS (
+    SELECT DISTINCT ON (seq) *
+    FROM incoming_records
+    WHERE NOT starts_with(table_name, '/') AND NOT list_contains(split(table_name, '/'), '..')
+),
 cells AS (
     SELECT table_name, '_id' AS name, row_id AS value FROM records
     UNION ALL

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions import csv_text
 from fieldlake.functions.expressions import ColumnOrName
-from fieldlake.functions.text import is_empty, strip, without_bom
+from fieldlake.functions.text import is_blank, without_bom
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import explode_numbered
 
 
 def _content(files: DataFrame) -> DataFrame:
     unmarked = files.withColumn("file_text", without_bom("file_text"))
-    return flag(unmarked, empty_file=is_empty(strip("file_text")))
+    return flag(unmarked, empty_file=is_blank("file_text"))
 
 
 def _data_rows(files: DataFrame, delimiter: Column, bare_empty_is_null: bool = False) -> DataFrame:
@@ -39,6 +39,6 @@ def read_csv(files: DataFrame, bare_empty_is_null: bool = False) -> DataFrame:
 
 def read_sniffed_csv(files: DataFrame) -> DataFrame:
     """Like ``read_csv``, with each file's ``delimiter`` taken from its first line."""
-    checked = flag(_content(files), blank_header=strip(csv_text.first_line("file_text")) == "")
+    checked = flag(_content(files), blank_header=is_blank(csv_text.first_line("file_text")))
     sniffed = checked.withColumn("delimiter", csv_text.sniff_delimiter("file_text"))
     return _data_rows(sniffed, F.col("delimiter"))

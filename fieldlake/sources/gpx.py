@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions import cells, geo
 from fieldlake.functions import xml_paths as xml
-from fieldlake.functions.expressions import let
+from fieldlake.functions.expressions import let, look_up
 from fieldlake.functions.text import WHITE_SPACE, strip, to_double
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import explode_numbered
@@ -77,12 +77,12 @@ def read_gpx(files: DataFrame, waypoints_only: bool = False) -> DataFrame:
         no_features=F.size(listed) == 0,
     )
     element = F.col("element")
-    kinds = cells.of(**{tag: F.lit(kind) for tag, (kind, _) in _KINDS.items()})
+    kinds = {tag: kind for tag, (kind, _) in _KINDS.items()}
     return (
         explode_numbered(parsed, listed, "feature_no", "element", outer=True)
         .withColumns(
             {
-                "geometry_type": kinds[element["tag"]],
+                "geometry_type": look_up(kinds, element["tag"]),
                 "children": cells.from_entries(element["children"]),
                 "links": element["links"],
                 "lines": F.transform(element["lines"], _vertices),

@@ -350,8 +350,9 @@ def _incoming_records():
         ("odd_1", "r", None),
         ("odd_1", "keyless", {}),
         ("odd_2", "", None),
-        ("../Odd/ชื่อ", "r", dict.fromkeys(reversed(clashing), ' "q",\r\n\\')),
-        ("../Odd/ชื่อ", "r", {"ab": "", "a.b": None, 'line\n"break"': "🌳"}),
+        ("../outside", "r", None),
+        ("Odd/ชื่อ", "r", dict.fromkeys(reversed(clashing), ' "q",\r\n\\')),
+        ("Odd/ชื่อ", "r", {"ab": "", "a.b": None, 'line\n"break"': "🌳"}),
         ("odd_12", "bare", {"new": None}),
     ]
     rows = [

@@ -123,6 +123,22 @@ def test_a_pull_with_failed_attachments_fails_after_writing_everything(
     assert tables == {"odd_10_observations": 3, "odd_10_tracks": 2, "odd_10_categories": 2}
 
 
+def test_nothing_is_written_for_a_form_without_submissions(main, spark, tmp_path):
+    source = land(tmp_path / "in", datasets=awkward_rows()["datasets"], api_pages=[])
+    assert main("survey_submissions_load", "--source", source) == 0
+    assert Warehouse(spark, str(tmp_path / "out/warehouse")).tables().isEmpty()
+    assert not list(tmp_path.glob("out/lake/**/part-*"))
+
+
+def test_an_acoustic_project_is_loaded_only_once(main, tmp_path):
+    source = land(tmp_path / "in", upload_files=awkward_rows()["upload_files"])
+    for expected in ("accepted", "name_taken"):
+        assert main("acoustic_bundle_load", "--source", source) == 0
+        verdicts = written_rows(tmp_path / "out/reports/acoustic_bundle_load/bundles")
+        assert [row["status"] for row in verdicts if row["upload_id"] == 1] == [expected]
+    assert written_rows(tmp_path / "out/warehouse/rows") == []
+
+
 def test_a_user_can_add_a_form_source(spark, tmp_path):
     upload = {
         "file_id": 1,

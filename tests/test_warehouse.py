@@ -1,3 +1,4 @@
+import random
 from datetime import date
 
 import pytest
@@ -99,3 +100,20 @@ def test_a_wide_table_can_serve_as_the_base(spark, tmp_path):
     wide = spark.createDataFrame([(1, "a", None)], "_id int, `Site.Name` string, depth double")
     warehouse = Warehouse(spark, str(tmp_path), as_stored_rows(wide, "plots"))
     assert content(warehouse) == [{"_id": "1", "Site.Name": "a", "depth": None}]
+
+
+def test_random_batches_end_as_if_applied_one_record_at_a_time(spark, warehouse):
+    dice, expected = random.Random(1), {"1": {"name": "old", "size": "2"}}
+    for _ in range(3):
+        batch = []
+        for row_id in dice.choices(["1", "1", "1", *map(str, range(30))], k=60):
+            keys = dice.sample(["name", "size", "a", "b"], dice.randrange(4))
+            batch.append((row_id, {key: dice.choice(["x", "y", "", None]) for key in keys}))
+            expected.setdefault(row_id, {}).update(batch[-1][1])
+        warehouse.upsert(records(spark, *batch))
+
+    def filled(cells):
+        return {name: value for name, value in cells.items() if value}
+
+    stored = {row.pop("_id"): filled(row) for row in content(warehouse)}
+    assert stored == {row_id: filled(cells) for row_id, cells in expected.items()}
