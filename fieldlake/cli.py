@@ -14,6 +14,7 @@ from fieldlake import plans, streaming
 from fieldlake.plans.field_mapping import IncompletePull
 from fieldlake.run import Run
 from fieldlake.session import get_session
+from fieldlake.sources.bundles import unpack_bundles
 from fieldlake.sources.landing import Landing
 from fieldlake.sources.plain_files import read_bucket, read_lake_listing, read_uploads
 
@@ -72,6 +73,9 @@ def _add_job(
     files.add_argument("--bucket", help="a folder to read as bucket_objects")
     files.add_argument("--files", help="a file, a pattern or a folder to read as upload_files")
     files.add_argument("--target", help="the dataset, table or project that --files are for")
+    files.add_argument(
+        "--unpack", action="store_true", help="open ZIP and SQLite bundles in --files"
+    )
     for option in _UPLOAD_OPTIONS:
         files.add_argument(_flag(option))
 
@@ -93,7 +97,8 @@ def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
     frames = {}
     if options.files:
         chosen = {name: getattr(options, name) for name in _UPLOAD_OPTIONS}
-        frames["upload_files"] = read_uploads(spark, options.files, options.target, **chosen)
+        uploads = read_uploads(spark, options.files, options.target, **chosen)
+        frames["upload_files"] = unpack_bundles(uploads) if options.unpack else uploads
     if options.bucket:
         frames["bucket_objects"] = read_bucket(spark, options.bucket)
     if options.lake:

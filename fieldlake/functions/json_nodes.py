@@ -19,7 +19,11 @@ from fieldlake.functions.cells import LAST_PER_KEY_SQL
 from fieldlake.functions.expressions import ColumnOrName, apply_sql, as_column, is_true, let
 from fieldlake.functions.text import without_bom
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 _STRING_TOKEN = r'"(?:[^"\\]+|\\.)*+"'
 _NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_NUMBER = rf'\G((?:[^"\d-]+|{_STRING_TOKEN})*+)({_NUMBER_TOKEN})(?!\s*:)'
@@ -67,7 +71,7 @@ def parse(json: ColumnOrName) -> Column:
     # the second element proves that nothing follows the document.
     wrapped = F.concat(F.lit("["), apply_sql(without_bom(json), _MARK), F.lit(',"end"]'))
     return apply_sql(
-        F.from_json(wrapped, "array<string>", _STRICT),
+        F.from_json(wrapped, "array<string>", _OPTIONS),
         "values -> if(get(values, 1) = 'end', coalesce(values[0], 'null'), NULL)",
     )
 
@@ -92,7 +96,7 @@ def _read(node: ColumnOrName, path: tuple[str, ...], schema: str) -> Column:
     """
     for name in reversed(path):
         schema = f"struct<` {name}`:{schema}>"
-    value = F.from_json(node, schema, _STRICT)
+    value = F.from_json(node, schema, _OPTIONS)
     for name in path:
         value = value[f" {name}"]
     return value

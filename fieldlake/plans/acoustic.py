@@ -108,7 +108,7 @@ def acoustic_bundle_load(
     source: Source,
     destination: str | None = None,
     *,
-    table_prefix: str = "auditor2",
+    table_prefix: str = "acoustic",
 ) -> DataFrame:
     """Load each valid bundle into five project tables, with sites as points; return a row per cell.
 

@@ -1,10 +1,11 @@
 """Questions that field teams ask of alerts and observations."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import geo
-from fieldlake.functions.dates import strict_date
+from fieldlake.functions.dates import iso_timestamp, strict_date
+from fieldlake.functions.expressions import let, named
 from fieldlake.functions.text import finite
 from fieldlake.operators.patches import find_patches
 from fieldlake.operators.proximity import summarize_nearby
@@ -83,3 +84,36 @@ def gps_accuracy_quantiles(spark: SparkSession, source: Source) -> DataFrame:
             ),
         )
     )
+
+
+def track_effort(spark: SparkSession, source: Source) -> DataFrame:
+    """Sum up per project and month the live tracks, and the metres and seconds they cover.
+
+    Counts of observations mean little without the effort behind them. A track belongs to the month
+    in which it was created, and points without a valid position are skipped.
+    """
+    points = F.col("points")
+
+    def step_from(point: Column, index: Column) -> Column:
+        ends = [point, F.get(points, index + 1)]
+        return geo.great_circle_m(
+            *(end[axis] for end in ends for axis in ("longitude", "latitude"))
+        )
+
+    steps = F.transform(F.slice(points, 1, F.greatest(F.size(points) - 1, F.lit(0))), step_from)
+    times = F.transform(points, lambda it: F.unix_seconds(iso_timestamp(it["fix_time"])))
+    placed = F.filter("locations", lambda it: geo.on_earth(it["longitude"], it["latitude"]))
+    # Each version is measured before the shuffle, so that no list of points has to move.
+    tracks = current_documents(
+        Landing.of(spark, source).table("field_tracks").withColumn("points", placed),
+        "deleted",
+        F.trunc(strict_date(F.substring("created_at", 1, 10)), "month").alias("month"),
+        F.aggregate(steps, F.lit(0.0), lambda total, step: total + step).alias("metres"),
+        let(times, lambda it: F.array_max(it) - F.array_min(it)).alias("seconds"),
+    )
+    return (
+        tracks.where("deleted IS NOT TRUE AND month IS NOT NULL")
+        .groupBy("dataset_id", "month")
+        .agg(*named(tracks=F.count("*"), metres=F.sum("metres"), seconds=F.sum("seconds")))
+        .fillna(0)
+    )

@@ -16,6 +16,7 @@ from fieldlake.storage import stage
 
 DATA_SOURCE = "Local Contexts"
 
+# The lists of a label project, and the members of a label that are stored as they are.
 _CATEGORIES = {"BC": "bc_labels", "TK": "tk_labels"}
 _MEDIA_FIELDS = ("img_url", "svg_url", "audiofile")
 _COPIED_FIELDS = (

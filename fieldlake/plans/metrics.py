@@ -39,6 +39,7 @@ _APP_TABLES = {
     "slices": "superset__charts",
 }
 _ACTIVE_DAYS = 30
+_PULLED_TABLES = ("api_pages", "field_observations", "field_tracks", "forest_alerts")
 # 2**14 registers give a relative standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
@@ -154,6 +155,33 @@ def daily_metrics_snapshot(
     return snapshot
 
 
+def dataset_freshness(
+    spark: SparkSession, source: Source, *, today: date = DEFAULT_TODAY, quiet_after_days: int = 30
+) -> DataFrame:
+    """Tell when each pulled dataset last delivered, up to ``today``, and flag those gone quiet.
+
+    A scheduled pull that stops working lands nothing, so no load would ever report it.
+    """
+    landing = Landing.of(spark, source)
+    day = utc_date("landed_at").alias("day")
+    deliveries = union_all(landing.table(name).select("dataset_id", day) for name in _PULLED_TABLES)
+    last = (
+        deliveries.where(F.col("day") <= today)
+        .groupBy("dataset_id")
+        .agg(F.max("day").alias("last_landed"))
+    )
+    waited = F.datediff(F.lit(today), "last_landed")
+    return (
+        landing.table("datasets")
+        .where("blocked IS NOT TRUE AND source_kind NOT IN ('alerts', 'labels')")
+        .join(last, "dataset_id", "left")
+        .select(
+            "dataset_id", "source_kind", "table_name", "last_landed", waited.alias("days_since")
+        )
+        .withColumn("is_quiet", F.coalesce(waited > quiet_after_days, F.lit(True)))
+    )
+
+
 def lake_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Sum up the lake's files and bytes by top folder and file ending."""
     folder = F.regexp_extract("file_path", "^([^/]*+)/", 1)

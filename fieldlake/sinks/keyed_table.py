@@ -12,6 +12,10 @@ from fieldlake.storage import empty_frame
 _SNAPSHOT = "-snapshot"
 
 
+class ConcurrentCompaction(RuntimeError):
+    """A write and a compaction overlapped. The later one was abandoned, and can be run again."""
+
+
 class KeyedTable:
     """A table with a unique, non-null key, for one writer at a time.
 
@@ -45,10 +49,13 @@ class KeyedTable:
         return versions[max(snapshots, default=0) :]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a frame of key columns, only those found in it."""
+        """The current rows; with ``matching``, distinct values of key columns, only those."""
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            if matching is None:
+                return rows
+            # Unlike a semi-join, an inner join lets Spark broadcast whichever side is small.
+            return rows.join(matching, matching.columns).select(*rows.columns)
 
         versions = self._live_versions()
         if versions and (self._base is None or versions[0].endswith(_SNAPSHOT)):
@@ -72,6 +79,8 @@ class KeyedTable:
             self.compact()
         with self._versions.new() as folder:
             rows.write.parquet(folder)
+            if any(later.endswith(_SNAPSHOT) for later in self._versions.after(folder)):
+                raise ConcurrentCompaction(folder)
         return self._load(folder)
 
     def merge(
@@ -94,4 +103,7 @@ class KeyedTable:
         The snapshot is in key order, so Parquet statistics let a filter on the key skip most files.
         """
         with self._versions.new(_SNAPSHOT) as folder:
+            included = self._live_versions()
             self.read().orderBy(*self._key).write.parquet(folder)
+            if self._live_versions() != included:
+                raise ConcurrentCompaction(folder)

@@ -7,16 +7,20 @@ from fieldlake.functions import geo
 from fieldlake.functions.identifiers import folder_name
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
+def write_lines(lines: DataFrame, folder: str, compression: str = "none") -> None:
     """Write ``(dataset, line)`` rows below ``folder/dataset=NAME``; no rows give no files.
 
     Rebalancing gathers a small dataset into one file and splits a large one over many tasks.
     """
     placed = lines.select(folder_name("dataset").alias("dataset"), "line")
-    placed.hint("rebalance", "dataset").write.partitionBy("dataset").text(folder)
+    writer = placed.hint("rebalance", "dataset").write.option("zlib.compress.level", "BEST_SPEED")
+    writer.partitionBy("dataset").text(folder, compression)
 
 
 def write_geojson(features: DataFrame, folder: str) -> None:
-    """Write ``(dataset, row_id, geometry, properties)`` as GeoJSON with one feature per line."""
+    """Write ``(dataset, row_id, geometry, properties)`` as GeoJSON with one feature per line.
+
+    The files are gzipped: as plain text, features take some twenty times the room of their rows.
+    """
     line = geo.feature_json("row_id", geo.geometry_json("geometry"), F.to_json("properties"))
-    write_lines(features.select("dataset", line.alias("line")), folder)
+    write_lines(features.select("dataset", line.alias("line")), folder, "gzip")

@@ -24,6 +24,11 @@ class Versions:
         markers = Location(self._spark, self._folder).glob(f"[0-9]*-*/{_MARKER}")
         return [posixpath.dirname(marker) for marker in markers]
 
+    def after(self, version: str) -> list[str]:
+        """The finished versions that were begun after this one."""
+        name = posixpath.basename
+        return [later for later in self.complete() if name(later) > name(version)]
+
     def latest(self) -> str | None:
         return max(self.complete(), default=None)
 

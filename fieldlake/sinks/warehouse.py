@@ -65,7 +65,7 @@ class Warehouse:
         self._column_maps = column_maps.where("column_map IS NOT NULL")
 
     def rows(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows of all tables, or those whose table name or key is in ``matching``."""
+        """The current rows of all tables, or of the distinct names or keys in ``matching``."""
         return self._rows.read(matching).where("cells IS NOT NULL").select(*ROW_KEY, "cells")
 
     def tables(self) -> DataFrame:
@@ -108,6 +108,7 @@ class Warehouse:
         twice in a table, which saves the shuffles that merge such records.
         """
         rows = records.where(F.col("row_id") != "")
+        keys = rows.select(*ROW_KEY) if unique else rows.select(*ROW_KEY).distinct()
 
         def merged() -> DataFrame:
             if unique:
@@ -116,7 +117,7 @@ class Warehouse:
             return merge_repeated(rows, repeated)
 
         _, stored, rows = together(
-            self._spark, lambda: self.add_columns(records), lambda: self._look_up(records), merged
+            self._spark, lambda: self.add_columns(records), lambda: self._look_up(keys), merged
         )
         self._write_changes(rename_cells(rows, self.catalog()), stored)
 
@@ -132,14 +133,16 @@ class Warehouse:
         entries = union_all(declared).withColumn("original_column", F.col("sql_column"))
         new_entries = entries.join(self.catalog(), ["table_name", "original_column"], "left_anti")
         records = union_all(rows)
+        keys = records.select(*ROW_KEY)
         _, stored = together(
-            self._spark, lambda: self._extend_catalog(new_entries), lambda: self._look_up(records)
+            self._spark, lambda: self._extend_catalog(new_entries), lambda: self._look_up(keys)
         )
         self._write_changes(records, stored)
 
     def replace(self, tables: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the tables listed by ``table_name``, in one step."""
-        stored = self.rows(tables.select("table_name")).withColumnRenamed("cells", "stored_cells")
+        names = tables.select("table_name").distinct()
+        stored = self.rows(names).withColumnRenamed("cells", "stored_cells")
         new, old = F.col("cells"), F.col("stored_cells")
         changed = new.isNull() | old.isNull() | (F.map_entries(new) != F.map_entries(old))
         # A row that is no longer there is written with null cells, which hides it from readers.
@@ -159,13 +162,13 @@ class Warehouse:
             entries.write.parquet(folder)
         return self._spark.read.schema(CATALOG_SCHEMA).parquet(folder)
 
-    def _look_up(self, records: DataFrame) -> DataFrame:
-        """The stored rows that the records address.
+    def _look_up(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that have one of the distinct keys.
 
         Staged, their size is known: if they are few, the records meet them without being shuffled.
         """
-        stored = self.rows(records.select(*ROW_KEY).distinct())
-        tables = records.select("table_name").distinct().take(_MAX_TABLES_IN_FILTER + 1)
+        stored = self.rows(keys)
+        tables = keys.select("table_name").distinct().take(_MAX_TABLES_IN_FILTER + 1)
         if len(tables) <= _MAX_TABLES_IN_FILTER:
             stored = stored.where(F.col("table_name").isin([row.table_name for row in tables]))
         return stage(stored.withColumnRenamed("cells", "stored_cells"))

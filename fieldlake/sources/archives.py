@@ -8,12 +8,17 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from fieldlake.functions.text import from_base64
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import explode_numbered
 
-_MEMBERS = pa.list_(pa.struct({"member_path": pa.string(), "content": pa.binary()}))
+MEMBERS = pa.list_(pa.struct({"member_path": pa.string(), "content": pa.binary()}))
+
+# A Spark row ends at 2 GiB. An archive that unpacks to nearly that is refused, not left to fail the
+# job.
+_MAX_ROW_BYTES = 2_000_000_000
 
 # What damaged, encrypted and oddly compressed archives raise.
 _UNREADABLE = (
@@ -30,6 +35,8 @@ _UNREADABLE = (
 def _members(archive: bytes | None) -> list[tuple[str, bytes]] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(archive)) as opened:
+            if sum(member.file_size for member in opened.infolist()) > _MAX_ROW_BYTES:
+                return None
             return [(it.filename, opened.read(it)) for it in opened.infolist() if not it.is_dir()]
     except _UNREADABLE:
         return None
@@ -38,9 +45,9 @@ def _members(archive: bytes | None) -> list[tuple[str, bytes]] | None:
 def unzip(archive: Column) -> Column:
     """The files in an archive as ``struct<member_path, content>``; null unless all are readable."""
 
-    @F.arrow_udf("array<struct<member_path:string,content:binary>>")
+    @F.arrow_udf(from_arrow_type(MEMBERS))
     def unzip_members(archives: pa.Array) -> pa.Array:
-        return pa.array([_members(item.as_py()) for item in archives], _MEMBERS)
+        return pa.array([_members(item.as_py()) for item in archives], MEMBERS)
 
     return unzip_members(archive)
 

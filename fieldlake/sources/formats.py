@@ -13,6 +13,7 @@ from fieldlake.sources.geojson import is_collection
 TABULAR_FORMATS = ("csv", "json")
 UNREADABLE_FORMATS = ("xml", "unsupported")
 
+# The members by which a session backup is recognised.
 _SESSION_KEYS = ["sessionId", "schemaHash", "deviceId"]
 _NAMESPACES = xml.Shape(
     ArrayType(StringType()), lambda root: list(set(map(xml.NAMESPACE.read, root.iter())))

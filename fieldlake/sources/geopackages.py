@@ -1,10 +1,10 @@
 """The features of a GeoPackage: an SQLite file whose geometries are well-known binary."""
 
 import io
-import sqlite3
 import struct
 from collections.abc import Iterator
-from contextlib import closing
+
+from fieldlake.sources.sqlite_files import open_sqlite, table_rows
 
 LAYER_COLUMN = "__geopackage_layer"
 
@@ -52,10 +52,7 @@ def _geometry(blob: bytes | None) -> dict | None:
 
 def geopackage_features(package: bytes) -> Iterator[tuple[dict, dict]]:
     """Geometry and properties of every feature that has a geometry, layer by layer."""
-    with closing(sqlite3.connect(":memory:")) as file:
-        # Bytes 18 and 19 may ask for a write-ahead log, which a copy in memory cannot have.
-        file.deserialize(package[:18] + b"\x01\x01" + package[20:])
-        file.row_factory = sqlite3.Row
+    with open_sqlite(package) as file:
         layers = file.execute(
             """SELECT table_name, column_name FROM gpkg_geometry_columns
                WHERE table_name IN (SELECT name FROM sqlite_master WHERE type = 'table')
@@ -64,7 +61,6 @@ def geopackage_features(package: bytes) -> Iterator[tuple[dict, dict]]:
         for layer, geometry_column in layers.fetchall():
             listed = file.execute("SELECT name FROM pragma_table_info(?) WHERE NOT pk", [layer])
             names = [name for (name,) in listed if name.lower() != geometry_column.lower()]
-            quoted = layer.replace('"', '""')
-            for row in file.execute(f'SELECT * FROM "{quoted}"'):
+            for row in table_rows(file, layer):
                 if geometry := _geometry(row[geometry_column]):
                     yield geometry, {name: row[name] for name in names} | {LAYER_COLUMN: layer}

@@ -9,6 +9,7 @@ from fieldlake.functions.text import empty_to_null, strip, to_double
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import explode_numbered
 
+# The columns that each level of the hierarchy gives, and where they lie in the XML.
 _MEMBER = xml.record(given=xml.attribute("givenName"), family=xml.attribute("familyName"))
 _PATROL = {
     "patrol_id": xml.attribute("id"),

@@ -8,8 +8,18 @@ from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.text import from_base64, has_ending, last_segment
 from fieldlake.storage import Location, stage
 
-# Files with these endings are carried as base64.
-BINARY_ENDINGS = ("zip", "kmz", "xlsx", "xls", "gpkg", "shp", "dbf", "tif", "tiff")
+# Archives, binary tables and layers, and media are carried as base64.
+BINARY_ENDINGS = (
+    *("zip", "kmz"),
+    *("xlsx", "xls", "ddb", "tdb", "gpkg", "shp", "dbf"),
+    *("tif", "tiff", "jpg", "jpeg", "png", "wav", "flac", "mp3", "m4a", "mp4"),
+)
+
+
+def landed_text(path: str, content: str) -> Column:
+    """Bytes as ``file_text``. Text that is not UTF-8 is null, so that jobs quarantine it."""
+    text = F.try_validate_utf8(F.col(content).cast("string"))
+    return F.when(has_ending(path, *BINARY_ENDINGS), F.base64(content)).otherwise(text)
 
 
 def landed_bytes(path: str) -> Column:
@@ -19,15 +29,12 @@ def landed_bytes(path: str) -> Column:
 
 
 def _read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at a path, pattern or folder. Text that is not UTF-8 is null."""
+    """The files at a path, pattern or folder; ``file_path`` is relative to the folder."""
     location = Location(spark, path)
     if location.is_folder():
         file_path = F.substr("path", F.lit(len(location.uri()) + 2))
     else:
         file_path = last_segment("path")
-    file_text = F.when(has_ending("path", *BINARY_ENDINGS), F.base64("content")).otherwise(
-        F.try_validate_utf8(F.col("content").cast("string"))
-    )
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(
         "path",
@@ -35,14 +42,15 @@ def _read_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.md5("content").alias("md5_hex"),
         F.col("modificationTime").alias("landed_at"),
-        file_text.alias("file_text"),
+        landed_text("path", "content").alias("file_text"),
     )
 
 
-def _in_path_order(files: DataFrame, number: str) -> DataFrame:
-    """Add a unique number that rises with the path. Only the paths are sorted, not the contents."""
-    paths = files.select("path").orderBy("path")
-    return files.join(stage(paths.withColumn(number, F.monotonically_increasing_id() + 1)), "path")
+def number_files(files: DataFrame, *order: str) -> DataFrame:
+    """Add a ``file_id`` that rises with the unique ``order``. The contents are not sorted."""
+    in_order = files.select(*order).orderBy(*order)
+    numbers = stage(in_order.withColumn("file_id", F.monotonically_increasing_id() + 1))
+    return files.join(numbers, list(order))
 
 
 def read_uploads(
@@ -64,7 +72,7 @@ def read_uploads(
         "lon_column": lon_column,
         "lat_column": lat_column,
     }
-    return _in_path_order(_read_files(spark, path), "file_id").select(
+    return number_files(_read_files(spark, path), "path").select(
         "file_id",
         F.lit(1).cast("bigint").alias("upload_id"),
         *(F.lit(value).cast("string").alias(name) for name, value in options.items()),

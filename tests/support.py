@@ -1,5 +1,6 @@
 """Helpers for building small landing zones and for looking at what jobs wrote."""
 
+import gzip
 import json
 from collections import defaultdict
 from pathlib import Path
@@ -60,7 +61,7 @@ def written_json(folder):
     """The lines of the latest version of a line-based output, parsed, by the folder they are in."""
     found = {}
     for file in sorted(versions(folder)[-1].rglob("part-*")):
-        lines = file.read_text(encoding="utf-8").split("\n")[:-1]
+        lines = (gzip.decompress if file.suffix == ".gz" else bytes)(file.read_bytes()).splitlines()
         found.setdefault(file.parent.name.removeprefix("dataset="), []).extend(
             map(json.loads, lines)
         )

@@ -1,7 +1,10 @@
 """The command line, job parameters, and input that is missing or empty."""
 
+import base64
 import inspect
+import sqlite3
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from datetime import date
 
 import pytest
@@ -14,7 +17,7 @@ from fieldlake.plans.metrics import daily_metrics_snapshot
 from fieldlake.plans.tabular_uploads import form_export_import
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import SCHEMAS
-from tests.awkward_rows import awkward_rows
+from tests.awkward_rows import awkward_rows, zipped
 from tests.support import land, written_rows
 
 
@@ -54,6 +57,33 @@ def test_a_folder_is_one_bundle(main, tmp_path):
     assert verdict["missing_tables"] == "deployments, human_readable_labels, sound_file_summary"
 
 
+def test_a_zipped_sqlite_catalog_loads_like_its_csv_export(main, spark, tmp_path):
+    with closing(sqlite3.connect(":memory:")) as catalog:
+        catalog.executescript(
+            """CREATE TABLE DataTable (Id INTEGER PRIMARY KEY, SpeciesSeen, Note);
+               INSERT INTO DataTable VALUES (7, 'tapir, "young"', NULL);
+               CREATE TABLE MarkersTable (Id); INSERT INTO MarkersTable VALUES (1);"""
+        )
+        content = catalog.serialize()
+    members = {"Data.ddb": content, "Backups/Data.ddb": content, "ridge/1.jpg": b"\xff\xd8"}
+    (tmp_path / "cameras.zip").write_bytes(base64.b64decode(zipped(members)))
+    assert (
+        main(
+            "camera_catalog_load",
+            "--files",
+            tmp_path / "cameras.zip",
+            "--unpack",
+            "--target",
+            "ridge",
+        )
+        == 0
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "out/warehouse"))
+    assert warehouse.tables().collect() == [("ridge_data", 1)]
+    assert warehouse.table("ridge_data").collect() == [("7", None, 'tapir, "young"')]
+    assert [file.read_bytes() for file in tmp_path.glob("out/lake/**/1.jpg")] == [b"\xff\xd8"]
+
+
 def test_a_bucket_folder_is_synced_against_a_lake_folder(main, tmp_path):
     files = {"same.geojson": b"{}", "other.geojson": b"[]", "new.tif": b"\xff" * 100}
     lake = tmp_path / "out/lake"

@@ -1,9 +1,10 @@
 import random
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
-from fieldlake.sinks.keyed_table import KeyedTable
+from fieldlake.sinks.keyed_table import ConcurrentCompaction, KeyedTable
 from fieldlake.sinks.warehouse import ROWS_SCHEMA, Warehouse
 from fieldlake.sources.plain_files import as_stored_rows
 from tests.support import written_rows
@@ -117,3 +118,16 @@ def test_random_batches_end_as_if_applied_one_record_at_a_time(spark, warehouse)
 
     stored = {row.pop("_id"): filled(row) for row in content(warehouse)}
     assert stored == {row_id: filled(cells) for row_id, cells in expected.items()}
+
+
+def test_a_write_that_a_compaction_overtakes_fails_instead_of_vanishing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], spark.range(1))
+
+    def write_slowly(folder):
+        spark.range(1, 2).write.parquet(folder)
+        table.compact()
+
+    with pytest.raises(ConcurrentCompaction):
+        table.put(SimpleNamespace(write=SimpleNamespace(parquet=write_slowly)))
+    table.put(spark.range(1, 2))
+    assert sorted(table.read().collect()) == [(0,), (1,)]
