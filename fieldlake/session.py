@@ -9,6 +9,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when the next step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share their writing steps, and a load alone generates more classes than the default
+    # 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

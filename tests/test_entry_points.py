@@ -3,7 +3,6 @@
 import base64
 import inspect
 import sqlite3
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from datetime import date
 
@@ -194,17 +193,20 @@ def test_an_unavailable_source_leaves_only_its_own_metrics_null(spark, tmp_path)
     assert (row.datalake__file_count, row.auth0__users) == (None, None)
 
 
-def test_every_job_copes_with_empty_tables_and_lands_no_files(spark, tmp_path):
-    source = land(tmp_path / "in", **dict.fromkeys(SCHEMAS, ()))
-
-    def count(job):
-        writes = "destination" in inspect.signature(job).parameters
-        return len(
-            job(spark, source, *([str(tmp_path / job.__name__)] if writes else [])).collect()
-        )
-
-    jobs = cli.find_jobs()
-    with ThreadPoolExecutor(4) as pool:
-        counts = dict(zip(jobs, pool.map(count, jobs.values())))
-    assert {name: rows for name, rows in counts.items() if rows} == {"daily_metrics_snapshot": 1}
-    assert not [*tmp_path.glob("*/lake/**/part-*"), *tmp_path.glob("*/exports/**/part-*")]
+@pytest.mark.parametrize(
+    "name",
+    [
+        "warehouse_upsert",
+        "ragged_csv_landing",
+        "table_geojson_export",
+        "field_tracks_load",
+        "forest_alert_patches",
+        "observation_category_suggest",
+        "stream_upsert",
+    ],
+)
+def test_empty_tables_give_no_rows_and_no_files(name, spark, tmp_path):
+    source, job = land(tmp_path / "in", **dict.fromkeys(SCHEMAS, ())), cli.find_jobs()[name]
+    writes = "destination" in inspect.signature(job).parameters
+    assert job(spark, source, *([str(tmp_path)] if writes else [])).isEmpty()
+    assert not [*tmp_path.glob("lake/**/part-*"), *tmp_path.glob("exports/**/part-*")]

@@ -77,7 +77,7 @@ def random_json(dice, depth=3):
     return "{" + ",".join(f"{key} : {random_json(dice, depth - 1)}" for key in keys) + " }"
 
 
-def test_json_survives_the_round_trip_as_written(evaluate):
+def test_json_comes_back_as_written(evaluate):
     dice = random.Random(1)
     documents = [random_json(dice) for _ in range(3000)]
     written = evaluate(lambda it: json_nodes.compact(json_nodes.parse(it)), documents)
