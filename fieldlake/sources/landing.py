@@ -49,9 +49,9 @@ SCHEMAS = {
     "lake_files": "file_path string, size_bytes bigint, md5_hex string, modified_at timestamp",
 }
 
-# Parsing a document costs far more than moving it. A table of documents that lies in too few row
-# groups to occupy the cluster is therefore dealt out over the cores first.
-_DOCUMENT_TABLES = ("api_pages", "upload_files", "bucket_objects")
+# Working on a row of these tables costs far more than moving it. If one of them lies in too few row
+# groups to occupy the cluster, it is therefore dealt out over the cores first.
+_HEAVY_TABLES = ("api_pages", "upload_files", "bucket_objects", "warehouse_rows", "field_tracks")
 _WORTH_SHARING_BYTES = 2 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -77,6 +77,14 @@ class Landing:
             raise ValueError(f"This job reads the table {name}, but no landing folder was given.")
         return f"{self._folder}/{name}.parquet"
 
+    def _shared_out(self, name: str, rows: DataFrame) -> DataFrame:
+        if name not in _HEAVY_TABLES:
+            return rows
+        cores = self.spark.sparkContext.defaultParallelism
+        files, size = Location(self.spark, self._path(name)).files_and_bytes()
+        too_few = files < cores and _WORTH_SHARING_BYTES < size < cores * _ROW_GROUP_BYTES
+        return rows.repartition(cores) if too_few else rows
+
     def has(self, name: str) -> bool:
         if name in self._frames:
             return True
@@ -85,13 +93,9 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        if name in _DOCUMENT_TABLES:
-            cores = self.spark.sparkContext.defaultParallelism
-            files, size = Location(self.spark, self._path(name)).files_and_bytes()
-            if files < cores and _WORTH_SHARING_BYTES < size < cores * _ROW_GROUP_BYTES:
-                return rows.repartition(cores, rows.columns[0])
-        return rows
+        return self._shared_out(
+            name, self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        )
 
     def stream(self, name: str, files_per_increment: int | None = None) -> DataFrame:
         """The table as a stream of the files that are added to it."""
@@ -100,7 +104,7 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", files_per_increment)
         # Written as a pattern, the path may be a single file as well as a folder.
         folder, _, table = self._path(name).rpartition("/")
-        return reader.parquet(f"{folder}/{{{table}}}")
+        return self._shared_out(name, reader.parquet(f"{folder}/{{{table}}}"))
 
     def datasets(self, kind: str) -> DataFrame:
         """The configured sources of one kind."""

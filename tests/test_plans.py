@@ -1,5 +1,6 @@
 """Properties of physical plans on which the cost of a job at scale depends."""
 
+import random
 import re
 
 import pytest
@@ -11,7 +12,9 @@ from fieldlake.plans.naming import normalize_identifiers
 from fieldlake.plans.page_audit import page_pull_audit
 from fieldlake.plans.patrols import patrol_attributes
 from fieldlake.plans.surveys import repeat_group_flatten
+from fieldlake.sources.landing import Landing
 from fieldlake.storage import scratch_folder, stage
+from tests.support import land
 
 
 @pytest.fixture
@@ -58,6 +61,15 @@ def test_a_hot_table_is_split_when_the_catalog_is_too_large_to_broadcast(plan_of
     assert "skew=true" in plan_of(filled)
 
 
+def test_a_table_of_documents_in_one_file_is_shared_out(spark, tmp_path):
+    dice = random.Random(1)
+    files = [{"file_id": n, "file_text": dice.randbytes(10_000).hex()} for n in range(300)]
+    uploads = Landing(spark, land(tmp_path, upload_files=files)).uploads()
+    shares = [row[1] for row in uploads.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 300
+    assert len(shares) == spark.sparkContext.defaultParallelism
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     folder = scratch_folder(spark, "label")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
