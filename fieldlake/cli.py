@@ -23,6 +23,7 @@ _UPLOAD_OPTIONS = ("data_source", "id_column", "lon_column", "lat_column")
 # How a job's keyword arguments are read, by their annotation. Others can be set from Python only.
 _OPTION_TYPES = {
     str: {},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from fieldlake.functions import cells
 from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.identifiers import MAX_NAME_LENGTH, column_name
+from fieldlake.operators.latest import sortable
 
 _SUFFIX = "_%03d"
 _STEM_LENGTH = MAX_NAME_LENGTH - len(_SUFFIX % 1)
@@ -81,12 +82,13 @@ def rename_cells(records: DataFrame, mapping: DataFrame) -> DataFrame:
     Should a stored mapping send two keys to one column, the later entry wins.
     """
     pairs = F.collect_list(cells.entry(F.col("original_column"), F.col("sql_column")))
+    # Grouped by more than the join key, this side is shuffled anew if it is too large to broadcast.
+    # Only then can Spark split a hot table in the join.
     renames = (
         mapping.where("original_column != sql_column")
-        .groupBy("table_name")
+        .groupBy(*sortable(["table_name"]))
         .agg(cells.from_entries(pairs).alias("_renames"))
-        # Spark splits a hot table in the join below only if this side is shuffled for it as well.
-        .hint("rebalance")
+        .select("table_name", "_renames")
     )
 
     renamed = cells.from_entries(F.expr(_RENAMED_ENTRIES))

@@ -1,8 +1,10 @@
 """Categories suggested from the notes of observations."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.functions.expressions import named
 from fieldlake.functions.text import is_blank
 from fieldlake.operators import text_classifier
 from fieldlake.run import Run
@@ -36,34 +38,34 @@ def _noted_observations(landing: Landing) -> DataFrame:
     )
 
 
+def _suggest(run: Run, model: PipelineModel, observations: DataFrame) -> DataFrame:
+    predicted = text_classifier.predict(model, observations, "notes", "suggested")
+    suggestions = stage(predicted.drop("notes"))
+    is_right = (F.col("suggested") == F.col("category")).cast("double")
+    figures = named(test_rows=F.count("*"), accuracy=F.avg(is_right))
+    run.report(suggestions.where("split = 'test'").agg(*figures), "accuracy")
+    return suggestions
+
+
 def observation_category_suggest(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None, *, retrain: bool = True
 ) -> DataFrame:
-    """Suggest a category for every live observation with notes, above all for those that have none.
+    """Suggest a category for every live observation with notes, above all for those without one.
 
-    The model is saved for ``PipelineModel.load``, and its accuracy on held-out rows is reported.
+    The model is saved, and its accuracy on held-out rows is reported. Without ``retrain``, the last
+    saved model is used if there is one.
     """
     run = Run(spark, "observation_category_suggest", source, destination)
-    observations = stage(_noted_observations(run.landing))
+    observations, models = stage(_noted_observations(run.landing)), run.versions("state", "model")
+    if not retrain and (saved := models.latest()):
+        return _suggest(run, PipelineModel.load(saved), observations)
     examples = observations.where("split = 'train'")
     if examples.isEmpty():
         return observations.drop("notes").withColumn("suggested", F.lit(None).cast("string"))
     model = text_classifier.train(examples, "notes", "category")
 
     def save() -> None:
-        with run.versions("state", "model").new() as folder:
+        with models.new() as folder:
             model.save(folder)
 
-    def suggest() -> DataFrame:
-        suggestions = stage(
-            text_classifier.predict(model, observations, "notes", "suggested").drop("notes")
-        )
-        is_right = (F.col("suggested") == F.col("category")).cast("double")
-        held_out = suggestions.where("split = 'test'")
-        run.report(
-            held_out.agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")),
-            "accuracy",
-        )
-        return suggestions
-
-    return run.together(suggest, save)[0]
+    return run.together(lambda: _suggest(run, model, observations), save)[0]

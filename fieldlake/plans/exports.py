@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from fieldlake.functions import geo, json_nodes
 from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.expressions import let, named
+from fieldlake.functions.identifiers import folder_name
 from fieldlake.operators.changes import columns_of
 from fieldlake.operators.projection import table_cells
 from fieldlake.run import Run
+from fieldlake.sinks.feature_collections import FEATURES_PER_PART, as_collections
 from fieldlake.sources.landing import Source
 from fieldlake.storage import stage
 
@@ -76,17 +78,28 @@ def _features(rows: DataFrame) -> DataFrame:
     )
 
 
+def _export_collections(run: Run, lines: DataFrame) -> None:
+    sizes = lines.groupBy("dataset").agg(F.ceil(F.count("*") / FEATURES_PER_PART).alias("parts"))
+    placed = lines.join(stage(sizes), "dataset").withColumns(
+        {"folder": folder_name("dataset"), "part": F.pmod(F.xxhash64("position"), F.col("parts"))}
+    )
+    with run.versions("exports", "collections").new() as folder:
+        run.land_files(as_collections(placed), folder)
+
+
 def table_geojson_export(
     spark: SparkSession,
     source: Source,
     destination: str | None = None,
     *,
     tables: list[str] | None = None,
+    collections: bool = False,
 ) -> DataFrame:
     """Export the given tables, or all, as GeoJSON features; return their geometry and properties.
 
     Every feature has all other columns of its table as properties. A row whose stored geometry is
-    missing or broken becomes a feature with a null geometry.
+    missing or broken becomes a feature with a null geometry. Features are written one per line, or
+    with ``collections`` as feature collections.
     """
     run = Run(spark, "table_geojson_export", source, destination)
     rows = run.warehouse.rows()
@@ -94,5 +107,9 @@ def table_geojson_export(
         rows = rows.where(F.col("table_name").isin(tables))
     features = stage(_features(rows))
     line = geo.feature_json("feature_id", F.col("geometry"), F.col("properties"))
-    run.land_lines(features.select(*named(dataset="table_name", line=line)), "geojson", "exports")
+    lines = features.select(*named(dataset="table_name", position="feature_id", line=line))
+    if collections:
+        _export_collections(run, lines)
+    else:
+        run.land_lines(lines, "geojson", "exports")
     return features

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import cells, geo, json_nodes
-from fieldlake.functions.expressions import collect_in_order
+from fieldlake.functions.expressions import named
 from fieldlake.functions.identifiers import folder_name
 from fieldlake.functions.text import has_ending, stem
 from fieldlake.operators.ordered import with_offset
 from fieldlake.operators.projection import explode_numbered
 from fieldlake.run import Run
+from fieldlake.sinks.feature_collections import FEATURES_PER_PART, as_collections
 from fieldlake.sources.geojson import feature_columns
 from fieldlake.sources.geopackages import LAYER_COLUMN
 from fieldlake.sources.landing import Source
 from fieldlake.storage import stage
 
-FEATURES_PER_COLLECTION = 20_000
-
 
 def _layer_features(files: DataFrame) -> DataFrame:
     """The features that have a geometry, with ``place_in_layer`` and ``layer_size``."""
@@ -41,17 +40,13 @@ def _collections(features: DataFrame) -> DataFrame:
     number = F.col("feature_no")
     shape = geo.geometry_json("geometry")
     feature = geo.feature_json(number.cast("string"), shape, F.to_json("properties"))
-    listed = collect_in_order(feature, number)
-    content = F.format_string('{"type":"FeatureCollection","features":%s}', geo.json_array(listed))
-    part = F.floor((number - 1) / FEATURES_PER_COLLECTION).alias("part")
-    path = F.format_string(
-        "%s/%d/part-%05d.geojson", folder_name("target_name"), "upload_id", "part"
-    )
-    return (
-        features.groupBy("target_name", "upload_id", part)
-        .agg(content.alias("content"))
-        .select(path.alias("path"), "content")
+    placed = named(
+        folder=F.concat_ws("/", folder_name("target_name"), "upload_id"),
+        part=F.floor((number - 1) / FEATURES_PER_PART),
+        position=number,
+        line=feature,
     )
+    return as_collections(features.select(*placed))
 
 
 def layered_dataset_union(

@@ -1,0 +1,18 @@
+"""GeoJSON feature collections, for tools that cannot read one feature per line."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldlake.functions import geo
+from fieldlake.functions.expressions import collect_in_order
+
+# A collection is one value in one task, so a dataset is cut into parts of about this size.
+FEATURES_PER_PART = 20_000
+
+
+def as_collections(features: DataFrame) -> DataFrame:
+    """A ``(path, content)`` file per ``folder`` and ``part``, of each ``line`` by ``position``."""
+    listed = geo.json_array(collect_in_order("line", "position"))
+    content = F.format_string('{"type":"FeatureCollection","features":%s}', listed)
+    path = F.format_string("%s/part-%05d.geojson", "folder", "part")
+    return features.groupBy(path.alias("path")).agg(content.alias("content"))

@@ -5,6 +5,8 @@ them needs no loop over tables, and a new column rewrites nothing. A catalog bes
 good, which source key went to which column and the column's type.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,8 +75,8 @@ class Warehouse:
         return self.rows().groupBy("table_name").agg(F.count("*").alias("stored_rows"))
 
     def catalog(self) -> DataFrame:
-        stored = _catalog_of(self._column_maps)
-        added = self._catalog.complete()
+        """Each table's ``original_column`` with its ``sql_column`` and ``data_type``."""
+        stored, added = self._stored_catalog, self._catalog.complete()
         if not added:
             return stored
         return stored.unionByName(self._spark.read.schema(CATALOG_SCHEMA).parquet(*added))
@@ -114,7 +116,7 @@ class Warehouse:
             if unique:
                 return rows
             repeated = stage(rows.groupBy(*ROW_KEY).count().where("count > 1").drop("count"))
-            return merge_repeated(rows, repeated)
+            return rows if repeated.isEmpty() else merge_repeated(rows, repeated)
 
         _, stored, rows = together(
             self._spark, lambda: self.add_columns(records), lambda: self._look_up(keys), merged
@@ -152,6 +154,10 @@ class Warehouse:
         """Rewrite all tables as one snapshot, to keep reads fast after many writes."""
         self._rows.compact()
 
+    @cached_property
+    def _stored_catalog(self) -> DataFrame:
+        return _catalog_of(self._column_maps)
+
     def _new_entries(self, records: DataFrame) -> DataFrame:
         named = name_new_keys(records, self.catalog(), self._column_maps.select("table_name"))
         return named.withColumn("data_type", F.lit("string"))

@@ -2,6 +2,7 @@
 
 import base64
 import inspect
+import json
 import sqlite3
 from contextlib import closing
 from datetime import date
@@ -111,6 +112,25 @@ def test_a_bucket_folder_is_synced_against_a_lake_folder(main, tmp_path):
     assert {it.name.removeprefix("x_k."): it.read_bytes() for it in mirror.rglob("x_k.*")} == files
 
 
+def test_chosen_tables_can_be_exported_as_feature_collections(main, landing, tmp_path):
+    assert (
+        main(
+            "table_geojson_export",
+            "--source",
+            landing,
+            "--tables",
+            "odd_12",
+            "absent",
+            "--collections",
+        )
+        == 0
+    )
+    (file,) = tmp_path.glob("out/exports/**/*.geojson")
+    features = json.loads(file.read_bytes())["features"]
+    assert [feature["id"] for feature in features] == ["a", "b", "bare", "c", "d", "e", "f"]
+    assert features[0]["geometry"]["coordinates"] == [1.5, 0.00001]
+
+
 def test_a_wrong_source_folder_is_an_error_and_not_an_empty_warehouse(main, tmp_path):
     with pytest.raises(FileNotFoundError):
         main("warehouse_export_all", "--source", tmp_path / "misspelt")

@@ -9,11 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fieldlake.operators import text_classifier
+from fieldlake.plans.category_suggestions import observation_category_suggest
 from fieldlake.plans.metrics import column_profile_approx
 from fieldlake.sources.landing import Landing
 from tests.models.common import dig, once
 from tests.models.field_mapping import presets
-from tests.support import versions, written_rows
+from tests.support import assert_same_rows, land, versions, written_rows
 
 
 def live_observations(tables):
@@ -101,3 +102,32 @@ def test_category_suggestions_beat_the_commonest_category_on_held_out_rows(outco
         text_classifier.predict(model, notes, "notes", "guess").select("guess").distinct().count()
         == 1
     )
+
+
+def test_a_later_run_can_use_the_saved_model(outcome_of, spark, landing):
+    first = outcome_of("observation_category_suggest")
+    again = observation_category_suggest(spark, landing, first.run.destination, retrain=False)
+    assert_same_rows(again.collect(), first.rows)
+    assert len(versions(first.folder("state", "model"))) == 1
+
+
+def test_a_single_known_category_is_suggested_for_everything(spark, tmp_path):
+    project = {
+        "dataset_id": 1,
+        "definition_json": '{"presets": [{"docId": "p", "name": "Spring"}]}',
+    }
+    observations = [
+        {
+            "seq": 1,
+            "dataset_id": 1,
+            "doc_id": "a",
+            "tags": {"notes": "water"},
+            "preset_doc_id": "p",
+        },
+        {"seq": 2, "dataset_id": 1, "doc_id": "b", "tags": {"notes": "?!"}},
+    ]
+    source = land(tmp_path, datasets=[project], field_observations=observations)
+    assert (
+        [row.suggested for row in observation_category_suggest(spark, source).collect()]
+        == ["Spring"] * 2
+    )
