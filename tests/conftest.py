@@ -89,3 +89,10 @@ def outcome_of(request, spark, landing, tmp_path_factory):
             start(item.callspec.params["job"])
     yield lambda name: start(name).result()
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_jobs_early(request):
+    """Let the shared runs proceed in the background while earlier tests do their own small work."""
+    if any("outcome_of" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("outcome_of")

@@ -1,5 +1,6 @@
 """The change-alert jobs over several runs. The alerts and images are made up."""
 
+import threading
 from datetime import date
 
 import pytest
@@ -28,6 +29,18 @@ def monthly_total(seq, total):
     }
 
 
+def stop_at(patch, owner, name):
+    """Make a method fail in this thread only; the jobs of other tests run in the background."""
+    method, thread = getattr(owner, name), threading.current_thread()
+
+    def stop(*arguments):
+        if threading.current_thread() is thread:
+            raise InterruptedError
+        return method(*arguments)
+
+    patch.setattr(owner, name, stop)
+
+
 def test_stops_neither_lose_nor_double_a_notification(spark, tmp_path, monkeypatch):
     alerts = collection(
         feature('"id": "a", "year_detec": "2025", "month_detec": "05", "day_detec": "03"')
@@ -41,12 +54,9 @@ def test_stops_neither_lose_nor_double_a_notification(spark, tmp_path, monkeypat
     )
     run = Run(spark, "alert_download_post_notify", source, str(tmp_path / "out"))
 
-    def stop(*_):
-        raise InterruptedError
-
     for step in ((Warehouse, "upsert_typed"), (Mirror, "record")):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(*step, stop)
+            stop_at(patch, *step)
             alert_download_post_notify(spark, source, run.destination)
 
     # A restated total is an update, which notifies nobody.
