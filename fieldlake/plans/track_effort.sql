@@ -7,10 +7,9 @@ WITH newest AS (
 points AS (
     SELECT
         seq,
-        radians(fix.longitude) AS lon,
-        radians(fix.latitude) AS lat,
-        lag(radians(fix.longitude)) OVER walked AS last_lon,
-        lag(radians(fix.latitude)) OVER walked AS last_lat,
+        radians(fix.longitude - lag(fix.longitude) OVER walked) AS across,
+        radians(fix.latitude - lag(fix.latitude) OVER walked) AS along,
+        cos(radians(fix.latitude)) * cos(radians(lag(fix.latitude) OVER walked)) AS narrowing,
         epoch_us(TRY_CAST(fix.fix_time AS TIMESTAMPTZ)) // 1000000 AS moment
     FROM (SELECT seq, unnest(locations) AS fix, generate_subscripts(locations, 1) AS place FROM newest)
     WHERE abs(fix.longitude) <= 180 AND abs(fix.latitude) <= 90
@@ -19,9 +18,8 @@ points AS (
 measured AS (
     SELECT
         seq,
-        sum(2 * 6371000 * asin(sqrt(
-            pow(sin((lat - last_lat) / 2), 2) + cos(lat) * cos(last_lat) * pow(sin((lon - last_lon) / 2), 2)
-        ))) AS walked_m,
+        sum(2 * 6371000 * asin(sqrt(pow(sin(along / 2), 2) + narrowing * pow(sin(across / 2), 2))))
+            AS walked_m,
         max(moment) - min(moment) AS walked_s
     FROM points
     GROUP BY seq
