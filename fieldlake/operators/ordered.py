@@ -18,6 +18,7 @@ def with_previous(
     frame: DataFrame, keys: Sequence[str], order: str, value: str, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
     """Add ``previous``: the ``value`` of the key's preceding row, null for its first row."""
+    # The hash changes no group. It only gives the sort a first column that tells keys apart.
     keys = [F.xxhash64(*keys), *keys]
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -83,12 +83,11 @@ def _warehouse_metrics(run: Run) -> DataFrame:
 
 def _lake_metrics(run: Run) -> DataFrame:
     size = F.col("size_bytes")
+    mapping_size = F.when(F.col("file_path").startswith("comapeo"), size)
     return run.landing.table("lake_files").agg(
         F.count("*").alias("datalake__file_count"),
         _megabytes(_total(size)).alias("datalake__data_size_mb"),
-        _megabytes(_total(F.when(F.col("file_path").startswith("comapeo"), size))).alias(
-            "comapeo__data_size_mb"
-        ),
+        _megabytes(_total(mapping_size)).alias("comapeo__data_size_mb"),
     )
 
 
@@ -102,11 +101,10 @@ def _user_metrics(run: Run, today: date) -> DataFrame:
         to_integer(user["logins_count"]).alias("logins"),
         "position",
     )
+    is_active = F.col("last_seen") >= today - timedelta(_ACTIVE_DAYS)
     return latest(listed.where("user_id IS NOT NULL"), ["user_id"], "position").agg(
         F.count("*").alias("auth0__users"),
-        F.count_if(F.col("last_seen") >= today - timedelta(_ACTIVE_DAYS)).alias(
-            "auth0__users_signed_in_past_30_days"
-        ),
+        F.count_if(is_active).alias("auth0__users_signed_in_past_30_days"),
         _total("logins").alias("auth0__logins"),
     )
 

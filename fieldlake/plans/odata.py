@@ -38,6 +38,7 @@ def odata_submissions_load(
         lambda numbers: geo.place(F.get(numbers, 0), F.get(numbers, 1)),
     )
     id_key = F.when(is_empty(answers[_API_ID]), _EXPORT_ID).otherwise(_API_ID)
+    fields = F.map_filter(answers, lambda key, _: key != id_key)
     tags = cells.of(data_source=F.lit(ODATA_SOURCE), dataset_name="source_key")
     attachments = json_nodes.number(json_nodes.member(nodes["__system"], "attachmentsPresent"))
     submissions = stage(
@@ -47,9 +48,7 @@ def odata_submissions_load(
         .select(
             *RECORD_KEY,
             "table_name",
-            cells.override(
-                F.map_filter(answers, lambda key, _: key != id_key), tags
-            ).alias("cells"),
+            cells.override(fields, tags).alias("cells"),
             "place.*",
             is_true(attachments != 0).alias("has_attachments"),
             "position",

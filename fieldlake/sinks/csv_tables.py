@@ -32,11 +32,10 @@ def _layouts(rows: DataFrame, id_column: str, file_bytes: int) -> DataFrame:
     )
     size = F.coalesce(F.sum("bytes"), F.lit(0)) + F.max("rows") * F.count("*")
     cores = F.lit(rows.sparkSession.sparkContext.defaultParallelism)
+    files = F.greatest(size / file_bytes, F.least(size / _SMALLEST_SHARE, cores))
     return per_column.groupBy("dataset").agg(
         F.array_remove(F.sort_array(F.collect_list("key")), id_column).alias("columns"),
-        F.ceil(
-            F.greatest(size / file_bytes, F.least(size / _SMALLEST_SHARE, cores))
-        ).alias("files"),
+        F.ceil(files).alias("files"),
     )
 
 
