@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from fieldlake.functions.expressions import named
 from fieldlake.llm import decontamination, quality, url_filter
 from fieldlake.llm.frames import read_table
+from fieldlake.llm.jaccard_join import JaccardJoin
+from fieldlake.llm.shingles import Similarity
 
 # The crawl's allow and block list: host, path, verdict.
 URL_RULES = (
@@ -32,6 +34,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group, where links share 85 % of their four-word shingles."""
+    join = JaccardJoin(read_table(spark, folder, "documents"), Similarity(words=4, percent=85))
+    return join.components().select("doc_id", "n_shingles", "component_id")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in ten-word windows of the benchmark, and of which items."""
     found = decontamination.find_contamination(
