@@ -22,7 +22,8 @@ from fieldlake.storage import Location
 _BAD_NAME_ERRORS = (errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR)
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+def file_system_of(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a URI as Hadoop spells it."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
@@ -56,7 +57,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     uri = Location(files.sparkSession, folder).uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(uri)
+        file_system, root = file_system_of(uri)
         for batch in batches:
             for path, content, unsafe in zip(*batch.columns):
                 if unsafe.as_py():
