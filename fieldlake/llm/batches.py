@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of these lengths starts when they are laid end to end, and where the last ends."""
@@ -24,7 +26,7 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Batches:
     """The same rows in batches that end with the row that brings ``column`` to ``size`` bytes.
 
     A task's memory thus depends on ``size`` and the longest row, not on the session's batch size.
@@ -62,9 +64,9 @@ def distinct_pieces(
     """
     flags = np.append(starts_piece, True)
     flags[offsets] = True
-    cuts = np.flatnonzero(flags)
+    cuts = np.flatnonzero(flags).astype(np.int32)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
     return pieces.dictionary, pieces.indices.to_numpy(), cuts.searchsorted(offsets)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.functions.expressions import named
-from fieldlake.llm.batches import list_array, rows_of, slices
+from fieldlake.llm.batches import Batches, list_array, rows_of, slices
 from fieldlake.llm.components import connected_components
 from fieldlake.llm.frames import digest, row_key, stage, utf8
 from fieldlake.llm.shingles import Shelf, Similarity, sign_segments
@@ -38,8 +38,6 @@ BLOCK_SHINGLES = 1 << 16
 _TEXT_OVERHEAD = 64
 _SLICE_BYTES = 2 << 20
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def _sign_whole_subsets(similarity: Similarity, batches: Batches) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):

@@ -7,7 +7,10 @@ from fieldlake.functions.expressions import named
 from fieldlake.llm import decontamination, quality, url_filter
 from fieldlake.llm.frames import read_table
 from fieldlake.llm.jaccard_join import JaccardJoin
+from fieldlake.llm.mixing import Mix, Recipe
 from fieldlake.llm.shingles import Similarity
+from fieldlake.llm.token_store import TokenStore, tokenizer_file
+from fieldlake.storage import scratch_folder
 
 # The crawl's allow and block list: host, path, verdict.
 URL_RULES = (
@@ -17,6 +20,9 @@ URL_RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
+MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_passes=2)
+TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +69,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = url_filter.rule_table(spark, URL_RULES)
     judged = url_filter.judge_urls(read_table(spark, folder, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document ``MIX`` takes, beside its source's size and target."""
+    usage = Mix(read_table(spark, folder, "documents"), MIX).usage()
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def encode_and_read_back(docs: DataFrame, destination: str | None = None) -> DataFrame:
+    """Write a token store and list its documents from the files; ``store`` is its folder."""
+    destination = destination or scratch_folder(docs.sparkSession, "tokens")
+    store = TokenStore(docs.sparkSession, destination)
+    store.write(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
+    return store.documents(with_ids=False).withColumn("store", F.lit(destination))
+
+
+def token_ids(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Where every document's token ids lie in a new token store, and their checksum."""
+    return encode_and_read_back(read_table(spark, folder, "documents"), destination)
