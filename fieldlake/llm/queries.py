@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.expressions import named
-from fieldlake.llm import decontamination, quality, url_filter
+from fieldlake.llm import decontamination, html_extraction, quality, url_filter
 from fieldlake.llm.frames import read_table
 from fieldlake.llm.jaccard_join import JaccardJoin
 from fieldlake.llm.mixing import Mix, Recipe
 from fieldlake.llm.shingles import Similarity
+from fieldlake.llm.token_counts import UnigramModel, count_tokens
 from fieldlake.llm.token_store import TokenStore, tokenizer_file
+from fieldlake.llm.web_archive import WebArchive, response_records
 from fieldlake.storage import scratch_folder
 
 # The crawl's allow and block list: host, path, verdict.
@@ -23,6 +25,14 @@ URL_RULES = (
 MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_passes=2)
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by a model trained on layouts of the pages' own words."""
+    pages = read_table(spark, folder, "pages")
+    model = html_extraction.train(html_extraction.bootstrap_labels(pages))
+    return html_extraction.extract(pages, model).select("page_id", "url", "text", "n_chars")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +74,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens under the unigram model of ``COUNTING_VOCABULARY``."""
+    model = UnigramModel.from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY))
+    return count_tokens(read_table(spark, folder, "documents"), model)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rule of ``URL_RULES`` that decides on every page, and its verdict."""
     rules = url_filter.rule_table(spark, URL_RULES)
@@ -88,3 +104,12 @@ def encode_and_read_back(docs: DataFrame, destination: str | None = None) -> Dat
 def token_ids(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """Where every document's token ids lie in a new token store, and their checksum."""
     return encode_and_read_back(read_table(spark, folder, "documents"), destination)
+
+
+def archived_pages(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """How every page is stored in a new web archive, as read back from its files."""
+    archive = WebArchive(spark, destination or scratch_folder(spark, "archive"))
+    archive.write(response_records(read_table(spark, folder, "pages")))
+    return archive.records().select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
