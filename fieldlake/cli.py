@@ -16,7 +16,12 @@ from fieldlake.run import Run
 from fieldlake.session import get_session
 from fieldlake.sources.bundles import unpack_bundles
 from fieldlake.sources.landing import Landing
-from fieldlake.sources.plain_files import read_bucket, read_lake_listing, read_uploads
+from fieldlake.sources.plain_files import (
+    as_binary_uploads,
+    read_bucket,
+    read_lake_listing,
+    read_uploads,
+)
 
 _UPLOAD_OPTIONS = ("data_source", "id_column", "lon_column", "lat_column")
 
@@ -25,7 +30,7 @@ _OPTION_TYPES = {
     str: {},
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
-    int | None: {"type": int},
+    int | None: {"type": lambda text: None if text == "none" else int(text), "metavar": "N|none"},
     float: {"type": float},
     date: {"type": date.fromisoformat},
     list[str] | None: {"nargs": "+"},
@@ -100,6 +105,7 @@ def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
         chosen = {name: getattr(options, name) for name in _UPLOAD_OPTIONS}
         uploads = read_uploads(spark, options.files, options.target, **chosen)
         frames["upload_files"] = unpack_bundles(uploads) if options.unpack else uploads
+        frames["binary_uploads"] = as_binary_uploads(frames["upload_files"])
     if options.bucket:
         frames["bucket_objects"] = read_bucket(spark, options.bucket)
     if options.lake:

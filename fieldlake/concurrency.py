@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,5 +17,8 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     A failing step does not stop the others; its error is raised once all have ended.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in started]

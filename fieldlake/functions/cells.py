@@ -7,7 +7,7 @@ null value. None of these functions depends on ``spark.sql.mapKeyDedupPolicy``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldlake.functions.expressions import ColumnOrName, apply_sql, as_column
+from fieldlake.functions.expressions import ColumnOrName, apply_sql, as_column, named
 
 ID_COLUMN = "_id"
 
@@ -15,16 +15,37 @@ ID_COLUMN = "_id"
 LAST_PER_KEY_SQL = """if(
     size(array_distinct({entries}.key)) = size({entries}),
     {entries},
-    filter({entries}, (entry, index) ->
-        NOT array_contains(slice({entries}.key, index + 2, size({entries})), entry.key)))"""
+    transform(
+        array(sort_array(transform({entries}, (entry, place) ->
+            named_struct('key', entry.key, 'place', place)))),
+        by_key -> transform(
+            sort_array(filter(by_key, (it, at) -> NOT it.key <=> get(by_key, at + 1).key).place),
+            place -> {entries}[place]))[0])"""
 
 _FROM_ENTRIES = f"entries -> map_from_entries({LAST_PER_KEY_SQL.format(entries='entries')})"
 
-_OVERRIDE = """layers -> CASE
+# Spark finds a key by searching the map from its start. For more keys than this, hashing them once,
+# which ``map_zip_with`` does, is the faster way to the same values.
+_FEW_KEYS = 24
+
+_VALUES_AT = f"""if(
+    size({{keys}}) <= {_FEW_KEYS},
+    transform({{keys}}, key -> {{cells}}[key]),
+    slice(
+        map_values(map_zip_with(
+            map_from_arrays({{keys}}, {{keys}}),
+            coalesce({{cells}}, map()),
+            (key, _, found) -> found)),
+        1,
+        size({{keys}})))"""
+
+_OVERRIDE = f"""layers -> CASE
     WHEN layers[1] IS NULL THEN layers[0]
     WHEN layers[0] IS NULL THEN layers[1]
     ELSE map_concat(
-        map_filter(layers[0], (key, value) -> NOT array_contains(map_keys(layers[1]), key)),
+        transform(
+            array(array_except(map_keys(layers[0]), map_keys(layers[1]))),
+            kept -> map_from_arrays(kept, {_VALUES_AT.format(cells="layers[0]", keys="kept")}))[0],
         layers[1])
     END"""
 
@@ -50,6 +71,12 @@ def of(*columns: str, **values: ColumnOrName) -> Column:
     return F.map_from_arrays(F.lit(list(named)), texts).cast("map<string,string>")
 
 
+def values_at(cells: ColumnOrName, keys: ColumnOrName) -> Column:
+    """The value or null for each of the distinct keys, in time linear in both."""
+    lookup = _VALUES_AT.format(cells="both.cells", keys="both.keys")
+    return apply_sql(F.struct(*named(cells=cells, keys=keys)), f"both -> {lookup}")
+
+
 def override(under: ColumnOrName, over: ColumnOrName) -> Column:
     """Merge two sets of cells; ``over`` wins, also with null. A null map has no keys."""
     return apply_sql(F.array(under, over), _OVERRIDE)

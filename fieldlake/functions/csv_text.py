@@ -82,3 +82,14 @@ def join_cells(values: ColumnOrName) -> Column:
         values, lambda it: F.concat(quote, F.replace(it, quote, F.lit('""')), quote)
     )
     return F.array_join(quoted, ",", "")
+
+
+def join_cells_sparingly(values: ColumnOrName) -> Column:
+    """A row as spreadsheets write it: null is empty, and cells are quoted only where needed."""
+
+    def written(value: Column) -> Column:
+        return F.when(value.rlike('[,"\r\n]'), join_cells(F.array(value))).otherwise(value)
+
+    # A lone empty cell is quoted too, or its row would be an empty line.
+    row = F.array_join(F.transform(values, written), ",", "")
+    return let(row, lambda it: F.when(it != "", it).otherwise('""'))

@@ -13,12 +13,19 @@ DEFAULT_TODAY = date(2025, 6, 15)
 DEFAULT_LOOKBACK_MONTHS = 18
 
 
-def lookback_start(today: date, months: int) -> date:
-    """The first day of the month that lies ``months`` before today's."""
+def lookback_start(today: date, months: int | None) -> date:
+    """The first day of the month that lies ``months`` before today's; without them, of all time."""
+    if months is None:
+        return date.min
     year, month = divmod(today.year * 12 + today.month - 1 - months, 12)
     return date(year, month + 1, 1)
 
 
+def date_literal(day: date) -> Column:
+    """Unlike ``lit``, this works for years before 1000 too."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def month_reaches(year: Column, month: Column, start: date) -> Column:
     """True from the month of ``start`` on, in a form that Spark can push down to a scan."""
     return (year > start.year) | ((year == start.year) & (month >= start.month))

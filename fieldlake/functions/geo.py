@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions import cells, json_nodes
 from fieldlake.functions.expressions import ColumnOrName, as_column, let
+from fieldlake.functions.text import to_double
 
 TYPE_COLUMN = "g__type"
 COORDINATES_COLUMN = "g__coordinates"
@@ -123,19 +124,45 @@ def geometry_json(shape: ColumnOrName) -> Column:
     return let(shape, written)
 
 
-def feature_json(feature_id: ColumnOrName, shape_json: Column, properties_json: Column) -> Column:
-    """One GeoJSON feature on one line."""
+def properties_json(properties: ColumnOrName, literals: ColumnOrName) -> Column:
+    """Cells as a JSON object. Those that ``literals`` has too are JSON, and all others strings."""
+
+    def member(key: Column, value: Column, literal: Column) -> Column:
+        written = F.when(value == literal, value).otherwise(json_nodes.quote(value))
+        return F.concat(json_nodes.quote(key), F.lit(":"), written)
+
+    def typed(own: Column) -> Column:
+        members = F.slice(F.map_values(F.map_zip_with(own, literals, member)), 1, F.size(own))
+        joined = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+        return F.when(F.size(literals) > 0, joined).otherwise(F.to_json(own))
+
+    return let(properties, typed)
+
+
+def feature_json(id_json: Column, shape_json: Column, properties: Column) -> Column:
+    """One GeoJSON feature on one line, from its three members as JSON."""
     return F.concat(
         F.lit('{"type":"Feature","id":'),
-        json_nodes.quote(feature_id),
+        id_json,
         F.lit(',"geometry":'),
         F.coalesce(shape_json, F.lit("null")),
         F.lit(',"properties":'),
-        F.coalesce(properties_json, F.lit("{}")),
+        F.coalesce(properties, F.lit("{}")),
         F.lit("}"),
     )
 
 
+def vertices(shape: ColumnOrName) -> Column:
+    """``struct<lon, lat>`` of each position of a geometry that starts with two finite numbers."""
+
+    def vertex(written: Column) -> Column:
+        return place(*(to_double(F.substring_index(written, ",", end)) for end in (1, -1)))
+
+    text = let(shape, lambda it: F.coalesce(it["coordinates"], it["geometries"]))
+    pairs = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]++|\\.)*+"|\[([-+.\deE]++,[-+.\deE]++)'))
+    return F.array_compact(F.transform(pairs, vertex))
+
+
 def mercator_lon(x: Column) -> Column:
     """Degrees of longitude from spherical Web Mercator metres (EPSG:3857)."""
     return F.degrees(x / WEB_MERCATOR_RADIUS_M)

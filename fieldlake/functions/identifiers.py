@@ -43,26 +43,42 @@ def _word_characters(decomposed: Column, original: Column) -> Column:
     return F.regexp_replace(name, r"^_*+\z", "_")
 
 
-def identifier(name: ColumnOrName, separator: str = "_") -> Column:
-    """A snake-case name that is safe for a table, a column or a file.
+def identifier(
+    name: ColumnOrName,
+    separator: str = "_",
+    *,
+    max_length: int = MAX_NAME_LENGTH,
+    snake: bool = True,
+    leading_letter: bool = True,
+) -> Column:
+    """A name that is safe for a table, a column or a file.
 
     Latin accents are dropped while other scripts keep their marks. Spaces, dashes, dots and slashes
-    become ``separator``.
+    become ``separator``. ``snake`` turns the name to snake case, and ``leading_letter`` puts an
+    underscore before one that starts with neither a letter nor an underscore.
     """
     name = as_column(name)
-    words = F.regexp_replace(snake_case(_without_accents(name)), r"[ ./-]", separator)
-    safe = F.regexp_replace(_word_characters(words, name), r"^(?![\p{L}_])", "_")
-    return F.substring(safe, 1, MAX_NAME_LENGTH)
+    plain = _without_accents(name)
+    words = F.regexp_replace(snake_case(plain) if snake else plain, r"[ ./-]", separator)
+    safe = _word_characters(words, name)
+    if leading_letter:
+        safe = F.regexp_replace(safe, r"^(?![\p{L}_])", "_")
+    return F.substring(safe, 1, max_length)
 
 
-def column_name(key: ColumnOrName, leaf_first: Column) -> Column:
+def column_name(
+    key: ColumnOrName, leaf_first: Column, replacements: Sequence[tuple[str, str]] = ()
+) -> Column:
     """The column name that a source key asks for, before collisions are settled; case is kept.
 
     With ``leaf_first``, ``site/village`` gives ``village__site``, so that cutting a long form path
-    loses its outer groups instead of the question.
+    loses its outer groups instead of the question. ``replacements`` then apply in order, and can
+    save a sign such as ``%`` that would be dropped.
     """
     key = as_column(key)
     key = F.when(leaf_first, F.array_join(F.reverse(F.split(key, "/")), "/")).otherwise(key)
+    for old, new in replacements:
+        key = F.replace(key, F.lit(old), F.lit(new))
     key = F.regexp_replace(key, "[$/]", "__")
     return F.substring(_word_characters(_without_accents(key), key), 1, MAX_NAME_LENGTH)
 
@@ -96,6 +112,19 @@ def table_name(name: ColumnOrName, suffix: Column | str = "") -> Column:
     return F.concat(F.left(F.lower(name), MAX_NAME_LENGTH - F.length(suffix)), suffix)
 
 
+def own_table_name(name: ColumnOrName, suffix: Column | str = "") -> Column:
+    """A table for a name as it was typed, which no other name gets with the same suffix.
+
+    Case is kept, and a name that has to be cut ends in a hash of the whole.
+    """
+    name, suffix = as_column(name), F.lit(suffix)
+    mark = F.concat(F.lit("~"), F.substring(F.md5(name), 1, 12), suffix)
+    whole = F.concat(name, suffix)
+    return F.when(F.length(whole) <= MAX_NAME_LENGTH, whole).otherwise(
+        F.concat(F.left(name, MAX_NAME_LENGTH - F.length(mark)), mark)
+    )
+
+
 def slug(text: ColumnOrName, ascii_only: bool = True) -> Column:
     """A dash-separated, lower-case file name; ``unnamed`` when nothing is left of the text."""
     if ascii_only:

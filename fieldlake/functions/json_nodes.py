@@ -61,7 +61,7 @@ _NUMBER_VALUE = """node -> if(
     NULL)"""
 
 _UNMARK_KEYS = f"""marked -> map_from_entries(transform(
-    {LAST_PER_KEY_SQL.format(entries="map_entries(marked)")},
+    {LAST_PER_KEY_SQL.format(entries="marked")},
     member -> struct(replace(substr(member.key, 2), '" ', '"'), member.value)))"""
 
 
@@ -89,6 +89,11 @@ def is_text(node: ColumnOrName, word: str) -> Column:
     return as_column(node).eqNullSafe(" " + word.replace('"', '" '))
 
 
+def spells_number(text: ColumnOrName) -> Column:
+    """True if plain text is a JSON number as it stands."""
+    return as_column(text).rlike(rf"\A{_NUMBER_TOKEN}\z")
+
+
 def _read(node: ColumnOrName, path: tuple[str, ...], schema: str) -> Column:
     """Follow ``path`` and read what is there as ``schema``, in one pass.
 
@@ -109,7 +114,7 @@ def member(node: ColumnOrName, name: str, *deeper: str) -> Column:
 
 def members(node: ColumnOrName, *path: str) -> Column:
     """The object at ``path`` as a map of nodes in written order; null if it is not an object."""
-    return apply_sql(_read(node, path, "map<string,string>"), _UNMARK_KEYS)
+    return apply_sql(F.map_entries(_read(node, path, "map<string,string>")), _UNMARK_KEYS)
 
 
 def elements(node: ColumnOrName, *path: str) -> Column:
@@ -134,6 +139,11 @@ def texts(nodes: ColumnOrName) -> Column:
     )
 
 
+def literals(nodes: ColumnOrName) -> Column:
+    """The ``texts`` of those nodes that are no strings; such a text is valid JSON as it stands."""
+    return texts(F.map_filter(nodes, lambda _, node: ~node.startswith(" ")))
+
+
 def cells(node: ColumnOrName, *path: str) -> Column:
     """The object at ``path`` as cells; null if it is not an object."""
     return texts(members(node, *path))

@@ -6,6 +6,7 @@ Both sides are ``(table_name, row_id, cells)`` with cells under their column nam
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.concurrency import together
 from fieldlake.functions import cells
 from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.text import empty_to_null, is_empty
@@ -17,10 +18,21 @@ ROW_KEY = ["table_name", "row_id"]
 _BEFORE_ANY_RECORD = -(2**63)
 
 
+def _differences(new: Column, old: Column) -> Column:
+    """Per column, those of ``new`` first, whether it differs; absent, null and empty are equal."""
+    unequal = F.expr("(key, new, old) -> coalesce(new, '') != coalesce(old, '')")
+    return F.call_function("map_zip_with", new, old, unequal)
+
+
+def overwrites(new: Column, old: Column) -> Column:
+    """True if any cell that ``new`` names differs from that of ``old``."""
+    return F.array_contains(F.slice(F.map_values(_differences(new, old)), 1, F.size(new)), True)
+
+
 def differs(new: Column, old: Column, columns: Column) -> Column:
-    """True if two sets of cells differ in any of the columns; absent, null and empty are equal."""
-    blank = F.lit("")
-    return F.exists(columns, lambda it: F.coalesce(new[it], blank) != F.coalesce(old[it], blank))
+    """True if two sets of cells differ in any of the columns."""
+    changed = F.map_filter(_differences(new, old), lambda _, is_changed: is_changed)
+    return F.arrays_overlap(F.map_keys(changed), columns)
 
 
 def columns_of(rows: DataFrame, *keys: str) -> DataFrame:
@@ -29,25 +41,22 @@ def columns_of(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.select(*keys, F.explode(names).alias("column_name")).distinct()
 
 
-def classify_writes(records: DataFrame, stored: DataFrame, *carry: str) -> DataFrame:
-    """The ``outcome`` of each record when all are applied in the order of their unique ``seq``.
+def _classify_in_turn(records: DataFrame, stored: DataFrame, *carry: str) -> DataFrame:
+    """Instead of replaying records one by one, compare each cell with the previous write to it.
 
-    It is ``inserted``, ``updated``, ``unchanged`` or ``rejected``. Instead of replaying records one
-    by one, each cell is compared with the previous write to that cell. The stored row counts as the
-    earliest write, and the id as a cell, which is new exactly when the row is.
+    The stored row counts as the earliest write, and the id as a cell, which is new exactly when the
+    row is.
     """
-    touched = stored.join(records.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi")
     history = records.unionByName(
-        touched.withColumn("seq", F.lit(_BEFORE_ANY_RECORD)), allowMissingColumns=True
+        stored.withColumn("seq", F.lit(_BEFORE_ANY_RECORD)), allowMissingColumns=True
     )
-    written = cells.override(F.when(~is_empty("row_id"), F.col("cells")), cells.of(_id="row_id"))
+    written = cells.override("cells", cells.of(_id="row_id"))
     writes = history.select(
         *ROW_KEY, "seq", *carry, F.explode(written).alias("column_name", "value")
     ).withColumn("value", empty_to_null("value"))
     changed = ~F.col("value").eqNullSafe(F.col("previous"))
     outcome = (
-        F.when(F.bool_or(is_empty("row_id")), "rejected")
-        .when(F.bool_or(changed & (F.col("column_name") == ID_COLUMN)), "inserted")
+        F.when(F.bool_or(changed & (F.col("column_name") == ID_COLUMN)), "inserted")
         .when(F.bool_or(changed), "updated")
         .otherwise("unchanged")
     )
@@ -59,45 +68,77 @@ def classify_writes(records: DataFrame, stored: DataFrame, *carry: str) -> DataF
     )
 
 
+def classify_writes(
+    records: DataFrame, mapping: DataFrame, stored: DataFrame, *carry: str
+) -> DataFrame:
+    """The ``outcome`` of each record when all are applied in the order of ``seq``.
+
+    It is ``inserted``, ``updated``, ``unchanged`` or ``rejected``. The records still have their
+    source keys, which ``mapping`` covers, and those with the same ``seq`` count once. ``stored``
+    has the rows with their ids. An id that comes once is judged by a single join of whole rows;
+    only the others are taken apart into cells.
+    """
+    addressed = records.where(~is_empty("row_id"))
+    repeats = addressed.groupBy(*ROW_KEY).count().where("count > 1").drop("count")
+    mapping, stored, repeated = together(
+        records.sparkSession, lambda: stage(mapping), lambda: stage(stored), lambda: stage(repeats)
+    )
+    named, old = rename_cells(addressed, mapping), F.col("stored_cells")
+    outcome = (
+        F.when(old.isNull(), "inserted")
+        .when(overwrites(F.col("cells"), old), "updated")
+        .otherwise("unchanged")
+    )
+    record = ["table_name", "seq", *carry]
+    alone = named.join(repeated, ROW_KEY, "left_anti").join(
+        stored.withColumnRenamed("cells", "stored_cells"), ROW_KEY, "left"
+    )
+    rejected = records.where(is_empty("row_id")).select(*record, F.lit("rejected")).distinct()
+    in_turn = _classify_in_turn(
+        named.join(repeated, ROW_KEY, "left_semi").dropDuplicates(["seq"]),
+        stored.join(repeated, ROW_KEY, "left_semi"),
+        *carry,
+    )
+    return in_turn.union(alone.select(*record, outcome)).union(rejected)
+
+
 def _batch_layouts(
-    records: DataFrame, mapping: DataFrame, stored: DataFrame, batch: str
+    records: DataFrame, mapping: DataFrame, stored_columns: DataFrame, batch: str
 ) -> DataFrame:
     """Per table and batch the columns that are ``shared`` with the table, and those ``added``."""
-    name = F.col("column_name")
-    columns = (
-        records.select(
-            "table_name", batch, F.explode_outer(F.map_keys("cells")).alias("original_column")
-        )
+    name, has_id = F.col("column_name"), ~is_empty("row_id")
+    key = F.explode_outer(F.when(has_id, F.map_keys("cells"))).alias("original_column")
+    is_added = F.col("has_id") & F.col("is_stored").isNull()
+    return (
+        records.select("table_name", batch, has_id.alias("has_id"), key)
         .distinct()
         .join(mapping, ["table_name", "original_column"], "left")
         .withColumn("column_name", F.explode(F.array("sql_column", F.lit(ID_COLUMN))))
-    )
-    stored_columns = columns_of(stored, "table_name").withColumn("is_stored", F.lit(True))
-    return (
-        columns.join(stored_columns, ["table_name", "column_name"], "left")
+        .join(stored_columns.withColumn("is_stored", F.lit(True)), stored_columns.columns, "left")
         .groupBy("table_name", batch)
         .agg(
             F.collect_set(F.when(F.col("is_stored"), name)).alias("shared"),
-            F.sort_array(F.collect_set(F.when(F.col("is_stored").isNull(), name))).alias("added"),
+            F.sort_array(F.collect_set(F.when(is_added, name))).alias("added"),
         )
     )
 
 
 def preview_changes(
-    records: DataFrame, mapping: DataFrame, stored: DataFrame, batch: str
+    records: DataFrame, mapping: DataFrame, stored: DataFrame, stored_columns: DataFrame, batch: str
 ) -> DataFrame:
     """Per table and batch the rows and columns that this batch alone would add or change.
 
-    Here the records still have their source keys, which ``mapping`` covers, and those with the same
-    ``position`` count once. A record updates its row if they differ in a column that the batch and
-    the table share.
+    The records still have their source keys, which ``mapping`` covers. Those with the same
+    ``position`` count once, and those without an id not at all. ``stored`` has at least the rows
+    with their ids, and ``stored_columns`` the ``columns_of`` their tables. A record updates its row
+    if they differ in a column that the batch and the table share.
     """
     keys = ["table_name", batch]
-    layouts = stage(_batch_layouts(records, mapping, stored, batch))
+    layouts = stage(_batch_layouts(records, mapping, stored_columns, batch))
     old = F.col("stored_cells")
     is_update = old.isNotNull() & differs(F.col("cells"), old, F.col("shared"))
     counts = (
-        rename_cells(records, mapping)
+        rename_cells(records.where(~is_empty("row_id")), mapping)
         .join(stored.withColumnRenamed("cells", "stored_cells"), ROW_KEY, "left")
         .join(layouts, keys)
         .select(*keys, "position", old.isNull().alias("is_new"), is_update.alias("is_update"))
@@ -105,11 +146,15 @@ def preview_changes(
         .groupBy(*keys)
         .agg(F.count_if("is_new").alias("new_rows"), F.count_if("is_update").alias("updates"))
     )
-    return counts.join(layouts, keys).select(
-        *keys,
-        F.array_contains("shared", ID_COLUMN).alias("table_exists"),
-        "new_rows",
-        "updates",
-        F.size("added").cast("bigint").alias("new_columns"),
-        F.array_join("added", ",").alias("new_column_names"),
+    return (
+        layouts.join(counts, keys, "left")
+        .fillna(0, ["new_rows", "updates"])
+        .select(
+            *keys,
+            F.array_contains("shared", ID_COLUMN).alias("table_exists"),
+            "new_rows",
+            "updates",
+            F.size("added").cast("bigint").alias("new_columns"),
+            F.array_join("added", ",").alias("new_column_names"),
+        )
     )

@@ -1,79 +1,59 @@
 """Stable, unique column names for the keys of ragged records.
 
-Records are ``(table_name, cells, position)``. ``position`` gives the write order: a number, or a
-struct that starts with the number of the file or page. A mapping is
-``(table_name, original_column, sql_column)``.
+Records are ``(table_name, cells, position)``, where ``position`` gives the write order. A mapping
+is ``(table_name, original_column, sql_column)``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fieldlake.functions import cells
 from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.identifiers import MAX_NAME_LENGTH, column_name
 from fieldlake.operators.latest import sortable
+from fieldlake.operators.unique_names import claim_names
 
-_SUFFIX = "_%03d"
-_STEM_LENGTH = MAX_NAME_LENGTH - len(_SUFFIX % 1)
-_RENAMED_ENTRIES = """transform(map_entries(cells), cell ->
-    named_struct('key', coalesce(_renames[cell.key], cell.key), 'value', cell.value))"""
-
-
-def _family(name: str) -> Column:
-    """What a name shares with all its numbered forms. Only names of one family can collide."""
-    return F.regexp_replace(F.substring(name, 1, _STEM_LENGTH), r"[_\d]+\z", "").alias("family")
+_STEM_LENGTH = MAX_NAME_LENGTH - len("_001")
 
 
-def _claim(taken: Column, wanted: Column) -> Column:
-    """``taken`` plus the wanted name or, if that is in it, its first free numbered form."""
-    numbered = F.transform(
-        F.sequence(F.lit(1), F.size(taken)),
-        lambda n: F.concat(F.substring(wanted, 1, _STEM_LENGTH), F.format_string(_SUFFIX, n)),
-    )
-    free = F.when(F.array_contains(taken, wanted), F.array_except(numbered, taken)[0])
-    return F.concat(taken, F.array(free.otherwise(wanted)))
+def _numbered(name: str, number: int) -> str:
+    return f"{name[:_STEM_LENGTH]}_{number:03d}"
 
 
-def _arrival(records: DataFrame) -> Column:
-    """The leading number of ``position``. Unlike a struct, it can be aggregated without sorting."""
-    kind = records.schema["position"].dataType
-    return F.col("position")[kind[0].name] if isinstance(kind, StructType) else F.col("position")
+def _family() -> Column:
+    """What a name shares with all its numbered forms. Only names of one family can collide."""
+    return F.regexp_replace(F.substring("name", 1, _STEM_LENGTH), r"[_\d]+\z", "")
 
 
 def name_new_keys(
-    records: DataFrame, mapping: DataFrame, leaf_first_tables: DataFrame
+    records: DataFrame,
+    mapping: DataFrame,
+    leaf_first_tables: DataFrame,
+    replacements: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
-    """The mapping of the record keys that ``mapping`` lacks.
-
-    Keys claim their names in the order in which they were first seen. That is sequential by nature,
-    but only within a family of names, so families are settled in parallel.
-    """
-    keys = (
-        records.select("*", F.posexplode(F.map_keys("cells")).alias("entry", "original_column"))
-        .groupBy("table_name", "original_column", "entry")
-        .agg(F.min(_arrival(records)).alias("arrival"))
+    """The mapping of the record keys that ``mapping`` lacks, named in the order first seen."""
+    claims = (
+        records.withColumn("keys", F.map_keys("cells"))
+        .groupBy(*sortable(["table_name", "keys"]))
+        .agg(F.min("position").alias("position"))
+        .select("table_name", "position", F.posexplode("keys").alias("entry", "original_column"))
+        .groupBy(*sortable(["table_name", "original_column"]))
+        .agg(F.min(F.struct("position", "entry")).alias("first_seen"))
         .join(mapping, ["table_name", "original_column"], "left_anti")
         .join(leaf_first_tables.withColumn("leaf_first", F.lit(True)), "table_name", "left")
-        .withColumn("wanted", column_name("original_column", F.col("leaf_first")))
+        .withColumn("name", column_name("original_column", F.col("leaf_first"), replacements))
     )
-    claim = F.struct("arrival", "entry", F.struct("original_column", "wanted").alias("key"))
-    families = (
-        keys.select("table_name", _family("wanted"), claim.alias("claim"))
-        .unionByName(
-            mapping.select("table_name", _family("sql_column"), "sql_column"),
-            allowMissingColumns=True,
-        )
-        .groupBy("table_name", "family")
-        .agg(
-            F.array_distinct(F.sort_array(F.collect_list("claim"))["key"]).alias("claims"),
-            F.array_append(F.collect_set("sql_column"), ID_COLUMN).alias("taken"),
-        )
+    named = claim_names(
+        claims.withColumn("family", _family()),
+        mapping.withColumnRenamed("sql_column", "name").withColumn("family", _family()),
+        family=["table_name", "family"],
+        order=["first_seen", "original_column"],
+        numbered=_numbered,
+        reserved=[ID_COLUMN],
     )
-    all_names = F.aggregate("claims.wanted", F.col("taken").cast("array<string>"), _claim)
-    new_names = F.slice(all_names, F.size("taken") + 1, F.size("claims"))
-    pairs = F.map_from_arrays("claims.original_column", new_names)
-    return families.select("table_name", F.explode(pairs).alias("original_column", "sql_column"))
+    return named.select("table_name", "original_column", F.col("name").alias("sql_column"))
 
 
 def rename_cells(records: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -91,7 +71,13 @@ def rename_cells(records: DataFrame, mapping: DataFrame) -> DataFrame:
         .select("table_name", "_renames")
     )
 
-    renamed = cells.from_entries(F.expr(_RENAMED_ENTRIES))
+    renamed = cells.from_entries(
+        F.zip_with(
+            F.map_entries("cells"),
+            cells.values_at("_renames", F.map_keys("cells")),
+            lambda cell, name: cells.entry(F.coalesce(name, cell["key"]), cell["value"]),
+        )
+    )
     named = F.when(F.col("_renames").isNull(), F.col("cells")).otherwise(renamed)
     return (
         records.join(renames, "table_name", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions import cells, geo
 from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.expressions import first_true, look_up, named
-from fieldlake.functions.identifiers import table_name
+from fieldlake.functions.identifiers import own_table_name
 from fieldlake.functions.text import empty_to_null, has_ending, strip, to_double
 from fieldlake.operators.faults import accepted, flag
 from fieldlake.operators.latest import latest_with_faults
@@ -63,7 +63,7 @@ def _validate(files: DataFrame) -> DataFrame:
 
 def _project_table(prefix: str) -> Column:
     project = F.concat(F.lit(f"{prefix}_"), "target_name")
-    return table_name(project, F.concat(F.lit("_"), "bundle_table"))
+    return own_table_name(project, F.concat(F.lit("_"), "bundle_table"))
 
 
 def _refuse_stored_names(verdicts: DataFrame, stored_tables: DataFrame, prefix: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The whole change-alert flow, for all territories at once."""
+"""The whole change-alert flow, for one territory or for all at once."""
 
 import uuid
 from datetime import date
@@ -18,7 +18,7 @@ from fieldlake.plans.alert_history import (
     recent_lines,
 )
 from fieldlake.plans.alert_outbox import routes, write_outbox
-from fieldlake.plans.alert_sync import Mirror
+from fieldlake.plans.alert_sync import Mirror, with_content
 from fieldlake.plans.change_alerts import (
     ALERTS_TABLE,
     PROVIDER,
@@ -77,7 +77,8 @@ def alert_download_post_notify(
     destination: str | None = None,
     *,
     today: date = DEFAULT_TODAY,
-    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
+    territory: int | None = None,
     table: str = ALERTS_TABLE,
     provider: str = PROVIDER,
     dashboard_url: str = "https://dashboard.example.org",
@@ -90,20 +91,20 @@ def alert_download_post_notify(
     """
     run = Run(spark, "alert_download_post_notify", source, destination)
     start = lookback_start(today, lookback_months)
-    mirror, warehouse = Mirror(run), run.warehouse
+    mirror, warehouse = Mirror(run, start, territory), run.warehouse
     history = check_lines(run.landing.table("alert_history"))
-    lines = recent_lines(history, start)
+    lines = recent_lines(history, start, territory)
 
     def read_files() -> tuple[DataFrame, DataFrame]:
-        changed = stage(mirror.changes(start))
-        return changed, stage(typed_features(changed))
+        changed = stage(mirror.changes())
+        return changed, stage(typed_features(with_content(changed, mirror.objects)))
 
     (objects, features), metadata = run.together(
         read_files, lambda: stage(match_stored(history_rows(lines, provider), warehouse, table))
     )
 
     def queue_notifications() -> DataFrame:
-        news = _news(features, metadata, warehouse.rows().where(F.col("table_name") == table))
+        news = _news(features, metadata, warehouse.rows([table]))
         link = F.lit(f"{dashboard_url.rstrip('/')}/alerts/{table}")
         statistics = _latest_statistics(features, lines).withColumn("link", link)
         prepared = stage(statistics.join(news, "territory_id"))

@@ -47,8 +47,11 @@ def check_lines(history: DataFrame) -> DataFrame:
     return flag(lines, **{f"bad_{name}": is_bad(name) for name in readers})
 
 
-def recent_lines(checked: DataFrame, start: date) -> DataFrame:
+def recent_lines(checked: DataFrame, start: date, territory: int | None) -> DataFrame:
+    """The good lines from the month of ``start`` on, of one territory or of all."""
     typed = accepted(checked).select("seq", "description_alerts", "typed.*")
+    if territory is not None:
+        typed = typed.where(F.col("territory_id") == territory)
     return typed.where(month_reaches(F.col("alert_year"), F.col("alert_month"), start))
 
 
@@ -73,11 +76,10 @@ def match_stored(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFrame
     confidence = to_float(cell["confidence"])
     numbers = [read(cell[name]) for name, read in _REQUIRED.items()]
     stored = (
-        warehouse.rows()
-        .where(
-            (F.col("table_name") == metadata_table)
-            & (confidence.isNotNull() | is_empty(cell["confidence"]))
+        warehouse.rows_matching(
+            rows.sparkSession.range(1).select(metadata_table.alias("table_name"))
         )
+        .where(confidence.isNotNull() | is_empty(cell["confidence"]))
         .groupBy(fingerprint(*numbers, cell["description_alerts"], confidence).alias("subject"))
         .agg(F.min("row_id").alias("stored_id"))
     )
@@ -117,7 +119,8 @@ def alert_history_load(
     destination: str | None = None,
     *,
     today: date = DEFAULT_TODAY,
-    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
+    territory: int | None = None,
     table: str = ALERTS_TABLE,
     provider: str = PROVIDER,
 ) -> DataFrame:
@@ -126,7 +129,7 @@ def alert_history_load(
     checked = check_lines(run.landing.table("alert_history"))
 
     def load() -> DataFrame:
-        lines = recent_lines(checked, lookback_start(today, lookback_months))
+        lines = recent_lines(checked, lookback_start(today, lookback_months), territory)
         rows = stage(history_rows(lines, provider))
         run.warehouse.upsert_typed(stage(match_stored(rows, run.warehouse, table).drop("is_new")))
         return rows
@@ -139,9 +142,10 @@ def alert_history_statistics(
     source: Source,
     *,
     today: date = DEFAULT_TODAY,
-    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
+    territory: int | None = None,
 ) -> DataFrame:
     """Summarise each territory's latest month from the monthly totals; every line counts."""
     checked = check_lines(Landing.of(spark, source).table("alert_history"))
-    lines = recent_lines(checked, lookback_start(today, lookback_months))
+    lines = recent_lines(checked, lookback_start(today, lookback_months), territory)
     return history_statistics(lines).drop("period")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions import geo, json_nodes
 from fieldlake.functions.dates import strict_date
+from fieldlake.functions.expressions import named
 from fieldlake.operators.faults import accepted, flag
 from fieldlake.run import Run
+from fieldlake.sinks.lines import write_parts
 from fieldlake.sources.landing import Landing, Source
 from fieldlake.storage import stage
 
@@ -74,12 +76,18 @@ def write_outbox(run: Run) -> DataFrame:
     own.
     """
     routed = routes(run.landing)
-    alerts = stage(unposted_alerts(run.warehouse.rows(), routed, posted_alerts(run.landing)))
+    rows = run.warehouse.rows_matching(routed.select("table_name").distinct())
+    unposted = unposted_alerts(rows, routed, posted_alerts(run.landing))
+    # A folder per project, so that each write below reads only its own alerts.
+    dealt = unposted.withColumn("shelf", F.xxhash64("project_key")).hint("rebalance", "shelf")
+    shelved = stage(dealt, "shelf")
+    alerts = shelved.drop("shelf")
 
     def write(project: str) -> None:
-        lines = accepted(alerts).where(F.col("project_key") == project).select(payload())
+        own = (F.col("shelf") == F.xxhash64(F.lit(project))) & (F.col("project_key") == project)
+        lines = accepted(shelved).where(own).select(*named(dataset=F.lit("alerts"), line=payload()))
         with run.versions("outbox", f"project={quote(project, safe='')}").new() as folder:
-            lines.write.text(folder)
+            write_parts(lines, folder, "jsonl")
 
     projects = routed.select("project_key").distinct().collect()
     run.together(

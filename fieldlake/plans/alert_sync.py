@@ -15,41 +15,65 @@ from fieldlake.functions.expressions import is_true
 from fieldlake.functions.text import from_base64, has_ending
 from fieldlake.operators.latest import latest
 from fieldlake.run import Run
-from fieldlake.sources.landing import Source
+from fieldlake.sources.landing import Landing, Source
 from fieldlake.sources.plain_files import landed_bytes
 from fieldlake.storage import stage
 
 ALERTS_FOLDER = "change_detection/alerts"
 IMAGE_ENDINGS = ("tif", "tiff")
+_CONTENT = ("file_text", "file_uri")
 _DATED_PATH = r"^\d++/[^/]*+/\d++/\d++/[^/]++\z"
 
 
-def changed_objects(objects: DataFrame, lake_files: DataFrame, start: date) -> DataFrame:
-    """The alert files from the month of ``start`` on that are new to the lake or have changed.
+def _segment(index: int) -> Column:
+    return F.get(F.split("object_path", "/"), index)
 
-    Objects lie at ``TERRITORY/KIND/YEAR/MONTH/FILE``. Adds ``territory_id``, ``alert_key``,
-    ``lake_path`` and ``status``. A checksum that is missing on either side counts as a change.
+
+def with_lake_path(objects: DataFrame) -> DataFrame:
+    """Add ``territory_id``, ``alert_key`` and ``lake_path``.
+
+    Objects lie at ``TERRITORY/KIND/YEAR/MONTH/FILE``; one that lies elsewhere keeps its own path.
     """
-    territory, _, year, month, file = (F.get("segments", index) for index in range(5))
+    territory, _, year, month, file = map(_segment, range(5))
     alert_key = F.substring_index(F.substring_index(file, ".", 1), "_", -1)
     images = F.when(has_ending(file, *IMAGE_ENDINGS), "images")
-    recent = (
-        objects.where(
-            F.col("object_path").rlike(_DATED_PATH)
-            & has_ending("object_path", "geojson", *IMAGE_ENDINGS)
-        )
-        .withColumn("segments", F.split("object_path", "/"))
-        .where(month_reaches(year.try_cast("bigint"), month.try_cast("bigint"), start))
-        .withColumns(
-            {
-                "territory_id": territory.try_cast("bigint"),
-                "alert_key": alert_key,
-                "lake_path": F.concat_ws(
-                    "/", F.lit(ALERTS_FOLDER), territory, year, month, alert_key, images, file
-                ),
-                "md5_hex": F.lower(F.hex(from_base64("md5_base64"))),
-            }
-        )
+    mirrored = F.concat_ws(
+        "/", F.lit(ALERTS_FOLDER), territory, year, month, alert_key, images, file
+    )
+    path = F.col("object_path")
+    return objects.withColumns(
+        {
+            "territory_id": territory.try_cast("bigint"),
+            "alert_key": alert_key,
+            "lake_path": F.when(path.rlike(_DATED_PATH), mirrored).otherwise(path),
+        }
+    )
+
+
+def recent_objects(landing: Landing, start: date, territory: int | None) -> DataFrame:
+    """The alert files from the month of ``start`` on, of one territory or of all."""
+    objects = landing.table("bucket_objects").where(
+        F.col("object_path").rlike(_DATED_PATH)
+        & has_ending("object_path", "geojson", *IMAGE_ENDINGS)
+        & month_reaches(_segment(2).try_cast("bigint"), _segment(3).try_cast("bigint"), start)
+    )
+    return objects if territory is None else objects.where(
+        _segment(0).try_cast("bigint") == territory
+    )
+
+
+def with_content(listing: DataFrame, objects: DataFrame) -> DataFrame:
+    """Fetch the listed objects' content. Staged, a short listing meets them where they lie."""
+    return objects.select("object_path", *_CONTENT).join(stage(listing), "object_path")
+
+
+def changed_objects(objects: DataFrame, lake_files: DataFrame) -> DataFrame:
+    """The objects that are new to the lake or have changed, ``with_lake_path`` but without content.
+
+    Adds ``status``. A checksum that is missing on either side counts as a change.
+    """
+    recent = with_lake_path(objects.drop(*_CONTENT)).withColumn(
+        "md5_hex", F.lower(F.hex(from_base64("md5_base64")))
     )
     stored = lake_files.where(F.col("file_path").startswith(f"{ALERTS_FOLDER}/")).select(
         "file_path", F.lower("md5_hex").alias("stored_md5")
@@ -58,48 +82,50 @@ def changed_objects(objects: DataFrame, lake_files: DataFrame, start: date) -> D
         recent.join(stored, F.col("lake_path") == F.col("file_path"), "left")
         .where(~is_true((F.col("md5_hex") == F.col("stored_md5")) & (F.col("md5_hex") != "")))
         .withColumn("status", F.when(F.col("file_path").isNull(), "new").otherwise("changed"))
-        .drop("segments", "file_path", "stored_md5")
+        .drop("file_path", "stored_md5")
     )
 
 
 class Mirror:
     """A job's view of the mirror: the lake listing, plus the checksums of what it has copied."""
 
-    def __init__(self, run: Run):
+    def __init__(self, run: Run, start: date, territory: int | None = None):
         self._run = run
-        table = ("checksums", "file_path string, md5_hex string", ["file_path"])
-        self._copied = run.state(*table)
-        self._lake = run.state(
-            *table, run.landing.table("lake_files").select("file_path", "md5_hex")
-        )
+        self._copied = run.state("checksums", "file_path string, md5_hex string", ["file_path"])
+        self.objects = recent_objects(run.landing, start, territory)
 
-    def changes(self, start: date) -> DataFrame:
+    def changes(self) -> DataFrame:
         """``changed_objects``, less those without a checksum whose content is copied already."""
-        objects = changed_objects(
-            self._run.landing.table("bucket_objects"), self._lake.read(), start
+        copied = self._copied.read()
+        listed = self._run.landing.table("lake_files").select(*copied.columns)
+        lake = listed.join(copied, "file_path", "left_anti").union(copied)
+        unchecked = from_base64("md5_base64").isNull()
+        described = {
+            "content_md5": F.when(unchecked, F.md5(landed_bytes("object_path"))),
+            "has_content": F.coalesce(*_CONTENT).isNotNull(),
+        }
+        return (
+            changed_objects(self.objects.withColumns(described), lake)
+            .withColumn("md5_hex", F.coalesce("md5_hex", "content_md5"))
+            .join(copied.toDF("lake_path", "md5_hex"), ["lake_path", "md5_hex"], "left_anti")
         )
-        checksum = F.coalesce("md5_hex", F.md5(landed_bytes("object_path")))
-        copied = self._copied.read().withColumnRenamed("file_path", "lake_path")
-        return objects.withColumn("md5_hex", checksum).join(copied, copied.columns, "left_anti")
 
-    def copy(self, objects: DataFrame) -> None:
+    def copy(self, changes: DataFrame) -> None:
         """Copy the objects that have content to their place in the lake."""
-        files = self._per_path(objects, landed_bytes("object_path").alias("content"))
-        self._run.land_files(
-            files.withColumnRenamed("file_path", "path"), f"{self._run.destination}/lake"
-        )
+        files = with_content(self._per_path(changes), self.objects)
+        placed = {"path": F.col("lake_path"), "content": landed_bytes("object_path")}
+        self._run.land_files(files.withColumns(placed), self._run.lake)
 
-    def record(self, objects: DataFrame) -> None:
+    def record(self, changes: DataFrame) -> None:
         """Note the checksums of copied objects. Call this last: the job will not see them again."""
-        self._copied.put(self._per_path(objects, F.col("md5_hex")))
+        self._copied.put(self._per_path(changes).selectExpr("lake_path AS file_path", "md5_hex"))
 
     @staticmethod
-    def _per_path(objects: DataFrame, value: Column) -> DataFrame:
-        order = F.struct("landed_at", "object_path").alias("position")
-        placed = objects.where("file_text IS NOT NULL").withColumnRenamed("lake_path", "file_path")
-        return latest(
-            placed.select("file_path", value, order), ["file_path"], "position"
-        ).drop("position")
+    def _per_path(changes: DataFrame) -> DataFrame:
+        filled = changes.where("has_content").select(
+            "lake_path", "md5_hex", "landed_at", "object_path"
+        )
+        return latest(filled, ["lake_path"], F.struct("landed_at", "object_path"))
 
 
 def alert_bucket_sync(
@@ -108,11 +134,13 @@ def alert_bucket_sync(
     destination: str | None = None,
     *,
     today: date = DEFAULT_TODAY,
-    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
+    territory: int | None = None,
 ) -> DataFrame:
     """Copy the provider's new and changed alert files to their place in the lake, and list them."""
-    mirror = Mirror(Run(spark, "alert_bucket_sync", source, destination))
-    objects = stage(mirror.changes(lookback_start(today, lookback_months)))
+    run = Run(spark, "alert_bucket_sync", source, destination)
+    mirror = Mirror(run, lookback_start(today, lookback_months), territory)
+    objects = stage(mirror.changes())
     mirror.copy(objects)
     mirror.record(objects)
     return objects.select("object_path", "territory_id", "alert_key", "lake_path", "status")

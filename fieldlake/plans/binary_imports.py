@@ -4,31 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import geo
-from fieldlake.functions.identifiers import identifier
 from fieldlake.functions.text import from_base64, has_ending
 from fieldlake.operators.faults import accepted
 from fieldlake.operators.projection import table_cells
-from fieldlake.plans.importer import feature_records, import_records, table_records
+from fieldlake.plans.importer import feature_records, import_records, table_records, with_targets
 from fieldlake.run import Run
-from fieldlake.sources.archives import unzip
 from fieldlake.sources.binary_layers import read_binary_layers
 from fieldlake.sources.landing import Source
+from fieldlake.sources.plain_files import upload_md5
 from fieldlake.sources.spreadsheets import read_spreadsheets
 from fieldlake.storage import stage
 
-_LAYER_ENDINGS = ("shp", "gpkg")
+_SPREADSHEET_ENDINGS = ("xlsx", "xls")
 
 
-def _decoded(uploads: DataFrame) -> DataFrame:
-    described = {"table_name": identifier("target_name"), "content": from_base64("file_text")}
-    return uploads.withColumns(described).drop("file_text")
+def _uploads(run: Run) -> DataFrame:
+    files = run.landing.table("binary_uploads").withColumnRenamed("file_base64", "file_text")
+    return with_targets(files.withColumn("file_md5", upload_md5()))
 
 
 def _import(run: Run, uploads: DataFrame, records: DataFrame) -> None:
-    files = records.select("file_id", "fault").distinct()
+    content = F.coalesce(from_base64("file_text"), F.col("file_text").cast("binary"))
     run.together(
-        lambda: import_records(run, uploads.join(files, "file_id", "left_semi"), records),
-        lambda: run.quarantine(files),
+        lambda: import_records(run, records),
+        lambda: run.land_uploads(uploads, content),
+        lambda: run.quarantine(records.select("file_id", "fault").distinct()),
     )
 
 
@@ -41,44 +41,27 @@ def spreadsheet_import(
     format.
     """
     run = Run(spark, "spreadsheet_import", source, destination)
-    uploads = run.landing.uploads("importer", "xlsx", "xls")
-    rows = stage(read_spreadsheets(_decoded(uploads)))
+    uploads = _uploads(run).where(has_ending("file_path", *_SPREADSHEET_ENDINGS))
+    rows = stage(read_spreadsheets(uploads))
     _import(run, uploads, stage(table_records(rows)))
     return table_cells(accepted(rows)).select("file_id", "row_no", "column_no", "field", "value")
 
 
-def _first_layers(archives: DataFrame) -> DataFrame:
-    """In place of each archive, the files of its first shapefile or GeoPackage."""
-    layers = F.filter("members.member_path", lambda path: has_ending(path, *_LAYER_ENDINGS))
-    prefix = F.regexp_replace(F.get(layers, 0), r"\w+\z", "")
-    parts = F.filter("members", lambda it: it["member_path"].startswith(F.col("prefix")))
-    return (
-        archives.withColumn("members", unzip(F.col("content")))
-        .withColumn("prefix", prefix)
-        .withColumn("part", F.explode(parts))
-        .withColumn("file_path", F.concat_ws("/", "file_id", "part.member_path"))
-        .withColumn("content", F.col("part.content"))
-        .select(*archives.columns)
-    )
-
-
 def binary_layer_import(
     spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
     """Import shapefile and GeoPackage uploads, loose or zipped, and return their numbered features.
 
-    Geometry and properties are GeoJSON text, without null properties. The layers of a GeoPackage
-    are merged and tagged. An archive stands for the first such dataset in it.
+    Geometry and properties are GeoJSON text, without null properties. All datasets of an archive
+    and all layers of a GeoPackage are merged, the latter tagged with their names.
     """
     run = Run(spark, "binary_layer_import", source, destination)
-    uploads = run.landing.uploads("importer", *_LAYER_ENDINGS, "dbf", "zip")
-    files, is_archive = _decoded(uploads), has_ending("file_path", "zip")
-    parts = stage(files.where(~is_archive).unionByName(_first_layers(files.where(is_archive))))
-    features = stage(read_binary_layers(parts))
-    _import(run, uploads, feature_records(features))
+    uploads = _uploads(run).where(~has_ending("file_path", *_SPREADSHEET_ENDINGS))
+    features = stage(read_binary_layers(uploads))
+    _import(run, uploads, stage(feature_records(features)))
     return accepted(features).select(
         "file_id",
         "feature_no",
         geo.geometry_json("geometry").alias("geometry"),
-        F.to_json("properties").alias("properties"),
+        geo.properties_json("properties", "literals").alias("properties"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions import cells
 from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.expressions import look_up
-from fieldlake.functions.identifiers import snake_case, table_name
+from fieldlake.functions.identifiers import own_table_name, snake_case
 from fieldlake.functions.text import empty_to_null, has_ending, stem
 from fieldlake.operators.faults import accepted, flag
 from fieldlake.operators.latest import latest_with_faults
@@ -82,7 +82,7 @@ def camera_catalog_load(
     rows = stage(latest_with_faults(scanned, _ROW, "position"))
     records = accepted(rows).withColumns(
         {
-            "table_name": table_name("target_name", F.concat(F.lit("_"), "catalog_table")),
+            "table_name": own_table_name("target_name", F.concat(F.lit("_"), "catalog_table")),
             "cells": cells.without("cells", ID_COLUMN),
         }
     )

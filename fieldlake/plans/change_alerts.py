@@ -13,7 +13,7 @@ from fieldlake.functions.ids import uuid5
 from fieldlake.functions.text import has_ending, to_double, to_float, to_integer
 from fieldlake.operators.faults import accepted, flag
 from fieldlake.operators.latest import latest
-from fieldlake.plans.alert_sync import changed_objects
+from fieldlake.plans.alert_sync import changed_objects, recent_objects, with_content
 from fieldlake.run import Run
 from fieldlake.sources.alert_files import read_alert_features
 from fieldlake.sources.landing import Landing, Source
@@ -119,11 +119,10 @@ def feature_statistics(features: DataFrame) -> DataFrame:
     return latest(statistics, ["territory_id"], "period")
 
 
-def _synced_features(landing: Landing, today: date, lookback_months: int) -> DataFrame:
-    start = lookback_start(today, lookback_months)
-    return typed_features(
-        changed_objects(landing.table("bucket_objects"), landing.table("lake_files"), start)
-    )
+def _synced_features(landing: Landing, start: date, territory: int | None) -> DataFrame:
+    objects = recent_objects(landing, start, territory).where(has_ending("object_path", "geojson"))
+    changes = changed_objects(objects, landing.table("lake_files"))
+    return typed_features(with_content(changes, objects))
 
 
 def change_alerts_load(
@@ -132,13 +131,15 @@ def change_alerts_load(
     destination: str | None = None,
     *,
     today: date = DEFAULT_TODAY,
-    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
+    territory: int | None = None,
     table: str = ALERTS_TABLE,
     provider: str = PROVIDER,
 ) -> DataFrame:
     """Upsert the alerts of new and changed files into the typed alerts table, and return them."""
     run = Run(spark, "change_alerts_load", source, destination)
-    features = stage(_synced_features(run.landing, today, lookback_months))
+    start = lookback_start(today, lookback_months)
+    features = stage(_synced_features(run.landing, start, territory))
 
     def load() -> DataFrame:
         rows = stage(alert_rows(features, provider))
@@ -154,11 +155,12 @@ def change_alert_rejects(
     destination: str | None = None,
     *,
     today: date = DEFAULT_TODAY,
-    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
+    territory: int | None = None,
 ) -> DataFrame:
     """List the alert files (``feature_no`` 0) and features that cannot be loaded, and why."""
     run = Run(spark, "change_alert_rejects", source, destination)
-    features = _synced_features(run.landing, today, lookback_months)
+    features = _synced_features(run.landing, lookback_start(today, lookback_months), territory)
     kept = ["object_path", "feature_no", "fault", "bad_field", "source_text"]
     rejects = quarantine_features(run, stage(features.select(*kept)))
     return rejects.select("object_path", "feature_no", F.col("fault").alias("reason"), "bad_field")
@@ -169,9 +171,11 @@ def alert_feature_statistics(
     source: Source,
     *,
     today: date = DEFAULT_TODAY,
-    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
+    territory: int | None = None,
 ) -> DataFrame:
     """Summarise each territory's latest month from the features in new and changed files."""
-    features = _synced_features(Landing.of(spark, source), today, lookback_months)
+    start = lookback_start(today, lookback_months)
+    features = _synced_features(Landing.of(spark, source), start, territory)
     needed = ["folder_territory", "year_detec", "month_detec", "day_detec", "alert_type", "fault"]
     return feature_statistics(stage(features.select(*needed))).drop("period")

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import geo, json_nodes
-from fieldlake.functions.cells import ID_COLUMN
+from fieldlake.functions.cells import ID_COLUMN, values_at
 from fieldlake.functions.expressions import let, named
 from fieldlake.functions.identifiers import folder_name
 from fieldlake.operators.changes import columns_of
 from fieldlake.operators.projection import table_cells
 from fieldlake.run import Run
-from fieldlake.sinks.feature_collections import FEATURES_PER_PART, as_collections
+from fieldlake.sinks.documents import LINES_PER_PART
 from fieldlake.sources.landing import Source
 from fieldlake.storage import stage
 
@@ -28,7 +28,7 @@ def table_csv_export(
     Null is written as nothing and empty text as two quotes, so nothing is lost.
     """
     run = Run(spark, "table_csv_export", source, destination)
-    written = _export_csv(run, run.warehouse.rows().where(F.col("table_name") == table))
+    written = _export_csv(run, run.warehouse.rows([table]))
     long = table_cells(written.withColumn("row_id", F.col("values")[0]))
     return long.select("row_id", F.col("field").alias("column_name"), "value")
 
@@ -60,31 +60,33 @@ def _stored_array(column: str) -> Column:
 
 
 def _features(rows: DataFrame) -> DataFrame:
-    cell, name = F.col("cells"), F.col("column_name")
-    array_columns = (geo.COORDINATES_COLUMN, geo.GEOMETRIES_COLUMN)
-    is_property = ~name.isin(ID_COLUMN, geo.TYPE_COLUMN, *array_columns)
+    kind, name = F.col("cells")[geo.TYPE_COLUMN], F.col("column_name")
+    is_property = ~name.isin(ID_COLUMN, geo.TYPE_COLUMN, geo.COORDINATES_COLUMN)
     layouts = stage(
         columns_of(rows, "table_name")
         .groupBy("table_name")
         .agg(F.sort_array(F.collect_list(F.when(is_property, name))).alias("columns"))
     )
-    shape = geo.geometry(cell[geo.TYPE_COLUMN], *map(_stored_array, array_columns))
-    properties = F.map_from_arrays("columns", F.transform("columns", lambda it: cell[it]))
+    shape = geo.geometry(kind, _stored_array(geo.COORDINATES_COLUMN))
+    properties = F.map_from_arrays("columns", values_at("cells", "columns"))
     return rows.join(layouts, "table_name").select(
         "table_name",
         F.col("row_id").alias("feature_id"),
-        F.when(cell[geo.TYPE_COLUMN] != "", geo.geometry_json(shape)).alias("geometry"),
+        F.when(kind != "", geo.geometry_json(shape)).alias("geometry"),
         F.to_json(properties).alias("properties"),
     )
 
 
 def _export_collections(run: Run, lines: DataFrame) -> None:
-    sizes = lines.groupBy("dataset").agg(F.ceil(F.count("*") / FEATURES_PER_PART).alias("parts"))
+    sizes = lines.groupBy("dataset").agg(F.ceil(F.count("*") / LINES_PER_PART).alias("parts"))
     placed = lines.join(stage(sizes), "dataset").withColumns(
-        {"folder": folder_name("dataset"), "part": F.pmod(F.xxhash64("position"), F.col("parts"))}
+        {
+            "path": F.concat(folder_name("dataset"), F.lit(".geojson")),
+            "part": F.pmod(F.xxhash64("position"), F.col("parts")),
+        }
     )
     with run.versions("exports", "collections").new() as folder:
-        run.land_files(as_collections(placed), folder)
+        run.land_documents(placed, folder)
 
 
 def table_geojson_export(
@@ -99,17 +101,14 @@ def table_geojson_export(
 
     Every feature has all other columns of its table as properties. A row whose stored geometry is
     missing or broken becomes a feature with a null geometry. Features are written one per line, or
-    with ``collections`` as feature collections.
+    with ``collections`` as one feature collection per table.
     """
     run = Run(spark, "table_geojson_export", source, destination)
-    rows = run.warehouse.rows()
-    if tables is not None:
-        rows = rows.where(F.col("table_name").isin(tables))
-    features = stage(_features(rows))
-    line = geo.feature_json("feature_id", F.col("geometry"), F.col("properties"))
+    features = stage(_features(run.warehouse.rows(tables)))
+    line = geo.feature_json(json_nodes.quote("feature_id"), F.col("geometry"), F.col("properties"))
     lines = features.select(*named(dataset="table_name", position="feature_id", line=line))
     if collections:
         _export_collections(run, lines)
     else:
-        run.land_lines(lines, "geojson", "exports")
+        run.land_lines(lines, "geojson", "exports", "geojsonl")
     return features

@@ -22,7 +22,8 @@ from fieldlake.sources.pages import read_records
 from fieldlake.storage import stage
 
 DETECTIONS_SOURCE = "Earth Index"
-_FEATURE_COLUMNS = [*RECORD_KEY, "table_name", "geometry", "properties", "position", "fault"]
+_CONTENT = ["geometry", "properties", "literals"]
+_FEATURE_COLUMNS = [*RECORD_KEY, "table_name", *_CONTENT, "position", "fault"]
 
 
 def _features(landing: Landing, datasets: DataFrame, kind: str) -> DataFrame:

@@ -40,6 +40,10 @@ _GPS_COLUMNS = {
         for name in ("altitude", "altitude_accuracy", "heading", "speed", "accuracy")
     },
 }
+_OBSERVATION_COLUMNS = [
+    *("project_id", "project_name", "data_source", *_VERSION_COLUMNS, "deleted", "lon", "lat"),
+    *(*_GPS_COLUMNS, *_PRESET_COLUMNS, "attachments"),
+]
 
 
 class IncompletePull(RuntimeError):
@@ -50,7 +54,8 @@ class IncompletePull(RuntimeError):
         self.report = report
 
 
-def _tag_columns() -> Column:
+def tag_columns() -> Column:
+    """The column names of a document's ``tags``."""
     return snake_case_columns(F.map_keys("tags"), reserved=_VERSION_COLUMNS)
 
 
@@ -67,46 +72,80 @@ def _describe(documents: DataFrame, projects: DataFrame, table_suffix: str) -> D
     return documents.join(described, "dataset_id").join(presets, PRESET_KEY, "left")
 
 
-def _load(run: Run, documents: DataFrame, geometry: Column, columns: list[str]) -> None:
-    """Load documents with their tags as columns. A tag fills a fixed column only if it is null."""
+def _features(documents: DataFrame, geometry: Column, columns: list[str]) -> DataFrame:
+    """Documents with their tags as columns. A tag fills a fixed column only if it is null."""
     fixed = F.col("fixed")
     tags = F.map_filter(
-        F.map_from_arrays(_tag_columns(), F.map_values("tags")), lambda key, _: fixed[key].isNull()
+        F.map_from_arrays(tag_columns(), F.map_values("tags")), lambda key, _: fixed[key].isNull()
     )
-    features = documents.withColumn("fixed", cells.of(*columns)).select(
-        "table_name",
-        F.col("doc_id").alias("row_id"),
-        geometry.alias("geometry"),
-        cells.override(fixed, tags).alias("properties"),
-        F.col("seq").alias("position"),
+    typed = [name for name, kind in documents.select(*columns).dtypes if kind != "string"]
+    literals = F.map_filter(cells.of(*typed), lambda _, value: ~value.rlike("NaN|Infinity"))
+    return documents.withColumn("fixed", cells.of(*columns)).withColumns(
+        {
+            "row_id": F.col("doc_id"),
+            "geometry": geometry,
+            "properties": cells.override(fixed, tags),
+            "literals": literals,
+            "position": F.col("seq"),
+        }
     )
-    run.load_features(stage(features), unique=True)
 
 
-def _load_observations(run: Run) -> tuple[DataFrame, DataFrame]:
-    """The loaded observations, and the report on the pull."""
-    projects = active_projects(run.landing)
+def _load(run: Run, documents: DataFrame, geometry: Column, columns: list[str]) -> None:
+    features = _features(documents, geometry, columns)
+    kept = ["table_name", "row_id", "geometry", "properties", "literals", "position"]
+    run.load_features(stage(features.select(*kept)), unique=True)
+
+
+def _observation_details() -> list[Column | str]:
     gps = [F.col(path).alias(name) for name, path in _GPS_COLUMNS.items()]
-    copied = [*_VERSION_COLUMNS, "deleted"]
-    current = current_observations(
-        run.landing, *copied, *complete_place(), *gps, "preset_doc_id", "tags", "attachments"
-    )
-    current = stage(_describe(current, projects, "_observations"))
-    manifest = stage(attachment_manifest(run.landing, current))
+    return [
+        *_VERSION_COLUMNS,
+        "deleted",
+        *complete_place(),
+        *gps,
+        "preset_doc_id",
+        "tags",
+        "attachments",
+    ]
+
+
+def _with_attachment_names(current: DataFrame, manifest: DataFrame) -> DataFrame:
     names = manifest.groupBy(*DOCUMENT_KEY).agg(
         F.array_join(collect_in_order("file_name", "attachment_no"), ", ").alias("attachments")
     )
-    observations = current.drop("attachments").join(names, DOCUMENT_KEY, "left")
+    return current.drop("attachments").join(names, DOCUMENT_KEY, "left")
+
 
-    columns = ["project_id", "project_name", "data_source", *copied, "lon", "lat"]
-    columns += [*_GPS_COLUMNS, *_PRESET_COLUMNS, "attachments"]
+def _load_observations(run: Run) -> tuple[DataFrame, DataFrame]:
+    """The loaded observations, and the report on the pull."""
+    projects = active_projects(run.landing)
+    current = current_observations(run.landing, *_observation_details())
+    current = stage(_describe(current, projects, "_observations"))
+    manifest = stage(attachment_manifest(run.landing, current))
+    observations = _with_attachment_names(current, manifest)
     *_, report = run.together(
-        lambda: _load(run, observations, geo.point("lon", "lat"), columns),
+        lambda: _load(run, observations, geo.point("lon", "lat"), _OBSERVATION_COLUMNS),
         lambda: run.land_definitions(projects),
         lambda: report_missing(run, current, manifest),
         lambda: report_pull(run, current, manifest),
     )
-    return observations.select(*DOCUMENT_KEY, *columns), report
+    return observations.select(*DOCUMENT_KEY, *_OBSERVATION_COLUMNS), report
+
+
+def upsert_observations(run: Run, synced: DataFrame) -> None:
+    """Store one version each of some observations, and clear the columns in ``former_tags``."""
+    current = synced.select(*DOCUMENT_KEY, "seq", "former_tags", *_observation_details())
+    current = stage(_describe(current, active_projects(run.landing), "_observations"))
+    manifest = attachment_manifest(run.landing.with_empty("lake_files"), current)
+    observations = _with_attachment_names(current, manifest)
+    features = _features(observations, geo.point("lon", "lat"), _OBSERVATION_COLUMNS)
+    cleared = cells.from_row("former_tags", F.array().cast("array<string>"))
+    flat = cells.override(cleared, geo.feature_cells("geometry", "properties"))
+    rows = features.select(
+        "table_name", "row_id", cells.without(flat, cells.ID_COLUMN).alias("cells"), "position"
+    )
+    run.warehouse.upsert(stage(rows), unique=True)
 
 
 def field_observations_load(
@@ -125,7 +164,7 @@ def field_observation_tags(spark: SparkSession, source: Source) -> DataFrame:
     """List every tag of the current observations with the column it is stored in."""
     tags = F.arrays_zip(
         F.map_keys("tags").alias("tag_key"),
-        _tag_columns().alias("column_name"),
+        tag_columns().alias("column_name"),
         F.map_values("tags").alias("value"),
     )
     observations = current_observations(Landing.of(spark, source), "tags")

@@ -9,6 +9,7 @@ from fieldlake.functions import geo, json_nodes
 from fieldlake.functions.dates import (
     DEFAULT_LOOKBACK_MONTHS,
     DEFAULT_TODAY,
+    date_literal,
     lookback_start,
     strict_date,
 )
@@ -72,25 +73,27 @@ def _alert_id() -> Column:
     return F.replace(F.replace(written, F.lit("-")), F.lit(".")).alias("alert_id")
 
 
-def _track_days(run: Run, start: date, today: date) -> DataFrame:
-    """Upsert and return a count for every area and every day from ``start`` to ``today``."""
-    counts = (
-        _alerts_in_scope(run.landing, start)
-        .select("dataset_id", F.col("alert_date").try_cast("date").alias("day"), *_POINT)
-        .distinct()
-        .groupBy("dataset_id", "day")
-        .agg(F.count("*").alias("total_alerts"))
-    )
-    calendar = _areas(run.landing).withColumn(
-        "day", F.explode(F.sequence(F.lit(start), F.lit(today)))
+def _days(landing: Landing, points: DataFrame, start: date, today: date) -> DataFrame:
+    """The sum of ``points`` for every area and day from ``start`` to ``today``.
+
+    Without a look-back, an area's days start with its first alert.
+    """
+    day = F.col("alert_date").try_cast("date").alias("day")
+    counts = points.groupBy("dataset_id", day).agg(F.sum("points").alias("total_alerts"))
+    areas = _areas(landing).withColumn("first_day", date_literal(start))
+    if start == date.min:
+        firsts = counts.groupBy("dataset_id").agg(F.min("day").alias("first_day"))
+        areas = _areas(landing).join(firsts, "dataset_id", "left")
+    calendar = areas.withColumn(
+        "day", F.explode(F.sequence(F.least("first_day", F.lit(today)), F.lit(today)))
     )
     parts = {"year": F.year("day"), "month": F.month("day"), "day": F.dayofmonth("day")}
-    days = stage(
+    return stage(
         calendar.join(counts, ["dataset_id", "day"], "left").select(
             "dataset_id",
             table_name("table_name", "__metadata").alias("table_name"),
             F.format_string("%s_%04d_%02d_%02d", "alert_type", *parts.values()).alias("row_id"),
-            *(value.cast("smallint").alias(f"alert_{part}") for part, value in parts.items()),
+            *(value.cast("smallint").alias(part) for part, value in parts.items()),
             F.coalesce("total_alerts", F.lit(0)).alias("total_alerts"),
             F.col("alert_type").alias("type_alert"),
             F.when(F.col("alert_type") == FIRE_ALERTS, "fires")
@@ -99,17 +102,16 @@ def _track_days(run: Run, start: date, today: date) -> DataFrame:
             F.lit(DATA_SOURCE).alias("data_source"),
         )
     )
-    run.warehouse.upsert_typed(
-        days.drop("dataset_id").withColumnsRenamed({f"alert_{part}": part for part in parts})
-    )
-    return days.drop("table_name")
 
 
-def _load_alerts(run: Run, start: date) -> DataFrame:
+def _load_alerts(run: Run, start: date, today: date) -> DataFrame:
+    """One pass gives alerts and days: an id has one date, and only a few points can share it."""
     deliveries = _alerts_in_scope(run.landing, start).select("*", _alert_id())
     spelled = F.when(F.col("alert_type") == FIRE_ALERTS, look_up(_FIRE_CONFIDENCE, "confidence"))
+    # Adding zero turns a negative zero into the positive one.
+    points = F.size(F.collect_set(F.array(*(F.col(axis) + 0.0 for axis in _POINT)))).alias("points")
     alerts = stage(
-        latest(deliveries, ["dataset_id", "alert_id"], "seq")
+        latest(deliveries, ["dataset_id", "alert_id"], "seq", points)
         .join(_areas(run.landing), "dataset_id")
         .withColumn("confidence", F.coalesce(spelled, "confidence"))
     )
@@ -120,10 +122,11 @@ def _load_alerts(run: Run, start: date) -> DataFrame:
     }
     alerts = alerts.withColumns({**pieces, "data_source": F.lit(DATA_SOURCE)})
     described = ["alert_id", "alert_type", "confidence"]
-    points = alerts.withColumnsRenamed({"longitude": "lon", "latitude": "lat"}).withColumns(
+    placed = alerts.withColumnsRenamed({"longitude": "lon", "latitude": "lat"}).withColumns(
         {"row_id": F.col("alert_id"), **dict.fromkeys(_PERIOD_BOUNDS, F.col("alert_date"))}
     )
-    run.load_points(points, [*described, *_PERIOD_BOUNDS, *pieces, "data_source"])
+    days = _days(run.landing, alerts, start, today).drop("dataset_id")
+    run.load_points(placed, [*described, *_PERIOD_BOUNDS, *pieces, "data_source"], days)
     return alerts.select(
         "dataset_id", *described, "alert_date", *pieces, "longitude", "latitude", "data_source"
     )
@@ -135,7 +138,7 @@ def forest_alerts_load(
     destination: str | None = None,
     *,
     today: date = DEFAULT_TODAY,
-    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
 ) -> DataFrame:
     """Load each area's alerts within the look-back as points, together with its daily counts.
 
@@ -149,12 +152,7 @@ def forest_alerts_load(
         bad_date=strict_date("alert_date").isNull(),
         bad_coordinates=~is_true(geo.on_earth("longitude", "latitude")),
     )
-    steps = (
-        lambda: _load_alerts(run, start),
-        lambda: _track_days(run, start, today),
-        lambda: run.quarantine(checked),
-    )
-    return run.together(*steps)[0]
+    return run.together(lambda: _load_alerts(run, start, today), lambda: run.quarantine(checked))[0]
 
 
 def forest_alert_daily_tracking(
@@ -163,14 +161,20 @@ def forest_alert_daily_tracking(
     destination: str | None = None,
     *,
     today: date = DEFAULT_TODAY,
-    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
 ) -> DataFrame:
     """Keep a gap-free count of distinct alert points per area and day; quiet days show as 0.
 
     Every run recounts the whole look-back, which corrects days whose alerts came late.
     """
     run = Run(spark, "forest_alert_daily_tracking", source, destination)
-    return _track_days(run, lookback_start(today, lookback_months), today)
+    start = lookback_start(today, lookback_months)
+    points = _alerts_in_scope(run.landing, start).select("dataset_id", "alert_date", *_POINT)
+    days = _days(run.landing, points.distinct().withColumn("points", F.lit(1)), start, today)
+    run.warehouse.upsert_typed(days.drop("dataset_id"))
+    return days.drop("table_name").withColumnsRenamed(
+        {part: f"alert_{part}" for part in ("year", "month", "day")}
+    )
 
 
 def forest_alert_id_collisions(
@@ -178,7 +182,7 @@ def forest_alert_id_collisions(
     source: Source,
     *,
     today: date = DEFAULT_TODAY,
-    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
 ) -> DataFrame:
     """Find the alert ids that cover several distinct points, and the point that a load keeps."""
     alerts = _alerts_in_scope(Landing.of(spark, source), lookback_start(today, lookback_months))

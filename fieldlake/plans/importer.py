@@ -1,6 +1,6 @@
 """The dataset importer: any supported upload, from detection to the warehouse."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from fieldlake.functions import cells, geo
 from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.identifiers import identifier
-from fieldlake.functions.text import from_base64, has_ending
-from fieldlake.operators.changes import preview_changes
+from fieldlake.functions.ids import fingerprint
+from fieldlake.functions.text import has_ending, last_segment, stem
+from fieldlake.operators.changes import columns_of, preview_changes
 from fieldlake.operators.faults import accepted, flag
 from fieldlake.operators.projection import union_all
 from fieldlake.plans.file_loads import read_identified_features
@@ -21,8 +22,9 @@ from fieldlake.plans.form_sources import (
     with_source_tags,
 )
 from fieldlake.plans.tabular_uploads import has_chosen_coordinates, with_chosen_place
+from fieldlake.plans.upload_copies import copy_lines, feature_copies, table_copies
 from fieldlake.run import Run
-from fieldlake.sources.archives import unzip
+from fieldlake.sources.archives import read_members
 from fieldlake.sources.csv_files import read_sniffed_csv
 from fieldlake.sources.formats import UNREADABLE_FORMATS, file_format, output_format
 from fieldlake.sources.gpx import read_gpx
@@ -30,35 +32,35 @@ from fieldlake.sources.json_files import read_json_records
 from fieldlake.sources.kml import read_kml
 from fieldlake.sources.landing import Source
 from fieldlake.sources.patrols import read_patrols
+from fieldlake.sources.plain_files import ARCHIVE_ENDINGS, upload_md5
 from fieldlake.sources.sessions import read_sessions
 from fieldlake.storage import stage
 
-# What every reader delivers. ``parsed`` is a record as read, ``properties`` as its source treats
-# it.
-_RECORD_COLUMNS = [
-    "file_id",
-    "table_name",
-    "data_source",
-    "dataset_name",
-    "written_at",
-    "row_id",
-    "is_spatial",
-    "geometry",
-    "parsed",
-    "properties",
-    "fault",
-]
-
 Reader = Callable[[DataFrame], DataFrame]
 
 
+def _records(rows: DataFrame) -> DataFrame:
+    """What every reader delivers: a warehouse record, and its lines in the file's ``copies``."""
+    geometry = F.when(F.col("is_spatial"), geo.geometry_cells("geometry"))
+    return rows.select(
+        "table_name",
+        "file_id",
+        "row_id",
+        cells.override(geometry, cells.without("properties", ID_COLUMN)).alias("cells"),
+        F.struct("file_id", "written_at").alias("position"),
+        "copy_stem",
+        "copies",
+        "fault",
+    )
+
+
 def table_records(rows: DataFrame, sources: Mapping[str, FormSource] = FORM_SOURCES) -> DataFrame:
     """Rows of ``header`` and ``values`` as records. Chosen coordinates beat those of the source."""
-    parsed = with_chosen_place(rows).withColumn("parsed", cells.from_row("header", "values"))
-    treated = apply_form_sources(parsed.withColumn("properties", F.col("parsed")), sources)
+    parsed = with_chosen_place(rows).withColumn("properties", cells.from_row("header", "values"))
     chosen = has_chosen_coordinates()
-    return (
-        treated.withColumn("place", F.when(chosen, F.col("chosen_place")).otherwise(F.col("place")))
+    treated = (
+        with_source_tags(apply_form_sources(parsed, sources))
+        .withColumn("place", F.when(chosen, F.col("chosen_place")).otherwise(F.col("place")))
         .withColumns(
             {
                 "written_at": F.array("row_no"),
@@ -66,8 +68,8 @@ def table_records(rows: DataFrame, sources: Mapping[str, FormSource] = FORM_SOUR
                 "geometry": geo.point("place.lon", "place.lat"),
             }
         )
-        .select(*_RECORD_COLUMNS)
     )
+    return _records(treated.withColumn("copies", table_copies(treated)))
 
 
 def feature_records(features: DataFrame, number: str = "feature_no") -> DataFrame:
@@ -80,7 +82,8 @@ def feature_records(features: DataFrame, number: str = "feature_no") -> DataFram
         "parsed": F.col("properties"),
     }
     missing = {name: value for name, value in defaults.items() if name not in features.columns}
-    return features.withColumns(missing).select(*_RECORD_COLUMNS)
+    treated = with_source_tags(features.withColumns(missing))
+    return _records(treated.withColumn("copies", feature_copies(treated)))
 
 
 def _readers(sources: Mapping[str, FormSource]) -> dict[str, Reader]:
@@ -96,62 +99,68 @@ def _readers(sources: Mapping[str, FormSource]) -> dict[str, Reader]:
     }
 
 
+def with_targets(files: DataFrame) -> DataFrame:
+    """Add ``table_name``, and the ``copy_stem`` that the paths of the file's copies start with.
+
+    Its folder depends on the file's id, ``file_md5`` and options, so no other upload overwrites it.
+    """
+    upload = fingerprint("file_md5", "target_name", "data_source", "lon_column", "lat_column")
+    folder = F.concat_ws("-", "file_id", F.substring(upload, 1, 16))
+    return files.withColumn("table_name", identifier("target_name")).withColumn(
+        "copy_stem", F.concat_ws("/", "table_name", folder, stem(last_segment("file_path")))
+    )
+
+
 def _detect(uploads: DataFrame) -> DataFrame:
-    """Add ``file_format`` and ``table_name``. A readable archive stands for its first member."""
-    archive = F.when(has_ending("file_path", "zip", "kmz"), from_base64("file_text"))
-    inner = F.col("inner")
-    inner_text = F.try_validate_utf8(inner["content"].cast("string"))
-    detected = file_format(F.coalesce(inner["member_path"], "file_path"), "file_text")
-    return (
-        uploads.withColumn("inner", F.get(unzip(archive), 0))
-        .withColumn("file_text", F.when(inner.isNull(), F.col("file_text")).otherwise(inner_text))
-        .withColumns({"file_format": detected, "table_name": identifier("target_name")})
-        .drop("inner")
+    """Add ``file_format`` and the targets. A readable archive stands for its first member."""
+    files, is_archive = uploads.withColumn("file_md5", upload_md5()), has_ending(
+        "file_path", *ARCHIVE_ENDINGS
     )
+    inner = {
+        "file_path": F.coalesce("member_path", "file_path"),
+        "file_text": F.try_validate_utf8(F.col("content").cast("string")),
+    }
+    firsts = read_members(files.where(is_archive), lambda paths: {0}).where(
+        "coalesce(member_no, 1) = 1"
+    )
+    opened = files.where(~is_archive).union(firsts.withColumns(inner).select(*files.columns))
+    return with_targets(opened).withColumn("file_format", file_format("file_path", "file_text"))
 
 
-def _read_all(run: Run, files: DataFrame, sources: Mapping[str, FormSource]) -> DataFrame:
-    """The records of all files. Each format is a job of its own, which keeps the plans small."""
+def read_importer_uploads(
+    run: Run, sources: Mapping[str, FormSource] = FORM_SOURCES, formats: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The outcome of each importer upload in ``formats``, or of all, and their records.
 
-    def read(detected: str, reader: Reader) -> DataFrame:
-        return stage(reader(files.where(F.col("file_format") == detected)))
+    Each format is a job of its own, which keeps the plans small.
+    """
+    files, readers = (
+        stage(_detect(run.landing.uploads("importer")), "file_format"), _readers(sources)
+    )
 
-    return union_all(run.together(*(partial(read, *it) for it in _readers(sources).items())))
+    def read(detected: str) -> DataFrame:
+        return stage(readers[detected](files.where(F.col("file_format") == detected)))
 
+    records = union_all(run.together(*(partial(read, it) for it in formats or readers)))
+    chosen = files.where(F.col("file_format").isin(*formats)) if formats else files
+    return _outcomes(chosen, records), records
 
-def _warehouse_records(records: DataFrame) -> DataFrame:
-    geometry = F.when(F.col("is_spatial"), geo.geometry_cells("geometry"))
-    return stage(
-        with_source_tags(accepted(records)).select(
-            "table_name",
-            "file_id",
-            "row_id",
-            cells.override(geometry, cells.without("properties", ID_COLUMN)).alias("cells"),
-            F.struct("file_id", "written_at").alias("position"),
-        )
-    )
 
+def _preview(run: Run, records: DataFrame, catalog: DataFrame, stored: DataFrame) -> DataFrame:
+    tables = run.warehouse.rows_matching(records.select("table_name").distinct())
+    return preview_changes(records, catalog, stored, columns_of(tables, "table_name"), "file_id")
 
-def import_records(run: Run, uploads: DataFrame, records: DataFrame) -> None:
-    """Preview and upsert the good records, and land the original, parsed and transformed copies."""
-    warehouse = run.warehouse
 
-    def preview_and_write() -> None:
-        rows = _warehouse_records(records)
-        # These frames are pinned to the versions that exist now, so the preview describes the
-        # warehouse before the write even though the two run side by side.
-        before, catalog = warehouse.rows(), warehouse.catalog_after(rows)
-        run.together(
-            lambda: run.report(preview_changes(rows, stage(catalog), before, "file_id"), "preview"),
-            lambda: warehouse.upsert(rows),
-        )
+def import_records(run: Run, records: DataFrame) -> None:
+    """Land the copies of the good records; report their preview, and only then upsert them."""
+    rows = accepted(records).drop("copy_stem", "copies")
+
+    def report_preview(catalog: DataFrame, stored: DataFrame) -> None:
+        run.report(_preview(run, rows, catalog, stored), "preview")
 
-    landed = accepted(records).withColumn("dataset", F.col("table_name"))
     run.together(
-        preview_and_write,
-        lambda: run.land_uploads(uploads),
-        lambda: run.land_geojson(landed.withColumn("properties", F.col("parsed")), "parsed"),
-        lambda: run.land_geojson(with_source_tags(landed), "transformed"),
+        lambda: run.warehouse.upsert(rows, before_writing=report_preview),
+        lambda: run.land_documents(copy_lines(records), run.folder("lake", "copies")),
     )
 
 
@@ -176,6 +185,7 @@ def _outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
             status.alias("status"),
             "records",
             F.when(imported, converted_to).alias("output_format"),
+            "copy_stem",
             F.when(~imported, F.col("fault")).alias("fault"),
         )
     )
@@ -191,18 +201,22 @@ def dataset_import(
     """Import uploads of any supported format into the tables that their dataset names resolve to.
 
     Returns per file its format, its status (``imported``, ``refused`` or ``unsupported``) and the
-    number of records it gave. Other files are quarantined with a reason and hold nothing up.
+    number of records it gave. Other files are quarantined with a reason and hold nothing up. Each
+    upload is landed as it came, as parsed, and as transformed, in its ``output_format``.
     """
     run = Run(spark, "dataset_import", source, destination)
-    uploads = run.landing.uploads("importer")
-    files = stage(_detect(uploads), "file_format")
-    records = _read_all(run, files, sources)
-    outcomes = _outcomes(files, records)
-    run.together(
-        lambda: import_records(run, uploads, records),
-        lambda: run.quarantine(outcomes, "file_id", "target_name", "file_format"),
-    )
-    return outcomes.drop("fault")
+
+    def read_and_import() -> DataFrame:
+        outcomes, records = read_importer_uploads(run, sources)
+        run.together(
+            lambda: import_records(run, records),
+            lambda: run.quarantine(outcomes, "file_id", "target_name", "file_format"),
+        )
+        return outcomes.drop("copy_stem", "fault")
+
+    return run.together(
+        read_and_import, lambda: run.land_uploads(run.landing.uploads("importer"))
+    )[0]
 
 
 def dataset_import_preview(
@@ -217,7 +231,5 @@ def dataset_import_preview(
     This is what a person confirms before ``dataset_import`` runs. Unreadable files give no row.
     """
     run = Run(spark, "dataset_import_preview", source, destination)
-    files = stage(_detect(run.landing.uploads("importer")), "file_format")
-    rows = _warehouse_records(_read_all(run, files, sources))
-    catalog = stage(run.warehouse.catalog_after(rows))
-    return preview_changes(rows, catalog, run.warehouse.rows(), "file_id")
+    records = accepted(read_importer_uploads(run, sources)[1])
+    return _preview(run, records, stage(run.warehouse.catalog_after(records)), run.warehouse.rows())

@@ -10,7 +10,8 @@ from fieldlake.functions.text import has_ending, stem
 from fieldlake.operators.ordered import with_offset
 from fieldlake.operators.projection import explode_numbered
 from fieldlake.run import Run
-from fieldlake.sinks.feature_collections import FEATURES_PER_PART, as_collections
+from fieldlake.sinks.documents import LINES_PER_PART
+from fieldlake.sinks.lines import feature_line
 from fieldlake.sources.geojson import feature_columns
 from fieldlake.sources.geopackages import LAYER_COLUMN
 from fieldlake.sources.landing import Source
@@ -21,7 +22,8 @@ def _layer_features(files: DataFrame) -> DataFrame:
     """The features that have a geometry, with ``place_in_layer`` and ``layer_size``."""
     listed = json_nodes.objects(json_nodes.parse("file_text"), "features")
     drawn = F.filter(listed, lambda it: it["geometry"].isNotNull())
-    layers = files.withColumn("drawn", drawn).withColumn("layer_size", F.size("drawn"))
+    described = {"drawn": drawn, "digest": F.xxhash64("file_id", "file_path", "file_text")}
+    layers = files.withColumns(described).withColumn("layer_size", F.size("drawn"))
     columns = feature_columns(F.col("feature"))
     layer = cells.of(**{LAYER_COLUMN: stem("file_path")})
     return explode_numbered(layers, "drawn", "place_in_layer", "feature").select(
@@ -29,24 +31,27 @@ def _layer_features(files: DataFrame) -> DataFrame:
         "target_name",
         "file_id",
         "layer_size",
+        "digest",
         "place_in_layer",
         columns["geometry"].alias("geometry"),
         cells.override(cells.non_null(columns["properties"]), layer).alias("properties"),
+        columns["literals"].alias("literals"),
     )
 
 
 def _collections(features: DataFrame) -> DataFrame:
-    """A feature collection per dataset as ``(path, content)``; a large one has several parts."""
+    """The lines of one feature collection per dataset, named after the upload and its content."""
     number = F.col("feature_no")
-    shape = geo.geometry_json("geometry")
-    feature = geo.feature_json(number.cast("string"), shape, F.to_json("properties"))
-    placed = named(
-        folder=F.concat_ws("/", folder_name("target_name"), "upload_id"),
-        part=F.floor((number - 1) / FEATURES_PER_PART),
-        position=number,
-        line=feature,
+    return features.withColumn("row_id", number.cast("string")).select(
+        *named(
+            path=F.format_string(
+                "%s/%d-%016x.geojson", folder_name("target_name"), "upload_id", "digest"
+            ),
+            part=F.floor(number / LINES_PER_PART),
+            position=number,
+            line=feature_line(features),
+        )
     )
-    return as_collections(features.select(*placed))
 
 
 def layered_dataset_union(
@@ -59,15 +64,18 @@ def layered_dataset_union(
     run = Run(spark, "layered_dataset_union", source, destination)
     files = run.landing.uploads("layers")
     found = stage(_layer_features(files.where(has_ending("file_path", "geojson"))))
-    layers = found.where("place_in_layer = 1").select("upload_id", "file_id", "layer_size")
-    offsets = with_offset(layers, ["upload_id"], "file_id", "layer_size")
-    features = found.join(stage(offsets.select("file_id", "offset")), "file_id").withColumn(
+    layers = found.where("place_in_layer = 1")
+    digests = layers.groupBy("upload_id").agg(F.bit_xor("digest").alias("digest"))
+    sizes = layers.select("upload_id", "file_id", "layer_size")
+    offsets = with_offset(sizes, ["upload_id"], "file_id", "layer_size").join(digests, "upload_id")
+    places = stage(offsets.select("file_id", "offset", "digest"))
+    features = found.drop("digest").join(places, "file_id").withColumn(
         "feature_no", (F.col("offset") + F.col("place_in_layer")).cast("int")
     )
     datasets = files.select("upload_id", "target_name").distinct()
     featureless = datasets.join(layers.select("upload_id").distinct(), "upload_id", "left_anti")
     run.together(
-        lambda: run.land_files(_collections(features), run.folder("lake", "collections")),
+        lambda: run.land_documents(_collections(features), run.folder("lake", "collections")),
         lambda: run.report(featureless, "without_features"),
     )
     flat = F.explode(geo.feature_cells("geometry", "properties")).alias("field", "value")

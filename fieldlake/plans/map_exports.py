@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import cells, geo
-from fieldlake.functions.identifiers import table_name
+from fieldlake.functions.identifiers import own_table_name
 from fieldlake.functions.ids import uuid5
 from fieldlake.functions.text import empty_to_null, has_ending, last_segment, to_double
 from fieldlake.operators.faults import accepted, flag
@@ -94,7 +94,7 @@ def map_export_load(
     points = stage(latest_with_faults(checked, ["target_name", "row_id"], "position"))
     features = accepted(points).withColumns(
         {
-            "table_name": table_name("target_name"),
+            "table_name": own_table_name("target_name"),
             "geometry": geo.point("lon", "lat"),
             "properties": cells.override(cells.of(*_FIELDS), "further"),
         }

@@ -1,6 +1,7 @@
 """Figures about the platform itself: its tables, its lake and its users."""
 
 import logging
+import re
 from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
@@ -16,6 +17,7 @@ from fieldlake.functions.text import empty_to_null, ending, to_integer
 from fieldlake.operators.latest import latest
 from fieldlake.operators.projection import compute_once, union_all
 from fieldlake.run import Run
+from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import Landing, Source
 from fieldlake.sources.pages import read_records
 from fieldlake.storage import empty_frame, stage
@@ -38,6 +40,8 @@ _APP_TABLES = {
     "dashboards": "superset__dashboards",
     "slices": "superset__charts",
 }
+# The conditions under which Spark reports a missing or unreadable table.
+_UNAVAILABLE = re.compile("PATH_NOT_FOUND|FAILED_READ_FILE")
 _ACTIVE_DAYS = 30
 _PULLED_TABLES = ("api_pages", "field_observations", "field_tracks", "forest_alerts")
 # 2**14 registers give a relative standard error of 0.8 percent.
@@ -59,7 +63,7 @@ def _project_metrics(run: Run) -> DataFrame:
 
 def _warehouse_metrics(run: Run) -> DataFrame:
     table, rows = F.col("table_name"), F.col("stored_rows")
-    name, is_data = F.lower(table), ~table.isin(*_APP_TABLES, METRICS_TABLE)
+    name, is_data = F.lower(table), ~table.isin(*_APP_TABLES)
     groups = {
         "total": is_data,
         "mapeo": name.contains("mapeo"),
@@ -113,10 +117,18 @@ def _measure(run: Run, subject: str, metrics: Callable[[Run], DataFrame]) -> Dat
     try:
         return stage(metrics(run))
     except (PySparkException, Py4JJavaError, ValueError) as error:
+        # Any other failure, such as a lost executor, must not replace the day's row with nulls.
+        if not (isinstance(error, ValueError) or _UNAVAILABLE.search(str(error))):
+            raise
         logger.warning("No %s metrics today: %s", subject, error)
         return None
 
 
+def metrics_warehouse(run: Run) -> Warehouse:
+    """Where the ``metrics`` table lies: apart from the tables that it counts."""
+    return Warehouse(run.spark, f"{run.destination}/metrics")
+
+
 def daily_metrics_snapshot(
     spark: SparkSession,
     source: Source,
@@ -149,7 +161,7 @@ def daily_metrics_snapshot(
     stored = snapshot.withColumnRenamed("snapshot_date", "date").withColumn(
         "table_name", F.lit(METRICS_TABLE)
     )
-    run.warehouse.upsert_typed(stored)
+    metrics_warehouse(run).upsert_typed(stored)
     return snapshot
 
 

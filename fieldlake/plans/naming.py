@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions.identifiers import identifier, is_tileset_id, slug, snake_case, table_name
+from fieldlake.functions.identifiers import (
+    MAX_NAME_LENGTH,
+    identifier,
+    is_tileset_id,
+    slug,
+    snake_case,
+    table_name,
+)
 from fieldlake.run import Run
 from fieldlake.sources.landing import Landing, Source
 from fieldlake.storage import stage
@@ -14,9 +21,20 @@ def _typed_names(landing: Landing) -> DataFrame:
     return landing.uploads().select(names).union(landing.table("datasets").select("dataset_name"))
 
 
-def normalize_identifiers(spark: SparkSession, source: Source) -> DataFrame:
-    """Show every upload name, dataset name and record key in snake case and as an identifier."""
+def normalize_identifiers(
+    spark: SparkSession,
+    source: Source,
+    *,
+    max_length: int = MAX_NAME_LENGTH,
+    snake: bool = True,
+    leading_letter: bool = True,
+) -> DataFrame:
+    """Show every upload name, dataset name and record key in snake case and as an identifier.
+
+    The options are those of ``identifier``, for systems with other rules for names.
+    """
     landing = Landing.of(spark, source)
+    options = {"max_length": max_length, "snake": snake, "leading_letter": leading_letter}
     keys = landing.table("incoming_records").select(F.explode(F.map_keys("cells")))
     return (
         _typed_names(landing)
@@ -26,8 +44,8 @@ def normalize_identifiers(spark: SparkSession, source: Source) -> DataFrame:
         .select(
             "original",
             snake_case("original").alias("snake"),
-            identifier("original").alias("identifier"),
-            identifier("original", separator="").alias("compact"),
+            identifier("original", **options).alias("identifier"),
+            identifier("original", separator="", **options).alias("compact"),
         )
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import cells
-from fieldlake.functions.identifiers import table_name
+from fieldlake.functions.identifiers import own_table_name
 from fieldlake.functions.text import to_double
 from fieldlake.operators.faults import accepted
 from fieldlake.operators.latest import latest
@@ -34,12 +34,12 @@ def patrol_observations_load(
     columns = [*CONTEXT_COLUMNS, "lon", "lat"]
     observations = stage(
         _observations(run.landing).select(
-            *_KEY, *columns, "geometry", "properties", "position", "fault"
+            *_KEY, *columns, "geometry", "properties", "literals", "position", "fault"
         )
     )
     features = accepted(observations).withColumns(
         {
-            "table_name": table_name("target_name"),
+            "table_name": own_table_name("target_name"),
             "properties": cells.override("properties", cells.of(data_source=F.lit(DATA_SOURCE))),
         }
     )

@@ -45,6 +45,7 @@ def _records(landing: Landing, layers: DataFrame) -> DataFrame:
         "dataset",
         "position",
         F.map_filter(attributes, lambda key, _: ~key.startswith(_INTERNAL)).alias("properties"),
+        json_nodes.literals(json_nodes.members(F.col("nodes")["attributes"])).alias("literals"),
         F.col("nodes")["geometry"].alias("shape"),
         "fault",
     )

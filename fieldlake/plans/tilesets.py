@@ -50,7 +50,7 @@ def tileset_source_export(
     lines = scanned.where("line_no IS NOT NULL").join(history, "dataset")
     is_current = file_id == F.col("last")
     run.together(
-        lambda: run.land_lines(lines.where(is_current), "sources", "exports"),
+        lambda: run.land_lines(lines.where(is_current), "sources", "exports", "geojsonl"),
         lambda: run.quarantine(scanned, "file_id", "dataset"),
     )
     return lines.select(

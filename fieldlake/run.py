@@ -9,11 +9,11 @@ Below the destination folder::
     exports/, outbox/, state/     downloads, payloads to send, and what a job remembers
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.concurrency import together
@@ -22,27 +22,35 @@ from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.identifiers import folder_name
 from fieldlake.operators.faults import rejected
 from fieldlake.sinks.csv_tables import read_written_csv, write_csv
+from fieldlake.sinks.documents import write_documents
 from fieldlake.sinks.files import write_files
 from fieldlake.sinks.keyed_table import KeyedTable
 from fieldlake.sinks.lines import write_geojson, write_lines
 from fieldlake.sinks.versions import Versions
 from fieldlake.sinks.warehouse import Warehouse
+from fieldlake.sources.archives import extract_members
 from fieldlake.sources.landing import Landing, Source
-from fieldlake.sources.plain_files import landed_bytes
-from fieldlake.storage import scratch_folder
-
-# A job's own tables are compacted after this many writes, because no person looks after them.
-_STATE_VERSIONS = 50
+from fieldlake.sources.plain_files import landed_bytes, upload_md5
+from fieldlake.storage import scratch_folder, stage
 
 
 class Run:
     """Without a destination, output goes to a new folder in the cluster's shared scratch space."""
 
-    def __init__(self, spark: SparkSession, job: str, source: Source, destination: str | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        job: str,
+        source: Source,
+        destination: str | None,
+        key_replacements: Sequence[tuple[str, str]] = (),
+    ):
         self.spark = spark
         self.job = job
         self.landing = Landing.of(spark, source)
         self.destination = str(destination or scratch_folder(spark, job)).rstrip("/")
+        self.lake = f"{self.destination}/lake"
+        self._key_replacements = key_replacements
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -53,6 +61,7 @@ class Run:
             f"{self.destination}/warehouse",
             stored_rows=landing.table("warehouse_rows") if landing.has("warehouse_rows") else None,
             column_maps=landing.table("datasets") if landing.has("datasets") else None,
+            replacements=self._key_replacements,
         )
 
     def folder(self, area: str, name: str) -> str:
@@ -62,12 +71,10 @@ class Run:
         return Versions(self.spark, self.folder(area, name))
 
     def state(
-        self, name: str, schema: str, key: list[str], base: DataFrame | None = None
+        self, name: str, schema: str, key: list[str], bucket: Column | None = None
     ) -> KeyedTable:
         """A table in which this job remembers things from run to run."""
-        return KeyedTable(
-            self.spark, self.folder("state", name), schema, key, base, _STATE_VERSIONS
-        )
+        return KeyedTable(self.spark, self.folder("state", name), schema, key, bucket=bucket)
 
     def together(self, *steps: Callable[[], Any]) -> list:
         return together(self.spark, *steps)
@@ -86,9 +93,11 @@ class Run:
         faulty = rejected(frame.select(*columns, "fault") if columns else frame)
         return self._write_table(faulty, "quarantine", name)
 
-    def land_lines(self, lines: DataFrame, name: str, area: str = "lake") -> None:
+    def land_lines(
+        self, lines: DataFrame, name: str, area: str = "lake", ending: str = "jsonl"
+    ) -> None:
         with self.versions(area, name).new() as folder:
-            write_lines(lines, folder)
+            write_lines(lines, folder, ending)
 
     def land_geojson(self, features: DataFrame, name: str = "geojson") -> None:
         with self.versions("lake", name).new() as folder:
@@ -112,14 +121,43 @@ class Run:
         self.land_lines(lines.where("line IS NOT NULL"), "definitions")
 
     def land_files(self, files: DataFrame, folder: str) -> None:
-        """Write ``(path, content)`` below a folder; paths that cannot be used are quarantined."""
+        """Write files below a folder; paths that cannot be used are quarantined."""
         self.quarantine(write_files(files, folder), name="unwritten_files")
 
-    def land_uploads(self, uploads: DataFrame) -> None:
-        """Keep uploads as they came, under ``sources/TARGET/FILE_ID/`` of the job's lake."""
-        path = F.concat_ws("/", folder_name("target_name"), "file_id", "file_path")
-        files = uploads.select(path.alias("path"), landed_bytes("file_path").alias("content"))
-        self.land_files(files, self.folder("lake", "sources"))
+    def land_members(self, archives: DataFrame, members: DataFrame, folder: str) -> None:
+        self.quarantine(extract_members(archives, members, folder), name="unwritten_files")
+
+    def land_documents(self, lines: DataFrame, folder: str) -> None:
+        self.quarantine(write_documents(lines, folder), name="unwritten_documents")
+
+    def land_uploads(self, uploads: DataFrame, content: Column | None = None) -> None:
+        """Keep uploads as they came, each with its tree in the job's ``sources/TARGET/DIGEST/``.
+
+        The digest covers all paths and contents of an upload, so only an equal one can land on it
+        again. A path that an upload has twice lands the second time in ``DIGEST-FILE_ID/``.
+        """
+        own = F.xxhash64("file_path", upload_md5()).cast("decimal(20)")
+
+        def of_several(keys: list[str], figure: Column) -> Callable[[], DataFrame]:
+            groups = uploads.groupBy(*keys).agg(figure, F.count("*").alias("files"))
+            return lambda: stage(groups.where("files > 1").drop("files"))
+
+        bundles, repeats = self.together(
+            of_several(["upload_id"], F.sum(own).alias("total")),
+            of_several(["upload_id", "file_path"], F.min("file_id").alias("first")),
+        )
+        digest = F.substring(F.md5(F.coalesce("total", own).cast("string")), 1, 16)
+        folder = F.concat_ws(
+            "-", digest, F.when(F.col("file_id") > F.col("first"), F.col("file_id"))
+        )
+        files = uploads.join(bundles, "upload_id", "left").join(
+            repeats, ["upload_id", "file_path"], "left"
+        )
+        placed = {
+            "path": F.concat_ws("/", folder_name("target_name"), folder, "file_path"),
+            "content": landed_bytes("file_path") if content is None else content,
+        }
+        self.land_files(files.withColumns(placed), self.folder("lake", "sources"))
 
     def load_features(self, features: DataFrame, unique: bool = False) -> None:
         """Upsert ``(table_name, row_id, geometry, properties, position)``; land it as GeoJSON."""
@@ -130,8 +168,11 @@ class Run:
             lambda: self.land_geojson(features.withColumn("dataset", F.col("table_name"))),
         )
 
-    def load_points(self, points: DataFrame, properties: list[str]) -> None:
-        """Like ``load_features``, for unique rows of ``lon``, ``lat`` and fixed columns."""
+    def load_points(self, points: DataFrame, properties: list[str], *companions: DataFrame) -> None:
+        """Like ``load_features``, for unique rows of ``lon``, ``lat`` and fixed columns.
+
+        ``companions`` are rows of other typed tables, to be written in the same step.
+        """
         features = points.withColumns(
             {
                 "dataset": F.col("table_name"),
@@ -147,5 +188,6 @@ class Run:
             *properties,
         )
         self.together(
-            lambda: self.warehouse.upsert_typed(rows), lambda: self.land_geojson(features)
+            lambda: self.warehouse.upsert_typed(rows, *companions),
+            lambda: self.land_geojson(features),
         )

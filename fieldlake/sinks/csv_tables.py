@@ -7,12 +7,13 @@ are rendered by expressions, and the header travels to the top of every file as
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.cells import ID_COLUMN
+from fieldlake.functions.cells import ID_COLUMN, values_at
 from fieldlake.functions.csv_text import join_cells
 from fieldlake.functions.identifiers import folder_name
 from fieldlake.operators.faults import accepted
+from fieldlake.sinks.lines import write_parts
 from fieldlake.sources.csv_files import read_csv
-from fieldlake.storage import stage
+from fieldlake.storage import Location, stage
 
 FILE_BYTES = 32 << 20
 # A dataset too small to fill a file per core is still shared out, down to files of this size.
@@ -62,23 +63,21 @@ def write_csv(
         task(F.col("file_no")),
         join_cells(F.array_prepend("columns", id_column)).alias("line"),
     )
-    values = F.transform("columns", lambda column: F.col("cells")[column])
+    values = values_at("cells", "columns")
     body = rows.join(layouts, "dataset").select(
         "dataset",
         task(F.pmod(F.xxhash64("position"), F.col("files"))),
         join_cells(F.array_prepend(values, F.coalesce("row_id", F.lit("")))).alias("line"),
         "position",
     )
-    (
+    in_order = (
         headers.unionByName(body, allowMissingColumns=True)
         .withColumn("dataset", folder_name("dataset"))
         .repartitionById(tasks, "task")
         .sortWithinPartitions("dataset", F.asc_nulls_first("position"))
-        .select("dataset", "line")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("dataset")
-        .text(folder)
     )
+    write_parts(in_order, folder, "csv")
+    Location(rows.sparkSession, f"{folder}/_SUCCESS").touch()
     return layouts.select("dataset")
 
 

@@ -1,74 +1,38 @@
-"""Files that must keep their own name and bytes, written by the executors.
+"""Files that must keep their own name and bytes, written by the executors."""
 
-Spark's writers choose file names themselves, so these go through Arrow's file systems.
-"""
-
-import errno
-import posixpath
-import re
-import uuid
 from collections.abc import Iterator
-from contextlib import suppress
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.text import leaves_folder
+from fieldlake.operators.row_streams import expand_rows
 from fieldlake.storage import Location
-
-# Errors that the name itself causes. Any other error fails the task, so that Spark tries it again.
-_BAD_NAME_ERRORS = (errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR)
-
-
-def file_system_of(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a URI as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+from fieldlake.task_io import chunks_of, file_system_of, open_file, put
 
 
-def _put(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> bool:
-    """Write beside the target and move into place, so that no reader ever sees half a file."""
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.partial"
-    try:
-        file_system.create_dir(folder)
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        file_system.move(draft, path)
-    except OSError as error:
-        if error.errno not in _BAD_NAME_ERRORS:
-            raise
-        with suppress(OSError):
-            file_system.delete_file(draft)
-        return False
-    return True
+def is_unsafe(path: str) -> Column:
+    """True for a path that names no file inside the folder it is relative to."""
+    return leaves_folder(path) | F.col(path).rlike(r"\x00|^[./]*+\z")
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write ``(path, content)`` rows with distinct paths below ``folder``.
+    """Write each distinct ``path`` below ``folder``, from ``file_uri`` or else ``content``.
 
     The files are written when the returned frame is computed. It lists the paths that were refused,
     with their ``fault``. A repeated task writes the same bytes to the same names, which is
     harmless.
     """
-    uri = Location(files.sparkSession, folder).uri()
+    root = Location(files.sparkSession, folder).uri()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = file_system_of(uri)
-        for batch in batches:
-            for path, content, unsafe in zip(*batch.columns):
-                if unsafe.as_py():
-                    yield pa.record_batch({"path": [path], "fault": ["unsafe_path"]})
-                elif not _put(
-                    file_system, posixpath.normpath(f"{root}/{path}"), content.as_buffer()
-                ):
-                    yield pa.record_batch({"path": [path], "fault": ["unusable_name"]})
+    def write(path: str, unsafe: bool, uri: str | None, content: bytes | None) -> Iterator[tuple]:
+        if unsafe:
+            yield ("unsafe_path",)
+        elif not put(root, path, chunks_of(open_file(uri)) if uri else [content]):
+            yield ("unusable_name",)
 
-    unsafe = leaves_folder("path") | F.col("path").rlike(r"\x00|^[./]*+\z")
-    checked = files.where("content IS NOT NULL").select(
-        "path", F.col("content").cast("binary"), unsafe.alias("unsafe")
+    filled = files.select("path", "file_uri", "content").dropna(
+        "all", subset=["file_uri", "content"]
     )
-    return checked.mapInArrow(write, "path string, fault string")
+    arguments = ["path", is_unsafe("path"), "file_uri", "content"]
+    return expand_rows(filled, write, arguments, "fault string", dropped=["file_uri", "content"])

@@ -1,55 +1,98 @@
-"""Upserts on plain Parquet: a write adds the rows it changes, and the newest row per key counts."""
+"""Upserts on plain Parquet: a write adds the rows it changes, and the newest row per key counts.
 
-from collections.abc import Callable, Sequence
+A table may be cut into buckets by a function of its key. A version then has a folder for each
+bucket that it touches, and reading, merging and compacting all go bucket by bucket.
+"""
+
+import posixpath
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.operators.latest import latest
+from fieldlake.operators.projection import union_all
 from fieldlake.sinks.versions import Versions
-from fieldlake.storage import empty_frame
+from fieldlake.storage import Location, empty_frame, stage
 
+COMPACT_AFTER = 8
 _SNAPSHOT = "-snapshot"
 
 
-class ConcurrentCompaction(RuntimeError):
-    """A write and a compaction overlapped. The later one was abandoned, and can be run again."""
+@dataclass
+class _History:
+    """The folders that count for one bucket, oldest first."""
+
+    on_base: bool
+    folders: list[str] = field(default_factory=list)
+
+    @property
+    def layers(self) -> int:
+        return self.on_base + len(self.folders)
 
 
 class KeyedTable:
-    """A table with a unique, non-null key, for one writer at a time.
+    """A table with a unique, non-null key. Writers may overlap if they write different keys.
 
     ``base`` holds rows from before the first write. It is read where it lies and never changed.
-    With ``compact_after``, the table compacts itself whenever it has that many versions to read.
+    ``bucket`` is a small whole number computed from the key. A bucket is compacted as soon as it
+    has ``compact_after`` layers to merge; rows for which ``obsolete`` holds are dropped then. A
+    ``schema`` that grows is given as a function.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        schema: str,
+        schema: str | Callable[[], str],
         key: Sequence[str],
         base: DataFrame | None = None,
-        compact_after: int | None = None,
+        *,
+        bucket: Column | None = None,
+        compact_after: int = COMPACT_AFTER,
+        obsolete: Column | None = None,
     ):
-        self._spark = spark
+        self._spark, self._folder = spark, folder
         self._versions = Versions(spark, folder)
-        self._schema = schema
+        self._schema = schema if callable(schema) else lambda: schema
         self._key = list(key)
-        self._base = base
-        self._compact_after = compact_after
-
-    def _load(self, *folders: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def _live_versions(self) -> list[str]:
-        """The versions from the last snapshot on."""
-        versions = self._versions.complete()
-        snapshots = [index for index, folder in enumerate(versions) if folder.endswith(_SNAPSHOT)]
-        return versions[max(snapshots, default=0) :]
+        self._base, self._bucket = base, bucket
+        self._compact_after, self._obsolete = compact_after, obsolete
+
+    def _load(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _histories(self, buckets: Collection[int] | None = None) -> dict[int, _History]:
+        complete = set(self._versions.complete())
+        histories = defaultdict(lambda: _History(on_base=self._base is not None))
+        for folder in Location(self._spark, self._folder).glob("*/bucket=*") if complete else ():
+            version, bucket = posixpath.dirname(folder), int(folder.rpartition("=")[2])
+            if version in complete and (buckets is None or bucket in buckets):
+                if version.endswith(_SNAPSHOT):
+                    histories[bucket] = _History(on_base=False)
+                histories[bucket].folders.append(folder)
+        return dict(histories)
+
+    def _in(self, buckets: Collection[int]) -> Column:
+        return F.lit(0 in buckets) if self._bucket is None else self._bucket.isin(sorted(buckets))
+
+    def buckets_of(self, keys: DataFrame) -> set[int]:
+        """The buckets in which these keys lie."""
+        if self._bucket is None:
+            return {0}
+        return set(keys.agg(F.collect_set(self._bucket)).first()[0])
+
+    def read(
+        self, matching: DataFrame | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The current rows; with ``matching``, distinct values of key columns, only those.
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, distinct values of key columns, only those."""
+        Only the files of ``buckets`` are opened, which default to those of ``matching``.
+        """
 
         def wanted(rows: DataFrame) -> DataFrame:
             if matching is None:
@@ -57,31 +100,61 @@ class KeyedTable:
             # Unlike a semi-join, an inner join lets Spark broadcast whichever side is small.
             return rows.join(matching, matching.columns).select(*rows.columns)
 
-        versions = self._live_versions()
-        if versions and (self._base is None or versions[0].endswith(_SNAPSHOT)):
-            bulk = self._load(versions.pop(0))
-        else:
-            bulk = empty_frame(self._spark, self._schema) if self._base is None else self._base
-        if not versions:
-            return wanted(bulk)
-
-        # Only the changes are aggregated; the bulk of the table just passes an anti-join.
-        written = self._load(*versions)
-        changes = wanted(written.withColumn("_file", F.col("_metadata.file_path")))
-        if len(versions) > 1:
-            changes = latest(changes, self._key, "_file")
-        unchanged = wanted(bulk).join(written, self._key, "left_anti")
-        return unchanged.unionByName(changes.drop("_file"))
+        histories = self._histories(buckets)
+        if buckets is None and matching is not None and histories:
+            buckets = self.buckets_of(matching)
+            histories = {it: history for it, history in histories.items() if it in buckets}
+        schema = self._schema()
+        layered = {it: history for it, history in histories.items() if history.layers > 1}
+        oldest = {
+            it: history.folders[0] for it, history in histories.items() if not history.on_base
+        }
+
+        # A bucket of a single layer passes through, without a join.
+        plain = [self._load(schema, [oldest[it] for it in oldest.keys() - layered])]
+        bulk = [self._load(schema, [oldest[it] for it in oldest.keys() & layered])]
+        if self._base is not None:
+            base = self._base if buckets is None else self._base.where(self._in(buckets))
+            plain.append(base.where(~self._in(histories)) if histories else base)
+            bulk.append(base.where(self._in(layered.keys() - oldest)))
+        if not layered:
+            return wanted(union_all(plain))
+
+        # Only the changes are aggregated; the oldest layer just passes an anti-join.
+        newer = [history.folders[not history.on_base :] for history in layered.values()]
+        single = self._load(schema, [folders[0] for folders in newer if len(folders) == 1])
+        several = self._load(
+            schema, [it for folders in newer if len(folders) > 1 for it in folders]
+        )
+        unchanged = union_all(bulk).join(single.union(several), self._key, "left_anti")
+        parts = [wanted(part) for part in (union_all(plain), unchanged, single)]
+        if any(len(folders) > 1 for folders in newer):
+            dated = wanted(several.withColumn("_file", F.col("_metadata.file_path")))
+            parts.append(latest(dated, self._key, "_file").drop("_file"))
+        return union_all(parts)
+
+    def _write(self, rows: DataFrame, version: str) -> None:
+        if self._bucket is None:
+            rows.write.parquet(f"{version}/bucket=0", "append")
+            return
+        # Sorted by key, so that Parquet statistics let a filter on the key skip row groups.
+        dealt = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        writer = dealt.sortWithinPartitions("bucket", *self._key).write
+        writer.partitionBy("bucket").parquet(version, "append")
 
     def put(self, rows: DataFrame) -> DataFrame:
         """Store whole rows with distinct keys, all or none, and return them as stored."""
-        if self._compact_after and len(self._live_versions()) >= self._compact_after:
-            self.compact()
-        with self._versions.new() as folder:
-            rows.write.parquet(folder)
-            if any(later.endswith(_SNAPSHOT) for later in self._versions.after(folder)):
-                raise ConcurrentCompaction(folder)
-        return self._load(folder)
+        with self._versions.new() as version:
+            self._write(rows, version)
+        written = self._load(self._schema(), [version])
+        # A compaction that began before this write was marked may have missed it, and would hide
+        # it.
+        if any(later.endswith(_SNAPSHOT) for later in self._versions.begun_after(version)):
+            return self.put(written)
+        if len(self._versions.complete()) + 1 >= self._compact_after:
+            histories = self._histories().items()
+            self.compact({it for it, history in histories if history.layers >= self._compact_after})
+        return written
 
     def merge(
         self, rows: DataFrame, replaces: Callable[[Column, Column], Column] | None = None
@@ -90,6 +163,9 @@ class KeyedTable:
 
         Both arguments are structs of the whole row. By default any difference replaces.
         """
+        if self._base is None and not self._versions.complete():
+            return self.put(rows)
+        rows = stage(rows)
         new, old = F.struct(*rows.columns), F.col("_stored")
         stored = self.read(rows.select(*self._key)).select(*self._key, new.alias("_stored"))
         wins = replaces(new, old) if replaces else ~new.eqNullSafe(old)
@@ -97,13 +173,18 @@ class KeyedTable:
             rows.join(stored, self._key, "left").where(old.isNull() | wins).drop("_stored")
         )
 
-    def compact(self) -> None:
-        """Write the current rows as one snapshot; older versions are not read after that.
-
-        The snapshot is in key order, so Parquet statistics let a filter on the key skip most files.
-        """
-        with self._versions.new(_SNAPSHOT) as folder:
-            included = self._live_versions()
-            self.read().orderBy(*self._key).write.parquet(folder)
-            if self._live_versions() != included:
-                raise ConcurrentCompaction(folder)
+    def compact(self, buckets: Collection[int] | None = None) -> None:
+        """Write the current rows of some buckets, or all, as one layer that replaces the older."""
+        if buckets is None:
+            buckets = self._histories().keys() | (
+                set() if self._base is None else self.buckets_of(self._base)
+            )
+        if not buckets:
+            return
+        with self._versions.new(_SNAPSHOT) as version:
+            # The folders come first: they tell writers of the compaction, and stand for a bucket
+            # that turns out empty.
+            for bucket in buckets:
+                Location(self._spark, f"{version}/bucket={bucket}/_REPLACES").touch()
+            rows = self.read(buckets=buckets)
+            self._write(rows if self._obsolete is None else rows.where(~self._obsolete), version)

@@ -1,26 +1,67 @@
-"""Line-based lake files, one folder per dataset, all datasets in one write."""
+"""Line-based lake files, one folder per dataset, all datasets in one write.
 
-from pyspark.sql import DataFrame
+Spark's text writer ends every name in ``.txt``, which no map tool or spreadsheet recognises, so the
+tasks write these part files themselves.
+"""
+
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions import geo
+from fieldlake.functions import geo, json_nodes
 from fieldlake.functions.identifiers import folder_name
+from fieldlake.storage import Location
+from fieldlake.task_io import put
+
+
+def joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """For batches of (key, bytes): each run of one key in a batch, with its bytes end to end."""
+    for batch in batches:
+        runs, start = pc.run_end_encode(batch[0]), 0
+        for key, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            yield key, b"".join(batch[1][start:end].to_numpy(zero_copy_only=False))
+            start = end
+
+
+def write_parts(lines: DataFrame, folder: str, ending: str) -> None:
+    """Write each task's ``(dataset, line)`` rows, sorted by dataset, to a file per dataset."""
+    root = Location(lines.sparkSession, folder).uri()
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{TaskContext.get().partitionId():05d}.{ending}"
+        for dataset, runs in groupby(joined_runs(batches), itemgetter(0)):
+            if not put(root, f"dataset={dataset}/{name}", map(itemgetter(1), runs)):
+                raise OSError(f"Cannot create files in {root}")
+        yield from ()
 
-def write_lines(lines: DataFrame, folder: str, compression: str = "none") -> None:
+    ended = lines.select("dataset", F.concat_ws("", "line", F.lit("\n")).cast("binary"))
+    ended.mapInArrow(write, "dataset string").write.format("noop").mode("append").save()
+
+
+def write_lines(lines: DataFrame, folder: str, ending: str) -> None:
     """Write ``(dataset, line)`` rows below ``folder/dataset=NAME``; no rows give no files.
 
     Rebalancing gathers a small dataset into one file and splits a large one over many tasks.
     """
     placed = lines.select(folder_name("dataset").alias("dataset"), "line")
-    writer = placed.hint("rebalance", "dataset").write.option("zlib.compress.level", "BEST_SPEED")
-    writer.partitionBy("dataset").text(folder, compression)
+    write_parts(placed.hint("rebalance", "dataset").sortWithinPartitions("dataset"), folder, ending)
 
 
-def write_geojson(features: DataFrame, folder: str) -> None:
-    """Write ``(dataset, row_id, geometry, properties)`` as GeoJSON with one feature per line.
+def feature_line(features: DataFrame) -> Column:
+    """GeoJSON of ``row_id``, ``geometry`` and ``properties``, typed by any ``literals``."""
+    typed = "literals" in features.columns
+    properties = geo.properties_json("properties", "literals") if typed else F.to_json("properties")
+    return geo.feature_json(json_nodes.quote("row_id"), geo.geometry_json("geometry"), properties)
 
-    The files are gzipped: as plain text, features take some twenty times the room of their rows.
-    """
-    line = geo.feature_json("row_id", geo.geometry_json("geometry"), F.to_json("properties"))
-    write_lines(features.select("dataset", line.alias("line")), folder, "gzip")
+
+def write_geojson(features: DataFrame, folder: str) -> None:
+    """Write the features of each ``dataset`` as GeoJSON with one ``feature_line`` per line."""
+    write_lines(
+        features.select("dataset", feature_line(features).alias("line")), folder, "geojsonl"
+    )

@@ -24,10 +24,13 @@ class Versions:
         markers = Location(self._spark, self._folder).glob(f"[0-9]*-*/{_MARKER}")
         return [posixpath.dirname(marker) for marker in markers]
 
-    def after(self, version: str) -> list[str]:
-        """The finished versions that were begun after this one."""
+    def _begun(self) -> list[str]:
+        return Location(self._spark, self._folder).glob("[0-9]*-*")
+
+    def begun_after(self, version: str) -> list[str]:
+        """The versions, finished or not, that rank above this one."""
         name = posixpath.basename
-        return [later for later in self.complete() if name(later) > name(version)]
+        return [later for later in self._begun() if name(later) > name(version)]
 
     def latest(self) -> str | None:
         return max(self.complete(), default=None)
@@ -35,7 +38,7 @@ class Versions:
     @contextmanager
     def new(self, suffix: str = "") -> Iterator[str]:
         """A fresh folder to write to; it is marked when the block ends without an error."""
-        existing = Location(self._spark, self._folder).glob("[0-9]*-*")
+        existing = self._begun()
         number = int(posixpath.basename(existing[-1]).split("-")[0]) + 1 if existing else 1
         version = f"{self._folder}/{number:08d}-{uuid.uuid4().hex[:8]}{suffix}"
         yield version

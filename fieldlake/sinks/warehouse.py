@@ -1,25 +1,35 @@
 """The warehouse: any number of tables with growing columns, written together in one Spark job.
 
-All tables share one dataset of ``(table_name, row_id, cells)``, so a run that touches thousands of
-them needs no loop over tables, and a new column rewrites nothing. A catalog beside it records, for
-good, which source key went to which column and the column's type.
+All tables share one keyed table, so a run that touches thousands of them needs no loop over tables.
+It is cut into buckets by table name, so work on some tables leaves the files of most others alone.
+
+A ragged row keeps its columns as text in the map ``cells``, where a new column rewrites nothing. A
+row of a table with a fixed schema keeps them as typed Parquet columns, in a struct named after that
+schema; ``layouts/`` lists those structs. A catalog records, for good, which source key went to
+which column and the column's type.
 """
 
+import hashlib
+import posixpath
+import zlib
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldlake.concurrency import together
 from fieldlake.functions import cells
 from fieldlake.functions.cells import ID_COLUMN
-from fieldlake.operators.changes import ROW_KEY, columns_of, differs
+from fieldlake.functions.expressions import is_true
+from fieldlake.operators.changes import ROW_KEY, columns_of, overwrites
 from fieldlake.operators.column_names import name_new_keys, rename_cells
 from fieldlake.operators.latest import merge_repeated
 from fieldlake.operators.projection import union_all
 from fieldlake.sinks.keyed_table import KeyedTable
 from fieldlake.sinks.versions import Versions
-from fieldlake.storage import empty_frame, stage
+from fieldlake.storage import Location, empty_frame, stage
 
 ROWS_SCHEMA = "table_name string, row_id string, cells map<string,string>"
 CATALOG_SCHEMA = "table_name string, original_column string, sql_column string, data_type string"
@@ -27,8 +37,12 @@ COLUMN_MAPS_SCHEMA = (
     "table_name string, column_map array<struct<original_column:string,sql_column:string>>"
 )
 
-# Up to this many table names become a scan filter, so that a write skips the other tables' files.
-_MAX_TABLES_IN_FILTER = 500
+# Part of the stored format: a warehouse can be read only with the number it was written with.
+TABLE_BUCKETS = 16
+
+
+def table_bucket() -> Column:
+    return F.crc32(F.col("table_name").cast("binary")) % TABLE_BUCKETS
 
 
 def _catalog_of(column_maps: DataFrame) -> DataFrame:
@@ -45,11 +59,15 @@ def _catalog_of(column_maps: DataFrame) -> DataFrame:
     )
 
 
+def _as_cells(layout: str, names: Sequence[str]) -> Column:
+    return cells.of(**{name: F.col(layout)[name] for name in names})
+
+
 class Warehouse:
     """The tables in ``folder``, on top of any that were stored before it existed.
 
     ``column_maps`` lists the form tables with their stored mappings. Slash keys of these tables are
-    named leaf first.
+    named leaf first. ``replacements`` are pairs of texts to swap in a key before it is named.
     """
 
     def __init__(
@@ -58,21 +76,35 @@ class Warehouse:
         folder: str,
         stored_rows: DataFrame | None = None,
         column_maps: DataFrame | None = None,
+        replacements: Sequence[tuple[str, str]] = (),
     ):
-        self._spark = spark
-        self._rows = KeyedTable(spark, f"{folder}/rows", ROWS_SCHEMA, ROW_KEY, stored_rows)
+        self._spark, self._folder, self._replacements = spark, folder, replacements
+        self._rows = KeyedTable(
+            spark,
+            f"{folder}/rows",
+            self._stored_schema,
+            ROW_KEY,
+            stored_rows,
+            bucket=table_bucket(),
+            obsolete=is_true("deleted"),
+        )
         self._catalog = Versions(spark, f"{folder}/columns")
+        self._layouts: dict[str, StructType] = {}
         if column_maps is None:
             column_maps = empty_frame(spark, COLUMN_MAPS_SCHEMA)
         self._column_maps = column_maps.where("column_map IS NOT NULL")
 
-    def rows(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows of all tables, or of the distinct names or keys in ``matching``."""
-        return self._rows.read(matching).where("cells IS NOT NULL").select(*ROW_KEY, "cells")
+    def rows(self, tables: Sequence[str] | None = None) -> DataFrame:
+        """The current ``(table_name, row_id, cells)`` of the named tables, or of all."""
+        return self._with_cells(self._current(tables))
+
+    def rows_matching(self, keys: DataFrame) -> DataFrame:
+        """Like ``rows``, for distinct values of ``table_name``, or of it and ``row_id``."""
+        return self._with_cells(self._rows.read(keys).where("deleted IS NULL"))
 
     def tables(self) -> DataFrame:
         """The existing tables with their ``stored_rows``."""
-        return self.rows().groupBy("table_name").agg(F.count("*").alias("stored_rows"))
+        return self._current().groupBy("table_name").agg(F.count("*").alias("stored_rows"))
 
     def catalog(self) -> DataFrame:
         """Each table's ``original_column`` with its ``sql_column`` and ``data_type``."""
@@ -82,17 +114,28 @@ class Warehouse:
         return stored.unionByName(self._spark.read.schema(CATALOG_SCHEMA).parquet(*added))
 
     def table(self, name: str) -> DataFrame:
-        """One table as an ordinary wide frame: ``_id``, then its typed columns by name."""
-        chosen = F.col("table_name") == name
-        rows = self.rows().where(chosen)
+        """One table as an ordinary wide frame: ``_id``, then its typed columns by name.
+
+        For rows written with ``upsert_typed``, filters and column choices reach the Parquet scan.
+        """
+        rows = self._current([name])
         types = {row.column_name: "string" for row in columns_of(rows).collect()}
-        types |= {row.sql_column: row.data_type for row in self.catalog().where(chosen).collect()}
-        values = [
-            F.col("cells")[column].try_cast(data_type).alias(column)
-            for column, data_type in sorted(types.items())
-            if column != ID_COLUMN
-        ]
-        return rows.select(F.col("row_id").alias(ID_COLUMN), *values)
+        entries = self.catalog().where(F.col("table_name") == name).collect()
+        types |= {row.sql_column: row.data_type for row in entries}
+        types.pop(ID_COLUMN, None)
+
+        def wide(layout: str | None, typed: Sequence[str]) -> DataFrame:
+            values = [
+                F.col(layout if column in typed else "cells")[column].try_cast(kind).alias(column)
+                for column, kind in sorted(types.items())
+            ]
+            chosen = rows.where(F.col("layout").eqNullSafe(layout))
+            return chosen.select(F.col("row_id").alias(ID_COLUMN), *values)
+
+        fitting = {
+            it: kind.names for it, kind in self._layouts.items() if {*kind.names} <= {*types}
+        }
+        return union_all(wide(layout, typed) for layout, typed in {None: (), **fitting}.items())
 
     def catalog_after(self, records: DataFrame) -> DataFrame:
         """The catalog as it would be after writing these records. Nothing is written."""
@@ -102,12 +145,18 @@ class Warehouse:
         """Give every new key of the records a text column, and return those catalog entries."""
         return self._extend_catalog(self._new_entries(records))
 
-    def upsert(self, records: DataFrame, unique: bool = False) -> None:
+    def upsert(
+        self,
+        records: DataFrame,
+        unique: bool = False,
+        before_writing: Callable[[DataFrame, DataFrame], object] | None = None,
+    ) -> None:
         """Apply ``(table_name, row_id, cells, position)`` records in the order of ``position``.
 
         A record overwrites the cells it names, also with null, and leaves the others. Empty text is
         stored as null, and records without an id are skipped. ``unique`` promises that no id occurs
-        twice in a table, which saves the shuffles that merge such records.
+        twice in a table, which saves the shuffles that merge such records. ``before_writing`` is
+        called with the extended catalog and the stored rows that the records meet.
         """
         rows = records.where(F.col("row_id") != "")
         keys = rows.select(*ROW_KEY) if unique else rows.select(*ROW_KEY).distinct()
@@ -121,45 +170,72 @@ class Warehouse:
         _, stored, rows = together(
             self._spark, lambda: self.add_columns(records), lambda: self._look_up(keys), merged
         )
-        self._write_changes(rename_cells(rows, self.catalog()), stored)
+        catalog = self.catalog()
+        if before_writing:
+            before_writing(catalog, stored)
+        new = F.col("cells")
+        changed = self._changed(rename_cells(rows, catalog), new, stored)
+        self._rows.put(changed.select(*ROW_KEY, cells.override("stored_cells", new).alias("cells")))
 
     def upsert_typed(self, *frames: DataFrame) -> None:
         """Upsert frames of ``table_name``, a unique ``row_id`` and fixed columns, all or none."""
-        declared, rows = [], []
+        declared = []
         for frame in frames:
-            types = {name: kind for name, kind in frame.dtypes if name not in ROW_KEY}
-            listed = F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values())))
+            names, kinds = map(list, zip(*frame.drop(*ROW_KEY).dtypes))
+            listed = F.explode(F.map_from_arrays(F.lit(names), F.lit(kinds)))
             tables = frame.select("table_name").distinct()
-            declared.append(tables.select("*", F.explode(listed).alias("sql_column", "data_type")))
-            rows.append(frame.select(*ROW_KEY, cells.of(*types).alias("cells")))
+            declared.append(tables.select("*", listed.alias("sql_column", "data_type")))
         entries = union_all(declared).withColumn("original_column", F.col("sql_column"))
         new_entries = entries.join(self.catalog(), ["table_name", "original_column"], "left_anti")
-        records = union_all(rows)
-        keys = records.select(*ROW_KEY)
+        keys = union_all(frame.select(*ROW_KEY) for frame in frames)
         _, stored = together(
             self._spark, lambda: self._extend_catalog(new_entries), lambda: self._look_up(keys)
         )
-        self._write_changes(records, stored)
+        self._rows.put(union_all(self._typed_changes(frame, stored) for frame in frames))
 
     def replace(self, tables: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the tables listed by ``table_name``, in one step."""
         names = tables.select("table_name").distinct()
-        stored = self.rows(names).withColumnRenamed("cells", "stored_cells")
+        stored = self.rows_matching(names).withColumnRenamed("cells", "stored_cells")
         new, old = F.col("cells"), F.col("stored_cells")
         changed = new.isNull() | old.isNull() | (F.map_entries(new) != F.map_entries(old))
-        # A row that is no longer there is written with null cells, which hides it from readers.
-        self._rows.put(rows.join(stored, ROW_KEY, "full").where(changed).select(*ROW_KEY, "cells"))
+        changes = rows.join(stored, ROW_KEY, "full").where(changed)
+        self._rows.put(changes.select(*ROW_KEY, new, F.when(new.isNull(), True).alias("deleted")))
 
     def compact(self) -> None:
-        """Rewrite all tables as one snapshot, to keep reads fast after many writes."""
+        """Rewrite all tables as one snapshot. Much-written buckets do this by themselves."""
         self._rows.compact()
 
+    def _stored_schema(self) -> str:
+        files = Location(self._spark, f"{self._folder}/layouts").glob("typed_*")
+        self._layouts = self._layouts | {
+            posixpath.basename(file): StructType.fromDDL(Location(self._spark, file).read_text())
+            for file in files
+            if posixpath.basename(file) not in self._layouts
+        }
+        typed = [f"{name} struct<{layout.toDDL()}>" for name, layout in self._layouts.items()]
+        return ", ".join([ROWS_SCHEMA, "deleted boolean, layout string", *typed])
+
+    def _current(self, tables: Sequence[str] | None = None) -> DataFrame:
+        if tables is None:
+            return self._rows.read().where("deleted IS NULL")
+        rows = self._rows.read(buckets={zlib.crc32(it.encode()) % TABLE_BUCKETS for it in tables})
+        return rows.where(F.col("table_name").isin(list(tables)) & F.col("deleted").isNull())
+
+    def _with_cells(self, stored: DataFrame) -> DataFrame:
+        whole = F.col("cells")
+        for name in self._layouts.keys() & stored.columns:
+            merged = F.map_concat("cells", _as_cells(name, self._layouts[name].names))
+            whole = F.when(F.col("layout") == name, merged).otherwise(whole)
+        return stored.select(*ROW_KEY, whole.alias("cells"))
+
     @cached_property
     def _stored_catalog(self) -> DataFrame:
         return _catalog_of(self._column_maps)
 
     def _new_entries(self, records: DataFrame) -> DataFrame:
-        named = name_new_keys(records, self.catalog(), self._column_maps.select("table_name"))
+        leaf_first = self._column_maps.select("table_name")
+        named = name_new_keys(records, self.catalog(), leaf_first, self._replacements)
         return named.withColumn("data_type", F.lit("string"))
 
     def _extend_catalog(self, entries: DataFrame) -> DataFrame:
@@ -173,17 +249,24 @@ class Warehouse:
 
         Staged, their size is known: if they are few, the records meet them without being shuffled.
         """
-        stored = self.rows(keys)
-        tables = keys.select("table_name").distinct().take(_MAX_TABLES_IN_FILTER + 1)
-        if len(tables) <= _MAX_TABLES_IN_FILTER:
-            stored = stored.where(F.col("table_name").isin([row.table_name for row in tables]))
-        return stage(stored.withColumnRenamed("cells", "stored_cells"))
-
-    def _write_changes(self, rows: DataFrame, stored: DataFrame) -> None:
-        """Write the rows that are new or differ from the stored ones, merged over those."""
-        new, old = F.col("cells"), F.col("stored_cells")
-        self._rows.put(
-            rows.join(stored, ROW_KEY, "left")
-            .where(old.isNull() | differs(new, old, F.map_keys(new)))
-            .select(*ROW_KEY, cells.override(old, new).alias("cells"))
+        return stage(self.rows_matching(keys))
+
+    @staticmethod
+    def _changed(rows: DataFrame, new: Column, stored: DataFrame) -> DataFrame:
+        """The rows that are new or whose cells ``new`` differ from their ``stored_cells``."""
+        old = F.col("stored_cells")
+        met = rows.join(stored.withColumnRenamed("cells", "stored_cells"), ROW_KEY, "left")
+        return met.where(old.isNull() | overwrites(new, old))
+
+    def _typed_changes(self, frame: DataFrame, stored: DataFrame) -> DataFrame:
+        """The changed rows as they are stored. Cells outside the frame's columns stay as text."""
+        types = dict(frame.drop(*ROW_KEY).dtypes)
+        declaration = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+        layout = f"typed_{hashlib.sha256(declaration.encode()).hexdigest()[:12]}"
+        if not (file := Location(self._spark, f"{self._folder}/layouts/{layout}")).exists():
+            file.write_text(declaration)
+        packed = frame.select(*ROW_KEY, F.struct(*types).alias(layout))
+        others = F.coalesce(cells.without("stored_cells", *types), cells.of())
+        return self._changed(packed, _as_cells(layout, list(types)), stored).select(
+            *ROW_KEY, others.alias("cells"), F.lit(layout).alias("layout"), layout
         )

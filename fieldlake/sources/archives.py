@@ -1,24 +1,30 @@
-"""ZIP archives, carried as base64 text."""
+"""ZIP archives of any size, read member by member and chunk by chunk.
 
+An archive is the file at its row's ``file_uri``, or else the base64 in ``file_text``.
+"""
+
+import hashlib
 import io
 import lzma
 import zipfile
 import zlib
+from collections.abc import Callable, Container, Iterator
+from contextlib import contextmanager
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from fieldlake.functions.text import from_base64
-from fieldlake.operators.faults import flag
-from fieldlake.operators.projection import explode_numbered
-
-MEMBERS = pa.list_(pa.struct({"member_path": pa.string(), "content": pa.binary()}))
+from fieldlake.operators.row_streams import expand_rows
+from fieldlake.sinks.files import is_unsafe
+from fieldlake.sources.plain_files import LONGEST_VALUE_BYTES
+from fieldlake.storage import Location, stage
+from fieldlake.task_io import chunks_of, open_file, put
 
-# A Spark row ends at 2 GiB. An archive that unpacks to nearly that is refused, not left to fail the
-# job.
-_MAX_ROW_BYTES = 2_000_000_000
+_MEMBER = """
+    member_no int, member_path string, size_bytes bigint, md5_hex string, content binary,
+    fault string"""
 
 # What damaged, encrypted and oddly compressed archives raise.
 _UNREADABLE = (
@@ -31,33 +37,61 @@ _UNREADABLE = (
     ValueError,
 )
 
+Choice = Callable[[list[str]], Container[int]]
+
+
+@contextmanager
+def _opened(stream: io.IOBase) -> Iterator[tuple[zipfile.ZipFile, list[zipfile.ZipInfo]]]:
+    with stream, zipfile.ZipFile(stream) as archive:
+        yield archive, [member for member in archive.infolist() if not member.is_dir()]
 
-def _members(archive: bytes | None) -> list[tuple[str, bytes]] | None:
+
+def _stream(uri: str | None, content: bytes | None) -> io.IOBase:
+    return open_file(uri) if uri else io.BytesIO(content)
+
+
+def _members(choose: Choice, uri: str | None, content: bytes | None) -> Iterator[tuple]:
+    # Opened first, so that a store that cannot be reached fails the task and not the archive.
+    stream = _stream(uri, content)
     try:
-        with zipfile.ZipFile(io.BytesIO(archive)) as opened:
-            if sum(member.file_size for member in opened.infolist()) > _MAX_ROW_BYTES:
-                return None
-            return [(it.filename, opened.read(it)) for it in opened.infolist() if not it.is_dir()]
+        with _opened(stream) as (archive, members):
+            digests = [hashlib.file_digest(archive.open(it), "md5").hexdigest() for it in members]
+            chosen = choose([member.filename for member in members])
+            for at, (member, digest) in enumerate(zip(members, digests)):
+                loaded = at in chosen and member.file_size <= LONGEST_VALUE_BYTES
+                data = archive.read(member) if loaded else None
+                yield at + 1, member.filename, member.file_size, digest, data, None
+        if not members:
+            yield None, None, None, None, None, "no_members"
     except _UNREADABLE:
-        return None
+        yield None, None, None, None, None, "corrupt"
+
 
+def read_members(archives: DataFrame, choose: Choice = lambda paths: ()) -> DataFrame:
+    """A row per file in an archive: ``member_no``, ``member_path``, ``size_bytes`` and ``md5_hex``.
 
-def unzip(archive: Column) -> Column:
-    """The files in an archive as ``struct<member_path, content>``; null unless all are readable."""
+    ``choose`` gets the paths and returns the places, from 0, of the members whose ``content`` is
+    needed. An archive that cannot be read in full gives one row, with the fault ``corrupt``.
+    """
+    arguments = ["file_uri", from_base64("file_text")]
+    return expand_rows(archives, partial(_members, choose), arguments, _MEMBER, ["file_text"])
 
-    @F.arrow_udf(from_arrow_type(MEMBERS))
-    def unzip_members(archives: pa.Array) -> pa.Array:
-        return pa.array([_members(item.as_py()) for item in archives], MEMBERS)
 
-    return unzip_members(archive)
+def extract_members(archives: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """Stream each ``(file_id, member_no, path)`` out of its archive, as ``write_files`` does."""
+    root = Location(archives.sparkSession, folder).uri()
 
+    def extract(uri: str | None, content: bytes | None, wanted: list[dict]) -> Iterator[tuple]:
+        with _opened(_stream(uri, content)) as (archive, listed):
+            for number, path, unsafe in (member.values() for member in wanted):
+                if unsafe:
+                    yield path, "unsafe_path"
+                elif not put(root, path, chunks_of(archive.open(listed[number - 1]))):
+                    yield path, "unusable_name"
 
-def read_archives(files: DataFrame) -> DataFrame:
-    """One row per file in an archive: ``member_no``, ``member_path`` and its ``content``."""
-    unpacked = flag(
-        files.withColumn("members", unzip(from_base64("file_text"))),
-        corrupt=F.col("members").isNull(),
-        no_members=F.size("members") == 0,
-    )
-    members = explode_numbered(unpacked, "members", "member_no", "member", outer=True)
-    return members.select("*", "member.*").drop("file_text", "members", "member")
+    # A row holds the names of one archive's members, as that archive's own directory does.
+    member = F.struct("member_no", "path", is_unsafe("path").alias("unsafe"))
+    wanted = stage(members.groupBy("file_id").agg(F.collect_list(member).alias("wanted")))
+    jobs = archives.join(wanted, "file_id")
+    arguments = ["file_uri", from_base64("file_text"), "wanted"]
+    return expand_rows(jobs, extract, arguments, "path string, fault string", jobs.columns)

@@ -1,82 +1,90 @@
-"""Shapefiles and GeoPackages as features."""
+"""Shapefiles and GeoPackages, loose or zipped, as one numbered run of features per upload."""
 
-import json
-import sqlite3
-import struct
+import re
+from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from fieldlake.functions.text import has_ending, stem
-from fieldlake.operators.faults import flag
-from fieldlake.operators.projection import explode_numbered
-from fieldlake.sources.geopackages import geopackage_features
-from fieldlake.sources.shapefiles import shapefile_features
-
-_GEOMETRY = pa.struct(dict.fromkeys(["type", "coordinates", "geometries"], pa.string()))
-_FEATURES = pa.list_(
-    pa.struct({"geometry": _GEOMETRY, "properties": pa.map_(pa.string(), pa.string())})
-)
-
-
-def _feature(geometry: dict | None, properties: dict) -> dict:
-    if geometry:
-        geometry = {name: it if name == "type" else _json(it) for name, it in geometry.items()}
-    texts = [(name, _text(value)) for name, value in properties.items() if value is not None]
-    return {"geometry": geometry, "properties": texts}
-
-
-def _json(value: object) -> str:
-    return json.dumps(value, separators=(",", ":"), allow_nan=False)
-
-
-def _text(value: object) -> str:
-    return value.hex() if isinstance(value, bytes) else str(value)
-
-
-def _decode(content: bytes | None, attributes: bytes | None) -> list[dict] | None:
-    features = (
-        geopackage_features(content)
-        if attributes is None
-        else shapefile_features(content, attributes)
+from fieldlake.functions.text import from_base64, has_ending, stem
+from fieldlake.operators.faults import accepted, flag, rejected
+from fieldlake.operators.ordered import with_offset
+from fieldlake.operators.projection import union_all
+from fieldlake.operators.row_streams import expand_rows
+from fieldlake.sources.archives import read_members
+from fieldlake.sources.geopackages import read_geopackages
+from fieldlake.sources.shapefiles import read_shapefiles
+from fieldlake.storage import stage
+from fieldlake.task_io import open_file
+
+PART_ENDINGS = ("shp", "dbf", "cpg", "gpkg")
+_PART = re.compile(rf"(?!__MACOSX/).*\.(?:{'|'.join(PART_ENDINGS)})", re.IGNORECASE | re.DOTALL)
+
+
+def _loaded(uri: str | None, content: bytes | None) -> Iterator[tuple]:
+    yield (open_file(uri).read() if uri else content,)
+
+
+def _parts(uploads: DataFrame) -> DataFrame:
+    """The files that layers are made of. Those of one layer have the same ``layer_path``."""
+    files = uploads.select("file_id", "upload_id", "file_path", "file_uri", "file_text")
+    zipped = read_members(
+        files.where(has_ending("file_path", "zip")),
+        lambda paths: {at for at, path in enumerate(paths) if _PART.fullmatch(path)},
+    ).where("content IS NOT NULL OR fault IS NOT NULL")
+    loose = expand_rows(
+        files.where(has_ending("file_path", *PART_ENDINGS)),
+        _loaded,
+        ["file_uri", from_base64("file_text")],
+        "content binary",
+        dropped=["file_text"],
+    )
+    path = F.coalesce("member_path", "file_path")
+    # Loose files belong together by upload, and the members of an archive by that file.
+    upload = F.when(F.col("member_no").isNull(), F.concat(F.lit("upload "), "upload_id"))
+    return union_all([zipped, loose]).select(
+        "file_id",
+        F.coalesce("member_no", F.lit(0)).alias("member_no"),
+        path.alias("path"),
+        F.concat_ws(
+            "/", F.coalesce(upload, F.col("file_id").cast("string")), stem(path)
+        ).alias("layer_path"),
+        "content",
+        "fault",
     )
-    try:
-        return [_feature(*feature) for feature in features]
-    except (sqlite3.Error, struct.error, LookupError, RecursionError, TypeError, ValueError):
-        return None
 
 
-def read_binary_layers(files: DataFrame) -> DataFrame:
-    """``feature_no``, ``geometry`` and non-null ``properties`` from ``.shp`` and ``.gpkg`` files.
+def read_binary_layers(uploads: DataFrame) -> DataFrame:
+    """``feature_no``, ``geometry``, non-null ``properties`` and ``literals`` of each upload.
 
-    ``files`` has their ``content``. A shapefile needs the ``.dbf`` file of the same name and
-    ``upload_id``. Coordinates stay in the system in which they are stored.
+    The datasets of an archive follow each other in member order. A fault in any of them refuses the
+    whole upload, which then gives one row. Coordinates stay in the system in which they are stored.
     """
-
-    @F.arrow_udf(from_arrow_type(_FEATURES))
-    def decode_layer(contents: pa.Array, tables: pa.Array) -> pa.Array:
-        return pa.array(
-            [_decode(it.as_py(), table.as_py()) for it, table in zip(contents, tables)], _FEATURES
+    parts = stage(_parts(uploads))
+    readable = accepted(parts)
+    found = stage(
+        union_all(
+            [
+                read_shapefiles(readable),
+                read_geopackages(readable.where(has_ending("path", "gpkg"))),
+                rejected(parts).select("file_id", "fault"),
+            ]
         )
-
-    named = files.withColumn("layer_path", stem("file_path"))
-    tables = (
-        named.where(has_ending("file_path", "dbf"))
-        .groupBy("upload_id", "layer_path")
-        .agg(F.max_by("content", "file_id").alias("attributes"))
     )
-    is_shapefile = has_ending("file_path", "shp")
-    decoded = flag(
-        named.where(has_ending("file_path", "shp", "gpkg"))
-        .join(tables, ["upload_id", "layer_path"], "left")
-        .withColumn("features", decode_layer("content", F.when(is_shapefile, F.col("attributes")))),
-        no_attribute_file=is_shapefile & F.col("attributes").isNull(),
-        malformed=F.col("features").isNull(),
-        no_features=F.size("features") == 0,
+    sizes = found.groupBy("file_id", "member_no").agg(
+        F.count("row_no").alias("rows"), F.min("fault").alias("fault")
+    )
+    totals = sizes.groupBy("file_id").agg(
+        F.sum("rows").alias("rows"), F.min("fault").alias("fault")
     )
-    features = explode_numbered(decoded, "features", "feature_no", "feature", outer=True)
-    return features.select("*", "feature.*").drop(
-        "layer_path", "content", "attributes", "features", "feature"
+    files = uploads.where(has_ending("file_path", "zip", "shp", "gpkg")).drop("file_text")
+    verdicts = flag(
+        files.join(totals, "file_id", "left"), no_features=F.coalesce("rows", F.lit(0)) == 0
+    )
+    offsets = with_offset(sizes.drop("fault"), ["file_id"], "member_no", "rows").drop("rows")
+    features = (
+        found.where("row_no IS NOT NULL")
+        .join(stage(accepted(verdicts).join(offsets, "file_id")), ["file_id", "member_no"])
+        .withColumn("feature_no", (F.col("offset") + F.col("row_no")).cast("int"))
     )
+    return union_all([features, rejected(verdicts)])

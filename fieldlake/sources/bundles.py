@@ -1,48 +1,59 @@
 """Bundles as their apps export them, opened into the separate files that the loads expect."""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from fieldlake.functions.text import from_base64, has_ending
-from fieldlake.operators.projection import explode_numbered
-from fieldlake.sources.archives import MEMBERS, unzip
-from fieldlake.sources.plain_files import landed_text, number_files
+from fieldlake.functions.text import has_ending
+from fieldlake.operators.faults import accepted
+from fieldlake.operators.projection import union_all
+from fieldlake.operators.row_streams import expand_rows
+from fieldlake.sources.archives import extract_members, read_members
+from fieldlake.sources.plain_files import ARCHIVE_ENDINGS, number_files, with_contents
 from fieldlake.sources.sqlite_files import tables_as_csv
-from fieldlake.storage import stage
+from fieldlake.storage import stage, temporary_folder
+from fieldlake.task_io import open_file
 
 
-def _content(*endings: str) -> Column:
-    return F.when(has_ending("file_path", *endings), from_base64("file_text"))
+def _unzipped(uploads: DataFrame) -> DataFrame:
+    """The members of the readable archives, unpacked to scratch space, and all other files."""
+    folder = temporary_folder(uploads.sparkSession, "members")
+    archives = uploads.where(has_ending("file_path", *ARCHIVE_ENDINGS))
+    members = stage(accepted(read_members(archives))).withColumn(
+        "path", F.concat_ws("/", "file_id", "member_no")
+    )
+    if not stage(extract_members(archives, members, folder)).isEmpty():
+        raise OSError(f"Cannot create files in {folder}")
+    unpacked = members.withColumns(
+        {"file_path": F.col("member_path"), "file_uri": F.concat(F.lit(f"{folder}/"), "path")}
+    ).select(*(name for name in uploads.columns if name != "file_text"), "member_no")
+    spread = unpacked.repartition(uploads.sparkSession.sparkContext.defaultParallelism)
+    return union_all([with_contents(spread), uploads.join(members, "file_id", "left_anti")])
 
 
-def _open(files: DataFrame, members: Column, folder: Column, number: str) -> DataFrame:
-    """Put ``members``, below ``folder``, in place of each file that has any."""
-    opened = explode_numbered(files, members, number, "member", outer=True)
-    is_member = F.col(number).isNotNull()
-    inner = {
-        "file_path": F.concat(folder, "member.member_path"),
-        "file_text": landed_text("member.member_path", "member.content"),
-    }
-    replaced = {
-        name: F.when(is_member, value).otherwise(F.col(name)) for name, value in inner.items()
-    }
-    return opened.withColumns(replaced).fillna({number: 0}).drop("member")
+def _catalog_tables(path: str, uri: str) -> Iterator[tuple]:
+    with open_file(uri) as file:
+        tables = tables_as_csv(file.read())
+    for number, (name, text) in enumerate(tables, 1):
+        yield number, path[: path.rfind("/") + 1] + name, text
 
 
 def unpack_bundles(uploads: DataFrame) -> DataFrame:
     """Uploads with each readable archive replaced by its members, under new file ids.
 
-    A camera-trap catalog in SQLite (``.ddb``) is replaced in turn by one CSV file per table.
+    A camera-trap catalog in SQLite (``.ddb``) is followed by one CSV file per table.
     """
-
-    @F.arrow_udf(from_arrow_type(MEMBERS))
-    def export_tables(catalogs: pa.Array) -> pa.Array:
-        return pa.array([tables_as_csv(catalog.as_py()) for catalog in catalogs], MEMBERS)
-
-    files = uploads.withColumnRenamed("file_id", "bundle_id")
-    files = _open(files, unzip(_content("zip", "kmz")), F.lit(""), "member_no")
-    own_folder = F.regexp_replace("file_path", r"[^/]++\z", "")
-    files = _open(files, export_tables(_content("ddb")), own_folder, "table_no")
-    return number_files(stage(files), "bundle_id", "member_no", "table_no").select(*uploads.columns)
+    files = stage(_unzipped(uploads))
+    tables = expand_rows(
+        files.where(has_ending("file_path", "ddb") & F.col("file_uri").isNotNull()),
+        _catalog_tables,
+        ["file_path", "file_uri"],
+        "table_no int, file_path string, file_text string",
+        dropped=["file_uri", "file_md5"],
+    )
+    opened = union_all([files, stage(tables)]).fillna(0, ["member_no", "table_no"])
+    order = ["bundle_id", "member_no", "table_no"]
+    return number_files(
+        opened.withColumnRenamed("file_id", "bundle_id"), *order
+    ).select(*uploads.columns)

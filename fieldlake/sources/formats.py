@@ -11,6 +11,7 @@ from fieldlake.functions.text import ending
 from fieldlake.sources.geojson import is_collection
 
 TABULAR_FORMATS = ("csv", "json")
+SPATIAL_FORMATS = ("geojson", "gpx", "kml", "smart", "cybertracker")
 UNREADABLE_FORMATS = ("xml", "unsupported")
 
 # The members by which a session backup is recognised.

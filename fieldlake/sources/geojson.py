@@ -51,16 +51,24 @@ def check_geojson(files: DataFrame) -> DataFrame:
 
 
 def feature_columns(feature: Column) -> dict[str, Column]:
-    """``feature_id``, ``geometry`` and ``properties`` from the member map of one feature."""
+    """``feature_id``, ``geometry``, ``properties`` and ``literals`` from a feature's members."""
     return {
         "feature_id": json_nodes.text(feature["id"]),
         "geometry": geo.geometry_from_node(feature["geometry"]),
         "properties": json_nodes.cells(feature["properties"]),
+        "literals": json_nodes.literals(json_nodes.members(feature["properties"])),
     }
 
 
 def read_geojson(files: DataFrame) -> DataFrame:
-    """One row per feature, numbered by ``feature_no``. A faulty feature refuses its whole file."""
+    """One row per feature, numbered by ``feature_no``. A faulty feature refuses its whole file.
+
+    ``id_json`` and ``properties_json`` are those members as the file has them.
+    """
     usable = F.when(F.col("fault").isNull(), F.col("features"))
     features = explode_numbered(check_geojson(files), usable, "feature_no", "feature", outer=True)
-    return features.withColumns(feature_columns(F.col("feature"))).drop("features", "feature")
+    feature = F.col("feature")
+    as_written = {
+        f"{name}_json": json_nodes.compact(feature[name]) for name in ("id", "properties")
+    }
+    return features.withColumns(feature_columns(feature) | as_written).drop("features", "feature")

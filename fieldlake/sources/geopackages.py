@@ -1,9 +1,17 @@
 """The features of a GeoPackage: an SQLite file whose geometries are well-known binary."""
 
 import io
+import json
+import sqlite3
 import struct
 from collections.abc import Iterator
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldlake.functions import cells, json_nodes
+from fieldlake.operators.row_streams import expand_rows
+from fieldlake.sources.geojson import feature_columns
 from fieldlake.sources.sqlite_files import open_sqlite, table_rows
 
 LAYER_COLUMN = "__geopackage_layer"
@@ -50,7 +58,7 @@ def _geometry(blob: bytes | None) -> dict | None:
     return _well_known_binary(io.BytesIO(blob[8 + _ENVELOPE_BYTES[blob[3] >> 1 & 0b111] :]))
 
 
-def geopackage_features(package: bytes) -> Iterator[tuple[dict, dict]]:
+def _features(package: bytes) -> Iterator[tuple[dict, dict]]:
     """Geometry and properties of every feature that has a geometry, layer by layer."""
     with open_sqlite(package) as file:
         layers = file.execute(
@@ -64,3 +72,25 @@ def geopackage_features(package: bytes) -> Iterator[tuple[dict, dict]]:
             for row in table_rows(file, layer):
                 if geometry := _geometry(row[geometry_column]):
                     yield geometry, {name: row[name] for name in names} | {LAYER_COLUMN: layer}
+
+
+def _feature_texts(package: bytes | None) -> Iterator[tuple]:
+    try:
+        for number, (geometry, properties) in enumerate(_features(package or b""), 1):
+            feature = {"geometry": geometry, "properties": properties}
+            yield number, json.dumps(feature, default=bytes.hex, allow_nan=False), None
+    except (sqlite3.Error, struct.error, LookupError, RecursionError, TypeError, ValueError):
+        yield None, None, "malformed"
+
+
+def read_geopackages(packages: DataFrame) -> DataFrame:
+    """Features by ``row_no``, and faults, per ``file_id`` and ``member_no`` of each ``content``."""
+    files = packages.select("file_id", "member_no", "content")
+    found = "row_no int, feature string, fault string"
+    return (
+        expand_rows(files, _feature_texts, ["content"], found, dropped=["content"])
+        .withColumn("feature", json_nodes.members(json_nodes.parse("feature")))
+        .withColumns(feature_columns(F.col("feature")))
+        .withColumn("properties", cells.non_null("properties"))
+        .drop("feature", "feature_id")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions import json_nodes
+from fieldlake.functions import cells, json_nodes
 from fieldlake.functions.text import strip
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import explode_numbered
@@ -27,12 +27,14 @@ def read_json_records(files: DataFrame) -> DataFrame:
     keys = F.flatten(F.transform(usable, lambda it: F.map_keys(it)))
     headed = parsed.withColumn("header", F.sort_array(F.array_distinct(keys)))
 
-    def value(key: Column) -> Column:
-        present = F.array_contains(F.map_keys("record"), key)
-        return F.when(present, strip(json_nodes.text(F.col("record")[key]))).otherwise("")
+    # Every node has a first character, so the empty text can stand for a JSON null.
+    present = F.transform_values("record", lambda _, node: F.coalesce(node, F.lit("")))
+
+    def value(node: Column) -> Column:
+        return F.when(node.isNull(), "").when(node != "", strip(json_nodes.text(node)))
 
     return (
         explode_numbered(headed, usable, "row_no", "record", outer=True)
-        .withColumn("values", F.transform("header", value))
+        .withColumn("values", F.transform(cells.values_at(present, "header"), value))
         .drop("file_text", "root", "records", "record")
     )

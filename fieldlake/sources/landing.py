@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.text import has_ending
-from fieldlake.storage import Location
+from fieldlake.storage import Location, empty_frame
 
+# A column that a landed table lacks is null. Where ``file_uri`` is given, the file's bytes are
+# there.
 SCHEMAS = {
     "datasets": """
         dataset_id bigint, source_kind string, source_key string, dataset_name string,
@@ -34,10 +36,14 @@ SCHEMAS = {
     "upload_files": """
         file_id bigint, upload_id bigint, channel string, target_name string, file_path string,
         data_source string, id_column string, lon_column string, lat_column string,
-        landed_at timestamp, file_text string""",
+        landed_at timestamp, file_text string, file_uri string, file_md5 string""",
+    "binary_uploads": """
+        file_id bigint, upload_id bigint, target_name string, file_path string, data_source string,
+        lon_column string, lat_column string, landed_at timestamp, file_base64 string,
+        file_uri string, file_md5 string""",
     "bucket_objects": """
         object_path string, size_bytes bigint, md5_base64 string, landed_at timestamp,
-        file_text string""",
+        file_text string, file_uri string""",
     "alert_history": """
         seq bigint, territory_id string, type_alert string, alert_month string, alert_year string,
         total_alerts string, description_alerts string, confidence string""",
@@ -90,6 +96,17 @@ class Landing:
             return True
         return bool(self._folder) and Location(self.spark, self._path(name)).exists()
 
+    def with_empty(self, name: str) -> "Landing":
+        """This landing zone, in which the named table is empty if it is missing."""
+        if self.has(name):
+            return self
+        return Landing(
+            self.spark,
+            self._folder,
+            **self._frames,
+            **{name: empty_frame(self.spark, SCHEMAS[name])},
+        )
+
     def table(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]

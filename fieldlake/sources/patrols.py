@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions import cells, geo
+from fieldlake.functions import cells, geo, json_nodes
 from fieldlake.functions import xml_paths as xml
+from fieldlake.functions.expressions import let
 from fieldlake.functions.text import empty_to_null, strip, to_double
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import explode_numbered
@@ -64,15 +65,33 @@ def _typed_value(attribute: Column) -> Column:
     return F.coalesce(*map(candidate, _VALUE_KINDS))
 
 
+def _is_literal(attribute: Column) -> Column:
+    kind = attribute["kind"]
+    return (kind == "boolean") | ((kind == "number") & json_nodes.spells_number(attribute["value"]))
+
+
 def _count_within_category(observations: Column) -> Column:
     """The observations of a waypoint, each with its ``nth`` place among those of its category."""
 
-    def counted(it: Column, index: Column) -> Column:
-        so_far = F.slice(observations["category"], 1, index + 1)
-        alike = F.filter(so_far, lambda seen: seen.eqNullSafe(it["category"]))
-        return it.withField("nth", F.size(alike))
+    def numbered(by_category: Column) -> Column:
+        def opening(it: Column, at: Column) -> Column:
+            is_first = ~F.get(by_category, at - 1)["key"].eqNullSafe(it["key"])
+            return F.when(is_first, at)
+
+        def counted(openings: Column) -> Column:
+            def up_to_next(start: Column, nth: Column) -> Column:
+                end = F.coalesce(F.get(openings, nth + 1), F.size(by_category))
+                return F.sequence(F.lit(1), end - start)
+
+            return F.flatten(F.transform(openings, up_to_next))
+
+        counts = let(F.array_compact(F.transform(by_category, opening)), counted)
+        return F.sort_array(F.zip_with(by_category["value"], counts, cells.entry))["value"]
 
-    return F.transform(observations, counted)
+    # Sorted by category, each category is a run to count through; a second sort undoes the first.
+    places = F.transform(observations, lambda it, at: cells.entry(F.array(it["category"]), at))
+    counts = let(F.sort_array(places), numbered)
+    return F.zip_with(observations, counts, lambda it, nth: it.withField("nth", nth))
 
 
 def _member_names(members: str) -> Column:
@@ -89,8 +108,8 @@ def read_patrols(files: DataFrame) -> DataFrame:
     """One row per observation, with ``CONTEXT_COLUMNS`` from its ancestors.
 
     Adds ``row_id``, which is the same whenever the observation is exported again, ``lon`` and
-    ``lat``, the typed ``attributes``, ``geometry``, ``properties``, and its sortable place in the
-    file as ``written_at``.
+    ``lat``, the typed ``attributes``, ``geometry``, ``properties``, ``literals``, and its sortable
+    place in the file as ``written_at``.
     """
     waypoints = F.flatten(F.flatten("document.legs.days")["waypoints"])
     rows = flag(
@@ -127,6 +146,11 @@ def read_patrols(files: DataFrame) -> DataFrame:
                 "lat": F.col("place.lat"),
                 "geometry": geo.point("place.lon", "place.lat"),
                 "properties": cells.override(cells.of(*CONTEXT_COLUMNS), values),
+                "literals": cells.from_entries(
+                    F.transform(
+                        F.filter("attributes", _is_literal), lambda it: it.dropFields("kind")
+                    )
+                ),
             }
         )
         .drop("file_text", "document", "place", "nth", *numbers)

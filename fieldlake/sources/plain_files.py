@@ -1,31 +1,114 @@
 """Ordinary files and tables in the shape of landed tables, to hand to ``Landing`` by name."""
 
+import codecs
+import hashlib
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import cells
 from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.text import from_base64, has_ending, last_segment
+from fieldlake.operators.row_streams import expand_rows
 from fieldlake.storage import Location, stage
+from fieldlake.task_io import chunks_of, file_system_of, is_file, open_file
 
-# Archives, binary tables and layers, and media are carried as base64.
-BINARY_ENDINGS = (
-    *("zip", "kmz"),
-    *("xlsx", "xls", "ddb", "tdb", "gpkg", "shp", "dbf"),
-    *("tif", "tiff", "jpg", "jpeg", "png", "wav", "flac", "mp3", "m4a", "mp4"),
-)
+# In a landed table, the ``file_text`` of these is base64.
+ARCHIVE_ENDINGS = ("zip", "kmz")
+# Spark cannot hold a longer value. A longer file is copied like any other, but cannot be parsed.
+LONGEST_VALUE_BYTES = 2**31 - 2**20
 
 
-def landed_text(path: str, content: str) -> Column:
-    """Bytes as ``file_text``. Text that is not UTF-8 is null, so that jobs quarantine it."""
-    text = F.try_validate_utf8(F.col(content).cast("string"))
-    return F.when(has_ending(path, *BINARY_ENDINGS), F.base64(content)).otherwise(text)
+def decoded_bytes(path: str) -> Column:
+    """The bytes that ``file_text`` stands for; null if it should be base64 but is not."""
+    is_archive = has_ending(path, *ARCHIVE_ENDINGS)
+    return F.when(is_archive, from_base64("file_text")).otherwise(F.col("file_text").cast("binary"))
 
 
 def landed_bytes(path: str) -> Column:
-    """The bytes that ``file_text`` stands for. Text that should be base64 but is not stays text."""
-    decoded = F.when(has_ending(path, *BINARY_ENDINGS), from_base64("file_text"))
-    return F.coalesce(decoded, F.col("file_text").cast("binary"))
+    """Like ``decoded_bytes``, but text that cannot be decoded stays as it is."""
+    return F.coalesce(decoded_bytes(path), F.col("file_text").cast("binary"))
+
+
+def upload_md5() -> Column:
+    """A checksum of an upload's content, wherever that is."""
+    return F.coalesce("file_md5", F.md5("file_text"))
+
+
+def _contents(with_text: bool, uri: str | None) -> Iterator[tuple]:
+    if uri is None or not is_file(uri):
+        yield None, None, None
+        return
+    size, digest, decoder = 0, hashlib.md5(), codecs.getincrementaldecoder("utf-8")()
+    pieces = [] if with_text else None
+    for chunk in chunks_of(open_file(uri)):
+        size += len(chunk)
+        digest.update(chunk)
+        try:
+            pieces = None if pieces is None or size > LONGEST_VALUE_BYTES else [
+                *pieces, decoder.decode(chunk)
+            ]
+        except UnicodeDecodeError:
+            pieces = None
+    is_text = pieces is not None and not decoder.getstate()[0]
+    yield size, digest.hexdigest(), "".join(pieces) if is_text else None
+
+
+def with_contents(files: DataFrame, with_text: bool = True) -> DataFrame:
+    """Add ``size_bytes``, ``file_md5`` and, if it is UTF-8, ``file_text`` of each ``file_uri``."""
+    added = "size_bytes bigint, file_md5 string, file_text string"
+    return expand_rows(files, partial(_contents, with_text), ["file_uri"], added)
+
+
+def _below(files: DataFrame, folder: str) -> DataFrame:
+    spark = files.sparkSession
+    uri = F.concat(F.lit(f"{Location(spark, folder).uri()}/"), "path")
+    # The rows are tiny beside the work that they stand for, so the tasks are counted out here.
+    return files.withColumn("file_uri", uri).repartition(spark.sparkContext.defaultParallelism)
+
+
+def read_back(files: DataFrame, folder: str, with_text: bool = True) -> DataFrame:
+    """``with_contents`` for each ``path`` below a folder; nulls where there is no such file."""
+    return with_contents(_below(files, folder), with_text)
+
+
+def with_existence(files: DataFrame, folder: str) -> DataFrame:
+    """Add whether a file ``exists`` at each ``path`` below a folder."""
+    return expand_rows(
+        _below(files, folder), lambda uri: [(is_file(uri),)], ["file_uri"], "exists boolean"
+    )
+
+
+def _uris(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(uris))).alias("root"))
+
+
+def entries_of(spark: SparkSession, folder: str, subfolders: Sequence[str]) -> DataFrame:
+    """The ``path``, relative to the folder, of all that lies directly in the given subfolders."""
+    root = Location(spark, folder).uri()
+
+    def entries(subfolder: str) -> Iterator[tuple]:
+        file_system, path = file_system_of(f"{root}/{subfolder}")
+        for entry in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+            yield (f"{subfolder}/{entry.base_name}",)
+
+    return expand_rows(_uris(spark, subfolders), entries, ["root"], "path string", ["root"])
+
+
+def _tree(root: str) -> Iterator[tuple]:
+    """Every file at or below a URI. Spark's own listing would skip empty and hidden ones."""
+    file_system, path = file_system_of(root)
+    top = file_system.get_file_info(path)
+    found = [top] if top.is_file else file_system.get_file_info(
+        fs.FileSelector(path, recursive=True)
+    )
+    for file in found:
+        if file.is_file:
+            below = file.path[len(path) :]
+            yield root + below, below[1:] or file.base_name, file.mtime
 
 
 def _read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -37,12 +120,12 @@ def _read_files(spark: SparkSession, path: str) -> DataFrame:
         file_path = last_segment("path")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(
-        "path",
+        F.col("path").alias("file_uri"),
         file_path.alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.md5("content").alias("md5_hex"),
         F.col("modificationTime").alias("landed_at"),
-        landed_text("path", "content").alias("file_text"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
     )
 
 
@@ -63,7 +146,18 @@ def read_uploads(
     lon_column: str | None = None,
     lat_column: str | None = None,
 ) -> DataFrame:
-    """A file, a pattern or a folder as one upload in ``upload_files``, ordered by path."""
+    """A file, a pattern or a folder as one upload in ``upload_files``, ordered by path.
+
+    Each file keeps its ``file_uri``, from which it is landed whatever its ending, size or encoding.
+    """
+    location = Location(spark, path)
+    roots = [location.uri()] if location.exists() else location.glob()
+    if not roots:
+        raise FileNotFoundError(f"No files at {path}")
+    listed = "file_uri string, file_path string, landed_at timestamp"
+    files = number_files(
+        stage(expand_rows(_uris(spark, roots), _tree, ["root"], listed)), "file_uri"
+    )
     options = {
         "channel": None,
         "target_name": target_name,
@@ -72,16 +166,23 @@ def read_uploads(
         "lon_column": lon_column,
         "lat_column": lat_column,
     }
-    return number_files(_read_files(spark, path), "path").select(
+    return stage(with_contents(files.repartition(spark.sparkContext.defaultParallelism))).select(
         "file_id",
         F.lit(1).cast("bigint").alias("upload_id"),
         *(F.lit(value).cast("string").alias(name) for name, value in options.items()),
         "file_path",
         "landed_at",
         "file_text",
+        "file_uri",
+        "file_md5",
     )
 
 
+def as_binary_uploads(uploads: DataFrame) -> DataFrame:
+    """The files of ``read_uploads`` as ``binary_uploads``."""
+    return uploads.drop("file_text").withColumn("file_base64", F.lit(None).cast("string"))
+
+
 def read_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """The alert provider's bucket, or a copy of it, as ``bucket_objects``."""
     return _read_files(spark, folder).select(
@@ -90,6 +191,7 @@ def read_bucket(spark: SparkSession, folder: str) -> DataFrame:
         F.base64(F.unhex("md5_hex")).alias("md5_base64"),
         "landed_at",
         "file_text",
+        "file_uri",
     )
 
 

@@ -1,10 +1,22 @@
-"""The records of a shapefile, following the published layout of its ``.shp`` and ``.dbf`` parts."""
+"""Shapefiles: the shapes of the ``.shp`` part, joined by position to the ``.dbf`` part's rows."""
 
+import json
 import struct
 from collections.abc import Iterator
 
 import numpy as np
-
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldlake.functions import geo, json_nodes
+from fieldlake.functions.text import has_ending
+from fieldlake.operators.faults import accepted, flag, rejected
+from fieldlake.operators.projection import union_all
+from fieldlake.operators.row_streams import expand_rows
+from fieldlake.sources.dbase import read_dbase
+from fieldlake.storage import stage
+
+_LAYER = ["file_id", "member_no"]
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
 
@@ -19,20 +31,29 @@ def _polygons(rings: list[np.ndarray]) -> list[list]:
     return polygons
 
 
+def _points(record: bytes, code: int, count: int, start: int) -> np.ndarray:
+    flat = np.frombuffer(record, "<f8", 2 * count, start).reshape(-1, 2)
+    if not 10 < code < 20:
+        return flat
+    # Heights follow all points and their own range.
+    return np.column_stack((flat, np.frombuffer(record, "<f8", count, start + 16 * (count + 1))))
+
+
 def _geometry(record: bytes) -> dict | None:
-    """One shape as a GeoJSON geometry. Heights and measures are left out."""
+    """One shape as a GeoJSON geometry. Measures are left out."""
     (code,) = struct.unpack_from("<i", record)
     if code == 0:
         return None
     if code in (1, 11, 21):
-        return {"type": "Point", "coordinates": struct.unpack_from("<2d", record, 4)}
+        return {
+            "type": "Point", "coordinates": struct.unpack_from(f"<{2 + (code == 11)}d", record, 4)
+        }
     if code in (8, 18, 28):
         (count,) = struct.unpack_from("<i", record, 36)
-        points = np.frombuffer(record, "<f8", 2 * count, 40).reshape(-1, 2)
-        return {"type": "MultiPoint", "coordinates": points.tolist()}
+        return {"type": "MultiPoint", "coordinates": _points(record, code, count, 40).tolist()}
     kind = {3: "LineString", 5: "Polygon"}[code % 10]
     part_count, count = struct.unpack_from("<2i", record, 36)
-    points = np.frombuffer(record, "<f8", 2 * count, 44 + 4 * part_count).reshape(-1, 2)
+    points = _points(record, code, count, 44 + 4 * part_count)
     parts = np.split(points, np.frombuffer(record, "<i4", part_count, 44)[1:])
     members = _polygons(parts) if kind == "Polygon" else [part.tolist() for part in parts]
     if len(members) == 1:
@@ -40,46 +61,48 @@ def _geometry(record: bytes) -> dict | None:
     return {"type": f"Multi{kind}", "coordinates": members}
 
 
-def _geometries(shapes: bytes) -> Iterator[dict | None]:
-    if struct.unpack_from(">i", shapes) != (_FILE_CODE,):
-        raise ValueError("not a shapefile")
-    start = _HEADER_BYTES
-    while start < len(shapes):
-        end = start + 8 + 2 * struct.unpack_from(">I", shapes, start + 4)[0]
-        yield _geometry(shapes[start + 8 : end])
-        start = end
-
-
-def _text(raw: bytes) -> str:
+def _shapes(content: bytes | None) -> Iterator[tuple]:
     try:
-        return raw.decode().strip(" \0")
-    except UnicodeDecodeError:
-        return raw.decode("latin-1").strip(" \0")
-
-
-def _value(kind: bytes, text: str) -> str | None:
-    if kind == b"L":
-        return {"T": "true", "Y": "true", "F": "false", "N": "false"}.get(text.upper())
-    if kind == b"D":
-        return f"{text[:4]}-{text[4:6]}-{text[6:]}" if text.strip("0") else None
-    return (text if kind == b"C" else text.strip("*")) or None
-
-
-def _attribute_rows(table: bytes) -> Iterator[dict | None]:
-    """The rows of a dBASE table; None for those that are marked as deleted."""
-    count, header_bytes, row_bytes = struct.unpack_from("<IHH", table, 4)
-    fields = list(struct.iter_unpack("<11sc4xB15x", table[32 : (header_bytes - 1) // 32 * 32]))
-    layout = struct.Struct("c" + "".join(f"{width}s" for _, _, width in fields))
-    for index in range(count):
-        mark, *values = layout.unpack_from(table, header_bytes + index * row_bytes)
-        row = {
-            _text(name): _value(kind, _text(raw)) for (name, kind, _), raw in zip(fields, values)
-        }
-        yield None if mark == b"*" else row
-
-
-def shapefile_features(shapes: bytes, table: bytes) -> Iterator[tuple[dict | None, dict]]:
-    """Each record's geometry and properties."""
-    for geometry, row in zip(_geometries(shapes), _attribute_rows(table), strict=True):
-        if row is not None:
-            yield geometry, row
+        if struct.unpack_from(">i", content or b"") != (_FILE_CODE,):
+            raise ValueError("not a shapefile")
+        start, number = _HEADER_BYTES, 1
+        while start < len(content):
+            end = start + 8 + 2 * struct.unpack_from(">I", content, start + 4)[0]
+            geometry = _geometry(content[start + 8 : end])
+            yield number, end >= len(content), geometry and json.dumps(
+                geometry, allow_nan=False
+            ), None
+            start, number = end, number + 1
+    except (struct.error, LookupError, ValueError):
+        yield None, None, None, "malformed"
+
+
+def read_shapefiles(parts: DataFrame) -> DataFrame:
+    """Features and faults per ``file_id`` and ``member_no`` of the ``.shp`` files among ``parts``.
+
+    The parts of one shapefile share their ``layer_path``. Features are numbered by ``row_no``.
+    """
+
+    def sidecar(ending: str, name: str) -> DataFrame:
+        files = parts.where(has_ending("path", ending)).groupBy("layer_path")
+        return files.agg(F.max_by("content", F.struct(*_LAYER)).alias(name))
+
+    mains = parts.where(has_ending("path", "shp"))
+    found = "record_no bigint, is_last boolean, shape string, fault string"
+    shapes = stage(
+        expand_rows(mains.select(*_LAYER, "content"), _shapes, ["content"], found, ["content"])
+    )
+    rows = read_dbase(
+        mains.join(sidecar("dbf", "table"), "layer_path", "left")
+        .join(sidecar("cpg", "encoding"), "layer_path", "left")
+        .select(*_LAYER, "table", F.col("encoding").cast("string"))
+    )
+    in_step = F.col("is_last").eqNullSafe(F.col("record_no") == F.col("records"))
+    features = flag(rows.join(accepted(shapes), [*_LAYER, "record_no"], "left"), malformed=~in_step)
+    geometry = geo.geometry_from_node(json_nodes.parse("shape")).alias("geometry")
+    return union_all(
+        [
+            features.select(*_LAYER, "row_no", geometry, "properties", "literals", "fault"),
+            rejected(shapes).select(*_LAYER, "fault"),
+        ]
+    )

@@ -1,5 +1,7 @@
 """Office Open XML workbooks (``.xlsx``) as text tables, in the same shape as CSV documents."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from fieldlake.functions import xml_paths as xml
 from fieldlake.functions.text import strip
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import explode_numbered
-from fieldlake.sources.archives import unzip
+from fieldlake.sources.archives import read_members
 
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = [str(number) for number in (*range(14, 23), 45, 46, 47)]
@@ -44,6 +46,13 @@ _PARTS = {
 }
 
 
+def _first_of_each_part(paths: list[str]) -> set[int | None]:
+    return {
+        next((at for at, path in enumerate(paths) if re.fullmatch(pattern, path)), None)
+        for pattern, _ in _PARTS.values()
+    }
+
+
 def _part(path: str, shape: xml.Shape) -> Column:
     matching = F.filter("members", lambda it: it["member_path"].rlike(f"^{path}$"))
     return xml.from_xml(F.get(matching, 0)["content"], shape)
@@ -91,7 +100,7 @@ def _cell_entry(cell: Column, index: Column) -> Column:
 
 
 def read_spreadsheets(files: DataFrame) -> DataFrame:
-    """``header``, ``row_no`` and trimmed ``values`` per data row of the workbooks in ``content``.
+    """``header``, ``row_no`` and trimmed ``values`` per data row of these workbooks.
 
     The first row with anything in it is the header; columns without a heading and empty rows are
     skipped. A workbook is refused if it has several sheets or no data row.
@@ -102,8 +111,12 @@ def read_spreadsheets(files: DataFrame) -> DataFrame:
             F.filter(F.transform(row, _cell_entry), lambda it: it["value"] != "")
         )
 
+    part = F.when(F.col("content").isNotNull(), F.struct("member_path", "content"))
     parsed = (
-        files.withColumn("members", unzip(F.col("content")))
+        read_members(files, _first_of_each_part)
+        .repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+        .groupBy(*files.drop("file_text").columns)
+        .agg(F.collect_list(part).alias("members"))
         .withColumns({name: _part(*part) for name, part in _PARTS.items()})
         .withColumn("date_styles", F.transform("styles.used", _shows_date))
         .withColumn("rows", F.filter(F.transform("sheet", filled), lambda row: F.size(row) > 0))
@@ -119,8 +132,6 @@ def read_spreadsheets(files: DataFrame) -> DataFrame:
     return (
         explode_numbered(checked, data_rows, "row_no", "row", outer=True)
         .withColumn("header", F.map_values("headings"))
-        .withColumn(
-            "values", F.transform(F.map_keys("headings"), lambda column: F.col("row")[column])
-        )
-        .drop("content", "members", *_PARTS, "date_styles", "rows", "headings", "row")
+        .withColumn("values", cells.values_at("row", F.map_keys("headings")))
+        .drop("members", *_PARTS, "date_styles", "rows", "headings", "row")
     )

@@ -21,21 +21,19 @@ def table_rows(file: sqlite3.Connection, table: str) -> sqlite3.Cursor:
     return file.execute(f'SELECT * FROM "{quoted}"')
 
 
-def _as_csv(rows: sqlite3.Cursor) -> bytes:
+def _as_csv(rows: sqlite3.Cursor) -> str:
     text = io.StringIO()
     writer = csv.writer(text)
     writer.writerow(column[0] for column in rows.description)
     writer.writerows(rows)
-    return text.getvalue().encode()
+    return text.getvalue()
 
 
-def tables_as_csv(content: bytes | None) -> list[tuple[str, bytes]] | None:
-    """A file name and CSV content per table; None if the bytes are not a readable SQLite file."""
-    if content is None:
-        return None
+def tables_as_csv(content: bytes) -> list[tuple[str, str]]:
+    """A file name and CSV text per table; none if the bytes are not a readable SQLite file."""
     try:
         with open_sqlite(content) as file:
             tables = file.execute("SELECT name FROM sqlite_master WHERE type = 'table'").fetchall()
             return [(f"{name}.csv", _as_csv(table_rows(file, name))) for (name,) in tables]
     except sqlite3.Error:
-        return None
+        return []

@@ -1,11 +1,15 @@
 """Folders on whatever file system Spark is set up for, and scratch space shared by the cluster."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_scope: ContextVar[list["Location"] | None] = ContextVar("scratch_scope", default=None)
+
 
 class Location:
     """A path or URI, seen through the session's Hadoop file systems."""
@@ -28,42 +32,83 @@ class Location:
         summary = self._file_system.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted URIs of what matches ``pattern`` below this folder."""
+    def glob(self, pattern: str = ".") -> list[str]:
+        """The sorted URIs of what matches ``pattern`` below this folder, or this path itself."""
         matches = self._file_system.globStatus(self._new_path(self._path, pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
     def touch(self) -> None:
         self._file_system.create(self._path, False).close()
 
-    def remove_at_exit(self) -> None:
-        self._file_system.deleteOnExit(self._path)
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file that readers see whole or not at all."""
+        draft = self._new_path(self._path.getParent(), f".{uuid.uuid4().hex}.partial")
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._file_system.rename(draft, self._path) and not self.exists():
+            raise OSError(f"Could not write {self.uri()}")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder name under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldlake-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/fieldlake/{label}-{uuid.uuid4().hex}"
+    """A new folder name under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Without that setting it lies in Spark's warehouse folder, and is removed when Spark exits.
+    """
+    name = f"{label}-{uuid.uuid4().hex}"
+    if shared := spark.conf.get(
+        "spark.checkpoint.dir", None
+    ) or spark.sparkContext.getCheckpointDir():
+        return f"{shared.rstrip('/')}/fieldlake/{name}"
+    folder = Location(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/fieldlake-{name}")
+    folder._file_system.mkdirs(folder._path)
+    folder._file_system.deleteOnExit(folder._path)
+    return f"{folder.uri()}/{label}"
+
+
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Create a scratch folder that goes with the enclosing ``scratch_scope``, or with Spark."""
+    folder = Location(spark, scratch_folder(spark, label))
+    folder._file_system.mkdirs(folder._path)
+    if (made := _scope.get()) is None:
+        folder._file_system.deleteOnExit(folder._path)
+    else:
+        made.append(folder)
+    return folder.uri()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what the block stages as soon as it ends. No frame of the block may be used later."""
+    token = _scope.set(made := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder._file_system.delete(folder._path, True)
 
 
 def stage(frame: DataFrame, *partition_by: str, session: SparkSession | None = None) -> DataFrame:
-    """Compute a frame once, into shared scratch space, and return it as read from there.
+    """Compute a frame once, into a ``temporary_folder``, and return it as read from there.
 
     Unlike a cache, the copy survives the loss of executors and lets each reader prune columns. It
     also makes a good lookup side for a join. Spark knows its true size and broadcasts it only if it
     is small; otherwise it can split hot keys of the other side, which it cannot do in a join that
-    directly follows an aggregation. The copy is removed when Spark exits.
+    directly follows an aggregation.
     """
     spark = session or frame.sparkSession
-    folder = scratch_folder(spark, "stage")
-    frame.write.partitionBy(*partition_by).parquet(folder)
-    Location(spark, folder).remove_at_exit()
+    folder = temporary_folder(spark, "stage")
+    frame.write.partitionBy(*partition_by).parquet(folder, "append")
     return spark.read.schema(frame.schema).parquet(folder)
 
 

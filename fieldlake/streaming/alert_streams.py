@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import geo
+from fieldlake.functions.expressions import named
 from fieldlake.functions.text import has_ending
 from fieldlake.operators.faults import accepted
 from fieldlake.operators.latest import latest
 from fieldlake.plans.alert_outbox import payload, posted_alerts, routes, unposted_alerts
+from fieldlake.plans.alert_sync import with_lake_path
+from fieldlake.plans.change_alerts import ALERTS_TABLE, PROVIDER, alert_rows, typed_features
 from fieldlake.run import Run
-from fieldlake.sources.alert_files import read_alert_features
 from fieldlake.sources.landing import Source
 from fieldlake.storage import stage
-from fieldlake.streaming.increments import consume
+from fieldlake.streaming.increments import consume, state_bucket
 
 _KEPT_PROPERTIES = ("alert_type", "year_detec", "month_detec")
-_ALERT = (
-    "alert_id string, object_path string, g__type string, alert_type string, "
-    "year_detec string, month_detec string"
-)
-_ISSUE_ORDER = "position struct<landed_at:timestamp, object_path:string, feature_no:int>"
+_ISSUE = """
+    alert_id string, object_path string, g__type string, alert_type string, year_detec string,
+    month_detec string, position struct<landed_at:timestamp, object_path:string, feature_no:int>"""
 _QUEUED = """
     project_key string, source_id string, origin struct<table_name:string, row_id:string>,
-    detection_start string, detection_end string, alert_type string"""
+    detection_start string, detection_end string, alert_type string, payload string"""
 
 
 def stream_alert_file_ingest(
@@ -31,35 +31,44 @@ def stream_alert_file_ingest(
     destination: str | None = None,
     *,
     files_per_increment: int | None = None,
+    table: str = ALERTS_TABLE,
+    provider: str = PROVIDER,
 ) -> DataFrame:
-    """Ingest alert files as they land; return each alert's latest issue and its number of files."""
+    """Ingest alert files as they land; return each alert's latest issue and its number of files.
+
+    That issue goes whole to the table of ``change_alerts_load``. A value that does not fit its type
+    is null there, and its feature is quarantined as well.
+    """
     run = Run(spark, "stream_alert_file_ingest", source, destination)
-    issue_key = ["alert_id", "object_path"]
-    issues = run.state("issues", f"{_ALERT}, {_ISSUE_ORDER}", issue_key)
-    alerts = run.state("alerts", f"{_ALERT}, files bigint", ["alert_id"])
+    issue_key, by_alert = ["alert_id", "object_path"], state_bucket("alert_id")
+    issues = run.state("issues", _ISSUE, issue_key, by_alert)
+    alerts = run.state("alerts", f"{_ISSUE}, files bigint", ["alert_id"], by_alert)
 
     def merge(features: DataFrame) -> None:
-        landed = issues.put(latest(features, issue_key, "position"))
-        known = issues.read(landed.select("alert_id").distinct())
-        alerts.put(
-            latest(known, ["alert_id"], "position", F.count("*").alias("files")).drop("position")
+        kind = F.col("geometry.type").alias(geo.TYPE_COLUMN)
+        seen = features.select(*issue_key, kind, *_KEPT_PROPERTIES, "position")
+        issues.merge(
+            latest(seen, issue_key, "position"), lambda new, old: new["position"] > old["position"]
         )
+        known = issues.read(seen.select("alert_id").distinct())
+        last = alerts.put(latest(known, ["alert_id"], "position", F.count("*").alias("files")))
+        winners = features.join(last, ["alert_id", "position"], "left_semi")
+        rows = stage(alert_rows(winners.withColumn("fault", F.lit(None)), provider))
+        run.warehouse.upsert_typed(rows.withColumn("table_name", F.lit(table)))
 
-    def apply(features: DataFrame, _: int) -> None:
+    def apply(features: DataFrame) -> None:
         run.together(
-            lambda: merge(accepted(features)), lambda: run.quarantine(features, "position.*")
+            lambda: merge(features.where("fault IS NULL OR fault = 'bad_value'")),
+            lambda: run.quarantine(features, "position.*", "bad_field"),
         )
 
     objects = run.landing.stream("bucket_objects", files_per_increment)
-    stream = read_alert_features(objects.where(has_ending("object_path", "geojson"))).select(
-        *issue_key,
-        F.col("geometry.type").alias(geo.TYPE_COLUMN),
-        *(F.col("properties")[name].alias(name) for name in _KEPT_PROPERTIES),
-        "position",
-        "fault",
+    consume(
+        run,
+        typed_features(with_lake_path(objects.where(has_ending("object_path", "geojson")))),
+        apply,
     )
-    consume(run, stream, apply)
-    return alerts.read()
+    return alerts.read().drop("position")
 
 
 def stream_alert_outbox(
@@ -71,37 +80,28 @@ def stream_alert_outbox(
 ) -> DataFrame:
     """Queue each newly stored alert once for every project that should get it; return the queue.
 
-    Every increment has its own outbox folder, which is written at most once. Nothing is posted.
+    The queue keeps each alert's payload. Every run ends by writing those that are still unposted as
+    a new version of the outbox, a folder of JSON lines per project. Nothing is posted.
     """
     run = Run(spark, "stream_alert_outbox", source, destination)
     key = ["project_key", "source_id"]
-    queued = run.state("queued", _QUEUED, key)
+    queued = run.state("queued", _QUEUED, key, state_bucket("project_key"))
     routed, posted = routes(run.landing), posted_alerts(run.landing)
 
-    def apply(rows: DataFrame, number: int) -> None:
+    def apply(rows: DataFrame) -> None:
         origin = F.struct("table_name", "row_id").alias("origin")
         details = F.struct(
-            origin, "detection_start", "detection_end", "alert_type", "geometry_type", "coordinates"
+            origin, "detection_start", "detection_end", "alert_type", payload().alias("payload")
         )
-        alerts = stage(
-            accepted(unposted_alerts(rows, routed, posted))
-            .groupBy(*key)
-            .agg(F.min(details).alias("first"))
-            .select(*key, "first.*")
-        )
-        folder = f"increment={number}"
-        if not run.versions("outbox", folder).latest():
-            fresh = alerts.join(queued.read(alerts.select(*key)), key, "left_anti")
-            run.land_lines(
-                fresh.select(F.col("project_key").alias("dataset"), payload().alias("line")),
-                folder,
-                "outbox",
-            )
-        queued.merge(
-            alerts.drop("geometry_type", "coordinates"),
-            lambda new, old: new["origin"] < old["origin"],
+        alerts = accepted(unposted_alerts(rows, routed, posted)).groupBy(*key).agg(
+            F.min(details).alias("first")
         )
+        queued.merge(alerts.select(*key, "first.*"), lambda new, old: new["origin"] < old["origin"])
 
     stream = run.landing.stream("warehouse_rows", files_per_increment)
     consume(run, stream.where("cells['alert_id'] IS NOT NULL"), apply)
-    return queued.read().drop("origin")
+    queue = queued.read().join(posted, key, "left_anti")
+    run.land_lines(
+        queue.select(*named(dataset="project_key", line="payload")), "payloads", "outbox"
+    )
+    return queue.drop("origin", "payload")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.dates import (
     DEFAULT_LOOKBACK_MONTHS,
     DEFAULT_TODAY,
+    date_literal,
     lookback_start,
     strict_date,
     utc_date,
@@ -32,20 +33,22 @@ def stream_forest_daily_counts(
     destination: str | None = None,
     *,
     today: date = DEFAULT_TODAY,
-    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
     files_per_increment: int | None = None,
 ) -> DataFrame:
     """Count distinct alert points per area and day, and those that landed over two weeks late.
 
-    An increment recounts only the days that it touches, from the points remembered for them.
+    An increment recounts only the days that it touches, from the points remembered for them. Those
+    are kept by month, so months behind the look-back are never read again. Days after ``today``
+    are counted too, and show once their day has come.
     """
     run = Run(spark, "stream_forest_daily_counts", source, destination)
-    pixels, days = (
-        run.state("pixels", _PIXELS_SCHEMA, _PIXEL),
-        run.state("days", _DAYS_SCHEMA, _DAY),
-    )
+    start = date_literal(lookback_start(today, lookback_months))
+    month = F.year("alert_day") * 100 + F.month("alert_day")
+    pixels = run.state("pixels", _PIXELS_SCHEMA, _PIXEL, month)
+    days = run.state("days", _DAYS_SCHEMA, _DAY)
 
-    def apply(alerts: DataFrame, _: int) -> None:
+    def apply(alerts: DataFrame) -> None:
         seen = alerts.groupBy(*_PIXEL).agg(F.min("landed").alias("first_landed"))
         pixels.merge(seen, lambda new, old: new["first_landed"] < old["first_landed"])
         is_late = F.datediff("first_landed", "alert_day") > LATE_AFTER_DAYS
@@ -60,8 +63,8 @@ def stream_forest_daily_counts(
         run.landing.stream("forest_alerts", files_per_increment)
         .withColumn("alert_day", strict_date("alert_date"))
         .where("latitude IS NOT NULL AND longitude IS NOT NULL")
-        .where(F.col("alert_day").between(lookback_start(today, lookback_months), today))
+        .where(F.col("alert_day") >= start)
         .select(*_PIXEL, utc_date("landed_at").alias("landed"))
     )
     consume(run, stream, apply)
-    return days.read()
+    return days.read().where(F.col("alert_day").between(start, today))

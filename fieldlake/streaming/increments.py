@@ -8,17 +8,27 @@ to deliver each increment at least once.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fieldlake.run import Run
-from fieldlake.storage import stage
+from fieldlake.storage import scratch_scope, stage
 
+# Part of the stored format: state can be read only with the number it was written with.
+STATE_BUCKETS = 16
 
-def consume(run: Run, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-    """Call ``apply(increment, number)`` for all that landed since the last run, then return."""
 
-    def on_increment(increment: DataFrame, number: int) -> None:
-        apply(stage(increment, session=run.spark), number)
+def state_bucket(key: str) -> Column:
+    """Cuts a state table by this key, so that an increment reads only the buckets it touches."""
+    return F.pmod(F.xxhash64(key), STATE_BUCKETS)
+
+
+def consume(run: Run, stream: DataFrame, apply: Callable[[DataFrame], None]) -> None:
+    """Call ``apply(increment)`` for all that landed since the last run, then return."""
+
+    def on_increment(increment: DataFrame, _: int) -> None:
+        with scratch_scope():
+            apply(stage(increment, session=run.spark))
 
     query = (
         stream.writeStream.foreachBatch(on_increment)

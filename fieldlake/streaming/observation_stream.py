@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import json_nodes
+from fieldlake.functions.expressions import is_true
 from fieldlake.operators.latest import latest
+from fieldlake.plans.field_mapping import tag_columns, upsert_observations
 from fieldlake.run import Run
 from fieldlake.sources.landing import Source
 from fieldlake.sources.mapping_projects import (
@@ -14,13 +16,12 @@ from fieldlake.sources.mapping_projects import (
     of_projects,
     read_presets,
 )
-from fieldlake.streaming.increments import consume
+from fieldlake.streaming.increments import consume, state_bucket
 
 _VERSION_KEY = [*DOCUMENT_KEY, "version_key"]
-_DOCUMENT = (
-    "dataset_id bigint, doc_id string, last_seq bigint, version_id string, deleted boolean, "
-    "category string"
-)
+_DOCUMENT = """
+    dataset_id bigint, doc_id string, last_seq bigint, version_id string, deleted boolean,
+    category string, tag_columns array<string>"""
 
 
 def stream_observation_sync(
@@ -32,29 +33,48 @@ def stream_observation_sync(
 ) -> DataFrame:
     """Keep the latest version of every observation of the unblocked projects, deletions included.
 
-    An older version that arrives late is counted among the ``versions`` but replaces nothing.
+    Whole observations go to the tables of ``field_observations_load``; a tag that an edit removes
+    is cleared there. An older version that arrives late is counted among the ``versions`` but
+    replaces nothing.
     """
     run = Run(spark, "stream_observation_sync", source, destination)
-    versions = run.state("versions", f"{_DOCUMENT}, version_key string", _VERSION_KEY)
-    observations = run.state("observations", f"{_DOCUMENT}, versions bigint", DOCUMENT_KEY)
+    by_project, projects = state_bucket("dataset_id"), active_projects(run.landing)
+    versions = run.state("versions", f"{_DOCUMENT}, version_key string", _VERSION_KEY, by_project)
+    current = run.state("observations", f"{_DOCUMENT}, versions bigint", DOCUMENT_KEY, by_project)
+
+    def write_newer(synced: DataFrame, documents: DataFrame) -> None:
+        before = current.read(documents).selectExpr(
+            *DOCUMENT_KEY, "last_seq AS stored_seq", "tag_columns AS former_tags"
+        )
+        newest = latest(synced.drop("category"), DOCUMENT_KEY, "seq").join(
+            before, DOCUMENT_KEY, "left"
+        )
+        upsert_observations(run, newest.where(~is_true(F.col("seq") <= F.col("stored_seq"))))
 
-    def apply(synced: DataFrame, _: int) -> None:
+    def note_versions(synced: DataFrame) -> None:
+        # As JSON, a missing version id is a key like any other.
+        seen = synced.select(
+            *DOCUMENT_KEY,
+            json_nodes.quote("version_id").alias("version_key"),
+            F.col("seq").alias("last_seq"),
+            *("version_id", "deleted", "category"),
+            tag_columns().alias("tag_columns"),
+        )
         versions.merge(
-            latest(synced, _VERSION_KEY, "last_seq"),
+            latest(seen, _VERSION_KEY, "last_seq"),
             lambda new, old: new["last_seq"] > old["last_seq"],
         )
-        known = versions.read(synced.select(*DOCUMENT_KEY).distinct()).drop("version_key")
-        observations.put(
+
+    def apply(synced: DataFrame) -> None:
+        documents = synced.select(*DOCUMENT_KEY).distinct()
+        run.together(lambda: write_newer(synced, documents), lambda: note_versions(synced))
+        # Last, so that an increment that is repeated after a stop still finds its rows newer.
+        known = versions.read(documents).drop("version_key")
+        current.put(
             latest(known, DOCUMENT_KEY, "last_seq", F.count("version_id").alias("versions"))
         )
 
-    projects = active_projects(run.landing)
-    stream = (
-        of_projects(run.landing.stream("field_observations", files_per_increment), projects)
-        .join(read_presets(projects), PRESET_KEY, "left")
-        # As JSON, a missing version id is a key like any other.
-        .withColumns({"last_seq": F.col("seq"), "version_key": json_nodes.quote("version_id")})
-        .select(*_VERSION_KEY, "last_seq", "version_id", "deleted", "category")
-    )
-    consume(run, stream, apply)
-    return observations.read()
+    stream = of_projects(run.landing.stream("field_observations", files_per_increment), projects)
+    categories = read_presets(projects).select(*PRESET_KEY, "category")
+    consume(run, stream.join(categories, PRESET_KEY, "left"), apply)
+    return current.read().drop("tag_columns")

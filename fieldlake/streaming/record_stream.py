@@ -13,7 +13,7 @@ from fieldlake.operators.projection import with_id_cell
 from fieldlake.run import Run
 from fieldlake.sources.landing import Source
 from fieldlake.storage import stage
-from fieldlake.streaming.increments import consume
+from fieldlake.streaming.increments import consume, state_bucket
 
 _LEDGER_SCHEMA = "table_name string, row_id string, field string, value string, last_seq bigint"
 
@@ -31,7 +31,7 @@ def stream_upsert(
     newer one has touched.
     """
     run = Run(spark, "stream_upsert", source, destination)
-    ledger = run.state("cells", _LEDGER_SCHEMA, [*ROW_KEY, "field"])
+    ledger = run.state("cells", _LEDGER_SCHEMA, [*ROW_KEY, "field"], state_bucket("table_name"))
 
     def merge(records: DataFrame) -> None:
         newest = latest_cells(with_id_cell(records), ROW_KEY, "seq").select(
@@ -42,7 +42,7 @@ def stream_upsert(
         )
         # An equal seq wins as well: an increment that is repeated after a stop must reach the
         # tables.
-        won = ledger.merge(stage(newest), lambda new, old: new["last_seq"] >= old["last_seq"])
+        won = ledger.merge(newest, lambda new, old: new["last_seq"] >= old["last_seq"])
         rows = gather_cells(
             won.withColumn("written", F.col("last_seq")),
             ROW_KEY,
@@ -52,7 +52,7 @@ def stream_upsert(
             stage(rows.withColumn("cells", cells.without("cells", ID_COLUMN))), unique=True
         )
 
-    def apply(records: DataFrame, _: int) -> None:
+    def apply(records: DataFrame) -> None:
         run.together(lambda: merge(accepted(records)), lambda: run.quarantine(records))
 
     stream = run.landing.stream("incoming_records", files_per_increment)
