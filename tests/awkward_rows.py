@@ -320,6 +320,23 @@ def _uploads():
         ("camera", "TemplateTable.csv", "Id,Label,label\n1,a,b", {}),
         ("camera", "DataTable.csv", "Id,aB,a_b", {"upload_id": 2}),
         ("camera", "Level1.csv", "Id\n1", {"upload_id": 2}),
+        *(
+            ("camera", path, text, {"upload_id": 3, "target_name": "Odd 1"})
+            for path, text in (
+                *(("x/a", it) for it in (None, "", "again")),
+                *((it, "AAAA") for it in ("x//a", "./a", "x/Backups/a", "b.ZIP")),
+                ("c.kmz", "not base64!"),
+            )
+        ),
+        *(
+            ("map_export", "a.kmz", zipped(dict.fromkeys(paths, "content")), {})
+            for paths in (
+                ("files/../b", "a-attachments/x/b", "files/b", "a-attachments/c", "a.KML"),
+                ("a.csv", "files/c", "files/C"),
+                ("x/a.csv", "files/d"),
+            )
+        ),
+        ("importer", "lone.csv", 'a\n""\n"x\ry"', {}),
     ]
     return [
         {"file_id": file_id, "upload_id": 1, "channel": channel, "target_name": "odd"}

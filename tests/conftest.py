@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from fieldlake.cli import find_jobs
+from fieldlake import cli
 from fieldlake.run import Run
 from fieldlake.session import get_session
 from fieldlake.sources.landing import SCHEMAS
@@ -18,13 +18,19 @@ def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder below TEST_DATA_DIR to test on")
 
 
+def pytest_configure(config):
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds the sample tables.")
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
@@ -34,6 +40,13 @@ def spark():
     return session
 
 
+@pytest.fixture
+def main(spark, monkeypatch, tmp_path):
+    """The command line, with the destination ``out`` in the test's own folder."""
+    monkeypatch.setattr(cli, "get_session", lambda: spark)
+    return lambda *arguments: cli.main([*map(str, arguments), "--destination", f"{tmp_path}/out"])
+
+
 @pytest.fixture(scope="session")
 def tables(request):
     """The sample tables with the awkward rows added, as lists of dicts."""
@@ -42,7 +55,9 @@ def tables(request):
     rows = {}
     for name in SCHEMAS:
         table = pq.read_table(sample / f"{name}.parquet")
-        rows[name] = table.to_pylist() + table.from_pylist(extra[name], table.schema).to_pylist()
+        rows[name] = table.to_pylist() + table.from_pylist(
+            extra.get(name, []), table.schema
+        ).to_pylist()
     return rows
 
 
@@ -70,7 +85,7 @@ class Outcome:
 @pytest.fixture(scope="session")
 def outcome_of(request, spark, landing, tmp_path_factory):
     """Runs a job on ``landing`` once per session. The jobs that tests name are started ahead."""
-    jobs, root, started = find_jobs(), tmp_path_factory.mktemp("runs"), dict[str, Future]()
+    jobs, root, started = cli.find_jobs(), tmp_path_factory.mktemp("runs"), dict[str, Future]()
 
     def execute(name):
         run = Run(spark, name, landing, str(root / name))

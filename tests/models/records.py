@@ -93,11 +93,11 @@ def warehouse_upsert_counts(tables):
 def change_preview(tables):
     stored, stored_columns, batches = _stored(tables), _stored_columns(tables), defaultdict(list)
     for record, cells in _named_records(tables):
+        pairs = batches[record["table_name"], record["batch_no"]]
         if record["row_id"]:
-            old = stored.get((record["table_name"], record["row_id"]))
-            batches[record["table_name"], record["batch_no"]].append((cells, old))
+            pairs.append((cells, stored.get((record["table_name"], record["row_id"]))))
     for (table, batch), pairs in batches.items():
-        columns = {"_id"}.union(*(cells for cells, _ in pairs))
+        columns = set().union(*({"_id", *cells} for cells, _ in pairs))
         shared, added = columns & stored_columns[table], sorted(columns - stored_columns[table])
         known = [(new, old) for new, old in pairs if old is not None]
         updates = sum(
@@ -106,7 +106,7 @@ def change_preview(tables):
         yield (
             table,
             batch,
-            bool(shared),
+            bool(stored_columns[table]),
             len(pairs) - len(known),
             updates,
             len(added),

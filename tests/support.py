@@ -1,6 +1,5 @@
 """Helpers for building small landing zones and for looking at what jobs wrote."""
 
-import gzip
 import json
 from collections import defaultdict
 from pathlib import Path
@@ -11,6 +10,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fieldlake.sinks.keyed_table import KeyedTable
 from fieldlake.sources.landing import SCHEMAS
 
 
@@ -54,15 +54,34 @@ def versions(folder):
 
 def written_rows(folder):
     """The rows of the latest version of a Parquet output."""
-    return pq.read_table(versions(folder)[-1]).to_pylist()
+    return pq.read_table(versions(folder)[-1], partitioning=None).to_pylist()
 
 
 def written_json(folder):
     """The lines of the latest version of a line-based output, parsed, by the folder they are in."""
     found = {}
     for file in sorted(versions(folder)[-1].rglob("part-*")):
-        lines = (gzip.decompress if file.suffix == ".gz" else bytes)(file.read_bytes()).splitlines()
+        assert file.suffix in (".jsonl", ".geojsonl")
+        lines = file.read_bytes().splitlines()
         found.setdefault(file.parent.name.removeprefix("dataset="), []).extend(
             map(json.loads, lines)
         )
     return found
+
+
+def files_below(folder):
+    return {
+        str(it.relative_to(folder)): it.read_bytes() for it in folder.rglob("*") if it.is_file()
+    }
+
+
+def stop_at(patch, folder):
+    """Make writes to the keyed table in this folder fail, and spare those of background jobs."""
+    put = KeyedTable.put
+
+    def put_or_stop(table, rows):
+        if table._folder == str(folder):
+            raise InterruptedError
+        return put(table, rows)
+
+    patch.setattr(KeyedTable, "put", put_or_stop)

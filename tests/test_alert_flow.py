@@ -1,12 +1,10 @@
-"""The change-alert jobs over several runs. The alerts and images are made up."""
+"""The change-alert jobs over several runs. The alerts are made up."""
 
 import threading
-from datetime import date
 
 import pytest
 
 from fieldlake.plans.alert_flow import alert_download_post_notify, notification_queue
-from fieldlake.plans.alert_images import alert_image_conversion, tiff_to_jpeg
 from fieldlake.plans.alert_outbox import alert_outbox
 from fieldlake.plans.alert_sync import Mirror
 from fieldlake.run import Run
@@ -89,36 +87,3 @@ def test_a_project_whose_outbox_fails_does_not_stop_the_others(spark, tmp_path):
     with pytest.raises(Exception, match="project=blocked"):
         alert_outbox(spark, source, str(tmp_path / "out"))
     assert len(versions(outbox / "project=open")) == 1
-
-
-def test_images_are_converted_once_and_bad_ones_are_skipped(spark, tmp_path):
-    images = {"new": "SUk=", "known": "SUk=", "damaged": "AAAA", "bodiless": None}
-    source = land(
-        tmp_path / "in",
-        bucket_objects=[
-            bucket_object(f"1/raster/2020/01/{name}_7.TIF", text) for name, text in images.items()
-        ],
-        lake_files=[{"file_path": "change_detection/alerts/1/2020/01/7/images/known_7.jpg"}],
-    )
-
-    def statuses():
-        options = {
-            "today": date(2020, 1, 9),
-            "convert": lambda tiff: b"jpeg" if tiff == b"II" else None,
-        }
-        rows = alert_image_conversion(spark, source, str(tmp_path / "out"), **options).collect()
-        return {row.jpeg_path.rpartition("/")[2].removesuffix("_7.jpg"): row.status for row in rows}
-
-    skipped = {"known": "exists", "damaged": "unreadable", "bodiless": "unreadable"}
-    assert statuses() == skipped | {"new": "converted"}
-    assert statuses() == skipped | {"new": "exists"}
-    assert [(file.name, file.read_bytes()) for file in tmp_path.rglob("*.jpg")] == [
-        ("new_7.jpg", b"jpeg")
-    ]
-
-
-def test_tiff_becomes_jpeg(tmp_path):
-    image = pytest.importorskip("PIL.Image")
-    image.new("RGBA", (4, 4)).save(tmp_path / "a.tif")
-    assert tiff_to_jpeg((tmp_path / "a.tif").read_bytes()).startswith(b"\xff\xd8")
-    assert tiff_to_jpeg(b"") is None

@@ -29,13 +29,13 @@ HOLE = [[1.0, 2.0], [2.0, 3.0], [1.0, 3.0], [1.0, 2.0]]
 
 
 def run_import(job, spark, tmp_path, files):
-    shared = {"upload_id": 1, "channel": "importer", "target_name": "Field Plots"}
+    shared = {"upload_id": 1, "target_name": "Field Plots"}
     uploads = [
-        shared | {"file_id": file_id, "file_path": path, "file_text": text}
+        shared | {"file_id": file_id, "file_path": path, "file_base64": text}
         for file_id, (path, text) in enumerate(files, 1)
     ]
     run = Run(
-        spark, job.__name__, land(tmp_path / "in", upload_files=uploads), str(tmp_path / "out")
+        spark, job.__name__, land(tmp_path / "in", binary_uploads=uploads), str(tmp_path / "out")
     )
     rows = sorted(job(spark, run.landing, run.destination).collect())
     faults = {
@@ -134,7 +134,7 @@ def test_shapefiles_and_geopackages(spark, tmp_path):
         parted_shape(5, CLOCKWISE, HOLE, CLOCKWISE), bytes(4), bytes(4), parted_shape(3, HOLE)
     )
     table = attribute_table(
-        " roça   720240229T".encode(), b"*".ljust(19), b" ro\xe7a  ***00000000?", b" " * 19
+        " roça   720240229T".encode(), b"*".ljust(19), b" roca  ***00000000?", b" " * 19
     )
     loose = [
         ("a.shp", main),
@@ -142,9 +142,13 @@ def test_shapefiles_and_geopackages(spark, tmp_path):
         ("b.shp", main),
         ("c.gpkg", geopackage()),
         ("d.gpkg", b"broken"),
+        ("a.cpg", b"UTF-8"),
     ]
     files = [(path, base64.b64encode(content).decode()) for path, content in loose]
     files += [("e.zip", zipped({"e.dbf": table, "e.shp": main[:cut]})) for cut in (None, -8)]
+    files += [("two.zip", zipped({"a.gpkg": geopackage(), "b.gpkg": geopackage()}))]
+    files += [("none.zip", zipped({"a.txt": ""}))]
+    files += [("short.zip", zipped({"e.dbf": table, "e.shp": shapes(bytes(4))}))]
     rows, faults, stored = run_import(binary_layer_import, spark, tmp_path, files)
 
     def features(file_id):
@@ -154,20 +158,24 @@ def test_shapefiles_and_geopackages(spark, tmp_path):
             if it.file_id == file_id
         ]
 
-    described = {"name": "roça", "stems": "7", "seen": "2024-02-29", "wet": "true"}
+    described = {"name": "roça", "stems": 7, "seen": "2024-02-29", "wet": True}
     assert features(1) == [
         (1, {"type": "MultiPolygon", "coordinates": [[CLOCKWISE, HOLE], [CLOCKWISE]]}, described),
-        (2, None, {"name": "roça"}),
+        (2, None, {"name": "roca"}),
         (3, {"type": "LineString", "coordinates": HOLE}, {}),
     ]
-    assert features(6) == features(1)
+    # Without a .cpg file, the same bytes are ISO-8859-1.
+    assert features(7)[1:] == features(1)[1:] and features(7)[0][2]["name"] == "roÃ§a"
+    assert features(9) == features(4) + [(number + 2, *rest) for number, *rest in features(4)]
     assert features(4) == [
         (
             1,
             {"type": "LineString", "coordinates": [[1, 2, 3], [4, 5, 6]]},
-            {"km": "1.5", "__geopackage_layer": "trails"},
+            {"km": 1.5, "__geopackage_layer": "trails"},
         ),
         (2, {"type": "MultiPoint", "coordinates": [[7, 8]]}, {"__geopackage_layer": 'w"ells'}),
     ]
-    assert faults == {3: "no_attribute_file", 5: "malformed", 7: "malformed"}
-    assert stored.count() == 3
+    assert faults == {3: "no_attribute_file", 10: "no_features"} | dict.fromkeys(
+        (5, 8, 11), "malformed"
+    )
+    assert stored.count() == 4

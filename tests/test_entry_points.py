@@ -21,14 +21,6 @@ from tests.awkward_rows import awkward_rows, zipped
 from tests.support import land, written_rows
 
 
-@pytest.fixture
-def main(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(cli, "get_session", lambda: spark)
-    return lambda *arguments: cli.main(
-        [*map(str, arguments), "--destination", str(tmp_path / "out")]
-    )
-
-
 def test_ordinary_files_load_in_the_order_of_their_paths(main, spark, tmp_path):
     folder = tmp_path / "my files"
     folder.mkdir()
@@ -36,7 +28,7 @@ def test_ordinary_files_load_in_the_order_of_their_paths(main, spark, tmp_path):
     (folder / "a 1.csv").write_text("code,depth (m),note\nx,1,kept\ny,3,\n")
     (folder / "c.csv").write_bytes(b"not,UTF-8\n\xff,\xfe")
     assert main("csv_load", "--files", folder, "--target", "Wells", "--id-column", "code") == 0
-    table = Warehouse(spark, str(tmp_path / "out/warehouse")).table("wells")
+    table = Warehouse(spark, str(tmp_path / "out/warehouse")).table("Wells")
     assert (table.columns, sorted(table.collect())) == (
         ["_id", "depthm", "note"],
         [("x", "2", "kept"), ("y", "3", None)],
@@ -82,6 +74,7 @@ def test_a_zipped_sqlite_catalog_loads_like_its_csv_export(main, spark, tmp_path
     assert warehouse.tables().collect() == [("ridge_data", 1)]
     assert warehouse.table("ridge_data").collect() == [("7", None, 'tapir, "young"')]
     assert [file.read_bytes() for file in tmp_path.glob("out/lake/**/1.jpg")] == [b"\xff\xd8"]
+    assert [file.read_bytes() for file in tmp_path.glob("out/lake/**/Data.ddb")] == [content]
 
 
 def test_a_bucket_folder_is_synced_against_a_lake_folder(main, tmp_path):

@@ -38,9 +38,10 @@ def test_files_are_written_inside_their_folder_only(spark, tmp_path):
         "./": "unsafe_path",
         "x" * 300 + "/a": "unusable_name",
     }
-    files = [(path, b"\x00\xff") for path in ("a b/ชื่อ%20.gz", "a..b", *refused)]
+    files = [(path, None, b"\x00\xff") for path in ("a b/ชื่อ%20.gz", "a..b", *refused)]
     faults = write_files(
-        spark.createDataFrame(files, "path string, content binary"), str(tmp_path / "the lake")
+        spark.createDataFrame(files, "path string, file_uri string, content binary"),
+        str(tmp_path / "the lake"),
     )
     assert dict(faults.collect()) == refused
     written = {

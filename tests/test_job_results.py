@@ -1,6 +1,7 @@
 """Every job with an exact result is compared with its SQL or with a brute-force version."""
 
 import json
+import re
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,7 @@ from tests.models import (
     map_files,
     pages,
     records,
+    upload_landing,
     uploads,
 )
 from tests.support import assert_same_rows
@@ -34,6 +36,7 @@ MODELS = {
         map_files,
         pages,
         records,
+        upload_landing,
         uploads,
     )
     if hasattr(module, name)
@@ -68,6 +71,14 @@ def test_result_equals_sql(job, outcome_of, database):
     assert_same_rows(outcome.rows, expected.fetchall())
 
 
+def test_every_other_job_has_a_test_of_its_own():
+    tests = "".join(
+        file.read_text(encoding="utf-8") for file in Path(__file__).parent.glob("test_*")
+    )
+    others = find_jobs().keys() - MODELS.keys() - SQL.keys()
+    assert [job for job in others if not re.search(rf'\b{job}[(",]', tests)] == []
+
+
 def test_the_awkward_spellings_are_valid_json():
     """Were they not, every document that holds them would only ever test the quarantine."""
     assert json.loads(f"{{{SPELLINGS}}}")["n"] == 1.5

@@ -7,7 +7,11 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from fieldlake.functions import cells
+from fieldlake.operators.changes import overwrites
+from fieldlake.operators.column_names import name_new_keys
 from fieldlake.operators.ordered import with_offset, with_previous
 from fieldlake.operators.patches import find_patches
 from fieldlake.operators.proximity import summarize_nearby
@@ -87,3 +91,33 @@ def test_nearby_events_are_found_in_crowds_at_the_pole_and_on_the_date_line(spar
         spark.createDataFrame(it * 2, "lon double, lat double, day date") for it in (visits, events)
     ]
     assert_same_rows(summarize_nearby(*frames, 500, 30, rows_per_slice=4).collect(), expected)
+
+
+def test_twenty_thousand_colliding_keys_are_numbered_in_order_of_their_records(spark):
+    keys = [f"{'k' * 63}{number}" for number in range(20_000)]
+    rows = [("t", {key: ""}, (1, place)) for place, key in enumerate(keys)]
+    records = spark.createDataFrame(
+        rows, "table_name string, cells map<string,string>, position struct<page:int, place:int>"
+    )
+    stored = [("t", "old", "k" * 59 + "_002")]
+    mapping = spark.createDataFrame(
+        stored, "table_name string, original_column string, sql_column string"
+    )
+    named = name_new_keys(records, mapping, mapping.select("table_name").limit(0))
+    names = ["k" * 63, *(f"{'k' * 59}_{number:03d}" for number in range(1, 20_001) if number != 2)]
+    assert dict(named.drop("table_name").collect()) == dict(zip(keys, names))
+
+
+def test_a_row_of_many_thousand_cells_is_merged_and_compared(spark):
+    old = {f"c{n}": str(n) for n in range(60_000)}
+    new = {f"c{n}": None if n % 2 else str(n) for n in range(90_000, 30_000, -1)}
+    frame = spark.createDataFrame([(old, new)], "old map<string,string>, new map<string,string>")
+    under, over = F.col("old"), F.col("new")
+    row = frame.select(
+        cells.override(under, over),
+        cells.from_entries(F.concat(F.map_entries(under), F.map_entries(over))),
+        F.map_from_arrays(F.map_keys(over), cells.values_at(under, F.map_keys(over))),
+        overwrites(over, under),
+        overwrites(over, cells.override(under, over)),
+    ).first()
+    assert row == (old | new, old | new, {key: old.get(key) for key in new}, True, False)

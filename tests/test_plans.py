@@ -2,18 +2,23 @@
 
 import random
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from fieldlake.concurrency import together
 from fieldlake.operators.column_names import rename_cells
+from fieldlake.plans.alert_sync import Mirror
 from fieldlake.plans.forest_alerts import forest_alert_id_collisions
 from fieldlake.plans.naming import normalize_identifiers
 from fieldlake.plans.page_audit import page_pull_audit
 from fieldlake.plans.patrols import patrol_attributes
 from fieldlake.plans.surveys import repeat_group_flatten
+from fieldlake.run import Run
+from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import Landing
-from fieldlake.storage import scratch_folder, stage
+from fieldlake.storage import Location, scratch_folder, scratch_scope, stage
 from tests.support import land
 
 
@@ -74,3 +79,75 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     folder = scratch_folder(spark, "label")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.startswith(shared)
+
+
+def test_what_a_scope_stages_is_freed_when_it_ends(spark):
+    with scratch_scope():
+        (staged,) = together(spark, lambda: stage(spark.range(1)))
+        file = Location(spark, staged.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+
+
+@pytest.fixture(scope="module")
+def unbroadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
+
+
+@pytest.fixture(scope="module")
+def warehouse(unbroadcast, tmp_path_factory):
+    """Two typed tables in different buckets, of which ``plots`` is written twice."""
+    warehouse = Warehouse(unbroadcast, str(tmp_path_factory.mktemp("warehouse")))
+    for shift, name in enumerate(["forest", "plots", "plots"]):
+        columns = f"'{name}' AS table_name", "string(id) AS row_id", "'x' AS note"
+        day = f"date'2025-01-01' + int(id + {shift}) AS day"
+        warehouse.upsert_typed(unbroadcast.range(100).selectExpr(*columns, day))
+    return warehouse
+
+
+def nodes(plan):
+    yield plan
+    for at in range(plan.children().size()):
+        yield from nodes(plan.children().apply(at))
+
+
+def shuffles(frame):
+    plan = frame._jdf.queryExecution().executedPlan()
+    return [node for node in nodes(plan) if node.nodeName() == "Exchange"]
+
+
+def test_one_table_is_read_without_the_files_of_others(warehouse):
+    files = [set(warehouse.rows([name]).inputFiles()) for name in ("forest", "plots")]
+    assert all(files) and files[0].isdisjoint(files[1])
+
+
+def test_row_counts_read_no_values(plan_of, warehouse):
+    assert sorted(warehouse.tables().collect()) == [("forest", 100), ("plots", 100)]
+    assert not re.search("ReadSchema: .*(cells|typed_)", plan_of(warehouse.tables()))
+
+
+def test_buckets_without_changes_are_not_shuffled(warehouse):
+    scans = [
+        it
+        for shuffle in shuffles(warehouse.rows())
+        for it in nodes(shuffle)
+        if "Scan" in it.nodeName()
+    ]
+    shuffled = {file for scan in scans for file in scan.relation().inputFiles()}
+    assert shuffled == set(warehouse.rows(["plots"]).inputFiles())
+
+
+def test_a_date_filter_reaches_a_typed_table(plan_of, warehouse):
+    late = warehouse.table("forest").where("day >= date'2025-04-01'").select("_id")
+    plan = plan_of(late)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(typed_\w+\.day,2025-04-01\)", plan)
+    assert "note:" not in plan and late.count() == 10
+
+
+def test_checksums_are_compared_without_file_contents(unbroadcast, landing, tmp_path):
+    changes = Mirror(Run(unbroadcast, "sync", landing, str(tmp_path)), date.min).changes()
+    carried = [shuffle.output().toString() for shuffle in shuffles(changes)]
+    assert carried and not any("file_text" in columns for columns in carried)

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from fieldlake.sinks.keyed_table import ConcurrentCompaction, KeyedTable
+from fieldlake.sinks.keyed_table import KeyedTable
 from fieldlake.sinks.warehouse import ROWS_SCHEMA, Warehouse
 from fieldlake.sources.plain_files import as_stored_rows
 from tests.support import written_rows
@@ -90,11 +90,11 @@ def test_replace_empties_only_the_listed_tables(spark, warehouse):
 
 
 def test_a_keyed_table_can_compact_itself(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, run int", ["id"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, run int", ["id"], compact_after=3)
     for run in range(3):
         table.put(spark.range(run, run + 2).selectExpr("id", f"{run} AS run"))
     assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 2)]
-    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 2
+    assert all("-snapshot/" in file for file in table.read().inputFiles())
 
 
 def test_a_wide_table_can_serve_as_the_base(spark, tmp_path):
@@ -120,14 +120,34 @@ def test_random_batches_end_as_if_applied_one_record_at_a_time(spark, warehouse)
     assert stored == {row_id: filled(cells) for row_id, cells in expected.items()}
 
 
-def test_a_write_that_a_compaction_overtakes_fails_instead_of_vanishing(spark, tmp_path):
+def test_a_write_that_a_compaction_overtakes_does_not_vanish(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], spark.range(1))
 
-    def write_slowly(folder):
+    def write_slowly(folder, mode):
         spark.range(1, 2).write.parquet(folder)
         table.compact()
 
-    with pytest.raises(ConcurrentCompaction):
-        table.put(SimpleNamespace(write=SimpleNamespace(parquet=write_slowly)))
-    table.put(spark.range(1, 2))
+    table.put(SimpleNamespace(write=SimpleNamespace(parquet=write_slowly)))
     assert sorted(table.read().collect()) == [(0,), (1,)]
+
+
+def test_typed_and_ragged_writes_to_one_row_keep_each_others_cells(spark, warehouse):
+    def typed(size):
+        return spark.createDataFrame(
+            [("plots", "1", size)], "table_name string, row_id string, size int"
+        )
+
+    warehouse.upsert_typed(typed(3))
+    assert content(warehouse) == [{"_id": "1", "name": "old", "size": 3}]
+    warehouse.upsert(records(spark, ("1", {"name": "new"})), unique=True)
+    assert content(warehouse) == [{"_id": "1", "name": "new", "size": 3}]
+    warehouse.upsert_typed(typed(4))
+    warehouse.compact()
+    assert warehouse.rows(["plots"]).collect() == [("plots", "1", {"name": "new", "size": "4"})]
+
+
+def test_an_emptied_table_stays_empty_after_compaction(spark, warehouse):
+    rows = records(spark, ("1", {})).drop("position")
+    warehouse.replace(rows, rows.limit(0))
+    warehouse.compact()
+    assert warehouse.tables().collect() == [("other", 1)]
