@@ -1,10 +1,9 @@
-"""A page as its leaf blocks, the runs of text between block-level tags, and their features."""
+"""A page as its leaf blocks: the runs of text between block-level tags."""
 
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import pairwise
 
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rt ruby "
@@ -13,7 +12,6 @@ INLINE_TAGS = frozenset(
 VOID_TAGS = frozenset("area base col embed hr input link meta param track".split())
 # Elements whose content is never shown as text of the page.
 UNSHOWN_TAGS = frozenset("iframe noscript script select style svg template textarea title".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An open element of these kinds ends where one of the listed ones starts; ``p`` ends at any block.
 _ENDED_BY = {
     "li": {"li"},
@@ -24,11 +22,6 @@ _ENDED_BY = {
     "tr": {"tr"},
     "head": {"body"},
 }
-# Elements that shape a text, as opposed to those that lay out a page.
-_TEXT_TAGS = HEADINGS | set(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td th thead tr ul".split()
-)
-_ANCESTOR_TAGS = _TEXT_TAGS | set("article aside footer form header main nav section".split())
 
 # What tags, roles and the words in class names and ids commonly stand for.
 REGION_WORDS = {
@@ -36,7 +29,7 @@ REGION_WORDS = {
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags toc",
     "header": "banner header masthead topbar",
     "footer": "colophon contentinfo copyright foot footer legal",
-    "side": "aside complementary popular recommended related share sharing side sidebar social widget",
+    "side": "aside complementary popular recommended related share side sidebar social widget",
     "notice": "alert alertdialog consent cookie cookies dialog gdpr modal notice popup",
     "advert": "ad ads advert advertisement advertising promo sponsor sponsored",
     "form": "button form label login newsletter search signup subscribe",
@@ -45,11 +38,14 @@ REGION_WORDS = {
 }
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Long words count inside compounds too. A name such as "has-sidebar" tells of something else.
+_REGION_WORD = re.compile("|".join(it if len(it) > 5 else rf"\b{it}\b" for it in _REGION_OF))
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 
 
 def _regions_named(names: str) -> frozenset[str]:
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)
-    return frozenset(filter(None, (_REGION_OF.get(word.lower()) for word in words)))
+    words = " ".join(re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _MODIFIER.sub("", names)))
+    return frozenset(map(_REGION_OF.get, _REGION_WORD.findall(words.lower())))
 
 
 @dataclass(eq=False, slots=True)
@@ -60,8 +56,15 @@ class Element:
     parent: "Element | None"
     regions: frozenset[str]
     first: int
+    classes: str = ""
     end: int = 0
 
+    def __len__(self) -> int:
+        return self.end - self.first
+
+    def __contains__(self, block_no: int | None) -> bool:
+        return block_no is not None and self.first <= block_no < self.end
+
 
 @dataclass(slots=True)
 class Block:
@@ -129,13 +132,13 @@ class Page(HTMLParser):
             self._close()
         parent, marked = self._open[-1]
         regions = frozenset([_REGION_OF[tag]] if tag in _REGION_OF and tag != "body" else ())
-        if attrs and tag not in ("html", "body"):
-            values = {name: value or "" for name, value in attrs}
+        values = {name: value or "" for name, value in attrs}
+        if values and tag not in ("html", "body"):
             regions |= _regions_named(" ".join(values.get(it, "") for it in ("class", "id", "role")))
             if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
                 regions |= {"hidden"}
             marked = marked or "data-content" in values
-        self.elements.append(Element(tag, parent, regions, len(self.blocks)))
+        self.elements.append(Element(tag, parent, regions, len(self.blocks), values.get("class", "")))
         self._open.append((self.elements[-1], marked))
         self._open_tags[tag] += 1
 
@@ -155,69 +158,3 @@ class Page(HTMLParser):
         if not self._unshown:
             self._parts.append(data)
             self._linked_chars += len(data) if self._link_depth else 0
-
-    def features(self) -> list[list[str]]:
-        """For each block, the names of the features that it has."""
-        blocks, plain_before = self.blocks, [0]
-        for block in blocks:
-            plain_before.append(plain_before[-1] + block.plain_chars)
-        headlines = [at for at, it in enumerate(blocks) if it.element.tag == "h1" and it.plain_chars]
-        text_under = {
-            at: plain_before[end] - plain_before[at]
-            for at, end in pairwise([*headlines, len(blocks)])
-        }
-        headline = max(text_under, key=text_under.get, default=None)
-
-        def share(element: Element) -> int:
-            """Of the page's unlinked text, in fifths."""
-            return 5 * (plain_before[element.end] - plain_before[element.first]) // (plain_before[-1] + 1)
-
-        # What an element passes on to its blocks: ancestor features, and the nearest layout element.
-        inherited, box_of = {None: frozenset()}, {}
-        for element in self.elements:
-            # A name such as "has-sidebar" on a wrapper of the whole story says nothing of its parts.
-            wraps_story = headline is not None and element.first <= headline < element.end and share(element) >= 3
-            regions = element.regions & {"main"} if wraps_story else element.regions
-            own = {f"region={region}" for region in regions}
-            if regions - {"main"}:
-                own.add("region=any-but-main")
-            if element.tag in _ANCESTOR_TAGS and _REGION_OF.get(element.tag) in (None, *regions):
-                own.add(f"in={element.tag}")
-            above = inherited[element.parent]
-            inherited[element] = above if own <= above else above | own
-            is_box = element.tag not in _TEXT_TAGS or (element.tag == "td" and element.end - element.first > 1)
-            box_of[element] = element if is_box else box_of[element.parent]
-
-        held = Counter()
-        for block in blocks:
-            if "region=any-but-main" not in inherited[block.element]:
-                held[box_of[block.element]] += block.plain_chars
-        fullest = max(held, key=held.get, default=self.elements[0])
-        # The story: the smallest element around the headline that has running text as well.
-        story = fullest if headline is None else blocks[headline].element
-        while story.parent and share(story) < 1 + (story.end - story.first < 2) * 5:
-            story = story.parent
-
-        described = []
-        for at, block in enumerate(blocks):
-            element, text = block.element, block.text
-            box, ancestry = box_of[element], inherited[element]
-            kind = "h1" if element.tag == "h1" else "text" if element.tag in _TEXT_TAGS else "bare"
-            links = min(3 * block.linked_chars // len(text), 2)
-            in_story, in_fullest = story.first <= at < story.end, box is fullest
-            described.append(
-                [
-                    *ancestry,
-                    f"tag={element.tag}",
-                    f"length={min(len(text).bit_length(), 10)}",
-                    f"links={links},{kind}",
-                    f"sentence={text[-1] in '.!?…\"”»。'},{kind}",
-                    f"separators={'|' in text or '·' in text},copyright={'©' in text}",
-                    f"box-share={share(box)}",
-                    f"box-blocks={min(box.end - box.first, 4)},{kind}",
-                    f"place={in_story},{box is story},{in_fullest},{box.parent is fullest.parent}",
-                    f"story={in_story},{kind},{links}",
-                    f"headline={None if headline is None else (at > headline) - (at < headline)}",
-                ]
-            )
-        return described

@@ -12,6 +12,7 @@ from fieldlake.llm import crf
 from fieldlake.llm.batches import Batches, rows_of
 from fieldlake.llm.frames import numbers, or_empty, stage
 from fieldlake.llm.html_blocks import Page
+from fieldlake.llm.html_features import block_features
 from fieldlake.llm.html_layouts import labelled_page
 
 TRAINING_PAGES = 800
@@ -44,7 +45,7 @@ def bootstrap_labels(pages: DataFrame, count: int = TRAINING_PAGES, donors: int
 def _describe(batches: Batches) -> Batches:
     for batch in batches:
         pages = [Page(html) for html in batch["html"].to_pylist()]
-        features = pa.array([page.features() for page in pages], pa.list_(pa.list_(pa.string())))
+        features = pa.array([block_features(page) for page in pages], pa.list_(pa.list_(pa.string())))
         marks = [[block.marked for block in page.blocks] for page in pages]
         yield pa.record_batch({"features": features, "labels": pa.array(marks, pa.list_(pa.bool_()))})
 
@@ -62,7 +63,7 @@ def train(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> crf.ChainMode
 
 def main_text(model: crf.ChainModel, html: str) -> str:
     page = Page(html)
-    labels = model.decode(page.features())
+    labels = model.decode(block_features(page))
     return "\n\n".join(block.text for block, is_main in zip(page.blocks, labels) if is_main)
 
 

@@ -1,6 +1,6 @@
 """Labelled pages for a crawl that has none: its own text, set in layouts whose parts are known.
 
-A layout names its parts with HTML5 tags, with telling class names or not at all, so the model learns
+A layout names its parts with HTML5 tags, with telling class names, with codes or not at all, so the model learns
 to use such hints where they exist and the shape of the text where they do not.
 """
 
@@ -18,13 +18,22 @@ _SEMANTIC_TAGS = {
     "side": ("aside",),
     "form": ("form",),
 }
+# How sites mark up a paragraph, and how often.
+_PARAGRAPHS = {
+    "<p data-content>{}</p>": 20,
+    "<div data-content>{}</div>": 1,
+    '<div class="line" data-content>{}</div>': 2,
+    "<div data-content><p>{}</p></div>": 2,
+}
 
 
 class _Layout:
     def __init__(self, words: list[str], seed: int):
         self._draw = random.Random(seed)
         self._words = cycle([escape(word.strip(".,!?") or word) for word in words])
-        self._naming = self._draw.choice(("tags", "tags", "classes", "classes", "none"))
+        self._naming = self._draw.choice(("tags", "tags", "classes", "classes", "codes", "none"))
+        self._is_named = self._naming in ("tags", "classes")
+        (self._paragraph,) = self._draw.choices(list(_PARAGRAPHS), list(_PARAGRAPHS.values()))
 
     def _sometimes(self, chance: float, part) -> str:
         return part() if self._draw.random() < chance else ""
@@ -47,7 +56,9 @@ class _Layout:
         return self._draw.choice(("{}", "<p>{}</p>")).format(self._sentences(most))
 
     def _box(self, region: str | None, inner: str) -> str:
-        if region is None or self._naming == "none" or self._draw.random() < 0.05:
+        if self._naming == "none":
+            return f"<div>{inner}</div>"
+        if region is None or not self._is_named or self._draw.random() < 0.05:
             return f'<div class="x{self._draw.randrange(99)}">{inner}</div>'
         if self._naming == "tags" and region in _SEMANTIC_TAGS:
             tag = self._draw.choice(_SEMANTIC_TAGS[region])
@@ -103,10 +114,19 @@ class _Layout:
         thread = self._sometimes(0.8, self._heading) + self._several(1, 6, comment)
         return self._box("comments", thread + self._sometimes(0.3, self._form))
 
-    def _footer(self) -> str:
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            return f"<{tag}><h3>{self._link(7)}</h3>{self._loose_text(30)}</{tag}>"
+
+        tag, region = self._draw.choice(("article", "div")), self._draw.choice(("side", None))
+        return self._box(region, self._sometimes(0.7, self._heading) + self._several(2, 4, teaser))
+
+    def _imprint(self) -> str:
         rights = self._sometimes(0.6, lambda: "© ") + self._sentences(30)
-        rights = self._draw.choice(("{}", "<p>{}</p>")).format(rights)
-        return self._box("footer", self._sometimes(0.5, self._links) + rights)
+        return self._draw.choice(("{}", "<p>{}</p>")).format(rights)
+
+    def _footer(self) -> str:
+        return self._box("footer", self._sometimes(0.5, self._links) + self._imprint())
 
     def _passage(self) -> str:
         def marked(tag: str, inner: str) -> str:
@@ -119,9 +139,9 @@ class _Layout:
             return f"<li>{self._draw.choice((self._phrase(1, 8), self._sentences(25)))}</li>"
 
         kinds = {
-            lambda: marked(self._paragraph_tag, self._sentences(160)): 30,
-            lambda: marked(self._paragraph_tag, self._sentences(4)): 3,
-            lambda: marked(self._paragraph_tag, self._sentences(60).replace(" ", " | ", 2)): 1,
+            lambda: self._paragraph.format(self._sentences(160)): 30,
+            lambda: self._paragraph.format(self._sentences(4)): 3,
+            lambda: self._paragraph.format(self._sentences(60).replace(" ", " | ", 2)): 1,
             lambda: marked(self._draw.choice(("h2", "h3", "h4")), self._phrase(1, 8)): 4,
             lambda: marked(self._draw.choice(("ul", "ol")), self._several(2, 5, item)): 2,
             lambda: marked("blockquote", self._loose_text(50)): 2,
@@ -130,45 +150,54 @@ class _Layout:
         }
         return self._draw.choices(list(kinds), list(kinds.values()))[0]()
 
-    def _story(self) -> str:
-        self._paragraph_tag = "p" if self._draw.random() < 0.88 else "div"
+    def _insert(self) -> str:
+        # Without a name, an advert or a notice would be no different from the text around it.
+        inserts = self._form, self._hidden, self._menu, self._advert, self._sidebar, self._notice
+        return self._draw.choice(inserts if self._is_named else inserts[:3])()
 
+    def _running_text(self) -> str:
         def passage() -> str:
-            # Without a name, an insert would be no different from the text around it.
-            inserts = (self._form, self._hidden, self._menu, self._advert, self._sidebar, self._notice)
-            insert = self._draw.choice(inserts[: 3 if self._naming == "none" else None])
-            return self._passage() + self._sometimes(0.08, insert)
+            return self._passage() + self._sometimes(0.08, self._insert)
 
-        def text() -> str:
-            lead = f"<{self._paragraph_tag} data-content>{self._sentences(160)}</{self._paragraph_tag}>"
-            return lead + self._several(0, self._draw.choice((2, 9)), passage)
+        lead = self._paragraph.format(self._sentences(160))
+        return lead + self._several(0, self._draw.choice((2, 9)), passage)
+
+    def _story(self) -> str:
+        def byline() -> str:
+            return self._box("byline", f"{self._link()} {self._phrase(1, 3)}")
 
         title = self._phrase(2, 12) + self._sometimes(0.2, lambda: ".")
-        top = self._sometimes(0.85, lambda: f"<h1 data-content>{title}</h1>")
-        top += self._sometimes(0.2, lambda: self._box("byline", f"{self._link()} {self._phrase(1, 3)}"))
+        top = self._sometimes(0.7, lambda: f"<h1 data-content>{title}</h1>")
+        top += self._sometimes(0.2, byline)
         if self._draw.random() < 0.15:
             top = self._box("header", top)
-        body = self._draw.choices(
-            (text, lambda: self._box("main", text()), lambda: self._several(2, 3, lambda: f"<section>{text()}</section>")),
-            (6, 3, 1),
-        )[0]()
-        named = self._naming != "none"
-        end = self._sometimes(0.15 * named, self._footer) + self._sometimes(0.15 * named, self._comments)
-        return self._box("main", top + body + end)
+        shapes = {
+            "{top}{text}": 12,
+            "{top}{boxed}": 5,
+            "{top}<section>{text}</section><section>{more}</section>": 1,
+            '<div class="part">{top}{text}</div>{insert}<div class="part">{more}</div>': 2,
+        }
+        text = self._running_text()
+        body = self._draw.choices(list(shapes), list(shapes.values()))[0].format(
+            top=top, text=text, boxed=self._box("main", text), more=self._running_text(), insert=self._insert()
+        )
+        chance = 0.15 * self._is_named
+        return body + self._sometimes(chance, self._footer) + self._sometimes(chance, self._comments)
 
     def page(self) -> str:
-        def some(*chances_and_parts) -> str:
-            return "".join(self._sometimes(chance, part) for chance, part in chances_and_parts)
-
-        middle = (
-            some((0.2, self._sidebar), (0.2, self._menu), (0.4, self._advert))
-            + self._story()
-            + some((0.2, self._advert), (0.5, self._comments), (0.5, self._sidebar), (0.2, self._form))
-        )
+        def some(**chances: float) -> str:
+            return "".join(self._sometimes(it, getattr(self, f"_{part}")) for part, it in chances.items())
+
+        top, bottom = some(notice=0.3, header=0.6, menu=0.7), some(footer=0.9, notice=0.2)
+        if self._draw.random() < 0.06:
+            rows = [top], [self._links(), self._story()], [self._imprint()]
+            return "<table>" + "".join("<tr><td>" + "<td>".join(cells) for cells in rows)
+        story = self._story() if self._draw.random() < 0.05 else self._box("main", self._story())
+        before = some(sidebar=0.2, menu=0.2, advert=0.4)
+        middle = before + story + some(advert=0.2, teasers=0.25, comments=0.5, sidebar=0.5, form=0.2)
         if self._draw.random() < 0.5:
             middle = self._box(self._draw.choice(("main", None)), middle)
-        top = some((0.3, self._notice), (0.6, self._header), (0.7, self._menu))
-        return f"<html><body>{top}{middle}{some((0.9, self._footer), (0.2, self._notice))}</body></html>"
+        return f"<html><body>{top}{middle}{bottom}</body></html>"
 
 
 def labelled_page(words: list[str], seed: int) -> str:

@@ -12,6 +12,7 @@ from fieldlake.llm import crf, queries
 from fieldlake.llm.frames import read_table
 from fieldlake.llm.html_blocks import Page
 from fieldlake.llm.html_extraction import bootstrap_labels, extract, main_text, train
+from fieldlake.llm.html_features import block_features
 from fieldlake.llm.html_layouts import labelled_page
 from tests.llm.corpora import plan_of, same_rows, sample_folder, sample_rows
 
@@ -64,7 +65,7 @@ def test_held_out_accuracy(model):
     right = [
         label == block.marked
         for page in pages
-        for label, block in zip(model.decode(page.features()), page.blocks)
+        for label, block in zip(model.decode(block_features(page)), page.blocks)
     ]
     assert sum(right) / len(right) > 0.97
 
