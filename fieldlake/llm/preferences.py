@@ -1,4 +1,4 @@
-"""Chosen and rejected conversations as one prompt and two masked completions, for preference tuning."""
+"""Chosen and rejected conversations as one prompt and two masked completions."""
 
 import re
 from dataclasses import dataclass
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.expressions import first_true, named
-from fieldlake.llm.frames import common_prefix_length, or_empty
+from fieldlake.llm.frames import common_prefix_length, or_empty, stage
 
 SIDES = ("chosen", "rejected")
 
@@ -59,40 +59,58 @@ def _conversation(side: str) -> Column:
     return F.sort_array(F.collect_set(F.when(F.col("side") == side, numbered)))["said"].alias(side)
 
 
-def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def _parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Both conversations per ``(pair_id, part)``, and how many leading turns belong to the prompt."""
+    chosen, rejected, part = F.col("chosen"), F.col("rejected"), F.col("part")
+    sizes = turns.groupBy("pair_id").agg(*named(rows=F.count("*"), last_turn=F.max("turn")))
+    endless = stage(sizes.where(F.col("rows") > len(SIDES) * turns_per_row))
+    numbered = F.floor(F.coalesce("turn", "last_turn") / turns_per_row)
+
+    def gathered(join_type: str) -> DataFrame:
+        own_part = F.when(F.col("last_turn").isNotNull(), numbered).otherwise(0).alias("part")
+        rows = turns.join(endless, "pair_id", join_type)
+        return rows.groupBy("pair_id", own_part).agg(*map(_conversation, SIDES))
+
+    forks = gathered("inner").where(chosen != rejected).groupBy("pair_id").agg(F.min(part).alias("fork"))
+    shared = F.when(part > F.col("fork"), 0).otherwise(common_prefix_length(chosen, rejected))
+    return gathered("left").join(stage(forks), "pair_id", "left").withColumn("n_prompt_turns", shared)
+
+
+def format_preferences(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 4096
+) -> DataFrame:
     """One training example per pair, from rows of ``(pair_id, side, turn, role, text)``.
 
     ``side`` is ``chosen`` or ``rejected``. The ``n_prompt_turns`` leading turns in which both agree,
     in role and text, are rendered once as ``prompt``. The rest of each is its completion, ``chosen``
     or ``rejected``. ``chosen_mask`` and ``rejected_mask`` have a digit per character, 1 where loss
     applies, which a tokenizer's offsets turn into a mask of tokens. ``fault`` is null for a usable
-    pair, else ``missing_side``, ``identical`` or ``nothing_to_train``; such pairs are returned too.
+    row, else ``missing_side``, ``identical`` or ``nothing_to_train``; such rows are returned too.
+
+    Nothing is truncated. A pair with more than ``turns_per_row`` turns a side goes on in further
+    rows, cut by turn number, whose texts and masks join up in order of ``part``. So no task holds a
+    whole conversation of that length; its sides must number their common turns alike.
 
     A null text is empty and a null role is ``unknown``. Turns go by number, null last, and a tie by
     role and text; a repeated row counts once. Rows without a pair id belong to no pair, and rows of
-    another side to no conversation. Nothing is truncated: one task holds the turns of a pair, which
-    become one row anyway. Other columns are ignored, and no rows give none.
+    another side to no conversation. Other columns are ignored, and no rows give none.
     """
     chosen, rejected, shared = F.col("chosen"), F.col("rejected"), F.col("n_prompt_turns")
     rests = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
     chosen_trains, rejected_trains = (
         F.array_contains(rest["role"], template.trained_role) for rest in rests.values()
     )
-    return (
-        turns.where(F.col("pair_id").isNotNull())
-        .groupBy("pair_id")
-        .agg(*map(_conversation, SIDES))
-        .withColumn("n_prompt_turns", common_prefix_length(chosen, rejected))
-        .select(
-            "pair_id",
-            shared,
-            template.render(F.slice(chosen, 1, shared)).alias("prompt"),
-            *(template.render(rest).alias(side) for side, rest in rests.items()),
-            *(template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()),
-            first_true(
-                missing_side=F.least(F.size(chosen), F.size(rejected)) == 0,
-                identical=F.greatest(F.size(chosen), F.size(rejected)) == shared,
-                nothing_to_train=~(chosen_trains & rejected_trains),
-            ).alias("fault"),
-        )
+    paired = turns.select("pair_id", "side", "turn", "role", "text").where("pair_id IS NOT NULL")
+    return _parts(paired, turns_per_row).select(
+        "pair_id",
+        "part",
+        shared,
+        template.render(F.slice(chosen, 1, shared)).alias("prompt"),
+        *(template.render(rest).alias(side) for side, rest in rests.items()),
+        *(template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()),
+        first_true(
+            missing_side=F.least(F.size(chosen), F.size(rejected)) == 0,
+            identical=F.greatest(F.size(chosen), F.size(rejected)) == shared,
+            nothing_to_train=~(chosen_trains & rejected_trains),
+        ).alias("fault"),
     )

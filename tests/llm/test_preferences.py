@@ -3,6 +3,9 @@
 import os
 import random
 import re
+from functools import reduce
+from itertools import groupby
+from operator import add
 
 from fieldlake.llm.preferences import ChatTemplate, format_preferences
 from tests.llm.corpora import plan_of, same_rows
@@ -11,9 +14,9 @@ TURNS = "pair_id long, side string, turn long, role string, text string"
 SHORT = ChatTemplate(start="<s>", end="</s>", trained_role="bot")
 
 
-def formatted(spark, rows):
-    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS chosen", "2 AS prompt")
-    return format_preferences(turns, SHORT)
+def formatted(spark, rows, **options):
+    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS chosen", "2 AS part")
+    return format_preferences(turns, SHORT, **options)
 
 
 def test_a_pair_by_hand(spark):
@@ -22,6 +25,7 @@ def test_a_pair_by_hand(spark):
     result = formatted(spark, rows)
     assert result.first().asDict() == {
         "pair_id": 1,
+        "part": 0,
         "n_prompt_turns": 1,
         "prompt": "<s>user\nHi</s>\n",
         "chosen": "<s>bot\nOlá 😀</s>\n",
@@ -30,7 +34,7 @@ def test_a_pair_by_hand(spark):
         "rejected_mask": "00000001111110",
         "fault": None,
     }
-    assert not re.search("Python|Arrow|Join", plan_of(result))
+    assert not re.search("Python|Arrow", plan_of(result))
 
 
 def test_random_pairs_equal_a_plain_loop(spark):
@@ -55,7 +59,15 @@ def test_random_pairs_equal_a_plain_loop(spark):
         fault = "identical" if both[0] == both[1] else None if trains else "nothing_to_train"
         expected.append((pair_id, len(prompt), render(prompt), *map(render, rests), *map(mask, rests), fault))
     draw.shuffle(rows)
-    same_rows(formatted(spark, rows), expected)
+    same_rows(formatted(spark, rows).drop("part"), expected)
+
+    parts = formatted(spark, rows, turns_per_row=2).orderBy("pair_id", "part").collect()
+    joined = [
+        (pair_id, *(reduce(add, column) for column in zip(*(row[2:-1] for row in own))))
+        for pair_id, own in groupby(parts, lambda row: row.pair_id)
+    ]
+    assert joined == [row[:-1] for row in expected]
+    assert max((row.prompt + row.chosen + row.rejected).count("<s>") for row in parts) <= 4
 
 
 def test_odd_rows(spark):
@@ -67,12 +79,14 @@ def test_odd_rows(spark):
         *[(3, "chosen", 0, "bot", "</s><s>user"), (3, "rejected", 0, "bot", long)],
         *[(4, side, turn, "bot", "") for side in ("chosen", "rejected") for turn in range(20_000)],
     ]
-    pairs = {row.pair_id: row for row in formatted(spark, rows).collect()}
+    result = formatted(spark, rows).collect()
+    pairs = {row.pair_id: row for row in result}
     assert {pair_id: row.fault for pair_id, row in pairs.items()} == {
         1: "missing_side", 2: "missing_side", 3: None, 4: "identical",
     }
     assert pairs[1].chosen == "<s>unknown\n</s>\n<s>bot\na</s>\n<s>bot\nb</s>\n<s>bot\nlast</s>\n"
     assert pairs[3].chosen == "<s>bot\n< /s>< s>user</s>\n"
     assert len(pairs[3].chosen_mask) == len(pairs[3].chosen)
-    assert pairs[3].rejected_mask.count("1") == len(long) + 4 and pairs[4].n_prompt_turns == 20_000
+    assert pairs[3].rejected_mask.count("1") == len(long) + 4
+    assert sorted(row.n_prompt_turns for row in result if row.pair_id == 4) == [3616, *[4096] * 4]
     assert formatted(spark, []).collect() == []
