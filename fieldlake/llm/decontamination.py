@@ -2,8 +2,8 @@
 
 Both sides hash their runs of ``gram`` words and keep the smallest hash of every stretch of
 ``window`` words. A stretch that both sides have picks the same gram on both, so joining these
-fingerprints seeds every shared stretch. Seeds are then extended word by word, which makes the result
-exact whatever the hashes do.
+fingerprints seeds every shared stretch. Seeds are then extended word by word, which makes the
+result exact whatever the hashes do.
 
 The corpus is read once and its texts are not shuffled: a bitmap of fixed size turns away almost all
 fingerprints where they are made, and only the rest meet the benchmark in a join.
@@ -145,10 +145,10 @@ def find_contamination(
 ) -> DataFrame:
     """``(doc_id, text_key, n_words, n_hit, spans, item_ids)`` for each row of ``(doc_id, text)``.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A word is
-    hit if it lies in ``window`` consecutive words that an ``(item_id, text)`` of the benchmark also
-    has; a shorter item must occur whole. ``spans`` are the unbroken ``(start, end)`` runs of hit
-    words, counted from 0 with the end excluded. ``text_key`` is the ``digest`` of the text.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A word
+    is hit if it lies in ``window`` consecutive words that an ``(item_id, text)`` of the benchmark
+    also has; a shorter item must occur whole. ``spans`` are the unbroken ``(start, end)`` runs of
+    hit words, counted from 0 with the end excluded. ``text_key`` is the ``digest`` of the text.
 
     A null or empty text has no words, on either side. Texts of any length are searched whole. Each
     document row gets its own result, even if its id is null or repeated. An item id is listed once

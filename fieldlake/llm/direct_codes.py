@@ -1,9 +1,9 @@
 """Directly addressable codes for one segment of token ids (Brisaboa, Ladra and Navarro, 2013).
 
-An id is cut into chunks, lowest bits first, and has only as many as it needs. Level k holds the k-th
-chunk of every id that has one, and a bitmap of the ids that go on. The number of set bits before an
-id's bit is its place in the next level, and a directory of running counts gives that number in
-constant time. Any id is thus read with at most three small reads per level.
+An id is cut into chunks, lowest bits first, and has only as many as it needs. Level k holds the
+k-th chunk of every id that has one, and a bitmap of the ids that go on. The number of set bits
+before an id's bit is its place in the next level, and a directory of running counts gives that
+number in constant time. Any id is thus read with at most three small reads per level.
 
 All numbers are little-endian::
 

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rt ruby "
-    "s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rt "
+    "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID_TAGS = frozenset("area base col embed hr input link meta param track".split())
 # Elements whose content is never shown as text of the page.
@@ -71,7 +71,7 @@ class Block:
     text: str
     linked_chars: int
     element: Element
-    # Whether it lies in an element with the attribute ``data-content``, which labels training pages.
+    # Training pages put their main text in elements with the attribute ``data-content``.
     marked: bool
 
     @property
@@ -134,11 +134,15 @@ class Page(HTMLParser):
         regions = frozenset([_REGION_OF[tag]] if tag in _REGION_OF and tag != "body" else ())
         values = {name: value or "" for name, value in attrs}
         if values and tag not in ("html", "body"):
-            regions |= _regions_named(" ".join(values.get(it, "") for it in ("class", "id", "role")))
+            regions |= _regions_named(
+                " ".join(values.get(it, "") for it in ("class", "id", "role"))
+            )
             if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
                 regions |= {"hidden"}
             marked = marked or "data-content" in values
-        self.elements.append(Element(tag, parent, regions, len(self.blocks), values.get("class", "")))
+        self.elements.append(
+            Element(tag, parent, regions, len(self.blocks), values.get("class", ""))
+        )
         self._open.append((self.elements[-1], marked))
         self._open_tags[tag] += 1
 

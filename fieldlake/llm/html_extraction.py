@@ -1,12 +1,14 @@
 """The main text of web pages, picked block by block with a conditional random field.
 
 ``train`` fits the model on a bounded sample of labelled pages, and ``extract`` applies it to all
-pages without a shuffle. Where nobody has labelled any, ``bootstrap_labels`` makes some from the crawl.
+pages without a shuffle. Where nobody has labelled any, ``bootstrap_labels`` makes some from the
+crawl.
 """
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldlake.llm import crf
 from fieldlake.llm.batches import Batches, rows_of
@@ -16,6 +18,7 @@ from fieldlake.llm.html_features import block_features
 from fieldlake.llm.html_layouts import labelled_page
 
 TRAINING_PAGES = 800
+_EXAMPLE = pa.schema({"features": pa.list_(pa.list_(pa.string())), "labels": pa.list_(pa.bool_())})
 _FILLER_WORDS = ["lorem", "ipsum", "dolor", "sit", "amet"]
 
 
@@ -45,9 +48,9 @@ def bootstrap_labels(pages: DataFrame, count: int = TRAINING_PAGES, donors: int
 def _describe(batches: Batches) -> Batches:
     for batch in batches:
         pages = [Page(html) for html in batch["html"].to_pylist()]
-        features = pa.array([block_features(page) for page in pages], pa.list_(pa.list_(pa.string())))
-        marks = [[block.marked for block in page.blocks] for page in pages]
-        yield pa.record_batch({"features": features, "labels": pa.array(marks, pa.list_(pa.bool_()))})
+        features = [block_features(page) for page in pages]
+        labels = [[block.marked for block in page.blocks] for page in pages]
+        yield pa.record_batch([features, labels], _EXAMPLE)
 
 
 def train(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> crf.ChainModel:
@@ -55,9 +58,7 @@ def train(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> crf.ChainMode
 
     Tasks compute the features; only those of the sample come together for the fit.
     """
-    described = _sample(labelled, max_pages).mapInArrow(
-        _describe, "features array<array<string>>, labels array<boolean>"
-    )
+    described = _sample(labelled, max_pages).mapInArrow(_describe, from_arrow_schema(_EXAMPLE))
     return crf.fit(list(rows_of(described.toArrow().to_batches())))
 
 

@@ -39,7 +39,8 @@ class _Outline:
                 held[self.box_of[block.element]] += block.plain_chars
         self.fullest = max(held, key=held.get, default=page.elements[0])
         story = self.fullest if self.headline is None else blocks[self.headline].element.parent
-        while story.tag not in ("", "article") and self._plain(story.first, story.end) * 5 < held.total():
+        enough = held.total() / 5
+        while story.tag not in ("", "article") and self._plain(story.first, story.end) < enough:
             story = story.parent
         self.story = story
 
@@ -66,8 +67,10 @@ class _Outline:
         fullest = self.fullest
         if box is fullest:
             return "same"
+        if box.parent is fullest:
+            return "child"
         if box.parent is not fullest.parent:
-            return "child" if box.parent is fullest else "parent" if fullest.parent is box else "far"
+            return "parent" if fullest.parent is box else "far"
         is_twin = (box.tag, box.classes) == (fullest.tag, fullest.classes)
         return f"twin,{bool(box.classes)}" if is_twin else "sibling"
 

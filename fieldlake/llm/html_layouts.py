@@ -1,10 +1,11 @@
 """Labelled pages for a crawl that has none: its own text, set in layouts whose parts are known.
 
-A layout names its parts with HTML5 tags, with telling class names, with codes or not at all, so the model learns
-to use such hints where they exist and the shape of the text where they do not.
+A layout names its parts with HTML5 tags, with telling class names, with codes or not at all, so the
+model learns to use such hints where they exist and the shape of the text where they do not.
 """
 
 import random
+from collections.abc import Callable
 from html import escape
 from itertools import cycle, islice
 
@@ -35,10 +36,15 @@ class _Layout:
         self._is_named = self._naming in ("tags", "classes")
         (self._paragraph,) = self._draw.choices(list(_PARAGRAPHS), list(_PARAGRAPHS.values()))
 
-    def _sometimes(self, chance: float, part) -> str:
+    def _sometimes(self, chance: float, part: Callable[[], str]) -> str:
         return part() if self._draw.random() < chance else ""
 
-    def _several(self, least: int, most: int, part, joint: str = "") -> str:
+    def _some(self, **chances: float) -> str:
+        """The named parts in order, each with its chance."""
+        parts = {getattr(self, f"_{name}"): chance for name, chance in chances.items()}
+        return "".join(self._sometimes(chance, part) for part, chance in parts.items())
+
+    def _several(self, least: int, most: int, part: Callable[[], str], joint: str = "") -> str:
         return joint.join(part() for _ in range(self._draw.randint(least, most)))
 
     def _phrase(self, least: int, most: int) -> str:
@@ -179,22 +185,25 @@ class _Layout:
         }
         text = self._running_text()
         body = self._draw.choices(list(shapes), list(shapes.values()))[0].format(
-            top=top, text=text, boxed=self._box("main", text), more=self._running_text(), insert=self._insert()
+            top=top,
+            text=text,
+            boxed=self._box("main", text),
+            more=self._running_text(),
+            insert=self._insert(),
         )
         chance = 0.15 * self._is_named
-        return body + self._sometimes(chance, self._footer) + self._sometimes(chance, self._comments)
+        return body + self._some(footer=chance, comments=chance)
 
     def page(self) -> str:
-        def some(**chances: float) -> str:
-            return "".join(self._sometimes(it, getattr(self, f"_{part}")) for part, it in chances.items())
-
-        top, bottom = some(notice=0.3, header=0.6, menu=0.7), some(footer=0.9, notice=0.2)
+        top = self._some(notice=0.3, header=0.6, menu=0.7)
+        bottom = self._some(footer=0.9, notice=0.2)
         if self._draw.random() < 0.06:
             rows = [top], [self._links(), self._story()], [self._imprint()]
             return "<table>" + "".join("<tr><td>" + "<td>".join(cells) for cells in rows)
         story = self._story() if self._draw.random() < 0.05 else self._box("main", self._story())
-        before = some(sidebar=0.2, menu=0.2, advert=0.4)
-        middle = before + story + some(advert=0.2, teasers=0.25, comments=0.5, sidebar=0.5, form=0.2)
+        before = self._some(sidebar=0.2, menu=0.2, advert=0.4)
+        after = self._some(advert=0.2, teasers=0.25, comments=0.5, sidebar=0.5, form=0.2)
+        middle = before + story + after
         if self._draw.random() < 0.5:
             middle = self._box(self._draw.choice(("main", None)), middle)
         return f"<html><body>{top}{middle}{bottom}</body></html>"

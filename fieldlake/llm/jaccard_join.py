@@ -1,10 +1,11 @@
 """An exact Jaccard self-join on word shingles, by partitioning (Deng, Li, Wen and Feng, 2015).
 
-Similar sets differ in fewer than ``need`` shingles. All sets of a size band hash their shingles into
-the same segments, and an index lists each segment's subset, whole and with each one shingle deleted.
-Looking up a whole subset finds all sets that do not differ in that segment, and rules out one
-difference's worth of the rest; also looking through the deletions rules out two. A set spends
-``need`` such units where the lists are shortest, and by the pigeonhole principle meets every partner.
+Similar sets differ in fewer than ``need`` shingles. All sets of a size band hash their shingles
+into the same segments, and an index lists each segment's subset, whole and with each one shingle
+deleted. Looking up a whole subset finds all sets that do not differ in that segment, and rules out
+one difference's worth of the rest; also looking through the deletions rules out two. A set spends
+``need`` such units where the lists are shortest, and by the pigeonhole principle meets every
+partner.
 
 Three things keep this affordable on a corpus:
 
@@ -156,7 +157,8 @@ def _index(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _probes(index: DataFrame) -> DataFrame:
     """``(node, list, rank)``: the lists that each text reads after skipping its dearest units.
 
-    ``rank`` orders texts by the total cost of their reads, which is highest at the centre of a crowd.
+    ``rank`` orders texts by the total cost of their reads, which is highest at the centre of a
+    crowd.
     """
     first, second = F.col("first_cost"), F.col("second_cost")
     segments = (
@@ -228,7 +230,9 @@ def _union(arrays: str) -> Column:
     return F.array_distinct(F.flatten(F.collect_list(arrays))).alias(arrays)
 
 
-def _verified(requests: DataFrame, nodes: DataFrame, similarity: Similarity, spanning: bool):
+def _verified(
+    requests: DataFrame, nodes: DataFrame, similarity: Similarity, spanning: bool
+) -> DataFrame:
     """The ``(node, other)`` links among ``(tile, node, candidates)``.
 
     With ``spanning``, a tile leaves out links between texts that it has connected already.
@@ -258,7 +262,9 @@ def _leader_requests(probes: DataFrame, blocks: DataFrame) -> DataFrame:
     return (
         leaders.join(blocks, "node")
         .join(blocks.toDF("leader", "leader_block"), "leader")
-        .select("node", *named(tile=F.xxhash64("block", "leader_block"), candidates=F.array("leader")))
+        .select(
+            "node", *named(tile=F.xxhash64("block", "leader_block"), candidates=F.array("leader"))
+        )
     )
 
 
@@ -328,8 +334,9 @@ class JaccardJoin:
         ranks = self._probes.select("node", "rank").distinct()
         if spanning:
             led = verified(_leader_requests(self._probes, blocks))
-            followed = blocks.join(led, "node", "left").withColumn("other", F.coalesce("other", "node"))
-            standings = followed.join(stage(ranks).toDF("other", "rank"), "other").drop("other")
+            leader = F.coalesce("other", "node").alias("leader")
+            followed = blocks.join(led, "node", "left").select("node", "block", leader)
+            standings = followed.join(stage(ranks).toDF("leader", "rank"), "leader").drop("leader")
         else:
             standings = blocks.join(ranks, "node")
         found = verified(_candidate_requests(self._index, self._probes, stage(standings)))
@@ -361,7 +368,9 @@ class JaccardJoin:
         texts = stage(texts.join(roots.select("text_key", "root"), "text_key", "left"))
         linked = texts.where("root IS NOT NULL")
         firsts = stage(linked.groupBy("root").agg(F.min("first").alias("first")))
-        resolved = texts.where("root IS NULL").unionByName(linked.drop("first").join(firsts, "root"))
+        resolved = texts.where("root IS NULL").unionByName(
+            linked.drop("first").join(firsts, "root")
+        )
         first = F.coalesce("first", own)
         return (
             self.members()

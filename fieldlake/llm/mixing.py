@@ -47,7 +47,7 @@ class Recipe:
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
-    """The place of ``index`` in the keyed swap-or-not shuffle of 0 .. size - 1 (Hoang et al., 2012)."""
+    """Where a keyed swap-or-not shuffle of 0 .. size - 1 takes ``index`` (Hoang et al., 2012)."""
 
     def swap_or_not(at: Column, step: Column) -> Column:
         partner = F.pmod(F.shiftrightunsigned(F.xxhash64(key, step), 1) - at, size)
@@ -67,10 +67,12 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     weights = F.lit([float(weight) for weight in recipe.weights])
     filling = Window.orderBy(cap / weight, "source_no")
     everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = F.sum("source_size").over(everyone) * recipe.budget - (F.sum(cap).over(filling) - cap)
+    budget = F.sum("source_size").over(everyone) * recipe.budget
+    words_left = budget - (F.sum(cap).over(filling) - cap)
     weight_left = F.sum(weight).over(everyone) - (F.sum(weight).over(filling) - weight)
+    by_name = Window.orderBy(F.asc_nulls_last("source"))
     return (
-        sizes.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+        sizes.withColumn("source_no", F.row_number().over(by_name) - 1)
         .withColumn("weight", weights[F.col("source_no") % len(recipe.weights)])
         .withColumn("level", words_left / weight_left)
         .withColumn("target", F.least(cap.cast("double"), F.max("level").over(everyone) * weight))
@@ -78,10 +80,13 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _sum_before(frame: DataFrame, value: Column, bucket: Column, order: str, name: str) -> DataFrame:
+def _sum_before(
+    frame: DataFrame, value: Column, bucket: Column, order: str, name: str
+) -> DataFrame:
     """Add the sum of ``value`` over the source's earlier rows, in order of bucket and ``order``.
 
-    One window runs over a bucket and another over the buckets' sums, so no task sees a whole source.
+    One window runs over a bucket and another over the buckets' sums, so no task sees a whole
+    source.
     """
     rows = frame.withColumn("bucket", bucket)
     through_bucket = F.sum("total").over(Window.partitionBy("source_no").orderBy("bucket"))
@@ -91,7 +96,8 @@ def _sum_before(frame: DataFrame, value: Column, bucket: Column, order: str, nam
         .select("source_no", "bucket", (through_bucket - F.col("total")).alias(name))
     )
     through_row = F.sum(value).over(Window.partitionBy("source_no", "bucket").orderBy(order))
-    return rows.join(starts, ["source_no", "bucket"]).withColumn(name, F.col(name) + through_row - value)
+    before = F.col(name) + through_row - value
+    return rows.join(starts, ["source_no", "bucket"]).withColumn(name, before)
 
 
 def _document_key() -> Column:
@@ -125,17 +131,22 @@ class Mix:
         self._slots = stage(self._drawn_slots(stage(self._shard_counts())))
 
     def _with_quotas(self, sources: DataFrame) -> DataFrame:
-        """Add the ``blocks`` that a source has, and the ``quota`` of slots that its target needs."""
+        """Add a source's ``blocks``, and the ``quota`` of slots that its target needs."""
         length, size, wanted = self._recipe.block_words, F.col("source_size"), F.col("wanted")
-        quota = quotient(wanted, size) * F.col("blocks") + quotient(wanted % size + length - 1, length)
+        whole_passes = quotient(wanted, size) * F.col("blocks")
+        quota = whole_passes + quotient(wanted % size + length - 1, length)
         return (
-            sources.withColumns({"wanted": F.floor("target"), "blocks": quotient(size + length - 1, length)})
+            sources.withColumns(
+                {"wanted": F.floor("target"), "blocks": quotient(size + length - 1, length)}
+            )
             .withColumn("quota", F.when(size > 0, quota).otherwise(0))
-            .withColumn("first_ticket", F.sum("quota").over(Window.orderBy("source_no")) - F.col("quota"))
+            .withColumn(
+                "first_ticket", F.sum("quota").over(Window.orderBy("source_no")) - F.col("quota")
+            )
         )
 
     def _shard_counts(self) -> DataFrame:
-        """``(shard, source_no, count)``: every source's quota of tickets, shuffled into the slots."""
+        """``(shard, source_no, count)``: each source's quota of tickets, shuffled into slots."""
         quota, skipped = F.col("quota"), F.col("roll") * _TICKETS_PER_ROW
         rolls = self._sources.select(
             "*", F.explode(numbers(F.ceil(quota / _TICKETS_PER_ROW))).alias("roll")
@@ -154,7 +165,9 @@ class Mix:
         shards_per_bucket = math.isqrt(self._n_slots // self._recipe.shard_blocks) + 1
         draw, epoch, size = F.col("draw"), F.col("epoch"), F.col("source_size")
         draws = (
-            _sum_before(counts, F.col("count"), quotient("shard", shards_per_bucket), "shard", "draw")
+            _sum_before(
+                counts, F.col("count"), quotient("shard", shards_per_bucket), "shard", "draw"
+            )
             .join(self._sources, "source_no")
             .withColumn("draw", F.explode(F.sequence(draw, draw + F.col("count") - 1)))
             .withColumn("epoch", quotient(draw, F.col("blocks")))
@@ -181,15 +194,17 @@ class Mix:
     def pieces(self) -> DataFrame:
         """What fills the slots: a row per slot and document in it.
 
-        From word ``offset`` on, ``slot`` of ``shard`` holds the document's words from ``start`` up to
-        ``end``. ``epoch`` counts the passes over the ``source``; ``key`` and ``copy`` tell apart rows
-        with one ``doc_id``. Only the last slot of a source's pass can be short.
+        From word ``offset`` on, ``slot`` of ``shard`` holds the document's words from ``start`` up
+        to ``end``. ``epoch`` counts the passes over the ``source``; ``key`` and ``copy`` tell apart
+        rows with one ``doc_id``. Only the last slot of a source's pass can be short.
         """
         length, size, first = self._recipe.block_words, F.col("size"), F.col("first_word")
         bucket = F.pmod(F.xxhash64(F.lit(self._recipe.seed), "key"), F.lit(self._buckets))
         spanned = F.sequence(quotient(first, length), quotient(first + size - 1, length))
         packed = (
-            _sum_before(self._rows.where(size > 0), size * F.col("copies"), bucket, "key", "first_word")
+            _sum_before(
+                self._rows.where(size > 0), size * F.col("copies"), bucket, "key", "first_word"
+            )
             .withColumn("copy", F.explode(numbers("copies")))
             .withColumn("first_word", first + F.col("copy") * size)
             .withColumn("block", F.explode(spanned))
@@ -232,7 +247,8 @@ class Mix:
             longer = F.array_append(
                 F.slice(runs, 1, F.size(runs) - 1), last.withField("end", piece["end"])
             )
-            return F.when(last["end"] == piece["start"], longer).otherwise(F.array_append(runs, piece))
+            adjoins = last["end"] == piece["start"]
+            return F.when(adjoins, longer).otherwise(F.array_append(runs, piece))
 
         def excerpts(words: Column) -> Column:
             def excerpt(run: Column) -> Column:

@@ -24,7 +24,8 @@ class ChatTemplate:
         """A space after the first character of any marker, so that no text can forge a turn."""
         markers = "|".join(map(re.escape, (self.start, self.end)))
         has_marker = text.contains(self.start) | text.contains(self.end)
-        return F.when(has_marker, F.regexp_replace(text, f"(?={markers})(.)", "$1 ")).otherwise(text)
+        broken_up = F.regexp_replace(text, f"(?={markers})(.)", "$1 ")
+        return F.when(has_marker, broken_up).otherwise(text)
 
     def _opening(self, turn: Column) -> Column:
         role = F.replace(self._defused(turn["role"]), F.lit("\n"), F.lit(" "))
@@ -60,7 +61,7 @@ def _conversation(side: str) -> Column:
 
 
 def _parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Both conversations per ``(pair_id, part)``, and how many leading turns belong to the prompt."""
+    """Both conversations per ``(pair_id, part)``, and how many of their turns are prompt."""
     chosen, rejected, part = F.col("chosen"), F.col("rejected"), F.col("part")
     sizes = turns.groupBy("pair_id").agg(*named(rows=F.count("*"), last_turn=F.max("turn")))
     endless = stage(sizes.where(F.col("rows") > len(SIDES) * turns_per_row))
@@ -71,9 +72,10 @@ def _parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
         rows = turns.join(endless, "pair_id", join_type)
         return rows.groupBy("pair_id", own_part).agg(*map(_conversation, SIDES))
 
-    forks = gathered("inner").where(chosen != rejected).groupBy("pair_id").agg(F.min(part).alias("fork"))
+    differing = gathered("inner").where(chosen != rejected)
+    forks = stage(differing.groupBy("pair_id").agg(F.min(part).alias("fork")))
     shared = F.when(part > F.col("fork"), 0).otherwise(common_prefix_length(chosen, rejected))
-    return gathered("left").join(stage(forks), "pair_id", "left").withColumn("n_prompt_turns", shared)
+    return gathered("left").join(forks, "pair_id", "left").withColumn("n_prompt_turns", shared)
 
 
 def format_preferences(
@@ -81,11 +83,12 @@ def format_preferences(
 ) -> DataFrame:
     """One training example per pair, from rows of ``(pair_id, side, turn, role, text)``.
 
-    ``side`` is ``chosen`` or ``rejected``. The ``n_prompt_turns`` leading turns in which both agree,
-    in role and text, are rendered once as ``prompt``. The rest of each is its completion, ``chosen``
-    or ``rejected``. ``chosen_mask`` and ``rejected_mask`` have a digit per character, 1 where loss
-    applies, which a tokenizer's offsets turn into a mask of tokens. ``fault`` is null for a usable
-    row, else ``missing_side``, ``identical`` or ``nothing_to_train``; such rows are returned too.
+    ``side`` is ``chosen`` or ``rejected``. The ``n_prompt_turns`` leading turns in which both
+    agree, in role and text, are rendered once as ``prompt``. The rest of each is its completion,
+    ``chosen`` or ``rejected``. ``chosen_mask`` and ``rejected_mask`` have a digit per character, 1
+    where loss applies, which a tokenizer's offsets turn into a mask of tokens. ``fault`` is null
+    for a usable row, else ``missing_side``, ``identical`` or ``nothing_to_train``; such rows are
+    returned too.
 
     Nothing is truncated. A pair with more than ``turns_per_row`` turns a side goes on in further
     rows, cut by turn number, whose texts and masks join up in order of ``part``. So no task holds a

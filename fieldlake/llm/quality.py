@@ -62,7 +62,8 @@ def line_fault(line: Column) -> Column:
 def _first_occurrences(lines: Column) -> Column:
     """The lines without those that repeat an earlier one. Blank lines are layout and all stay."""
     unique_blanks = F.transform(
-        lines, lambda line, at: F.when(line.rlike(r"\S"), line).otherwise(F.concat_ws("\n", line, at))
+        lines,
+        lambda line, at: F.when(line.rlike(r"\S"), line).otherwise(F.concat_ws("\n", line, at)),
     )
     return F.transform(F.array_distinct(unique_blanks), lambda it: F.substring_index(it, "\n", 1))
 
@@ -144,5 +145,5 @@ def assess(
 def clean(docs: DataFrame, **limits: float) -> DataFrame:
     """The rows that ``assess`` keeps, with their own columns and ``text`` cleaned."""
     packed = docs.select("text", F.struct("*").alias("row"))
-    kept = assess(packed, **limits).where("kept")
-    return kept.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
+    cleaned = F.col("row").withField("text", F.col("clean_text")).alias("row")
+    return assess(packed, **limits).where("kept").select(cleaned).select("row.*")

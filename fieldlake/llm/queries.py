@@ -57,7 +57,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of every document lie in ten-word windows of which benchmark items."""
     found = decontamination.find_contamination(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10
     )

@@ -1,4 +1,4 @@
-"""What the Jaccard join does to single texts inside its tasks: sign their segments, compare them."""
+"""What the Jaccard join does to single texts in its tasks: sign their segments, compare them."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass

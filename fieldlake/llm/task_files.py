@@ -5,23 +5,17 @@ one attempt only, so a file counts if and only if a committed table lists it, an
 lost executor are never read.
 """
 
-import posixpath
 import uuid
+from collections.abc import Iterable
 
-import pyarrow as pa
+from pyspark import TaskContext
 
-from fieldlake.sinks.files import file_system_of
+from fieldlake.task_io import put
 
 
-def create(folder_uri: str, ending: str) -> tuple[str, pa.NativeFile]:
-    """A new file in the folder: its name, and a stream to write it."""
-    file_system, folder = file_system_of(folder_uri)
-    file_system.create_dir(folder)
-    name = uuid.uuid4().hex + ending
-    path = posixpath.join(folder, name)
-    return name, file_system.open_output_stream(path, compression=None, buffer_size=1 << 20)
-
-
-def open_for_seeking(uri: str) -> pa.NativeFile:
-    file_system, path = file_system_of(uri)
-    return file_system.open_input_file(path)
+def write_attempt(folder_uri: str, number: int, ending: str, chunks: Iterable[bytes]) -> str:
+    """Write the task's file of this number and return its name. Names sort by task and number."""
+    name = f"{TaskContext.get().partitionId():07d}-{number:05d}-{uuid.uuid4().hex}{ending}"
+    if not put(folder_uri, name, chunks):
+        raise OSError(f"Cannot create files in {folder_uri}")
+    return name

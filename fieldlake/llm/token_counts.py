@@ -36,7 +36,9 @@ class UnigramModel:
     def __init__(self, log_probs: Mapping[str, float]):
         fallback = min(log_probs.values()) - BYTE_PENALTY
         self.pieces = {bytes([byte]): fallback for byte in range(256)}
-        self.pieces |= {piece.replace(SPACE_MARK, " ").encode(): it for piece, it in log_probs.items()}
+        self.pieces |= {
+            piece.replace(SPACE_MARK, " ").encode(): it for piece, it in log_probs.items()
+        }
         state_after, scores = {}, {}
         for piece, log_prob in self.pieces.items():
             state = 0
@@ -100,7 +102,8 @@ def score_pretokens(pretokens: pa.Array, model: UnigramModel) -> tuple[np.ndarra
                 break
             nodes, states, at = nodes[alive], states[alive], at[alive]
             whole = np.flatnonzero(np.isfinite(model.scores[states]))
-            node, ancestor, score = nodes[whole], node_before[at[whole]], model.scores[states[whole]]
+            node, ancestor = nodes[whole], node_before[at[whole]]
+            score = model.scores[states[whole]]
             forward[node] = np.logaddexp(forward[node], forward[ancestor] + score)
             offer, count, held = best[ancestor] + score, tokens[ancestor] + 1, best[node]
             wins = (offer > held) | ((offer == held) & (count < tokens[node]))
@@ -142,9 +145,12 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     tie going to fewer tokens; ``log_prob`` sums over all cuts.
 
     A null or empty text counts zero. Each row is counted by itself, whatever its id. Other columns
-    are ignored, and no rows give none. The model, which is broadcast, has the size of its vocabulary.
+    are ignored, and no rows give none. The model, which is broadcast, has the size of its
+    vocabulary.
     """
-    spaced = F.concat(F.lit(" "), F.replace(F.nullif("text", F.lit("")), F.lit(SPACE_MARK), F.lit(" ")))
+    spaced = F.concat(
+        F.lit(" "), F.replace(F.nullif("text", F.lit("")), F.lit(SPACE_MARK), F.lit(" "))
+    )
     texts = docs.select("doc_id", utf8(spaced).alias("text"))
     return texts.mapInArrow(
         partial(_count, docs.sparkSession.sparkContext.broadcast(model)),

@@ -26,11 +26,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlake.functions.expressions import named
-from fieldlake.llm import direct_codes, task_files
+from fieldlake.llm import direct_codes
 from fieldlake.llm.batches import Batches, offsets_of, rows_of, slices
 from fieldlake.llm.frames import quotient, stage, utf8
+from fieldlake.llm.task_files import write_attempt
 from fieldlake.llm.text_encoder import TextEncoder
 from fieldlake.storage import Location
+from fieldlake.task_io import open_file
 
 SEGMENT_TEXT_BYTES = 8 << 20
 # Positions find their files by an equi-join on pages of this many tokens.
@@ -59,9 +61,7 @@ def _write_segments(
     for number, batch in enumerate(slices(batches, "text", text_bytes)):
         ids, offsets = vocabulary.value.encoder.encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
-        name, stream = task_files.create(folder, ".dac")
-        with stream:
-            stream.write(direct_codes.encode(ids))
+        name = write_attempt(folder, number, ".dac", [direct_codes.encode(ids)])
         yield pa.record_batch(
             {
                 "number": [number],
@@ -75,7 +75,7 @@ def _write_segments(
 
 @contextmanager
 def _opened(folder: str, name: str) -> Iterator[direct_codes.Segment]:
-    with task_files.open_for_seeking(f"{folder}/{name}") as file:
+    with open_file(f"{folder}/{name}") as file:
         yield direct_codes.Segment(lambda offset, size: file.read_at(size, offset))
 
 
@@ -94,7 +94,9 @@ def _read_documents(folder: str, with_ids: bool, batches: Batches) -> Batches:
                 "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in zip(offsets, offsets[1:])],
             }
             if with_ids:
-                columns["ids"] = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int64))
+                columns["ids"] = pa.ListArray.from_arrays(
+                    offsets.astype(np.int32), ids.astype(np.int64)
+                )
             yield pa.record_batch(columns)
 
 
@@ -107,7 +109,9 @@ def _read_tokens(folder: str, batches: Batches) -> Batches:
                 continue
             with _opened(folder, name) as segment:
                 tokens += [segment[place] for _, place in rows]
-        yield pa.record_batch({"position": batch["position"], "token_id": pa.array(tokens, pa.int64())})
+        yield pa.record_batch(
+            {"position": batch["position"], "token_id": pa.array(tokens, pa.int64())}
+        )
 
 
 class TokenStore:
@@ -127,9 +131,9 @@ class TokenStore:
     ) -> "TokenStore":
         """Create the store from ``(doc_id, text)`` in ascending order of id, ``end_id`` after each.
 
-        A null or empty text is just the end id, and bytes that are not UTF-8 count as U+FFFD. A long
-        text is encoded whole and makes its segment longer. Null ids come first. Rows with one id
-        are all written, in order of their texts. Other columns are ignored, and no rows give an
+        A null or empty text is just the end id, and bytes that are not UTF-8 count as U+FFFD. A
+        long text is encoded whole and makes its segment longer. Null ids come first. Rows with one
+        id are all written, in order of their texts. Other columns are ignored, and no rows give an
         empty store. An existing store is never overwritten.
         """
         if Location(self._spark, self._index).exists():
@@ -154,7 +158,8 @@ class TokenStore:
         through_file = F.sum("n_tokens").over(Window.partitionBy("task").orderBy("number"))
         start = F.col("before_task") + through_file - F.col("n_tokens")
         index = written.join(totals.select("task", before_task.alias("before_task")), "task")
-        index.select("file", start.alias("start"), "n_tokens", "doc_ids", "lengths").write.parquet(self._index)
+        index = index.select("file", start.alias("start"), "n_tokens", "doc_ids", "lengths")
+        index.write.parquet(self._index)
         return self
 
     def documents(self, with_ids: bool = True) -> DataFrame:

@@ -35,7 +35,9 @@ def _hashed_rules(rules: DataFrame, prefix_digits: int) -> DataFrame:
         host.rlike(r"\A[^/?#]+\z") & path.rlike(r"\A(/|\z)") & verdict.isin(*VERDICTS)
     )
     rule = F.concat(host, path)
-    precedence = named(length=F.length(rule), verdict=verdict, host_length=F.length(host), rule=rule)
+    precedence = named(
+        length=F.length(rule), verdict=verdict, host_length=F.length(host), rule=rule
+    )
     return usable.select(
         *named(
             labels=F.size(F.split(host, r"\.")),
@@ -96,13 +98,14 @@ def judge_urls(
     )
     # As a struct, the page is one join key in which a null id equals a null id.
     page = F.struct("page_id", "host", "path").alias("page")
-    decisions = (
-        probes.join(listed, "prefix")
-        .groupBy(page)
-        .agg(F.max(F.when(F.sha2("expression", 256) == F.col("digest"), F.col("decision"))).alias("decision"))
-    )
+    confirmed = F.when(F.sha2("expression", 256) == F.col("digest"), F.col("decision"))
+    decisions = probes.join(listed, "prefix").groupBy(page).agg(F.max(confirmed).alias("decision"))
     return (
         urls.select("*", page)
         .join(decisions, "page", "left")
-        .select(*urls.columns, "decision.rule", F.coalesce("decision.verdict", F.lit(default)).alias("verdict"))
+        .select(
+            *urls.columns,
+            "decision.rule",
+            F.coalesce("decision.verdict", F.lit(default)).alias("verdict"),
+        )
     )

@@ -14,7 +14,6 @@ from a join of the headers with the payloads, on the digest that the stored byte
 import base64
 import hashlib
 import uuid
-from collections.abc import Iterable
 from functools import partial
 
 import pyarrow as pa
@@ -24,10 +23,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldlake.functions.expressions import let, named
 from fieldlake.functions.ids import fingerprint, uuid5
-from fieldlake.llm import task_files, warc
+from fieldlake.llm import warc
 from fieldlake.llm.batches import Batches, rows_of, slices
 from fieldlake.llm.frames import numbers, stage, utf8
+from fieldlake.llm.task_files import write_attempt
 from fieldlake.storage import Location
+from fieldlake.task_io import open_file
 
 FILE_BYTES = 32 << 20
 _BATCH_BYTES = 4 << 20
@@ -61,7 +62,9 @@ def _base32_sha1(payload: Column) -> Column:
 
 
 def _record_id(*content: Column | str) -> Column:
-    return F.concat(F.lit("<urn:uuid:"), uuid5(uuid.NAMESPACE_URL, fingerprint(*content)), F.lit(">"))
+    return F.concat(
+        F.lit("<urn:uuid:"), uuid5(uuid.NAMESPACE_URL, fingerprint(*content)), F.lit(">")
+    )
 
 
 def _head(first_line: str, fields: dict[str, Column | str]) -> Column:
@@ -106,7 +109,7 @@ def response_records(pages: DataFrame, fetched: str = "1970-01-01T00:00:00Z") ->
 def _parse_files(batches: Batches) -> Batches:
     rows, size = [], 0
     for (uri,) in rows_of(batches):
-        with task_files.open_for_seeking(uri) as file:
+        with open_file(uri) as file:
             for fields, header, payload in warc.read_records(file):
                 sha1 = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                 digests = hashlib.sha256(payload).digest(), sha1, len(payload)
@@ -126,32 +129,28 @@ def _read_files(paths: DataFrame) -> DataFrame:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """A row per record of the plain or gzipped WARC files at a path. Damaged files raise.
 
-    The columns are ``page_id, record_type, record_id, refers_to_id, url`` from the fields, ``sha256,
-    payload_digest, payload_bytes`` computed from the payload, and the exact ``header`` and ``payload``.
+    ``page_id``, ``record_type``, ``record_id``, ``refers_to_id`` and ``url`` come from the fields.
+    ``sha256``, ``payload_digest`` and ``payload_bytes`` are computed from the ``payload``, which
+    like the ``header`` is exact.
     """
     return _read_files(spark.read.format("binaryFile").load(path).select("path"))
 
 
-def _write_file(folder: str, level: int, records: Iterable[tuple[bytes, bytes]]) -> str:
-    name, stream = task_files.create(folder, ".warc.gz")
-    with stream:
-        for header, payload in records:
-            stream.write(warc.gzip_member(header, payload, level))
-    return name
-
-
 def _write_responses(root: str, level: int, file_bytes: int, batches: Batches) -> Batches:
-    for batch in slices(batches, "payload", file_bytes):
-        records = ((a.as_py(), b.as_py()) for a, b in zip(batch["header"], batch["payload"]))
-        name = _write_file(f"{root}/responses", level, records)
+    for number, batch in enumerate(slices(batches, "payload", file_bytes)):
+        records = zip(batch["header"], batch["payload"])
+        members = (warc.gzip_member(head.as_py(), body.as_py(), level) for head, body in records)
+        name = write_attempt(f"{root}/responses", number, ".warc.gz", members)
         listed = batch.select(["sha256", "page_id", "header"])
         yield listed.append_column("file", pa.repeat(f"responses/{name}", len(batch)))
 
 
 def _write_revisits(root: str, level: int, file_bytes: int, batches: Batches) -> Batches:
-    for batch in slices(batches, "header", file_bytes):
-        records = ((warc.revisit_header(*row), b"") for row in rows_of([batch]))
-        yield pa.record_batch({"file": [f"revisits/{_write_file(f'{root}/revisits', level, records)}"]})
+    for number, batch in enumerate(slices(batches, "header", file_bytes)):
+        headers = (warc.revisit_header(*row) for row in rows_of([batch]))
+        members = (warc.gzip_member(header, b"", level) for header in headers)
+        name = write_attempt(f"{root}/revisits", number, ".warc.gz", members)
+        yield pa.record_batch({"file": [f"revisits/{name}"]})
 
 
 class WebArchive:
@@ -161,12 +160,15 @@ class WebArchive:
         self._spark = spark
         self._root = Location(spark, folder).uri()
 
-    def write(self, records: DataFrame, gzip_level: int = 1, file_bytes: int = FILE_BYTES) -> "WebArchive":
+    def write(
+        self, records: DataFrame, gzip_level: int = 1, file_bytes: int = FILE_BYTES
+    ) -> "WebArchive":
         """Create the archive from ``(page_id, header, payload)`` of response records.
 
         Of the records with one payload, however many or long, that with the largest id holds it. A
         null id is the smallest, a tie goes to the greater header, and of repeated rows one holds it
-        and the others revisit it. No rows give an empty archive. An existing one is never overwritten.
+        and the others revisit it. No rows give an empty archive. An existing one is never
+        overwritten.
         """
         if Location(self._spark, f"{self._root}/headers").exists():
             raise FileExistsError(self._root)
@@ -175,7 +177,7 @@ class WebArchive:
         addressed = records.select("page_id", "header", "payload", sha256)
         record = F.struct("page_id", "header")
 
-        # Grouped by their bytes as well, payloads are never taken as equal on a digest's word alone.
+        # Grouped by their bytes too, payloads are never taken as equal on a digest's word alone.
         holders = stage(
             addressed.groupBy("sha256", "payload")
             .agg(F.max(record).alias("holder"))
@@ -199,36 +201,43 @@ class WebArchive:
                 "header",
                 "sha256",
                 *named(
-                    revisit_id=F.when(is_revisit, _record_id("page_id", F.md5(F.concat("header", "sha256")), "copy")),
+                    revisit_id=F.when(
+                        is_revisit,
+                        _record_id("page_id", F.md5(F.concat("header", "sha256")), "copy"),
+                    ),
                     response=F.when(is_revisit, F.col("holder.header")),
                 ),
             )
         )
         headers.drop("response").write.parquet(f"{self._root}/headers")
-        revisits = headers.select("revisit_id", "header", "response").where("revisit_id IS NOT NULL")
+        revisits = headers.select("revisit_id", "header", "response").dropna(subset="revisit_id")
         revisit_files = revisits.mapInArrow(partial(_write_revisits, *settings), "file string")
         holders.select("file").distinct().union(revisit_files).write.parquet(f"{self._root}/files")
         return self
 
     def _stored(self, folder: str) -> DataFrame:
-        files = self._spark.read.parquet(f"{self._root}/files").where(F.col("file").startswith(folder))
+        files = self._spark.read.parquet(f"{self._root}/files").where(
+            F.col("file").startswith(folder)
+        )
         # The list is tiny beside the work that it stands for, so the tasks are counted out here.
         tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return _read_files(files.select(F.concat(F.lit(f"{self._root}/"), "file")).repartition(tasks))
+        uris = files.select(F.concat(F.lit(f"{self._root}/"), "file")).repartition(tasks)
+        return _read_files(uris)
 
     def records(self) -> DataFrame:
         """The original ``(page_id, header, payload)``, and what the files say about each.
 
-        That is ``payload_bytes``, ``payload_digest`` (base32 SHA-1), the stored ``record_type`` and,
-        for a revisit, the ``page_id`` that it ``refers_to``. Payloads are shuffled only if selected.
-        A record whose payload or revisit is missing or altered raises.
+        That is ``payload_bytes``, ``payload_digest`` (base32 SHA-1), the stored ``record_type``
+        and, for a revisit, the ``page_id`` that it ``refers_to``. Payloads are shuffled only if
+        selected. A record whose payload or revisit is missing or altered raises.
         """
         responses = self._stored("responses").select(
             "sha256", "payload", "payload_bytes", "payload_digest",
             F.struct("page_id", "record_type", "record_id").alias("response"),
         )
         revisits = self._stored("revisits").select(
-            F.col("record_id").alias("revisit_id"), F.struct("record_type", "refers_to_id").alias("revisit")
+            F.col("record_id").alias("revisit_id"),
+            F.struct("record_type", "refers_to_id").alias("revisit"),
         )
         is_revisit = F.col("revisit_id").isNotNull()
         intact = F.col("response").isNotNull() & (

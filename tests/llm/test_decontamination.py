@@ -63,7 +63,9 @@ def test_odd_rows(spark):
     items = [(1, " ".join(passage)), (1, " ".join(passage)), (10, " ".join(passage[5:20]))]
     items += [(2, None), (3, "?!"), (4, "Éclair"), (None, "no item id"), (5, "la " * 12)]
     docs = [(at, f"x {' '.join(passage[at % 20 :][: 9 + at // 20])} y") for at in range(40)]
-    docs += [(50, None), (51, ""), (None, "NO_item-ID"), (52, "ÉCLAIR"), (52, "ÉCLAIR"), (52, "éclair")]
+    docs += [
+        (50, None), (51, ""), (None, "NO_item-ID"), (52, "ÉCLAIR"), (52, "ÉCLAIR"), (52, "éclair")
+    ]
     docs += [(53, "la, " * 3000), (54, prose(draw, 200_000) + "\n".join(passage).upper())]
     check(spark, docs, items)
 
@@ -74,7 +76,9 @@ def test_empty_tables(spark):
 
 
 def test_only_rows_with_a_hit_are_dropped(spark):
-    rows = [(1, "the secret answer is here"), (1, "same id"), (None, None), (None, "Secret answer!")]
+    rows = [
+        (1, "the secret answer is here"), (1, "same id"), (None, None), (None, "Secret answer!")
+    ]
     docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "7 AS text_key")
     kept = decontaminate(docs, spark.createDataFrame([(1, "secret answer")], ITEMS))
     same_rows(kept, [(1, "same id", 7), (None, None, 7)])

@@ -18,33 +18,38 @@ from tests.llm.corpora import plan_of, same_rows, sample_folder, sample_rows
 
 STORY = [
     "River levels fall",
-    "After three weeks of rain the river has begun to fall, and the first families have gone back to "
-    "the houses on the eastern bank, where the mud still stands a hand high in every room.",
+    "After three weeks of rain the river has begun to fall, and the first families have gone back "
+    "to the houses on the eastern bank, where the mud still stands a hand high in every room.",
     "What comes next",
-    "The council will meet on Friday to decide on the footbridge & the school roof, both of which were "
-    "damaged when the water was at its highest, according to the survey published this week.",
+    "The council will meet on Friday to decide on the footbridge & the school roof, both of which "
+    "were damaged when the water was at its highest, according to the survey published this week.",
     "Boil all water",
     "Nobody was hurt.",
 ]
 BODY = (
-    "<h1>{}</h1><p>{}<h2>{}</h2><p>{}</p>INSERT<ul><li>{}</ul><p>{}</p>".format(*map(html.escape, STORY))
+    "<h1>{}</h1><p>{}<h2>{}</h2><p>{}</p>INSERT<ul><li>{}</ul><p>{}</p>".format(
+        *map(html.escape, STORY)
+    )
     .replace("the survey", "<a href='/s'>the\n  survey</a>")
     .replace("river has", "ri<b>ver</b><br>has")
 )
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/n'>News</a><li><a href='/w'>Weather</a></ul>"
-COMMENT = "<div><b>reader7</b><p>We lost our boat in this flood and nobody from the town came by.</p></div>"
+COMMENT = "<div><b>reader7</b><p>We lost our boat in this flood and nobody came by.</p></div>"
+WITH_ASIDE = BODY.replace("INSERT", "<aside><p>Also read our guide to wells.</p></aside>")
+WITH_ADVERT = BODY.replace("INSERT", "<div class='ad-slot'>Boots at half price.</div>")
 LAYOUTS = {
     "tags": f"""<header><h1>Valley Post</h1><nav>{LINKS}</nav></header>
         <div role=dialog><p>We use cookies to make this site work.</p><button>OK</button></div>
-        <main><article>{BODY.replace("INSERT", "<aside><p>Also read our guide to wells.</p></aside>")}
+        <main><article>{WITH_ASIDE}
         <section id=comments><h3>Comments</h3>{COMMENT * 3}</section></article></main>
         <form><label>Your mail</label><input></form><footer>&copy; Valley Post</footer>""",
     "classes": f"""<form id=everything><div class="page has-sidebar"><div id=topMenu>{LINKS}</div>
-        <div class=post-body>{BODY.replace("INSERT", "<div class='ad-slot'>Boots at half price.</div>")}</div>
+        <div class=post-body>{WITH_ADVERT}</div>
         <div class=sidebar><p>The Valley Post has reported from the river since 1990.</p></div>
-        <div class=comment-list>{COMMENT * 2}</div><div class=site-footer>Imprint.</div></div></form>""",
+        <div class=commentlist>{COMMENT * 2}</div><div class=site-footer>Imprint.</div></form>""",
     "no hints": f"""<div>{LINKS}</div><div><div>{BODY.replace("INSERT", "")}</div>
-        <div><h3>More</h3>{LINKS}</div></div><div>&copy; Valley Post | <a href=/i>Imprint</a></div>""",
+        <div><h3>More</h3>{LINKS}</div></div>
+        <div>&copy; Valley Post | <a href=/i>Imprint</a></div>""",
 }
 
 
@@ -78,10 +83,16 @@ def test_viterbi_and_marginals_equal_trying_every_labelling():
             labels: np.exp(scores @ labels + sum(transitions[step] for step in pairwise(labels)))
             for labels in product((0, 1), repeat=length)
         }
-        model = crf.ChainModel({str(at): it for at, it in enumerate(scores.tolist())}, transitions.tolist())
-        assert tuple(model.decode([[str(at)] for at in range(length)])) == max(weight, key=weight.get)
-
-        likely, expected = crf.marginals(scores, transitions, [np.array([at]) for at in range(1, length)])
+        model = crf.ChainModel(
+            {str(at): it for at, it in enumerate(scores.tolist())}, transitions.tolist()
+        )
+        assert tuple(model.decode([[str(at)] for at in range(length)])) == max(
+            weight, key=weight.get
+        )
+
+        likely, expected = crf.marginals(
+            scores, transitions, [np.array([at]) for at in range(1, length)]
+        )
         assert likely == pytest.approx(np.average(list(weight), 0, list(weight.values())))
         rises = [list(pairwise(labels)).count((0, 1)) for labels in weight]
         assert expected[0, 1] == pytest.approx(np.average(rises, weights=list(weight.values())))
@@ -108,10 +119,14 @@ def test_hostile_markup_takes_linear_time(model):
 
 
 def test_odd_rows(spark, model):
-    paragraphs = [f"Paragraph {number} of a very long article goes on and on." for number in range(20_000)]
+    paragraphs = [
+        f"Paragraph {number} of a very long article goes on and on." for number in range(20_000)
+    ]
     long = "<article><p>" + "<p>".join(paragraphs)
     rows = [(1, None), (2, ""), (None, LAYOUTS["tags"]), (None, LAYOUTS["tags"]), (3, long)]
-    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "1 AS text", "2 AS N_CHARS")
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr(
+        "*", "1 AS text", "2 AS N_CHARS"
+    )
     texts = ["", "", "\n\n".join(STORY), "\n\n".join(STORY), "\n\n".join(paragraphs)]
     result = extract(pages, model).drop("html")
     same_rows(result, [(row[0], text, len(text)) for row, text in zip(rows, texts)])

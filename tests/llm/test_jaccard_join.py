@@ -100,7 +100,9 @@ def test_odd_rows(spark):
         # 17 of 20 shingles is exactly the threshold; 16 of 20 is below it.
         *[(14, " ".join(numbered)), (15, " ".join(numbered[:20])), (16, " ".join(numbered[4:]))],
     ]
-    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "1 AS text_key", "2 AS node", "3 AS size")
+    docs = spark.createDataFrame(rows, DOCS).selectExpr(
+        "*", "1 AS text_key", "2 AS node", "3 AS size"
+    )
     result = components_of(JaccardJoin(docs, Similarity(4, 85)))
     expected = all_components(rows, 4, 85)
     assert {(15, 17, 14), (16, 16, 16), (2, 0, 2), (None, 1, 5), (None, 1, None)} <= set(expected)
@@ -139,11 +141,15 @@ def test_a_crowd_of_close_copies_takes_linearly_many_comparisons(spark, monkeypa
 
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(at, at + 1) for at in range(300)] + [(1000, leaf) for leaf in range(400, 900)]
-    roots = dict(connected_components(spark.createDataFrame(links, "node long, other long")).collect())
+    roots = dict(
+        connected_components(spark.createDataFrame(links, "node long, other long")).collect()
+    )
     assert len(roots) == 802
     assert len({roots[at] for at in range(301)}) == 1 and len(set(roots.values())) == 2
 
 
 def test_the_sample_documents(spark):
     rows = sample_rows("documents", "doc_id", "text")
-    same_rows(queries.near_duplicate_components(spark, sample_folder()), all_components(rows, 4, 85))
+    same_rows(
+        queries.near_duplicate_components(spark, sample_folder()), all_components(rows, 4, 85)
+    )

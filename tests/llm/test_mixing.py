@@ -28,7 +28,9 @@ def reshared_targets(rows):
     weights = dict(zip(sorted(sizes, key=lambda it: (it is None, it)), cycle((5, 2, 1))))
     left, full = Fraction(3, 2) * sizes.total(), {}
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
         above = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not above:
             return sizes, shares | full
@@ -45,7 +47,9 @@ def check_usage(usage, rows):
     )
     taken = Counter()
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 1 for source, target in targets.items())
@@ -55,7 +59,11 @@ def check_usage(usage, rows):
 def rows():
     draw, sources = random.Random(6), ["hot"] * 6 + ["Z", "a", "é", "￿", "😀", "", None]
     made = [
-        (doc_id, " ".join(f"{doc_id}.{at}" for at in range(draw.randrange(90))), draw.choice(sources))
+        (
+            doc_id,
+            " ".join(f"{doc_id}.{at}" for at in range(draw.randrange(90))),
+            draw.choice(sources),
+        )
         for doc_id in range(10, 900)
     ]
     odd = [(1, None, "a"), (2, "", "wordless"), (None, "no\tid", "a"), (3, " said twice ", "tiny")]
@@ -97,7 +105,9 @@ def test_the_mixed_documents_hold_just_the_words_taken(mix, rows):
     )
     mixed = mix.documents().collect()
     assert Counter(word for row in mixed if row.doc_id != 3 for word in words(row.text)) == expected
-    assert sum(len(words(row.text)) for row in mixed) == mix.usage().groupBy().sum("taken").first()[0]
+    assert (
+        sum(len(words(row.text)) for row in mixed) == mix.usage().groupBy().sum("taken").first()[0]
+    )
     originals = defaultdict(list)
     for doc_id, text, source in rows:
         originals[doc_id, source].append(text)

@@ -43,7 +43,8 @@ def test_random_pairs_equal_a_plain_loop(spark):
 
     def mask(turns):
         return "".join(
-            "0" * (len(role) + 4) + str(int(role == "bot")) * (len(text) + 4) + "0" for role, text in turns
+            "0" * (len(role) + 4) + str(int(role == "bot")) * (len(text) + 4) + "0"
+            for role, text in turns
         )
 
     draw, rows, expected = random.Random(8), [], []
@@ -57,7 +58,9 @@ def test_random_pairs_equal_a_plain_loop(spark):
         rests = [turns[len(prompt) :] for turns in both]
         trains = all("1" in mask(rest) for rest in rests)
         fault = "identical" if both[0] == both[1] else None if trains else "nothing_to_train"
-        expected.append((pair_id, len(prompt), render(prompt), *map(render, rests), *map(mask, rests), fault))
+        expected.append(
+            (pair_id, len(prompt), render(prompt), *map(render, rests), *map(mask, rests), fault)
+        )
     draw.shuffle(rows)
     same_rows(formatted(spark, rows).drop("part"), expected)
 

@@ -54,7 +54,9 @@ def test_each_rule(spark):
 def test_lines_go_first_and_then_documents_that_lost_too_much(spark):
     draw = random.Random(10)
     first, second, menu = prose(draw, 40), prose(draw, 40), " | ".join(prose(draw, 40).split())
-    rows = [(1, f"Sign in\n{first}\n\nSo.\n\n{second}\nSo."), (2, f"{first}\n{menu}"), (3, "Too short.")]
+    rows = [
+        (1, f"Sign in\n{first}\n\nSo.\n\n{second}\nSo."), (2, f"{first}\n{menu}"), (3, "Too short.")
+    ]
     docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "'mine' AS kept", "NULL AS row")
     same_rows(clean(docs), [(1, f"{first}\n\nSo.\n\n{second}", "mine", None)])
     assert plan_of(clean(docs)).count("ArrowEvalPython") == 1
@@ -71,7 +73,9 @@ def test_odd_rows(spark):
     rows += [(at, " ".join(draw.choices("ab", k=draw.randrange(25)))) for at in range(200, 300)]
     rows += [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "!" * 1_000_000)]
     rows += [(5, "\n".join(prose(draw, 6) for _ in range(50_000)))]
-    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "'x' AS n_words", "1 AS same", "2 AS same")
+    docs = spark.createDataFrame(rows, DOCS).selectExpr(
+        "*", "'x' AS n_words", "1 AS same", "2 AS same"
+    )
     result = assess(docs)
     same_rows(result.select("doc_id", *MEASURES), [(at, *measures(text)) for at, text in rows])
     assert result.where("kept AND base_failed OR kept IS NULL").count() == 0

@@ -12,7 +12,9 @@ from fieldlake.llm.token_store import tokenizer_file
 from tests.llm.corpora import DOCS, plan_of, same_rows, sample_folder, sample_rows
 
 # "ab" ties with "a" + "b".
-TOY = UnigramModel({"▁": -2.0, "a": -1.0, "b": -2.0, "ab": -3.0, "ba": -2.5, "▁a": -1.5, "aéa": -4.0})
+TOY = UnigramModel(
+    {"▁": -2.0, "a": -1.0, "b": -2.0, "ab": -3.0, "ba": -2.5, "▁a": -1.5, "aéa": -4.0}
+)
 
 
 def every_cut(word):
@@ -47,7 +49,15 @@ def test_a_shared_prefix_is_scored_once(monkeypatch):
 
 def test_odd_rows(spark):
     unbroken = "b" * (3 * LONGEST_PRETOKEN)
-    rows = [(1, None), (2, ""), (None, "a▁a  ab"), (3, "😀"), (3, "😀"), (4, "ab " * 400_000), (5, unbroken)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, "a▁a  ab"),
+        (3, "😀"),
+        (3, "😀"),
+        (4, "ab " * 400_000),
+        (5, unbroken),
+    ]
     docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "'clash' AS n_tokens")
     counts = count_tokens(docs, TOY)
     same_rows(
@@ -70,5 +80,8 @@ def test_the_sample_documents_count_as_in_the_tokenizers_library(spark):
     library.pre_tokenizer = pre_tokenizers.Split(" ", "merged_with_next")
     same_rows(
         queries.token_counts(spark, sample_folder()).select("doc_id", "n_tokens"),
-        [(doc_id, len(library.encode(text))) for doc_id, text in sample_rows("documents", "doc_id", "text")],
+        [
+            (doc_id, len(library.encode(text)))
+            for doc_id, text in sample_rows("documents", "doc_id", "text")
+        ],
     )

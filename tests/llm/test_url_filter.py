@@ -24,7 +24,9 @@ def by_trying_every_rule(url, rules):
 
 
 def check(spark, rows, rules, **options):
-    pages = spark.createDataFrame(rows, URLS).selectExpr("*", "1 AS host", "2 AS verdict", "3 AS page")
+    pages = spark.createDataFrame(rows, URLS).selectExpr(
+        "*", "1 AS host", "2 AS verdict", "3 AS page"
+    )
     same_rows(
         judge_urls(pages, rule_table(spark, rules), **options),
         [(page_id, url, *by_trying_every_rule(url, rules)) for page_id, url in rows],
@@ -33,8 +35,21 @@ def check(spark, rows, rules, **options):
 
 def test_odd_urls(spark):
     urls = [
-        *[None, "", "example.org/es/", "://", "http://org", "http://org/", "http://borg/", "x://.org/"],
-        *["HTTP://WWW.Example.ORG/en/12?x=/es/", "http://example.org/ES/", "http://Éxample.org/es/"],
+        *[
+            None,
+            "",
+            "example.org/es/",
+            "://",
+            "http://org",
+            "http://org/",
+            "http://borg/",
+            "x://.org/",
+        ],
+        *[
+            "HTTP://WWW.Example.ORG/en/12?x=/es/",
+            "http://example.org/ES/",
+            "http://Éxample.org/es/",
+        ],
         *["http://example.org?/es/", "http://example.org:80/es/", "http://a.com/de/://b.org/#/fr/"],
         "http://" + "a." * 100_000 + "com/de/" + "b\n/" * 100_000,
     ]
@@ -58,11 +73,15 @@ def test_colliding_hash_prefixes_and_tied_rules(spark):
 
 
 def test_unusable_rules_fit_nothing_and_a_null_path_fits_all(spark):
-    rules = [(None, "/", "allow"), ("or", "g/", "allow"), ("org", "/", None), ("NET", None, "allow")]
+    rules = [
+        (None, "/", "allow"), ("or", "g/", "allow"), ("org", "/", None), ("NET", None, "allow")
+    ]
     listed = spark.createDataFrame(rules, "host string, path string, verdict string")
     pages = spark.createDataFrame([(1, "http://a.org/"), (2, "http://a.net")], URLS)
     judged = judge_urls(pages, listed, default="block")
-    same_rows(judged.select("page_id", "rule", "verdict"), [(1, None, "block"), (2, "net", "allow")])
+    same_rows(
+        judged.select("page_id", "rule", "verdict"), [(1, None, "block"), (2, "net", "allow")]
+    )
     with pytest.raises(ValueError):
         judge_urls(pages, listed, default="maybe")
 
