@@ -1,10 +1,14 @@
-"""Helpers for the Arrow batches that tasks work on."""
+"""Helpers for tasks that work on Arrow batches."""
 
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -76,3 +80,16 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     filled = offsets[:-1] < offsets[1:]
     sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=sums.dtype)
     return sums
+
+
+@dataclass
+class _WithItsCode:
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share_with_workers(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package together with its class, as functions travel."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))

@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fieldlake.llm.batches import Batches, bytes_and_offsets, distinct_pieces, slices, sums_between
+from fieldlake.llm.batches import (
+    Batches,
+    bytes_and_offsets,
+    distinct_pieces,
+    share_with_workers,
+    slices,
+    sums_between,
+)
 from fieldlake.llm.frames import utf8
 
 SPACE_MARK = "▁"
@@ -153,7 +160,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     )
     texts = docs.select("doc_id", utf8(spaced).alias("text"))
     return texts.mapInArrow(
-        partial(_count, docs.sparkSession.sparkContext.broadcast(model)),
+        partial(_count, share_with_workers(docs.sparkSession, model)),
         f"doc_id {texts.dtypes[0][1]}, n_pretokens long, n_tokens long, best_log_prob double, "
         "log_prob double",
     )

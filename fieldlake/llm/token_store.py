@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.expressions import named
 from fieldlake.llm import direct_codes
-from fieldlake.llm.batches import Batches, offsets_of, rows_of, slices
+from fieldlake.llm.batches import Batches, offsets_of, rows_of, share_with_workers, slices
 from fieldlake.llm.frames import quotient, stage, utf8
 from fieldlake.llm.task_files import write_attempt
 from fieldlake.llm.text_encoder import TextEncoder
@@ -139,7 +139,7 @@ class TokenStore:
         if Location(self._spark, self._index).exists():
             raise FileExistsError(self._index)
         vocabulary = _Vocabulary(Path(tokenizer_path).read_text(encoding="utf-8"))
-        shared = self._spark.sparkContext.broadcast(vocabulary)
+        shared = share_with_workers(self._spark, vocabulary)
         texts = docs.select("doc_id", utf8(F.make_valid_utf8("text")).alias("text"))
         written = stage(
             # The start of the text lets the many rows of one id spread over tasks, still in order.
