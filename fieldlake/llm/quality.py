@@ -30,6 +30,7 @@ _LONGEST_NOTICE = 300
 
 # A full stop or its like, with any closing quotes and brackets, before a space or the line's end.
 _SENTENCE_END = r"""[.!?…।؟]["'”’»)\]]*+(?:\s|\z)|[。！？]"""
+_WORD_THRICE = r" (\S++) \1 \1(?!\S)"
 _MENU_SEPARATOR = r"\s[|>»›·•/](?=\s|\z)"
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_repeat_words")
@@ -52,6 +53,7 @@ def line_fault(line: Column) -> Column:
             link=line.rlike(rf"(?i)\A\W*+(?:{'|'.join(NAVIGATION_PHRASES)})\W*+\z"),
             notice=(length <= _LONGEST_NOTICE)
             & line.rlike(rf"(?i)\A\s*+©|\b(?:{'|'.join(BOILERPLATE_PHRASES)})\b"),
+            stutter=frequent(_WORD_THRICE, at_least=2, once_in_chars=80),
             symbols=frequent(SYMBOL, at_least=3, once_in_chars=10),
             exclamations=frequent(r"[!?]{2,}", at_least=2, once_in_chars=30),
             no_sentence_end=~line.rlike(_SENTENCE_END),

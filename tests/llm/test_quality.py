@@ -37,6 +37,8 @@ def test_each_rule(spark):
         "» Read more...": "link",
         "This site uses cookies.": "notice",
         "© 2020 Valley Post.": "notice",
+        "We sell boats boats boats and nets nets nets here.": "stutter",
+        "It went on on on and ended.": None,
         "cheap$$$ pills### now.": "symbols",
         "WIN!! NOW!! FREE!!": "exclamations",
         "boats nets fuel prices": "no_sentence_end",
