@@ -113,17 +113,15 @@ def with_targets(files: DataFrame) -> DataFrame:
 
 def _detect(uploads: DataFrame) -> DataFrame:
     """Add ``file_format`` and the targets. A readable archive stands for its first member."""
-    files, is_archive = uploads.withColumn("file_md5", upload_md5()), has_ending(
-        "file_path", *ARCHIVE_ENDINGS
-    )
+    files = uploads.withColumn("file_md5", upload_md5())
+    is_archive = has_ending("file_path", *ARCHIVE_ENDINGS)
     inner = {
         "file_path": F.coalesce("member_path", "file_path"),
         "file_text": F.try_validate_utf8(F.col("content").cast("string")),
     }
-    firsts = read_members(files.where(is_archive), lambda paths: {0}).where(
-        "coalesce(member_no, 1) = 1"
-    )
-    opened = files.where(~is_archive).union(firsts.withColumns(inner).select(*files.columns))
+    members = read_members(files.where(is_archive), choose=lambda paths: {0})
+    firsts = members.where("coalesce(member_no, 1) = 1").withColumns(inner)
+    opened = files.where(~is_archive).union(firsts.select(*files.columns))
     return with_targets(opened).withColumn("file_format", file_format("file_path", "file_text"))
 
 
@@ -134,9 +132,8 @@ def read_importer_uploads(
 
     Each format is a job of its own, which keeps the plans small.
     """
-    files, readers = (
-        stage(_detect(run.landing.uploads("importer")), "file_format"), _readers(sources)
-    )
+    files = stage(_detect(run.landing.uploads("importer")), "file_format")
+    readers = _readers(sources)
 
     def read(detected: str) -> DataFrame:
         return stage(readers[detected](files.where(F.col("file_format") == detected)))

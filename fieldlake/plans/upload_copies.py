@@ -14,6 +14,8 @@ from fieldlake.sinks.lines import feature_line
 
 PARSED_CSV = "_parsed.csv"
 PARSED_GEOJSON = "_parsed.geojson"
+TRANSFORMED_CSV = "_transformed.csv"
+TRANSFORMED_GEOJSON = "_transformed.geojson"
 
 
 def _copy(suffix: str, line: Column, header: Column | None = None) -> Column:
@@ -31,11 +33,9 @@ def table_copies(rows: DataFrame) -> Column:
     is_form = F.col("dataset_name").isNotNull()
     identified = F.map_concat(cells.of(_id="row_id"), cells.without("properties", ID_COLUMN))
     flat = cells.override(identified, F.when(is_form, geo.geometry_cells("geometry")))
-    transformed = F.when(
-        has_chosen_coordinates(), _copy("_transformed.geojson", feature_line(rows))
-    ).otherwise(
-        let(flat, lambda it: _csv_copy("_transformed.csv", F.map_keys(it), F.map_values(it)))
-    )
+    as_table = let(flat, lambda it: _csv_copy(TRANSFORMED_CSV, F.map_keys(it), F.map_values(it)))
+    as_points = _copy(TRANSFORMED_GEOJSON, feature_line(rows))
+    transformed = F.when(has_chosen_coordinates(), as_points).otherwise(as_table)
     return F.array(_csv_copy(PARSED_CSV, F.col("header"), as_read), transformed)
 
 
@@ -48,7 +48,7 @@ def feature_copies(features: DataFrame) -> Column:
         properties = geo.properties_json("parsed", "literals")
     parsed = geo.feature_json(id_json, geo.geometry_json("geometry"), properties)
     return F.array(
-        _copy(PARSED_GEOJSON, parsed), _copy("_transformed.geojson", feature_line(features))
+        _copy(PARSED_GEOJSON, parsed), _copy(TRANSFORMED_GEOJSON, feature_line(features))
     )
 
 

@@ -142,9 +142,8 @@ def bundle_landing(
         lambda: stage(_bundle_folders(files, run.lake)),
         lambda: stage(files.select("file_id", *_BUNDLE, path, refusal.alias("status"))),
     )
-    firsts = listed.where(status.isNull()).groupBy(*_BUNDLE, path).agg(
-        F.min("file_id").alias("file_id")
-    )
+    usable = listed.where(status.isNull())
+    firsts = usable.groupBy(*_BUNDLE, path).agg(F.min("file_id").alias("file_id"))
     placed = stage(
         listed.join(firsts.select("file_id", F.lit("landed").alias("first")), "file_id", "left")
         .join(folders, _BUNDLE)
@@ -178,12 +177,9 @@ def map_export_attachments(
     inside = F.when(~leaves_folder("member_path"), F.col("member_path"))
     is_export = ~inside.contains("/") & has_ending(inside, "csv", "gpx", "kml")
     in_folder = inside.rlike(r"\A(?:files|[^/]*-attachments)/")
+    folder = F.min_by(F.substring_index(inside, "/", 1), F.when(in_folder, F.col("member_no")))
     exports = members.groupBy("file_id").agg(
-        F.min("fault").alias("fault"),
-        F.count_if(is_export).alias("exports"),
-        F.min_by(
-            F.substring_index(inside, "/", 1), F.when(in_folder, F.col("member_no"))
-        ).alias("folder"),
+        *named(fault=F.min("fault"), exports=F.count_if(is_export), folder=folder)
     )
     exports = flag(exports, no_export_file=F.col("exports") == 0)
 

@@ -147,12 +147,10 @@ class Run:
             of_several(["upload_id", "file_path"], F.min("file_id").alias("first")),
         )
         digest = F.substring(F.md5(F.coalesce("total", own).cast("string")), 1, 16)
-        folder = F.concat_ws(
-            "-", digest, F.when(F.col("file_id") > F.col("first"), F.col("file_id"))
-        )
-        files = uploads.join(bundles, "upload_id", "left").join(
-            repeats, ["upload_id", "file_path"], "left"
-        )
+        is_repeat = F.col("file_id") > F.col("first")
+        folder = F.concat_ws("-", digest, F.when(is_repeat, F.col("file_id")))
+        files = uploads.join(bundles, "upload_id", "left")
+        files = files.join(repeats, ["upload_id", "file_path"], "left")
         placed = {
             "path": F.concat_ws("/", folder_name("target_name"), folder, "file_path"),
             "content": landed_bytes("file_path") if content is None else content,

@@ -42,13 +42,12 @@ def _parts(uploads: DataFrame) -> DataFrame:
     path = F.coalesce("member_path", "file_path")
     # Loose files belong together by upload, and the members of an archive by that file.
     upload = F.when(F.col("member_no").isNull(), F.concat(F.lit("upload "), "upload_id"))
+    origin = F.coalesce(upload, F.col("file_id").cast("string"))
     return union_all([zipped, loose]).select(
         "file_id",
         F.coalesce("member_no", F.lit(0)).alias("member_no"),
         path.alias("path"),
-        F.concat_ws(
-            "/", F.coalesce(upload, F.col("file_id").cast("string")), stem(path)
-        ).alias("layer_path"),
+        F.concat_ws("/", origin, stem(path)).alias("layer_path"),
         "content",
         "fault",
     )

@@ -4,6 +4,7 @@ import codecs
 import hashlib
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,18 +43,16 @@ def _contents(with_text: bool, uri: str | None) -> Iterator[tuple]:
     if uri is None or not is_file(uri):
         yield None, None, None
         return
-    size, digest, decoder = 0, hashlib.md5(), codecs.getincrementaldecoder("utf-8")()
-    pieces = [] if with_text else None
-    for chunk in chunks_of(open_file(uri)):
-        size += len(chunk)
+    file, digest, decoder = open_file(uri), hashlib.md5(), codecs.getincrementaldecoder("utf-8")()
+    size, pieces = file.size(), []
+    is_text = with_text and size <= LONGEST_VALUE_BYTES
+    for chunk in chain(chunks_of(file), [b""]):
         digest.update(chunk)
         try:
-            pieces = None if pieces is None or size > LONGEST_VALUE_BYTES else [
-                *pieces, decoder.decode(chunk)
-            ]
+            if is_text:
+                pieces.append(decoder.decode(chunk, final=not chunk))
         except UnicodeDecodeError:
-            pieces = None
-    is_text = pieces is not None and not decoder.getstate()[0]
+            is_text = False
     yield size, digest.hexdigest(), "".join(pieces) if is_text else None
 
 
@@ -101,10 +100,9 @@ def entries_of(spark: SparkSession, folder: str, subfolders: Sequence[str]) -> D
 def _tree(root: str) -> Iterator[tuple]:
     """Every file at or below a URI. Spark's own listing would skip empty and hidden ones."""
     file_system, path = file_system_of(root)
-    top = file_system.get_file_info(path)
-    found = [top] if top.is_file else file_system.get_file_info(
-        fs.FileSelector(path, recursive=True)
-    )
+    found = [file_system.get_file_info(path)]
+    if not found[0].is_file:
+        found = file_system.get_file_info(fs.FileSelector(path, recursive=True))
     for file in found:
         if file.is_file:
             below = file.path[len(path) :]

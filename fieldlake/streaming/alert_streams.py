@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions import geo
 from fieldlake.functions.expressions import named
-from fieldlake.functions.text import has_ending
 from fieldlake.operators.faults import accepted
 from fieldlake.operators.latest import latest
 from fieldlake.plans.alert_outbox import payload, posted_alerts, routes, unposted_alerts
@@ -63,11 +62,7 @@ def stream_alert_file_ingest(
         )
 
     objects = run.landing.stream("bucket_objects", files_per_increment)
-    consume(
-        run,
-        typed_features(with_lake_path(objects.where(has_ending("object_path", "geojson")))),
-        apply,
-    )
+    consume(run, typed_features(with_lake_path(objects)), apply)
     return alerts.read().drop("position")
 
 
@@ -93,9 +88,8 @@ def stream_alert_outbox(
         details = F.struct(
             origin, "detection_start", "detection_end", "alert_type", payload().alias("payload")
         )
-        alerts = accepted(unposted_alerts(rows, routed, posted)).groupBy(*key).agg(
-            F.min(details).alias("first")
-        )
+        sendable = accepted(unposted_alerts(rows, routed, posted))
+        alerts = sendable.groupBy(*key).agg(F.min(details).alias("first"))
         queued.merge(alerts.select(*key, "first.*"), lambda new, old: new["origin"] < old["origin"])
 
     stream = run.landing.stream("warehouse_rows", files_per_increment)

@@ -151,3 +151,10 @@ def test_checksums_are_compared_without_file_contents(unbroadcast, landing, tmp_
     changes = Mirror(Run(unbroadcast, "sync", landing, str(tmp_path)), date.min).changes()
     carried = [shuffle.output().toString() for shuffle in shuffles(changes)]
     assert carried and not any("file_text" in columns for columns in carried)
+
+
+def test_without_a_checkpoint_folder_scratch_space_lies_in_the_warehouse_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.get = {"spark.sql.warehouse.dir": str(tmp_path)}.get
+    staged = stage(session.range(3))
+    assert staged.count() == 3 and all(str(tmp_path) in file for file in staged.inputFiles())
