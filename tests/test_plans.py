@@ -153,7 +153,8 @@ def test_checksums_are_compared_without_file_contents(unbroadcast, landing, tmp_
     assert carried and not any("file_text" in columns for columns in carried)
 
 
-def test_without_a_checkpoint_folder_scratch_space_lies_in_the_warehouse_folder(spark, tmp_path):
+def test_the_warehouse_folder_stands_in_for_a_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     session = spark.newSession()
     session.conf.get = {"spark.sql.warehouse.dir": str(tmp_path)}.get
     staged = stage(session.range(3))
