@@ -94,11 +94,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_and_read_back(docs: DataFrame, destination: str | None = None) -> DataFrame:
-    """Write a token store and list its documents from the files; ``store`` is its folder."""
+    """Write a token store and list its documents from the files."""
     destination = destination or scratch_folder(docs.sparkSession, "tokens")
     store = TokenStore(docs.sparkSession, destination)
     store.write(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
-    return store.documents(with_ids=False).withColumn("store", F.lit(destination))
+    return store.documents(with_ids=False)
 
 
 def token_ids(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
