@@ -45,14 +45,13 @@ def _sign_whole_subsets(similarity: Similarity, batches: Batches) -> Batches:
         facts, signatures = [], []
         for row, text in enumerate(batch["text"].to_pylist()):
             hashes = similarity.hashed_shingles(text)
-            anchor = int(hashes[0] >> 1) if len(hashes) else 0
             for below, band in enumerate(similarity.bands(len(hashes))):
-                facts.append((row, len(hashes), anchor, below, band.need))
+                facts.append((row, len(hashes), below, band.need))
                 signatures.append(sign_segments(hashes, band)[0].view(np.int64))
         rows, *columns = np.array(facts, np.int64).T
         yield pa.record_batch(
             [*batch.select(["doc_id", "text_key"]).take(rows), *columns, list_array(signatures)],
-            ["doc_id", "text_key", "size", "anchor", "below", "need", "signatures"],
+            ["doc_id", "text_key", "size", "below", "need", "signatures"],
         )
 
 
@@ -61,15 +60,15 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", *named(text_key=digest(utf8("text")), text=utf8("text")))
     signed = texts.mapInArrow(
         partial(_sign_whole_subsets, similarity),
-        f"doc_id {texts.dtypes[0][1]}, text_key binary, size long, anchor long, below long, "
-        "need long, signatures array<long>",
+        f"doc_id {texts.dtypes[0][1]}, text_key binary, size long, below long, need long, "
+        "signatures array<long>",
     )
     return stage(signed.withColumn("visit", F.monotonically_increasing_id()))
 
 
 def _contested(profiles: DataFrame) -> DataFrame:
     """The distinct texts that have too few subsets to themselves to rule out a partner."""
-    visits = profiles.where("size > 0").groupBy("text_key", "size", "anchor", "below", "need")
+    visits = profiles.where("size > 0").groupBy("text_key", "size", "below", "need")
     first_visit = F.min("visit").alias("visit")
     own_subsets = (
         visits.agg(first_visit, F.first("signatures").alias("signatures"))
@@ -84,20 +83,16 @@ def _contested(profiles: DataFrame) -> DataFrame:
         visits.agg(first_visit)
         .join(own_subsets, "visit", "left")
         .where(F.coalesce("own", F.lit(0)) < F.col("need"))
-        .select("text_key", "size", "anchor")
+        .select("text_key", "size")
         .distinct()
     )
 
 
-def _nodes(docs: DataFrame, profiles: DataFrame, block_shingles: int) -> DataFrame:
-    """The contested texts, numbered, and dealt into blocks that tend to hold similar texts."""
-    contested = stage(_contested(profiles))
-    blocks = F.ceil(F.sum(F.col("size") + _TEXT_OVERHEAD) / block_shingles).alias("blocks")
-    crowded = stage(contested.groupBy("anchor").agg(blocks).where("blocks > 1"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("text_key"), F.col("blocks")))
-    placed = contested.join(crowded, "anchor", "left").select("text_key", block.alias("block"))
+def _nodes(docs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The contested texts, numbered."""
     texts = docs.groupBy(digest("text").alias("text_key")).agg(F.first(utf8("text")).alias("text"))
-    return stage(placed.join(texts, "text_key").withColumn("node", F.monotonically_increasing_id()))
+    contested = stage(_contested(profiles)).join(texts, "text_key")
+    return stage(contested.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _sign_with_deletions(similarity: Similarity, batches: Batches) -> Batches:
@@ -250,21 +245,38 @@ def _verified(
     )
 
 
-def _leader_requests(probes: DataFrame, blocks: DataFrame) -> DataFrame:
-    """For each text, the highest-ranked text that reads one of the same lists."""
+def _placed(probes: DataFrame, nodes: DataFrame, block_shingles: int) -> DataFrame:
+    """``(node, rank, block, leaders)`` for each text that reads any list.
+
+    Its leaders are the highest-ranked text that reads one of the same lists, and that one's own
+    leader. The latter is the same for most of a crowd, so cutting its texts into blocks leaves the
+    crowd's lists with few and full chunks.
+    """
     foremost = stage(probes.groupBy("list").agg(F.max("rank").alias("foremost")))
-    leaders = (
-        probes.join(foremost, "list")
-        .where("rank < foremost")
-        .groupBy("node")
-        .agg(F.max("foremost")["node"].alias("leader"))
+    best = F.max("foremost")["node"].alias("leader")
+    leaders = stage(probes.join(foremost, "list").groupBy("node", "rank").agg(best))
+    chiefs = leaders.selectExpr("node AS leader", "leader AS chief")
+    led = stage(leaders.join(chiefs, "leader").join(nodes.select("node", "size"), "node"))
+    blocks = F.ceil(F.sum(F.col("size") + _TEXT_OVERHEAD) / block_shingles).alias("blocks")
+    crowded = stage(led.groupBy("chief").agg(blocks).where("blocks > 1"))
+    return led.join(crowded, "chief", "left").select(
+        "node",
+        "rank",
+        *named(
+            block=F.xxhash64("chief", F.pmod(F.xxhash64("node"), F.col("blocks"))),
+            leaders=F.array_except(F.array("leader", "chief"), F.array("node")),
+        ),
     )
-    return (
-        leaders.join(blocks, "node")
-        .join(blocks.toDF("leader", "leader_block"), "leader")
-        .select(
-            "node", *named(tile=F.xxhash64("block", "leader_block"), candidates=F.array("leader"))
-        )
+
+
+def _promoted(standings: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each text the highest rank that it reaches by one or two links to leaders."""
+    ranks = standings.selectExpr("node AS other", "rank")
+    near = stage(links.join(ranks, "other").groupBy("node").agg(F.max("rank").alias("near")))
+    far = near.toDF("via", "far")
+    reached = near.withColumn("via", F.col("near.node")).join(far, "via", "left")
+    return standings.join(reached, "node", "left").select(
+        "node", "block", F.coalesce("far", "near", "rank").alias("rank")
     )
 
 
@@ -315,9 +327,9 @@ class JaccardJoin:
         similarity: Similarity = Similarity(),
         block_shingles: int = BLOCK_SHINGLES,
     ):
-        self._similarity = similarity
+        self._similarity, self._block_shingles = similarity, block_shingles
         profiles = _profiles(docs, similarity)
-        self._nodes = _nodes(docs, profiles, block_shingles)
+        self._nodes = _nodes(docs, profiles)
         self._index = _index(self._nodes, similarity)
         self._probes = _probes(self._index)
         self._members = profiles.where("below = 0")
@@ -330,15 +342,12 @@ class JaccardJoin:
         verified = partial(
             _verified, nodes=self._nodes, similarity=self._similarity, spanning=spanning
         )
-        blocks = self._nodes.select("node", "block")
-        ranks = self._probes.select("node", "rank").distinct()
+        placed = _placed(self._probes, self._nodes, self._block_shingles)
+        standings = placed.drop("leaders")
         if spanning:
-            led = verified(_leader_requests(self._probes, blocks))
-            leader = F.coalesce("other", "node").alias("leader")
-            followed = blocks.join(led, "node", "left").select("node", "block", leader)
-            standings = followed.join(stage(ranks).toDF("leader", "rank"), "leader").drop("leader")
-        else:
-            standings = blocks.join(ranks, "node")
+            requests = placed.selectExpr("block AS tile", "node", "leaders AS candidates")
+            led = verified(requests.where("size(candidates) > 0"), spanning=False)
+            standings = _promoted(standings, led)
         found = verified(_candidate_requests(self._index, self._probes, stage(standings)))
         return led.union(found) if spanning else found
 
