@@ -1,12 +1,13 @@
 """What the corpus operators share: their tables, words, row keys and staged results."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake import storage
 from fieldlake.functions.expressions import ColumnOrName, as_column
+from fieldlake.storage import scratch_scope, temporary_folder
 
 # On the JVM, \S is everything but the space and U+0009 to U+000D, as it is for ``bytes.split``.
 WORD = r"\S+"
@@ -62,16 +63,29 @@ def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", as_column(dividend).cast("long"), F.lit(divisor).cast("long"))
 
 
+def _write_and_reread(frame: DataFrame, folder: str) -> DataFrame:
+    settings = frame.sparkSession.conf
+    was_off = settings.get(_FREE_SHUFFLE_FILES) != "true"
+    settings.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        frame.write.parquet(folder, "append")
+    finally:
+        if was_off:
+            settings.unset(_FREE_SHUFFLE_FILES)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Write a frame to shared scratch space, free the shuffle files behind it, and read it back.
 
     The written copy outlives any executor, so nothing will ask for those shuffle files again. An
     operator with many steps thus needs disk for its largest step and not for their sum.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        return storage.stage(frame)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+    return _write_and_reread(frame, temporary_folder(frame.sparkSession, "stage"))
+
+
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` the frame that ``build`` returns, and free whatever it staged on the way."""
+    folder = temporary_folder(spark, "stage")
+    with scratch_scope():
+        return _write_and_reread(build(), folder)

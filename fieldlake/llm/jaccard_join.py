@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.expressions import named
 from fieldlake.llm.batches import Batches, list_array, rows_of, slices
 from fieldlake.llm.components import connected_components
-from fieldlake.llm.frames import digest, row_key, stage, utf8
+from fieldlake.llm.frames import digest, row_key, stage, stage_outcome, utf8
 from fieldlake.llm.shingles import Shelf, Similarity, sign_segments
 
 BLOCK_SHINGLES = 1 << 16
@@ -395,8 +395,12 @@ def deduplicate(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 
     Rows without words link with nothing and stay. Of rows equal in id and text, one stays.
     """
-    firsts = JaccardJoin(docs, similarity).components().where("is_first")
-    keys = stage(firsts.select(row_key("doc_id", F.hex("text_key")).alias("key")))
+
+    def first_keys() -> DataFrame:
+        firsts = JaccardJoin(docs, similarity).components().where("is_first")
+        return firsts.select(row_key("doc_id", F.hex("text_key")).alias("key"))
+
+    keys = stage_outcome(docs.sparkSession, first_keys)
     key = row_key("doc_id", F.hex(digest(utf8("text"))))
     rows = docs.select(*named(key=key, row=F.struct("*")))
     once = rows.groupBy("key").agg(F.first("row").alias("row"))
