@@ -4,11 +4,13 @@ Each stage takes the session, its predecessor's documents and the folder of the
 result is written as Parquet to the cluster's shared scratch space and read again by the next.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.llm import decontamination, jaccard_join, mixing, quality, queries
-from fieldlake.llm.frames import read_table, stage
+from fieldlake.llm.frames import read_table, stage_outcome
 
 
 def _with_current_length(docs: DataFrame) -> DataFrame:
@@ -52,13 +54,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _with_current_length(mixing.Mix(docs, queries.MIX).documents())
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, destination: str | None = None
+) -> DataFrame:
     """Write every row's whole text to a new token store, and list the rows as read back from it.
 
     A null or empty text is the end id alone. Null ids come first and ties go by text; repeated
     rows are all written. Other columns are ignored, and no rows give an empty store.
     """
-    return queries.encode_and_read_back(docs)
+    return queries.encode_and_read_back(docs, destination)
 
 
 STAGES = [
@@ -70,9 +74,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in the folder."""
+def run(spark: SparkSession, sf_dir: str, *, destination: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in the folder.
+
+    The token store goes to ``destination``, or without one to the shared scratch space.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        options = {"destination": destination} if apply is write_token_ids else {}
+        docs = stage_outcome(spark, partial(apply, spark, docs, sf_dir, **options))
     return docs
