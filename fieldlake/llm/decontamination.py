@@ -50,6 +50,13 @@ def _winnow(words: Column, window: int, gram: int) -> Column:
     return F.transform(F.array_distinct(let(grams, minima)), located)
 
 
+def _row_per_pick(texts: DataFrame, picks: Column) -> DataFrame:
+    # Exploding a finished column compiles into a loop that shares ``words`` among the picks. An
+    # expression with lambdas would be interpreted, and copy all words of a text for every pick.
+    listed = texts.withColumn("picks", picks)
+    return listed.select(*texts.columns, F.posexplode_outer("picks").alias("nth", "pick"))
+
+
 def _fingerprint_with_context() -> list[Column]:
     """The hash of the picked gram, and the words around it that a window over it can reach."""
     window, gram, at = F.col("pick.window"), F.col("pick.gram"), F.col("pick.at")
@@ -70,7 +77,8 @@ def _benchmark_fingerprints(benchmark: DataFrame, window: int, gram: int) -> Dat
     )
     return (
         benchmark.select("item_id", _words())
-        .select("*", F.explode(picks).alias("pick"))
+        .transform(_row_per_pick, picks)
+        .where("pick IS NOT NULL")
         .select("item_id", *_fingerprint_with_context())
         .distinct()
     )
@@ -91,7 +99,7 @@ def _seeds(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFra
         docs.select(
             "doc_id", _words(), *named(row=F.monotonically_increasing_id(), text_key=digest("text"))
         )
-        .select("*", F.posexplode_outer(picks).alias("nth", "pick"))
+        .transform(_row_per_pick, picks)
         .select(
             "row",
             "doc_id",

@@ -6,9 +6,17 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
-from fieldlake.llm import queries
+from fieldlake.llm import decontamination, queries
 from fieldlake.llm.decontamination import decontaminate, find_contamination
-from tests.llm.corpora import DOCS, prose, same_rows, sample_folder, sample_rows, some_words
+from tests.llm.corpora import (
+    DOCS,
+    plan_of,
+    prose,
+    same_rows,
+    sample_folder,
+    sample_rows,
+    some_words,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -70,6 +78,17 @@ def test_odd_rows(spark):
     check(spark, docs, items)
 
 
+def test_the_words_of_a_text_are_not_copied_for_each_fingerprint_or_shuffled(spark, monkeypatch):
+    plans, stage = [], decontamination.stage
+    monkeypatch.setattr(decontamination, "stage", lambda it: plans.append(plan_of(it)) or stage(it))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    queries.benchmark_contamination(session, sample_folder())
+    assert all(re.search(r"\*\(\d+\) Generate", plan) for plan in plans)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plans[1]) == ["_groupingexpression"]
+    assert not re.search("Python|Arrow", "".join(plans))
+
+
 def test_empty_tables(spark):
     check(spark, [(1, "some words")], [])
     check(spark, [], [(1, "some words")])
