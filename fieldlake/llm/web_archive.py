@@ -222,7 +222,8 @@ class WebArchive:
         # The list is tiny beside the work that it stands for, so the tasks are counted out here.
         tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         uris = files.select(F.concat(F.lit(f"{self._root}/"), "file")).repartition(tasks)
-        return _read_files(uris)
+        # For the same reason Spark would take the records for small, and broadcast them.
+        return _read_files(uris).hint("merge")
 
     def records(self) -> DataFrame:
         """The original ``(page_id, header, payload)``, and what the files say about each.
