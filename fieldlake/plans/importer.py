@@ -149,14 +149,14 @@ def _preview(run: Run, records: DataFrame, catalog: DataFrame, stored: DataFrame
 
 
 def import_records(run: Run, records: DataFrame) -> None:
-    """Land the copies of the good records; report their preview, and only then upsert them."""
+    """Land the copies of the good records; commit their preview, and only then their upsert."""
     rows = accepted(records).drop("copy_stem", "copies")
 
     def report_preview(catalog: DataFrame, stored: DataFrame) -> None:
         run.report(_preview(run, rows, catalog, stored), "preview")
 
     run.together(
-        lambda: run.warehouse.upsert(rows, before_writing=report_preview),
+        lambda: run.warehouse.upsert(rows, before_commit=report_preview),
         lambda: run.land_documents(copy_lines(records), run.folder("lake", "copies")),
     )
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.concurrency import together
 from fieldlake.operators.latest import latest
 from fieldlake.operators.projection import union_all
 from fieldlake.sinks.versions import Versions
@@ -142,10 +143,13 @@ class KeyedTable:
         writer = dealt.sortWithinPartitions("bucket", *self._key).write
         writer.partitionBy("bucket").parquet(version, "append")
 
-    def put(self, rows: DataFrame) -> DataFrame:
-        """Store whole rows with distinct keys, all or none, and return them as stored."""
+    def put(self, rows: DataFrame, *first: Callable[[], object]) -> DataFrame:
+        """Store whole rows with distinct keys, all or none, and return them as stored.
+
+        The steps in ``first`` run beside the write, which counts only once they have succeeded.
+        """
         with self._versions.new() as version:
-            self._write(rows, version)
+            together(self._spark, lambda: self._write(rows, version), *first)
         written = self._load(self._schema(), [version])
         # A compaction that began before this write was marked may have missed it, and would hide
         # it.

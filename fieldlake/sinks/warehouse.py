@@ -13,7 +13,7 @@ import hashlib
 import posixpath
 import zlib
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,14 +149,15 @@ class Warehouse:
         self,
         records: DataFrame,
         unique: bool = False,
-        before_writing: Callable[[DataFrame, DataFrame], object] | None = None,
+        before_commit: Callable[[DataFrame, DataFrame], object] | None = None,
     ) -> None:
         """Apply ``(table_name, row_id, cells, position)`` records in the order of ``position``.
 
         A record overwrites the cells it names, also with null, and leaves the others. Empty text is
         stored as null, and records without an id are skipped. ``unique`` promises that no id occurs
-        twice in a table, which saves the shuffles that merge such records. ``before_writing`` is
-        called with the extended catalog and the stored rows that the records meet.
+        twice in a table, which saves the shuffles that merge such records. ``before_commit`` is
+        called with the extended catalog and the stored rows that the records meet; no row changes
+        until it has returned.
         """
         rows = records.where(F.col("row_id") != "")
         keys = rows.select(*ROW_KEY) if unique else rows.select(*ROW_KEY).distinct()
@@ -171,11 +172,11 @@ class Warehouse:
             self._spark, lambda: self.add_columns(records), lambda: self._look_up(keys), merged
         )
         catalog = self.catalog()
-        if before_writing:
-            before_writing(catalog, stored)
+        first = [partial(before_commit, catalog, stored)] if before_commit else []
         new = F.col("cells")
         changed = self._changed(rename_cells(rows, catalog), new, stored)
-        self._rows.put(changed.select(*ROW_KEY, cells.override("stored_cells", new).alias("cells")))
+        whole = cells.override("stored_cells", new).alias("cells")
+        self._rows.put(changed.select(*ROW_KEY, whole), *first)
 
     def upsert_typed(self, *frames: DataFrame) -> None:
         """Upsert frames of ``table_name``, a unique ``row_id`` and fixed columns, all or none."""

@@ -77,11 +77,11 @@ def files_below(folder):
 
 def stop_at(patch, folder):
     """Make writes to the keyed table in this folder fail, and spare those of background jobs."""
-    put = KeyedTable.put
+    write = KeyedTable._write
 
-    def put_or_stop(table, rows):
+    def write_or_stop(table, *arguments):
         if table._folder == str(folder):
             raise InterruptedError
-        return put(table, rows)
+        return write(table, *arguments)
 
-    patch.setattr(KeyedTable, "put", put_or_stop)
+    patch.setattr(KeyedTable, "_write", write_or_stop)

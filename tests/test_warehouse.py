@@ -50,16 +50,14 @@ def test_a_key_keeps_its_column_from_run_to_run_and_through_compaction(spark, wa
     ]
 
 
-def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, warehouse, monkeypatch):
-    def write_and_stop(table, rows):
-        with table._versions.new() as folder:
-            rows.write.parquet(folder)
-            raise InterruptedError
+def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, warehouse, tmp_path):
+    def stop(catalog, stored):
+        raise InterruptedError
 
     batch = records(spark, ("1", {"name": "new"}))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "put", write_and_stop)
-        warehouse.upsert(batch, unique=True)
+    with pytest.raises(InterruptedError):
+        warehouse.upsert(batch, unique=True, before_commit=stop)
+    assert list(tmp_path.glob("rows/*/*/*.parquet"))
     assert content(warehouse)[0]["name"] == "old"
     warehouse.upsert(batch, unique=True)
     assert content(warehouse) == [{"_id": "1", "name": "new", "size": "2"}]
