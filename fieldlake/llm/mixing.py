@@ -210,8 +210,10 @@ class Mix:
             .withColumn("block", F.explode(spanned))
         )
         block_start = F.col("block") * length - first
+        # Slots grow with the corpus, but compress so well that Spark would broadcast them.
+        slots = self._slots.drop("source").hint("merge")
         return (
-            packed.join(self._slots.drop("source"), ["source_no", "block"])
+            packed.join(slots, ["source_no", "block"])
             .select(
                 *("shard", "slot", "source", "epoch", "doc_id", "key", "copy"),
                 *named(
