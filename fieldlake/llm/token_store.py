@@ -71,6 +71,8 @@ def _write_segments(
                 "lengths": [np.diff(offsets) + 1],
             }
         )
+    # The worker stays for later tasks, and would keep its largest slice's memory beside theirs.
+    pa.default_memory_pool().release_unused()
 
 
 @contextmanager
