@@ -9,6 +9,7 @@ Below a store's folder::
 The index is written last, and a store exists once it does.
 """
 
+import gc
 import os
 import zlib
 from collections.abc import Iterator
@@ -52,6 +53,8 @@ class _Vocabulary:
 
     @cached_property
     def encoder(self) -> TextEncoder:
+        # The encoder of an earlier job may linger in reference cycles of its tasks.
+        gc.collect()
         return TextEncoder(self.tokenizer_json)
 
 
@@ -62,17 +65,19 @@ def _write_segments(
         ids, offsets = vocabulary.value.encoder.encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         name = write_attempt(folder, number, ".dac", [direct_codes.encode(ids)])
+        lengths = np.diff(offsets) + 1
+        # Given back now, or the worker would hold this slice's memory beside that of the next.
+        del ids
+        pa.default_memory_pool().release_unused()
         yield pa.record_batch(
             {
                 "number": [number],
                 "file": [name],
-                "n_tokens": [len(ids)],
+                "n_tokens": [lengths.sum()],
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                "lengths": [np.diff(offsets) + 1],
+                "lengths": [lengths],
             }
         )
-    # The worker stays for later tasks, and would keep its largest slice's memory beside theirs.
-    pa.default_memory_pool().release_unused()
 
 
 @contextmanager
