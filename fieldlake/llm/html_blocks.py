@@ -9,6 +9,12 @@ INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rt "
     "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
+# Within a paragraph, all other elements flow with its text: custom ones, formulas and the like.
+_BREAKING_TAGS = frozenset(
+    "address article aside blockquote button center dd details dialog div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre "
+    "section summary table tbody td tfoot th thead tr ul".split()
+)
 VOID_TAGS = frozenset("area base col embed hr input link meta param track".split())
 # Elements whose content is never shown as text of the page.
 UNSHOWN_TAGS = frozenset("iframe noscript script select style svg template textarea title".split())
@@ -29,11 +35,11 @@ REGION_WORDS = {
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags toc",
     "header": "banner header masthead topbar",
     "footer": "colophon contentinfo copyright foot footer legal",
-    "side": "aside complementary popular recommended related share side sidebar social widget",
+    "side": "aside complementary popular rail recommended related share side sidebar social widget",
     "notice": "alert alertdialog consent cookie cookies dialog gdpr modal notice popup",
     "advert": "ad ads advert advertisement advertising promo sponsor sponsored",
     "form": "button form label login newsletter search signup subscribe",
-    "comments": "comment comments discussion replies reply respond responses",
+    "comments": "comment comments discussion replies reply respond responses thread",
     "byline": "author byline dateline meta",
 }
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
@@ -125,6 +131,8 @@ class Page(HTMLParser):
         if tag in UNSHOWN_TAGS:
             self._unshown = tag
             return
+        if self._open[-1][0].tag == "p" and tag not in _BREAKING_TAGS:
+            return
         self._end_block()
         if tag in VOID_TAGS:
             return
@@ -151,7 +159,7 @@ class Page(HTMLParser):
             self._unshown = None if tag == self._unshown else self._unshown
         elif tag == "a":
             self._link_depth = 0
-        elif tag not in INLINE_TAGS:
+        elif self._open_tags[tag] or tag == "p":
             self._end_block()
             while self._open_tags[tag] and self._close() != tag:
                 pass

@@ -12,6 +12,7 @@ _TEXT_TAGS = frozenset(
 )
 _CONTENT_TAGS = _TEXT_TAGS | {"article", "main", "section"}
 _FRAME_TAGS = frozenset("aside footer form header nav".split())
+_HEADLINE_REGIONS = frozenset(("form", "header", "main"))
 _ASIDE = "region=any-but-main"
 _SENTENCE_ENDS = '.!?…"”»。'
 
@@ -22,9 +23,7 @@ class _Outline:
     def __init__(self, page: Page):
         blocks = self.blocks = page.blocks
         self._plain_before = list(accumulate((block.plain_chars for block in blocks), initial=0))
-        titles = [at for at, it in enumerate(blocks) if it.element.tag == "h1" and it.plain_chars]
-        below = {at: self._plain(at, end) for at, end in pairwise([*titles, len(blocks)])}
-        self.headline = max(below, key=below.get, default=None)
+        self.headline = self._leading_title(page)
 
         self.ancestry: dict[Element | None, frozenset[str]] = {None: frozenset()}
         self.box_of: dict[Element, Element] = {}
@@ -38,12 +37,41 @@ class _Outline:
             if _ASIDE not in self.ancestry[block.element]:
                 held[self.box_of[block.element]] += block.plain_chars
         self.fullest = max(held, key=held.get, default=page.elements[0])
+        self.headline = self._own_title(self.headline)
         story = self.fullest if self.headline is None else blocks[self.headline].element.parent
         enough = held.total() / 5
         while story.tag not in ("", "article") and self._plain(story.first, story.end) < enough:
             story = story.parent
         self.story = story
 
+    def _leading_title(self, page: Page) -> int | None:
+        """The ``h1`` with the most text below it, if possible outside comments and sidebars."""
+        apart = {None: frozenset()}
+        for element in page.elements:
+            around = apart[element.parent] | element.regions - _HEADLINE_REGIONS
+            apart[element] = around & {"comments"} if "main" in element.regions else around
+        blocks = self.blocks
+        titles = [at for at, it in enumerate(blocks) if it.element.tag == "h1" and it.plain_chars]
+        merit = {
+            at: (not apart[blocks[at].element], self._plain(at, end))
+            for at, end in pairwise([*titles, len(blocks)])
+        }
+        return max(merit, key=merit.get, default=None)
+
+    def _own_title(self, title: int | None) -> int | None:
+        """``title``, or if that only names the site, the lesser heading atop the fullest box."""
+        first = self.fullest.first
+        atop = range(max(first - 1, 0), min(first + 1, len(self.blocks)))
+        heading = next((at for at in atop if self.blocks[at].element.tag in ("h2", "h3")), None)
+        if heading is None or title is None:
+            return heading if title is None else title
+        ancestry = self.ancestry[self.blocks[title].element]
+        if title > heading or "in=article" in ancestry:
+            return title
+        in_masthead = "region=header" in ancestry and "region=main" not in ancestry
+        above_menu = any(it.linked_chars > it.plain_chars for it in self.blocks[title:heading])
+        return heading if in_masthead or above_menu else title
+
     def _plain(self, first: int, end: int) -> int:
         return self._plain_before[end] - self._plain_before[first]
 
@@ -78,7 +106,7 @@ class _Outline:
 def _features(at: int, block: Block, outline: _Outline) -> list[str]:
     element, text, headline = block.element, block.text, outline.headline
     box, in_story = outline.box_of[element], at in outline.story
-    kind = "h1" if element.tag == "h1" else "text" if element.tag in _TEXT_TAGS else "bare"
+    kind = "title" if at == headline else "text" if element.tag in _TEXT_TAGS else "bare"
     links = min(3 * block.linked_chars // len(text), 2)
     opening = outline.blocks[box.first]
     return [

@@ -73,7 +73,8 @@ class _Layout:
         return f'<{tag} class="{self._draw.choice(REGION_WORDS[region].split())}">{inner}</{tag}>'
 
     def _heading(self) -> str:
-        return "<h{0}>{1}</h{0}>".format(self._draw.randint(2, 4), self._phrase(1, 3))
+        (level,) = self._draw.choices((1, 2, 3, 4), (1, 4, 4, 4))
+        return f"<h{level}>{self._phrase(1, 3)}</h{level}>"
 
     def _links(self, most_words: int = 2) -> str:
         if self._draw.random() < 0.35:
@@ -173,7 +174,8 @@ class _Layout:
             return self._box("byline", f"{self._link()} {self._phrase(1, 3)}")
 
         title = self._phrase(2, 12) + self._sometimes(0.2, lambda: ".")
-        top = self._sometimes(0.7, lambda: f"<h1 data-content>{title}</h1>")
+        tag = self._draw.choice(("h1", "h1", "h1", "h2"))
+        top = self._sometimes(0.8, lambda: f"<{tag} data-content>{title}</{tag}>")
         top += self._sometimes(0.2, byline)
         if self._draw.random() < 0.15:
             top = self._box("header", top)

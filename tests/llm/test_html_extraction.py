@@ -37,6 +37,7 @@ LINKS = "<ul><li><a href='/'>Home</a><li><a href='/n'>News</a><li><a href='/w'>W
 COMMENT = "<div><b>reader7</b><p>We lost our boat in this flood and nobody came by.</p></div>"
 WITH_ASIDE = BODY.replace("INSERT", "<aside><p>Also read our guide to wells.</p></aside>")
 WITH_ADVERT = BODY.replace("INSERT", "<div class='ad-slot'>Boots at half price.</div>")
+LESSER_TITLE = BODY.replace("INSERT", "").replace("h1>", "h2>")
 LAYOUTS = {
     "tags": f"""<header><h1>Valley Post</h1><nav>{LINKS}</nav></header>
         <div role=dialog><p>We use cookies to make this site work.</p><button>OK</button></div>
@@ -50,6 +51,12 @@ LAYOUTS = {
     "no hints": f"""<div>{LINKS}</div><div><div>{BODY.replace("INSERT", "")}</div>
         <div><h3>More</h3>{LINKS}</div></div>
         <div>&copy; Valley Post | <a href=/i>Imprint</a></div>""",
+    "site name as the top heading": f"""<div id=header><h1>Valley Post</h1></div>
+        <div id=content>{LESSER_TITLE}</div><div id=footer>Imprint.</div>""",
+    "site name without hints": f"""<div><h1>Valley Post</h1></div><div>{LINKS}</div>
+        <div>{LESSER_TITLE}</div><div>&copy; Valley Post</div>""",
+    "comments under a top heading": f"""<article>{WITH_ASIDE}</article>
+        <section class=comments><h1>Your views</h1>{COMMENT * 30}</section>""",
 }
 
 
@@ -105,6 +112,7 @@ def test_viterbi_and_marginals_equal_trying_every_labelling():
         ("a<div title='>'>b</span></div></div>c&d>e < f", ["a", "b", "c&d>e < f"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><![odd]>d<hr>e<a href='cut", list("abcde")),
         ("<svg><text>a</text></svg><select><option>b</select><P>c\t\n d</P>", ["c d"]),
+        ("<p>a <x-term>b</x-term> <math><mi>c</mi></math>.</p><x-box>d</x-box>", ["a b c.", "d"]),
     ],
 )
 def test_blocks(page, blocks):
