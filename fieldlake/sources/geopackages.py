@@ -58,6 +58,11 @@ def _geometry(blob: bytes | None) -> dict | None:
     return _well_known_binary(io.BytesIO(blob[8 + _ENVELOPE_BYTES[blob[3] >> 1 & 0b111] :]))
 
 
+def _property(value: object, declared_type: str) -> object:
+    """SQLite keeps booleans as 0 and 1; only the column's declaration tells them from numbers."""
+    return bool(value) if declared_type.upper() == "BOOLEAN" and value in (0, 1) else value
+
+
 def _features(package: bytes) -> Iterator[tuple[dict, dict]]:
     """Geometry and properties of every feature that has a geometry, layer by layer."""
     with open_sqlite(package) as file:
@@ -67,11 +72,15 @@ def _features(package: bytes) -> Iterator[tuple[dict, dict]]:
                ORDER BY table_name"""
         )
         for layer, geometry_column in layers.fetchall():
-            listed = file.execute("SELECT name FROM pragma_table_info(?) WHERE NOT pk", [layer])
-            names = [name for (name,) in listed if name.lower() != geometry_column.lower()]
+            columns = file.execute(
+                """SELECT name, type FROM pragma_table_info(?)
+                   WHERE NOT pk AND name != ? COLLATE NOCASE""",
+                [layer, geometry_column],
+            ).fetchall()
             for row in table_rows(file, layer):
                 if geometry := _geometry(row[geometry_column]):
-                    yield geometry, {name: row[name] for name in names} | {LAYER_COLUMN: layer}
+                    properties = {name: _property(row[name], kind) for name, kind in columns}
+                    yield geometry, properties | {LAYER_COLUMN: layer}
 
 
 def _feature_texts(package: bytes | None) -> Iterator[tuple]:

@@ -129,6 +129,22 @@ def geopackage():
         return file.serialize()
 
 
+def test_geopackage_booleans_are_told_from_numbers(spark, tmp_path):
+    with closing(sqlite3.connect(":memory:")) as file:
+        file.deserialize(geopackage())
+        file.executescript(
+            """ALTER TABLE trails ADD open BOOLEAN DEFAULT 1;
+               ALTER TABLE trails ADD paved boolean DEFAULT 0;
+               ALTER TABLE trails ADD signed BOOLEAN;
+               ALTER TABLE trails ADD bridges INTEGER DEFAULT 1;"""
+        )
+        files = [("trails.gpkg", base64.b64encode(file.serialize()).decode())]
+    rows, _, _ = run_import(binary_layer_import, spark, tmp_path, files)
+    properties = json.loads(rows[0][3], parse_int=str)
+    found = [properties.get(name) for name in ("open", "paved", "signed", "bridges")]
+    assert found == [True, False, None, "1"]
+
+
 def test_shapefiles_and_geopackages(spark, tmp_path):
     main = shapes(
         parted_shape(5, CLOCKWISE, HOLE, CLOCKWISE), bytes(4), bytes(4), parted_shape(3, HOLE)
