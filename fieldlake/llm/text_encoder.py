@@ -10,7 +10,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from fieldlake.llm.batches import bytes_and_offsets, distinct_pieces, offsets_of
 
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 19
 _WORDS_PER_CALL = 128
 
 

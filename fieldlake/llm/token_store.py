@@ -36,6 +36,8 @@ from fieldlake.storage import Location
 from fieldlake.task_io import open_file
 
 SEGMENT_TEXT_BYTES = 8 << 20
+# Encoding needs about ten times a text's size in memory, so a segment is encoded in slices.
+_SLICE_BYTES = 2 << 20
 # Positions find their files by an equi-join on pages of this many tokens.
 _PAGE_TOKENS = 1 << 20
 
@@ -58,17 +60,24 @@ class _Vocabulary:
         return TextEncoder(self.tokenizer_json)
 
 
+def _encode(encoder: TextEncoder, end_id: int, docs: pa.RecordBatch) -> tuple[bytes, np.ndarray]:
+    """The segment for these documents, and the number of ids of each."""
+    parts, lengths = [], []
+    for batch in slices([docs], "text", _SLICE_BYTES):
+        ids, offsets = encoder.encode(batch["text"])
+        parts.append(np.insert(ids, offsets[1:], end_id))
+        lengths.append(np.diff(offsets) + 1)
+        # Given back now, or the worker would hold this slice's memory beside that of the next.
+        pa.default_memory_pool().release_unused()
+    return direct_codes.encode(np.concatenate(parts)), np.concatenate(lengths)
+
+
 def _write_segments(
     folder: str, vocabulary: Broadcast, end_id: int, text_bytes: int, batches: Batches
 ) -> Batches:
     for number, batch in enumerate(slices(batches, "text", text_bytes)):
-        ids, offsets = vocabulary.value.encoder.encode(batch["text"])
-        ids = np.insert(ids, offsets[1:], end_id)
-        name = write_attempt(folder, number, ".dac", [direct_codes.encode(ids)])
-        lengths = np.diff(offsets) + 1
-        # Given back now, or the worker would hold this slice's memory beside that of the next.
-        del ids
-        pa.default_memory_pool().release_unused()
+        segment, lengths = _encode(vocabulary.value.encoder, end_id, batch)
+        name = write_attempt(folder, number, ".dac", [segment])
         yield pa.record_batch(
             {
                 "number": [number],
