@@ -164,7 +164,7 @@ def _probes(index: DataFrame) -> DataFrame:
                 first_cost=F.sum(first),
                 second_cost=F.sum(second),
                 first_lists=F.collect_list(F.when(first > 0, F.col("list"))),
-                second_lists=F.collect_list(F.when(second > 0, F.col("list"))),
+                second_lists=F.collect_list(F.when(second > 0, F.bitwise_not("list"))),
             )
         )
     )

@@ -60,13 +60,25 @@ def tangled_corpus(seed):
     return [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
 
 
+def small_families(seed):
+    """Unrelated pairs, trios and larger families, each copy edited from any earlier member."""
+    draw, texts = random.Random(seed), []
+    for members in [2, 3, 3, 4, 5, 6] * 50:
+        family = [some_words(draw, draw.choice((4, 8, 15, 30, 45, 60, 90)))]
+        while len(family) < members:
+            family.append(edited(draw, draw.choice(family), draw.randint(1, 3)))
+        texts += family
+    return [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+
+
 def components_of(join):
     return join.components().select("doc_id", "n_shingles", "component_id")
 
 
+@pytest.mark.parametrize("corpus", [tangled_corpus, small_families])
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (1, 50)])
-def test_pairs_and_components_equal_comparing_everything(spark, width, percent):
-    rows = tangled_corpus(seed=percent)
+def test_pairs_and_components_equal_comparing_everything(spark, corpus, width, percent):
+    rows = corpus(seed=percent)
     join = JaccardJoin(spark.createDataFrame(rows, DOCS), Similarity(width, percent), 2000)
     same_rows(components_of(join), all_components(rows, width, percent))
 
@@ -77,6 +89,21 @@ def test_pairs_and_components_equal_comparing_everything(spark, width, percent):
     assert set(found) == {pair for pair in expected if len(pair) == 2}
 
 
+@pytest.mark.parametrize(
+    "spans",
+    [
+        [(6300, 6323), (6302, 6322)],
+        [(6300, 6323), (6302, 6322), (6303, 6324)],
+        [(6701, 6724), (6701, 6723), (6700, 6721)],
+    ],
+    ids=["pair", "pair beside a near miss", "chain"],
+)
+def test_partners_meet_through_segments_that_differ_by_one_shingle(spark, spans):
+    rows = list(enumerate(" ".join(f"n{at}" for at in range(*span)) for span in spans))
+    join = JaccardJoin(spark.createDataFrame(rows, DOCS), Similarity(4, 85))
+    same_rows(components_of(join), all_components(rows, 4, 85))
+
+
 @pytest.mark.parametrize("percent", [30, 50, 80, 85, 99, 100])
 def test_partners_share_a_band_in_which_both_spend_enough(percent):
     similarity = Similarity(percent=percent)
