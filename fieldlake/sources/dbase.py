@@ -8,6 +8,7 @@ from fieldlake.functions.expressions import is_true, let, look_up, named
 from fieldlake.functions.text import empty_to_null
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import compute_once, explode_numbered
+from fieldlake.sources.layer_records import spread
 
 # The file's header and each field's description take this many bytes.
 _ENTRY_BYTES = 32
@@ -94,11 +95,13 @@ def read_dbase(tables: DataFrame) -> DataFrame:
     live = F.filter(rows, lambda row: _bytes(row["value"], 0, 1) != F.lit(b"*"))
     described = checked.withColumn("fields", F.when(usable, _fields(table)))
     filled = F.filter(F.transform("fields", _cell), lambda it: it["entry"]["value"].isNotNull())
+    keys = tables.drop("table", "encoding").columns
+    raw = explode_numbered(described, live, "row_no", "row", outer=True).drop("table")
     return (
-        explode_numbered(described, live, "row_no", "row", outer=True)
+        spread(raw, keys, "row_no")
         .withColumn("filled", filled)
         .select(
-            *tables.drop("table", "encoding").columns,
+            *keys,
             "records",
             "row_no",
             "fault",

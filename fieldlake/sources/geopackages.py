@@ -6,13 +6,17 @@ import sqlite3
 import struct
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions import cells, json_nodes
+from fieldlake.operators.faults import accepted, flag, rejected
+from fieldlake.operators.ordered import with_offset
+from fieldlake.operators.projection import compute_once, union_all
 from fieldlake.operators.row_streams import expand_rows
-from fieldlake.sources.geojson import feature_columns
+from fieldlake.sources.layer_records import FILE_KEYS, RANGE_BITS, decode_shapes
 from fieldlake.sources.sqlite_files import open_sqlite, table_rows
+from fieldlake.storage import stage
 
 LAYER_COLUMN = "__geopackage_layer"
 
@@ -52,19 +56,14 @@ def _well_known_binary(stream: io.BytesIO) -> dict:
     return {"type": kind, "coordinates": [member["coordinates"] for member in members]}
 
 
-def _geometry(blob: bytes | None) -> dict | None:
-    if blob is None or blob[3] & _EMPTY_FLAG:
+def _geometry(blob: bytes) -> dict | None:
+    if blob[3] & _EMPTY_FLAG:
         return None
     return _well_known_binary(io.BytesIO(blob[8 + _ENVELOPE_BYTES[blob[3] >> 1 & 0b111] :]))
 
 
-def _property(value: object, declared_type: str) -> object:
-    """SQLite keeps booleans as 0 and 1; only the column's declaration tells them from numbers."""
-    return bool(value) if declared_type.upper() == "BOOLEAN" and value in (0, 1) else value
-
-
-def _features(package: bytes) -> Iterator[tuple[dict, dict]]:
-    """Geometry and properties of every feature that has a geometry, layer by layer."""
+def _rows(package: bytes) -> Iterator[tuple[bytes, dict, list[str]]]:
+    """Shape, stored values and boolean columns of every row that has a shape, layer by layer."""
     with open_sqlite(package) as file:
         layers = file.execute(
             """SELECT table_name, column_name FROM gpkg_geometry_columns
@@ -77,29 +76,51 @@ def _features(package: bytes) -> Iterator[tuple[dict, dict]]:
                    WHERE NOT pk AND name != ? COLLATE NOCASE""",
                 [layer, geometry_column],
             ).fetchall()
+            booleans = [name for name, kind in columns if kind.upper() == "BOOLEAN"]
             for row in table_rows(file, layer):
-                if geometry := _geometry(row[geometry_column]):
-                    properties = {name: _property(row[name], kind) for name, kind in columns}
-                    yield geometry, properties | {LAYER_COLUMN: layer}
+                if isinstance(shape := row[geometry_column], bytes):
+                    values = {name: row[name] for name, _ in columns}
+                    yield shape, values | {LAYER_COLUMN: layer}, booleans
+                elif shape is not None:
+                    raise ValueError("not a geometry")
 
 
-def _feature_texts(package: bytes | None) -> Iterator[tuple]:
+def _records(package: bytes | None) -> Iterator[tuple]:
     try:
-        for number, (geometry, properties) in enumerate(_features(package or b""), 1):
-            feature = {"geometry": geometry, "properties": properties}
-            yield number, json.dumps(feature, default=bytes.hex, allow_nan=False), None
-    except (sqlite3.Error, struct.error, LookupError, RecursionError, TypeError, ValueError):
-        yield None, None, "malformed"
+        for number, (shape, values, booleans) in enumerate(_rows(package or b""), 1):
+            yield number, shape, json.dumps(values, default=bytes.hex), booleans, None
+    except (sqlite3.Error, LookupError, TypeError, ValueError):
+        yield None, None, None, None, "malformed"
+
+
+def _typed(name: Column, node: Column) -> Column:
+    """SQLite keeps booleans as 0 and 1; only the column's declaration tells them from numbers."""
+    is_boolean = node.isin("0", "1") & F.array_contains("booleans", name)
+    return F.when(is_boolean, (node == "1").cast("string")).otherwise(node)
 
 
 def read_geopackages(packages: DataFrame) -> DataFrame:
-    """Features by ``row_no``, and faults, per ``file_id`` and ``member_no`` of each ``content``."""
-    files = packages.select("file_id", "member_no", "content")
-    found = "row_no int, feature string, fault string"
-    return (
-        expand_rows(files, _feature_texts, ["content"], found, dropped=["content"])
-        .withColumn("feature", json_nodes.members(json_nodes.parse("feature")))
-        .withColumns(feature_columns(F.col("feature")))
-        .withColumn("properties", cells.non_null("properties"))
-        .drop("feature", "feature_id")
+    """Features by ``row_no``, and faults, per ``file_id`` and ``member_no`` of each ``content``.
+
+    Rows whose geometry is null or empty are no features, and take no number.
+    """
+    files = packages.select(*FILE_KEYS, "content")
+    found = "record_no bigint, shape binary, stored string, booleans array<string>, fault string"
+    records = expand_rows(files, _records, ["content"], found, dropped=["content"])
+    typed = compute_once(
+        decode_shapes(records, _geometry),
+        nodes=F.transform_values(json_nodes.members(json_nodes.parse("stored")), _typed),
+    )
+    placed = F.col("geometry").isNotNull()
+    # Values fail to parse if one of them is infinite, which JSON cannot express.
+    decoded = stage(
+        flag(typed, malformed=placed & F.col("nodes").isNull())
+        .withColumn("properties", cells.non_null(json_nodes.texts("nodes")))
+        .withColumn("literals", json_nodes.literals("nodes"))
+        .drop("stored", "booleans", "nodes")
+    )
+    counted = accepted(decoded).where(placed).withColumn("rows", F.lit(1))
+    features = with_offset(counted, FILE_KEYS, "record_no", "rows", RANGE_BITS).select(
+        *FILE_KEYS, (F.col("offset") + 1).alias("row_no"), "geometry", "properties", "literals"
     )
+    return union_all([features, rejected(decoded).select(*FILE_KEYS, "fault")])

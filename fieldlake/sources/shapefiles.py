@@ -1,6 +1,5 @@
 """Shapefiles: the shapes of the ``.shp`` part, joined by position to the ``.dbf`` part's rows."""
 
-import json
 import struct
 from collections.abc import Iterator
 
@@ -8,15 +7,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions import geo, json_nodes
 from fieldlake.functions.text import has_ending
 from fieldlake.operators.faults import accepted, flag, rejected
 from fieldlake.operators.projection import union_all
 from fieldlake.operators.row_streams import expand_rows
 from fieldlake.sources.dbase import read_dbase
+from fieldlake.sources.layer_records import FILE_KEYS, decode_shapes
 from fieldlake.storage import stage
 
-_LAYER = ["file_id", "member_no"]
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
 
@@ -61,19 +59,16 @@ def _geometry(record: bytes) -> dict | None:
     return {"type": f"Multi{kind}", "coordinates": members}
 
 
-def _shapes(content: bytes | None) -> Iterator[tuple]:
+def _records(content: bytes | None) -> Iterator[tuple]:
     try:
         if struct.unpack_from(">i", content or b"") != (_FILE_CODE,):
             raise ValueError("not a shapefile")
         start, number = _HEADER_BYTES, 1
         while start < len(content):
             end = start + 8 + 2 * struct.unpack_from(">I", content, start + 4)[0]
-            geometry = _geometry(content[start + 8 : end])
-            yield number, end >= len(content), geometry and json.dumps(
-                geometry, allow_nan=False
-            ), None
+            yield number, end >= len(content), content[start + 8 : end], None
             start, number = end, number + 1
-    except (struct.error, LookupError, ValueError):
+    except (struct.error, ValueError):
         yield None, None, None, "malformed"
 
 
@@ -85,24 +80,23 @@ def read_shapefiles(parts: DataFrame) -> DataFrame:
 
     def sidecar(ending: str, name: str) -> DataFrame:
         files = parts.where(has_ending("path", ending)).groupBy("layer_path")
-        return files.agg(F.max_by("content", F.struct(*_LAYER)).alias(name))
+        return files.agg(F.max_by("content", F.struct(*FILE_KEYS)).alias(name))
 
     mains = parts.where(has_ending("path", "shp"))
-    found = "record_no bigint, is_last boolean, shape string, fault string"
-    shapes = stage(
-        expand_rows(mains.select(*_LAYER, "content"), _shapes, ["content"], found, ["content"])
-    )
+    files = mains.select(*FILE_KEYS, "content")
+    found = "record_no bigint, is_last boolean, shape binary, fault string"
+    records = expand_rows(files, _records, ["content"], found, dropped=["content"])
+    shapes = stage(decode_shapes(records, _geometry))
     rows = read_dbase(
         mains.join(sidecar("dbf", "table"), "layer_path", "left")
         .join(sidecar("cpg", "encoding"), "layer_path", "left")
-        .select(*_LAYER, "table", F.col("encoding").cast("string"))
+        .select(*FILE_KEYS, "table", F.col("encoding").cast("string"))
     )
     in_step = F.col("is_last").eqNullSafe(F.col("record_no") == F.col("records"))
-    features = flag(rows.join(accepted(shapes), [*_LAYER, "record_no"], "left"), malformed=~in_step)
-    geometry = geo.geometry_from_node(json_nodes.parse("shape")).alias("geometry")
+    features = flag(rows.join(accepted(shapes), [*FILE_KEYS, "record_no"], "left"), malformed=~in_step)
     return union_all(
         [
-            features.select(*_LAYER, "row_no", geometry, "properties", "literals", "fault"),
-            rejected(shapes).select(*_LAYER, "fault"),
+            features.select(*FILE_KEYS, "row_no", "geometry", "properties", "literals", "fault"),
+            rejected(shapes).select(*FILE_KEYS, "fault"),
         ]
     )

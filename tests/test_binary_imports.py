@@ -6,8 +6,12 @@ import sqlite3
 import struct
 from contextlib import closing
 
+import pytest
+from pyspark import TaskContext
+
 from fieldlake.plans.binary_imports import binary_layer_import, spreadsheet_import
 from fieldlake.run import Run
+from fieldlake.sources import geopackages, shapefiles
 from tests.awkward_rows import zipped
 from tests.support import land, written_rows
 
@@ -195,3 +199,52 @@ def test_shapefiles_and_geopackages(spark, tmp_path):
         (5, 8, 11), "malformed"
     )
     assert stored.count() == 4
+
+
+def point_blob(x, flags=1):
+    return b"GP\0" + struct.pack("<B4xBI2d", flags, 1, 1, x, 0)
+
+
+def wells(rows):
+    with closing(sqlite3.connect(":memory:")) as file:
+        file.executescript(
+            """CREATE TABLE gpkg_geometry_columns (table_name, column_name);
+               INSERT INTO gpkg_geometry_columns VALUES ('wells', 'geom');
+               CREATE TABLE wells (fid INTEGER PRIMARY KEY, geom, depth);"""
+        )
+        file.executemany("INSERT INTO wells VALUES (NULL, ?, ?)", rows)
+        file.commit()
+        return file.serialize()
+
+
+@pytest.mark.parametrize("ending", ["gpkg", "shp"])
+def test_one_large_file_is_decoded_by_several_tasks(spark, monkeypatch, ending):
+    def task_as_point(_):
+        return {"type": "Point", "coordinates": [TaskContext.get().partitionId(), 0]}
+
+    if ending == "gpkg":
+        module, read = geopackages, geopackages.read_geopackages
+        files = {"a.gpkg": wells([(point_blob(0), 1)] * 3000)}
+    else:
+        module, read = shapefiles, shapefiles.read_shapefiles
+        files = {"a.shp": shapes(*[bytes(4)] * 3000), "a.dbf": attribute_table(*[b" " * 19] * 3000)}
+    monkeypatch.setattr(module, "_geometry", task_as_point)
+    parts = spark.createDataFrame(
+        [(1, 0, "a", *file) for file in files.items()],
+        "file_id long, member_no int, layer_path string, path string, content binary",
+    )
+    shares = [row["count"] for row in read(parts).groupBy("geometry").count().collect()]
+    assert sum(shares) == 3000 and len(shares) > 1
+
+
+def test_numbers_and_faults_span_all_ranges_of_a_geopackage(spark, tmp_path):
+    empty, infinite = point_blob(0, flags=0b10001), float("inf")
+    good = [((point_blob(at), None, empty)[at % 3], at) for at in range(1500)]
+    # Made-up last rows; all but the first are corrupt on purpose.
+    lasts = [(empty, infinite), (point_blob(0)[:-4], 1), (7, 1), (point_blob(0), infinite)]
+    files = [("a.gpkg", base64.b64encode(wells([*good, it])).decode()) for it in lasts]
+    rows, faults, _ = run_import(binary_layer_import, spark, tmp_path, files)
+    assert [
+        (*it[:2], json.loads(it[2])["coordinates"], json.loads(it[3])["depth"]) for it in rows
+    ] == [(1, number, [at, 0], at) for number, at in enumerate(range(0, 1500, 3), 1)]
+    assert faults == dict.fromkeys((2, 3, 4), "malformed")
