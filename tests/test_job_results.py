@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-import fieldlake
+from fieldlake import plans, streaming
 from fieldlake.cli import find_jobs
 from fieldlake.sources.landing import SCHEMAS
 from tests.awkward_rows import SPELLINGS
@@ -24,7 +24,11 @@ from tests.models import (
 )
 from tests.support import assert_same_rows
 
-SQL = {file.stem: file for file in sorted(Path(fieldlake.__file__).parent.glob("*/*.sql"))}
+SQL = {
+    file.stem: file
+    for package in (plans, streaming)
+    for file in sorted(Path(package.__file__).parent.glob("*.sql"))
+}
 MODELS = {
     name: getattr(module, name)
     for name in find_jobs()
