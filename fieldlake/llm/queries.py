@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.expressions import named
-from fieldlake.llm import decontamination, html_extraction, quality, url_filter
-from fieldlake.llm.frames import read_table
+from fieldlake.llm import decontamination, html_extraction, quality, spelling, url_filter, whitening
+from fieldlake.llm.frames import WORD, or_empty, read_table
 from fieldlake.llm.jaccard_join import JaccardJoin
 from fieldlake.llm.mixing import Mix, Recipe
 from fieldlake.llm.shingles import Similarity
+from fieldlake.llm.substring_dedup import remove_repeats
 from fieldlake.llm.token_counts import UnigramModel, count_tokens
 from fieldlake.llm.token_store import TokenStore, tokenizer_file
 from fieldlake.llm.web_archive import WebArchive, response_records
@@ -113,3 +114,26 @@ def archived_pages(spark: SparkSession, folder: str, destination: str | None = N
     return archive.records().select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents' vocabulary, with the commoner spelling that it goes under."""
+    return spelling.group_variants(spelling.letter_runs(read_table(spark, folder, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as its 32 leading components, each scaled to unit variance."""
+    vectors = read_table(spark, folder, "embeddings")
+    return whitening.whiten(vectors, whitening.fit(vectors)).select("vec_id", "whitened")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in repeated 35-word windows, and the rest's digest."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents"), window=35)
+    kept = F.regexp_extract_all(or_empty("kept_text"), F.lit(WORD), 0).alias("kept")
+    return cleaned.select("doc_id", "n_removed", kept).select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    )
