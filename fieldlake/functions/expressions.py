@@ -12,6 +12,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted_name(name: str) -> str:
+    """Any text as one name in Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(**columns: ColumnOrName) -> list[Column]:
     """The columns under the given names, to unpack into ``select``, ``agg`` or ``struct``."""
     return [as_column(column).alias(name) for name, column in columns.items()]

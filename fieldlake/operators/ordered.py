@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldlake.functions.expressions import ColumnOrName
+from fieldlake.storage import stage
+
 # A block spans about a million order values, so a key with 10^12 rows has about a million blocks.
 BLOCK_BITS = 20
 
@@ -49,3 +52,28 @@ def with_offset(
     through_row = F.sum(size).over(Window.partitionBy(*keys, "_block").orderBy(order))
     offset = F.col("_start") + through_row - F.col(size)
     return blocks.join(starts, [*keys, "_block"]).select(*frame.columns, offset.alias("offset"))
+
+
+def with_place(frame: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Add ``place``: a unique whole number, with gaps, that rises with the order. It is staged."""
+    return stage(frame.orderBy(*order).withColumn("place", F.monotonically_increasing_id()))
+
+
+def occupied_ranges(ranges: DataFrame, keys: DataFrame) -> DataFrame:
+    """The other columns of the distinct ranges that hold a key, from ``low`` to ``high`` inclusive.
+
+    Both ends are structs with the columns of ``keys``. Keys and ends are sorted into one line, and
+    a range is occupied if more keys lie before its end than before its start. However the ranges
+    overlap, no key is compared with each of them.
+    """
+    names, label = keys.columns, F.struct(*ranges.drop("low", "high").columns).alias("range")
+
+    def end(name: str, turn: int) -> DataFrame:
+        key = (F.col(name)[it].alias(it) for it in names)
+        return ranges.select(*key, label, F.lit(turn).alias("turn"))
+
+    marks = end("low", 0).union(end("high", 2)).unionByName(keys.withColumn("turn", F.lit(1)), True)
+    in_line = with_place(marks, *names, "turn").selectExpr("place", "range", "turn % 2 AS keys")
+    ends = with_offset(in_line, [], "place", "keys").where("range IS NOT NULL")
+    passed = ends.groupBy("range").agg((F.max("offset") - F.min("offset")).alias("keys"))
+    return passed.where("keys > 0").select("range.*")

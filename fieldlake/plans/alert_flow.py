@@ -24,6 +24,7 @@ from fieldlake.plans.change_alerts import (
     PROVIDER,
     alert_rows,
     feature_statistics,
+    in_table,
     quarantine_features,
     typed_features,
 )
@@ -113,7 +114,7 @@ def alert_download_post_notify(
 
     notifications, alerts, *_ = run.together(
         queue_notifications,
-        lambda: stage(alert_rows(features, provider).withColumn("table_name", F.lit(table))),
+        lambda: stage(in_table(alert_rows(features, provider), table)),
         lambda: mirror.copy(objects),
         lambda: quarantine_features(run, features),
         lambda: run.quarantine(history.drop("typed"), name="history"),

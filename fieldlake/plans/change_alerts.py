@@ -15,6 +15,7 @@ from fieldlake.operators.faults import accepted, flag
 from fieldlake.operators.latest import latest
 from fieldlake.plans.alert_sync import changed_objects, recent_objects, with_content
 from fieldlake.run import Run
+from fieldlake.sinks.warehouse import FILED_UNDER
 from fieldlake.sources.alert_files import read_alert_features
 from fieldlake.sources.landing import Landing, Source
 from fieldlake.storage import stage
@@ -90,6 +91,15 @@ def alert_rows(features: DataFrame, provider: str = PROVIDER) -> DataFrame:
     )
 
 
+def in_table(rows: DataFrame, table: str) -> DataFrame:
+    """The ``alert_rows`` as the warehouse takes them, filed under the month of their detection."""
+    year, month = to_integer("year_detec", "int"), to_integer("month_detec", "int")
+    first_day = F.when(
+        year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1))
+    )
+    return rows.withColumns({"table_name": F.lit(table), FILED_UNDER: first_day})
+
+
 def quarantine_features(run: Run, features: DataFrame) -> DataFrame:
     return run.quarantine(features, "object_path", "feature_no", "bad_field", "source_text")
 
@@ -143,7 +153,7 @@ def change_alerts_load(
 
     def load() -> DataFrame:
         rows = stage(alert_rows(features, provider))
-        run.warehouse.upsert_typed(rows.withColumn("table_name", F.lit(table)))
+        run.warehouse.upsert_typed(in_table(rows, table))
         return rows
 
     return run.together(load, lambda: quarantine_features(run, features))[0]

@@ -27,7 +27,7 @@ from fieldlake.sinks.files import write_files
 from fieldlake.sinks.keyed_table import KeyedTable
 from fieldlake.sinks.lines import write_geojson, write_lines
 from fieldlake.sinks.versions import Versions
-from fieldlake.sinks.warehouse import Warehouse
+from fieldlake.sinks.warehouse import FILED_UNDER, Warehouse
 from fieldlake.sources.archives import extract_members
 from fieldlake.sources.landing import Landing, Source
 from fieldlake.sources.plain_files import landed_bytes, upload_md5
@@ -169,7 +169,8 @@ class Run:
     def load_points(self, points: DataFrame, properties: list[str], *companions: DataFrame) -> None:
         """Like ``load_features``, for unique rows of ``lon``, ``lat`` and fixed columns.
 
-        ``companions`` are rows of other typed tables, to be written in the same step.
+        They are stored by the month of ``FILED_UNDER``. ``companions`` are rows of other typed
+        tables, to be written in the same step.
         """
         features = points.withColumns(
             {
@@ -184,6 +185,7 @@ class Run:
             F.col("geometry.type").alias(geo.TYPE_COLUMN),
             F.col("geometry.coordinates").alias(geo.COORDINATES_COLUMN),
             *properties,
+            FILED_UNDER,
         )
         self.together(
             lambda: self.warehouse.upsert_typed(rows, *companions),

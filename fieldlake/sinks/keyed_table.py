@@ -1,25 +1,40 @@
 """Upserts on plain Parquet: a write adds the rows it changes, and the newest row per key counts.
 
-A table may be cut into buckets by a function of its key. A version then has a folder for each
-bucket that it touches, and reading, merging and compacting all go bucket by bucket.
+Every write is partitioned by range of its key, and a large one notes the range of each file. A
+lookup thus opens only the files in which its keys can lie. Small writes are merged with each other,
+and with a large one only once they have grown to its size.
+
+A table may also be cut into buckets. A version then has a folder for each bucket that it touches,
+and reading, merging and compacting all go bucket by bucket.
 """
 
-import posixpath
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.concurrency import together
 from fieldlake.operators.latest import latest
+from fieldlake.operators.ordered import occupied_ranges
 from fieldlake.operators.projection import union_all
 from fieldlake.sinks.versions import Versions
 from fieldlake.storage import Location, empty_frame, stage
 
 COMPACT_AFTER = 8
+ROWS_PER_FILE = 250_000
+# A smaller write is read whole, which takes less time than asking an index about it.
+INDEX_FROM_BYTES = 4 << 20
+
 _SNAPSHOT = "-snapshot"
+# A snapshot replaces all versions between itself and the one named in its file ``_REPLACES``.
+# These two names sort before every version: one keeps the base, the other replaces it too.
+_BASE, _NOTHING = "0", ""
+
+Comparison = Callable[[Column, Column], Column]
 
 
 @dataclass
@@ -34,13 +49,18 @@ class _History:
         return self.on_base + len(self.folders)
 
 
+def _version_of(folder: str) -> str:
+    return basename(dirname(folder))
+
+
 class KeyedTable:
     """A table with a unique, non-null key. Writers may overlap if they write different keys.
 
-    ``base`` holds rows from before the first write. It is read where it lies and never changed.
-    ``bucket`` is a small whole number computed from the key. A bucket is compacted as soon as it
-    has ``compact_after`` layers to merge; rows for which ``obsolete`` holds are dropped then. A
-    ``schema`` that grows is given as a function.
+    ``base`` holds rows from before the first write. It is read where it lies, until ``compact``
+    takes it over, and never changed. ``bucket`` is a small whole number computed from the row; a
+    key that changes its bucket becomes a second row. A bucket merges its newer layers as soon as it
+    has ``compact_after``; rows for which ``obsolete`` holds are dropped once no layer lies below
+    them. A ``schema`` that grows is given as a function.
     """
 
     def __init__(
@@ -62,24 +82,13 @@ class KeyedTable:
         self._base, self._bucket = base, bucket
         self._compact_after, self._obsolete = compact_after, obsolete
 
-    def _load(self, schema: str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-
-    def _histories(self, buckets: Collection[int] | None = None) -> dict[int, _History]:
-        complete = set(self._versions.complete())
-        histories = defaultdict(lambda: _History(on_base=self._base is not None))
-        for folder in Location(self._spark, self._folder).glob("*/bucket=*") if complete else ():
-            version, bucket = posixpath.dirname(folder), int(folder.rpartition("=")[2])
-            if version in complete and (buckets is None or bucket in buckets):
-                if version.endswith(_SNAPSHOT):
-                    histories[bucket] = _History(on_base=False)
-                histories[bucket].folders.append(folder)
-        return dict(histories)
+    @property
+    def base(self) -> DataFrame | None:
+        """The rows from before the first write, unless they have been taken over."""
+        return None if self._base is None or self._taken_over.exists() else self._base
 
-    def _in(self, buckets: Collection[int]) -> Column:
-        return F.lit(0 in buckets) if self._bucket is None else self._bucket.isin(sorted(buckets))
+    def written_buckets(self) -> set[int]:
+        return set(self._histories())
 
     def buckets_of(self, keys: DataFrame) -> set[int]:
         """The buckets in which these keys lie."""
@@ -88,60 +97,26 @@ class KeyedTable:
         return set(keys.agg(F.collect_set(self._bucket)).first()[0])
 
     def read(
-        self, matching: DataFrame | None = None, buckets: Collection[int] | None = None
+        self,
+        matching: DataFrame | None = None,
+        buckets: Collection[int] | None = None,
+        near: DataFrame | None = None,
     ) -> DataFrame:
-        """The current rows; with ``matching``, distinct values of key columns, only those.
+        """The current rows; with ``matching``, distinct values of leading key columns, only those.
 
-        Only the files of ``buckets`` are opened, which default to those of ``matching``.
+        Only the files of ``buckets`` are opened, which default to those of ``matching``, and of
+        these only the ones whose range holds such a value. ``near`` picks files in the same way,
+        but leaves it to the caller to filter out the other rows in them, which need not be current.
         """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            # Unlike a semi-join, an inner join lets Spark broadcast whichever side is small.
-            return rows.join(matching, matching.columns).select(*rows.columns)
-
         histories = self._histories(buckets)
         if buckets is None and matching is not None and histories:
             buckets = self.buckets_of(matching)
             histories = {it: history for it, history in histories.items() if it in buckets}
-        schema = self._schema()
-        layered = {it: history for it, history in histories.items() if history.layers > 1}
-        oldest = {
-            it: history.folders[0] for it, history in histories.items() if not history.on_base
-        }
-
-        # A bucket of a single layer passes through, without a join.
-        plain = [self._load(schema, [oldest[it] for it in oldest.keys() - layered])]
-        bulk = [self._load(schema, [oldest[it] for it in oldest.keys() & layered])]
-        if self._base is not None:
-            base = self._base if buckets is None else self._base.where(self._in(buckets))
-            plain.append(base.where(~self._in(histories)) if histories else base)
-            bulk.append(base.where(self._in(layered.keys() - oldest)))
-        if not layered:
-            return wanted(union_all(plain))
-
-        # Only the changes are aggregated; the oldest layer just passes an anti-join.
-        newer = [history.folders[not history.on_base :] for history in layered.values()]
-        single = self._load(schema, [folders[0] for folders in newer if len(folders) == 1])
-        several = self._load(
-            schema, [it for folders in newer if len(folders) > 1 for it in folders]
-        )
-        unchanged = union_all(bulk).join(single.union(several), self._key, "left_anti")
-        parts = [wanted(part) for part in (union_all(plain), unchanged, single)]
-        if any(len(folders) > 1 for folders in newer):
-            dated = wanted(several.withColumn("_file", F.col("_metadata.file_path")))
-            parts.append(latest(dated, self._key, "_file").drop("_file"))
-        return union_all(parts)
-
-    def _write(self, rows: DataFrame, version: str) -> None:
-        if self._bucket is None:
-            rows.write.parquet(f"{version}/bucket=0", "append")
-            return
-        # Sorted by key, so that Parquet statistics let a filter on the key skip row groups.
-        dealt = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
-        writer = dealt.sortWithinPartitions("bucket", *self._key).write
-        writer.partitionBy("bucket").parquet(version, "append")
+        base = self.base
+        if base is not None and buckets is not None:
+            base = base.where(self._in(buckets))
+        paths = self._paths(histories, near if matching is None else matching)
+        return self._overlay(histories, paths, base, matching)
 
     def put(self, rows: DataFrame, *first: Callable[[], object]) -> DataFrame:
         """Store whole rows with distinct keys, all or none, and return them as stored.
@@ -155,40 +130,187 @@ class KeyedTable:
         # it.
         if any(later.endswith(_SNAPSHOT) for later in self._versions.begun_after(version)):
             return self.put(written)
-        if len(self._versions.complete()) + 1 >= self._compact_after:
+        if len(self._versions.complete()) >= self._compact_after:
             histories = self._histories().items()
-            self.compact({it for it, history in histories if history.layers >= self._compact_after})
+            due = {it for it, history in histories if len(history.folders) >= self._compact_after}
+            self._snapshot(due, self._newest_to_keep)
         return written
 
-    def merge(
-        self, rows: DataFrame, replaces: Callable[[Column, Column], Column] | None = None
-    ) -> DataFrame:
-        """``put`` the rows whose key is new or for which ``replaces(new, stored)`` holds.
+    def changes(self, rows: DataFrame, replaces: Comparison | None = None) -> DataFrame:
+        """The rows whose key is new or for which ``replaces(new, stored)`` holds.
 
         Both arguments are structs of the whole row. By default any difference replaces.
         """
         if self._base is None and not self._versions.complete():
-            return self.put(rows)
+            return rows
         rows = stage(rows)
         new, old = F.struct(*rows.columns), F.col("_stored")
         stored = self.read(rows.select(*self._key)).select(*self._key, new.alias("_stored"))
         wins = replaces(new, old) if replaces else ~new.eqNullSafe(old)
-        return self.put(
-            rows.join(stored, self._key, "left").where(old.isNull() | wins).drop("_stored")
+        return rows.join(stored, self._key, "left").where(old.isNull() | wins).drop("_stored")
+
+    def merge(self, rows: DataFrame, replaces: Comparison | None = None) -> DataFrame:
+        """``put`` the ``changes``."""
+        return self.put(self.changes(rows, replaces))
+
+    def compact(self) -> None:
+        """Write all current rows as one layer, which replaces the older ones and the base."""
+        base = self.base
+        of_base = set() if base is None else self.buckets_of(base)
+        self._snapshot(self.written_buckets() | of_base, lambda _: _NOTHING)
+        if base is not None:
+            self._taken_over.write_text("")
+
+    @property
+    def _taken_over(self) -> Location:
+        return Location(self._spark, f"{self._folder}/_BASE_TAKEN_OVER")
+
+    def _in(self, buckets: Collection[int]) -> Column:
+        return F.lit(0 in buckets) if self._bucket is None else self._bucket.isin(sorted(buckets))
+
+    def _load(self, schema: str, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _histories(self, buckets: Collection[int] | None = None) -> dict[int, _History]:
+        complete, rests_on = set(map(basename, self._versions.complete())), {}
+        if not complete:
+            return {}
+        histories = defaultdict(partial(_History, on_base=self.base is not None))
+        for folder in reversed(Location(self._spark, self._folder).glob("*/bucket=*")):
+            version, bucket = _version_of(folder), int(folder.rpartition("=")[2])
+            counts = version in complete and version <= rests_on.get(bucket, version)
+            if counts and (buckets is None or bucket in buckets):
+                histories[bucket].folders.insert(0, folder)
+                if version.endswith(_SNAPSHOT):
+                    rests_on[bucket] = Location(self._spark, f"{folder}/_REPLACES").read_text()
+                    histories[bucket].on_base &= rests_on[bucket] != _NOTHING
+        return dict(histories)
+
+    def _paths(
+        self, histories: dict[int, _History], keys: DataFrame | None
+    ) -> dict[str, list[str]]:
+        """For each folder what to open: the files that may hold one of the keys, or else itself."""
+        folders = {
+            (_version_of(folder), bucket): folder
+            for bucket, history in histories.items()
+            for folder in history.folders
+        }
+        paths = {folder: [folder] for folder in folders.values()}
+        if keys is None or not folders:
+            return paths
+        listed = Location(self._spark, f"{self._folder}/index").glob("*")
+        indexed = set(map(basename, listed)) & {version for version, _ in folders}
+        if indexed:
+            paths |= {folder: [] for folder in paths if _version_of(folder) in indexed}
+            index = self._spark.read.parquet(*(it for it in listed if basename(it) in indexed))
+            ranges = index.where(F.col("bucket").isin(list(histories)))
+            occupied = occupied_ranges(ranges, keys.select(*self._key[: len(keys.columns)]))
+            for version, bucket, name in occupied.select("version", "bucket", "name").collect():
+                if folder := folders.get((version, bucket)):
+                    paths[folder].append(f"{folder}/{name}")
+        return paths
+
+    def _overlay(
+        self,
+        histories: dict[int, _History],
+        paths: dict[str, list[str]],
+        base: DataFrame | None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """The newest row for each key of each bucket."""
+        schema, identity = self._schema(), [*self._key, "_bucket"]
+        bucket = F.lit(0) if self._bucket is None else self._bucket
+
+        def load(folders: list[str]) -> DataFrame:
+            return self._load(schema, [path for folder in folders for path in paths[folder]])
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            # Unlike a semi-join, an inner join lets Spark broadcast whichever side is small.
+            return rows.join(matching, matching.columns).select(*rows.columns)
+
+        layered = {it: history for it, history in histories.items() if history.layers > 1}
+        oldest = {
+            it: history.folders[0] for it, history in histories.items() if not history.on_base
+        }
+
+        # A bucket of a single layer passes through, without a join.
+        plain = [load([oldest[it] for it in oldest.keys() - layered])]
+        if base is not None:
+            plain.append(base.where(~self._in(histories)) if histories else base)
+        if not layered:
+            return wanted(union_all(plain))
+        bulk = [load([oldest[it] for it in oldest.keys() & layered])]
+        if base is not None:
+            bulk.append(base.where(self._in(layered.keys() - oldest)))
+
+        # Only the changes are aggregated; the oldest layer just passes an anti-join.
+        newer = [history.folders[not history.on_base :] for history in layered.values()]
+        stacked = [it for folders in newer if len(folders) > 1 for it in folders if paths[it]]
+        single, several = load([it[0] for it in newer if len(it) == 1]), load(stacked)
+        changed = single.union(several).withColumn("_bucket", bucket)
+        kept = union_all(bulk).withColumn("_bucket", bucket).join(changed, identity, "left_anti")
+        parts = [wanted(part) for part in (union_all(plain), kept.drop("_bucket"), single)]
+        if stacked:
+            dated = several.withColumns({"_file": F.col("_metadata.file_path"), "_bucket": bucket})
+            parts.append(latest(wanted(dated), identity, "_file").drop("_file", "_bucket"))
+        return union_all(parts)
+
+    def _write(self, rows: DataFrame, version: str) -> None:
+        if self._bucket is None:
+            folder, levels = f"{version}/bucket=0", []
+        else:
+            folder, levels, rows = version, ["bucket"], rows.withColumn("bucket", self._bucket)
+        order = [*levels, *self._key]
+        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder, "append", levels)
+        if Location(self._spark, version).files_and_bytes()[1] >= INDEX_FROM_BYTES:
+            self._write_index(version)
+
+    def _write_index(self, version: str) -> None:
+        key = F.struct(*self._key)
+        files = self._load(self._schema(), [version]).groupBy(
+            F.lit(basename(version)).alias("version"),
+            (F.lit(0) if self._bucket is None else self._bucket).cast("long").alias("bucket"),
+            F.col("_metadata.file_name").alias("name"),
         )
+        ranges = files.agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        ranges.write.parquet(f"{self._folder}/index/{basename(version)}")
+
+    def _newest_to_keep(self, history: _History) -> str:
+        """A layer stays while it is larger than all newer ones together, if two are left to merge.
+
+        So a row is rewritten about once for every doubling of its layer.
+        """
+        sizes = [Location(self._spark, it).files_and_bytes()[1] for it in history.folders]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        if kept:
+            return _version_of(history.folders[kept - 1])
+        return _BASE if history.on_base else _NOTHING
 
-    def compact(self, buckets: Collection[int] | None = None) -> None:
-        """Write the current rows of some buckets, or all, as one layer that replaces the older."""
-        if buckets is None:
-            buckets = self._histories().keys() | (
-                set() if self._base is None else self.buckets_of(self._base)
-            )
+    def _snapshot(self, buckets: Collection[int], rests_on: Callable[[_History], str]) -> None:
+        """For each bucket, merge the layers above the version that ``rests_on`` names."""
         if not buckets:
             return
         with self._versions.new(_SNAPSHOT) as version:
-            # The folders come first: they tell writers of the compaction, and stand for a bucket
-            # that turns out empty.
+            # The folder comes first: it tells writers of the compaction.
+            Location(self._spark, f"{version}/_BEGUN").touch()
+            histories, merged, whole = self._histories(buckets), {}, set()
             for bucket in buckets:
-                Location(self._spark, f"{version}/bucket={bucket}/_REPLACES").touch()
-            rows = self.read(buckets=buckets)
-            self._write(rows if self._obsolete is None else rows.where(~self._obsolete), version)
+                history = histories.get(bucket, _History(on_base=True))
+                below = rests_on(history)
+                Location(self._spark, f"{version}/bucket={bucket}/_REPLACES").write_text(below)
+                if below == _NOTHING:
+                    whole.add(bucket)
+                if above := [it for it in history.folders if _version_of(it) > below]:
+                    merged[bucket] = _History(history.on_base and bucket in whole, above)
+            base = None if self.base is None else self.base.where(self._in(whole))
+            rows = self._overlay(merged, self._paths(merged, None), base)
+            if self._obsolete is not None:
+                rows = rows.where(~(self._obsolete & self._in(whole)))
+            self._write(rows, version)

@@ -44,7 +44,7 @@ def write_parts(lines: DataFrame, folder: str, ending: str) -> None:
     ended.mapInArrow(write, "dataset string").write.format("noop").mode("append").save()
 
 
-def write_lines(lines: DataFrame, folder: str, ending: str) -> None:
+def write_lines(lines: DataFrame, folder: str, ending: str = "jsonl") -> None:
     """Write ``(dataset, line)`` rows below ``folder/dataset=NAME``; no rows give no files.
 
     Rebalancing gathers a small dataset into one file and splits a large one over many tasks.

@@ -1,18 +1,22 @@
 """The warehouse: any number of tables with growing columns, written together in one Spark job.
 
 All tables share one keyed table, so a run that touches thousands of them needs no loop over tables.
-It is cut into buckets by table name, so work on some tables leaves the files of most others alone.
+Dated rows lie in a bucket per month, and the others in buckets by table name. Within a bucket,
+files hold ranges of table and id, so work on some tables or rows leaves the files of the others
+alone.
 
 A ragged row keeps its columns as text in the map ``cells``, where a new column rewrites nothing. A
 row of a table with a fixed schema keeps them as typed Parquet columns, in a struct named after that
-schema; ``layouts/`` lists those structs. A catalog records, for good, which source key went to
-which column and the column's type.
+schema; ``layouts/`` lists those structs. A catalog records, for good, every column with its type,
+and which source key leads to it, if any.
 """
 
 import hashlib
 import posixpath
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +26,7 @@ from pyspark.sql.types import StructType
 from fieldlake.concurrency import together
 from fieldlake.functions import cells
 from fieldlake.functions.cells import ID_COLUMN
-from fieldlake.functions.expressions import is_true
+from fieldlake.functions.expressions import is_true, quoted_name
 from fieldlake.operators.changes import ROW_KEY, columns_of, overwrites
 from fieldlake.operators.column_names import name_new_keys, rename_cells
 from fieldlake.operators.latest import merge_repeated
@@ -37,12 +41,37 @@ COLUMN_MAPS_SCHEMA = (
     "table_name string, column_map array<struct<original_column:string,sql_column:string>>"
 )
 
+_STORED = {"cells": "stored_cells", "month": "stored_month"}
+
 # Part of the stored format: a warehouse can be read only with the number it was written with.
 TABLE_BUCKETS = 16
+# In a frame for ``upsert_typed``: a date by whose month the row is filed. It becomes no column.
+FILED_UNDER = "filed_under"
+
+# Days of the first and of the last month to read.
+Months = tuple[date, date]
+ALL_MONTHS = date.min, date.max
+
+
+def _bucket() -> Column:
+    """A row's ``month``, as the number YYYYMM, or without one a bucket of its table."""
+    return F.coalesce("month", F.crc32(F.col("table_name").cast("binary")) % TABLE_BUCKETS)
 
 
-def table_bucket() -> Column:
-    return F.crc32(F.col("table_name").cast("binary")) % TABLE_BUCKETS
+def _undated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.lit(None).cast("int"))
+
+
+def _refiled(changed: DataFrame) -> DataFrame:
+    """Rows with their new ``month``, and a deletion for each that leaves its ``stored_month``."""
+    stays = F.col("stored_cells").isNull() | F.col("month").eqNullSafe(F.col("stored_month"))
+    copies = F.explode(F.when(stays, F.lit([False])).otherwise(F.lit([False, True])))
+    old = F.col("is_old")
+    filed = {
+        "month": F.when(old, F.col("stored_month")).otherwise(F.col("month")),
+        "deleted": F.when(old | F.col("cells").isNull(), True),
+    }
+    return changed.withColumn("is_old", copies).withColumns(filed).drop("is_old", *_STORED.values())
 
 
 def _catalog_of(column_maps: DataFrame) -> DataFrame:
@@ -84,8 +113,8 @@ class Warehouse:
             f"{folder}/rows",
             self._stored_schema,
             ROW_KEY,
-            stored_rows,
-            bucket=table_bucket(),
+            None if stored_rows is None else _undated(stored_rows),
+            bucket=_bucket(),
             obsolete=is_true("deleted"),
         )
         self._catalog = Versions(spark, f"{folder}/columns")
@@ -94,48 +123,62 @@ class Warehouse:
             column_maps = empty_frame(spark, COLUMN_MAPS_SCHEMA)
         self._column_maps = column_maps.where("column_map IS NOT NULL")
 
-    def rows(self, tables: Sequence[str] | None = None) -> DataFrame:
-        """The current ``(table_name, row_id, cells)`` of the named tables, or of all."""
-        return self._with_cells(self._current(tables))
+    def rows(self, tables: Sequence[str] | None = None, months: Months = ALL_MONTHS) -> DataFrame:
+        """The current ``(table_name, row_id, cells)`` of the named tables, or of all.
+
+        Rows that are filed under other ``months`` are not read; those filed under none always are.
+        """
+        return self._with_cells(self._current(tables, months)).drop("month")
 
     def rows_matching(self, keys: DataFrame) -> DataFrame:
         """Like ``rows``, for distinct values of ``table_name``, or of it and ``row_id``."""
-        return self._with_cells(self._rows.read(keys).where("deleted IS NULL"))
+        return self._with_cells(self._matching(keys)).drop("month")
 
-    def tables(self) -> DataFrame:
-        """The existing tables with their ``stored_rows``."""
-        return self._current().groupBy("table_name").agg(F.count("*").alias("stored_rows"))
+    def tables(self, among: DataFrame | None = None) -> DataFrame:
+        """The existing tables, or those ``among`` distinct names, with their ``stored_rows``."""
+        rows = self._current() if among is None else self._matching(among)
+        return rows.groupBy("table_name").agg(F.count("*").alias("stored_rows"))
 
     def catalog(self) -> DataFrame:
         """Each table's ``original_column`` with its ``sql_column`` and ``data_type``."""
-        stored, added = self._stored_catalog, self._catalog.complete()
-        if not added:
-            return stored
-        return stored.unionByName(self._spark.read.schema(CATALOG_SCHEMA).parquet(*added))
+        return self._entries().where("original_column IS NOT NULL")
 
-    def table(self, name: str) -> DataFrame:
+    def columns(self, among: DataFrame | None = None) -> DataFrame:
+        """``(table_name, column_name, data_type)`` of all tables, or of those ``among`` some names.
+
+        They come from the catalog, and ``_id`` is listed for a table that has a row. No cells are
+        read, but for those of earlier rows that ``compact`` has not taken over yet.
+        """
+        entries = self._entries().withColumnRenamed("sql_column", "column_name")
+        found = [entries, self.tables(among).withColumn("column_name", F.lit(ID_COLUMN))]
+        if (base := self._rows.base) is not None:
+            found.append(columns_of(base, "table_name").where(F.col("column_name") != ID_COLUMN))
+        named = union_all(found)
+        if among is not None:
+            named = named.join(among, "table_name", "left_semi")
+        kind = F.coalesce(F.max_by("data_type", "original_column"), F.lit("string"))
+        return named.groupBy("table_name", "column_name").agg(kind.alias("data_type"))
+
+    def table(self, name: str, months: Months = ALL_MONTHS) -> DataFrame:
         """One table as an ordinary wide frame: ``_id``, then its typed columns by name.
 
         For rows written with ``upsert_typed``, filters and column choices reach the Parquet scan.
         """
-        rows = self._current([name])
-        types = {row.column_name: "string" for row in columns_of(rows).collect()}
-        entries = self.catalog().where(F.col("table_name") == name).collect()
-        types |= {row.sql_column: row.data_type for row in entries}
-        types.pop(ID_COLUMN, None)
+        columns = self.columns(self._names([name])).drop("table_name")
+        return self._wide(name, dict(columns.collect()), months)
 
-        def wide(layout: str | None, typed: Sequence[str]) -> DataFrame:
-            values = [
-                F.col(layout if column in typed else "cells")[column].try_cast(kind).alias(column)
-                for column, kind in sorted(types.items())
-            ]
-            chosen = rows.where(F.col("layout").eqNullSafe(layout))
-            return chosen.select(F.col("row_id").alias(ID_COLUMN), *values)
+    def create_views(self, among: DataFrame | None = None) -> list[str]:
+        """Make each ``table``, or each ``among`` some names, a temporary view; list the names."""
+        types = defaultdict(dict)
+        for name, column, kind in self.columns(among).collect():
+            types[name][column] = kind
+        names = sorted(name for name in types if name and ID_COLUMN in types[name])
 
-        fitting = {
-            it: kind.names for it, kind in self._layouts.items() if {*kind.names} <= {*types}
-        }
-        return union_all(wide(layout, typed) for layout, typed in {None: (), **fitting}.items())
+        def create(name: str) -> None:
+            self._wide(name, types[name], ALL_MONTHS).createOrReplaceTempView(quoted_name(name))
+
+        together(self._spark, *(partial(create, name) for name in names))
+        return names
 
     def catalog_after(self, records: DataFrame) -> DataFrame:
         """The catalog as it would be after writing these records. Nothing is written."""
@@ -172,17 +215,25 @@ class Warehouse:
             self._spark, lambda: self.add_columns(records), lambda: self._look_up(keys), merged
         )
         catalog = self.catalog()
-        first = [partial(before_commit, catalog, stored)] if before_commit else []
-        new = F.col("cells")
-        changed = self._changed(rename_cells(rows, catalog), new, stored)
-        whole = cells.override("stored_cells", new).alias("cells")
-        self._rows.put(changed.select(*ROW_KEY, whole), *first)
+        first = [partial(before_commit, catalog, stored.drop("month"))] if before_commit else []
+        self._rows.put(self._ragged_changes(rename_cells(rows, catalog), stored), *first)
+
+    def upsert_named(self, rows: DataFrame) -> None:
+        """Upsert unique ``(table_name, row_id, cells)`` whose keys are the columns' names."""
+        _, stored = together(
+            self._spark, lambda: self._declare(rows), lambda: self._look_up(rows.select(*ROW_KEY))
+        )
+        self._rows.put(self._ragged_changes(rows, stored))
 
     def upsert_typed(self, *frames: DataFrame) -> None:
-        """Upsert frames of ``table_name``, a unique ``row_id`` and fixed columns, all or none."""
-        declared = []
+        """Upsert frames of ``table_name``, a unique ``row_id`` and fixed columns, all or none.
+
+        The rows of a frame that has the date ``FILED_UNDER`` are stored by its month.
+        """
+        declared, layouts = [], []
         for frame in frames:
-            names, kinds = map(list, zip(*frame.drop(*ROW_KEY).dtypes))
+            names, kinds = map(list, zip(*frame.drop(*ROW_KEY, FILED_UNDER).dtypes))
+            layouts.append(self._layout_for(names, kinds))
             listed = F.explode(F.map_from_arrays(F.lit(names), F.lit(kinds)))
             tables = frame.select("table_name").distinct()
             declared.append(tables.select("*", listed.alias("sql_column", "data_type")))
@@ -190,21 +241,25 @@ class Warehouse:
         new_entries = entries.join(self.catalog(), ["table_name", "original_column"], "left_anti")
         keys = union_all(frame.select(*ROW_KEY) for frame in frames)
         _, stored = together(
-            self._spark, lambda: self._extend_catalog(new_entries), lambda: self._look_up(keys)
+            self._spark,
+            lambda: self._extend_catalog(new_entries),
+            lambda: stage(self._matching(keys)),
         )
-        self._rows.put(union_all(self._typed_changes(frame, stored) for frame in frames))
+        self._rows.put(union_all(map(partial(self._typed_changes, stored), frames, layouts)))
 
     def replace(self, tables: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the tables listed by ``table_name``, in one step."""
         names = tables.select("table_name").distinct()
-        stored = self.rows_matching(names).withColumnRenamed("cells", "stored_cells")
+        stored = self._with_cells(self._matching(names)).withColumnsRenamed(_STORED)
         new, old = F.col("cells"), F.col("stored_cells")
         changed = new.isNull() | old.isNull() | (F.map_entries(new) != F.map_entries(old))
-        changes = rows.join(stored, ROW_KEY, "full").where(changed)
-        self._rows.put(changes.select(*ROW_KEY, new, F.when(new.isNull(), True).alias("deleted")))
+        changes = rows.select(*ROW_KEY, new).join(stored, ROW_KEY, "full").where(changed)
+        self._rows.put(_refiled(_undated(changes)), lambda: self._declare(rows))
 
     def compact(self) -> None:
-        """Rewrite all tables as one snapshot. Much-written buckets do this by themselves."""
+        """Rewrite all tables as one snapshot, which also takes over the earlier rows."""
+        if (base := self._rows.base) is not None:
+            self._declare(base)
         self._rows.compact()
 
     def _stored_schema(self) -> str:
@@ -215,25 +270,81 @@ class Warehouse:
             if posixpath.basename(file) not in self._layouts
         }
         typed = [f"{name} struct<{layout.toDDL()}>" for name, layout in self._layouts.items()]
-        return ", ".join([ROWS_SCHEMA, "deleted boolean, layout string", *typed])
+        return ", ".join([ROWS_SCHEMA, "month int, deleted boolean, layout string", *typed])
 
-    def _current(self, tables: Sequence[str] | None = None) -> DataFrame:
+    def _names(self, tables: Sequence[str]) -> DataFrame:
+        names = F.explode(F.lit(list(tables)).cast("array<string>"))
+        return self._spark.range(1, numPartitions=1).select(names.alias("table_name"))
+
+    def _month_buckets(self, months: Months) -> set[int]:
+        first, last = (day.year * 100 + day.month for day in months)
+        return {bucket for bucket in self._rows.written_buckets() if first <= bucket <= last}
+
+    def _current(
+        self, tables: Sequence[str] | None = None, months: Months = ALL_MONTHS
+    ) -> DataFrame:
         if tables is None:
-            return self._rows.read().where("deleted IS NULL")
-        rows = self._rows.read(buckets={zlib.crc32(it.encode()) % TABLE_BUCKETS for it in tables})
+            undated = set(range(TABLE_BUCKETS))
+            buckets = None if months == ALL_MONTHS else undated | self._month_buckets(months)
+            return self._rows.read(buckets=buckets).where("deleted IS NULL")
+        undated = {zlib.crc32(name.encode()) % TABLE_BUCKETS for name in tables}
+        rows = self._rows.read(None, undated | self._month_buckets(months), self._names(tables))
         return rows.where(F.col("table_name").isin(list(tables)) & F.col("deleted").isNull())
 
-    def _with_cells(self, stored: DataFrame) -> DataFrame:
+    def _matching(self, keys: DataFrame) -> DataFrame:
+        buckets = range(TABLE_BUCKETS)
+        if written := self._rows.written_buckets():
+            dated = {bucket for bucket in written if bucket >= TABLE_BUCKETS}
+            buckets = dated | self._rows.buckets_of(_undated(keys))
+        return self._rows.read(keys, buckets).where("deleted IS NULL")
+
+    def _wide(self, name: str, columns: dict[str, str], months: Months) -> DataFrame:
+        rows = self._current([name], months)
+        types = {column: kind for column, kind in columns.items() if column != ID_COLUMN}
+
+        def wide(layout: str | None, typed: Sequence[str]) -> DataFrame:
+            values = [
+                F.col(layout if column in typed else "cells")[column].try_cast(kind).alias(column)
+                for column, kind in sorted(types.items())
+            ]
+            chosen = rows.where(F.col("layout").eqNullSafe(layout))
+            return chosen.select(F.col("row_id").alias(ID_COLUMN), *values)
+
+        fitting = {
+            it: kind.names for it, kind in self._layouts.items() if {*kind.names} <= {*types}
+        }
+        return union_all(wide(layout, typed) for layout, typed in {None: (), **fitting}.items())
+
+    def _with_cells(self, stored: DataFrame, *also: Column) -> DataFrame:
         whole = F.col("cells")
         for name in self._layouts.keys() & stored.columns:
             merged = F.map_concat("cells", _as_cells(name, self._layouts[name].names))
             whole = F.when(F.col("layout") == name, merged).otherwise(whole)
-        return stored.select(*ROW_KEY, whole.alias("cells"))
+        return stored.select(*ROW_KEY, whole.alias("cells"), "month", *also)
 
     @cached_property
     def _stored_catalog(self) -> DataFrame:
         return _catalog_of(self._column_maps)
 
+    def _entries(self) -> DataFrame:
+        stored, added = self._stored_catalog, self._catalog.complete()
+        if not added:
+            return stored
+        return stored.unionByName(self._spark.read.schema(CATALOG_SCHEMA).parquet(*added))
+
+    def _declare(self, rows: DataFrame) -> None:
+        """Record the rows' columns without a source key, so that any key may still lead to them."""
+        columns = columns_of(rows, "table_name").where(F.col("column_name") != ID_COLUMN)
+        entries = columns.selectExpr(
+            "table_name",
+            "string(NULL) AS original_column",
+            "column_name AS sql_column",
+            "'string' AS data_type",
+        )
+        self._extend_catalog(
+            entries.join(self._entries(), ["table_name", "sql_column"], "left_anti")
+        )
+
     def _new_entries(self, records: DataFrame) -> DataFrame:
         leaf_first = self._column_maps.select("table_name")
         named = name_new_keys(records, self.catalog(), leaf_first, self._replacements)
@@ -250,24 +361,34 @@ class Warehouse:
 
         Staged, their size is known: if they are few, the records meet them without being shuffled.
         """
-        return stage(self.rows_matching(keys))
+        return stage(self._with_cells(self._matching(keys)))
 
     @staticmethod
-    def _changed(rows: DataFrame, new: Column, stored: DataFrame) -> DataFrame:
-        """The rows that are new or whose cells ``new`` differ from their ``stored_cells``."""
-        old = F.col("stored_cells")
-        met = rows.join(stored.withColumnRenamed("cells", "stored_cells"), ROW_KEY, "left")
-        return met.where(old.isNull() | overwrites(new, old))
+    def _ragged_changes(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """The changed rows as they are stored: without a month, as any cell may be the date."""
+        new, old = F.col("cells"), F.col("stored_cells")
+        met = rows.select(*ROW_KEY, new).join(stored.withColumnsRenamed(_STORED), ROW_KEY, "left")
+        changed = met.where(old.isNull() | overwrites(new, old))
+        return _refiled(_undated(changed.withColumn("cells", cells.override(old, new))))
 
-    def _typed_changes(self, frame: DataFrame, stored: DataFrame) -> DataFrame:
-        """The changed rows as they are stored. Cells outside the frame's columns stay as text."""
-        types = dict(frame.drop(*ROW_KEY).dtypes)
-        declaration = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    def _layout_for(self, names: Sequence[str], kinds: Sequence[str]) -> str:
+        declaration = ", ".join(f"`{name}` {kind}" for name, kind in zip(names, kinds))
         layout = f"typed_{hashlib.sha256(declaration.encode()).hexdigest()[:12]}"
         if not (file := Location(self._spark, f"{self._folder}/layouts/{layout}")).exists():
             file.write_text(declaration)
-        packed = frame.select(*ROW_KEY, F.struct(*types).alias(layout))
-        others = F.coalesce(cells.without("stored_cells", *types), cells.of())
-        return self._changed(packed, _as_cells(layout, list(types)), stored).select(
-            *ROW_KEY, others.alias("cells"), F.lit(layout).alias("layout"), layout
-        )
+        return layout
+
+    def _typed_changes(self, stored: DataFrame, frame: DataFrame, layout: str) -> DataFrame:
+        """The changed rows as they are stored. Cells outside the frame's columns stay as text."""
+        names = frame.drop(*ROW_KEY, FILED_UNDER).columns
+        day = F.col(FILED_UNDER) if FILED_UNDER in frame.columns else F.lit(None).cast("date")
+        month = F.when(F.year(day).between(1, 9999), F.year(day) * 100 + F.month(day))
+        packed = frame.select(*ROW_KEY, F.struct(*names).alias(layout), month.alias("month"))
+
+        # A row of the same layout has its other cells apart already, and is not turned into text.
+        others = stored.withColumn("layout", F.nullif("layout", F.lit(layout)))
+        before = self._with_cells(others, F.col(layout).alias("before")).withColumnsRenamed(_STORED)
+        same = F.col(layout).eqNullSafe(F.col("before")) & F.expr("month <=> stored_month")
+        changed = packed.join(before, ROW_KEY, "left").where(~same).drop("before")
+        rest = F.coalesce(cells.without("stored_cells", *names), cells.of())
+        return _refiled(changed.withColumns({"cells": rest, "layout": F.lit(layout)}))

@@ -1,6 +1,5 @@
 import random
 from datetime import date
-from types import SimpleNamespace
 
 import pytest
 
@@ -121,11 +120,13 @@ def test_random_batches_end_as_if_applied_one_record_at_a_time(spark, warehouse)
 def test_a_write_that_a_compaction_overtakes_does_not_vanish(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], spark.range(1))
 
-    def write_slowly(folder, mode):
-        spark.range(1, 2).write.parquet(folder)
+    def write_slowly(rows, version):
+        del table._write
+        table._write(rows, version)
         table.compact()
 
-    table.put(SimpleNamespace(write=SimpleNamespace(parquet=write_slowly)))
+    table._write = write_slowly
+    table.put(spark.range(1, 2))
     assert sorted(table.read().collect()) == [(0,), (1,)]
 
 
