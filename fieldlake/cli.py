@@ -28,6 +28,7 @@ _UPLOAD_OPTIONS = ("data_source", "id_column", "lon_column", "lat_column")
 # How a job's keyword arguments are read, by their annotation. Others can be set from Python only.
 _OPTION_TYPES = {
     str: {},
+    str | None: {},
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     int | None: {"type": lambda text: None if text == "none" else int(text), "metavar": "N|none"},
@@ -63,20 +64,23 @@ def _add_job(
     description = inspect.getdoc(job)
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(job=job)
-    command.add_argument("--source", help="folder with the landed tables")
+    command.add_argument("--source", help="folder with the landed tables, unless said above")
     command.add_argument(
         "--destination", required=True, help="folder for the warehouse, lake and reports"
     )
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTION_TYPES:
             default = datetime.now(UTC).date() if parameter.name == "today" else parameter.default
-            reading = _OPTION_TYPES[parameter.annotation]
+            optional = {"default": default, "help": "default: %(default)s"}
             command.add_argument(
-                _flag(parameter.name), default=default, help="default: %(default)s", **reading
+                _flag(parameter.name),
+                **({"required": True} if default is parameter.empty else optional),
+                **_OPTION_TYPES[parameter.annotation],
             )
     files = command.add_argument_group("ordinary files in place of landed tables")
     files.add_argument("--lake", help="a folder to list as lake_files")
-    files.add_argument("--bucket", help="a folder to read as bucket_objects")
+    if "bucket" not in inspect.signature(job).parameters:
+        files.add_argument("--bucket", dest="objects", help="a folder to read as bucket_objects")
     files.add_argument("--files", help="a file, a pattern or a folder to read as upload_files")
     files.add_argument("--target", help="the dataset, table or project that --files are for")
     files.add_argument(
@@ -106,8 +110,8 @@ def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
         uploads = read_uploads(spark, options.files, options.target, **chosen)
         frames["upload_files"] = unpack_bundles(uploads) if options.unpack else uploads
         frames["binary_uploads"] = as_binary_uploads(frames["upload_files"])
-    if options.bucket:
-        frames["bucket_objects"] = read_bucket(spark, options.bucket)
+    if getattr(options, "objects", None):
+        frames["bucket_objects"] = read_bucket(spark, options.objects)
     if options.lake:
         frames["lake_files"] = read_lake_listing(spark, options.lake)
     return Landing(spark, options.source, **frames)

@@ -36,10 +36,21 @@ def _name_parts(full_name: str) -> list[str]:
     return ["", full_name, ""] if len(parts) == 1 else [*parts, ""][:3]
 
 
-def _parse(document: str | bytes) -> Element | None:
-    builder = TreeBuilder()
-    parser = expat.ParserCreate(namespace_separator=_NAME_SEPARATOR)
+def new_parser(encoding: str | None = None) -> "expat.XMLParserType":
+    parser = expat.ParserCreate(encoding, namespace_separator=_NAME_SEPARATOR)
     parser.namespace_prefixes = parser.buffer_text = True
+    return parser
+
+
+def with_local_name(element: Element) -> Element:
+    """An element of ``new_parser``, renamed as the shapes expect it."""
+    element.attrib[_FULL_NAME] = parts = _name_parts(element.tag)
+    element.tag = parts[1]
+    return element
+
+
+def _parse(document: str | bytes) -> Element | None:
+    builder, parser = TreeBuilder(), new_parser()
     parser.StartElementHandler = builder.start
     parser.EndElementHandler = builder.end
     parser.CharacterDataHandler = builder.data
@@ -48,10 +59,8 @@ def _parse(document: str | bytes) -> Element | None:
     except (expat.ExpatError, LookupError, ValueError):
         return None
     root = builder.close()
-    names = {name: _name_parts(name) for name in {element.tag for element in root.iter()}}
     for element in root.iter():
-        element.attrib[_FULL_NAME] = parts = names[element.tag]
-        element.tag = parts[1]
+        with_local_name(element)
     return root
 
 

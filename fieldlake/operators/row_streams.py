@@ -12,18 +12,25 @@ from fieldlake.functions.expressions import ColumnOrName, as_column
 _BATCH_BYTES = 16 << 20
 
 
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """Spread rows evenly over the cores. Spark cannot tell how much work tiny rows stand for."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def expand_rows(
     frame: DataFrame,
     expand: Callable[..., Iterable[tuple]],
     arguments: Sequence[ColumnOrName],
-    added: str,
+    added: str | StructType,
     dropped: Sequence[str] = (),
+    row_bytes: int = 1024,
 ) -> DataFrame:
     """A row for each tuple that ``expand(*arguments)`` yields, with the ``added`` columns.
 
     Unlike exploding the result of a UDF, this never holds all that a row or a batch expands to.
+    ``row_bytes`` is what a row is taken to weigh beside its plain texts and bytes.
     """
-    new = StructType.fromDDL(added)
+    new = StructType.fromDDL(added) if isinstance(added, str) else added
     kept, types = frame.drop(*dropped, *new.names).schema, to_arrow_schema(new).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,7 +44,7 @@ def expand_rows(
             for origin, values in enumerate(zip(*batch.columns[len(kept) :])):
                 for row in expand(*(value.as_py() for value in values)):
                     rows.append((origin, *row))
-                    size += 1024 + sum(len(it) for it in row if isinstance(it, str | bytes))
+                    size += row_bytes + sum(len(it) for it in row if isinstance(it, str | bytes))
                     if size >= _BATCH_BYTES:
                         yield gathered()
                         rows, size = [], 0

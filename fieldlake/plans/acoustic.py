@@ -46,16 +46,17 @@ def _validate(files: DataFrame) -> DataFrame:
     bundles = files.groupBy(*_BUNDLE).agg(
         tables_where(lambda count: count > 1).alias("duplicate_tables"),
         tables_where(lambda count: count == 0).alias("missing_tables"),
+        F.min(F.when(F.col("bundle_table").isNotNull(), F.col("text_fault"))).alias("text_fault"),
     )
     has_duplicates, has_gaps = F.col("duplicate_tables") != "", F.col("missing_tables") != ""
-    complete = bundles.where(~has_duplicates & ~has_gaps)
+    complete = bundles.where(~has_duplicates & ~has_gaps & F.col("text_fault").isNull())
     owners = stage(complete.groupBy("target_name").agg(F.min("upload_id").alias("owner")))
-    status = first_true(
+    refusal = first_true(
         name_taken=F.col("owner") < F.col("upload_id"),
         duplicate_table=has_duplicates,
         missing_table=has_gaps,
-        accepted=F.lit(True),
     )
+    status = F.coalesce(refusal, "text_fault", F.lit("accepted"))
     return bundles.join(owners, "target_name", "left").select(
         *_BUNDLE, status.alias("status"), "duplicate_tables", "missing_tables"
     )
@@ -99,7 +100,7 @@ def _table_rows(files: DataFrame) -> DataFrame:
 
 
 def acoustic_bundle_validation(spark: SparkSession, source: Source) -> DataFrame:
-    """Check that each bundle has its five tables exactly once, and a name that is still free."""
+    """Check that each bundle has its five tables exactly once, in UTF-8, and a name still free."""
     return _validate(_files(Landing.of(spark, source)))
 
 

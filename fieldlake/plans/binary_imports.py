@@ -50,18 +50,17 @@ def spreadsheet_import(
 def binary_layer_import(
     spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
-    """Import shapefile and GeoPackage uploads, loose or zipped, and return their numbered features.
+    """Import shapefile and GeoPackage uploads, loose or zipped; return each feature's filled cells.
 
-    Geometry and properties are GeoJSON text, without null properties. All datasets of an archive
-    and all layers of a GeoPackage are merged, the latter tagged with their names.
+    The layers of a GeoPackage are merged, and tagged with their names. Of an archive's datasets
+    only one is imported, and the others are reported.
     """
     run = Run(spark, "binary_layer_import", source, destination)
     uploads = _uploads(run).where(~has_ending("file_path", *_SPREADSHEET_ENDINGS))
-    features = stage(read_binary_layers(uploads))
-    _import(run, uploads, stage(feature_records(features)))
-    return accepted(features).select(
-        "file_id",
-        "feature_no",
-        geo.geometry_json("geometry").alias("geometry"),
-        geo.properties_json("properties", "literals").alias("properties"),
+    features, ignored = read_binary_layers(uploads)
+    run.together(
+        lambda: _import(run, uploads, stage(feature_records(features))),
+        lambda: run.report(ignored, "ignored_datasets"),
     )
+    flat = F.explode(geo.feature_cells("geometry", "properties")).alias("field", "value")
+    return accepted(features).select("file_id", "feature_no", flat).where("value IS NOT NULL")

@@ -12,7 +12,7 @@ from fieldlake.operators.faults import accepted, flag
 from fieldlake.operators.latest import latest_with_faults
 from fieldlake.operators.projection import compute_once, filled_cells
 from fieldlake.run import Run
-from fieldlake.sources.csv_files import csv_header, read_csv
+from fieldlake.sources.csv_files import UNREAD_FAULTS, csv_chunks, data_rows
 from fieldlake.sources.landing import Source
 from fieldlake.storage import stage
 
@@ -46,18 +46,18 @@ def _column_name(field: Column) -> Column:
     return name
 
 
-def _table_files(uploads: DataFrame) -> DataFrame:
-    """The files of known tables, with their ``catalog_table`` and their header's ``columns``."""
+def _table_chunks(uploads: DataFrame) -> DataFrame:
+    """The text of known tables, with their ``catalog_table`` and their header's ``columns``."""
     files = compute_once(uploads, catalog_table=_catalog_table("file_path"))
-    columns = F.transform(csv_header("file_text"), _column_name)
-    return compute_once(files.where("catalog_table IS NOT NULL"), columns=columns)
+    chunks = csv_chunks(files.where("catalog_table IS NOT NULL"))
+    return compute_once(chunks, columns=F.transform("header", _column_name))
 
 
-def _table_rows(files: DataFrame) -> DataFrame:
+def _table_rows(chunks: DataFrame) -> DataFrame:
     entries = F.transform("columns", lambda name, index: cells.entry(name, F.get("values", index)))
     kept = cells.from_entries(F.filter(entries, lambda it: it["key"].isNotNull()))
     rows = (
-        read_csv(files)
+        data_rows(chunks)
         .where("row_no IS NOT NULL")
         .withColumns({"cells": kept, "position": F.struct("file_id", "row_no")})
         .withColumn("row_id", empty_to_null(F.col("cells")[ID_COLUMN]))
@@ -71,14 +71,17 @@ def camera_catalog_load(
 ) -> DataFrame:
     """Load the known tables of each catalog by id, with snake-case columns; return a row per cell.
 
-    If two columns of any table would get the same name, the whole catalog is refused.
+    If any table is not UTF-8, or two of its columns would get the same name, the whole catalog is
+    refused.
     """
     run = Run(spark, "camera_catalog_load", source, destination)
     uploads = run.landing.uploads("camera")
-    files, names = _table_files(uploads), F.array_compact("columns")
-    clashing = flag(files, column_names_collide=F.size(F.array_distinct(names)) < F.size(names))
-    refused = run.quarantine(clashing, "upload_id", "file_id", "catalog_table", name="catalogs")
-    scanned = _table_rows(files.join(refused, "upload_id", "left_anti"))
+    chunks, names = _table_chunks(uploads), F.array_compact("columns")
+    unread = chunks.withColumn("fault", F.when(F.col("fault").isin(*UNREAD_FAULTS), F.col("fault")))
+    judged = flag(unread, column_names_collide=F.size(F.array_distinct(names)) < F.size(names))
+    files = judged.select("upload_id", "file_id", "catalog_table", "fault").distinct()
+    refused = run.quarantine(files, name="catalogs")
+    scanned = _table_rows(chunks.join(refused, "upload_id", "left_anti"))
     rows = stage(latest_with_faults(scanned, _ROW, "position"))
     records = accepted(rows).withColumns(
         {

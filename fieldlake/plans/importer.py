@@ -11,7 +11,7 @@ from fieldlake.functions.cells import ID_COLUMN
 from fieldlake.functions.identifiers import identifier
 from fieldlake.functions.ids import fingerprint
 from fieldlake.functions.text import has_ending, last_segment, stem
-from fieldlake.operators.changes import columns_of, preview_changes
+from fieldlake.operators.changes import ROW_KEY, preview_changes
 from fieldlake.operators.faults import accepted, flag
 from fieldlake.operators.projection import union_all
 from fieldlake.plans.file_loads import read_identified_features
@@ -118,11 +118,14 @@ def _detect(uploads: DataFrame) -> DataFrame:
     inner = {
         "file_path": F.coalesce("member_path", "file_path"),
         "file_text": F.try_validate_utf8(F.col("content").cast("string")),
+        "file_uri": F.lit(None).cast("string"),
+        "text_fault": F.col("content_fault"),
     }
     members = read_members(files.where(is_archive), choose=lambda paths: {0})
     firsts = members.where("coalesce(member_no, 1) = 1").withColumns(inner)
     opened = files.where(~is_archive).union(firsts.select(*files.columns))
-    return with_targets(opened).withColumn("file_format", file_format("file_path", "file_text"))
+    detected = file_format("file_path", "file_text", "file_uri")
+    return with_targets(opened).withColumn("file_format", detected)
 
 
 def read_importer_uploads(
@@ -143,17 +146,17 @@ def read_importer_uploads(
     return _outcomes(chosen, records), records
 
 
-def _preview(run: Run, records: DataFrame, catalog: DataFrame, stored: DataFrame) -> DataFrame:
-    tables = run.warehouse.rows_matching(records.select("table_name").distinct())
-    return preview_changes(records, catalog, stored, columns_of(tables, "table_name"), "file_id")
+def _target_columns(run: Run, records: DataFrame) -> DataFrame:
+    return run.warehouse.columns(records.select("table_name").distinct()).drop("data_type")
 
 
 def import_records(run: Run, records: DataFrame) -> None:
     """Land the copies of the good records; commit their preview, and only then their upsert."""
     rows = accepted(records).drop("copy_stem", "copies")
+    columns_before = _target_columns(run, rows)
 
     def report_preview(catalog: DataFrame, stored: DataFrame) -> None:
-        run.report(_preview(run, rows, catalog, stored), "preview")
+        run.report(preview_changes(rows, catalog, stored, columns_before, "file_id"), "preview")
 
     run.together(
         lambda: run.warehouse.upsert(rows, before_commit=report_preview),
@@ -171,6 +174,7 @@ def _outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
         .when(detected.isin(*UNREADABLE_FORMATS), "unsupported")
         .otherwise("refused")
     )
+    unread = F.when(status == "refused", F.col("text_fault"))
     converted_to = F.when(has_chosen_coordinates(), "geojson").otherwise(output_format(detected))
     return (
         files.join(counts, "file_id", "left")
@@ -183,7 +187,7 @@ def _outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
             "records",
             F.when(imported, converted_to).alias("output_format"),
             "copy_stem",
-            F.when(~imported, F.col("fault")).alias("fault"),
+            F.when(~imported, F.coalesce(unread, "fault")).alias("fault"),
         )
     )
 
@@ -229,4 +233,6 @@ def dataset_import_preview(
     """
     run = Run(spark, "dataset_import_preview", source, destination)
     records = accepted(read_importer_uploads(run, sources)[1])
-    return _preview(run, records, stage(run.warehouse.catalog_after(records)), run.warehouse.rows())
+    catalog = stage(run.warehouse.catalog_after(records))
+    stored = run.warehouse.rows_matching(records.select(*ROW_KEY).distinct())
+    return preview_changes(records, catalog, stored, _target_columns(run, records), "file_id")

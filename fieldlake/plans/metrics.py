@@ -16,9 +16,10 @@ from fieldlake.functions.dates import DEFAULT_TODAY, iso_timestamp, utc_date
 from fieldlake.functions.text import empty_to_null, ending, to_integer
 from fieldlake.operators.latest import latest
 from fieldlake.operators.projection import compute_once, union_all
+from fieldlake.plans.inventory import listing_source
 from fieldlake.run import Run
 from fieldlake.sinks.warehouse import Warehouse
-from fieldlake.sources.landing import Landing, Source
+from fieldlake.sources.landing import Landing, NoLandingFolder, Source
 from fieldlake.sources.pages import read_records
 from fieldlake.storage import empty_frame, stage
 
@@ -40,8 +41,8 @@ _APP_TABLES = {
     "dashboards": "superset__dashboards",
     "slices": "superset__charts",
 }
-# The conditions under which Spark reports a missing or unreadable table.
-_UNAVAILABLE = re.compile("PATH_NOT_FOUND|FAILED_READ_FILE")
+# How Spark reports a table that is missing or no Parquet, as against a read that failed this once.
+_UNAVAILABLE = re.compile("PATH_NOT_FOUND|CANNOT_READ_FILE_FOOTER|is not a Parquet file")
 _ACTIVE_DAYS = 30
 _PULLED_TABLES = ("api_pages", "field_observations", "field_tracks", "forest_alerts")
 # 2**14 registers give a relative standard error of 0.8 percent.
@@ -88,7 +89,7 @@ def _warehouse_metrics(run: Run) -> DataFrame:
 def _lake_metrics(run: Run) -> DataFrame:
     size = F.col("size_bytes")
     mapping_size = F.when(F.col("file_path").startswith("comapeo"), size)
-    return run.landing.table("lake_files").agg(
+    return listing_source(run).table("lake_files").agg(
         F.count("*").alias("datalake__file_count"),
         _megabytes(_total(size)).alias("datalake__data_size_mb"),
         _megabytes(_total(mapping_size)).alias("comapeo__data_size_mb"),
@@ -116,9 +117,9 @@ def _user_metrics(run: Run, today: date) -> DataFrame:
 def _measure(run: Run, subject: str, metrics: Callable[[Run], DataFrame]) -> DataFrame | None:
     try:
         return stage(metrics(run))
-    except (PySparkException, Py4JJavaError, ValueError) as error:
+    except (PySparkException, Py4JJavaError, NoLandingFolder) as error:
         # Any other failure, such as a lost executor, must not replace the day's row with nulls.
-        if not (isinstance(error, ValueError) or _UNAVAILABLE.search(str(error))):
+        if not (isinstance(error, NoLandingFolder) or _UNAVAILABLE.search(str(error))):
             raise
         logger.warning("No %s metrics today: %s", subject, error)
         return None
@@ -192,11 +193,14 @@ def dataset_freshness(
     )
 
 
-def lake_usage(spark: SparkSession, source: Source) -> DataFrame:
-    """Sum up the lake's files and bytes by top folder and file ending."""
+def lake_usage(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+    """Sum up the lake's files and bytes by top folder and file ending.
+
+    Without a landed listing, that of the destination's latest ``lake_inventory`` is used.
+    """
     folder = F.regexp_extract("file_path", "^([^/]*+)/", 1)
     return (
-        Landing.of(spark, source)
+        listing_source(Run(spark, "lake_usage", source, destination))
         .table("lake_files")
         .groupBy(folder.alias("folder"), ending("file_path").alias("ending"))
         .agg(

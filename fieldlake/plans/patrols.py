@@ -19,7 +19,7 @@ _KEY = ["target_name", "row_id"]
 
 
 def _observations(landing: Landing) -> DataFrame:
-    files = landing.uploads("patrol").select("file_id", "target_name", "file_text")
+    files = landing.uploads("patrol").select("file_id", "target_name", "file_text", "file_uri")
     return read_patrols(files).withColumn("position", F.struct("file_id", "written_at"))
 
 

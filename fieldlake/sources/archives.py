@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from fieldlake.functions.text import from_base64
 from fieldlake.operators.row_streams import expand_rows
 from fieldlake.sinks.files import is_unsafe
-from fieldlake.sources.plain_files import LONGEST_VALUE_BYTES
 from fieldlake.storage import Location, stage
-from fieldlake.task_io import chunks_of, open_file, put
+from fieldlake.task_io import LONGEST_VALUE_BYTES, chunks_of, open_file, put
 
 _MEMBER = """
     member_no int, member_path string, size_bytes bigint, md5_hex string, content binary,
-    fault string"""
+    content_fault string, fault string"""
 
 # What damaged, encrypted and oddly compressed archives raise.
 _UNREADABLE = (
@@ -58,20 +57,23 @@ def _members(choose: Choice, uri: str | None, content: bytes | None) -> Iterator
             digests = [hashlib.file_digest(archive.open(it), "md5").hexdigest() for it in members]
             chosen = choose([member.filename for member in members])
             for at, (member, digest) in enumerate(zip(members, digests)):
-                loaded = at in chosen and member.file_size <= LONGEST_VALUE_BYTES
-                data = archive.read(member) if loaded else None
-                yield at + 1, member.filename, member.file_size, digest, data, None
+                described = at + 1, member.filename, member.file_size, digest
+                if at in chosen and member.file_size > LONGEST_VALUE_BYTES:
+                    yield *described, None, "too_large", None
+                else:
+                    yield *described, archive.read(member) if at in chosen else None, None, None
         if not members:
-            yield None, None, None, None, None, "no_members"
+            yield None, None, None, None, None, None, "no_members"
     except _UNREADABLE:
-        yield None, None, None, None, None, "corrupt"
+        yield None, None, None, None, None, None, "corrupt"
 
 
 def read_members(archives: DataFrame, choose: Choice = lambda paths: ()) -> DataFrame:
     """A row per file in an archive: ``member_no``, ``member_path``, ``size_bytes`` and ``md5_hex``.
 
     ``choose`` gets the paths and returns the places, from 0, of the members whose ``content`` is
-    needed. An archive that cannot be read in full gives one row, with the fault ``corrupt``.
+    needed; one that no value can hold has the ``content_fault`` ``too_large``. An archive that
+    cannot be read in full gives one row, with the fault ``corrupt``.
     """
     arguments = ["file_uri", from_base64("file_text")]
     return expand_rows(archives, partial(_members, choose), arguments, _MEMBER, ["file_text"])

@@ -1,44 +1,66 @@
 """Shapefiles and GeoPackages, loose or zipped, as one numbered run of features per upload."""
 
-import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.functions.expressions import is_true
 from fieldlake.functions.text import from_base64, has_ending, stem
 from fieldlake.operators.faults import accepted, flag, rejected
-from fieldlake.operators.ordered import with_offset
+from fieldlake.operators.latest import latest
 from fieldlake.operators.projection import union_all
 from fieldlake.operators.row_streams import expand_rows
 from fieldlake.sources.archives import read_members
 from fieldlake.sources.geopackages import read_geopackages
+from fieldlake.sources.layer_records import FILE_KEYS
 from fieldlake.sources.shapefiles import read_shapefiles
 from fieldlake.storage import stage
-from fieldlake.task_io import open_file
+from fieldlake.task_io import LONGEST_VALUE_BYTES, open_file
 
-PART_ENDINGS = ("shp", "dbf", "cpg", "gpkg")
-_PART = re.compile(rf"(?!__MACOSX/).*\.(?:{'|'.join(PART_ENDINGS)})", re.IGNORECASE | re.DOTALL)
+_DATASET_ENDINGS = ("shp", "gpkg")
+_SHAPEFILE_ENDINGS = ("shp", "shx", "dbf", "cpg")
+
+
+def _first_datasets(paths: list[str]) -> set[int | None]:
+    """The places in an archive of its first shapefile's parts and of its first GeoPackage."""
+    named = {
+        at: (path.rpartition(".")[0], path.rpartition(".")[2].lower())
+        for at, path in enumerate(paths)
+        if "." in path and not path.startswith("__MACOSX/")
+    }
+    first = next((name for name, ending in named.values() if ending == "shp"), None)
+    parts = {at for at, (name, it) in named.items() if name == first and it in _SHAPEFILE_ENDINGS}
+    return parts | {next((at for at, (_, ending) in named.items() if ending == "gpkg"), None)}
 
 
 def _loaded(uri: str | None, content: bytes | None) -> Iterator[tuple]:
-    yield (open_file(uri).read() if uri else content,)
+    if not uri:
+        yield content, None
+        return
+    with open_file(uri) as file:
+        yield (file.read(), None) if file.size() <= LONGEST_VALUE_BYTES else (None, "too_large")
 
 
 def _parts(uploads: DataFrame) -> DataFrame:
-    """The files that layers are made of. Those of one layer have the same ``layer_path``."""
+    """The files that layers are made of. Those of one layer have the same ``layer_path``.
+
+    The further datasets of an archive are listed too, but none of them ``is_read``.
+    """
     files = uploads.select("file_id", "upload_id", "file_path", "file_uri", "file_text")
-    zipped = read_members(
-        files.where(has_ending("file_path", "zip")),
-        lambda paths: {at for at, path in enumerate(paths) if _PART.fullmatch(path)},
-    ).where("content IS NOT NULL OR fault IS NOT NULL")
+    zipped = (
+        read_members(files.where(has_ending("file_path", "zip")), _first_datasets)
+        .withColumn("fault", F.coalesce("fault", "content_fault"))
+        .withColumn("is_read", F.expr("content IS NOT NULL OR fault IS NOT NULL"))
+        .where(F.col("is_read") | has_ending("member_path", *_DATASET_ENDINGS))
+    )
     loose = expand_rows(
-        files.where(has_ending("file_path", *PART_ENDINGS)),
+        files.where(has_ending("file_path", "gpkg", *_SHAPEFILE_ENDINGS)),
         _loaded,
         ["file_uri", from_base64("file_text")],
-        "content binary",
+        "content binary, fault string",
         dropped=["file_text"],
-    )
+    ).withColumn("is_read", F.lit(True))
     path = F.coalesce("member_path", "file_path")
     # Loose files belong together by upload, and the members of an archive by that file.
     upload = F.when(F.col("member_no").isNull(), F.concat(F.lit("upload "), "upload_id"))
@@ -50,40 +72,45 @@ def _parts(uploads: DataFrame) -> DataFrame:
         F.concat_ws("/", origin, stem(path)).alias("layer_path"),
         "content",
         "fault",
+        "is_read",
     )
 
 
-def read_binary_layers(uploads: DataFrame) -> DataFrame:
-    """``feature_no``, ``geometry``, non-null ``properties`` and ``literals`` of each upload.
+def read_binary_layers(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each upload's features, and the ``path`` of each dataset in an archive that was passed over.
 
-    The datasets of an archive follow each other in member order. A fault in any of them refuses the
-    whole upload, which then gives one row. Coordinates stay in the system in which they are stored.
+    A feature has ``feature_no``, ``geometry``, non-null ``properties`` and ``literals``. An archive
+    stands for its first shapefile if that can be read, else for its first GeoPackage. A refused
+    upload gives one row with its fault. Coordinates stay in the system in which they are stored.
     """
     parts = stage(_parts(uploads))
-    readable = accepted(parts)
-    found = stage(
-        union_all(
-            [
-                read_shapefiles(readable),
-                read_geopackages(readable.where(has_ending("path", "gpkg"))),
-                rejected(parts).select("file_id", "fault"),
-            ]
-        )
+    readable, fault = accepted(parts).where("is_read"), F.col("fault")
+    packages = read_geopackages(readable.where(has_ending("path", "gpkg")))
+    found = stage(union_all([read_shapefiles(readable), packages]))
+    sizes = found.groupBy(*FILE_KEYS).agg(
+        F.count("row_no").alias("rows"), F.min(fault).alias("fault")
     )
-    sizes = found.groupBy("file_id", "member_no").agg(
-        F.count("row_no").alias("rows"), F.min("fault").alias("fault")
+    datasets = accepted(parts).where(has_ending("path", *_DATASET_ENDINGS)).drop("content")
+    preference = (
+        F.when(has_ending("path", "gpkg"), 2)
+        .when(fault.isNull() | (fault == "null_shape"), 1)
+        .otherwise(3)
     )
-    totals = sizes.groupBy("file_id").agg(
-        F.sum("rows").alias("rows"), F.min("fault").alias("fault")
+    choices = [
+        datasets.where("is_read").join(sizes, FILE_KEYS, "left").withColumn("rank", preference),
+        rejected(parts).withColumn("rank", F.lit(0)),
+    ]
+    chosen = latest(
+        union_all(choices).select(*FILE_KEYS, "rows", "fault", "rank"), ["file_id"], -F.col("rank")
     )
-    files = uploads.where(has_ending("file_path", "zip", "shp", "gpkg")).drop("file_text")
-    verdicts = flag(
-        files.join(totals, "file_id", "left"), no_features=F.coalesce("rows", F.lit(0)) == 0
+    files = uploads.where(has_ending("file_path", "zip", *_DATASET_ENDINGS)).drop("file_text")
+    verdicts = stage(
+        flag(files.join(chosen, "file_id", "left"), no_features=~is_true(F.col("rows") > 0))
     )
-    offsets = with_offset(sizes.drop("fault"), ["file_id"], "member_no", "rows").drop("rows")
     features = (
         found.where("row_no IS NOT NULL")
-        .join(stage(accepted(verdicts).join(offsets, "file_id")), ["file_id", "member_no"])
-        .withColumn("feature_no", (F.col("offset") + F.col("row_no")).cast("int"))
+        .join(accepted(verdicts), FILE_KEYS)
+        .withColumn("feature_no", F.col("row_no").cast("int"))
     )
-    return union_all([features, rejected(verdicts)])
+    ignored = datasets.join(verdicts, FILE_KEYS, "left_anti").select("file_id", "path")
+    return union_all([features, rejected(verdicts)]), ignored

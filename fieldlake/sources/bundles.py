@@ -10,7 +10,7 @@ from fieldlake.operators.faults import accepted
 from fieldlake.operators.projection import union_all
 from fieldlake.operators.row_streams import expand_rows
 from fieldlake.sources.archives import extract_members, read_members
-from fieldlake.sources.plain_files import ARCHIVE_ENDINGS, number_files, with_contents
+from fieldlake.sources.plain_files import ARCHIVE_ENDINGS, number_files, with_upload_contents
 from fieldlake.sources.sqlite_files import tables_as_csv
 from fieldlake.storage import stage, temporary_folder
 from fieldlake.task_io import open_file
@@ -28,8 +28,9 @@ def _unzipped(uploads: DataFrame) -> DataFrame:
     unpacked = members.withColumns(
         {"file_path": F.col("member_path"), "file_uri": F.concat(F.lit(f"{folder}/"), "path")}
     ).select(*(name for name in uploads.columns if name != "file_text"), "member_no")
-    spread = unpacked.repartition(uploads.sparkSession.sparkContext.defaultParallelism)
-    return union_all([with_contents(spread), uploads.join(members, "file_id", "left_anti")])
+    return union_all(
+        [with_upload_contents(unpacked), uploads.join(members, "file_id", "left_anti")]
+    )
 
 
 def _catalog_tables(path: str, uri: str) -> Iterator[tuple]:
@@ -50,7 +51,7 @@ def unpack_bundles(uploads: DataFrame) -> DataFrame:
         _catalog_tables,
         ["file_path", "file_uri"],
         "table_no int, file_path string, file_text string",
-        dropped=["file_uri", "file_md5"],
+        dropped=["file_uri", "file_md5", "text_fault"],
     )
     opened = union_all([files, stage(tables)]).fillna(0, ["member_no", "table_no"])
     order = ["bundle_id", "member_no", "table_no"]

@@ -1,44 +1,169 @@
-"""CSV documents as text tables: ``header``, ``row_no`` from 1 and the row's ``values``."""
+"""CSV documents as text tables: ``header``, ``row_no`` from 1 and the row's ``values``.
+
+A file that is not held as ``file_text`` is read from its ``file_uri`` by many tasks, even if quoted
+cells hold line breaks (Ge and others, 2019). A piece of it starts either with a row or inside such
+a cell, so a first pass counts its rows for both cases. Going through these counts settles which
+case holds, where each piece's first row starts and how many rows lie before it. The second pass
+reads those ranges of whole rows. No text is shuffled.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions import csv_text
-from fieldlake.functions.expressions import ColumnOrName
+from fieldlake.functions.expressions import is_true, let, named
 from fieldlake.functions.text import is_blank, without_bom
-from fieldlake.operators.faults import flag
-from fieldlake.operators.projection import explode_numbered
+from fieldlake.operators.faults import accepted, flag, rejected
+from fieldlake.operators.projection import compute_once, explode_numbered, union_all
+from fieldlake.sources import pieces
+from fieldlake.storage import stage
+from fieldlake.task_io import LONGEST_VALUE_BYTES
+
+# The faults of a file that may have rows, as against one that has none.
+UNREAD_FAULTS = ("not_utf8", "too_large")
+
+
+def _delimiter(sniffed: bool) -> Column:
+    return F.col("delimiter") if sniffed else F.lit(",")
+
+
+def _opened(files: DataFrame, text: Column, sniffed: bool) -> DataFrame:
+    """Add what the start of a file's text tells: its ``delimiter``, and a ``blank_header``."""
+    if not sniffed:
+        return files.withColumn("blank_header", F.lit(False))
+    first_line = csv_text.first_line(text)
+    return files.withColumns(
+        {"delimiter": csv_text.sniff_delimiter(text), "blank_header": is_blank(first_line)}
+    )
+
+
+def _held_chunks(files: DataFrame, sniffed: bool) -> DataFrame:
+    text, delimiter = F.col("file_text"), _delimiter(sniffed)
+    opened = _opened(files.withColumn("file_text", without_bom(text)), text, sniffed)
+    split = flag(
+        opened.withColumn("lines", csv_text.split_rows(text, delimiter)),
+        empty_file=is_blank(text),
+        blank_header=F.col("blank_header"),
+        no_data_rows=F.size("lines") < 2,
+    )
+    return split.drop("file_text", "blank_header").withColumns(
+        {"header": csv_text.split_cells(F.get("lines", 0), delimiter), "rows_before": F.lit(0)}
+    )
+
+
+def _tally(text: Column, delimiter: Column) -> Column:
+    """The ``rows`` of a text, the bytes of the ``first``, and whether the last ``ends_open``."""
 
+    def described(rows: Column) -> Column:
+        ends_open = is_true(F.try_element_at(rows, F.lit(-1)).endswith("\n"))
+        return F.struct(
+            *named(rows=F.size(rows), first=F.octet_length(F.get(rows, 0)), ends_open=ends_open)
+        )
 
-def _content(files: DataFrame) -> DataFrame:
-    unmarked = files.withColumn("file_text", without_bom("file_text"))
-    return flag(unmarked, empty_file=is_blank("file_text"))
+    return let(csv_text.split_rows(text, delimiter), described)
 
 
-def _data_rows(files: DataFrame, delimiter: Column, bare_empty_is_null: bool = False) -> DataFrame:
-    split = files.withColumn("lines", csv_text.split_rows("file_text", delimiter)).drop("file_text")
-    split = flag(split, no_data_rows=F.size("lines") < 2)
-    headed = split.withColumn("header", csv_text.split_cells(F.get("lines", 0), delimiter))
-    data_lines = F.when(F.col("fault").isNull(), F.slice("lines", 2, F.size("lines")))
+def _starts_open(tallied: DataFrame) -> DataFrame:
+    """Add whether each piece ``starts_open``, inside a quoted cell.
+
+    A piece either ends alike however it starts, or hands its state on, or flips it. So the state
+    after it is that of the last piece of the first kind, flipped once for each flip since.
+    """
+    from_closed, from_open = F.col("closed.ends_open"), F.col("open.ends_open")
+    flipped, (_, in_file) = F.col("flipped"), pieces.file_windows()
+    flips = F.count_if(from_closed & ~from_open).over(in_file)
+    settled = F.last(F.when(from_closed == from_open, from_closed != flipped), ignorenulls=True)
     return (
-        explode_numbered(headed, data_lines, "row_no", "line", outer=True)
-        .withColumn("values", csv_text.split_cells("line", delimiter, bare_empty_is_null))
-        .drop("lines", "line")
+        tallied.withColumn("flipped", flips % 2 == 1)
+        .withColumn("ends_open", is_true(settled.over(in_file)) != flipped)
+        .withColumn("starts_open", F.lag("ends_open", default=False).over(in_file))
     )
 
 
-def csv_header(text: ColumnOrName) -> Column:
-    """The header that ``read_csv`` finds in a document."""
-    return csv_text.split_cells(csv_text.first_row(without_bom(text), F.lit(",")), F.lit(","))
+def _row_ranges(files: DataFrame, sniffed: bool) -> DataFrame:
+    """Ranges of whole rows, from ``start`` to ``end``, with the ``rows_before``; or one fault."""
+    text, delimiter = F.col("content").cast("string"), _delimiter(sniffed)
+    opened = pieces.with_first_line(files) if sniffed else files
+    opened = _opened(opened, F.col("first_line").cast("string"), sniffed).drop("first_line")
+    tallied = compute_once(
+        pieces.read_pieces(opened),
+        closed=_tally(text, delimiter),
+        open=_tally(F.concat(F.lit('"'), text), delimiter),
+        is_utf8=F.is_valid_utf8(text),
+        is_blank=is_blank(text),
+    )
+    is_open, rows = F.col("starts_open"), F.col("rows")
+    whole_file, in_file = pieces.file_windows()
+    placed = _starts_open(tallied.drop("content")).withColumns(
+        {
+            "rows": F.when(is_open, F.col("open.rows") - 1).otherwise(F.col("closed.rows")),
+            "skipped": F.when(is_open, F.col("open.first") - 1).otherwise(0),
+        }
+    )
+    checked = flag(
+        placed,
+        too_large=F.bool_or(F.col("is_utf8").isNull()).over(whole_file),
+        not_utf8=~F.bool_and("is_utf8").over(whole_file),
+        empty_file=F.bool_and("is_blank").over(whole_file),
+        blank_header=F.col("blank_header"),
+        no_data_rows=F.sum(rows).over(whole_file) < 2,
+    ).withColumns({"end": F.max("end").over(whole_file), "nth": F.row_number().over(in_file)})
+    start = F.col("start") + F.col("skipped")
+    ranges = checked.where((rows > 0) | (F.col("nth") == 1)).select(
+        *opened.drop("blank_header").columns,
+        "fault",
+        "nth",
+        rows,
+        *named(
+            start=start,
+            end=F.coalesce(F.lead(start).over(in_file), "end"),
+            rows_before=F.sum(rows).over(in_file) - rows,
+        ),
+    )
+    longest = F.max(F.col("end") - F.col("start")).over(whole_file)
+    judged = flag(ranges, too_large=longest > LONGEST_VALUE_BYTES)
+    return judged.where("if(fault IS NULL, rows > 0, nth = 1)").drop("rows", "nth")
+
+
+def _stored_chunks(files: DataFrame, sniffed: bool) -> DataFrame:
+    text, delimiter = F.col("content").cast("string"), _delimiter(sniffed)
+    ranges = stage(_row_ranges(files, sniffed))
+    firsts = pieces.read_ranges(accepted(ranges).where("rows_before = 0"))
+    header = let(
+        csv_text.first_row(text, delimiter), lambda it: csv_text.split_cells(it, delimiter)
+    )
+    headers = stage(firsts.select("file_id", header.alias("header")))
+    chunks = pieces.read_ranges(accepted(ranges).join(headers, "file_id"))
+    split = chunks.withColumn("lines", csv_text.split_rows(text, delimiter))
+    return union_all([split, rejected(ranges)]).drop("content", "start", "end")
+
+
+def csv_chunks(files: DataFrame, sniffed: bool = False) -> DataFrame:
+    """Runs of each file's encoded ``lines``, with its ``header`` and the ``rows_before`` them."""
+    held, stored = pieces.held_and_stored(files)
+    chunks = _held_chunks(held, sniffed)
+    return chunks if stored is None else union_all([chunks, _stored_chunks(stored, sniffed)])
+
+
+def data_rows(
+    chunks: DataFrame, sniffed: bool = False, bare_empty_is_null: bool = False
+) -> DataFrame:
+    """A row for each data row of the ``csv_chunks``, and one for each file with a fault."""
+    lines = F.when(F.col("fault").isNull(), F.col("lines"))
+    return (
+        explode_numbered(chunks, lines, "row_no", "line", outer=True)
+        .withColumn("row_no", F.col("rows_before") + F.col("row_no") - 1)
+        .where("row_no IS DISTINCT FROM 0")
+        .withColumn("values", csv_text.split_cells("line", _delimiter(sniffed), bare_empty_is_null))
+        .drop("lines", "line", "rows_before")
+    )
 
 
 def read_csv(files: DataFrame, bare_empty_is_null: bool = False) -> DataFrame:
-    """The data rows of comma-separated ``file_text``. Rows keep their own number of values."""
-    return _data_rows(_content(files), F.lit(","), bare_empty_is_null)
+    """The data rows of comma-separated files. Rows keep their own number of values."""
+    return data_rows(csv_chunks(files), bare_empty_is_null=bare_empty_is_null)
 
 
 def read_sniffed_csv(files: DataFrame) -> DataFrame:
     """Like ``read_csv``, with each file's ``delimiter`` taken from its first line."""
-    checked = flag(_content(files), blank_header=is_blank(csv_text.first_line("file_text")))
-    sniffed = checked.withColumn("delimiter", csv_text.sniff_delimiter("file_text"))
-    return _data_rows(sniffed, F.col("delimiter"))
+    return data_rows(csv_chunks(files, sniffed=True), sniffed=True)

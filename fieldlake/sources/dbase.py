@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions import cells, json_nodes
+from fieldlake.functions import cells, geo
 from fieldlake.functions.expressions import is_true, let, look_up, named
-from fieldlake.functions.text import empty_to_null
+from fieldlake.functions.text import empty_to_null, to_double, to_integer
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import compute_once, explode_numbered
 from fieldlake.sources.layer_records import spread
@@ -32,7 +32,7 @@ def _text(raw: Column) -> Column:
 
 
 def _fields(table: Column) -> Column:
-    """``struct<name, kind, start, width>`` per field. A row's first byte marks it as deleted."""
+    """The name, kind, place and decimals of each field. A row's first byte marks it as deleted."""
 
     def with_next(fields: Column, entry: Column) -> Column:
         last = F.try_element_at(fields, F.lit(-1))
@@ -41,25 +41,34 @@ def _fields(table: Column) -> Column:
             kind=_bytes(entry, 11, 1).cast("string"),
             start=F.coalesce(last["start"] + last["width"], F.lit(1)),
             width=_little_endian(entry, 16, 1),
+            decimals=_little_endian(entry, 17, 1),
         )
         return F.array_append(fields, F.struct(*field))
 
     places = F.sequence(F.lit(1), F.floor((F.col("header_bytes") - 1) / _ENTRY_BYTES) - 1)
     entries = F.transform(places, lambda at: _bytes(table, at * _ENTRY_BYTES, _ENTRY_BYTES))
-    none = F.array().cast("array<struct<name:string, kind:string, start:bigint, width:bigint>>")
-    return F.aggregate(entries, none, with_next)
+    field_type = "struct<name:string, kind:string, start:bigint, width:bigint, decimals:bigint>"
+    return F.aggregate(entries, F.array().cast(f"array<{field_type}>"), with_next)
+
+
+def _number(text: Column, decimals: Column) -> Column:
+    """A whole number exactly, and a real as its shortest plain decimal."""
+    whole = F.when(decimals == 0, to_integer(text, "decimal(38)").cast("string"))
+    return F.coalesce(whole, let(to_double(text), geo.plain_decimal))
 
 
 def _cell(field: Column) -> Column:
     def typed(text: Column) -> Column:
         kind = field["kind"]
+        is_number = kind.isin("N", "F") & to_double(text).isNotNull()
         day = F.when(text.rlike("[1-9]"), F.regexp_replace(text, r"\A(\d{4})(\d\d)", "$1-$2-"))
         value = (
             F.when(kind == "L", look_up(_TRUTH, F.upper(text)))
             .when(kind == "D", day)
+            .when(is_number, _number(text, field["decimals"]))
             .when((kind == "C") | ~text.startswith("*"), empty_to_null(text))
         )
-        is_literal = (kind == "L") | (kind.isin("N", "F") & json_nodes.spells_number(text))
+        is_literal = (kind == "L") | is_number
         return F.struct(*named(entry=cells.entry(field["name"], value), is_literal=is_literal))
 
     return let(_text(_bytes(F.col("row.value"), field["start"], field["width"])), typed)
@@ -81,7 +90,6 @@ def read_dbase(tables: DataFrame) -> DataFrame:
     is_whole = F.col("header_bytes") + F.col("records") * width <= F.length(table)
     checked = flag(
         sized,
-        no_attribute_file=table.isNull(),
         malformed=~is_true(is_whole & (F.col("header_bytes") > 2 * _ENTRY_BYTES) & (width > 0)),
         unsupported_encoding=~F.col("encoding").rlike(
             r"(?i)utf-?8|65001|8859-?1\b|latin-?1\b|1252"

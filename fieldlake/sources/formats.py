@@ -1,14 +1,18 @@
 """Telling what a file is, by its ending and, for ``.json`` and ``.xml``, by its content."""
 
+from xml.etree.ElementTree import Element
+from xml.parsers import expat
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from fieldlake.functions import json_nodes
 from fieldlake.functions import xml_paths as xml
 from fieldlake.functions.expressions import ColumnOrName, as_column, let
 from fieldlake.functions.text import ending
 from fieldlake.sources.geojson import is_collection
+from fieldlake.task_io import chunks_of, open_file
 
 TABULAR_FORMATS = ("csv", "json")
 SPATIAL_FORMATS = ("geojson", "gpx", "kml", "smart", "cybertracker")
@@ -16,9 +20,6 @@ UNREADABLE_FORMATS = ("xml", "unsupported")
 
 # The members by which a session backup is recognised.
 _SESSION_KEYS = ["sessionId", "schemaHash", "deviceId"]
-_NAMESPACES = xml.Shape(
-    ArrayType(StringType()), lambda root: list(set(map(xml.NAMESPACE.read, root.iter())))
-)
 
 
 def _is_session(first: Column) -> Column:
@@ -38,11 +39,29 @@ def json_format(text: ColumnOrName) -> Column:
     return let(json_nodes.parse(text), classify)
 
 
-def file_format(path: ColumnOrName, text: ColumnOrName) -> Column:
+def _has_patrol_elements(text: str | None, uri: str | None) -> bool:
+    parser, names = xml.new_parser("utf-8"), set()
+    parser.StartElementHandler = lambda name, _: names.add(name)
+    try:
+        for chunk in chunks_of(open_file(uri)) if text is None and uri else [text or ""]:
+            parser.Parse(chunk)
+        parser.Parse(b"", True)
+    except expat.ExpatError:
+        return False
+    elements = (xml.with_local_name(Element(name)) for name in names)
+    return any(xml.NAMESPACE.read(element).endswith("/patrol") for element in elements)
+
+
+def _are_patrols(texts: pa.Array, uris: pa.Array) -> pa.Array:
+    found = (_has_patrol_elements(text.as_py(), uri.as_py()) for text, uri in zip(texts, uris))
+    return pa.array(found, pa.bool_())
+
+
+def file_format(path: ColumnOrName, text: ColumnOrName, uri: ColumnOrName) -> Column:
     """One of csv, json, geojson, gpx, kml, smart, cybertracker, xml and unsupported."""
     kind = ending(path)
-    namespaces = xml.from_xml(F.when(kind == "xml", as_column(text)), _NAMESPACES)
-    is_patrol = F.exists(namespaces, lambda namespace: namespace.endswith("/patrol"))
+    contents = (F.when(kind == "xml", as_column(content)) for content in (text, uri))
+    is_patrol = F.arrow_udf(_are_patrols, "boolean")(*contents)
     return (
         F.when(kind.isin("csv", "geojson", "gpx", "kml"), kind)
         .when(kind == "json", json_format(text))

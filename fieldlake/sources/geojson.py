@@ -1,4 +1,4 @@
-"""GeoJSON feature collections."""
+"""GeoJSON, as feature collections and as a feature per line."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fieldlake.functions import geo, json_nodes
 from fieldlake.functions.expressions import first_true, is_true
 from fieldlake.operators.faults import flag
-from fieldlake.operators.projection import explode_numbered
+from fieldlake.operators.projection import compute_once, explode_numbered
+from fieldlake.sources.pieces import read_lines
 
 
 def _feature_fault(feature: Column) -> Column:
@@ -72,3 +73,24 @@ def read_geojson(files: DataFrame) -> DataFrame:
         f"{name}_json": json_nodes.compact(feature[name]) for name in ("id", "properties")
     }
     return features.withColumns(feature_columns(feature) | as_written).drop("features", "feature")
+
+
+def read_geojson_lines(files: DataFrame) -> DataFrame:
+    """One row per ``line`` of line-delimited GeoJSON. A faulty line affects no other.
+
+    ``id_json``, ``geometry_json`` and ``properties_json`` are those members as the line has them.
+    """
+    feature = F.col("feature")
+    parsed = compute_once(read_lines(files), root=json_nodes.parse("line"))
+    members = F.when(json_nodes.is_object("root"), json_nodes.members("root"))
+    checked = flag(compute_once(parsed, feature=members), malformed=F.col("root").isNull())
+    judged = checked.withColumn("fault", F.coalesce("fault", _feature_fault(feature)))
+    as_written = {
+        f"{name}_json": F.when(feature[name].isNotNull(), json_nodes.compact(feature[name]))
+        for name in ("id", "geometry", "properties")
+    }
+    return (
+        judged.withColumn("feature", F.when(F.col("fault").isNull(), feature))
+        .withColumns(feature_columns(feature) | as_written)
+        .drop("root", "feature")
+    )

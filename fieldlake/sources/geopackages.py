@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions import cells, json_nodes
+from fieldlake.functions import cells, geo, json_nodes
 from fieldlake.operators.faults import accepted, flag, rejected
 from fieldlake.operators.ordered import with_offset
 from fieldlake.operators.projection import compute_once, union_all
@@ -66,9 +66,11 @@ def _rows(package: bytes) -> Iterator[tuple[bytes, dict, list[str]]]:
     """Shape, stored values and boolean columns of every row that has a shape, layer by layer."""
     with open_sqlite(package) as file:
         layers = file.execute(
-            """SELECT table_name, column_name FROM gpkg_geometry_columns
-               WHERE table_name IN (SELECT name FROM sqlite_master WHERE type = 'table')
-               ORDER BY table_name"""
+            """SELECT table_name, column_name
+               FROM gpkg_contents JOIN gpkg_geometry_columns USING (table_name)
+               WHERE data_type = 'features'
+                   AND table_name IN (SELECT name FROM sqlite_master WHERE type = 'table')
+               ORDER BY gpkg_contents.rowid"""
         )
         for layer, geometry_column in layers.fetchall():
             columns = file.execute(
@@ -96,13 +98,19 @@ def _records(package: bytes | None) -> Iterator[tuple]:
 def _typed(name: Column, node: Column) -> Column:
     """SQLite keeps booleans as 0 and 1; only the column's declaration tells them from numbers."""
     is_boolean = node.isin("0", "1") & F.array_contains("booleans", name)
-    return F.when(is_boolean, (node == "1").cast("string")).otherwise(node)
+    has_exponent = node.rlike(r"\A[-.\d]++e")
+    return (
+        F.when(is_boolean, (node == "1").cast("string"))
+        .when(has_exponent, geo.plain_decimal(node.try_cast("double")))
+        .otherwise(node)
+    )
 
 
 def read_geopackages(packages: DataFrame) -> DataFrame:
     """Features by ``row_no``, and faults, per ``file_id`` and ``member_no`` of each ``content``.
 
-    Rows whose geometry is null or empty are no features, and take no number.
+    Layers come in the order of the file's contents table. Rows whose geometry is null or empty are
+    no features, and take no number.
     """
     files = packages.select(*FILE_KEYS, "content")
     found = "record_no bigint, shape binary, stored string, booleans array<string>, fault string"

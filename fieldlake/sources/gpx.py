@@ -9,6 +9,7 @@ from fieldlake.functions.expressions import let, look_up
 from fieldlake.functions.text import WHITE_SPACE, strip, to_double
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import explode_numbered
+from fieldlake.sources.xml_documents import Records, read_documents
 
 # The standard children that become properties.
 _PROPERTY_TAGS = ("name", "desc", "type", "time", "ele", "cmt", "sym")
@@ -69,10 +70,10 @@ def read_gpx(files: DataFrame, waypoints_only: bool = False) -> DataFrame:
     coordinates are bad.
     """
     tags = ["wpt"] if waypoints_only else list(_KINDS)
-    document = xml.from_xml("file_text", xml.record(**{tag: _elements(tag) for tag in tags}))
+    shape = xml.record(**{tag: _elements(tag) for tag in tags})
     listed = F.concat(*(F.col("document")[tag] for tag in tags))
     parsed = flag(
-        files.withColumn("document", document),
+        read_documents(files, shape, Records(tags, counted=tags)),
         malformed=F.col("document").isNull(),
         no_features=F.size(listed) == 0,
     )
@@ -82,6 +83,7 @@ def read_gpx(files: DataFrame, waypoints_only: bool = False) -> DataFrame:
         explode_numbered(parsed, listed, "feature_no", "element", outer=True)
         .withColumns(
             {
+                "feature_no": F.col("counted_before") + F.col("feature_no"),
                 "geometry_type": look_up(kinds, element["tag"]),
                 "children": cells.from_entries(element["children"]),
                 "links": element["links"],
@@ -90,5 +92,5 @@ def read_gpx(files: DataFrame, waypoints_only: bool = False) -> DataFrame:
             }
         )
         .withColumn("geometry", geo.geometry_from_lines(F.col("geometry_type"), F.col("lines")))
-        .drop("file_text", "document", "element")
+        .drop("counted_before", "document", "element")
     )

@@ -13,6 +13,7 @@ from fieldlake.functions.text import WHITE_SPACE, last_segment, strip, to_double
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import explode_numbered
 from fieldlake.sources.gpx import meaningful
+from fieldlake.sources.xml_documents import Records, read_documents
 
 _AXES = ("lon", "lat", "altitude")
 _SIMPLE_KINDS = ("Point", "LineString", "Polygon")
@@ -100,19 +101,20 @@ def read_kml(files: DataFrame, points_only: bool = False) -> DataFrame:
     Each has ``geometry_type`` (null without geometry), ``geometry`` and ``properties``, and the raw
     material for them: ``children`` (untrimmed, by tag), ``time``, ``attachments`` and ``lines``.
     """
-    placemarks = xml.each(".//Placemark[Point]" if points_only else ".//Placemark", _PLACEMARK)
+    path = ".//Placemark[Point]" if points_only else ".//Placemark"
     parsed = flag(
-        files.withColumn("placemarks", xml.from_xml("file_text", placemarks)),
-        malformed=F.col("placemarks").isNull(),
-        no_features=F.size("placemarks") == 0,
+        read_documents(files, xml.each(path, _PLACEMARK), Records(["Placemark"], counted=[path])),
+        malformed=F.col("document").isNull(),
+        no_features=F.size("document") == 0,
     )
     placemark = F.col("placemark")
     shape = F.get(placemark["shapes"], 0)
     geometry = _geometry(F.col("geometry_type"), shape["parts"]["kind"], F.col("parts"))
     return (
-        explode_numbered(parsed, "placemarks", "feature_no", "placemark", outer=True)
+        explode_numbered(parsed, "document", "feature_no", "placemark", outer=True)
         .withColumns(
             {
+                "feature_no": F.col("counted_before") + F.col("feature_no"),
                 "geometry_type": _geometry_type(shape),
                 "children": cells.from_entries(placemark["children"]),
                 "time": placemark["time"],
@@ -124,5 +126,5 @@ def read_kml(files: DataFrame, points_only: bool = False) -> DataFrame:
             }
         )
         .withColumns({"lines": F.flatten("parts"), "geometry": geometry})
-        .drop("file_text", "placemarks", "placemark", "parts")
+        .drop("counted_before", "document", "placemark", "parts")
     )

@@ -7,7 +7,7 @@ from fieldlake.functions.text import has_ending
 from fieldlake.storage import Location, empty_frame
 
 # A column that a landed table lacks is null. Where ``file_uri`` is given, the file's bytes are
-# there.
+# there, and a ``text_fault`` says why they could not be its ``file_text``.
 SCHEMAS = {
     "datasets": """
         dataset_id bigint, source_kind string, source_key string, dataset_name string,
@@ -36,7 +36,8 @@ SCHEMAS = {
     "upload_files": """
         file_id bigint, upload_id bigint, channel string, target_name string, file_path string,
         data_source string, id_column string, lon_column string, lat_column string,
-        landed_at timestamp, file_text string, file_uri string, file_md5 string""",
+        landed_at timestamp, file_text string, file_uri string, file_md5 string,
+        size_bytes bigint, text_fault string""",
     "binary_uploads": """
         file_id bigint, upload_id bigint, target_name string, file_path string, data_source string,
         lon_column string, lat_column string, landed_at timestamp, file_base64 string,
@@ -62,6 +63,10 @@ _WORTH_SHARING_BYTES = 2 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
 
+class NoLandingFolder(ValueError):
+    """A job needs its source folder, but was given none."""
+
+
 class Landing:
     """The tables ``NAME.parquet`` in a folder. A frame given by name stands in for that table."""
 
@@ -78,9 +83,17 @@ class Landing:
     def of(cls, spark: SparkSession, source: "Source") -> "Landing":
         return source if isinstance(source, Landing) else cls(spark, source)
 
+    @property
+    def folder(self) -> str:
+        if not self._folder:
+            raise NoLandingFolder("This job reads a folder, but none was given.")
+        return self._folder
+
     def _path(self, name: str) -> str:
         if not self._folder:
-            raise ValueError(f"This job reads the table {name}, but no landing folder was given.")
+            raise NoLandingFolder(
+                f"This job reads the table {name}, but no landing folder was given."
+            )
         return f"{self._folder}/{name}.parquet"
 
     def _shared_out(self, name: str, rows: DataFrame) -> DataFrame:
@@ -109,7 +122,7 @@ class Landing:
 
     def table(self, name: str) -> DataFrame:
         if name in self._frames:
-            return self._frames[name]
+            return self._frames[name].unionByName(empty_frame(self.spark, SCHEMAS[name]), True)
         return self._shared_out(
             name, self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         )

@@ -1,9 +1,11 @@
 """The raw records of layer files, dealt out by range so that many tasks decode one large file."""
 
 import json
+import re
 import struct
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ def spread(records: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     return records.repartition(tasks, *keys, F.shiftright(number, RANGE_BITS))
 
 
+def _plain_json(geometry: dict) -> str:
+    def plain(number: re.Match) -> str:
+        return np.format_float_positional(float(number[0]), trim="0")
+
+    return re.sub(r"[\d.]++e[-+]\d++", plain, json.dumps(geometry, allow_nan=False))
+
+
 def decode_shapes(records: DataFrame, decode: Callable[[bytes], dict | None]) -> DataFrame:
     """Spread the records, and replace the bytes in ``shape`` by the ``geometry`` that they encode.
 
@@ -30,7 +39,7 @@ def decode_shapes(records: DataFrame, decode: Callable[[bytes], dict | None]) ->
     def decoded(shape: bytes | None, fault: str | None) -> Iterator[tuple]:
         try:
             geometry = None if shape is None else decode(shape)
-            yield geometry and json.dumps(geometry, allow_nan=False), fault
+            yield geometry and _plain_json(geometry), fault
         except (struct.error, LookupError, RecursionError, ValueError):
             yield None, "malformed"
 

@@ -9,6 +9,7 @@ from fieldlake.functions.expressions import let
 from fieldlake.functions.text import empty_to_null, strip, to_double
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import explode_numbered
+from fieldlake.sources.xml_documents import Records, read_documents
 
 # The columns that each level of the hierarchy gives, and where they lie in the XML.
 _MEMBER = xml.record(given=xml.attribute("givenName"), family=xml.attribute("familyName"))
@@ -51,6 +52,7 @@ _OBSERVATIONS = xml.first("groups", xml.each("observations", _OBSERVATION))
 _WAYPOINTS = xml.each("waypoints", xml.record(**_WAYPOINT, observations=_OBSERVATIONS))
 _DAYS = xml.each("days", xml.record(**_DAY, waypoints=_WAYPOINTS))
 _DOCUMENT = xml.record(**_PATROL, legs=xml.each("legs", xml.record(**_LEG, days=_DAYS)))
+_RECORDS = Records(["waypoints"], ["legs/days/waypoints/groups[1]/observations"], context=True)
 
 
 def _typed_value(attribute: Column) -> Column:
@@ -113,7 +115,7 @@ def read_patrols(files: DataFrame) -> DataFrame:
     """
     waypoints = F.flatten(F.flatten("document.legs.days")["waypoints"])
     rows = flag(
-        files.withColumn("document", xml.from_xml("file_text", _DOCUMENT)),
+        read_documents(files, _DOCUMENT, _RECORDS),
         malformed=F.col("document").isNull(),
         no_observations=~F.exists(waypoints, lambda it: F.get(it["observations"], 0).isNotNull()),
     )
@@ -141,7 +143,7 @@ def read_patrols(files: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "row_id": F.md5(F.array_join(id_parts, "_", "None")),
-                "written_at": F.array(*numbers),
+                "written_at": F.array("counted_before", *numbers),
                 "lon": F.col("place.lon"),
                 "lat": F.col("place.lat"),
                 "geometry": geo.point("place.lon", "place.lat"),
@@ -153,5 +155,5 @@ def read_patrols(files: DataFrame) -> DataFrame:
                 ),
             }
         )
-        .drop("file_text", "document", "place", "nth", *numbers)
+        .drop("counted_before", "document", "place", "nth", *numbers)
     )

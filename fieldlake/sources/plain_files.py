@@ -6,21 +6,34 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import cells
 from fieldlake.functions.cells import ID_COLUMN
-from fieldlake.functions.text import from_base64, has_ending, last_segment
-from fieldlake.operators.row_streams import expand_rows
+from fieldlake.functions.expressions import ColumnOrName, quoted_name
+from fieldlake.functions.text import from_base64, has_ending
+from fieldlake.operators.ordered import with_place
+from fieldlake.operators.row_streams import dealt_out, expand_rows
+from fieldlake.sources import pieces
+from fieldlake.sources.folder_tree import list_files
 from fieldlake.storage import Location, stage
-from fieldlake.task_io import chunks_of, file_system_of, is_file, open_file
+from fieldlake.task_io import (
+    LONGEST_VALUE_BYTES,
+    chunks_of,
+    file_system_of,
+    is_file,
+    is_lasting,
+    open_file,
+)
 
 # In a landed table, the ``file_text`` of these is base64.
 ARCHIVE_ENDINGS = ("zip", "kmz")
-# Spark cannot hold a longer value. A longer file is copied like any other, but cannot be parsed.
-LONGEST_VALUE_BYTES = 2**31 - 2**20
+# Files with these endings are read from their URI in pieces, so a long one needs no ``file_text``.
+LINE_ENDINGS = ("geojsonl", "geojsons", "jsonl", "ld", "ndjson")
+_PIECEWISE_ENDINGS = ("csv", "gpx", "kml", "xml", *LINE_ENDINGS)
 
 
 def decoded_bytes(path: str) -> Column:
@@ -39,34 +52,68 @@ def upload_md5() -> Column:
     return F.coalesce("file_md5", F.md5("file_text"))
 
 
-def _contents(with_text: bool, uri: str | None) -> Iterator[tuple]:
+def _contents(
+    with_text: bool, piece_bytes: int, uri: str | None, piecewise: bool
+) -> Iterator[tuple]:
     if uri is None or not is_file(uri):
-        yield None, None, None
+        yield None, None, None, None
         return
     file, digest, decoder = open_file(uri), hashlib.md5(), codecs.getincrementaldecoder("utf-8")()
-    size, pieces = file.size(), []
-    is_text = with_text and size <= LONGEST_VALUE_BYTES
+    size, texts = file.size(), []
+    is_held = with_text and size <= (piece_bytes if piecewise else LONGEST_VALUE_BYTES)
+    fault = "too_large" if with_text and not (is_held or piecewise) else None
     for chunk in chain(chunks_of(file), [b""]):
         digest.update(chunk)
         try:
-            if is_text:
-                pieces.append(decoder.decode(chunk, final=not chunk))
+            text = decoder.decode(chunk, final=not chunk) if with_text and not fault else ""
         except UnicodeDecodeError:
-            is_text = False
-    yield size, digest.hexdigest(), "".join(pieces) if is_text else None
+            is_held, fault = False, "not_utf8"
+        if is_held:
+            texts.append(text)
+    yield size, digest.hexdigest(), "".join(texts) if is_held else None, fault
 
 
-def with_contents(files: DataFrame, with_text: bool = True) -> DataFrame:
-    """Add ``size_bytes``, ``file_md5`` and, if it is UTF-8, ``file_text`` of each ``file_uri``."""
-    added = "size_bytes bigint, file_md5 string, file_text string"
-    return expand_rows(files, partial(_contents, with_text), ["file_uri"], added)
+def with_contents(
+    files: DataFrame, with_text: bool = True, piecewise: Column | None = None
+) -> DataFrame:
+    """Add ``size_bytes``, ``file_md5`` and ``file_text`` of each ``file_uri``.
+
+    A file without text has the ``text_fault`` ``not_utf8`` or ``too_large``, unless it is only left
+    to be read ``piecewise``.
+    """
+    added = "size_bytes bigint, file_md5 string, file_text string, text_fault string"
+    arguments = ["file_uri", F.lit(False) if piecewise is None else piecewise]
+    return expand_rows(files, partial(_contents, with_text, pieces.PIECE_BYTES), arguments, added)
+
+
+def with_upload_contents(files: DataFrame) -> DataFrame:
+    """``with_contents``, where the long files of formats that allow it are read in pieces later."""
+    return with_contents(dealt_out(files), piecewise=has_ending("file_path", *_PIECEWISE_ENDINGS))
+
+
+def _md5_at(uri: str) -> str | None:
+    try:
+        with open_file(uri) as file:
+            return hashlib.file_digest(file, "md5").hexdigest()
+    except OSError as error:
+        if not is_lasting(error):
+            raise
+        return None
+
+
+def md5_at(uri: ColumnOrName) -> Column:
+    """The MD5 of the file at a URI, or null if it is unreadable. Unused, it reads nothing."""
+
+    @F.arrow_udf("string")
+    def checksum(uris: pa.Array) -> pa.Array:
+        return pa.array([uri and _md5_at(uri) for uri in uris.to_pylist()], pa.string())
+
+    return checksum(uri)
 
 
 def _below(files: DataFrame, folder: str) -> DataFrame:
-    spark = files.sparkSession
-    uri = F.concat(F.lit(f"{Location(spark, folder).uri()}/"), "path")
-    # The rows are tiny beside the work that they stand for, so the tasks are counted out here.
-    return files.withColumn("file_uri", uri).repartition(spark.sparkContext.defaultParallelism)
+    uri = F.concat(F.lit(f"{Location(files.sparkSession, folder).uri()}/"), "path")
+    return dealt_out(files.withColumn("file_uri", uri))
 
 
 def read_back(files: DataFrame, folder: str, with_text: bool = True) -> DataFrame:
@@ -97,41 +144,10 @@ def entries_of(spark: SparkSession, folder: str, subfolders: Sequence[str]) -> D
     return expand_rows(_uris(spark, subfolders), entries, ["root"], "path string", ["root"])
 
 
-def _tree(root: str) -> Iterator[tuple]:
-    """Every file at or below a URI. Spark's own listing would skip empty and hidden ones."""
-    file_system, path = file_system_of(root)
-    found = [file_system.get_file_info(path)]
-    if not found[0].is_file:
-        found = file_system.get_file_info(fs.FileSelector(path, recursive=True))
-    for file in found:
-        if file.is_file:
-            below = file.path[len(path) :]
-            yield root + below, below[1:] or file.base_name, file.mtime
-
-
-def _read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at a path, pattern or folder; ``file_path`` is relative to the folder."""
-    location = Location(spark, path)
-    if location.is_folder():
-        file_path = F.substr("path", F.lit(len(location.uri()) + 2))
-    else:
-        file_path = last_segment("path")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(
-        F.col("path").alias("file_uri"),
-        file_path.alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.md5("content").alias("md5_hex"),
-        F.col("modificationTime").alias("landed_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
-
-
 def number_files(files: DataFrame, *order: str) -> DataFrame:
     """Add a ``file_id`` that rises with the unique ``order``. The contents are not sorted."""
-    in_order = files.select(*order).orderBy(*order)
-    numbers = stage(in_order.withColumn("file_id", F.monotonically_increasing_id() + 1))
-    return files.join(numbers, list(order))
+    places = with_place(files.select(*order), *order)
+    return files.join(places.select(*order, (F.col("place") + 1).alias("file_id")), list(order))
 
 
 def read_uploads(
@@ -148,14 +164,7 @@ def read_uploads(
 
     Each file keeps its ``file_uri``, from which it is landed whatever its ending, size or encoding.
     """
-    location = Location(spark, path)
-    roots = [location.uri()] if location.exists() else location.glob()
-    if not roots:
-        raise FileNotFoundError(f"No files at {path}")
-    listed = "file_uri string, file_path string, landed_at timestamp"
-    files = number_files(
-        stage(expand_rows(_uris(spark, roots), _tree, ["root"], listed)), "file_uri"
-    )
+    listed = list_files(spark, path).withColumnRenamed("modified_at", "landed_at")
     options = {
         "channel": None,
         "target_name": target_name,
@@ -164,7 +173,7 @@ def read_uploads(
         "lon_column": lon_column,
         "lat_column": lat_column,
     }
-    return stage(with_contents(files.repartition(spark.sparkContext.defaultParallelism))).select(
+    return stage(with_upload_contents(number_files(listed, "file_uri"))).select(
         "file_id",
         F.lit(1).cast("bigint").alias("upload_id"),
         *(F.lit(value).cast("string").alias(name) for name, value in options.items()),
@@ -173,6 +182,8 @@ def read_uploads(
         "file_text",
         "file_uri",
         "file_md5",
+        "size_bytes",
+        "text_fault",
     )
 
 
@@ -181,27 +192,35 @@ def as_binary_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.drop("file_text").withColumn("file_base64", F.lit(None).cast("string"))
 
 
-def read_bucket(spark: SparkSession, folder: str) -> DataFrame:
-    """The alert provider's bucket, or a copy of it, as ``bucket_objects``."""
-    return _read_files(spark, folder).select(
+def as_bucket_objects(files: DataFrame) -> DataFrame:
+    """Listed files ``with_contents`` and a ``landed_at`` as ``bucket_objects``."""
+    return files.select(
         F.col("file_path").alias("object_path"),
         "size_bytes",
-        F.base64(F.unhex("md5_hex")).alias("md5_base64"),
+        F.base64(F.unhex("file_md5")).alias("md5_base64"),
         "landed_at",
         "file_text",
         "file_uri",
     )
 
 
+def read_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert provider's bucket, or a copy of it, as ``bucket_objects``."""
+    files = stage(with_contents(dealt_out(list_files(spark, folder))))
+    return as_bucket_objects(files.withColumnRenamed("modified_at", "landed_at"))
+
+
 def read_lake_listing(spark: SparkSession, folder: str) -> DataFrame:
     """A lake folder as ``lake_files``. Contents are read only by jobs that compare checksums."""
-    files = _read_files(spark, folder).withColumnRenamed("landed_at", "modified_at")
-    return files.select("file_path", "size_bytes", "md5_hex", "modified_at")
+    files = dealt_out(list_files(spark, folder))
+    return files.select(
+        "file_path", "size_bytes", md5_at("file_uri").alias("md5_hex"), "modified_at"
+    )
 
 
 def as_stored_rows(table: DataFrame, name: str) -> DataFrame:
     """A wide table with an ``_id`` column, such as one read over JDBC, as ``warehouse_rows``."""
-    values = {column: F.col(f"`{column.replace('`', '``')}`") for column in table.columns}
+    values = {column: F.col(quoted_name(column)) for column in table.columns}
     return table.select(
         F.lit(name).alias("table_name"),
         values.pop(ID_COLUMN).cast("string").alias("row_id"),

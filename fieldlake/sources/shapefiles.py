@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.functions import cells
 from fieldlake.functions.text import has_ending
 from fieldlake.operators.faults import accepted, flag, rejected
 from fieldlake.operators.projection import union_all
@@ -17,6 +18,7 @@ from fieldlake.storage import stage
 
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
+_INDEX_ENTRY_BYTES = 8
 
 
 def _polygons(rings: list[np.ndarray]) -> list[list]:
@@ -59,7 +61,10 @@ def _geometry(record: bytes) -> dict | None:
     return {"type": f"Multi{kind}", "coordinates": members}
 
 
-def _records(content: bytes | None) -> Iterator[tuple]:
+def _records(content: bytes | None, index_bytes: int | None) -> Iterator[tuple]:
+    if index_bytes is None:
+        yield None, None, None, "no_index_file"
+        return
     try:
         if struct.unpack_from(">i", content or b"") != (_FILE_CODE,):
             raise ValueError("not a shapefile")
@@ -68,6 +73,8 @@ def _records(content: bytes | None) -> Iterator[tuple]:
             end = start + 8 + 2 * struct.unpack_from(">I", content, start + 4)[0]
             yield number, end >= len(content), content[start + 8 : end], None
             start, number = end, number + 1
+        if index_bytes != _HEADER_BYTES + _INDEX_ENTRY_BYTES * (number - 1):
+            raise ValueError("not the records that the index lists")
     except (struct.error, ValueError):
         yield None, None, None, "malformed"
 
@@ -76,6 +83,7 @@ def read_shapefiles(parts: DataFrame) -> DataFrame:
     """Features and faults per ``file_id`` and ``member_no`` of the ``.shp`` files among ``parts``.
 
     The parts of one shapefile share their ``layer_path``. Features are numbered by ``row_no``.
+    A shapefile needs its ``.shx`` index, and a shape for every record that is not deleted.
     """
 
     def sidecar(ending: str, name: str) -> DataFrame:
@@ -83,17 +91,27 @@ def read_shapefiles(parts: DataFrame) -> DataFrame:
         return files.agg(F.max_by("content", F.struct(*FILE_KEYS)).alias(name))
 
     mains = parts.where(has_ending("path", "shp"))
-    files = mains.select(*FILE_KEYS, "content")
+    files = mains.join(sidecar("shx", "index"), "layer_path", "left").select(
+        *FILE_KEYS, "content", F.length("index").alias("index_bytes")
+    )
+    given = ["content", "index_bytes"]
     found = "record_no bigint, is_last boolean, shape binary, fault string"
-    records = expand_rows(files, _records, ["content"], found, dropped=["content"])
-    shapes = stage(decode_shapes(records, _geometry))
+    shapes = stage(decode_shapes(expand_rows(files, _records, given, found, given), _geometry))
+    tables = mains.join(sidecar("dbf", "table"), "layer_path")
     rows = read_dbase(
-        mains.join(sidecar("dbf", "table"), "layer_path", "left")
-        .join(sidecar("cpg", "encoding"), "layer_path", "left")
-        .select(*FILE_KEYS, "table", F.col("encoding").cast("string"))
+        tables.join(sidecar("cpg", "encoding"), "layer_path", "left").select(
+            *FILE_KEYS, "table", F.col("encoding").cast("string")
+        )
     )
     in_step = F.col("is_last").eqNullSafe(F.col("record_no") == F.col("records"))
-    features = flag(rows.join(accepted(shapes), [*FILE_KEYS, "record_no"], "left"), malformed=~in_step)
+    described = flag(
+        rows.join(accepted(shapes), [*FILE_KEYS, "record_no"], "left"), malformed=~in_step
+    )
+    bare = accepted(shapes).join(tables, FILE_KEYS, "left_anti").withColumns(
+        {"row_no": F.col("record_no"), "properties": cells.of(), "literals": cells.of()}
+    )
+    is_shapeless = F.col("row_no").isNotNull() & F.col("geometry").isNull()
+    features = flag(union_all([described, bare]), null_shape=is_shapeless)
     return union_all(
         [
             features.select(*FILE_KEYS, "row_no", "geometry", "properties", "literals", "fault"),

@@ -1,17 +1,21 @@
 """Office Open XML workbooks (``.xlsx``) as text tables, in the same shape as CSV documents."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions import cells
+from fieldlake.functions import cells, geo
 from fieldlake.functions import xml_paths as xml
-from fieldlake.functions.text import strip
+from fieldlake.functions.expressions import is_true, let, look_up, named
+from fieldlake.functions.text import empty_to_null, strip, to_double
 from fieldlake.operators.faults import flag
-from fieldlake.operators.projection import explode_numbered
+from fieldlake.operators.projection import compute_once
 from fieldlake.sources.archives import read_members
 
+# The format allows no more.
+_MOST_ROWS = 1 << 20
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = [str(number) for number in (*range(14, 23), 45, 46, 47)]
 # A custom format shows one if it has such a letter outside quotes, brackets and escapes.
@@ -25,6 +29,7 @@ _CELL = xml.record(
     value=xml.text("v"),
     inline=xml.first("is", _TEXT_RUNS),
 )
+_ROW = xml.record(number=xml.attribute("r"), cells=xml.each("c", _CELL))
 _NUMBER_FORMAT = xml.record(id=xml.attribute("numFmtId"), code=xml.attribute("formatCode"))
 _PARTS = {
     "workbook": (
@@ -34,7 +39,7 @@ _PARTS = {
             from_1904=xml.attribute("date1904", "workbookPr"),
         ),
     ),
-    "sheet": (r"xl/worksheets/[^/]+\.xml", xml.each("sheetData/row", xml.each("c", _CELL))),
+    "sheet": (r"xl/worksheets/[^/]+\.xml", xml.each("sheetData/row", _ROW)),
     "strings": (r"xl/sharedStrings\.xml", xml.each("si", _TEXT_RUNS)),
     "styles": (
         r"xl/styles\.xml",
@@ -80,58 +85,124 @@ def _moment(days: Column) -> Column:
     )
 
 
-def _cell_entry(cell: Column, index: Column) -> Column:
-    """The cell's column number from 1, and its trimmed text."""
+def _number(value: Column) -> Column:
+    """A number as its shortest plain decimal, a whole one without a point."""
+    written = let(to_double(value), geo.plain_decimal)
+    return F.coalesce(F.regexp_replace(written, r"\.0\z", ""), value)
+
+
+def _cell(cell: Column, index: Column) -> Column:
+    """The cell's ``column`` from 1, untrimmed ``text`` and ``moment``, and if it ``is_error``."""
     letters = F.regexp_extract_all(cell["address"], F.lit("[A-Z]"), 0)
     column = F.aggregate(
         F.slice(letters, 1, 3), F.lit(0), lambda number, it: number * 26 + F.ascii(it) - 64
     )
-    kind, value = cell["kind"], cell["value"]
-    is_date = F.get("date_styles", cell["style"].try_cast("int")) & (
-        F.coalesce(kind, F.lit("n")) == "n"
-    )
+    kind, value = F.coalesce(cell["kind"], F.lit("n")), cell["value"]
+    is_date = F.get("date_styles", cell["style"].try_cast("int")) & (kind == "n")
     text = (
         F.when(kind == "s", _joined(F.get("strings", value.try_cast("int"))))
         .when(kind == "inlineStr", _joined(cell["inline"]))
-        .when(kind == "b", (value == "1").cast("string"))
-        .otherwise(F.coalesce(F.when(is_date, _moment(value.try_cast("double"))), value))
+        .when(kind == "b", look_up({"0": "False", "1": "True"}, value))
+        .when(kind == "n", _number(value))
+        .when(kind != "e", value)
+    )
+    described = named(
+        column=F.coalesce(column, index + 1),
+        text=let(text, empty_to_null),
+        moment=F.when(is_date, _moment(value.try_cast("double"))),
+        is_error=kind == "e",
+    )
+    return F.struct(*described)
+
+
+def _filled_rows(sheet: str) -> Column:
+    """The rows that hold a value, in order, each as its ``number`` and those ``cells``."""
+
+    def filled(row: Column, index: Column) -> Column:
+        held = F.filter(
+            F.transform(row["cells"], _cell), lambda it: it["text"].isNotNull() | it["is_error"]
+        )
+        return F.struct(
+            *named(number=F.coalesce(row["number"].try_cast("int"), index + 1), cells=held)
+        )
+
+    return F.sort_array(F.filter(F.transform(sheet, filled), lambda row: F.size(row["cells"]) > 0))
+
+
+def _across(row: Column, value: Callable[[Column], Column]) -> Column:
+    """The ``value`` of a row's cell in each of the table's columns."""
+    by_column = cells.from_entries(
+        F.transform(row, lambda it: cells.entry(it["column"], value(it)))
+    )
+    return cells.values_at(by_column, F.sequence(F.lit(1), "width"))
+
+
+def _header(row: Column) -> Column:
+    def told_apart(names: Column) -> Column:
+        def numbered(name: Column, at: Column) -> Column:
+            repeats = at - F.size(F.array_remove(F.slice(names, 1, at), name))
+            return F.concat_ws(".", name, F.when(repeats > 0, repeats))
+
+        return F.transform(names, numbered)
+
+    headings = _across(row, lambda it: F.coalesce(it["moment"], it["text"]))
+    named_all = F.transform(
+        headings, lambda name, at: F.coalesce(name, F.format_string("Unnamed: %d", at))
     )
-    return cells.entry(F.coalesce(column, index + 1), strip(text))
+    return let(named_all, told_apart)
+
+
+def _value(cell: Column) -> Column:
+    day = F.when(
+        ~F.array_contains("timed_columns", cell["column"]), F.substring(cell["moment"], 1, 10)
+    )
+    return F.coalesce(day, cell["moment"], strip(cell["text"]))
 
 
 def read_spreadsheets(files: DataFrame) -> DataFrame:
     """``header``, ``row_no`` and trimmed ``values`` per data row of these workbooks.
 
-    The first row with anything in it is the header; columns without a heading and empty rows are
-    skipped. A workbook is refused if it has several sheets or no data row.
+    The table runs from A1 to the last row and column with a value, empty ones between included. Row
+    1 is the header; a column without a heading is ``Unnamed: N``, counted from 0, and a repeated
+    one ends in ``.1``, ``.2`` and so on. Errors are null, and dates lose their time in a column of
+    nothing but midnights. A workbook is refused if it has several sheets or no data row.
     """
 
-    def filled(row: Column) -> Column:
-        return cells.from_entries(
-            F.filter(F.transform(row, _cell_entry), lambda it: it["value"] != "")
-        )
+    def after_gap(row: Column, at: Column) -> Column:
+        first = F.greatest(F.get("rows", at - 1)["number"] + 1, F.lit(2))
+        return row.withField("first", F.least(first, row["number"]))
 
     part = F.when(F.col("content").isNotNull(), F.struct("member_path", "content"))
     parsed = (
         read_members(files, _first_of_each_part)
         .repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
         .groupBy(*files.drop("file_text").columns)
-        .agg(F.collect_list(part).alias("members"))
+        .agg(F.collect_list(part).alias("members"), F.min("content_fault").alias("fault"))
         .withColumns({name: _part(*part) for name, part in _PARTS.items()})
-        .withColumn("date_styles", F.transform("styles.used", _shows_date))
-        .withColumn("rows", F.filter(F.transform("sheet", filled), lambda row: F.size(row) > 0))
-        .withColumn("headings", F.get("rows", 0))
     )
+    styled = compute_once(parsed, date_styles=F.transform("styles.used", _shows_date))
+    last_row = F.array_max("rows.number")
     checked = flag(
-        parsed,
-        malformed=F.col("workbook").isNull() | F.col("sheet").isNull(),
+        compute_once(styled, rows=_filled_rows("sheet")),
+        malformed=F.col("workbook").isNull() | F.col("sheet").isNull() | (last_row > _MOST_ROWS),
         several_sheets=F.size("workbook.sheets") > 1,
-        no_data_rows=F.size("rows") < 2,
+        no_data_rows=~is_true(last_row > 1),
+    )
+    top = F.get(F.filter("rows", lambda row: row["number"] == 1), 0)
+    body = F.filter(F.transform("rows", after_gap), lambda row: row["number"] > 1)
+    timed = F.filter(
+        F.flatten(body["cells"]),
+        lambda it: it["text"].isNotNull() & ~is_true(it["moment"].endswith(" 00:00:00")),
+    )
+    tables = compute_once(
+        checked.withColumn("width", F.array_max(F.flatten("rows.cells")["column"])),
+        header=_header(top["cells"]),
+        timed_columns=F.array_distinct(timed["column"]),
     )
-    data_rows = F.when(F.col("fault").isNull(), F.slice("rows", 2, F.size("rows")))
+    row, row_no = F.col("row"), F.col("row_no")
     return (
-        explode_numbered(checked, data_rows, "row_no", "row", outer=True)
-        .withColumn("header", F.map_values("headings"))
-        .withColumn("values", cells.values_at("row", F.map_keys("headings")))
-        .drop("members", *_PARTS, "date_styles", "rows", "headings", "row")
+        tables.withColumn("row", F.explode_outer(F.when(F.col("fault").isNull(), body)))
+        .withColumn("row_no", F.explode_outer(F.sequence(row["first"] - 1, row["number"] - 1)))
+        .withColumn("values", _across(F.when(row_no == row["number"] - 1, row["cells"]), _value))
+        .drop("members", *_PARTS, "date_styles", "rows", "width", "timed_columns", "row")
     )

@@ -17,8 +17,9 @@ def open_sqlite(content: bytes) -> Iterator[sqlite3.Connection]:
 
 
 def table_rows(file: sqlite3.Connection, table: str) -> sqlite3.Cursor:
+    """The rows as they are stored, which is by integer primary key where there is one."""
     quoted = table.replace('"', '""')
-    return file.execute(f'SELECT * FROM "{quoted}"')
+    return file.execute(f'SELECT * FROM "{quoted}" NOT INDEXED')
 
 
 def _as_csv(rows: sqlite3.Cursor) -> str:

@@ -25,9 +25,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._file_system.isDirectory(self._path)
-
     def files_and_bytes(self) -> tuple[int, int]:
         summary = self._file_system.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()

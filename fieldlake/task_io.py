@@ -13,11 +13,18 @@ import pyarrow as pa
 from pyarrow import fs
 
 CHUNK_BYTES = 4 << 20
+# Spark cannot hold a longer value.
+LONGEST_VALUE_BYTES = 2**31 - 2**20
 
 # Errors that the name itself causes. Any other error fails the task, so that Spark tries it again.
 _BAD_NAME_ERRORS = (errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR)
 
 
+def is_lasting(error: OSError) -> bool:
+    """True if the file is missing, forbidden or misnamed, so that trying again would not help."""
+    return isinstance(error, FileNotFoundError | PermissionError) or error.errno in _BAD_NAME_ERRORS
+
+
 def file_system_of(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a URI as Hadoop spells it."""
     if uri.startswith("file:"):
@@ -40,9 +47,9 @@ def is_file(uri: str) -> bool:
         return False
 
 
-def chunks_of(stream: BinaryIO) -> Iterator[bytes]:
+def chunks_of(stream: BinaryIO, size: int = CHUNK_BYTES) -> Iterator[bytes]:
     with stream:
-        while chunk := stream.read(CHUNK_BYTES):
+        while chunk := stream.read(size):
             yield chunk
 
 

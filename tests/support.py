@@ -57,10 +57,15 @@ def written_rows(folder):
     return pq.read_table(versions(folder)[-1], partitioning=None).to_pylist()
 
 
-def written_json(folder):
-    """The lines of the latest version of a line-based output, parsed, by the folder they are in."""
+def appended_rows(folder):
+    """The rows of all versions of a Parquet output."""
+    return [row for it in versions(folder) for row in pq.read_table(it).to_pylist()]
+
+
+def written_json(folder, version=-1):
+    """The lines of one version of a line-based output, parsed, by the folder they are in."""
     found = {}
-    for file in sorted(versions(folder)[-1].rglob("part-*")):
+    for file in sorted(versions(folder)[version].rglob("part-*")):
         assert file.suffix in (".jsonl", ".geojsonl")
         lines = file.read_bytes().splitlines()
         found.setdefault(file.parent.name.removeprefix("dataset="), []).extend(
@@ -69,6 +74,13 @@ def written_json(folder):
     return found
 
 
+def put_files(folder, files):
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return folder
+
+
 def files_below(folder):
     return {
         str(it.relative_to(folder)): it.read_bytes() for it in folder.rglob("*") if it.is_file()

@@ -4,6 +4,7 @@ import base64
 import json
 import sqlite3
 import struct
+from collections import defaultdict
 from contextlib import closing
 
 import pytest
@@ -11,18 +12,19 @@ from pyspark import TaskContext
 
 from fieldlake.plans.binary_imports import binary_layer_import, spreadsheet_import
 from fieldlake.run import Run
-from fieldlake.sources import geopackages, shapefiles
+from fieldlake.sources import archives, binary_layers, geopackages, shapefiles
 from tests.awkward_rows import zipped
 from tests.support import land, written_rows
 
 SHEET = """
-    <row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c>
-      <c r="AA2" t="inlineStr"><is><t>seen</t></is></c></row>
-    <row r="3"><c r="A3" t="str"><f>B1</f><v> a </v></c><c r="B3"><v>9</v></c>
-      <c r="C3" s="2"><v>1.5</v></c>
-      <c r="AA3" s="1"><v>45351.5</v></c></row>
-    <row r="4"><c r="A4" s="1"/></row>
-    <row r="9"><c r="C9" t="b"><v>0</v></c><c r="AA9" s="3"><v>45352</v></c></row>"""
+    <row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c>
+      <c r="D1" t="inlineStr"><is><t>seen</t></is></c><c r="E1" t="str"><v>seen</v></c></row>
+    <row r="2"><c r="A2" t="str"><f>B1</f><v> a </v></c><c r="B2"><v>9.0</v></c>
+      <c r="C2" s="2"><v>1.5E-4</v></c>
+      <c r="D2" s="1"><v>45351.5</v></c><c r="E2" t="e"><v>#DIV/0!</v></c></row>
+    <row r="4"><c r="C4" t="b"><v>0</v></c><c r="D4" s="3"><v>45352</v></c>
+      <c r="E4" s="1"><v>45352</v></c></row>
+    <row r="9"><c r="AA9" s="1"/></row>"""
 STRINGS = "<sst><si><t> name </t></si><si><r><t>de</t></r><r><t>pth</t></r></si></sst>"
 STYLES = """<styleSheet><numFmts><numFmt numFmtId="164" formatCode='[Red]0.0" m"'/>
     <numFmt numFmtId="165" formatCode="dd/mm/yyyy"/></numFmts><cellXfs><xf numFmtId="0"/>
@@ -48,6 +50,20 @@ def run_import(job, spark, tmp_path, files):
     return rows, faults, run.warehouse.table("field_plots")
 
 
+def features_of(rows, file_id):
+    """The cells of each of a file's features, which must be numbered from 1 without gaps."""
+    features = defaultdict(dict)
+    for row in rows:
+        if row.file_id == file_id:
+            features[row.feature_no][row.field] = row.value
+    assert list(features) == list(range(1, len(features) + 1))
+    return list(features.values())
+
+
+def drawn(kind, coordinates):
+    return {"g__type": kind, "g__coordinates": json.dumps(coordinates, separators=",:")}
+
+
 def workbook(rows, sheets=1):
     return zipped(
         {
@@ -70,16 +86,14 @@ def test_spreadsheets(spark, tmp_path):
     rows, faults, table = run_import(
         spreadsheet_import, spark, tmp_path, [("a.XLSX", it) for it in workbooks]
     )
-    assert [row[1:] for row in rows] == [
-        (1, 1, "name", "a"),
-        (1, 2, "depth", "1.5"),
-        (1, 3, "seen", "2024-02-29 12:00:00"),
-        (2, 1, "name", None),
-        (2, 2, "depth", "false"),
-        (2, 3, "seen", "2024-03-01 00:00:00"),
+    assert [row.field for row in rows] == [" name ", "Unnamed: 1", "depth", "seen", "seen.1"] * 3
+    assert [row.value for row in rows] == [
+        *("a", "9", "0.00015", "2024-02-29 12:00:00", None),
+        *[None] * 5,
+        *(None, None, "False", "2024-03-01 00:00:00", "2024-03-01"),
     ]
     assert faults == {2: "several_sheets", 3: "no_data_rows", 4: "malformed", 5: "malformed"}
-    assert sorted(table.select("_id", "depth").collect()) == [("1", "1.5"), ("2", "false")]
+    assert dict(table.select("_id", "depth").collect()) == {"1": "0.00015", "2": None, "3": "False"}
 
 
 def doubles(points, order="<"):
@@ -91,6 +105,10 @@ def shapes(*records):
     return struct.pack(">i96x", 9994) + b"".join(framed)
 
 
+def index(records):
+    return struct.pack(">i96x", 9994) + bytes(8 * records)
+
+
 def parted_shape(code, *parts):
     starts = [sum(map(len, parts[:index])) for index in range(len(parts) + 1)]
     return (
@@ -121,6 +139,9 @@ def geopackage():
         file.executescript(
             """CREATE TABLE gpkg_geometry_columns (table_name, column_name);
                INSERT INTO gpkg_geometry_columns VALUES ('trails', 'geom'), ('w"ells', 'shape');
+               CREATE TABLE gpkg_contents (table_name, data_type);
+               INSERT INTO gpkg_contents
+                   VALUES ('w"ells', 'features'), ('lookup', 'attributes'), ('trails', 'features');
                CREATE TABLE trails (fid INTEGER PRIMARY KEY, geom, km, note);
                CREATE TABLE "w""ells" (fid INTEGER PRIMARY KEY, shape);
                CREATE TABLE lookup (code); INSERT INTO lookup VALUES (1);"""
@@ -144,17 +165,18 @@ def test_geopackage_booleans_are_told_from_numbers(spark, tmp_path):
         )
         files = [("trails.gpkg", base64.b64encode(file.serialize()).decode())]
     rows, _, _ = run_import(binary_layer_import, spark, tmp_path, files)
-    properties = json.loads(rows[0][3], parse_int=str)
+    properties = features_of(rows, 1)[1]
     found = [properties.get(name) for name in ("open", "paved", "signed", "bridges")]
-    assert found == [True, False, None, "1"]
+    assert found == ["true", "false", None, "1"]
 
 
 def test_shapefiles_and_geopackages(spark, tmp_path):
+    tiny = struct.pack("<i2d", 1, 5e-5, 1e16)
     main = shapes(
-        parted_shape(5, CLOCKWISE, HOLE, CLOCKWISE), bytes(4), bytes(4), parted_shape(3, HOLE)
+        parted_shape(5, CLOCKWISE, HOLE, CLOCKWISE), bytes(4), tiny, parted_shape(3, HOLE)
     )
     table = attribute_table(
-        " roça   720240229T".encode(), b"*".ljust(19), b" roca  ***00000000?", b" " * 19
+        " roça 00720240229T".encode(), b"*".ljust(19), b" roca  ***00000000?", b" " * 19
     )
     loose = [
         ("a.shp", main),
@@ -163,42 +185,56 @@ def test_shapefiles_and_geopackages(spark, tmp_path):
         ("c.gpkg", geopackage()),
         ("d.gpkg", b"broken"),
         ("a.cpg", b"UTF-8"),
+        ("a.shx", index(4)),
+    ]
+    whole = {"e.dbf": table, "e.shx": index(4), "e.shp": main}
+    packed = [
+        {"first.gpkg": geopackage()} | whole | {"f.shp": main},
+        whole | {"e.shp": main[:-8]},
+        {"alone.shp": main, "a.gpkg": geopackage(), "b.gpkg": b"never read"},
+        {"a.txt": ""},
+        whole | {"e.shp": shapes(tiny), "e.shx": index(1)},
+        {"e.shp": main, "e.shx": index(4)},
+        {"e.shp": shapes(tiny), "e.shx": index(1)},
     ]
     files = [(path, base64.b64encode(content).decode()) for path, content in loose]
-    files += [("e.zip", zipped({"e.dbf": table, "e.shp": main[:cut]})) for cut in (None, -8)]
-    files += [("two.zip", zipped({"a.gpkg": geopackage(), "b.gpkg": geopackage()}))]
-    files += [("none.zip", zipped({"a.txt": ""}))]
-    files += [("short.zip", zipped({"e.dbf": table, "e.shp": shapes(bytes(4))}))]
+    files += [("packed.zip", zipped(members)) for members in packed]
     rows, faults, stored = run_import(binary_layer_import, spark, tmp_path, files)
 
-    def features(file_id):
-        return [
-            (it[1], json.loads(it[2] or "null"), json.loads(it[3]))
-            for it in rows
-            if it.file_id == file_id
-        ]
-
-    described = {"name": "roça", "stems": 7, "seen": "2024-02-29", "wet": True}
-    assert features(1) == [
-        (1, {"type": "MultiPolygon", "coordinates": [[CLOCKWISE, HOLE], [CLOCKWISE]]}, described),
-        (2, None, {"name": "roca"}),
-        (3, {"type": "LineString", "coordinates": HOLE}, {}),
-    ]
+    described = {"name": "roça", "stems": "7", "seen": "2024-02-29", "wet": "true"}
+    point = {"g__type": "Point", "g__coordinates": "[0.00005,10000000000000000.0]"}
+    first, *others = features_of(rows, 1)
+    assert first == drawn("MultiPolygon", [[CLOCKWISE, HOLE], [CLOCKWISE]]) | described
+    assert others == [point | {"name": "roca"}, drawn("LineString", HOLE)]
     # Without a .cpg file, the same bytes are ISO-8859-1.
-    assert features(7)[1:] == features(1)[1:] and features(7)[0][2]["name"] == "roÃ§a"
-    assert features(9) == features(4) + [(number + 2, *rest) for number, *rest in features(4)]
-    assert features(4) == [
-        (
-            1,
-            {"type": "LineString", "coordinates": [[1, 2, 3], [4, 5, 6]]},
-            {"km": 1.5, "__geopackage_layer": "trails"},
-        ),
-        (2, {"type": "MultiPoint", "coordinates": [[7, 8]]}, {"__geopackage_layer": 'w"ells'}),
+    assert features_of(rows, 8) == [first | {"name": "roÃ§a"}, *others]
+    trail = drawn("LineString", [[1.0, 2.0, 3.0], [4.0, 5.0, 6.0]])
+    assert features_of(rows, 10) == features_of(rows, 4) == [
+        drawn("MultiPoint", [[7.0, 8.0]]) | {"__geopackage_layer": 'w"ells'},
+        trail | {"km": "1.5", "__geopackage_layer": "trails"},
     ]
-    assert faults == {3: "no_attribute_file", 10: "no_features"} | dict.fromkeys(
-        (5, 8, 11), "malformed"
-    )
-    assert stored.count() == 4
+    assert features_of(rows, 14) == [point]
+    refused = {3: "no_index_file", 11: "no_features", 13: "null_shape"}
+    assert faults == refused | dict.fromkeys((5, 9, 12), "malformed")
+    ignored = written_rows(tmp_path / "out/reports/binary_layer_import/ignored_datasets")
+    assert sorted(tuple(row.values()) for row in ignored) == [
+        (8, "f.shp"), (8, "first.gpkg"), (10, "alone.shp"), (10, "b.gpkg")
+    ]
+    assert stored.count() == 3
+
+
+def test_a_dataset_that_no_value_can_hold_refuses_its_upload(spark, tmp_path, monkeypatch):
+    package = wells([(point_blob(0), "x" * 5_000_000)])
+    for module in (archives, binary_layers):
+        monkeypatch.setattr(module, "LONGEST_VALUE_BYTES", len(package) - 1)
+    (tmp_path / "a").write_bytes(package)
+    files = [
+        (1, 1, "a.gpkg", f"file:{tmp_path}/a", None),
+        (2, 2, "a.zip", None, zipped({"a.gpkg": package, "b.gpkg": geopackage()})),
+    ]
+    schema = "file_id long, upload_id long, file_path string, file_uri string, file_text string"
+    features, _ = binary_layers.read_binary_layers(spark.createDataFrame(files, schema))
+    assert dict(features.select("file_id", "fault").collect()) == {1: "too_large", 2: "too_large"}
 
 
 def point_blob(x, flags=1):
@@ -210,6 +246,7 @@ def wells(rows):
         file.executescript(
             """CREATE TABLE gpkg_geometry_columns (table_name, column_name);
                INSERT INTO gpkg_geometry_columns VALUES ('wells', 'geom');
+               CREATE TABLE gpkg_contents AS SELECT 'wells' AS table_name, 'features' AS data_type;
                CREATE TABLE wells (fid INTEGER PRIMARY KEY, geom, depth);"""
         )
         file.executemany("INSERT INTO wells VALUES (NULL, ?, ?)", rows)
@@ -228,6 +265,7 @@ def test_one_large_file_is_decoded_by_several_tasks(spark, monkeypatch, ending):
     else:
         module, read = shapefiles, shapefiles.read_shapefiles
         files = {"a.shp": shapes(*[bytes(4)] * 3000), "a.dbf": attribute_table(*[b" " * 19] * 3000)}
+        files["a.shx"] = index(3000)
     monkeypatch.setattr(module, "_geometry", task_as_point)
     parts = spark.createDataFrame(
         [(1, 0, "a", *file) for file in files.items()],
@@ -244,7 +282,8 @@ def test_numbers_and_faults_span_all_ranges_of_a_geopackage(spark, tmp_path):
     lasts = [(empty, infinite), (point_blob(0)[:-4], 1), (7, 1), (point_blob(0), infinite)]
     files = [("a.gpkg", base64.b64encode(wells([*good, it])).decode()) for it in lasts]
     rows, faults, _ = run_import(binary_layer_import, spark, tmp_path, files)
-    assert [
-        (*it[:2], json.loads(it[2])["coordinates"], json.loads(it[3])["depth"]) for it in rows
-    ] == [(1, number, [at, 0], at) for number, at in enumerate(range(0, 1500, 3), 1)]
+    assert {row.file_id for row in rows} == {1}
+    assert [(it["g__coordinates"], it["depth"]) for it in features_of(rows, 1)] == [
+        (f"[{at}.0,0.0]", str(at)) for at in range(0, 1500, 3)
+    ]
     assert faults == dict.fromkeys((2, 3, 4), "malformed")

@@ -13,6 +13,7 @@ from fieldlake.sources.landing import SCHEMAS
 from tests.awkward_rows import SPELLINGS
 from tests.models import (
     alerts,
+    binary_uploads,
     bundles,
     cultural_labels,
     field_mapping,
@@ -34,6 +35,7 @@ MODELS = {
     for name in find_jobs()
     for module in (
         alerts,
+        binary_uploads,
         bundles,
         cultural_labels,
         field_mapping,

@@ -15,14 +15,7 @@ from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.archives import read_members
 from fieldlake.sources.plain_files import read_uploads
 from tests.awkward_rows import collection, feature, zipped
-from tests.support import files_below, land, stop_at, written_rows
-
-
-def put_files(folder, files):
-    for path, content in files.items():
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(content)
-    return folder
+from tests.support import files_below, land, put_files, stop_at, written_rows
 
 
 def test_every_file_of_a_bundle_lands_in_one_tree_and_a_second_upload_beside_it(main, tmp_path):
@@ -60,9 +53,9 @@ def test_a_member_beyond_two_gigabytes_is_read_in_full(spark, tmp_path):
     members = read_members(
         read_uploads(spark, str(tmp_path / "long.zip"), "t"), lambda paths: {0, 1}
     )
-    assert members.select("size_bytes", "md5_hex", "content", "fault").collect() == [
+    assert members.select("size_bytes", "md5_hex", "content", "content_fault").collect() == [
         (4, hashlib.md5(b"a\n1\n").hexdigest(), b"a\n1\n", None),
-        (129 << 24, digest.hexdigest(), None, None),
+        (129 << 24, digest.hexdigest(), None, "too_large"),
     ]
 
 
