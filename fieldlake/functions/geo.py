@@ -163,6 +163,30 @@ def vertices(shape: ColumnOrName) -> Column:
     return F.array_compact(F.transform(pairs, vertex))
 
 
+def polygons(kind: Column, node: ColumnOrName) -> Column:
+    """The coordinates of a Polygon or MultiPolygon as polygons of rings of ``struct<lon, lat>``.
+
+    Null unless they are nested as the kind demands, and every ring is closed and has at least four
+    positions that start with two finite numbers.
+    """
+
+    def corner(numbers: Column) -> Column:
+        return place(*(json_nodes.number(F.get(numbers, axis)) for axis in (0, 1)))
+
+    def is_ring(corners: Column) -> Column:
+        is_closed = F.get(corners, 0) == F.try_element_at(corners, F.lit(-1))
+        return (F.size(corners) >= 4) & is_closed & F.forall(corners, lambda it: it.isNotNull())
+
+    node = as_column(node)
+    several = F.when(kind == "Polygon", F.concat(F.lit("["), node, F.lit("]")))
+    nested = json_nodes.nested_elements(several.when(kind == "MultiPolygon", node), depth=4)
+    shapes = F.transform(
+        F.when(json_nodes.is_array(node), nested),
+        lambda rings: F.transform(rings, lambda ring: F.transform(ring, corner)),
+    )
+    return let(shapes, lambda it: F.when(F.forall(it, lambda rings: F.forall(rings, is_ring)), it))
+
+
 def mercator_lon(x: Column) -> Column:
     """Degrees of longitude from spherical Web Mercator metres (EPSG:3857)."""
     return F.degrees(x / WEB_MERCATOR_RADIUS_M)

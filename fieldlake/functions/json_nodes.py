@@ -122,6 +122,11 @@ def elements(node: ColumnOrName, *path: str) -> Column:
     return _read(node, path, "array<string>")
 
 
+def nested_elements(node: ColumnOrName, depth: int) -> Column:
+    """Arrays within arrays, down to the nodes at that depth; null if nested less deeply."""
+    return _read(node, (), "array<" * depth + "string" + ">" * depth)
+
+
 def objects(node: ColumnOrName, *path: str) -> Column:
     """The array at ``path`` with the ``members`` of each element."""
     return F.transform(elements(node, *path), lambda element: members(element))

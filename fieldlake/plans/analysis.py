@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions import geo
+from fieldlake.functions import geo, json_nodes
 from fieldlake.functions.dates import iso_timestamp, strict_date
 from fieldlake.functions.expressions import let, named
 from fieldlake.functions.text import finite
+from fieldlake.operators.containment import points_in_areas
 from fieldlake.operators.patches import find_patches
 from fieldlake.operators.proximity import summarize_nearby
+from fieldlake.run import Run
 from fieldlake.sources.landing import Landing, Source
 from fieldlake.sources.mapping_projects import DOCUMENT_KEY, current_documents
 from fieldlake.storage import stage
@@ -64,6 +66,41 @@ def observations_near_alerts(
     )
 
 
+def _areas(run: Run) -> DataFrame:
+    """The monitored areas, and the rows of any table that are polygons."""
+    kind, coordinates = F.col("cells")[geo.TYPE_COLUMN], F.col("cells")[geo.COORDINATES_COLUMN]
+    features = run.warehouse.rows().where(kind.isin("Polygon", "MultiPolygon")).select(
+        F.lit("feature"), "table_name", "row_id", kind, json_nodes.parse(coordinates)
+    )
+    monitored = run.landing.datasets("forest").select(
+        F.lit("monitored"),
+        "table_name",
+        F.col("dataset_id").cast("string"),
+        F.lit("Polygon"),
+        json_nodes.member(json_nodes.parse("definition_json"), "bounding_box"),
+    )
+    areas = features.union(monitored).toDF("area_kind", "area_table", "area_id", "kind", "node")
+    polygons = let("node", lambda node: geo.polygons(F.col("kind"), node))
+    return areas.withColumn("polygons", polygons).drop("kind", "node")
+
+
+def observations_in_areas(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
+    """Find the monitored areas and stored polygons that each live observation lies in.
+
+    Areas count by their true shape, with borders and without holes, and overlapping ones all count.
+    One whose coordinates are broken, or have a ring that is not closed, is skipped.
+    """
+    run = Run(spark, "observations_in_areas", source, destination)
+    observations = (
+        current_documents(run.landing.table("field_observations"), "deleted", "lon", "lat")
+        .where("deleted IS NOT TRUE")
+        .where(finite("lon").isNotNull() & finite("lat").isNotNull())
+    )
+    return points_in_areas(observations.drop("seq", "deleted"), _areas(run))
+
+
 def gps_accuracy_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each project's typical and poor GPS accuracy from its live, unmocked fixes."""
     observations = Landing.of(spark, source).table("field_observations")
