@@ -1 +1 @@
-"""Structured Streaming jobs whose results do not depend on arrival order or restarts."""
+"""Structured Streaming jobs whose results depend neither on increments nor on restarts."""

@@ -1,5 +1,7 @@
 """Change alerts as they land, and as they are stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,20 @@ from fieldlake.operators.faults import accepted
 from fieldlake.operators.latest import latest
 from fieldlake.plans.alert_outbox import payload, posted_alerts, routes, unposted_alerts
 from fieldlake.plans.alert_sync import with_lake_path
-from fieldlake.plans.change_alerts import ALERTS_TABLE, PROVIDER, alert_rows, typed_features
+from fieldlake.plans.change_alerts import (
+    ALERTS_TABLE,
+    PROVIDER,
+    alert_rows,
+    in_table,
+    typed_features,
+)
 from fieldlake.run import Run
+from fieldlake.sinks.lines import write_lines
 from fieldlake.sources.landing import Source
+from fieldlake.sources.plain_files import as_bucket_objects
 from fieldlake.storage import stage
-from fieldlake.streaming.increments import consume, state_bucket
+from fieldlake.streaming.drop_folder import collect_arrivals
+from fieldlake.streaming.increments import append_once, consume
 
 _KEPT_PROPERTIES = ("alert_type", "year_detec", "month_detec")
 _ISSUE = """
@@ -29,6 +40,7 @@ def stream_alert_file_ingest(
     source: Source,
     destination: str | None = None,
     *,
+    bucket: str | None = None,
     files_per_increment: int | None = None,
     table: str = ALERTS_TABLE,
     provider: str = PROVIDER,
@@ -36,12 +48,13 @@ def stream_alert_file_ingest(
     """Ingest alert files as they land; return each alert's latest issue and its number of files.
 
     That issue goes whole to the table of ``change_alerts_load``. A value that does not fit its type
-    is null there, and its feature is quarantined as well.
+    is null there, and its feature is quarantined as well. With ``bucket``, the files are those of
+    that folder that are new since the last run or have been edited in place.
     """
     run = Run(spark, "stream_alert_file_ingest", source, destination)
-    issue_key, by_alert = ["alert_id", "object_path"], state_bucket("alert_id")
-    issues = run.state("issues", _ISSUE, issue_key, by_alert)
-    alerts = run.state("alerts", f"{_ISSUE}, files bigint", ["alert_id"], by_alert)
+    issue_key = ["alert_id", "object_path"]
+    issues = run.state("issues", _ISSUE, issue_key)
+    alerts = run.state("alerts", f"{_ISSUE}, files bigint", ["alert_id"])
 
     def merge(features: DataFrame) -> None:
         kind = F.col("geometry.type").alias(geo.TYPE_COLUMN)
@@ -53,15 +66,18 @@ def stream_alert_file_ingest(
         last = alerts.put(latest(known, ["alert_id"], "position", F.count("*").alias("files")))
         winners = features.join(last, ["alert_id", "position"], "left_semi")
         rows = stage(alert_rows(winners.withColumn("fault", F.lit(None)), provider))
-        run.warehouse.upsert_typed(rows.withColumn("table_name", F.lit(table)))
+        run.warehouse.upsert_typed(in_table(rows, table))
 
-    def apply(features: DataFrame) -> None:
+    def apply(features: DataFrame, _: int) -> None:
         run.together(
             lambda: merge(features.where("fault IS NULL OR fault = 'bad_value'")),
             lambda: run.quarantine(features, "position.*", "bad_field"),
         )
 
-    objects = run.landing.stream("bucket_objects", files_per_increment)
+    landing = run.landing
+    if bucket:
+        landing = collect_arrivals(run, bucket, "bucket_objects", as_bucket_objects, with_text=True)
+    objects = landing.stream("bucket_objects", files_per_increment)
     consume(run, typed_features(with_lake_path(objects)), apply)
     return alerts.read().drop("position")
 
@@ -75,27 +91,26 @@ def stream_alert_outbox(
 ) -> DataFrame:
     """Queue each newly stored alert once for every project that should get it; return the queue.
 
-    The queue keeps each alert's payload. Every run ends by writing those that are still unposted as
-    a new version of the outbox, a folder of JSON lines per project. Nothing is posted.
+    Every increment adds a version to the outbox, a folder of JSON lines per project, with only the
+    payloads that it queues or replaces. Nothing is posted.
     """
     run = Run(spark, "stream_alert_outbox", source, destination)
     key = ["project_key", "source_id"]
-    queued = run.state("queued", _QUEUED, key, state_bucket("project_key"))
+    queued = run.state("queued", _QUEUED, key)
     routed, posted = routes(run.landing), posted_alerts(run.landing)
 
-    def apply(rows: DataFrame) -> None:
+    def apply(rows: DataFrame, number: int) -> None:
         origin = F.struct("table_name", "row_id").alias("origin")
         details = F.struct(
             origin, "detection_start", "detection_end", "alert_type", payload().alias("payload")
         )
         sendable = accepted(unposted_alerts(rows, routed, posted))
         alerts = sendable.groupBy(*key).agg(F.min(details).alias("first"))
-        queued.merge(alerts.select(*key, "first.*"), lambda new, old: new["origin"] < old["origin"])
+        firsts = alerts.select(*key, "first.*")
+        changes = stage(queued.changes(firsts, lambda new, old: new["origin"] < old["origin"]))
+        write = partial(write_lines, changes.select(*named(dataset="project_key", line="payload")))
+        queued.put(changes, lambda: append_once(run.versions("outbox", "payloads"), number, write))
 
     stream = run.landing.stream("warehouse_rows", files_per_increment)
     consume(run, stream.where("cells['alert_id'] IS NOT NULL"), apply)
-    queue = queued.read().join(posted, key, "left_anti")
-    run.land_lines(
-        queue.select(*named(dataset="project_key", line="payload")), "payloads", "outbox"
-    )
-    return queue.drop("origin", "payload")
+    return queued.read().join(posted, key, "left_anti").drop("origin", "payload")

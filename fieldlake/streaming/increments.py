@@ -1,37 +1,33 @@
-"""Feeding a landed table to a job increment by increment.
+"""Feeding a stream to a job increment by increment.
 
-Field data may arrive months late and must still count, so there is no watermark, and state that
-could never be evicted does not belong in executor state stores. It lives in keyed tables instead,
-and every merge into them is idempotent and independent of order. Spark's checkpoint then only has
-to deliver each increment at least once.
+Most field data may arrive months late and must still count, and state that could never be evicted
+does not belong in executor state stores. It lives in keyed tables instead, of which an increment
+opens only the files of its own keys. Every merge into them is idempotent and independent of order,
+so Spark's checkpoint only has to deliver each increment at least once.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from fieldlake.run import Run
+from fieldlake.sinks.versions import Versions
 from fieldlake.storage import scratch_scope, stage
 
-# Part of the stored format: state can be read only with the number it was written with.
-STATE_BUCKETS = 16
 
+def consume(
+    run: Run, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
+) -> list[StreamingQueryProgress]:
+    """Call ``apply(increment, number)`` for all that landed since the last run, then return."""
 
-def state_bucket(key: str) -> Column:
-    """Cuts a state table by this key, so that an increment reads only the buckets it touches."""
-    return F.pmod(F.xxhash64(key), STATE_BUCKETS)
-
-
-def consume(run: Run, stream: DataFrame, apply: Callable[[DataFrame], None]) -> None:
-    """Call ``apply(increment)`` for all that landed since the last run, then return."""
-
-    def on_increment(increment: DataFrame, _: int) -> None:
+    def on_increment(increment: DataFrame, number: int) -> None:
         with scratch_scope():
-            apply(stage(increment, session=run.spark))
+            apply(stage(increment, session=run.spark), number)
 
     query = (
         stream.writeStream.foreachBatch(on_increment)
+        .outputMode(mode)
         .option("checkpointLocation", run.folder("state", "stream"))
         .trigger(availableNow=True)
         .start()
@@ -40,3 +36,12 @@ def consume(run: Run, stream: DataFrame, apply: Callable[[DataFrame], None]) ->
         query.awaitTermination()
     finally:
         query.stop()
+    return query.recentProgress
+
+
+def append_once(output: Versions, number: int, write: Callable[[str], None]) -> None:
+    """Add an increment's version to an output, unless it got there before a stop."""
+    suffix = f"-increment-{number}"
+    if not any(version.endswith(suffix) for version in output.complete()):
+        with output.new(suffix) as version:
+            write(version)

@@ -16,7 +16,7 @@ from fieldlake.sources.mapping_projects import (
     of_projects,
     read_presets,
 )
-from fieldlake.streaming.increments import consume, state_bucket
+from fieldlake.streaming.increments import consume
 
 _VERSION_KEY = [*DOCUMENT_KEY, "version_key"]
 _DOCUMENT = """
@@ -38,9 +38,9 @@ def stream_observation_sync(
     replaces nothing.
     """
     run = Run(spark, "stream_observation_sync", source, destination)
-    by_project, projects = state_bucket("dataset_id"), active_projects(run.landing)
-    versions = run.state("versions", f"{_DOCUMENT}, version_key string", _VERSION_KEY, by_project)
-    current = run.state("observations", f"{_DOCUMENT}, versions bigint", DOCUMENT_KEY, by_project)
+    projects = active_projects(run.landing)
+    versions = run.state("versions", f"{_DOCUMENT}, version_key string", _VERSION_KEY)
+    current = run.state("observations", f"{_DOCUMENT}, versions bigint", DOCUMENT_KEY)
 
     def write_newer(synced: DataFrame, documents: DataFrame) -> None:
         before = current.read(documents).selectExpr(
@@ -65,7 +65,7 @@ def stream_observation_sync(
             lambda new, old: new["last_seq"] > old["last_seq"],
         )
 
-    def apply(synced: DataFrame) -> None:
+    def apply(synced: DataFrame, _: int) -> None:
         documents = synced.select(*DOCUMENT_KEY).distinct()
         run.together(lambda: write_newer(synced, documents), lambda: note_versions(synced))
         # Last, so that an increment that is repeated after a stop still finds its rows newer.
