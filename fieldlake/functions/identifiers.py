@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fieldlake.functions.expressions import ColumnOrName, as_column
+from fieldlake.functions.expressions import ColumnOrName, as_column, let, named
 from fieldlake.functions.text import WHITE_SPACE, empty_to_null
 
 # The longest identifier that PostgreSQL keeps whole.
@@ -89,21 +89,54 @@ def snake_case_columns(keys: ColumnOrName, reserved: Sequence[str] = ()) -> Colu
     An overlong name is cut and ends in ``_1``. A name that is taken ends in ``_2``, ``_3`` and so
     on.
     """
+    given = F.lit(list(reserved)).cast("array<string>")
 
-    def claim(taken: Column, base: Column) -> Column:
+    def cut(base: Column) -> Column:
         overlong = F.length(base) > MAX_NAME_LENGTH
-        cut = F.when(overlong, F.substring(base, 1, MAX_NAME_LENGTH - 2)).otherwise(base)
-        wanted = F.when(overlong, F.concat(cut, F.lit("_1"))).otherwise(base)
+        return F.when(overlong, F.substring(base, 1, MAX_NAME_LENGTH - 2)).otherwise(base)
+
+    def claim(taken: Column, base: Column) -> Column:
+        wanted = F.when(cut(base) != base, F.concat(cut(base), F.lit("_1"))).otherwise(base)
         numbered = F.transform(
             F.sequence(F.lit(2), F.size(taken) + 2),
-            lambda n: F.concat_ws("_", cut, n.cast("string")),
+            lambda n: F.concat_ws("_", cut(base), n.cast("string")),
         )
         free = F.when(F.array_contains(taken, wanted), F.array_except(numbered, taken)[0])
         return F.concat(taken, F.array(free.otherwise(wanted)))
 
+    def described(base: Column, place: Column) -> Column:
+        family = F.regexp_replace(cut(base), r"(?:_\d++)++\z", "")
+        return F.struct(*named(family=family, place=place, base=base))
+
+    def settled(family: Column) -> Column:
+        names = F.aggregate(family["base"], given, claim)
+        return F.transform(
+            family,
+            lambda it, at: F.struct(*named(place=it["place"], name=names[at + len(reserved)])),
+        )
+
+    def families(claims: Column) -> Column:
+        def start(it: Column, at: Column) -> Column:
+            return F.when(~F.get(claims, at - 1)["family"].eqNullSafe(it["family"]), at)
+
+        def between(starts: Column) -> Column:
+            ends = F.slice(F.array_append(starts, F.size(claims)), 2, F.size(starts))
+            return F.zip_with(
+                starts, ends, lambda first, end: F.slice(claims, first + 1, end - first)
+            )
+
+        return let(F.array_compact(F.transform(claims, start)), between)
+
+    def distinct_names(bases: Column) -> Column:
+        fit = F.filter(bases, lambda base: F.length(base) <= MAX_NAME_LENGTH)
+        is_settled = F.size(F.array_except(fit, given)) == F.size(bases)
+        # Only names that agree but for their numbers can collide, so each family is settled alone.
+        by_family = let(F.sort_array(F.transform(bases, described)), families)
+        in_order = F.sort_array(F.flatten(F.transform(by_family, settled)))
+        return F.when(is_settled, bases).otherwise(in_order["name"])
+
     bases = F.transform(keys, lambda key: F.replace(snake_case(key), F.lit("-"), F.lit("_")))
-    names = F.aggregate(bases, F.lit(list(reserved)).cast("array<string>"), claim)
-    return F.slice(names, len(reserved) + 1, F.size(keys))
+    return let(bases, distinct_names)
 
 
 def table_name(name: ColumnOrName, suffix: Column | str = "") -> Column:
