@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.expressions import first_true, named
-from fieldlake.llm.frames import common_prefix_length, or_empty, stage
+from fieldlake.functions.expressions import first_true, is_true, named
+from fieldlake.llm.frames import common_prefix_length, or_empty, quotient, stage
+from fieldlake.operators.ordered import with_offset, with_place
 
 SIDES = ("chosen", "rejected")
 
@@ -54,28 +55,50 @@ class ChatTemplate:
         return F.array_join(F.transform(turns, digits), "")
 
 
-def _conversation(side: str) -> Column:
-    turn = F.struct(*named(role=F.coalesce("role", F.lit("unknown")), text=or_empty("text")))
-    numbered = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", turn.alias("said"))
-    return F.sort_array(F.collect_set(F.when(F.col("side") == side, numbered)))["said"].alias(side)
+def _gathered(turns: DataFrame, part: Column, template: ChatTemplate, size: int) -> DataFrame:
+    """Both conversations per ``(pair_id, part)``, and what that part tells of the whole pair.
 
-
-def _parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Both conversations per ``(pair_id, part)``, and how many of their turns are prompt."""
-    chosen, rejected, part = F.col("chosen"), F.col("rejected"), F.col("part")
-    sizes = turns.groupBy("pair_id").agg(*named(rows=F.count("*"), last_turn=F.max("turn")))
-    endless = stage(sizes.where(F.col("rows") > len(SIDES) * turns_per_row))
-    numbered = F.floor(F.coalesce("turn", "last_turn") / turns_per_row)
-
-    def gathered(join_type: str) -> DataFrame:
-        own_part = F.when(F.col("last_turn").isNotNull(), numbered).otherwise(0).alias("part")
-        rows = turns.join(endless, "pair_id", join_type)
-        return rows.groupBy("pair_id", own_part).agg(*map(_conversation, SIDES))
-
-    differing = gathered("inner").where(chosen != rejected)
-    forks = stage(differing.groupBy("pair_id").agg(F.min(part).alias("fork")))
-    shared = F.when(part > F.col("fork"), 0).otherwise(common_prefix_length(chosen, rejected))
-    return gathered("left").join(forks, "pair_id", "left").withColumn("n_prompt_turns", shared)
+    As ranks of turns, these are the ``fork`` at which the sides differ, and where each side's turns
+    and its trained turns end; null if that is not in this part.
+    """
+    said = F.struct("role", "text").alias("said")
+    in_order = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", said)
+    conversations = {
+        side: F.sort_array(F.collect_set(F.when(F.col("side") == side, in_order)))["said"]
+        for side in SIDES
+    }
+    (chosen, rejected), before = map(F.col, SIDES), F.col("part") * size
+
+    def trained_end(turn: Column, at: Column) -> Column:
+        return F.when(turn["role"] == template.trained_role, before + at + 1)
+
+    told = {"fork": F.when(chosen != rejected, before + common_prefix_length(chosen, rejected))}
+    for side in SIDES:
+        told[f"{side}_end"] = F.when(F.size(side) > 0, before + F.size(side))
+        told[f"{side}_trained"] = F.array_max(F.transform(side, trained_end))
+    parts = turns.groupBy("pair_id", part.cast("long").alias("part"))
+    return parts.agg(*named(**conversations)).withColumns(told)
+
+
+def _in_parts(turns: DataFrame, template: ChatTemplate, size: int) -> DataFrame:
+    """Like ``_gathered``, for parts of ``size`` ranks; each is told what the others tell."""
+    distinct = turns.where(F.col("side").isin(*SIDES)).distinct().withColumn("turns", F.lit(1))
+    placed = with_place(distinct, "pair_id", "side", F.asc_nulls_last("turn"), "role", "text")
+    ranked = with_offset(placed, ["pair_id", "side"], "place", "turns")
+    parts = stage(_gathered(ranked, quotient("offset", size), template, size))
+    ends = {f"{side}_{it}": F.max(f"{side}_{it}") for side in SIDES for it in ("end", "trained")}
+    pairs = parts.groupBy("pair_id").agg(*named(fork=F.min("fork"), **ends, n_parts=F.count("*")))
+    return parts.select("pair_id", "part", *SIDES).join(stage(pairs), "pair_id")
+
+
+def _parts(turns: DataFrame, template: ChatTemplate, size: int) -> DataFrame:
+    counts = turns.where(F.col("side").isin(*SIDES)).groupBy("pair_id").count()
+    long = stage(counts.where(F.col("count") > len(SIDES) * size).drop("count"))
+    whole = _gathered(turns.join(long, "pair_id", "left_anti"), F.lit(0), template, size)
+    whole = whole.withColumn("n_parts", F.lit(1).cast("long"))
+    if long.isEmpty():
+        return whole
+    return whole.unionByName(_in_parts(turns.join(long, "pair_id", "left_semi"), template, size))
 
 
 def format_preferences(
@@ -87,33 +110,35 @@ def format_preferences(
     agree, in role and text, are rendered once as ``prompt``. The rest of each is its completion,
     ``chosen`` or ``rejected``. ``chosen_mask`` and ``rejected_mask`` have a digit per character, 1
     where loss applies, which a tokenizer's offsets turn into a mask of tokens. ``fault`` is null
-    for a usable row, else ``missing_side``, ``identical`` or ``nothing_to_train``; such rows are
+    for a usable pair, else ``missing_side``, ``identical`` or ``nothing_to_train``; such pairs are
     returned too.
 
-    Nothing is truncated. A pair with more than ``turns_per_row`` turns a side goes on in further
-    rows, cut by turn number, whose texts and masks join up in order of ``part``. So no task holds a
-    whole conversation of that length; its sides must number their common turns alike.
+    Nothing is truncated. A pair with more than ``turns_per_row`` turns a side comes in ``n_parts``
+    rows, so that no task holds it whole. Joined up in order of ``part`` they are exactly the single
+    row that it would have been, and each has that row's fault.
 
     A null text is empty and a null role is ``unknown``. Turns go by number, null last, and a tie by
     role and text; a repeated row counts once. Rows without a pair id belong to no pair, and rows of
     another side to no conversation. Other columns are ignored, and no rows give none.
     """
-    chosen, rejected, shared = F.col("chosen"), F.col("rejected"), F.col("n_prompt_turns")
+    fork, shared = F.col("fork"), F.col("n_prompt_turns")
+    said = named(role=F.coalesce("role", F.lit("unknown")), text=or_empty("text"))
+    paired = turns.select("pair_id", "side", "turn", *said).where("pair_id IS NOT NULL")
+    before_fork = F.least(F.size("chosen"), fork - F.col("part") * turns_per_row)
     rests = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
-    chosen_trains, rejected_trains = (
-        F.array_contains(rest["role"], template.trained_role) for rest in rests.values()
-    )
-    paired = turns.select("pair_id", "side", "turn", "role", "text").where("pair_id IS NOT NULL")
-    return _parts(paired, turns_per_row).select(
+    chosen_trains, rejected_trains = (is_true(F.col(f"{side}_trained") > fork) for side in SIDES)
+    parts = _parts(paired, template, turns_per_row)
+    return parts.withColumn("n_prompt_turns", F.greatest(before_fork, F.lit(0)).cast("int")).select(
         "pair_id",
         "part",
+        "n_parts",
         shared,
-        template.render(F.slice(chosen, 1, shared)).alias("prompt"),
+        template.render(F.slice("chosen", 1, shared)).alias("prompt"),
         *(template.render(rest).alias(side) for side, rest in rests.items()),
         *(template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()),
         first_true(
-            missing_side=F.least(F.size(chosen), F.size(rejected)) == 0,
-            identical=F.greatest(F.size(chosen), F.size(rejected)) == shared,
+            missing_side=F.expr("chosen_end IS NULL OR rejected_end IS NULL"),
+            identical=fork.isNull(),
             nothing_to_train=~(chosen_trains & rejected_trains),
         ).alias("fault"),
     )

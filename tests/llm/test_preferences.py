@@ -3,12 +3,14 @@
 import os
 import random
 import re
+from collections import Counter
 from functools import reduce
 from itertools import groupby
 from operator import add
 
+from fieldlake.llm import queries
 from fieldlake.llm.preferences import ChatTemplate, format_preferences
-from tests.llm.corpora import plan_of, same_rows
+from tests.llm.corpora import plan_of, same_rows, sample_rows
 
 TURNS = "pair_id long, side string, turn long, role string, text string"
 SHORT = ChatTemplate(start="<s>", end="</s>", trained_role="bot")
@@ -26,6 +28,7 @@ def test_a_pair_by_hand(spark):
     assert result.first().asDict() == {
         "pair_id": 1,
         "part": 0,
+        "n_parts": 1,
         "n_prompt_turns": 1,
         "prompt": "<s>user\nHi</s>\n",
         "chosen": "<s>bot\nOlá 😀</s>\n",
@@ -53,7 +56,8 @@ def test_random_pairs_equal_a_plain_loop(spark):
         start = draw.choices(choices, k=draw.randint(1, 4))
         both = [start + draw.choices(choices, k=draw.randrange(4)) for _ in range(2)]
         for side, turns in zip(("chosen", "rejected"), both):
-            rows += [(pair_id, side, turn, *said) for turn, said in enumerate(turns)]
+            numbers = sorted(draw.sample(range(20), len(turns)))
+            rows += [(pair_id, side, turn, *said) for turn, said in zip(numbers, turns)]
         prompt = os.path.commonprefix(both)
         rests = [turns[len(prompt) :] for turns in both]
         trains = all("1" in mask(rest) for rest in rests)
@@ -62,14 +66,16 @@ def test_random_pairs_equal_a_plain_loop(spark):
             (pair_id, len(prompt), render(prompt), *map(render, rests), *map(mask, rests), fault)
         )
     draw.shuffle(rows)
-    same_rows(formatted(spark, rows).drop("part"), expected)
+    same_rows(formatted(spark, rows).drop("part", "n_parts"), expected)
 
     parts = formatted(spark, rows, turns_per_row=2).orderBy("pair_id", "part").collect()
     joined = [
-        (pair_id, *(reduce(add, column) for column in zip(*(row[2:-1] for row in own))))
+        (pair_id, *(reduce(add, column) for column in zip(*(row[3:-1] for row in own))))
         for pair_id, own in groupby(parts, lambda row: row.pair_id)
     ]
     assert joined == [row[:-1] for row in expected]
+    assert {(row.pair_id, row.fault) for row in parts} == {(row[0], row[-1]) for row in expected}
+    assert Counter(row.pair_id for row in parts) == {row.pair_id: row.n_parts for row in parts}
     assert max((row.prompt + row.chosen + row.rejected).count("<s>") for row in parts) <= 4
 
 
@@ -93,3 +99,17 @@ def test_odd_rows(spark):
     assert pairs[3].rejected_mask.count("1") == len(long) + 4
     assert sorted(row.n_prompt_turns for row in result if row.pair_id == 4) == [3616, *[4096] * 4]
     assert formatted(spark, []).collect() == []
+
+
+def test_the_sample_conversations_as_prompts(spark, tmp_path):
+    turns = sorted(sample_rows("conversations", "conv_id", "turn", "role", "text"))
+    rows, expected = [], []
+    for pair_id, own in groupby(turns, lambda turn: turn[0]):
+        shared = [turn[1:] for turn in own]
+        for side in ("chosen", "rejected"):
+            rows += [(pair_id, side, *turn) for turn in [*shared, (10**6, "assistant", side)]]
+        prompt = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in shared)
+        expected.append((pair_id, prompt, "<|im_start|>assistant\nchosen<|im_end|>\n", None))
+    spark.createDataFrame(rows, TURNS).write.parquet(f"{tmp_path}/preference_pairs.parquet")
+    examples = queries.preference_examples(spark, str(tmp_path))
+    same_rows(examples.select("pair_id", "prompt", "chosen", "fault"), expected)
