@@ -7,7 +7,9 @@ pre-tokens. Nothing is shuffled: at corpus scale, scoring a common word once per
 than sending every occurrence through a join.
 """
 
-from collections.abc import Mapping
+import math
+from collections import deque
+from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
@@ -31,10 +33,11 @@ from fieldlake.llm.batches import (
 from fieldlake.llm.frames import utf8
 
 SPACE_MARK = "▁"
-LONGEST_PRETOKEN = 1024
 # A byte that is no piece of the vocabulary is a token too, this much less likely than the rarest.
 BYTE_PENALTY = 10.0
 _SLICE_BYTES = 8 << 20
+# Up to so many paths that go below these levels are scored alone. This changes no count.
+_LONE_PATHS, _SHARED_LEVELS = 64, 128
 
 
 class UnigramModel:
@@ -52,6 +55,8 @@ class UnigramModel:
             for byte in reversed(piece):
                 state = state_after.setdefault(state << 8 | byte, len(state_after) + 1)
             scores[state] = log_prob
+        self.longest_piece = max(map(len, self.pieces))
+        self._state_after, self._score_of = state_after, scores
         self._edges = pd.Index(list(state_after))
         self.scores = np.full(len(state_after) + 1, -np.inf)
         self.scores[list(scores)] = list(scores.values())
@@ -76,12 +81,18 @@ class UnigramModel:
         """The states after one more byte, or 0 where no piece ends that way."""
         return self._edges.get_indexer(states << 8 | bytes_before) + 1
 
+    def pieces_ending_at(self, text: bytes, last: int) -> Iterator[tuple[int, float]]:
+        """The length and log probability of each piece whose last byte is at that place."""
+        state = 0
+        for at in range(last, -1, -1):
+            if not (state := self._state_after.get(state << 8 | text[at])):
+                return
+            if state in self._score_of:
+                yield last - at + 1, self._score_of[state]
 
-def score_pretokens(pretokens: pa.Array, model: UnigramModel) -> tuple[np.ndarray, ...]:
-    """For each pre-token: the tokens of its best cut, that cut's score, and the score of all cuts.
 
-    The trie grows one level at a time. In sorted order, the words that share a node are neighbours.
-    """
+def _score_levels(pretokens: pa.Array, model: UnigramModel) -> tuple[np.ndarray, ...]:
+    """Grow the trie a level at a time. Sorted, the words that share a node are neighbours."""
     order = pc.sort_indices(pretokens).to_numpy()
     data, offsets = bytes_and_offsets(pretokens.take(order))
     lengths = np.diff(offsets)
@@ -122,20 +133,41 @@ def score_pretokens(pretokens: pa.Array, model: UnigramModel) -> tuple[np.ndarra
     return tokens[terminals], best[terminals], forward[terminals]
 
 
-def _pretoken_starts(data: np.ndarray) -> np.ndarray:
-    starts = data == ord(" ")
-    bounds = np.append(np.flatnonzero(starts), len(data))
-    for overlong in np.flatnonzero(np.diff(bounds) > LONGEST_PRETOKEN):
-        first, end = bounds[overlong : overlong + 2]
-        characters = np.flatnonzero(data[first:end] & 0xC0 != 0x80)
-        starts[first + characters[::LONGEST_PRETOKEN]] = True
-    return starts
+def _score_path(pretoken: bytes, model: UnigramModel) -> tuple[int, float, float]:
+    """The same recurrence down one path of the trie, keeping the nodes that a piece can span."""
+    nodes = deque([(0, 0.0, 0.0)], maxlen=model.longest_piece)
+    for end in range(len(pretoken)):
+        best, forwards = (-math.inf, 0), []
+        for length, score in model.pieces_ending_at(pretoken, end):
+            tokens, best_before, forward = nodes[-length]
+            best = max(best, (best_before + score, -tokens - 1))
+            forwards.append(forward + score)
+        top = max(forwards)
+        nodes.append(
+            (-best[1], best[0], top + math.log(sum(math.exp(it - top) for it in forwards)))
+        )
+    return nodes[-1]
+
+
+def score_pretokens(pretokens: pa.Array, model: UnigramModel) -> tuple[np.ndarray, ...]:
+    """For each pre-token: the tokens of its best cut, that cut's score, and the score of all cuts.
+
+    A level of the trie pays only if many paths reach it, so the few longest are followed one by
+    one.
+    """
+    lengths = pc.binary_length(pretokens).to_numpy()
+    is_lone = lengths > np.sort(lengths)[:-_LONE_PATHS].max(initial=_SHARED_LEVELS)
+    scores = _score_levels(pc.if_else(is_lone, b"", pretokens), model)
+    for at in np.flatnonzero(is_lone):
+        for column, score in zip(scores, _score_path(pretokens[at].as_py(), model)):
+            column[at] = score
+    return scores
 
 
 def _count(model: Broadcast, batches: Batches) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
         data, offsets = bytes_and_offsets(batch["text"])
-        distinct, numbers, firsts = distinct_pieces(data, offsets, _pretoken_starts(data))
+        distinct, numbers, firsts = distinct_pieces(data, offsets, data == ord(" "))
         sums = [sums_between(it[numbers], firsts) for it in score_pretokens(distinct, model.value)]
         yield pa.record_batch(
             [batch["doc_id"], np.diff(firsts), *sums],
@@ -146,10 +178,9 @@ def _count(model: Broadcast, batches: Batches) -> Batches:
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """``(doc_id, n_pretokens, n_tokens, best_log_prob, log_prob)`` for each ``(doc_id, text)``.
 
-    As in SentencePiece, a text gets a leading space and a pre-token starts at every space. A longer
-    run than ``LONGEST_PRETOKEN`` characters goes on in further pre-tokens, so texts of any length
-    count in full. ``n_tokens`` and ``best_log_prob`` are those of the likeliest cut into pieces, a
-    tie going to fewer tokens; ``log_prob`` sums over all cuts.
+    As in SentencePiece, a text gets a leading space and a pre-token starts at every space. Texts
+    and pre-tokens of any length are scored whole. ``n_tokens`` and ``best_log_prob`` are those of
+    the likeliest cut into pieces, a tie going to fewer tokens; ``log_prob`` sums over all cuts.
 
     A null or empty text counts zero. Each row is counted by itself, whatever its id. Other columns
     are ignored, and no rows give none. The model, which is broadcast, has the size of its

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from fieldlake.llm import queries
-from fieldlake.llm.token_counts import LONGEST_PRETOKEN, UnigramModel, count_tokens, score_pretokens
+from fieldlake.llm.token_counts import UnigramModel, count_tokens, score_pretokens
 from fieldlake.llm.token_store import tokenizer_file
 from tests.llm.corpora import DOCS, plan_of, same_rows, sample_folder, sample_rows
 
@@ -47,8 +47,18 @@ def test_a_shared_prefix_is_scored_once(monkeypatch):
     assert sum(first_steps) == len({"a", "ab", "aba", "abab", "ababa", "ababb", "b"})
 
 
+def test_a_long_pretoken_scores_the_same_alone_and_in_a_crowd():
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abé", k=draw.randint(1100, 1500))).encode() for _ in range(100)]
+    for word, *together in zip(words, *score_pretokens(pa.array(words), TOY)):
+        (tokens,), (best,), (forward,) = score_pretokens(pa.array([word]), TOY)
+        assert together == [tokens, best, pytest.approx(forward)]
+    (tokens,), _, _ = score_pretokens(pa.array(["aéa".encode() * 1000]), TOY)
+    assert tokens == 1000
+
+
 def test_odd_rows(spark):
-    unbroken = "b" * (3 * LONGEST_PRETOKEN)
+    unbroken = "b" * 100_000
     rows = [
         (1, None),
         (2, ""),
@@ -63,7 +73,7 @@ def test_odd_rows(spark):
     same_rows(
         counts.select("doc_id", "n_pretokens", "n_tokens"),
         [(1, 0, 0), (2, 0, 0), (None, 4, 5), (3, 1, 5), (3, 1, 5), (4, 400_001, 800_001)]
-        + [(5, 4, len(unbroken) + 1)],
+        + [(5, 1, len(unbroken) + 1)],
     )
     assert "Exchange" not in plan_of(counts)
     assert count_tokens(spark.createDataFrame([], DOCS), TOY).collect() == []
