@@ -2,8 +2,9 @@
 
 Both sides hash their runs of ``gram`` words and keep the smallest hash of every stretch of
 ``window`` words. A stretch that both sides have picks the same gram on both, so joining these
-fingerprints seeds every shared stretch. Seeds are then extended word by word, which makes the
-result exact whatever the hashes do.
+fingerprints seeds every shared stretch. Each seed is then extended to the stretches around it, and
+these are looked up word for word, which makes the result exact whatever the hashes do. A stretch is
+listed once however many items have it, so the work grows with documents plus items.
 
 The corpus is read once and its texts are not shuffled: a bitmap of fixed size turns away almost all
 fingerprints where they are made, and only the rest meet the benchmark in a join.
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.expressions import is_true, let, named
-from fieldlake.llm.frames import ascii_lower, common_prefix_length, digest, numbers, or_empty, stage
+from fieldlake.llm.frames import ascii_lower, digest, numbers, or_empty, stage
 
 # Everything in ASCII but digits and lower-case letters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -69,7 +70,19 @@ def _fingerprint_with_context() -> list[Column]:
     )
 
 
-def _benchmark_fingerprints(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+def _extended(picks: DataFrame) -> DataFrame:
+    """A row for each ``stretch`` over the gram, and how far ``back`` it starts."""
+    window, back, before = F.col("window"), F.col("back"), F.size("before")
+    stretch = F.array_join(F.slice(F.concat("before", "onward"), before - back + 1, window), " ")
+    return (
+        picks.withColumn("back", F.explode(F.sequence(F.lit(0), before)))
+        .where(back + F.size("onward") >= window)
+        .withColumn("stretch", stretch)
+    )
+
+
+def _benchmark_stretches(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """Each ``fingerprint`` and ``stretch`` once, with ``item_ids`` and their digest ``owners``."""
     words = F.col("words")
     own_window = F.least(F.size(words), F.lit(window))
     picks = F.coalesce(
@@ -80,7 +93,10 @@ def _benchmark_fingerprints(benchmark: DataFrame, window: int, gram: int) -> Dat
         .transform(_row_per_pick, picks)
         .where("pick IS NOT NULL")
         .select("item_id", *_fingerprint_with_context())
-        .distinct()
+        .transform(_extended)
+        .groupBy("fingerprint", "window", "stretch")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("owners", digest(F.to_json("item_ids")))
     )
 
 
@@ -122,32 +138,64 @@ def _runs(positions: Column) -> Column:
     return F.zip_with(starts, lasts, lambda a, b: F.struct(*named(start=a, end=b + 1)))
 
 
-def _hits(seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document ``row``: the positions of its words in shared windows, and the items met."""
-    met = (
+def _matches(seeds: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The benchmark's stretches in each document ``row``, by ``first`` and ``last`` word."""
+    first = F.col("at") - F.col("back")
+    return (
         seeds.where("seed IS NOT NULL")
-        .select("row", "seed.*")
-        .withColumnsRenamed({"before": "own_before", "onward": "own_onward"})
-        .join(items, ["window", "fingerprint"])
-    )
-    back = common_prefix_length(F.reverse("own_before"), F.reverse("before"))
-    ahead = common_prefix_length(F.col("own_onward"), F.col("onward"))
-    extended = met.select(
-        "row", "item_id", "window", *named(first=F.col("at") - back, last=F.col("at") + ahead - 1)
+        .select("row", "text_key", "seed.*")
+        .join(stretches.select("fingerprint"), "fingerprint", "left_semi")
+        .transform(_extended)
+        .join(stretches, ["fingerprint", "window", "stretch"])
+        .select("row", "text_key", "owners", *named(first=first, last=first + F.col("window") - 1))
     )
+
+
+def _hits(matches: DataFrame) -> DataFrame:
+    """Per document ``row``: the ``positions`` of its hit words, and the owners that it ``met``."""
     covered = F.transform(
         F.collect_set(F.struct("first", "last")), lambda it: F.sequence(it["first"], it["last"])
     )
+    return matches.groupBy("row").agg(
+        F.sort_array(F.array_distinct(F.flatten(covered))).alias("positions"),
+        F.sort_array(F.collect_set("owners")).alias("met"),
+    )
+
+
+def _listed(item_ids: Column) -> dict[str, Column]:
+    as_texts = F.sort_array(item_ids.cast("array<string>"))
+    return {
+        "item_ids": item_ids,
+        "n_items": F.size(item_ids).cast("long"),
+        "items_sha256": F.sha2(F.array_join(as_texts, ","), 256),
+    }
+
+
+def _items_met(hits: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The items, listed once for all documents that ``met`` the same owners."""
+    owners = stretches.groupBy("owners").agg(F.any_value("item_ids").alias("item_ids"))
+    gathered = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
     return (
-        extended.where(F.col("last") - F.col("first") + 1 >= F.col("window"))
-        .groupBy("row")
-        .agg(
-            F.sort_array(F.array_distinct(F.flatten(covered))).alias("positions"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        hits.select("met")
+        .distinct()
+        .withColumn("owners", F.explode("met"))
+        .join(owners, "owners")
+        .groupBy("met")
+        .agg(gathered.alias("item_ids"))
+        .withColumns(_listed(F.col("item_ids")))
     )
 
 
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' seeds and the benchmark's stretches."""
+    if not 1 <= gram <= window:
+        raise ValueError("gram must be from 1 to window")
+    stretches = stage(_benchmark_stretches(benchmark, window, gram))
+    return stage(_seeds(docs, stretches, window, gram)), stretches
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5
 ) -> DataFrame:
@@ -157,36 +205,33 @@ def find_contamination(
     is hit if it lies in ``window`` consecutive words that an ``(item_id, text)`` of the benchmark
     also has; a shorter item must occur whole. ``spans`` are the unbroken ``(start, end)`` runs of
     hit words, counted from 0 with the end excluded. ``text_key`` is the ``digest`` of the text.
+    ``n_items`` and ``items_sha256``, of the ids sorted as text and joined by commas, come with it;
+    they stay short where ``item_ids`` would repeat a long list for every document.
 
     A null or empty text has no words, on either side. Texts of any length are searched whole. Each
     document row gets its own result, even if its id is null or repeated. An item id is listed once
     however often it occurs, and a null id hits words but is not listed. An empty benchmark hits
     nothing, no documents give no rows, and other columns are ignored.
     """
-    if not 1 <= gram <= window:
-        raise ValueError("gram must be from 1 to window")
-    items = stage(_benchmark_fingerprints(benchmark, window, gram))
-    seeds = stage(_seeds(docs, items, window, gram))
+    seeds, stretches = _search(docs, benchmark, window, gram)
+    hits = stage(_hits(_matches(seeds, stretches)))
     positions = F.coalesce("positions", F.array())
     return (
         seeds.where("opens")
-        .join(_hits(seeds, items), "row", "left")
+        .join(hits.join(stage(_items_met(hits, stretches)), "met"), "row", "left")
         .select(
             "doc_id",
             "text_key",
             "n_words",
-            *named(
-                n_hit=F.size(positions).cast("long"),
-                spans=_runs(positions),
-                item_ids=F.coalesce("item_ids", F.array()),
-            ),
+            *named(n_hit=F.size(positions).cast("long"), spans=_runs(positions)),
+            *(F.coalesce(name, none).alias(name) for name, none in _listed(F.array()).items()),
         )
     )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **sizes: int) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` hits no word."""
-    leaked = find_contamination(docs, benchmark, **sizes).where("n_hit > 0")
+    leaked = _matches(*_search(docs, benchmark, **sizes))
     # Staged, so that Spark broadcasts the keys if they are few and else can split a hot one.
     keys = stage(leaked.select("text_key").distinct())
     return docs.join(keys, digest(docs["text"]) == keys["text_key"], "left_anti")

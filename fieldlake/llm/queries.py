@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions.expressions import named
 from fieldlake.llm import decontamination, html_extraction, quality, spelling, url_filter, whitening
 from fieldlake.llm.frames import WORD, or_empty, read_table
 from fieldlake.llm.jaccard_join import JaccardJoin
 from fieldlake.llm.mixing import Mix, Recipe
+from fieldlake.llm.preferences import format_preferences
 from fieldlake.llm.shingles import Similarity
 from fieldlake.llm.substring_dedup import remove_repeats
 from fieldlake.llm.token_counts import UnigramModel, count_tokens
@@ -62,17 +62,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_contamination(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10
     )
-    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return found.select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        *named(
-            n_items=F.size("item_ids").cast("long"),
-            items_sha256=F.sha2(listed, 256),
-            contaminated=F.col("n_hit") > 0,
-        ),
-    )
+    contaminated = (F.col("n_hit") > 0).alias("contaminated")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", contaminated)
+
+
+def preference_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of chosen and rejected conversations as one prompt and two masked completions."""
+    return format_preferences(read_table(spark, folder, "preference_pairs"))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,6 +89,16 @@ def test_the_words_of_a_text_are_not_copied_for_each_fingerprint_or_shuffled(spa
     assert not re.search("Python|Arrow", "".join(plans))
 
 
+def test_an_instruction_in_every_item_is_matched_once_per_document(spark):
+    draw = random.Random(15)
+    instruction = prose(draw, 14)
+    items = [(at, f"{instruction} {prose(draw, 12)}") for at in range(300)]
+    docs = [(at, f"{prose(draw, 9)} {instruction} {prose(draw, 9)}") for at in range(400)]
+    check(spark, [*docs, *items[:5]], items)
+    frames = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)
+    assert decontamination._matches(*decontamination._search(*frames)).count() <= 30 * len(docs)
+
+
 def test_empty_tables(spark):
     check(spark, [(1, "some words")], [])
     check(spark, [], [(1, "some words")])
