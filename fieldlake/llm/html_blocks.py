@@ -15,9 +15,12 @@ _BREAKING_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base col embed hr input link meta param track".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements whose content is never shown as text of the page.
 UNSHOWN_TAGS = frozenset("iframe noscript script select style svg template textarea title".split())
+_NESTING_TAGS = frozenset(("svg", "template"))
 # An open element of these kinds ends where one of the listed ones starts; ``p`` ends at any block.
 _ENDED_BY = {
     "li": {"li"},
@@ -44,19 +47,36 @@ REGION_WORDS = {
 }
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Long words count inside compounds too. A name such as "has-sidebar" tells of something else.
-_REGION_WORD = re.compile("|".join(it if len(it) > 5 else rf"\b{it}\b" for it in _REGION_OF))
+# Words that may as well be the subject of a chapter, as in "discussion" or "related-work".
+TOPIC_WORDS = frozenset(
+    "consent discussion legal popular recommended related responses search side social".split()
+)
+# A word counts whole, or run together with another such word or one for a part of a page. So
+# "commentlist" names comments, while "commentary" and "research" name nothing.
+_PAGE_PARTS = "area bar block box container list page section site top wrap wrapper".split()
+_PART = "|".join(sorted([*_REGION_OF, *_PAGE_PARTS], key=len, reverse=True))
+_COMPOUND = re.compile(rf"({_PART})({_PART})?")
+# A name such as "has-sidebar" tells of something else.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
+# An inline element of these regions is a leaf of its own, apart from the text around it.
+_INSET_REGIONS = frozenset(("advert", "hidden", "notice"))
+
 
+def _naming_words(values: dict[str, str]) -> set[str]:
+    """The region words in an element's class, id and role."""
+    names = _MODIFIER.sub("", " ".join(values.get(it, "") for it in ("class", "id", "role")))
+    parts = (_COMPOUND.fullmatch(it.lower()) for it in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names))
+    return {word for part in parts if part for word in part.groups() if word in _REGION_OF}
 
-def _regions_named(names: str) -> frozenset[str]:
-    words = " ".join(re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _MODIFIER.sub("", names)))
-    return frozenset(map(_REGION_OF.get, _REGION_WORD.findall(words.lower())))
+
+def _regions(words: set[str], values: dict[str, str]) -> frozenset[str]:
+    is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+    return frozenset([*map(_REGION_OF.get, words), *(["hidden"] if is_hidden else [])])
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. It holds the blocks from ``first`` up to ``end``."""
+    """A block-level element or an inset. It holds the blocks from ``first`` up to ``end``."""
 
     tag: str
     parent: "Element | None"
@@ -64,6 +84,8 @@ class Element:
     first: int
     classes: str = ""
     end: int = 0
+    # Whether only ``TOPIC_WORDS`` set it apart from the main text.
+    names_topic: bool = False
 
     def __len__(self) -> int:
         return self.end - self.first
@@ -85,6 +107,15 @@ class Block:
         return max(len(self.text) - self.linked_chars, 0)
 
 
+@dataclass(slots=True)
+class _Inset:
+    """An open inline leaf, the text that it has ``interrupted``, and its open ``namesakes``."""
+
+    element: Element
+    interrupted: tuple[list[str], int]
+    namesakes: int = 0
+
+
 class Page(HTMLParser):
     """Reads any text as HTML, without recursion. Unclosed and stray tags are forgiven."""
 
@@ -94,12 +125,12 @@ class Page(HTMLParser):
         self.elements = [Element("", None, frozenset(), 0)]
         self._open = [(self.elements[0], False)]
         self._open_tags = Counter()
-        self._unshown = None
+        self._unshown: list[str] = []
+        self._inset: _Inset | None = None
         self._parts, self._linked_chars, self._link_depth = [], 0, 0
         # The standard parser is quadratic in tags that never close, so those are cut off first.
         markup, bracket, tail = html.rpartition(">")
         self.feed(markup + bracket + re.split(r"<[A-Za-z/!?]", tail, maxsplit=1)[0] + " ")
-        self._end_block()
         while self._open:
             self._close()
 
@@ -114,51 +145,72 @@ class Page(HTMLParser):
             self._parts, self._linked_chars = [], 0
 
     def _close(self) -> str:
+        self._end_block()
         element, _ = self._open.pop()
         element.end = len(self.blocks)
         self._open_tags[element.tag] -= 1
+        if self._inset and element is self._inset.element:
+            self._parts, self._linked_chars, self._inset = *self._inset.interrupted, None
         return element.tag
 
+    def _enter(self, element: Element, marked: bool) -> None:
+        self.elements.append(element)
+        self._open.append((element, marked))
+        self._open_tags[element.tag] += 1
+
+    def _start_inline(self, tag: str, values: dict[str, str]) -> None:
+        if tag == "a":
+            self._link_depth = len(self._open) if "href" in values else 0
+        elif tag == "br":
+            self._parts.append(" ")
+        if self._inset:
+            self._inset.namesakes += tag == self._inset.element.tag
+        elif tag not in VOID_TAGS and values.keys() & {"class", "hidden", "id", "role", "style"}:
+            regions = _regions(_naming_words(values) - TOPIC_WORDS, values) & _INSET_REGIONS
+            if regions:
+                element = Element(tag, self._open[-1][0], regions, len(self.blocks))
+                self._inset = _Inset(element, (self._parts, self._linked_chars))
+                self._parts, self._linked_chars = [], 0
+                self._enter(element, "data-content" in values)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unshown:
-            return
-        if tag in INLINE_TAGS:
-            if tag == "a":
-                self._link_depth = len(self._open) if "href" in dict(attrs) else 0
-            elif tag == "br":
-                self._parts.append(" ")
-            return
-        if tag in UNSHOWN_TAGS:
-            self._unshown = tag
+        if self._unshown or tag in UNSHOWN_TAGS:
+            if not self._unshown or (tag == self._unshown[0] and tag in _NESTING_TAGS):
+                self._unshown.append(tag)
             return
-        if self._open[-1][0].tag == "p" and tag not in _BREAKING_TAGS:
+        values = {name: value or "" for name, value in attrs}
+        inner = self._open[-1][0]
+        around = inner.parent if self._inset and inner is self._inset.element else inner
+        if tag in INLINE_TAGS or (around.tag == "p" and tag not in _BREAKING_TAGS):
+            self._start_inline(tag, values)
             return
+        if around is not inner and (around.tag == "p" or tag in _ENDED_BY.get(around.tag, ())):
+            self._close()
         self._end_block()
         if tag in VOID_TAGS:
             return
-        while (inner := self._open[-1][0].tag) == "p" or tag in _ENDED_BY.get(inner, ()):
+        while (innermost := self._open[-1][0].tag) == "p" or tag in _ENDED_BY.get(innermost, ()):
             self._close()
         parent, marked = self._open[-1]
-        regions = frozenset([_REGION_OF[tag]] if tag in _REGION_OF and tag != "body" else ())
-        values = {name: value or "" for name, value in attrs}
-        if values and tag not in ("html", "body"):
-            regions |= _regions_named(
-                " ".join(values.get(it, "") for it in ("class", "id", "role"))
-            )
-            if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
-                regions |= {"hidden"}
-            marked = marked or "data-content" in values
-        self.elements.append(
-            Element(tag, parent, regions, len(self.blocks), values.get("class", ""))
-        )
-        self._open.append((self.elements[-1], marked))
-        self._open_tags[tag] += 1
+        if tag in ("html", "body"):
+            self._enter(Element(tag, parent, frozenset(), len(self.blocks)), marked)
+            return
+        words = (_naming_words(values) if values else set()) | ({tag} & _REGION_OF.keys())
+        element = Element(tag, parent, _regions(words, values), len(self.blocks))
+        element.classes = values.get("class", "")
+        if words & TOPIC_WORDS:
+            element.names_topic = _regions(words - TOPIC_WORDS, values) <= {"main"}
+        self._enter(element, marked or "data-content" in values)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unshown:
-            self._unshown = None if tag == self._unshown else self._unshown
-        elif tag == "a":
+            if tag == self._unshown[-1]:
+                self._unshown.pop()
+            return
+        if tag == "a":
             self._link_depth = 0
+        if self._inset and self._inset.namesakes and tag == self._inset.element.tag:
+            self._inset.namesakes -= 1
         elif self._open_tags[tag] or tag == "p":
             self._end_block()
             while self._open_tags[tag] and self._close() != tag:

@@ -23,6 +23,7 @@ class _Outline:
     def __init__(self, page: Page):
         blocks = self.blocks = page.blocks
         self._plain_before = list(accumulate((block.plain_chars for block in blocks), initial=0))
+        self._chars_before = list(accumulate((len(block.text) for block in blocks), initial=0))
         self.headline = self._leading_title(page)
 
         self.ancestry: dict[Element | None, frozenset[str]] = {None: frozenset()}
@@ -30,6 +31,10 @@ class _Outline:
         for element in page.elements:
             is_box = element.tag not in _TEXT_TAGS or (element.tag == "td" and len(element) > 1)
             self.box_of[element] = element if is_box else self.box_of[element.parent]
+        self._held_directly = Counter()
+        for block in blocks:
+            self._held_directly[self.box_of[block.element]] += block.plain_chars
+        for element in page.elements:
             self.ancestry[element] = self.ancestry[element.parent] | self._own_features(element)
 
         held = Counter()
@@ -51,13 +56,22 @@ class _Outline:
             around = apart[element.parent] | element.regions - _HEADLINE_REGIONS
             apart[element] = around & {"comments"} if "main" in element.regions else around
         blocks = self.blocks
-        titles = [at for at, it in enumerate(blocks) if it.element.tag == "h1" and it.plain_chars]
+        titles = [
+            at for at, it in enumerate(blocks) if it.element.tag == "h1" and self._may_head(at)
+        ]
         merit = {
             at: (not apart[blocks[at].element], self._plain(at, end))
             for at, end in pairwise([*titles, len(blocks)])
         }
         return max(merit, key=merit.get, default=None)
 
+    def _may_head(self, at: int) -> bool:
+        """A linked heading mostly names the site, but not in the main part or above prose."""
+        block, parent = self.blocks[at], self.blocks[at].element.parent
+        is_in_main = any(it is not None and "main" in it.regions for it in (parent, parent.parent))
+        below = (it for it in self.blocks[at + 1 : at + 3] if it.element.parent is parent)
+        return bool(block.plain_chars) or is_in_main or any(it.plain_chars > 100 for it in below)
+
     def _own_title(self, title: int | None) -> int | None:
         """``title``, or if that only names the site, the lesser heading atop the fullest box."""
         first = self.fullest.first
@@ -79,11 +93,28 @@ class _Outline:
         """The element's share of the page's unlinked text."""
         return 5 * self._plain(element.first, element.end) // (self._plain_before[-1] + 1)
 
+    def _is_chapter(self, element: Element) -> bool:
+        """Whether a section, or a box under a heading, is a story's prose without inner boxes."""
+        if not len(element):
+            return False
+        is_headed = self.blocks[element.first].element.tag in ("h2", "h3", "h4")
+        in_story = "in=article" in self.ancestry[element.parent] or (
+            self.headline is not None and self.blocks[
+                self.headline
+            ].element.parent is element.parent
+        )
+        size = self._chars_before[element.end] - self._chars_before[element.first]
+        is_prose = self._held_directly[element] > 0.8 * size
+        return (is_headed or element.tag == "section") and in_story and is_prose
+
     def _own_features(self, element: Element) -> set[str]:
         # A form or a "sidebar layout" around the whole story says nothing about its parts.
         wraps_story = self.headline in element and self.fifths(element) >= 3
         regions = element.regions & {"main"} if wraps_story else element.regions
-        features = {f"region={region}" for region in regions}
+        features = set()
+        if element.names_topic and self._is_chapter(element):
+            regions, features = regions & {"main"}, {"named-chapter"}
+        features |= {f"region={region}" for region in regions}
         if regions - {"main"}:
             features.add(_ASIDE)
         if element.tag in _CONTENT_TAGS or (element.tag in _FRAME_TAGS and not wraps_story):

@@ -1,7 +1,8 @@
 """Labelled pages for a crawl that has none: its own text, set in layouts whose parts are known.
 
 A layout names its parts with HTML5 tags, with telling class names, with codes or not at all, so the
-model learns to use such hints where they exist and the shape of the text where they do not.
+model learns to use such hints where they exist and the shape of the text where they do not. Some
+names mislead, as that of a chapter called "discussion" does.
 """
 
 import random
@@ -9,7 +10,7 @@ from collections.abc import Callable
 from html import escape
 from itertools import cycle, islice
 
-from fieldlake.llm.html_blocks import REGION_WORDS
+from fieldlake.llm.html_blocks import REGION_WORDS, TOPIC_WORDS
 
 _SEMANTIC_TAGS = {
     "main": ("article", "main"),
@@ -135,6 +136,12 @@ class _Layout:
     def _footer(self) -> str:
         return self._box("footer", self._sometimes(0.5, self._links) + self._imprint())
 
+    def _interrupted(self) -> str:
+        name = self._draw.choice(REGION_WORDS["advert"].split())
+        mark = self._draw.choice((f'class="{name}"', 'style="display: none"'))
+        before, inset, after = map(self._sentences, (60, 20, 60))
+        return f"{before} <span {mark}>{inset}</span> {after}"
+
     def _passage(self) -> str:
         def marked(tag: str, inner: str) -> str:
             return f"<{tag} data-content>{inner}</{tag}>"
@@ -149,6 +156,7 @@ class _Layout:
             lambda: self._paragraph.format(self._sentences(160)): 30,
             lambda: self._paragraph.format(self._sentences(4)): 3,
             lambda: self._paragraph.format(self._sentences(60).replace(" ", " | ", 2)): 1,
+            lambda: self._paragraph.format(self._interrupted()): 2,
             lambda: marked(self._draw.choice(("h2", "h3", "h4")), self._phrase(1, 8)): 4,
             lambda: marked(self._draw.choice(("ul", "ol")), self._several(2, 5, item)): 2,
             lambda: marked("blockquote", self._loose_text(50)): 2,
@@ -169,11 +177,24 @@ class _Layout:
         lead = self._paragraph.format(self._sentences(160))
         return lead + self._several(0, self._draw.choice((2, 9)), passage)
 
+    def _chapter(self) -> str:
+        tag = self._draw.choice(("section", "section", "div"))
+        name = self._draw.choice(
+            (self._draw.choice(sorted(TOPIC_WORDS)), f"x{self._draw.randrange(99)}")
+        )
+        heading = self._sometimes(
+            1 if tag == "div" else 0.8, lambda: f"<h2 data-content>{self._phrase(1, 4)}</h2>"
+        )
+        attribute = self._draw.choice(("id", "id", "class"))
+        return f'<{tag} {attribute}="{name}">{heading}{self._running_text()}</{tag}>'
+
     def _story(self) -> str:
         def byline() -> str:
             return self._box("byline", f"{self._link()} {self._phrase(1, 3)}")
 
         title = self._phrase(2, 12) + self._sometimes(0.2, lambda: ".")
+        if self._draw.random() < 0.15:
+            title = f'<a href="/">{title}</a>'
         tag = self._draw.choice(("h1", "h1", "h1", "h2"))
         top = self._sometimes(0.8, lambda: f"<{tag} data-content>{title}</{tag}>")
         top += self._sometimes(0.2, byline)
@@ -183,6 +204,9 @@ class _Layout:
             "{top}{text}": 12,
             "{top}{boxed}": 5,
             "{top}<section>{text}</section><section>{more}</section>": 1,
+            "<article>{top}{text}{chapters}</article>": 2,
+            "<article>{top}{chapters}</article>": 1,
+            '<article>{top}{text}<div class="x1">{more}</div></article>': 1,
             '<div class="part">{top}{text}</div>{insert}<div class="part">{more}</div>': 2,
         }
         text = self._running_text()
@@ -192,6 +216,7 @@ class _Layout:
             boxed=self._box("main", text),
             more=self._running_text(),
             insert=self._insert(),
+            chapters=self._several(1, 3, self._chapter),
         )
         chance = 0.15 * self._is_named
         return body + self._some(footer=chance, comments=chance)

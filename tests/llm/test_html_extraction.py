@@ -58,6 +58,24 @@ LAYOUTS = {
     "comments under a top heading": f"""<article>{WITH_ASIDE}</article>
         <section class=comments><h1>Your views</h1>{COMMENT * 30}</section>""",
 }
+PLAIN = BODY.replace("INSERT", "")
+ARTICLES = {
+    "research": PLAIN.replace("<h2>", "<section id=research><h2>"),
+    "discussion": PLAIN.replace("<h2>", "<section id=discussion><h2>"),
+    "commentary": PLAIN.replace("</h2>", "</h2><div class=commentary>"),
+    "linked headline": PLAIN.replace("<h1>", "<h1><a href=/r>").replace("</h1>", "</a></h1>"),
+    "inline advert": PLAIN.replace(
+        "rain ", "rain <span class=advert><span>Buy</span> boots.</span>"
+    ),
+    "hidden span": PLAIN.replace("Friday", "Fri<span style='display:none'>unseen</span>day"),
+    "unclosed advert": PLAIN.replace("<h2>", "<b class=ad>Boots at half price<h2>"),
+    "nested drawings": PLAIN.replace("rain ", "rain <svg><svg></svg><text>axis</text></svg>"),
+    "discussion by readers": f"{PLAIN}<section id=discussion><h3>Discussion</h3>{COMMENT * 3}",
+}
+LAYOUTS |= {
+    name: f"<nav>{LINKS}</nav><article>{body}</article><footer>&copy; Valley Post</footer>"
+    for name, body in ARTICLES.items()
+}
 
 
 @pytest.fixture(scope="module")
