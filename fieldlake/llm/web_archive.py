@@ -167,14 +167,15 @@ class WebArchive:
 
         Of the records with one payload, however many or long, that with the largest id holds it. A
         null id is the smallest, a tie goes to the greater header, and of repeated rows one holds it
-        and the others revisit it. No rows give an empty archive. An existing one is never
-        overwritten.
+        and the others revisit it. A null payload is empty. No rows give an empty archive. An
+        existing one is never overwritten.
         """
         if Location(self._spark, f"{self._root}/headers").exists():
             raise FileExistsError(self._root)
         settings = self._root, gzip_level, file_bytes
-        sha256 = F.unhex(F.sha2("payload", 256)).alias("sha256")
-        addressed = records.select("page_id", "header", "payload", sha256)
+        payload = F.coalesce("payload", F.lit(b""))
+        sha256 = F.unhex(F.sha2(payload, 256))
+        addressed = records.select("page_id", "header", *named(payload=payload, sha256=sha256))
         record = F.struct("page_id", "header")
 
         # Grouped by their bytes too, payloads are never taken as equal on a digest's word alone.
