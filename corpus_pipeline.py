@@ -20,8 +20,8 @@ def _with_current_length(docs: DataFrame) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are not prose, and the documents that the rules reject.
 
-    Null and empty texts go. Long texts are judged whole and repeated rows alike. Other columns
-    pass through, nulls included, and no rows give none.
+    Null and empty texts go. Long texts are judged whole and repeated rows alike. ``n_chars`` is
+    measured anew, other columns pass through, nulls included, and no rows give none.
     """
     return _with_current_length(quality.clean(docs))
 
@@ -48,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return what the mix takes: a row, under the document's id, for each time it takes from it.
 
     Texts without words go, a null source is a source, and repeated rows each count. Of a text that
-    spans blocks, a last partial pass may take excerpts. Other columns pass through, and no rows
-    give none.
+    spans blocks, a last partial pass may take excerpts. ``n_chars`` is measured anew, other columns
+    pass through, and no rows give none.
     """
     return _with_current_length(mixing.Mix(docs, queries.MIX).documents())
 
