@@ -43,14 +43,17 @@ def collect_arrivals(
     inbox, ledger = run.folder("state", "inbox"), run.state("seen", _LEDGER, ["file_path"])
     seen = ledger.read()
     touched = _edited(list_files(run.spark, folder).join(seen, _STATUS, "left_anti"), seen)
-    if not touched.isEmpty() or not Location(run.spark, f"{inbox}/{table}.parquet").exists():
+    edited, noted = touched.where("is_edited"), touched.where("NOT is_edited")
+    if not edited.isEmpty() or not Location(run.spark, f"{inbox}/{table}.parquet").exists():
+        # Forgotten first, these files count as edited after a stop, even if they are edited back.
+        ledger.put(edited.select("file_path"))
         path = F.concat(F.lit(f"copies/{uuid.uuid4().hex}/"), F.sha2("file_path", 256))
-        placed = {"path": path, "content": F.lit(None).cast("binary")}
-        edited = touched.where("is_edited").withColumns(placed)
-        run.land_files(dealt_out(edited), inbox)
-        copies = stage(read_back(edited, inbox, with_text))
+        placed = edited.withColumns({"path": path, "content": F.lit(None).cast("binary")})
+        run.land_files(dealt_out(placed), inbox)
+        copies = stage(read_back(placed, inbox, with_text))
         landed = as_rows(copies.withColumn("landed_at", F.current_timestamp()))
         landed.write.parquet(f"{inbox}/{table}.parquet", "append")
-        noted = copies.unionByName(touched.where("NOT is_edited"), allowMissingColumns=True)
+        noted = noted.unionByName(copies, allowMissingColumns=True)
+    if not noted.isEmpty():
         ledger.put(noted.select(*_STATUS, "file_md5"))
     return Landing(run.spark, inbox)

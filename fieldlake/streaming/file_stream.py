@@ -1,6 +1,6 @@
 """The versions of files that are delivered again and again under the same name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.identifiers import folder_name
@@ -33,6 +33,13 @@ def _with_versions(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _lake_path() -> Column:
+    """A path with an empty or dotted segment could mean another file, so it becomes one name."""
+    path = F.col("file_path")
+    own = F.when(path.rlike(r"(?:^|/)\.{0,2}(?:/|\z)"), folder_name(path)).otherwise(path)
+    return F.concat_ws("/", folder_name("channel"), folder_name("target_name"), own)
+
+
 def _deliveries(uploads: DataFrame) -> DataFrame:
     content = F.col("file_text").cast("binary")
     described = {
@@ -74,8 +81,7 @@ def stream_file_changes(
         order = F.struct("landed_at", "file_id")
         last = stage(latest(versions, _FILE, order, F.max("version_no").alias("versions")))
         stale = last.join(stored, [*_FILE, "md5_hex"], "left_anti")
-        path = F.concat_ws("/", folder_name("channel"), folder_name("target_name"), "file_path")
-        files = arrived.join(stale, _DELIVERY, "left_semi").withColumn("path", path)
+        files = arrived.join(stale, _DELIVERY, "left_semi").withColumn("path", _lake_path())
         current = last.selectExpr(*_FILE, "md5_hex", "versions AS version_no")
         checksums.put(
             current.join(stored, current.columns, "left_anti"),
