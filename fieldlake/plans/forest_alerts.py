@@ -19,7 +19,6 @@ from fieldlake.operators.faults import flag
 from fieldlake.operators.latest import latest
 from fieldlake.operators.projection import compute_once
 from fieldlake.run import Run
-from fieldlake.sinks.warehouse import FILED_UNDER
 from fieldlake.sources.landing import Landing, Source
 from fieldlake.storage import stage
 
@@ -124,14 +123,11 @@ def _load_alerts(run: Run, start: date, today: date) -> DataFrame:
     alerts = alerts.withColumns({**pieces, "data_source": F.lit(DATA_SOURCE)})
     described = ["alert_id", "alert_type", "confidence"]
     placed = alerts.withColumnsRenamed({"longitude": "lon", "latitude": "lat"}).withColumns(
-        {
-            "row_id": F.col("alert_id"),
-            FILED_UNDER: F.col("alert_date").cast("date"),
-            **dict.fromkeys(_PERIOD_BOUNDS, F.col("alert_date")),
-        }
+        {"row_id": F.col("alert_id"), **dict.fromkeys(_PERIOD_BOUNDS, F.col("alert_date"))}
     )
     days = _days(run.landing, alerts, start, today).drop("dataset_id")
-    run.load_points(placed, [*described, *_PERIOD_BOUNDS, *pieces, "data_source"], days)
+    properties = [*described, *_PERIOD_BOUNDS, *pieces, "data_source"]
+    run.load_points(placed, properties, F.col("alert_date").cast("date"), days)
     return alerts.select(
         "dataset_id", *described, "alert_date", *pieces, "longitude", "latitude", "data_source"
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions import json_nodes
+from fieldlake.functions.dates import strict_date
 from fieldlake.functions.expressions import is_true
 from fieldlake.functions.text import empty_to_null, to_integer, url_file_name
 from fieldlake.operators.faults import accepted, flag
@@ -97,7 +98,7 @@ def species_observations_load(
     properties = [name for name in columns if name not in ("lon", "lat")]
     raw = {"dataset": F.col("table_name"), "line": json_nodes.text("record")}
     run.together(
-        lambda: run.load_points(observations, properties),
+        lambda: run.load_points(observations, properties, strict_date("observed_on")),
         lambda: run.land_lines(observations.withColumns(raw), "records"),
         lambda: quarantine_records(run, current),
         lambda: run.quarantine(_datasets(run.landing), name="datasets"),

@@ -44,7 +44,10 @@ WHERE territory_id IS NOT NULL AND alert_year IS NOT NULL AND alert_month IS NOT
 
 
 def open_warehouse(
-    spark: SparkSession, source: Source | None, destination: str | None, named_in: str | None = None
+    spark: SparkSession,
+    destination: str | None,
+    source: Source | None = None,
+    named_in: str | None = None,
 ) -> SparkSession:
     """A session in which each warehouse table, as it is now, is a view of its exact name.
 
@@ -70,7 +73,7 @@ def warehouse_query(
     spark: SparkSession, source: Source, destination: str | None = None, *, sql: str
 ) -> DataFrame:
     """Run Spark SQL in which every table goes by its name, with ``_id`` and its columns."""
-    return open_warehouse(spark, source, destination, named_in=sql).sql(sql)
+    return open_warehouse(spark, destination, source, named_in=sql).sql(sql)
 
 
 def _as_text(session: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
@@ -97,7 +100,7 @@ def alert_totals_reconcile(
     up to 18 digits count as numbers, and a row that lacks its territory, year or month is left out.
     """
     totals = f"{table}__metadata"
-    session = open_warehouse(spark, source, destination, named_in=quoted_name(totals))
+    session = open_warehouse(spark, destination, source, named_in=quoted_name(totals))
     months = session.sql(
         _RECONCILIATION,
         args={"number": r"\A[0-9]{1,18}\z"},

@@ -166,10 +166,12 @@ class Run:
             lambda: self.land_geojson(features.withColumn("dataset", F.col("table_name"))),
         )
 
-    def load_points(self, points: DataFrame, properties: list[str], *companions: DataFrame) -> None:
+    def load_points(
+        self, points: DataFrame, properties: list[str], day: Column, *companions: DataFrame
+    ) -> None:
         """Like ``load_features``, for unique rows of ``lon``, ``lat`` and fixed columns.
 
-        They are stored by the month of ``FILED_UNDER``. ``companions`` are rows of other typed
+        They are stored by the month of their ``day``. ``companions`` are rows of other typed
         tables, to be written in the same step.
         """
         features = points.withColumns(
@@ -185,7 +187,7 @@ class Run:
             F.col("geometry.type").alias(geo.TYPE_COLUMN),
             F.col("geometry.coordinates").alias(geo.COORDINATES_COLUMN),
             *properties,
-            FILED_UNDER,
+            day.alias(FILED_UNDER),
         )
         self.together(
             lambda: self.warehouse.upsert_typed(rows, *companions),

@@ -139,7 +139,7 @@ def test_sql_reaches_every_table_by_its_exact_name(main, spark, tmp_path):
     Warehouse(spark, str(destination / "warehouse")).upsert_typed(sites)
     before = files_below(destination / "warehouse")
 
-    session = open_warehouse(spark, source, str(destination))
+    session = open_warehouse(spark, str(destination), source)
     assert {table.name for table in session.catalog.listTables()} == {*stored, "sites"}
     assert spark.catalog.listTables() == []
     sql = """SELECT Name AS a, name AS b, `x.y` AS c, hectares * 2 AS d FROM Plots
