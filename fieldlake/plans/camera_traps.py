@@ -10,8 +10,9 @@ from fieldlake.functions.identifiers import own_table_name, snake_case
 from fieldlake.functions.text import empty_to_null, has_ending, stem
 from fieldlake.operators.faults import accepted, flag
 from fieldlake.operators.latest import latest_with_faults
-from fieldlake.operators.projection import compute_once, filled_cells
+from fieldlake.operators.projection import compute_once, filled_cells, union_all
 from fieldlake.run import Run
+from fieldlake.sources.bundles import UNREADABLE_CATALOG
 from fieldlake.sources.csv_files import UNREAD_FAULTS, csv_chunks, data_rows
 from fieldlake.sources.landing import Source
 from fieldlake.storage import stage
@@ -71,16 +72,20 @@ def camera_catalog_load(
 ) -> DataFrame:
     """Load the known tables of each catalog by id, with snake-case columns; return a row per cell.
 
-    If any table is not UTF-8, or two of its columns would get the same name, the whole catalog is
+    If any table cannot be read, or two of its columns would get the same name, the whole catalog is
     refused.
     """
     run = Run(spark, "camera_catalog_load", source, destination)
     uploads = run.landing.uploads("camera")
+    current = uploads.where(~F.col("file_path").rlike("(?:^|/)Backups/"))
     chunks, names = _table_chunks(uploads), F.array_compact("columns")
     unread = chunks.withColumn("fault", F.when(F.col("fault").isin(*UNREAD_FAULTS), F.col("fault")))
     judged = flag(unread, column_names_collide=F.size(F.array_distinct(names)) < F.size(names))
-    files = judged.select("upload_id", "file_id", "catalog_table", "fault").distinct()
-    refused = run.quarantine(files, name="catalogs")
+    broken = current.withColumnRenamed("text_fault", "fault").where(
+        F.col("fault") == UNREADABLE_CATALOG
+    )
+    files = union_all([judged, broken]).select("upload_id", "file_id", "catalog_table", "fault")
+    refused = run.quarantine(files.distinct(), name="catalogs")
     scanned = _table_rows(chunks.join(refused, "upload_id", "left_anti"))
     rows = stage(latest_with_faults(scanned, _ROW, "position"))
     records = accepted(rows).withColumns(
@@ -91,7 +96,7 @@ def camera_catalog_load(
     )
     run.together(
         lambda: run.warehouse.upsert(records),
-        lambda: run.land_uploads(uploads.where(~F.col("file_path").rlike("(?:^|/)Backups/"))),
+        lambda: run.land_uploads(current),
         lambda: run.quarantine(rows, "upload_id", "position.*", "cells"),
     )
     return filled_cells(accepted(rows), *_ROW).withColumnRenamed("field", "column_name")

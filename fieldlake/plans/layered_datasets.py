@@ -19,14 +19,18 @@ from fieldlake.storage import stage
 
 
 def _layer_features(files: DataFrame) -> DataFrame:
-    """The features that have a geometry, with ``place_in_layer`` and ``layer_size``."""
+    """The features that have a geometry, with ``place_in_layer`` and ``layer_size``.
+
+    A layer without any gives one row, with a ``fault`` if that is because it cannot be read.
+    """
     listed = json_nodes.objects(json_nodes.parse("file_text"), "features")
     drawn = F.filter(listed, lambda it: it["geometry"].isNotNull())
     described = {"drawn": drawn, "digest": F.xxhash64("file_id", "file_path", "file_text")}
-    layers = files.withColumns(described).withColumn("layer_size", F.size("drawn"))
+    layers = files.withColumns(described).withColumn("layer_size", F.array_size("drawn"))
     columns = feature_columns(F.col("feature"))
+    unread = F.coalesce("text_fault", F.lit("malformed"))
     layer = cells.of(**{LAYER_COLUMN: stem("file_path")})
-    return explode_numbered(layers, "drawn", "place_in_layer", "feature").select(
+    return explode_numbered(layers, "drawn", "place_in_layer", "feature", outer=True).select(
         "upload_id",
         "target_name",
         "file_id",
@@ -36,6 +40,7 @@ def _layer_features(files: DataFrame) -> DataFrame:
         columns["geometry"].alias("geometry"),
         cells.override(cells.non_null(columns["properties"]), layer).alias("properties"),
         columns["literals"].alias("literals"),
+        F.when(F.col("layer_size").isNull(), unread).alias("fault"),
     )
 
 
@@ -59,7 +64,8 @@ def layered_dataset_union(
 ) -> DataFrame:
     """Merge the layers of each upload into one numbered feature table, tagged by layer.
 
-    Features without geometry and null properties are dropped. The result has a row per cell.
+    Features without geometry and null properties are dropped, and a layer that cannot be read is
+    quarantined. The result has a row per cell.
     """
     run = Run(spark, "layered_dataset_union", source, destination)
     files = run.landing.uploads("layers")
@@ -69,13 +75,14 @@ def layered_dataset_union(
     sizes = layers.select("upload_id", "file_id", "layer_size")
     offsets = with_offset(sizes, ["upload_id"], "file_id", "layer_size").join(digests, "upload_id")
     places = stage(offsets.select("file_id", "offset", "digest"))
-    features = found.drop("digest").join(places, "file_id").withColumn(
+    features = found.drop("digest", "fault").join(places, "file_id").withColumn(
         "feature_no", (F.col("offset") + F.col("place_in_layer")).cast("int")
     )
     datasets = files.select("upload_id", "target_name").distinct()
     featureless = datasets.join(layers.select("upload_id").distinct(), "upload_id", "left_anti")
     run.together(
         lambda: run.land_documents(_collections(features), run.folder("lake", "collections")),
+        lambda: run.quarantine(found, "upload_id", "file_id"),
         lambda: run.report(featureless, "without_features"),
     )
     flat = F.explode(geo.feature_cells("geometry", "properties")).alias("field", "value")

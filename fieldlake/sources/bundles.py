@@ -1,6 +1,10 @@
 """Bundles as their apps export them, opened into the separate files that the loads expect."""
 
+import sqlite3
+import uuid
 from collections.abc import Iterator
+from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +15,11 @@ from fieldlake.operators.projection import union_all
 from fieldlake.operators.row_streams import expand_rows
 from fieldlake.sources.archives import extract_members, read_members
 from fieldlake.sources.plain_files import ARCHIVE_ENDINGS, number_files, with_upload_contents
-from fieldlake.sources.sqlite_files import tables_as_csv
+from fieldlake.sources.sqlite_files import csv_chunks_of, open_sqlite_at, table_names, table_rows
 from fieldlake.storage import stage, temporary_folder
-from fieldlake.task_io import open_file
+from fieldlake.task_io import put
+
+UNREADABLE_CATALOG = "unreadable_catalog"
 
 
 def _unzipped(uploads: DataFrame) -> DataFrame:
@@ -33,27 +39,40 @@ def _unzipped(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _catalog_tables(path: str, uri: str) -> Iterator[tuple]:
-    with open_file(uri) as file:
-        tables = tables_as_csv(file.read())
-    for number, (name, text) in enumerate(tables, 1):
-        yield number, path[: path.rfind("/") + 1] + name, text
+def _catalog_tables(folder: str, path: str, uri: str) -> Iterator[tuple]:
+    """Stream each table into a CSV file. Of a catalog that cannot be read in full, none counts."""
+    tables = []
+    with suppress(sqlite3.Error, OverflowError), open_sqlite_at(uri) as catalog:
+        for number, table in enumerate(table_names(catalog), 1):
+            name = uuid.uuid4().hex
+            if not put(folder, name, csv_chunks_of(table_rows(catalog, table))):
+                raise OSError(f"Cannot create files in {folder}")
+            tables.append((number, f"{path[: path.rfind('/') + 1]}{table}.csv", f"{folder}/{name}"))
+        yield from tables
 
 
 def unpack_bundles(uploads: DataFrame) -> DataFrame:
     """Uploads with each readable archive replaced by its members, under new file ids.
 
-    A camera-trap catalog in SQLite (``.ddb``) is followed by one CSV file per table.
+    A camera-trap catalog in SQLite (``.ddb``) is followed by one CSV file per table. If it gives
+    none, its ``text_fault`` is ``UNREADABLE_CATALOG``.
     """
     files = stage(_unzipped(uploads))
-    tables = expand_rows(
-        files.where(has_ending("file_path", "ddb") & F.col("file_uri").isNotNull()),
-        _catalog_tables,
+    is_catalog = has_ending("file_path", "ddb") & F.col("file_uri").isNotNull()
+    exported = expand_rows(
+        files.where(is_catalog).drop("file_text"),
+        partial(_catalog_tables, temporary_folder(uploads.sparkSession, "tables")),
         ["file_path", "file_uri"],
-        "table_no int, file_path string, file_text string",
-        dropped=["file_uri", "file_md5", "text_fault"],
+        "table_no int, file_path string, file_uri string",
+    )
+    tables = stage(with_upload_contents(stage(exported))).fillna(0, ["member_no"])
+    read = tables.where("table_no = 1").select("file_id", "member_no", F.lit(True).alias("is_read"))
+    unread = F.when(is_catalog & F.col("is_read").isNull(), UNREADABLE_CATALOG)
+    judged = files.fillna(0, ["member_no"]).join(read, ["file_id", "member_no"], "left")
+    judged = judged.withColumns(
+        {"text_fault": F.coalesce(unread, "text_fault"), "table_no": F.lit(0)}
     )
-    opened = union_all([files, stage(tables)]).fillna(0, ["member_no", "table_no"])
+    opened = union_all([judged, tables])
     order = ["bundle_id", "member_no", "table_no"]
     return number_files(
         opened.withColumnRenamed("file_id", "bundle_id"), *order

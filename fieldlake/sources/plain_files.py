@@ -189,7 +189,7 @@ def read_uploads(
 
 def as_binary_uploads(uploads: DataFrame) -> DataFrame:
     """The files of ``read_uploads`` as ``binary_uploads``."""
-    return uploads.drop("file_text").withColumn("file_base64", F.lit(None).cast("string"))
+    return uploads.drop("file_text", "size_bytes", "text_fault")
 
 
 def as_bucket_objects(files: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
-"""SQLite files held as bytes, opened inside a task."""
+"""SQLite files, opened inside a task."""
 
 import csv
 import io
 import sqlite3
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
+from urllib.parse import quote
+
+from fieldlake.task_io import open_file
+
+_ROWS_PER_CHUNK = 10_000
 
 
 @contextmanager
@@ -16,25 +21,28 @@ def open_sqlite(content: bytes) -> Iterator[sqlite3.Connection]:
         yield file
 
 
+def open_sqlite_at(uri: str) -> AbstractContextManager[sqlite3.Connection]:
+    """SQLite reads a mounted file where it lies, and one in any other store only from memory."""
+    if uri.startswith("file:"):
+        return closing(sqlite3.connect(f"{quote(uri, safe=':/')}?immutable=1", uri=True))
+    with open_file(uri) as file:
+        return open_sqlite(file.read())
+
+
 def table_rows(file: sqlite3.Connection, table: str) -> sqlite3.Cursor:
     """The rows as they are stored, which is by integer primary key where there is one."""
     quoted = table.replace('"', '""')
     return file.execute(f'SELECT * FROM "{quoted}" NOT INDEXED')
 
 
-def _as_csv(rows: sqlite3.Cursor) -> str:
-    text = io.StringIO()
-    writer = csv.writer(text)
-    writer.writerow(column[0] for column in rows.description)
-    writer.writerows(rows)
-    return text.getvalue()
+def table_names(file: sqlite3.Connection) -> list[str]:
+    return [name for (name,) in file.execute("SELECT name FROM sqlite_master WHERE type = 'table'")]
 
 
-def tables_as_csv(content: bytes) -> list[tuple[str, str]]:
-    """A file name and CSV text per table; none if the bytes are not a readable SQLite file."""
-    try:
-        with open_sqlite(content) as file:
-            tables = file.execute("SELECT name FROM sqlite_master WHERE type = 'table'").fetchall()
-            return [(f"{name}.csv", _as_csv(table_rows(file, name))) for (name,) in tables]
-    except sqlite3.Error:
-        return []
+def csv_chunks_of(rows: sqlite3.Cursor) -> Iterator[bytes]:
+    """The header and the rows as CSV, a few at a time."""
+    batch = [[column[0] for column in rows.description]]
+    while batch:
+        csv.writer(text := io.StringIO()).writerows(batch)
+        yield text.getvalue().encode()
+        batch = rows.fetchmany(_ROWS_PER_CHUNK)

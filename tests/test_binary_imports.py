@@ -13,6 +13,8 @@ from pyspark import TaskContext
 from fieldlake.plans.binary_imports import binary_layer_import, spreadsheet_import
 from fieldlake.run import Run
 from fieldlake.sources import archives, binary_layers, geopackages, shapefiles
+from fieldlake.sources.landing import Landing
+from fieldlake.sources.plain_files import as_binary_uploads, read_uploads
 from tests.awkward_rows import zipped
 from tests.support import land, written_rows
 
@@ -96,6 +98,12 @@ def test_spreadsheets(spark, tmp_path):
     assert dict(table.select("_id", "depth").collect()) == {"1": "0.00015", "2": None, "3": "False"}
 
 
+def test_a_workbook_is_read_from_an_ordinary_file(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(base64.b64decode(workbook(SHEET)))
+    files = as_binary_uploads(read_uploads(spark, str(tmp_path), "plots"))
+    assert spreadsheet_import(spark, Landing(spark, binary_uploads=files)).count() == 15
+
+
 def doubles(points, order="<"):
     return b"".join(struct.pack(f"{order}{len(point)}d", *point) for point in points)
 

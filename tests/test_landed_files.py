@@ -65,7 +65,10 @@ def test_fifty_thousand_features_make_one_collection(spark, tmp_path):
     layers = [
         shared | {"file_id": n, "file_path": f"{n}.geojson", "file_text": text} for n in range(5)
     ]
+    layers.append(shared | {"file_id": 5, "file_path": "5.geojson", "text_fault": "too_large"})
     layered_dataset_union(spark, land(tmp_path / "in", upload_files=layers), str(tmp_path / "out"))
+    (refused,) = written_rows(tmp_path / "out/quarantine/layered_dataset_union/rejects")
+    assert (refused["file_id"], refused["fault"]) == (5, "too_large")
     (content,) = files_below(tmp_path / "out/lake").values()
     features = json.loads(content)["features"]
     assert [it["id"] for it in features] == [str(n) for n in range(1, 50_001)]

@@ -193,10 +193,11 @@ def test_a_table_that_is_not_utf8_refuses_its_bundle_and_leaves_the_name_free(
         assert (verdict["status"], warehouse.tables().count()) == (status, stored)
 
 
-def test_a_table_that_is_not_utf8_refuses_its_catalog(main, spark, tmp_path):
+def test_a_table_that_cannot_be_read_refuses_its_catalog(main, spark, tmp_path):
     files = {"DataTable.csv": b"Id\n1\n", "Level1.csv": "Id\nSão João\n".encode("cp1252")}
-    folder = put_files(tmp_path / "in", files)
-    assert main("camera_catalog_load", "--files", folder, "--target", "ridge") == 0
-    (refused,) = written_rows(tmp_path / "out/quarantine/camera_catalog_load/catalogs")
-    assert (refused["catalog_table"], refused["fault"]) == ("level_1", "not_utf8")
+    folder = put_files(tmp_path / "in", files | {"Data.ddb": b"deliberately not SQLite" * 100})
+    assert main("camera_catalog_load", "--files", folder, "--unpack", "--target", "ridge") == 0
+    refused = written_rows(tmp_path / "out/quarantine/camera_catalog_load/catalogs")
+    faults = {row["catalog_table"]: row["fault"] for row in refused}
+    assert faults == {"level_1": "not_utf8", None: "unreadable_catalog"}
     assert Warehouse(spark, str(tmp_path / "out/warehouse")).tables().isEmpty()

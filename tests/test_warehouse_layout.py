@@ -66,7 +66,10 @@ def test_an_increment_opens_only_the_state_of_its_keys(spark, tmp_path):
 
 
 @pytest.mark.parametrize("has_base", [False, True])
-def test_merging_only_newer_layers_loses_and_revives_nothing(spark, tmp_path, has_base):
+def test_merging_only_newer_layers_loses_and_revives_nothing(
+    spark, tmp_path, monkeypatch, has_base
+):
+    monkeypatch.setattr(keyed_table, "INDEX_FROM_BYTES", 10_000)
     schema, dice = "id bigint, value string", random.Random(1)
     expected = dict.fromkeys(range(0, 300, 7), "base") if has_base else {}
     base = spark.createDataFrame(list(expected.items()), schema) if has_base else None
@@ -80,6 +83,9 @@ def test_merging_only_newer_layers_loses_and_revives_nothing(spark, tmp_path, ha
         table.put(spark.createDataFrame(list(batch.items()), schema).coalesce(1))
         expected |= batch
         assert dict(table.read().dropna().collect()) == {k: v for k, v in expected.items() if v}
+    some = table.read(spark.range(0, 300, 11)).dropna().collect()
+    assert dict(some) == {key: value for key, value in expected.items() if value and key % 11 == 0}
+    assert list(tmp_path.glob("index/*-snapshot"))
     rest_on = {file.read_text()[:8] for file in tmp_path.glob("*/*/_REPLACES")}
     assert rest_on >= {"00000001", "0" if has_base else ""}
 
