@@ -1,13 +1,18 @@
+import json
 import math
 import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import reduce
+from hashlib import sha256
 from itertools import cycle
 from statistics import mean, variance
+from struct import Struct
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from fieldlake.llm import queries
 from fieldlake.llm.mixing import Mix, Recipe, permuted
@@ -15,6 +20,7 @@ from tests.llm.corpora import plan_of, same_rows, sample_folder, sample_rows
 
 SOURCED = "doc_id long, text string, source string"
 SMALL_BLOCKS = Recipe(weights=(5, 2, 1), budget=1.5, block_words=16, shard_blocks=64)
+as_int, as_long = Struct("<i").pack, Struct("<q").pack
 
 
 def words(text):
@@ -81,6 +87,47 @@ def test_every_source_meets_its_target(mix, rows):
     check_usage(mix.usage().collect(), rows)
 
 
+def spark_hash(*encoded):
+    """Spark's ``xxhash64`` of values given as bytes, as a signed number."""
+    hashed = reduce(lambda seed, it: seed if it is None else xxh64_intdigest(it, seed), encoded, 42)
+    return hashed - (hashed >> 63 << 64)
+
+
+def shuffled_place(at, size, key):
+    for step in map(as_int, range(48)):
+        partner = (spark_hash(key, step) % 2**64 // 2 - at) % size
+        at = partner if spark_hash(key, step, as_long(max(at, partner))) < 0 else at
+    return at
+
+
+def document_key(doc_id, text, source):
+    def digest(value):
+        return sha256(value.encode()).digest()[:16]
+
+    parts = [doc_id and str(doc_id), source, digest(text).hex().upper()]
+    return digest(json.dumps(parts, ensure_ascii=False, separators=",:"))
+
+
+def test_the_words_taken_equal_drawing_the_blocks_in_a_loop(mix, rows):
+    buckets = math.isqrt(max(Counter(source for *_, source in set(rows)).values())) + 1
+    seed, length, taken = as_int(SMALL_BLOCKS.seed), SMALL_BLOCKS.block_words, Counter()
+    for source, target in reshared_targets(rows)[1].items():
+        keys = {
+            at: document_key(*row) for at, row in enumerate(rows) if row[2] == source and row[1]
+        }
+        order = sorted(keys, key=lambda at: (spark_hash(seed, keys[at]) % buckets, keys[at]))
+        owners, drawn = [at for at in order for _ in words(rows[at][1])], []
+        full = len(owners) // length
+        for epoch in range(SMALL_BLOCKS.max_passes):
+            name = None if source is None else source.encode()
+            key = as_long(spark_hash(seed, name, as_long(epoch)))
+            for block in [*(shuffled_place(nth, full, key) for nth in range(full)), full]:
+                drawn += owners[block * length : (block + 1) * length]
+        taken.update(drawn[: math.floor(target)])
+    expected = [(row[0], taken[at]) for at, row in enumerate(rows)]
+    same_rows(mix.usage().select("doc_id", "taken"), expected)
+
+
 def test_slots_are_filled_without_gaps_and_shards_vary_like_multinomial_draws(mix):
     slots = defaultdict(list)
     for piece in sorted(mix.pieces().collect(), key=lambda it: it.offset):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.llm import queries
-from fieldlake.llm.quality import assess, clean, line_fault
+from fieldlake.llm.quality import BOILERPLATE_PHRASES, NAVIGATION_PHRASES, assess, clean, line_fault
 from tests.llm.corpora import DOCS, plan_of, prose, same_rows, sample_folder, sample_rows
 
 MEASURES = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
@@ -31,6 +31,41 @@ def measures(text):
     )
 
 
+def is_prose(line):
+    def often(pattern, at_least, once_in):
+        return len(re.findall(pattern, line, re.ASCII)) >= max(at_least, len(line) / once_in)
+
+    bare = " ".join(re.findall(r"\w+", line.lower(), re.ASCII))
+    is_notice = line.lstrip().startswith("©") or any(
+        f" {it} " in f" {bare} " for it in BOILERPLATE_PHRASES
+    )
+    faults = [
+        bare in NAVIGATION_PHRASES,
+        is_notice and len(line) <= 300,
+        often(r"\s[|>»›·•/](?!\S)", 2, 30),
+        often(r" (\S+) \1 \1(?!\S)", 2, 80),
+        often(r"[#*$%&|<>]", 3, 10),
+        often(r"[!?][!?]+", 2, 30),
+    ]
+    ends = (word.rstrip("\"'”’»)]").endswith(tuple(".!?…")) for word in line.split())
+    return any(ends) and not any(faults)
+
+
+def cleaned(text):
+    lines, passed = text.split("\n"), []
+    for at, line in enumerate(lines):
+        if not line.strip() or (line not in lines[:at] and is_prose(line)):
+            passed.append(line)
+    left, whole = (sum(len(line.strip(" ")) for line in some) for some in (passed, lines))
+    return "\n".join(passed), not measures(text)[-1] and 1 - left / whole <= 0.3
+
+
+def test_the_sample_documents_are_cleaned_as_by_a_plain_loop(spark):
+    rows = sample_rows("documents", "doc_id", "text", size="sf0.01")
+    assessed = assess(spark.createDataFrame(rows, DOCS)).select("doc_id", "clean_text", "kept")
+    same_rows(assessed, [(doc_id, *cleaned(text)) for doc_id, text in rows])
+
+
 def test_each_rule(spark):
     faults = {
         "Home | News | Weather | About.": "menu",
