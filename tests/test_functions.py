@@ -241,3 +241,19 @@ def test_xml_entities_are_neither_fetched_nor_blown_up(check):
         lambda it: xml.from_xml(it, xml.text()),
         {external: "", bomb: None, "<a>1</a>": "1", None: None},
     )
+
+
+def test_colliding_tags_are_named_as_if_one_after_the_other(spark):
+    dice, stems = random.Random(3), ["aB", "a-b", "a_b", "a", "id", "x" * 61, "x" * 64]
+    endings = ["", "", "_1", "_2", "_2_2", "2"]
+    tags = [[dice.choice(stems) + dice.choice(endings) for _ in range(n % 25)] for n in range(300)]
+    named = spark.createDataFrame([(keys,) for keys in tags], "keys array<string>").select(
+        "keys", identifiers.snake_case_columns("keys", reserved=["id"])
+    )
+    for keys, names in named.collect():
+        taken = ["id"]
+        for base in (common.snake(key).replace("-", "_") for key in keys):
+            cut, wanted = (base[:61], f"{base[:61]}_1") if len(base) > 63 else (base, base)
+            offers = [wanted, *(f"{cut}_{number}" for number in range(2, 30))]
+            taken.append(next(name for name in offers if name not in taken))
+        assert names == taken[1:]
