@@ -1,4 +1,4 @@
-"""Operators that turn web pages, documents and conversations into language-model training data.
+"""Operators that turn pages, documents, conversations and embeddings into training data.
 
 Each module holds one operator over DataFrames; ``queries`` applies them to the landed tables.
 Nothing else in the library depends on this package. ``README.md`` beside this file is the guide.
