@@ -23,7 +23,7 @@ _ENTRY = """
 
 
 def _local_entries(path: str) -> Iterator[tuple]:
-    """Arrow would follow links round in circles, and hold all of a folder's entries at once."""
+    """Arrow would follow links in circles, and hold all of a folder's entries at once."""
     with os.scandir(path.encode()) as entries:
         for entry in entries:
             name = entry.name.decode(errors="replace")
