@@ -20,16 +20,27 @@ NAVIGATION_PHRASES = (
     "about us", "back to top", "click here", "contact us", "home", "log in", "menu", "next page",
     "previous page", "read more", "share this", "sign in", "sign up", "skip to content",
 )
-# Short lines that mention one of these are notices.
+# The stock phrases of legal and technical notices.
 BOILERPLATE_PHRASES = (
     "accept cookies", "all rights reserved", "cookie policy", "enable javascript", "lorem ipsum",
     "privacy policy", "subscribe to our newsletter", "terms of service", "terms of use",
     "use cookies", "uses cookies",
 )
+# Words with which a site speaks of itself or to its reader. A report about a notice lacks them.
+NOTICE_CUES = (
+    "copyright", "our", "please", "this page", "this site", "this website", "we", "you", "your",
+)
 _LONGEST_NOTICE = 300
+_NOTICE_SHARE = 0.25
+_FEWEST_LABELS = 5
+_LABEL_SHARE = 0.8
 
 # A full stop or its like, with any closing quotes and brackets, before a space or the line's end.
-_SENTENCE_END = r"""[.!?…।؟]["'”’»)\]]*+(?:\s|\z)|[。！？]"""
+_SENTENCE_END = r"""[.!?…।؟۔։]["'”’»)\]]*+(?:\s|\z)|[。！？።။។།]"""
+_FINISHED = rf"(?:{_SENTENCE_END})\s*+\z"
+# Thai and Lao have no full stop. They put spaces between clauses, so a long run is a sentence.
+_UNMARKED_SENTENCE = r"[\u0E01-\u0EFF]{20}"
+_CAPITALISED_WORD = r"(?<!\S)\p{Lu}"
 _WORD_THRICE = r" (\S++) \1 \1(?!\S)"
 _MENU_SEPARATOR = r"\s[|>»›·•/](?=\s|\z)"
 
@@ -38,6 +49,24 @@ _CLEANING = ("n_dup_lines", "clean_text", "line_faults", "lost_share")
 _VERDICT = ("base_failed", "kept")
 
 
+def _any_of(phrases: tuple[str, ...]) -> str:
+    return rf"(?i)\b(?:{'|'.join(phrases)})\b"
+
+
+def _is_notice(line: Column) -> Column:
+    """A short line that is largely stock phrases, or has one and speaks for the site."""
+    length, phrase = F.length(line), _any_of(BOILERPLATE_PHRASES)
+    largely = length - F.length(F.regexp_replace(line, phrase, "")) >= _NOTICE_SHARE * length
+    worded_so = line.rlike(phrase) & (largely | line.rlike(f"©|{_any_of(NOTICE_CUES)}"))
+    return (length <= _LONGEST_NOTICE) & (line.rlike(r"\A\s*+©") | worded_so)
+
+
+def _is_row_of_labels(line: Column) -> Column:
+    """A menu without separators: nearly all words are capitalised, and no sentence end is last."""
+    needed = F.greatest(F.lit(_FEWEST_LABELS), _LABEL_SHARE * word_count(line))
+    return ~line.rlike(_FINISHED) & (F.regexp_count(line, F.lit(_CAPITALISED_WORD)) >= needed)
+
+
 def line_fault(line: Column) -> Column:
     """The first navigation, boilerplate or punctuation rule that a line breaks, or null."""
     length = F.length(line)
@@ -51,12 +80,12 @@ def line_fault(line: Column) -> Column:
         first_true(
             menu=frequent(_MENU_SEPARATOR, at_least=2, once_in_chars=30),
             link=line.rlike(rf"(?i)\A\W*+(?:{'|'.join(NAVIGATION_PHRASES)})\W*+\z"),
-            notice=(length <= _LONGEST_NOTICE)
-            & line.rlike(rf"(?i)\A\s*+©|\b(?:{'|'.join(BOILERPLATE_PHRASES)})\b"),
+            notice=_is_notice(line),
             stutter=frequent(_WORD_THRICE, at_least=2, once_in_chars=80),
             symbols=frequent(SYMBOL, at_least=3, once_in_chars=10),
             exclamations=frequent(r"[!?]{2,}", at_least=2, once_in_chars=30),
-            no_sentence_end=~line.rlike(_SENTENCE_END),
+            no_sentence_end=~line.rlike(_SENTENCE_END) & ~line.rlike(_UNMARKED_SENTENCE),
+            labels=_is_row_of_labels(line),
         ),
     )
 

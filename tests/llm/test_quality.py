@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.llm import queries
-from fieldlake.llm.quality import BOILERPLATE_PHRASES, NAVIGATION_PHRASES, assess, clean, line_fault
+from fieldlake.llm.quality import (
+    BOILERPLATE_PHRASES,
+    NAVIGATION_PHRASES,
+    NOTICE_CUES,
+    assess,
+    clean,
+    line_fault,
+)
 from tests.llm.corpora import DOCS, plan_of, prose, same_rows, sample_folder, sample_rows
 
 MEASURES = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
@@ -36,9 +43,11 @@ def is_prose(line):
         return len(re.findall(pattern, line, re.ASCII)) >= max(at_least, len(line) / once_in)
 
     bare = " ".join(re.findall(r"\w+", line.lower(), re.ASCII))
-    is_notice = line.lstrip().startswith("©") or any(
-        f" {it} " in f" {bare} " for it in BOILERPLATE_PHRASES
-    )
+    stock = sum(len(it) * f" {bare} ".count(f" {it} ") for it in BOILERPLATE_PHRASES)
+    for_site = "©" in line or any(f" {it} " in f" {bare} " for it in NOTICE_CUES)
+    is_notice = line.lstrip().startswith("©") or stock and (for_site or 4 * stock >= len(line))
+    ends = [word.rstrip("\"'”’»)]").endswith(tuple(".!?…")) for word in line.split()]
+    capitalised = sum(word[0].isupper() for word in line.split())
     faults = [
         bare in NAVIGATION_PHRASES,
         is_notice and len(line) <= 300,
@@ -46,8 +55,8 @@ def is_prose(line):
         often(r" (\S+) \1 \1(?!\S)", 2, 80),
         often(r"[#*$%&|<>]", 3, 10),
         often(r"[!?][!?]+", 2, 30),
+        not ends[-1] and capitalised >= max(5, 0.8 * len(ends)),
     ]
-    ends = (word.rstrip("\"'”’»)]").endswith(tuple(".!?…")) for word in line.split())
     return any(ends) and not any(faults)
 
 
@@ -72,6 +81,14 @@ def test_each_rule(spark):
         "» Read more...": "link",
         "This site uses cookies.": "notice",
         "© 2020 Valley Post.": "notice",
+        "By going on to the next page of the shop you agree to the privacy policy.": "notice",
+        "Valley Post Media Holdings © 2020, registered in the town. All rights reserved.": "notice",
+        "The regulator fined the firm because its privacy policy had misled customers.": None,
+        "Home Products Offers Cart Inc. Search Help": "labels",
+        "Ana Silva Met Dr. Lee In New York.": None,
+        "ชาวบ้านช่วยกันปลูกป่าริมแม่น้ำเมื่อเช้านี้ และจะกลับมาดูแลต้นไม้ทุกสัปดาห์": None,
+        "หน้าแรก ข่าว กีฬา ติดต่อเรา": "no_sentence_end",
+        "دریا کا پانی اتر گیا۔": None,
         "We sell boats boats boats and nets nets nets here.": "stutter",
         "It went on on on and ended.": None,
         "cheap$$$ pills### now.": "symbols",
