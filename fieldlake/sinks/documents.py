@@ -11,11 +11,11 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.sinks.files import is_unsafe
-from fieldlake.sinks.lines import joined_runs
 from fieldlake.storage import Location, temporary_folder
 from fieldlake.task_io import open_file, put
 
@@ -29,6 +29,15 @@ _FRAMES = {
 }
 
 
+def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """For batches of (key, bytes): each run of one key in a batch, with its bytes end to end."""
+    for batch in batches:
+        runs, start = pc.run_end_encode(batch[0]), 0
+        for key, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            yield key, b"".join(batch[1][start:end].to_numpy(zero_copy_only=False))
+            start = end
+
+
 def _fragments(lines: DataFrame) -> DataFrame:
     """Write runs of lines, each after its separator, and tell where they are."""
     scratch = temporary_folder(lines.sparkSession, "fragments")
@@ -37,7 +46,7 @@ def _fragments(lines: DataFrame) -> DataFrame:
         name, keys, offsets = uuid.uuid4().hex, [], [0]
 
         def noted() -> Iterator[bytes]:
-            for key, run in joined_runs(batches):
+            for key, run in _joined_runs(batches):
                 keys.append(key)
                 offsets.append(offsets[-1] + len(run))
                 yield run

@@ -1,47 +1,21 @@
-"""Line-based lake files, one folder per dataset, all datasets in one write.
+"""Line-based lake files, one folder per dataset, all datasets in one write."""
 
-Spark's text writer ends every name in ``.txt``, which no map tool or spreadsheet recognises, so the
-tasks write these part files themselves.
-"""
-
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions import geo, json_nodes
 from fieldlake.functions.identifiers import folder_name
 from fieldlake.storage import Location
-from fieldlake.task_io import put
-
-
-def joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """For batches of (key, bytes): each run of one key in a batch, with its bytes end to end."""
-    for batch in batches:
-        runs, start = pc.run_end_encode(batch[0]), 0
-        for key, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            yield key, b"".join(batch[1][start:end].to_numpy(zero_copy_only=False))
-            start = end
 
 
 def write_parts(lines: DataFrame, folder: str, ending: str) -> None:
-    """Write each task's ``(dataset, line)`` rows, sorted by dataset, to a file per dataset."""
-    root = Location(lines.sparkSession, folder).uri()
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = f"part-{TaskContext.get().partitionId():05d}.{ending}"
-        for dataset, runs in groupby(joined_runs(batches), itemgetter(0)):
-            if not put(root, f"dataset={dataset}/{name}", map(itemgetter(1), runs)):
-                raise OSError(f"Cannot create files in {root}")
-        yield from ()
+    """Write each task's ``(dataset, line)`` rows, sorted by dataset, to a file per dataset.
 
-    ended = lines.select("dataset", F.concat_ws("", "line", F.lit("\n")).cast("binary"))
-    ended.mapInArrow(write, "dataset string").write.format("noop").mode("append").save()
+    The folder must be new. Spark's text writer ends every name in ``.txt``, which no map tool or
+    spreadsheet recognises, so the parts get their ``ending`` once they are committed.
+    """
+    lines.select("dataset", "line").write.partitionBy("dataset").text(folder, compression="none")
+    Location(lines.sparkSession, folder).change_endings("dataset=*/part-*.txt", ending)
 
 
 def write_lines(lines: DataFrame, folder: str, ending: str = "jsonl") -> None:

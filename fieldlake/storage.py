@@ -34,6 +34,13 @@ class Location:
         matches = self._file_system.globStatus(self._new_path(self._path, pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def change_endings(self, pattern: str, ending: str) -> None:
+        """Give another ending to the files that match ``pattern`` below this folder."""
+        for uri in self.glob(pattern):
+            renamed = f"{uri.rpartition('.')[0]}.{ending}"
+            if not self._file_system.rename(self._new_path(uri), self._new_path(renamed)):
+                raise OSError(f"Could not rename {uri}")
+
     def touch(self) -> None:
         self._file_system.create(self._path, False).close()
 

@@ -1,7 +1,11 @@
 import csv
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from fieldlake.sinks.csv_tables import read_written_csv, write_csv
 from fieldlake.sinks.files import write_files
+from fieldlake.sinks.lines import write_lines, write_parts
 
 ROWS = "dataset string, row_id string, cells map<string,string>, position bigint"
 
@@ -31,6 +35,42 @@ def test_each_csv_file_of_a_split_table_has_the_whole_header(spark, tmp_path):
     assert reread[""] == ("../small", ["_id"], [""])
 
 
+def test_the_header_and_the_order_of_rows_survive_a_constant_dataset(spark, tmp_path):
+    rows = spark.range(500).selectExpr(
+        "'plots' AS dataset", "string(id) AS row_id", "map('a', 'b') AS cells", "-id AS position"
+    )
+    write_csv(rows, str(tmp_path / "out"))
+    (file,) = tmp_path.glob("out/dataset=plots/part-*")
+    ids = [row[0] for row in csv.reader(file.read_text().splitlines())]
+    assert file.suffix == ".csv" and ids == ["_id", *map(str, reversed(range(500)))]
+
+
+def test_every_part_gets_its_ending_and_no_earlier_file_does(spark, tmp_path):
+    folder = tmp_path / "the lake.txt"
+    lines = spark.range(6).selectExpr("concat('set_', id % 2) AS dataset", "string(id) AS line")
+    write_lines(lines, str(folder), "geojsonl")
+    written = {
+        (it.parent.name, it.suffix): sorted(it.read_text().split()) for it in folder.rglob("part-*")
+    }
+    assert written == {
+        ("dataset=set_0", ".geojsonl"): ["0", "2", "4"],
+        ("dataset=set_1", ".geojsonl"): ["1", "3", "5"],
+    }
+    (note := folder / "dataset=set_0" / "part-one.txt").touch()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_lines(lines, str(folder))
+    assert note.exists()
+
+
+def test_a_failed_write_leaves_no_parts(spark, tmp_path):
+    lines = spark.range(0, 40, 1, 20).selectExpr(
+        "'plots' AS dataset", "if(id < 39, string(id), raise_error('broken row')) AS line"
+    )
+    with pytest.raises(Exception, match="broken row"):
+        write_parts(lines, str(tmp_path / "out"), "jsonl")
+    assert not list(tmp_path.glob("out/dataset=*/*"))
+
+
 def test_files_are_written_inside_their_folder_only(spark, tmp_path):
     refused = {
         "../out": "unsafe_path",
