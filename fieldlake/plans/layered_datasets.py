@@ -12,35 +12,36 @@ from fieldlake.operators.projection import explode_numbered
 from fieldlake.run import Run
 from fieldlake.sinks.documents import LINES_PER_PART
 from fieldlake.sinks.lines import feature_line
-from fieldlake.sources.geojson import feature_columns
+from fieldlake.sources.geojson import feature_columns, in_instalments
 from fieldlake.sources.geopackages import LAYER_COLUMN
 from fieldlake.sources.landing import Source
 from fieldlake.storage import stage
 
 
 def _layer_features(files: DataFrame) -> DataFrame:
-    """The features that have a geometry, with ``place_in_layer`` and ``layer_size``.
+    """The features that have a geometry, with their ``place_in_layer``.
 
-    A layer without any gives one row, with a ``fault`` if that is because it cannot be read.
+    A layer that cannot be read gives one row with a ``fault``. Only features have a place.
     """
     listed = json_nodes.objects(json_nodes.parse("file_text"), "features")
     drawn = F.filter(listed, lambda it: it["geometry"].isNotNull())
-    described = {"drawn": drawn, "digest": F.xxhash64("file_id", "file_path", "file_text")}
-    layers = files.withColumns(described).withColumn("layer_size", F.array_size("drawn"))
+    digest = F.xxhash64("file_id", "file_path", F.coalesce("file_text", "file_md5"))
+    texts = in_instalments(files.withColumn("digest", digest))
+    layers = texts.withColumn("drawn", drawn).withColumn("is_unread", F.col("drawn").isNull())
+    drawn_before = F.col("features_before") - F.col("null_geometries_before")
     columns = feature_columns(F.col("feature"))
-    unread = F.coalesce("text_fault", F.lit("malformed"))
+    unread = F.coalesce("text_fault", "fault", F.lit("malformed"))
     layer = cells.of(**{LAYER_COLUMN: stem("file_path")})
     return explode_numbered(layers, "drawn", "place_in_layer", "feature", outer=True).select(
         "upload_id",
         "target_name",
         "file_id",
-        "layer_size",
         "digest",
-        "place_in_layer",
+        (drawn_before + F.col("place_in_layer")).alias("place_in_layer"),
         columns["geometry"].alias("geometry"),
         cells.override(cells.non_null(columns["properties"]), layer).alias("properties"),
         columns["literals"].alias("literals"),
-        F.when(F.col("layer_size").isNull(), unread).alias("fault"),
+        F.when(F.col("is_unread"), unread).alias("fault"),
     )
 
 
@@ -70,12 +71,13 @@ def layered_dataset_union(
     run = Run(spark, "layered_dataset_union", source, destination)
     files = run.landing.uploads("layers")
     found = stage(_layer_features(files.where(has_ending("file_path", "geojson"))))
-    layers = found.where("place_in_layer = 1")
+    drawn = found.where("place_in_layer IS NOT NULL")
+    layers = drawn.groupBy("upload_id", "file_id", "digest").agg(F.count("*").alias("layer_size"))
     digests = layers.groupBy("upload_id").agg(F.bit_xor("digest").alias("digest"))
     sizes = layers.select("upload_id", "file_id", "layer_size")
     offsets = with_offset(sizes, ["upload_id"], "file_id", "layer_size").join(digests, "upload_id")
     places = stage(offsets.select("file_id", "offset", "digest"))
-    features = found.drop("digest", "fault").join(places, "file_id").withColumn(
+    features = drawn.drop("digest", "fault").join(places, "file_id").withColumn(
         "feature_no", (F.col("offset") + F.col("place_in_layer")).cast("int")
     )
     datasets = files.select("upload_id", "target_name").distinct()

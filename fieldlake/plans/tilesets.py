@@ -8,7 +8,7 @@ from fieldlake.functions.identifiers import is_tileset_id
 from fieldlake.operators.faults import accepted, flag
 from fieldlake.operators.projection import explode_numbered
 from fieldlake.run import Run
-from fieldlake.sources.geojson import is_collection
+from fieldlake.sources.geojson import in_instalments, is_collection
 from fieldlake.sources.landing import Source
 from fieldlake.storage import stage
 
@@ -23,8 +23,9 @@ def tileset_source_export(
     """
     run = Run(spark, "tileset_source_export", source, destination)
     root, file_id = F.col("root"), F.col("file_id")
+    texts = in_instalments(run.landing.uploads("tileset")).drop("fault")
     files = flag(
-        run.landing.uploads("tileset").withColumn("root", json_nodes.parse("file_text")),
+        texts.withColumn("root", json_nodes.parse("file_text")),
         invalid_tileset_id=~is_tileset_id("target_name"),
         malformed=root.isNull(),
     )
@@ -36,7 +37,7 @@ def tileset_source_export(
     scanned = stage(
         explode_numbered(files, documents, "line_no", "node", outer=True).select(
             "file_id",
-            "line_no",
+            (F.col("features_before") + F.col("line_no")).alias("line_no"),
             F.col("target_name").alias("dataset"),
             json_nodes.compact("node").alias("line"),
             "fault",

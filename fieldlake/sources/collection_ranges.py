@@ -1,0 +1,114 @@
+"""Feature collections of any size, cut between features into small collections.
+
+JSON cannot be entered in the middle, so one task streams a file. It parses nothing: it follows
+quotation marks and brackets, and hands on byte ranges, which other tasks fetch for themselves.
+
+The first instalment keeps all that surrounds the features. A file is therefore valid JSON exactly
+if each of its instalments is valid and has a feature.
+"""
+
+import json
+import re
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldlake.operators.row_streams import dealt_out, expand_rows
+from fieldlake.sources import pieces
+from fieldlake.task_io import LONGEST_VALUE_BYTES, chunks_of, open_file
+
+_ESCAPE = re.compile(rb"\\.", re.DOTALL)
+_OPENING, _CLOSING = b'{"type":"FeatureCollection","features":[', b"]}"
+
+
+def _is_among(data: np.ndarray, signs: bytes) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(signs)] = True
+    return table[data]
+
+
+def _outline(uri: str, chunk_bytes: int) -> Iterator[tuple[int, str, int]]:
+    """Place, sign and level of the punctuation of the root (level 1) and of its values (2)."""
+    offset, depth, quotes, escaped = 0, 0, 0, False
+    for chunk in chunks_of(open_file(uri), chunk_bytes):
+        plain = _ESCAPE.sub(b"__", b"_" + chunk[1:] if escaped else chunk)
+        data = np.frombuffer(plain, np.uint8)
+        places = np.flatnonzero(_is_among(data, b'"[]{},:'))
+        is_quote = data[places] == ord('"')
+        places = places[~is_quote & ((quotes + is_quote.cumsum()) % 2 == 0)]
+        opens, closes = _is_among(data[places], b"[{"), _is_among(data[places], b"]}")
+        levels = depth + opens.cumsum() - closes.cumsum() + closes
+        places, levels = places[levels <= 2], levels[levels <= 2]
+        yield from zip((offset + places).tolist(), data[places].tobytes().decode(), levels.tolist())
+        offset, escaped = offset + len(chunk), plain.endswith(b"\\")
+        depth, quotes = depth + opens.sum() - closes.sum(), quotes + is_quote.sum()
+
+
+def _value_between(file: pa.NativeFile, start: int, end: int) -> object:
+    try:
+        return json.loads(file.read_at(end - start, start))
+    except (ValueError, RecursionError):
+        return None
+
+
+def _ranges(piece_bytes: int, uri: str) -> Iterator[tuple]:
+    """Of a member that occurs twice the last counts, as it does for the parser."""
+    name, kind, since, marks = None, None, 0, []
+    with open_file(uri) as file:
+        size = file.size()
+        for place, sign, level in _outline(uri, piece_bytes):
+            if level == 1:
+                if name == "type":
+                    kind = _value_between(file, since, place)
+                name, since = _value_between(file, since, place) if sign == ":" else None, place + 1
+                if name == "features":
+                    marks = []
+            elif name == "features" and sign != ":":
+                if sign != "," or not marks or place - marks[-1][0] >= piece_bytes:
+                    marks.append((place, sign))
+
+    signs = "".join(sign for _, sign in marks)
+    if signs.startswith("[") and not re.fullmatch(r"\[,*\]", signs):
+        # The list of features is never closed, so the file need not be fetched to be refused.
+        yield 0, 0, size
+    elif kind != "FeatureCollection" or not signs.startswith("["):
+        yield 0, size, size
+    else:
+        ends = [place for place, _ in marks[1:]]
+        for before, end in zip([-1, *ends], ends):
+            yield before + 1, end, ends[-1]
+
+
+def _instalment(uri: str, start: int, end: int, tail: int) -> Iterator[tuple]:
+    with open_file(uri) as file:
+        rest = 0 if start else file.size() - tail
+        if end - start + rest > LONGEST_VALUE_BYTES:
+            yield None, "too_large"
+        elif start:
+            yield _OPENING + file.read_at(end - start, start) + _CLOSING, None
+        else:
+            yield file.read_at(end, 0) + file.read_at(rest, tail), None
+
+
+def cut_collections(files: DataFrame) -> DataFrame:
+    """A row for each run of features in a ``file_uri``, from ``start`` to ``end``.
+
+    A file's first row starts at 0, and ``tail`` is where its features end. A file that is no
+    feature collection stays in one piece.
+    """
+    cut = partial(_ranges, pieces.PIECE_BYTES)
+    return expand_rows(dealt_out(files), cut, ["file_uri"], "start bigint, end bigint, tail bigint")
+
+
+def with_instalment(ranges: DataFrame) -> DataFrame:
+    """Add each range as the ``file_text`` of a collection of its own.
+
+    The text is null if it is not UTF-8, or, with the ``fault`` ``too_large``, if no value holds it.
+    """
+    place, added = ["file_uri", "start", "end", "tail"], "file_text binary, fault string"
+    fetched = expand_rows(dealt_out(ranges), _instalment, place, added)
+    return fetched.withColumn("file_text", F.try_validate_utf8(F.col("file_text").cast("string")))

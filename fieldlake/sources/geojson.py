@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions import geo, json_nodes
-from fieldlake.functions.expressions import first_true, is_true
-from fieldlake.operators.faults import flag
-from fieldlake.operators.projection import compute_once, explode_numbered
-from fieldlake.sources.pieces import read_lines
+from fieldlake.functions.expressions import first_true, is_true, named
+from fieldlake.operators.faults import accepted, flag, rejected
+from fieldlake.operators.projection import compute_once, explode_numbered, union_all
+from fieldlake.sources.collection_ranges import cut_collections, with_instalment
+from fieldlake.sources.pieces import file_windows, held_and_stored, read_lines
+from fieldlake.storage import stage
+
+# What is counted in a collection, and the name of that count over a file's earlier instalments.
+_COUNTS = {"features": "features_before", "null_geometries": "null_geometries_before"}
 
 
 def _feature_fault(feature: Column) -> Column:
@@ -25,7 +30,7 @@ def is_collection(type_node: Column) -> Column:
     return json_nodes.is_text(type_node, "FeatureCollection")
 
 
-def check_geojson(files: DataFrame) -> DataFrame:
+def _check_texts(files: DataFrame) -> DataFrame:
     """One row per file with its first ``fault``, if any, and its ``features`` as maps of nodes.
 
     ``feature_index`` is the place of the first faulty feature, from 0.
@@ -61,13 +66,70 @@ def feature_columns(feature: Column) -> dict[str, Column]:
     }
 
 
+def _summaries(texts: DataFrame) -> DataFrame:
+    shapeless = F.filter("features", lambda feature: feature["geometry"].isNull())
+    sizes = (F.array_size(features).cast("bigint") for features in ("features", shapeless))
+    return _check_texts(texts).withColumns(dict(zip(_COUNTS, sizes)))
+
+
+def _judged_ranges(stored: DataFrame) -> DataFrame:
+    """The ranges of files with their counts, each with the first ``fault`` of its whole file."""
+    (whole_file, in_file), fault = file_windows(), F.col("fault")
+    before = {name: F.sum(own).over(in_file) - F.col(own) for own, name in _COUNTS.items()}
+    stray_comma = (fault == "no_features") & (F.count("*").over(whole_file) > 1)
+    ranges = _summaries(with_instalment(cut_collections(stored))).withColumns(
+        before | {"fault": F.when(stray_comma, "malformed").otherwise(fault)}
+    )
+    index = F.col("features_before") + F.col("feature_index")
+    ranked = F.struct(fault != "malformed", "start", *named(fault=fault, index=index))
+    first = F.min(F.when(fault.isNotNull(), ranked)).over(whole_file)
+    return stage(ranges.withColumns({"fault": first["fault"], "feature_index": first["index"]}))
+
+
+def validate_geojson(files: DataFrame) -> DataFrame:
+    """Per ``file_id`` its first ``fault``, or its number of ``features`` and ``null_geometries``.
+
+    ``feature_index`` is the place of the first faulty feature, from 0.
+    """
+    held, stored = held_and_stored(files)
+    parts = [_summaries(held)]
+    if stored is not None:
+        totals = {name: F.sum(name).over(file_windows()[0]) for name in _COUNTS}
+        parts.append(_judged_ranges(stored).withColumns(totals).where("start = 0"))
+    counts = (F.when(F.col("fault").isNull(), F.col(name)).alias(name) for name in _COUNTS)
+    return union_all(parts).select("file_id", "fault", "feature_index", *counts)
+
+
+def in_instalments(files: DataFrame, strict: bool = False) -> DataFrame:
+    """Files as rows of ``file_text``; a collection that has only a ``file_uri`` may give many.
+
+    ``features_before`` and ``null_geometries_before`` count what the file's earlier rows hold. If
+    such a file cannot be parsed, or with ``strict`` has any fault, it gives just one row, which has
+    that ``fault`` and no text.
+    """
+    held, stored = held_and_stored(files)
+    first = dict.fromkeys(_COUNTS.values(), F.lit(0)) | {"fault": F.lit(None).cast("string")}
+    whole = held.withColumns(first)
+    if stored is None:
+        return whole
+    refuses = F.lit(strict) | F.col("fault").isin("malformed", "too_large")
+    ranges = _judged_ranges(stored).withColumn("fault", F.when(refuses, F.col("fault")))
+    cut = union_all([with_instalment(accepted(ranges)), rejected(ranges).where("start = 0")])
+    return whole.unionByName(cut.select(*whole.columns))
+
+
 def read_geojson(files: DataFrame) -> DataFrame:
     """One row per feature, numbered by ``feature_no``. A faulty feature refuses its whole file.
 
     ``id_json`` and ``properties_json`` are those members as the file has them.
     """
     usable = F.when(F.col("fault").isNull(), F.col("features"))
-    features = explode_numbered(check_geojson(files), usable, "feature_no", "feature", outer=True)
+    checked = _check_texts(in_instalments(files, strict=True))
+    features = (
+        explode_numbered(checked, usable, "feature_no", "feature", outer=True)
+        .withColumn("feature_no", F.col("features_before") + F.col("feature_no"))
+        .drop("feature_index", *_COUNTS.values())
+    )
     feature = F.col("feature")
     as_written = {
         f"{name}_json": json_nodes.compact(feature[name]) for name in ("id", "properties")

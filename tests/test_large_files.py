@@ -10,13 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.plans.downloads import warehouse_download, warehouse_restore
+from fieldlake.plans.file_loads import geojson_load
+from fieldlake.plans.layered_datasets import layered_dataset_union
+from fieldlake.plans.tilesets import tileset_source_export
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources import pieces, xml_documents
 from fieldlake.sources.csv_files import read_csv, read_sniffed_csv
+from fieldlake.sources.geojson import in_instalments, read_geojson, validate_geojson
 from fieldlake.sources.gpx import read_gpx
 from fieldlake.sources.kml import read_kml
+from fieldlake.sources.landing import Landing
 from fieldlake.sources.patrols import read_patrols
-from tests.awkward_rows import feature
+from fieldlake.sources.plain_files import read_uploads
+from tests.awkward_rows import collection, feature
 from tests.models.common import uploads
 from tests.support import land, put_files, versions, written_rows
 
@@ -98,6 +104,53 @@ def test_xml_gives_the_same_features_in_instalments(
     assert stored == held and len(held) > 50
 
 
+def test_any_collection_is_judged_and_read_alike_in_instalments(both_ways, tables, monkeypatch):
+    good = feature(r'"note": "é ] , \" \\", "features": [1.50, {"type": "x"}]')
+    shapeless, dice = feature('"n": 1', "null"), random.Random(3)
+    sound = collection(good, shapeless, good)
+    # All but the first few are broken on purpose.
+    texts = [
+        "\ufeff" + sound,
+        f'{{"features": [1, 2], "f\\u0065atures": [{good}, {good}], "type": "FeatureCollection"}}',
+        f'{{"type": "FeatureCollection", "features": [{good}, {good}], "bbox": [1, 2, 3, 4]}}',
+        f'{{"type": "FeatureCollection", "features": [{good}, {good}], "features": null}}',
+        f'{{"type": "FeatureCollection", "features": [{good}, {good}], "type": "Other"}}',
+        f'{{"type": "FeatureCollection", "features": [{good}] 5 [{good}]}}',
+        collection(good, good, "7", "{}"),
+        collection("7", good, "{]"),
+        collection(good, " " * 20),
+        collection(" " * 20, good),
+        collection(),
+        sound + sound,
+        sound[:-30],
+        "",
+    ]
+    for at in dice.choices(range(len(sound)), k=300):
+        texts.append(sound[:at] + dice.choice(["", *'"\\[]{},: ']) + sound[at + 1 :])
+    texts += [it["file_text"] or "" for it in uploads(tables, None, ".geojson")]
+    held, stored = both_ways(texts)
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 13)
+    verdicts = rows_of(validate_geojson(held))
+    assert rows_of(validate_geojson(stored)) == verdicts
+    assert [row.features for row in verdicts[:4]] == [3, 2, 2, None]
+    assert rows_of(read_geojson(stored), "feature_no") == rows_of(read_geojson(held), "feature_no")
+    assert in_instalments(stored.where("file_id = 0")).count() == 3
+
+
+@pytest.mark.parametrize("read", [geojson_load, layered_dataset_union, tileset_source_export])
+def test_jobs_give_the_same_for_collections_that_are_never_held(spark, tmp_path, monkeypatch, read):
+    features = [feature(f'"n": {at}', *["null"] * (at % 9 < 5)) for at in range(40)]
+    text = collection(*features).encode()
+    files = {"a.geojson": text, "b.geojson": text, "cut_short.geojson": text[:-40]}
+    folder = str(put_files(tmp_path / "in", files))
+    held = read_uploads(spark, folder, "plots")
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 150)
+    stored = read_uploads(spark, folder, "plots")
+    assert stored.where("file_text IS NOT NULL").isEmpty()
+    whole, cut = (read(spark, Landing(spark, upload_files=it)).collect() for it in (held, stored))
+    assert sorted(cut) == sorted(whole) and len(whole) >= 80
+
+
 def test_the_importer_reads_long_files_without_holding_their_text(
     main, spark, tmp_path, monkeypatch
 ):
@@ -106,13 +159,14 @@ def test_the_importer_reads_long_files_without_holding_their_text(
     files = {
         "a.csv": ("_id;n\n" + "".join(f'r{at};"{at}\n"\n' for at in range(500))).encode(),
         "b.xml": f'<patrol xmlns="x/patrol"><legs><days>{patrol}</days></legs></patrol>'.encode(),
+        "d.geojson": collection(*(feature(f'"n": {at}') for at in range(200))).encode(),
         "c.csv": "site\nSão João\n".encode("cp1252") * 100,
     }
     monkeypatch.setattr(pieces, "PIECE_BYTES", 1000)
     assert main(
         "dataset_import", "--files", put_files(tmp_path / "in", files), "--target", "t"
     ) == 0
-    assert Warehouse(spark, str(tmp_path / "out/warehouse")).tables().collect() == [("t", 800)]
+    assert Warehouse(spark, str(tmp_path / "out/warehouse")).tables().collect() == [("t", 1000)]
     (refused,) = written_rows(tmp_path / "out/quarantine/dataset_import/rejects")
     assert refused["fault"] == "not_utf8"
     (copy,) = tmp_path.glob("out/lake/**/b_parsed.geojson")
