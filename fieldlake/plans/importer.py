@@ -26,7 +26,7 @@ from fieldlake.plans.upload_copies import copy_lines, feature_copies, table_copi
 from fieldlake.run import Run
 from fieldlake.sources.archives import read_members
 from fieldlake.sources.csv_files import read_sniffed_csv
-from fieldlake.sources.formats import UNREADABLE_FORMATS, file_format, output_format
+from fieldlake.sources.formats import UNREADABLE_FORMATS, output_format, with_file_format
 from fieldlake.sources.gpx import read_gpx
 from fieldlake.sources.json_files import read_json_records
 from fieldlake.sources.kml import read_kml
@@ -124,8 +124,7 @@ def _detect(uploads: DataFrame) -> DataFrame:
     members = read_members(files.where(is_archive), choose=lambda paths: {0})
     firsts = members.where("coalesce(member_no, 1) = 1").withColumns(inner)
     opened = files.where(~is_archive).union(firsts.select(*files.columns))
-    detected = file_format("file_path", "file_text", "file_uri")
-    return with_targets(opened).withColumn("file_format", detected)
+    return with_targets(with_file_format(opened))
 
 
 def read_importer_uploads(

@@ -14,9 +14,9 @@ from fieldlake.plans.form_sources import (
     apply_form_sources,
     with_source_tags,
 )
-from fieldlake.plans.upload_scans import plain_json_files
 from fieldlake.run import Run
 from fieldlake.sources.csv_files import read_sniffed_csv
+from fieldlake.sources.formats import plain_json_files
 from fieldlake.sources.json_files import read_json_records
 from fieldlake.sources.landing import Source
 from fieldlake.storage import stage

@@ -4,14 +4,18 @@ from xml.etree.ElementTree import Element
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions import json_nodes
 from fieldlake.functions import xml_paths as xml
-from fieldlake.functions.expressions import ColumnOrName, as_column, let
-from fieldlake.functions.text import ending
+from fieldlake.functions.expressions import ColumnOrName, let
+from fieldlake.functions.text import ending, has_ending
+from fieldlake.operators.projection import compute_once
 from fieldlake.sources.geojson import is_collection
+from fieldlake.sources.json_ranges import cut_documents, with_instalment
+from fieldlake.sources.pieces import held_and_stored
+from fieldlake.storage import stage
 from fieldlake.task_io import chunks_of, open_file
 
 TABULAR_FORMATS = ("csv", "json")
@@ -27,16 +31,41 @@ def _is_session(first: Column) -> Column:
     return has_keys & json_nodes.is_array(first["records"]) & json_nodes.is_object(first["db"])
 
 
-def json_format(text: ColumnOrName) -> Column:
-    """``geojson`` for a feature collection, ``cybertracker`` for a session backup, or ``json``."""
+def _format_of(root: Column) -> Column:
+    first = json_nodes.members(F.get(json_nodes.elements(root), 0))
+    collection = json_nodes.is_object(root) & is_collection(json_nodes.member(root, "type"))
+    backup = json_nodes.is_array(root) & let(first, _is_session)
+    return F.when(collection, "geojson").when(backup, "cybertracker").otherwise("json")
 
-    def classify(root: Column) -> Column:
-        first = json_nodes.members(F.get(json_nodes.elements(root), 0))
-        collection = json_nodes.is_object(root) & is_collection(json_nodes.member(root, "type"))
-        backup = json_nodes.is_array(root) & let(first, _is_session)
-        return F.when(collection, "geojson").when(backup, "cybertracker").otherwise("json")
 
-    return let(json_nodes.parse(text), classify)
+def _json_format(text: ColumnOrName) -> Column:
+    return let(json_nodes.parse(text), _format_of)
+
+
+def _stored_json_formats(stored: DataFrame) -> DataFrame:
+    """The first instalment tells, unless any instalment shows that the file is malformed."""
+    instalments = with_instalment(cut_documents(stored.select("file_id", "file_uri")))
+    parsed = compute_once(instalments, root=json_nodes.parse("file_text"))
+    told = F.max(F.when(F.col("start") == 0, _format_of(F.col("root"))))
+    found = F.when(F.bool_and(F.col("root").isNotNull()), told).otherwise("json")
+    return stage(parsed.groupBy("file_id").agg(found.alias("stored_format")))
+
+
+def _with_format(files: DataFrame, from_text: Column) -> DataFrame:
+    _, stored = held_and_stored(files.where(has_ending("file_path", "json")))
+    if stored is None:
+        return files.withColumn("file_format", from_text)
+    return (
+        files.join(_stored_json_formats(stored), "file_id", "left")
+        .withColumn("file_format", F.coalesce("stored_format", from_text))
+        .drop("stored_format")
+    )
+
+
+def plain_json_files(uploads: DataFrame) -> DataFrame:
+    """The ``.json`` uploads that are neither feature collections nor session backups."""
+    classified = _with_format(uploads, _json_format("file_text"))
+    return classified.where("file_format = 'json'").drop("file_format")
 
 
 def _has_patrol_elements(text: str | None, uri: str | None) -> bool:
@@ -57,17 +86,21 @@ def _are_patrols(texts: pa.Array, uris: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def file_format(path: ColumnOrName, text: ColumnOrName, uri: ColumnOrName) -> Column:
-    """One of csv, json, geojson, gpx, kml, smart, cybertracker, xml and unsupported."""
-    kind = ending(path)
-    contents = (F.when(kind == "xml", as_column(content)) for content in (text, uri))
+def with_file_format(files: DataFrame) -> DataFrame:
+    """Add the ``file_format``, from ``file_path`` and from ``file_text`` or else ``file_uri``.
+
+    It is one of csv, json, geojson, gpx, kml, smart, cybertracker, xml and unsupported.
+    """
+    kind = ending("file_path")
+    contents = (F.when(kind == "xml", F.col(content)) for content in ("file_text", "file_uri"))
     is_patrol = F.arrow_udf(_are_patrols, "boolean")(*contents)
-    return (
+    found = (
         F.when(kind.isin("csv", "geojson", "gpx", "kml"), kind)
-        .when(kind == "json", json_format(text))
+        .when(kind == "json", _json_format("file_text"))
         .when(kind == "xml", F.when(is_patrol, "smart").otherwise("xml"))
         .otherwise("unsupported")
     )
+    return _with_format(files, found)
 
 
 def output_format(detected: Column) -> Column:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions import geo, json_nodes
 from fieldlake.functions.expressions import first_true, is_true, named
-from fieldlake.operators.faults import accepted, flag, rejected
+from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import compute_once, explode_numbered, union_all
-from fieldlake.sources.collection_ranges import cut_collections, with_instalment
+from fieldlake.sources.json_ranges import cut_documents, fetch_judged, with_instalment
 from fieldlake.sources.pieces import file_windows, held_and_stored, read_lines
 from fieldlake.storage import stage
 
@@ -76,10 +76,7 @@ def _judged_ranges(stored: DataFrame) -> DataFrame:
     """The ranges of files with their counts, each with the first ``fault`` of its whole file."""
     (whole_file, in_file), fault = file_windows(), F.col("fault")
     before = {name: F.sum(own).over(in_file) - F.col(own) for own, name in _COUNTS.items()}
-    stray_comma = (fault == "no_features") & (F.count("*").over(whole_file) > 1)
-    ranges = _summaries(with_instalment(cut_collections(stored))).withColumns(
-        before | {"fault": F.when(stray_comma, "malformed").otherwise(fault)}
-    )
+    ranges = _summaries(with_instalment(cut_documents(stored))).withColumns(before)
     index = F.col("features_before") + F.col("feature_index")
     ranked = F.struct(fault != "malformed", "start", *named(fault=fault, index=index))
     first = F.min(F.when(fault.isNotNull(), ranked)).over(whole_file)
@@ -114,8 +111,7 @@ def in_instalments(files: DataFrame, strict: bool = False) -> DataFrame:
         return whole
     refuses = F.lit(strict) | F.col("fault").isin("malformed", "too_large")
     ranges = _judged_ranges(stored).withColumn("fault", F.when(refuses, F.col("fault")))
-    cut = union_all([with_instalment(accepted(ranges)), rejected(ranges).where("start = 0")])
-    return whole.unionByName(cut.select(*whole.columns))
+    return whole.unionByName(fetch_judged(ranges).select(*whole.columns))
 
 
 def read_geojson(files: DataFrame) -> DataFrame:

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions import cells, json_nodes
 from fieldlake.functions.text import strip
-from fieldlake.operators.faults import flag
-from fieldlake.operators.projection import explode_numbered
+from fieldlake.operators.faults import accepted, flag
+from fieldlake.operators.projection import explode_numbered, union_all
+from fieldlake.sources.json_ranges import fetch_judged, judge_ranges
+from fieldlake.sources.pieces import held_and_stored
 
+_FAULTS = ("malformed", "not_an_array", "no_data_rows", "not_records")
 
-def read_json_records(files: DataFrame) -> DataFrame:
-    """``header`` (all keys of the file, sorted), ``row_no`` and ``values`` for every record.
 
-    Strings are trimmed, a JSON null is null, and a key that the record lacks is empty text.
-    """
+def _parse(texts: DataFrame) -> DataFrame:
+    """Turn each ``file_text`` into its ``fault``, or else its ``records`` as maps of nodes."""
     parsed = flag(
-        files.withColumn("root", json_nodes.parse("file_text")).withColumn(
+        texts.withColumn("root", json_nodes.parse("file_text")).withColumn(
             "records", json_nodes.objects("root")
         ),
         malformed=F.col("root").isNull(),
@@ -24,8 +25,46 @@ def read_json_records(files: DataFrame) -> DataFrame:
         not_records=F.exists("records", lambda it: it.isNull() | (F.size(it) == 0)),
     )
     usable = F.when(F.col("fault").isNull(), F.col("records"))
-    keys = F.flatten(F.transform(usable, lambda it: F.map_keys(it)))
-    headed = parsed.withColumn("header", F.sort_array(F.array_distinct(keys)))
+    return parsed.withColumn("records", usable).drop("file_text", "root")
+
+
+def _sorted_keys() -> Column:
+    keys = F.flatten(F.transform("records", lambda it: F.map_keys(it)))
+    return F.sort_array(F.array_distinct(keys))
+
+
+def _summarize(texts: DataFrame) -> DataFrame:
+    found = {"items": F.array_size("records"), "keys": _sorted_keys()}
+    return _parse(texts).withColumns(found).drop("records")
+
+
+def _in_instalments(files: DataFrame) -> DataFrame:
+    """A key may first occur in a file's last record, so the ``header`` takes a pass of its own."""
+    held, stored = held_and_stored(files)
+    alone = {"items_before": F.lit(0), "header": F.lit(None).cast("array<string>")}
+    whole = held.withColumns(alone)
+    if stored is None:
+        return whole
+    ranges = judge_ranges(stored, _summarize, _FAULTS)
+    headers = (
+        accepted(ranges)
+        .select("file_id", F.explode("keys").alias("key"))
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_set("key")).alias("header"))
+    )
+    cut = fetch_judged(ranges.drop("keys").join(headers, "file_id", "left"))
+    return union_all([whole, cut.select(*whole.columns, "fault")])
+
+
+def read_json_records(files: DataFrame) -> DataFrame:
+    """``header`` (all keys of the file, sorted), ``row_no`` and ``values`` for every record.
+
+    Strings are trimmed, a JSON null is null, and a key that the record lacks is empty text. A file
+    that has only a ``file_uri`` may be of any size, and is parsed by many tasks.
+    """
+    headed = _parse(_in_instalments(files)).withColumn(
+        "header", F.coalesce("header", _sorted_keys())
+    )
 
     # Every node has a first character, so the empty text can stand for a JSON null.
     present = F.transform_values("record", lambda _, node: F.coalesce(node, F.lit("")))
@@ -34,7 +73,8 @@ def read_json_records(files: DataFrame) -> DataFrame:
         return F.when(node.isNull(), "").when(node != "", strip(json_nodes.text(node)))
 
     return (
-        explode_numbered(headed, usable, "row_no", "record", outer=True)
+        explode_numbered(headed, "records", "row_no", "record", outer=True)
+        .withColumn("row_no", F.col("items_before") + F.col("row_no"))
         .withColumn("values", F.transform(cells.values_at(present, "header"), value))
-        .drop("file_text", "root", "records", "record")
+        .drop("items_before", "records", "record")
     )

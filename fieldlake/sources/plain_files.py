@@ -33,7 +33,7 @@ from fieldlake.task_io import (
 ARCHIVE_ENDINGS = ("zip", "kmz")
 # Files with these endings are read from their URI in pieces, so a long one needs no ``file_text``.
 LINE_ENDINGS = ("geojsonl", "geojsons", "jsonl", "ld", "ndjson")
-_PIECEWISE_ENDINGS = ("csv", "geojson", "gpx", "kml", "xml", *LINE_ENDINGS)
+_PIECEWISE_ENDINGS = ("csv", "geojson", "gpx", "json", "kml", "xml", *LINE_ENDINGS)
 
 
 def decoded_bytes(path: str) -> Column:

@@ -12,16 +12,22 @@ from pyspark.sql import functions as F
 from fieldlake.plans.downloads import warehouse_download, warehouse_restore
 from fieldlake.plans.file_loads import geojson_load
 from fieldlake.plans.layered_datasets import layered_dataset_union
+from fieldlake.plans.sessions import session_backup_load
+from fieldlake.plans.tabular_uploads import tabular_points
 from fieldlake.plans.tilesets import tileset_source_export
+from fieldlake.plans.upload_scans import json_records_scan
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources import pieces, xml_documents
 from fieldlake.sources.csv_files import read_csv, read_sniffed_csv
+from fieldlake.sources.formats import with_file_format
 from fieldlake.sources.geojson import in_instalments, read_geojson, validate_geojson
 from fieldlake.sources.gpx import read_gpx
+from fieldlake.sources.json_files import read_json_records
 from fieldlake.sources.kml import read_kml
 from fieldlake.sources.landing import Landing
 from fieldlake.sources.patrols import read_patrols
 from fieldlake.sources.plain_files import read_uploads
+from fieldlake.sources.sessions import read_sessions
 from tests.awkward_rows import collection, feature
 from tests.models.common import uploads
 from tests.support import land, put_files, versions, written_rows
@@ -151,6 +157,63 @@ def test_jobs_give_the_same_for_collections_that_are_never_held(spark, tmp_path,
     assert sorted(cut) == sorted(whole) and len(whole) >= 80
 
 
+def session(number):
+    values = {"location": {"x": number, "y": 1.5}, "note": 'é ] , " \\'}
+    envelope = {"sessionId": 1, "schemaHash": "h", "deviceId": "d", "db": {"uid": f"s{number}"}}
+    return envelope | {"records": [{"fieldValues": values}]}
+
+
+def test_any_array_is_classified_and_read_alike_in_instalments(both_ways, tables, monkeypatch):
+    table = r'[{"b": 1.50, "a": " é ] , \" \\"}, {"a": [1, {"x": 2}], "b": null}, {"late": true}]'
+    backup, dice = json.dumps([session(at) for at in range(3)]), random.Random(4)
+    texts = ["\ufeff" + table, backup, collection(feature(), feature())]
+    # The rest are broken on purpose, or no tables.
+    texts += ["", "7", '"a,b"', "null", "[]", "{}", '{"a": [1]}', "a,b\n1,2", "][", table * 2]
+    texts += [table[:-1] + end for end in ("", "}", ", ]", ", 7]", ", {}]", ", 7, {]]", "] 5")]
+    texts += [f"[{' ' * 20},{table[1:]}", f"{table[:-1]},{' ' * 20},{table[1:]}", backup[:-9]]
+    for sound in (table, backup):
+        for at in dice.choices(range(len(sound)), k=150):
+            texts.append(sound[:at] + dice.choice(["", *'"\\[]{},: ']) + sound[at + 1 :])
+    texts += [it["file_text"] or "" for it in uploads(tables, None, ".json")]
+    held, stored = (it.withColumn("file_path", F.lit("a.json")) for it in both_ways(texts))
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 13)
+
+    formats = rows_of(with_file_format(stored).drop("file_text"))
+    assert [row.file_format for row in formats[:3]] == ["json", "cybertracker", "geojson"]
+    assert formats == rows_of(with_file_format(held).drop("file_text"))
+    records = rows_of(read_json_records(stored), "row_no")
+    assert (records[0].header, records[2]["values"]) == (["a", "b", "late"], ["", "", "true"])
+    assert records == rows_of(read_json_records(held), "row_no")
+    assert len({row.fault for row in records}) == 5
+    sessions = rows_of(read_sessions(stored), "session_no")
+    assert [row.row_id for row in sessions if row.file_id == 1] == ["s0", "s1", "s2"]
+    assert sessions == rows_of(read_sessions(held), "session_no")
+
+
+def test_many_tasks_read_one_array(both_ways, monkeypatch):
+    _, stored = both_ways([json.dumps([{"n": at} for at in range(20_000)])])
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 5_000)
+    found = rows_of(read_json_records(stored).withColumn("task", F.spark_partition_id()), "row_no")
+    assert [(row.row_no, *row["values"]) for row in found] == [
+        (at + 1, str(at)) for at in range(20_000)
+    ]
+    assert len({row.task for row in found}) == stored.sparkSession.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("read", [json_records_scan, tabular_points, session_backup_load])
+def test_jobs_give_the_same_for_arrays_that_are_never_held(spark, tmp_path, monkeypatch, read):
+    table = json.dumps([{"x": at, "y": 1, f"k{at // 9}": "v"} for at in range(40)]).encode()
+    backup = json.dumps([session(at) for at in range(40)]).encode()
+    files = {"a.json": table, "b.JSON": backup, "cut_short.json": backup[:-40], "c.jpg": b"\xff]"}
+    folder, place = str(put_files(tmp_path / "in", files)), {"lon_column": "x", "lat_column": "y"}
+    held = read_uploads(spark, folder, "plots", **place)
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 150)
+    stored = read_uploads(spark, folder, "plots", **place)
+    assert stored.where("file_text IS NOT NULL").isEmpty()
+    whole, cut = (read(spark, Landing(spark, upload_files=it)).collect() for it in (held, stored))
+    assert sorted(cut) == sorted(whole) and len(whole) >= 40
+
+
 def test_the_importer_reads_long_files_without_holding_their_text(
     main, spark, tmp_path, monkeypatch
 ):
@@ -160,13 +223,15 @@ def test_the_importer_reads_long_files_without_holding_their_text(
         "a.csv": ("_id;n\n" + "".join(f'r{at};"{at}\n"\n' for at in range(500))).encode(),
         "b.xml": f'<patrol xmlns="x/patrol"><legs><days>{patrol}</days></legs></patrol>'.encode(),
         "d.geojson": collection(*(feature(f'"n": {at}') for at in range(200))).encode(),
+        "e.json": json.dumps([{"_id": f"j{at}", "n": at} for at in range(150)]).encode(),
+        "f.json": json.dumps([session(at) for at in range(50)]).encode(),
         "c.csv": "site\nSão João\n".encode("cp1252") * 100,
     }
     monkeypatch.setattr(pieces, "PIECE_BYTES", 1000)
     assert main(
         "dataset_import", "--files", put_files(tmp_path / "in", files), "--target", "t"
     ) == 0
-    assert Warehouse(spark, str(tmp_path / "out/warehouse")).tables().collect() == [("t", 1000)]
+    assert Warehouse(spark, str(tmp_path / "out/warehouse")).tables().collect() == [("t", 1200)]
     (refused,) = written_rows(tmp_path / "out/quarantine/dataset_import/rejects")
     assert refused["fault"] == "not_utf8"
     (copy,) = tmp_path.glob("out/lake/**/b_parsed.geojson")
