@@ -98,9 +98,11 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
     """A row for each point and each area that holds it, with the other columns of both.
 
     Points have a finite ``lon`` and ``lat``. An area has ``polygons``, as ``geo.polygons`` gives
-    them, and holds what any of them holds. The other columns identify a point and an area.
+    them, and holds what any of them holds. The other columns identify a point and an area. Where
+    both have a column of the same name, a point meets only the areas that agree with it there.
     """
     point_key, area_key = points.drop("lon", "lat").columns, areas.drop("polygons").columns
+    shared = [name for name in area_key if name in point_key]
     outlines = stage(_outlines(areas, area_key))
     levels = sorted(outlines.agg(F.collect_set("level")).first()[0])
 
@@ -120,11 +122,11 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
     return (
         points.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
         .withColumns({"cell_x": _cell("lon"), "cell_y": _cell("lat")})
-        .join(cover, ["level", "cell_x", "cell_y"])
+        .join(cover, [*shared, "level", "cell_x", "cell_y"])
         .where("lon BETWEEN west AND east AND lat BETWEEN south AND north")
         .withColumn("band", _band("lat"))
         .join(bands, ["polygon", "band"])
         .where(_holds("edges", F.col("lon"), F.col("lat")))
-        .select(*point_key, *area_key)
+        .select(*dict.fromkeys(point_key + area_key))
         .distinct()
     )

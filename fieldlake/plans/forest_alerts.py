@@ -15,6 +15,7 @@ from fieldlake.functions.dates import (
 )
 from fieldlake.functions.expressions import is_true, look_up
 from fieldlake.functions.identifiers import table_name
+from fieldlake.operators.containment import points_in_areas
 from fieldlake.operators.faults import flag
 from fieldlake.operators.latest import latest
 from fieldlake.operators.projection import compute_once
@@ -55,9 +56,25 @@ def _extents(landing: Landing) -> DataFrame:
     )
 
 
-def _alerts_in_scope(landing: Landing, start: date) -> DataFrame:
-    """The deliveries that lie within their area's extent and are dated ``start`` or later."""
-    return (
+def _outlines(landing: Landing) -> DataFrame:
+    """Each area's ``polygons``. The extent stands in for a broken outline, so no alert is lost."""
+    rings = json_nodes.member(json_nodes.parse("definition_json"), "bounding_box")
+    drawn = compute_once(landing.datasets("forest"), rings=rings).select("dataset_id", "rings")
+    corners = [("west", "south"), ("east", "south"), ("east", "north"), ("west", "north")]
+    box = F.array(*(geo.place(F.col(lon), F.col(lat)) for lon, lat in [*corners, corners[0]]))
+    polygons = F.coalesce(geo.polygons(F.lit("Polygon"), "rings"), F.array(F.array(box)))
+    extents = _extents(landing).dropna()
+    return extents.join(drawn, "dataset_id").select("dataset_id", polygons.alias("polygons"))
+
+
+def _within_outlines(landing: Landing, alerts: DataFrame) -> DataFrame:
+    points = alerts.withColumns({"lon": F.col("longitude"), "lat": F.col("latitude")})
+    return points_in_areas(points, _outlines(landing))
+
+
+def _alerts_in_scope(landing: Landing, start: date, by_outline: bool) -> DataFrame:
+    """The deliveries within their area's extent or outline that are dated ``start`` or later."""
+    alerts = (
         landing.table("forest_alerts")
         # Valid dates sort as text, and the comparison of text reaches the Parquet scan.
         .where((F.col("alert_date") >= start.isoformat()) & strict_date("alert_date").isNotNull())
@@ -65,6 +82,7 @@ def _alerts_in_scope(landing: Landing, start: date) -> DataFrame:
         .where("longitude BETWEEN west AND east AND latitude BETWEEN south AND north")
         .select("dataset_id", "alert_date", *_POINT, "confidence", "seq")
     )
+    return _within_outlines(landing, alerts) if by_outline else alerts
 
 
 def _alert_id() -> Column:
@@ -104,9 +122,9 @@ def _days(landing: Landing, points: DataFrame, start: date, today: date) -> Data
     )
 
 
-def _load_alerts(run: Run, start: date, today: date) -> DataFrame:
+def _load_alerts(run: Run, start: date, today: date, by_outline: bool) -> DataFrame:
     """One pass gives alerts and days: an id has one date, and only a few points can share it."""
-    deliveries = _alerts_in_scope(run.landing, start).select("*", _alert_id())
+    deliveries = _alerts_in_scope(run.landing, start, by_outline).select("*", _alert_id())
     spelled = F.when(F.col("alert_type") == FIRE_ALERTS, look_up(_FIRE_CONFIDENCE, "confidence"))
     # Adding zero turns a negative zero into the positive one.
     points = F.size(F.collect_set(F.array(*(F.col(axis) + 0.0 for axis in _POINT)))).alias("points")
@@ -140,11 +158,13 @@ def forest_alerts_load(
     *,
     today: date = DEFAULT_TODAY,
     lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
+    by_outline: bool = False,
 ) -> DataFrame:
     """Load each area's alerts within the look-back as points, together with its daily counts.
 
     Of several deliveries under one id the last counts. Rows with a bad date or place are
-    quarantined.
+    quarantined. An area counts by its extent or, ``by_outline``, by its true shape, with its border
+    and without its holes. An area whose outline is broken still counts by its extent.
     """
     run = Run(spark, "forest_alerts_load", source, destination)
     start = lookback_start(today, lookback_months)
@@ -153,7 +173,9 @@ def forest_alerts_load(
         bad_date=strict_date("alert_date").isNull(),
         bad_coordinates=~is_true(geo.on_earth("longitude", "latitude")),
     )
-    return run.together(lambda: _load_alerts(run, start, today), lambda: run.quarantine(checked))[0]
+    return run.together(
+        lambda: _load_alerts(run, start, today, by_outline), lambda: run.quarantine(checked)
+    )[0]
 
 
 def forest_alert_daily_tracking(
@@ -163,14 +185,17 @@ def forest_alert_daily_tracking(
     *,
     today: date = DEFAULT_TODAY,
     lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
+    by_outline: bool = False,
 ) -> DataFrame:
     """Keep a gap-free count of distinct alert points per area and day; quiet days show as 0.
 
-    Every run recounts the whole look-back, which corrects days whose alerts came late.
+    Every run recounts the whole look-back, which corrects days whose alerts came late. Areas count
+    by their extent or, ``by_outline``, by their true shape.
     """
     run = Run(spark, "forest_alert_daily_tracking", source, destination)
     start = lookback_start(today, lookback_months)
-    points = _alerts_in_scope(run.landing, start).select("dataset_id", "alert_date", *_POINT)
+    alerts = _alerts_in_scope(run.landing, start, by_outline)
+    points = alerts.select("dataset_id", "alert_date", *_POINT)
     days = _days(run.landing, points.distinct().withColumn("points", F.lit(1)), start, today)
     run.warehouse.upsert_typed(days.drop("dataset_id"))
     return days.drop("table_name").withColumnsRenamed(
@@ -184,9 +209,11 @@ def forest_alert_id_collisions(
     *,
     today: date = DEFAULT_TODAY,
     lookback_months: int | None = DEFAULT_LOOKBACK_MONTHS,
+    by_outline: bool = False,
 ) -> DataFrame:
     """Find the alert ids that cover several distinct points, and the point that a load keeps."""
-    alerts = _alerts_in_scope(Landing.of(spark, source), lookback_start(today, lookback_months))
+    start = lookback_start(today, lookback_months)
+    alerts = _alerts_in_scope(Landing.of(spark, source), start, by_outline)
     points = (
         alerts.select("dataset_id", _alert_id(), *_POINT, "seq")
         .distinct()

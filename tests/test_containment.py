@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions import geo, json_nodes
 from fieldlake.operators.containment import points_in_areas
+from fieldlake.plans.forest_alerts import forest_alert_daily_tracking, forest_alerts_load
+from tests.support import land
 
 SQUARE = [[0, 0], [4, 0], [4, 4], [0, 4], [0, 0]]
 
@@ -91,3 +93,30 @@ def test_broken_coordinates_are_no_polygon(spark):
     shapes = [("Polygon", text) for text in texts] + [("polygon", json.dumps([SQUARE]))]
     shapes += [("MultiPolygon", json.dumps(it)) for it in ([SQUARE], [[SQUARE], [SQUARE[1:]]])]
     assert areas(spark, shapes).where("polygons IS NOT NULL").collect() == []
+
+
+def test_forest_alerts_can_be_kept_to_the_outline_of_their_own_area(spark, tmp_path):
+    notched = [[0, 0], [8, 0], [8, 8], [4, 3], [0, 8], [0, 0]]
+    holed = [[[2 * x, 2 * y] for x, y in SQUARE], [[x + 1, y + 1] for x, y in SQUARE]]
+    # The third ring is not closed, so its extent counts; the fourth area has no shape at all.
+    drawn = {1: [notched], 2: holed, 3: [SQUARE[:3]], 4: None}
+    datasets = [
+        {"dataset_id": at, "source_kind": "forest", "source_key": "clearings"}
+        | {"table_name": f"area_{at}", "definition_json": json.dumps({"bounding_box": rings})}
+        for at, rings in drawn.items()
+    ]
+    pixels = [(at, x, y) for at in drawn for x in range(-1, 10) for y in range(-1, 10)]
+    alerts = [
+        {"seq": seq, "dataset_id": at, "longitude": x, "latitude": y, "alert_date": "2025-06-01"}
+        for seq, (at, x, y) in enumerate([*pixels, *pixels, (1, None, 1), (1, math.nan, 1)])
+    ]
+    source = land(tmp_path / "in", datasets=datasets, forest_alerts=alerts)
+    shapes = {1: [notched], 2: holed, 3: [SQUARE]}
+    inside = [(at, x, y) for at, x, y in pixels if at in shapes and holds(shapes[at], x, y)]
+
+    loaded = forest_alerts_load(spark, source, by_outline=True)
+    assert sorted(loaded.select("dataset_id", "longitude", "latitude").collect()) == inside
+    days = forest_alert_daily_tracking(spark, source, by_outline=True).where("total_alerts > 0")
+    assert dict(days.select("dataset_id", "total_alerts").collect()) == {
+        at: sum(pixel[0] == at for pixel in inside) for at in shapes
+    }
