@@ -4,6 +4,7 @@ All of it happens row by row, without a shuffle.
 """
 
 from collections import Counter
+from string import whitespace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,9 +36,11 @@ _NOTICE_SHARE = 0.25
 _FEWEST_LABELS = 5
 _LABEL_SHARE = 0.8
 
-# A full stop or its like, with any closing quotes and brackets, before a space or the line's end.
-_SENTENCE_END = r"""[.!?…।؟۔։]["'”’»)\]]*+(?:\s|\z)|[。！？።။។།]"""
-_FINISHED = rf"(?:{_SENTENCE_END})\s*+\z"
+# Full stops and their like. Those of the second kind need no space after them.
+_SPACED_STOPS, _UNSPACED_STOPS = ".!?…।؟۔։", "。！？።။។།"
+_CLOSERS = "\"'”’»)]"
+# A stop, with any closing quotes and brackets, before a space or the line's end.
+_SENTENCE_END = rf"[{_SPACED_STOPS}][\Q{_CLOSERS}\E]*+(?:\s|\z)|[{_UNSPACED_STOPS}]"
 # Thai and Lao have no full stop. They put spaces between clauses, so a long run is a sentence.
 _UNMARKED_SENTENCE = r"[\u0E01-\u0EFF]{20}"
 _CAPITALISED_WORD = r"(?<!\S)\p{Lu}"
@@ -61,10 +64,17 @@ def _is_notice(line: Column) -> Column:
     return (length <= _LONGEST_NOTICE) & (line.rlike(r"\A\s*+©") | worded_so)
 
 
+def _is_finished(line: Column) -> Column:
+    """Whether a sentence end comes last. A pattern would search the whole line to find out."""
+    bare, one = F.rtrim(line, F.lit(whitespace)), F.lit(1)
+    unquoted = F.rtrim(bare, F.lit(_CLOSERS))
+    return F.right(unquoted, one).isin(*_SPACED_STOPS) | F.right(bare, one).isin(*_UNSPACED_STOPS)
+
+
 def _is_row_of_labels(line: Column) -> Column:
     """A menu without separators: nearly all words are capitalised, and no sentence end is last."""
     needed = F.greatest(F.lit(_FEWEST_LABELS), _LABEL_SHARE * word_count(line))
-    return ~line.rlike(_FINISHED) & (F.regexp_count(line, F.lit(_CAPITALISED_WORD)) >= needed)
+    return ~_is_finished(line) & (F.regexp_count(line, F.lit(_CAPITALISED_WORD)) >= needed)
 
 
 def line_fault(line: Column) -> Column:

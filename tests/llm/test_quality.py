@@ -145,3 +145,11 @@ def test_the_sample_documents_and_their_labels(spark):
     labels = sample_rows("labels", "doc_id", "quality", size="sf0.01")
     agreed = [kept[doc_id] == bool(good) for doc_id, good in labels if doc_id in kept]
     assert sum(agreed) / len(agreed) > 0.98
+
+
+def test_capitalised_words_are_prose_only_if_a_sentence_end_comes_last(spark):
+    finished = [".", "! \t\r", '?")', "…’]» ", "।", "。", "？ "]
+    unfinished = ["", " ", ")", '. "', "。)", ".x", ",\x0b"]
+    rows = [(f"Home Inc. Search Help Cart News{end}",) for end in finished + unfinished]
+    faults = spark.createDataFrame(rows, "line string").select(line_fault(F.col("line")))
+    assert [it[0] for it in faults.collect()] == [None] * 7 + ["labels"] * 7
