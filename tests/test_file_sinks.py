@@ -35,6 +35,29 @@ def test_each_csv_file_of_a_split_table_has_the_whole_header(spark, tmp_path):
     assert reread[""] == ("../small", ["_id"], [""])
 
 
+def test_the_cells_of_a_wide_table_stand_below_their_headings(spark, tmp_path):
+    keys = [f"k{n:03d}" for n in range(400)]
+    rows = [
+        ("wide", "1", dict.fromkeys(keys), 1),
+        ("wide", "2", {"k399": "", "_id": "ignored", "k000": 'a,"b"', "k007": None}, 2),
+        ("wide", None, None, 3),
+        ("wide", "4", {"k002": "c"}, 4),
+        ("narrow", "5", {"k002": "d"}, 1),
+    ]
+    write_csv(spark.createDataFrame(rows, ROWS), str(tmp_path / "out"))
+    written = {it.parent.name: it.read_text().splitlines() for it in tmp_path.rglob("part-*")}
+    assert written == {
+        "dataset=wide": [
+            ",".join(f'"{name}"' for name in ["_id", *keys]),
+            '"1"' + "," * 400,
+            '"2","a,""b"""' + "," * 399 + '""',
+            '""' + "," * 400,
+            '"4",,,"c"' + "," * 397,
+        ],
+        "dataset=narrow": ['"_id","k002"', '"5","d"'],
+    }
+
+
 def test_the_header_and_the_order_of_rows_survive_a_constant_dataset(spark, tmp_path):
     rows = spark.range(500).selectExpr(
         "'plots' AS dataset", "string(id) AS row_id", "map('a', 'b') AS cells", "-id AS position"

@@ -16,6 +16,7 @@ from fieldlake.plans.page_audit import page_pull_audit
 from fieldlake.plans.patrols import patrol_attributes
 from fieldlake.plans.surveys import repeat_group_flatten
 from fieldlake.run import Run
+from fieldlake.sinks import csv_tables
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import Landing
 from fieldlake.storage import Location, scratch_folder, scratch_scope, stage
@@ -119,6 +120,50 @@ def shuffles(frame):
     return [node for node in nodes(plan) if node.nodeName() == "Exchange"]
 
 
+def test_a_record_of_a_wide_table_meets_only_the_names_of_its_own_keys(unbroadcast):
+    mapping = unbroadcast.range(1000).selectExpr(
+        "'form' AS table_name", "'visits/' || id AS original_column", "'c' || id AS sql_column"
+    )
+    records = unbroadcast.createDataFrame(
+        [
+            (0, "form", {"visits/2": "", "visits/1": "b"}),
+            (1, "form", None),
+            (2, "other", {"visits/1": "c"}),
+            (3, "form", {"visits/7": "a", "note": "x"}),
+            (4, "form", {"visits/7": "d", "note": "y"}),
+        ],
+        "n int, table_name string, cells map<string,string>",
+    )
+    renamed = rename_cells(records, mapping)
+    assert dict(renamed.select("n", "cells").collect()) == {
+        0: {"c2": None, "c1": "b"},
+        1: {},
+        2: {"visits/1": "c"},
+        3: {"c7": "a", "note": "x"},
+        4: {"c7": "d", "note": "y"},
+    }
+    plan = renamed._jdf.queryExecution().executedPlan()
+    joined = [row for it in nodes(plan) if "Join" in it.nodeName() for row in it.executeCollect()]
+    assert max(row.getSizeInBytes() for row in joined) < 1000
+
+
+def test_the_empty_cells_of_a_wide_csv_are_not_shuffled(unbroadcast, tmp_path, monkeypatch):
+    write_parts, shuffled = csv_tables.write_parts, []
+
+    def weigh_or_write(lines, folder, ending):
+        if folder != str(tmp_path):
+            return write_parts(lines, folder, ending)
+        lines.collect()
+        shuffled.append(sum(it.metrics().apply("dataSize").value() for it in shuffles(lines)))
+
+    monkeypatch.setattr(csv_tables, "write_parts", weigh_or_write)
+    columns = "'form' AS dataset", "string(id) AS row_id", "map('k' || id, 'a') AS cells"
+    for size in (500, 2000):
+        rows = unbroadcast.range(size).selectExpr(*columns, "id AS position")
+        csv_tables.write_csv(rows, str(tmp_path))
+    assert 0 < shuffled[1] < 5 * shuffled[0]
+
+
 def test_one_table_is_read_without_the_files_of_others(warehouse):
     files = [set(warehouse.rows([name]).inputFiles()) for name in ("forest", "plots")]
     assert all(files) and files[0].isdisjoint(files[1])
