@@ -7,7 +7,7 @@ mean is left to Spark expressions. Paths are ElementTree paths over local names:
     from_xml("file_text", each("wpt", record(lat=attribute("lat"), name=text("name"))))
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Iterator
 from typing import Any, NamedTuple
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
@@ -24,12 +24,23 @@ from fieldlake.functions.expressions import ColumnOrName
 _NAME_SEPARATOR = "\x01"
 _FULL_NAME = "\x02"
 
+_MALFORMED = (expat.ExpatError, LookupError, ValueError)
+# Python's objects weigh many times the XML they are read from, so they are packed after this much.
+_SLICE_BYTES = 64 << 10
+
 
 class Shape(NamedTuple):
     data_type: T.DataType
     read: Callable[[Element], Any]
 
 
+class Reader(NamedTuple):
+    """How a task reads a value from a document; it is null if that is not well formed."""
+
+    data_type: T.DataType
+    read: Callable[[str | bytes], Any]
+
+
 def _name_parts(full_name: str) -> list[str]:
     """Namespace, local name and prefix; empty where the name has none."""
     parts = full_name.split(_NAME_SEPARATOR)
@@ -56,7 +67,7 @@ def _parse(document: str | bytes) -> Element | None:
     parser.CharacterDataHandler = builder.data
     try:
         parser.Parse(document, True)
-    except (expat.ExpatError, LookupError, ValueError):
+    except _MALFORMED:
         return None
     root = builder.close()
     for element in root.iter():
@@ -108,13 +119,78 @@ PREFIX = Shape(T.StringType(), lambda element: element.get(_FULL_NAME)[2] or Non
 HAS_CHILDREN = Shape(T.BooleanType(), lambda element: len(element) > 0)
 
 
+def _packed(slices: Iterable[list], arrow_type: pa.DataType) -> pa.Array:
+    return pa.concat_arrays([pa.array(values, arrow_type) for values in slices])
+
+
+def whole_document(shape: Shape) -> Reader:
+    """``shape`` of the root element."""
+
+    def read(document: str | bytes) -> Any:
+        root = _parse(document)
+        return None if root is None else shape.read(root)
+
+    return Reader(shape.data_type, read)
+
+
+def streamed_list(path: str, item: Shape) -> Reader:
+    """Like ``each`` for a path of plain names, but only one item at a time becomes a tree.
+
+    The list comes packed, as an Arrow array of one element.
+    """
+    steps, data_type = path.split("/"), T.ArrayType(item.data_type)
+    arrow_type = to_arrow_type(data_type)
+
+    def slices(document: str | bytes) -> Iterator[list]:
+        builder, parser, ancestors, found = TreeBuilder(), new_parser(), [], []
+
+        def start(name: str, attributes: dict) -> None:
+            ancestors.append(with_local_name(builder.start(name, attributes)))
+
+        def end(name: str) -> None:
+            builder.end(name)
+            element = ancestors.pop()
+            if 0 < len(ancestors) <= len(steps):
+                if [it.tag for it in (*ancestors[1:], element)] == steps:
+                    found.append(item.read(element))
+                del ancestors[-1][-1]
+
+        parser.StartElementHandler, parser.EndElementHandler = start, end
+        parser.CharacterDataHandler = builder.data
+        for at in range(0, len(document), _SLICE_BYTES):
+            parser.Parse(document[at : at + _SLICE_BYTES])
+            yield found
+            found = []
+        parser.Parse(b"", True)
+        yield found
+
+    def read(document: str | bytes) -> pa.Array:
+        try:
+            items = _packed(slices(document), arrow_type.value_type)
+        except _MALFORMED:
+            return pa.array([None], arrow_type)
+        return pa.ListArray.from_arrays([0, len(items)], items, arrow_type)
+
+    return Reader(data_type, read)
+
+
 def from_xml(document: ColumnOrName, shape: Shape) -> Column:
     """``shape`` of the root element; null if the text or bytes are null or not well formed."""
-    arrow_type = to_arrow_type(shape.data_type)
+    reader, arrow_type = whole_document(shape), to_arrow_type(shape.data_type)
+
+    def slices(documents: pa.Array) -> Iterator[list]:
+        values, size = [], 0
+        for item in documents:
+            content = item.as_py() or ""
+            values.append(reader.read(content))
+            size += len(content)
+            if size >= _SLICE_BYTES:
+                yield values
+                values, size = [], 0
+        yield values
 
     @F.arrow_udf(shape.data_type)
     def read_xml(documents: pa.Array) -> pa.Array:
-        roots = (_parse(item.as_py() or "") for item in documents)
-        return pa.array([None if root is None else shape.read(root) for root in roots], arrow_type)
+        return _packed(slices(documents), arrow_type)
 
     return read_xml(document)

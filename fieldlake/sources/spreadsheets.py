@@ -1,10 +1,11 @@
 """Office Open XML workbooks (``.xlsx``) as text tables, in the same shape as CSV documents."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from fieldlake.functions import cells, geo
 from fieldlake.functions import xml_paths as xml
@@ -12,7 +13,7 @@ from fieldlake.functions.expressions import is_true, let, look_up, named
 from fieldlake.functions.text import empty_to_null, strip, to_double
 from fieldlake.operators.faults import flag
 from fieldlake.operators.projection import compute_once
-from fieldlake.sources.archives import read_members
+from fieldlake.sources.archives import convert_members
 
 # The format allows no more.
 _MOST_ROWS = 1 << 20
@@ -31,24 +32,22 @@ _CELL = xml.record(
 )
 _ROW = xml.record(number=xml.attribute("r"), cells=xml.each("c", _CELL))
 _NUMBER_FORMAT = xml.record(id=xml.attribute("numFmtId"), code=xml.attribute("formatCode"))
+_WORKBOOK = xml.record(
+    sheets=xml.each("sheets/sheet", xml.attribute("name")),
+    from_1904=xml.attribute("date1904", "workbookPr"),
+)
+_STYLES = xml.record(
+    used=xml.each("cellXfs/xf", xml.attribute("numFmtId")),
+    custom=xml.each("numFmts/numFmt", _NUMBER_FORMAT),
+)
 _PARTS = {
-    "workbook": (
-        r"xl/workbook\.xml",
-        xml.record(
-            sheets=xml.each("sheets/sheet", xml.attribute("name")),
-            from_1904=xml.attribute("date1904", "workbookPr"),
-        ),
-    ),
-    "sheet": (r"xl/worksheets/[^/]+\.xml", xml.each("sheetData/row", _ROW)),
-    "strings": (r"xl/sharedStrings\.xml", xml.each("si", _TEXT_RUNS)),
-    "styles": (
-        r"xl/styles\.xml",
-        xml.record(
-            used=xml.each("cellXfs/xf", xml.attribute("numFmtId")),
-            custom=xml.each("numFmts/numFmt", _NUMBER_FORMAT),
-        ),
-    ),
+    "workbook": (r"xl/workbook\.xml", xml.whole_document(_WORKBOOK)),
+    "sheet": (r"xl/worksheets/[^/]+\.xml", xml.streamed_list("sheetData/row", _ROW)),
+    "strings": (r"xl/sharedStrings\.xml", xml.streamed_list("si", _TEXT_RUNS)),
+    "styles": (r"xl/styles\.xml", xml.whole_document(_STYLES)),
 }
+# What a parsed workbook is taken to weigh beside its cells and strings.
+_WORKBOOK_BYTES = 128 << 10
 
 
 def _first_of_each_part(paths: list[str]) -> set[int | None]:
@@ -58,9 +57,17 @@ def _first_of_each_part(paths: list[str]) -> set[int | None]:
     }
 
 
-def _part(path: str, shape: xml.Shape) -> Column:
-    matching = F.filter("members", lambda it: it["member_path"].rlike(f"^{path}$"))
-    return xml.from_xml(F.get(matching, 0)["content"], shape)
+def _parts(members: list[tuple[str, bytes]]) -> Iterator:
+    for pattern, reader in _PARTS.values():
+        yield reader.read(next((it for path, it in members if re.fullmatch(pattern, path)), b""))
+
+
+def _with_parts(files: DataFrame) -> DataFrame:
+    """Each workbook once, with its parsed ``_PARTS``. It stays compressed until it is parsed."""
+    shared_out = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+    distinct = shared_out.dropDuplicates(files.drop("file_text").columns)
+    parts = StructType([StructField(name, it.data_type) for name, (_, it) in _PARTS.items()])
+    return convert_members(distinct, _first_of_each_part, _parts, parts, _WORKBOOK_BYTES)
 
 
 def _joined(runs: Column) -> Column:
@@ -172,14 +179,7 @@ def read_spreadsheets(files: DataFrame) -> DataFrame:
         first = F.greatest(F.get("rows", at - 1)["number"] + 1, F.lit(2))
         return row.withField("first", F.least(first, row["number"]))
 
-    part = F.when(F.col("content").isNotNull(), F.struct("member_path", "content"))
-    parsed = (
-        read_members(files, _first_of_each_part)
-        .repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
-        .groupBy(*files.drop("file_text").columns)
-        .agg(F.collect_list(part).alias("members"), F.min("content_fault").alias("fault"))
-        .withColumns({name: _part(*part) for name, part in _PARTS.items()})
-    )
+    parsed = _with_parts(files)
     styled = compute_once(parsed, date_styles=F.transform("styles.used", _shows_date))
     last_row = F.array_max("rows.number")
     checked = flag(

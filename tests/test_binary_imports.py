@@ -4,17 +4,21 @@ import base64
 import json
 import sqlite3
 import struct
+import sys
 from collections import defaultdict
 from contextlib import closing
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from fieldlake.functions import xml_paths as xml
 from fieldlake.plans.binary_imports import binary_layer_import, spreadsheet_import
 from fieldlake.run import Run
 from fieldlake.sources import archives, binary_layers, geopackages, shapefiles
 from fieldlake.sources.landing import Landing
 from fieldlake.sources.plain_files import as_binary_uploads, read_uploads
+from fieldlake.sources.spreadsheets import read_spreadsheets
 from tests.awkward_rows import zipped
 from tests.support import land, written_rows
 
@@ -104,6 +108,55 @@ def test_a_workbook_is_read_from_an_ordinary_file(spark, tmp_path):
     assert spreadsheet_import(spark, Landing(spark, binary_uploads=files)).count() == 15
 
 
+@pytest.fixture
+def few_objects(monkeypatch):
+    """Fail a task whose Python objects pile up while it parses XML."""
+    rename, fewest = xml.with_local_name, [sys.maxsize]
+
+    def count_and_rename(element):
+        if element.tag == "row":
+            # Arrow imports pandas for its first array, which must not count as growth.
+            pa.array([])
+            held = sys.getallocatedblocks()
+            fewest[0] = min(fewest[0], held)
+            if held - fewest[0] > 100_000:
+                raise MemoryError("Parsed XML piles up.")
+        return rename(element)
+
+    monkeypatch.setattr(xml, "with_local_name", count_and_rename)
+
+
+def numbered_rows(count):
+    return "".join(f"<row>{f'<c><v>{n}</v></c>' * 20}</row>" for n in range(100, 100 + count))
+
+
+@pytest.mark.parametrize("files, rows", [(200, 25), (1, 5000)])
+def test_neither_many_workbooks_nor_a_long_one_pile_up_in_python(files, rows, spark, few_objects):
+    # Uploads with one id meet in one task.
+    uploads = spark.createDataFrame(
+        [(1, f"{n}.xlsx", None, workbook(numbered_rows(rows))) for n in range(files)],
+        "file_id long, file_path string, file_uri string, file_text string",
+    )
+    read = read_spreadsheets(uploads).groupBy("row_no", "values").count().collect()
+    assert sorted(read) == [(n, [str(100 + n)] * 20, files) for n in range(1, rows)]
+
+
+def test_the_documents_of_a_batch_do_not_pile_up_in_python(spark, few_objects):
+    texts = spark.range(200, numPartitions=1).selectExpr(f"'<a>{numbered_rows(25)}</a>' AS text")
+    shape = xml.each("row/c", xml.record(value=xml.text()))
+    read = texts.select(xml.from_xml("text", shape)["value"]).collect()
+    assert read == [([str(n) for n in range(100, 125) for _ in range(20)],)] * 200
+
+
+def test_a_streamed_list_has_only_the_items_at_its_path_in_a_whole_document():
+    read = xml.streamed_list("b/c", xml.text()).read
+    nested = b'<a xmlns:x="y"><c>0</c><x:b><c>1<c>2</c></c> <d><c>3</c></d></x:b><b><c/></b></a>'
+    assert read(nested).to_pylist() == [["12", ""]]
+    assert read(b"<a/>").to_pylist() == [[]]
+    for broken in (b"", b"<a><b>" + b"<c>1</c>" * 20_000, b"<a/><a/>"):
+        assert read(broken).to_pylist() == [None]
+
+
 def doubles(points, order="<"):
     return b"".join(struct.pack(f"{order}{len(point)}d", *point) for point in points)
 
