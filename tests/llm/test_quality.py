@@ -153,3 +153,28 @@ def test_capitalised_words_are_prose_only_if_a_sentence_end_comes_last(spark):
     rows = [(f"Home Inc. Search Help Cart News{end}",) for end in finished + unfinished]
     faults = spark.createDataFrame(rows, "line string").select(line_fault(F.col("line")))
     assert [it[0] for it in faults.collect()] == [None] * 7 + ["labels"] * 7
+
+
+def test_one_pass_takes_all_measures(spark):
+    plan = plan_of(assess(spark.createDataFrame([(1, "a b")], DOCS)).select(*MEASURES[:3]))
+    assert plan.count("_measure_all(") == 1
+    assert "regexp_replace(coalesce" not in plan and "regexp_extract_all(coalesce" not in plan
+
+
+def test_null_empty_and_broken_texts_are_measured_as_by_patterns(spark):
+    # The broken UTF-8 is made up for the test.
+    draw = random.Random(12)
+    parts = [b"a", b" ", b"\t", b"#", "é😀\xa0".encode(), b"\xed\xa0\xbd", b"\xed\xb0", b"\xff"]
+    parts += [b"\x80", b"\xc3", b"\xe2\x82", b"\xf0\x9f"]
+    texts = [None, b"", b" \n"]
+    texts += [b"".join(draw.choices(parts, k=9)) + b"ends." for _ in range(300)]
+    docs = spark.createDataFrame([(it,) for it in texts * 2], "raw binary")
+    text = F.coalesce("text", F.lit(""))
+    rows = assess(docs.select(F.col("raw").cast("string").alias("text"))).select(
+        *MEASURES[:3],
+        F.regexp_count(text, F.lit(r"\S+")),
+        F.length(F.regexp_replace(text, r"\s+", "")),
+        F.regexp_count(text, F.lit("[#*$%&|<>]")),
+    ).collect()
+    assert len(rows) == 2 * len(texts)
+    assert [row[:3] for row in rows] == [row[3:] for row in rows]
