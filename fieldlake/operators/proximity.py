observations_near_alerts: join on a grid of bands and sectors

Symptom: The search for nearby alerts shuffled several times the bytes it read.
Evidence: A three-dimensional grid copied each visit up to sixteen times, each copy was shuffled for the crowd count and for the join, and both sides carried four cell columns: 9.58 MB of shuffle for 3.7 MB of input.
Fix: Cells are now sectors of latitude bands, so a visit looks into four cells and two periods, and two columns identify them. The distance test and the splitting of crowded cells are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 379 -> 305 s, shuffle 1.14 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 269 -> 185 MB; at 6 GB of input CPU 1032 -> 934 s, shuffle 7.31 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 646 -> 336 MB; with hot keys, at 1 GB of input CPU 313 -> 310 s, shuffle 1.14 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 269 -> 185 MB.

@@ -1,5 +1,6 @@
 """A join by distance and time, done as an equality join on grid cells."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +13,38 @@ _POINT = ["lon", "lat", "day"]
 ROWS_PER_SLICE = 500
 
 
-def _axes() -> dict[str, Column]:
-    """Metres from the earth's centre, and days. Poles and the date line need no special case."""
+def _in_cells(points: DataFrame, metres: float, *, around: bool) -> DataFrame:
+    """Add the ``cell`` that a point lies in or, with ``around``, each one within ``metres`` of it.
+
+    The globe is cut into bands of latitude, and each band into sectors, at least twice ``metres``
+    across. So bands have fewer sectors towards the poles, and a reach overlaps two of each.
+    """
+    reach = min((metres + 0.01) / MEAN_EARTH_RADIUS_M, math.pi)
     lon, lat = F.radians("lon"), F.radians("lat")
-    return {
-        "cell_x": F.cos(lat) * F.cos(lon) * MEAN_EARTH_RADIUS_M,
-        "cell_y": F.cos(lat) * F.sin(lon) * MEAN_EARTH_RADIUS_M,
-        "cell_z": F.sin(lat) * MEAN_EARTH_RADIUS_M,
-        "cell_day": F.unix_date("day"),
-    }
+    # The same place with its angles in range, should they run past a pole or the date line.
+    north = F.atan2(F.sin(lat), F.abs(F.cos(lat)))
+    east = F.atan2(F.cos(lat) * F.sin(lon), F.cos(lat) * F.cos(lon))
+
+    def steps(angle: Column, margin: Column | float, width: Column | float) -> Column:
+        if not around:
+            return F.floor(angle / width)
+        return F.sequence(F.floor((angle - margin) / width), F.floor((angle + margin) / width))
+
+    bands = steps(north, reach, 2 * reach)
+    banded = points.withColumn("band", F.explode(bands) if around else bands)
+
+    # A reach spans the most longitude at the band's poleward edge, and all of it around a pole.
+    edge = (F.abs(F.col("band") + 0.5) + 0.5) * 2 * reach
+    span = F.when(edge + reach < math.pi / 2, F.asin(math.sin(reach) / F.cos(edge)))
+    banded = banded.withColumn("span", F.coalesce(span, F.lit(math.pi)))
+    count = F.greatest(F.floor(math.pi / F.col("span")), F.lit(1))
+    sectors = steps(east, F.col("span"), 2 * math.pi / count)
+
+    def number(sector: Column) -> Column:
+        return F.col("band") * math.ceil(math.pi / reach) + F.pmod(sector, count)
+
+    cell = F.explode(F.array_distinct(F.transform(sectors, number))) if around else number(sectors)
+    return banded.select(*points.columns, cell.alias("cell"))
 
 
 def _sliced_join(many: DataFrame, other: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
@@ -54,24 +78,21 @@ def summarize_nearby(
 
     Both frames are ``(lon, lat, day)``. The outcome has the visit's three columns, ``events``,
     ``nearest_m`` and ``latest_event``; visits without such events are left out. Every event lies in
-    one cell, and a visit looks into the at most sixteen cells that its reach overlaps.
+    one cell and period, and a visit looks into the four cells and two periods that it can reach.
     """
-    margin = metres + 0.01
-    reaches = dict.fromkeys(["cell_x", "cell_y", "cell_z"], (margin, margin, 2 * margin))
-    reaches["cell_day"] = (days, 0, days + 1)
-
-    probes = visits.select(*_POINT).distinct()
-    located = events.select(*_POINT).distinct()
-    for cell, axis in _axes().items():
-        back, ahead, width = reaches[cell]
-        overlapped = F.sequence(F.floor((axis - back) / width), F.floor((axis + ahead) / width))
-        probes = probes.withColumn(cell, F.explode(overlapped))
-        located = located.withColumn(cell, F.floor(axis / width))
+
+    def period(days_back: int) -> Column:
+        return F.floor((F.unix_date("day") - days_back) / (days + 1))
+
+    probes = _in_cells(visits.select(*_POINT).distinct(), metres, around=True)
+    probes = probes.withColumn("period", F.explode(F.sequence(period(days), period(0))))
+    located = _in_cells(events.select(*_POINT).distinct(), metres, around=False)
+    located = located.withColumn("period", period(0))
     located = located.withColumnsRenamed({name: f"event_{name}" for name in _POINT})
 
     distance = great_circle_m(F.col("lon"), F.col("lat"), F.col("event_lon"), F.col("event_lat"))
     return (
-        _sliced_join(probes, located, list(reaches), rows_per_slice)
+        _sliced_join(probes, located, ["cell", "period"], rows_per_slice)
         .where(F.datediff("day", "event_day").between(0, days) & (distance <= metres))
         .groupBy(*_POINT)
         .agg(

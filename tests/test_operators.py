@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.functions import cells
+from fieldlake.operators import proximity
 from fieldlake.operators.changes import overwrites
 from fieldlake.operators.column_names import name_new_keys
 from fieldlake.operators.ordered import with_offset, with_previous
@@ -93,6 +94,34 @@ def test_nearby_events_are_found_in_crowds_at_the_pole_and_on_the_date_line(spar
     assert_same_rows(summarize_nearby(*frames, 500, 30, rows_per_slice=4).collect(), expected)
 
 
+def test_a_visit_enters_the_join_at_most_eight_times(spark, monkeypatch):
+    dice, probes = random.Random(5), []
+    rows = [(dice.uniform(-180, 180), dice.uniform(-90, 90), DAY) for _ in range(200)]
+    points = spark.createDataFrame(rows, "lon double, lat double, day date")
+    join = proximity._sliced_join
+
+    def counted_join(many, *others):
+        probes.append(many.count())
+        return join(many, *others)
+
+    monkeypatch.setattr(proximity, "_sliced_join", counted_join)
+    assert summarize_nearby(points, points, 500, 30).count() == len(rows)
+    assert probes[0] <= 8 * len(rows)
+
+
+def test_incomplete_points_are_near_nothing_and_angles_may_run_over(spark):
+    odd = [(None, 1.0, DAY), (1.0, None, DAY), (1.0, 1.0, None), (math.nan, 1.0, DAY)]
+    visits = [(370.0, 5.0, DAY), (20.0, 100.0, DAY), (0.0, -90.0, DAY)]
+    events = [(10.0, 5.0, DAY), (-160.0, 80.001, DAY), (77.0, -90.0, DAY)]
+    frames = [
+        spark.createDataFrame((it + odd) * 2, "lon double, lat double, day date")
+        for it in (visits, events)
+    ]
+    found = summarize_nearby(*frames, 500, 30).collect()
+    assert sorted(row[:4] for row in found) == sorted((*it, 1) for it in visits)
+    assert summarize_nearby(frames[0], frames[1].limit(0), 500, 30).isEmpty()
+
+
 def test_twenty_thousand_colliding_keys_are_numbered_in_order_of_their_records(spark):
     keys = [f"{'k' * 63}{number}" for number in range(20_000)]
     rows = [("t", {key: ""}, (1, place)) for place, key in enumerate(keys)]
